@@ -9,8 +9,8 @@ def on_earth(lon: str, lat: str) -> str:
 
 
 def great_circle_m(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
-    """Haversine distance in metres between two positions given in degrees."""
-    return f"""(2 * {EARTH_RADIUS_M}D * asin(sqrt(least(1D, greatest(0D,
-        pow(sin(radians({lat2} - {lat1}) / 2), 2)
-        + cos(radians({lat1})) * cos(radians({lat2}))
-        * pow(sin(radians({lon2} - {lon1}) / 2), 2))))))"""
+    """Haversine distance in metres between two positions in degrees; null if one is missing."""
+    haversine = f"""pow(sin(radians({lat2} - {lat1}) / 2), 2)
+        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"""
+    # For opposite points, rounding can push the argument of asin just above 1.
+    return f"(2 * {EARTH_RADIUS_M}D * nanvl(asin(sqrt(abs({haversine}))), pi() / 2))"

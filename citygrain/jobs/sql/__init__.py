@@ -1,7 +1,8 @@
 """What each job returns, stated independently as DuckDB SQL over the raw tables.
 
 The statements favour the obvious over the fast: a point is tested against every edge of a zone,
-and a median sorts its whole group. The tests compare every job with its statement.
+and a median sorts its whole group. The tests compare every job with its statement. In them,
+``(x * 10)::BIGINT / 10`` rounds half to even, since that is what DuckDB's cast does.
 
 ``<job>.sql`` may begin with ``-- uses: a, b`` to build on other statements, or on the intermediate
 results in ``parts/``.

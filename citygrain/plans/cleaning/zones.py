@@ -30,7 +30,7 @@ def describe_districts(districts: DataFrame) -> DataFrame:
     """Cleaned districts with a description of each shape in place of the shape."""
     return districts.select(
         "*",
-        "geometry.srid",
+        F.lit(geometry.WGS84).alias("srid"),
         F.col("geometry.kind").alias("geom_type"),
         *named(geometry.ring_counts("geometry")),
     ).drop("geometry")
