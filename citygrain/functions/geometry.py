@@ -88,7 +88,12 @@ def from_geojson(text: str, kinds: Sequence[str] = ANY_KIND, srid: int = WGS84)
     parsed = let(
         "declared", f"get_json_object({text}, '$.type')", _geometry("declared", srid, parts)
     )
-    readable = f"forall({_vertices('shape')}, v -> {_finite('v.x', 'v.y')})"
+    # array_contains is null if any coordinate is, and NaN sorts above infinity.
+    readable = let(
+        "numbers",
+        f"concat({_vertices('shape')}.x, {_vertices('shape')}.y)",
+        "NOT array_contains(numbers, double('-Infinity')) AND array_max(numbers) < double('Infinity')",
+    )
     return F.expr(let("shape", parsed, f"IF({readable}, shape, NULL)"))
 
 

@@ -6,6 +6,9 @@ legible. A *vertex* is ``struct<x, y>``, a *path* or *ring* an array of vertices
 
 The predicates only compare and multiply coordinate differences. Differences between nearby
 doubles are exact, so a point on a vertex or an edge is recognised without any tolerance.
+
+Spark interprets array lambdas but compiles everything else. Use the functions over arrays of edges
+for a handful of them, and explode into rows where edges meet edges in bulk.
 """
 
 
@@ -20,23 +23,28 @@ def bounding_box(vertices: str) -> str:
         'east', array_max({vertices}.x), 'north', array_max({vertices}.y))"""
 
 
+def path_edges(path: str) -> str:
+    """The edges of one path. A lone vertex is joined to itself."""
+    count = f"greatest(size({path}) - 1, 1)"
+    ends = (f"slice({path}.{axis}, {start}, {count})" for start in (1, f"-{count}") for axis in "xy")
+    return f"""CAST(arrays_zip({", ".join(ends)})
+        AS array<struct<x1: double, y1: double, x2: double, y2: double>>)"""
+
+
 def edges_of(paths: str) -> str:
-    """The edges of all paths, which are not joined to each other. A lone vertex joins itself."""
-    return f"""flatten(transform({paths}, path ->
-        transform(slice(path, 1, greatest(size(path) - 1, 1)), (vertex, i) -> named_struct(
-            'x1', vertex.x,
-            'y1', vertex.y,
-            'x2', coalesce(get(path, i + 1), vertex).x,
-            'y2', coalesce(get(path, i + 1), vertex).y))))"""
+    """The edges of all paths, which are not joined to each other."""
+    return f"flatten(transform({paths}, path -> {path_edges('path')}))"
 
 
 def signed_area(ring: str) -> str:
-    """Shoelace area, positive if counter-clockwise, about the first vertex to keep precision."""
-    return f"""aggregate(
-        zip_with({ring}, slice({ring}, 2, size({ring})), (here, there) ->
-            (here.x - {ring}[0].x) * (there.y - {ring}[0].y)
-            - (there.x - {ring}[0].x) * (here.y - {ring}[0].y)),
-        0D, (twice, term) -> twice + coalesce(term, 0D)) / 2"""
+    """Area of a closed ring by the trapezoid rule, positive if it runs counter-clockwise."""
+    return f"""aggregate({path_edges(ring)}, 0D,
+        (twice, step) -> twice + (step.x1 + step.x2) * (step.y2 - step.y1)) / 2"""
+
+
+def extent(box: str) -> str:
+    """The longer side of a box."""
+    return f"greatest({box}.east - {box}.west, {box}.north - {box}.south)"
 
 
 def side(edge: str, x: str, y: str) -> str:
@@ -47,7 +55,7 @@ def side(edge: str, x: str, y: str) -> str:
     )
 
 
-def _crosses_ray(edge: str, x: str, y: str) -> str:
+def crosses_ray(edge: str, x: str, y: str) -> str:
     """Whether the edge crosses the ray that runs east from the point."""
     return (
         f"(({edge}.y1 > {y}) != ({edge}.y2 > {y})"
@@ -55,26 +63,33 @@ def _crosses_ray(edge: str, x: str, y: str) -> str:
     )
 
 
+def on_edge(edge: str, x: str, y: str) -> str:
+    return f"""({side(edge, x, y)} = 0
+        AND {x} >= least({edge}.x1, {edge}.x2) AND {x} <= greatest({edge}.x1, {edge}.x2)
+        AND {y} >= least({edge}.y1, {edge}.y2) AND {y} <= greatest({edge}.y1, {edge}.y2))"""
+
+
 def encloses(edges: str, x: str, y: str) -> str:
     """Even-odd test, which handles holes and several shells. Border points may go either way."""
-    return f"aggregate({edges}, false, (odd, wall) -> odd != {_crosses_ray('wall', x, y)})"
+    return f"aggregate({edges}, false, (odd, wall) -> odd != {crosses_ray('wall', x, y)})"
 
 
 def strictly_encloses(edges: str, x: str, y: str) -> str:
     """Even-odd test that is null, and so fails as a condition, for a point on any edge."""
     return f"""aggregate({edges}, false, (odd, wall) -> CASE
-        WHEN (wall.y1 < {y} AND wall.y2 < {y}) OR (wall.y1 > {y} AND wall.y2 > {y}) THEN odd
-        WHEN {side("wall", x, y)} = 0
-            AND {x} >= least(wall.x1, wall.x2) AND {x} <= greatest(wall.x1, wall.x2) THEN NULL
-        ELSE odd != {_crosses_ray("wall", x, y)} END)"""
+        WHEN NOT {spans("wall", "y", y, y)} THEN odd
+        WHEN {on_edge("wall", x, y)} THEN NULL
+        ELSE odd != {crosses_ray("wall", x, y)} END)"""
 
 
-def near_box(edge: str, box: str) -> str:
-    """Whether the bounding box of the edge overlaps ``box``."""
-    return f"""(({edge}.x1 <= {box}.east OR {edge}.x2 <= {box}.east)
-        AND ({edge}.y1 <= {box}.north OR {edge}.y2 <= {box}.north)
-        AND ({edge}.y1 >= {box}.south OR {edge}.y2 >= {box}.south)
-        AND ({edge}.x1 >= {box}.west OR {edge}.x2 >= {box}.west))"""
+def spans(edge: str, axis: str, low: str | None = None, high: str | None = None) -> str:
+    """Whether the edge reaches into the range from ``low`` to ``high`` on the axis "x" or "y"."""
+    tests = (
+        f"({edge}.{axis}1 {sign} {bound} OR {edge}.{axis}2 {sign} {bound})"
+        for sign, bound in ((">=", low), ("<=", high))
+        if bound
+    )
+    return f"({' AND '.join(tests)})"
 
 
 def touch(a: str, b: str) -> str:
@@ -123,29 +138,35 @@ def covered_fraction(piece: str, edges: str) -> str:
     return let("contacts", contacts, let("cuts", cuts, fraction))
 
 
-def common_area(edges: str, other_edges: str) -> str:
-    """Area shared by two polygons whose shells run counter-clockwise and holes clockwise.
+def shared_height(a: str, b: str) -> str:
+    """Length of the range of y that two edges have in common; not positive if there is none."""
+    return f"({_shared_north(a, b)} - {_shared_south(a, b)})"
 
-    Every pair of edges contributes the signed area between them over the latitudes they share,
-    counted where the second lies east of the first. The sum is continuous in the coordinates, so
-    shared vertices and borders need no special case, and edges of the second polygon that lie
-    west of the whole first one may be left out.
+
+def overlap_term(own: str, far: str) -> str:
+    """What one pair of edges with a :func:`shared_height` adds to the overlap of two polygons.
+
+    It is the signed area between the edges where ``far`` lies east of ``own``. If shells run
+    counter-clockwise and holes clockwise, the terms of all pairs add up to the common area. They
+    are continuous in the coordinates, so shared vertices and borders need no special case, and
+    edges that lie west of the whole first polygon may be left out.
     """
 
     def gap_at(y: str) -> str:
-        run = [f"({y} - {e}.y1) * ({e}.x2 - {e}.x1) / ({e}.y2 - {e}.y1)" for e in ("far", "own")]
-        return f"(far.x1 - own.x1) + ({run[0]} - {run[1]})"
-
-    south = "greatest(least(own.y1, own.y2), least(far.y1, far.y2))"
-    north = "least(greatest(own.y1, own.y2), greatest(far.y1, far.y2))"
-    mean_positive_gap = let(
-        "gap",
-        f"sort_array(array({gap_at(south)}, {gap_at(north)}))",
-        """CASE WHEN gap[0] >= 0 THEN (gap[0] + gap[1]) / 2
-                WHEN gap[1] <= 0 THEN 0D
-                ELSE gap[1] * gap[1] / (2 * (gap[1] - gap[0])) END""",
-    )
-    return f"""aggregate({edges}, 0D, (area, own) -> aggregate({other_edges}, area, (subtotal, far) ->
-        IF({south} >= {north}, subtotal, subtotal
-            - sign(own.y2 - own.y1) * sign(far.y2 - far.y1)
-            * ({north} - {south}) * {mean_positive_gap})))"""
+        run = [f"({y} - {e}.y1) * try_divide({e}.x2 - {e}.x1, {e}.y2 - {e}.y1)" for e in (far, own)]
+        return f"({far}.x1 - {own}.x1) + ({run[0]} - {run[1]})"
+
+    gaps = f"{gap_at(_shared_south(own, far))}, {gap_at(_shared_north(own, far))}"
+    narrow, wide = f"least({gaps})", f"greatest({gaps})"
+    return f"""(-sign({own}.y2 - {own}.y1) * sign({far}.y2 - {far}.y1) * {shared_height(own, far)}
+        * CASE WHEN {narrow} >= 0 THEN ({narrow} + {wide}) / 2
+               WHEN {wide} <= 0 THEN 0D
+               ELSE pow({wide}, 2) / (2 * ({wide} - {narrow})) END)"""
+
+
+def _shared_south(a: str, b: str) -> str:
+    return f"greatest(least({a}.y1, {a}.y2), least({b}.y1, {b}.y2))"
+
+
+def _shared_north(a: str, b: str) -> str:
+    return f"least(greatest({a}.y1, {a}.y2), greatest({b}.y1, {b}.y2))"

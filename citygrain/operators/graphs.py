@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citygrain.operators.columns import union_all
-from citygrain.runtime import Limit, broadcast_if_small, checkpoint, checkpoint_and_measure
+from citygrain.operators.joins import Lookup
+from citygrain.runtime import Limit, checkpoint, checkpoint_and_measure
 
 # Most edges that one task labels in memory.
 EDGES_PER_TASK = Limit("spark.citygrain.edgesPerTask", 2_000_000)
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame, locality: Sequence[str] = ()) -> Data
     together, the first pass removes nearly all of them. The id is an arbitrary member.
     """
     spark = edges.sparkSession
-    passes: list[tuple[DataFrame, int]] = []
+    passes: list[Lookup] = []
     while True:
         edges, measured = checkpoint_and_measure(edges, edges=F.count("*"))
         tasks = max(
@@ -39,7 +40,7 @@ def connected_components(edges: DataFrame, locality: Sequence[str] = ()) -> Data
         ranges = edges.repartitionByRange(tasks, *(() if passes else locality), "src", "dst")
         memberships = _contract(ranges, seed=len(passes))
         leaders = memberships.select("node", "leader").distinct()
-        passes.append((leaders, 2 * measured["edges"] * _LABEL_BYTES))
+        passes.append(Lookup(leaders, 2 * measured["edges"] * _LABEL_BYTES))
         if tasks == 1:
             break
         edges = (
@@ -51,14 +52,13 @@ def connected_components(edges: DataFrame, locality: Sequence[str] = ()) -> Data
             .distinct()
         )
 
-    labels, label_bytes = passes.pop()
-    for leaders, size in reversed(passes):
-        later = broadcast_if_small(labels.toDF("leader", "later_leader"), label_bytes)
-        labels = leaders.join(later, "leader", "left").selectExpr(
-            "node", "coalesce(later_leader, leader) AS leader"
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        followed = earlier.table.join(labels.hinted.toDF("leader", "later"), "leader", "left")
+        labels = Lookup(
+            followed.selectExpr("node", "coalesce(later, leader) AS leader"), earlier.size_bytes
         )
-        label_bytes = size
-    return labels.toDF("node", "component")
+    return labels.table.toDF("node", "component")
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:

@@ -2,17 +2,26 @@
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
+from citygrain.functions.numbers import total
+from citygrain.functions.text import quoted
 from citygrain.operators.columns import union_all
-from citygrain.runtime import checkpoint_and_measure, fits_broadcast
+from citygrain.runtime import Limit, checkpoint_and_measure
 
-# A key is hot when it holds more than one row in this many, so there are fewer hot keys than this.
-_HOT_KEY_SHARE = 10_000
+# Largest measured table that is copied to every executor instead of being shuffled.
+BROADCAST_BYTES = Limit("spark.citygrain.broadcastBytes", 64 * 2**20)
+# A key with no more rows than this is never salted.
+ROWS_PER_SALT = Limit("spark.citygrain.rowsPerSalt", 10_000)
+
+# A key is hot when it holds more than one row in this many. There cannot be more hot keys than
+# that, which is what makes a table of them safe to broadcast.
+_HOT_KEY_SHARE = 50_000
 
 
 def join_onto_spine(spine: DataFrame, tables: Sequence[DataFrame], key: str) -> DataFrame:
@@ -35,13 +44,66 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def flat_table_bytes(df: DataFrame) -> Column:
-    """Aggregate that sizes a table of plain columns as a broadcast hash table would hold it."""
-    row = F.lit(32 + 16 * len(df.columns)).cast("long")
+def table_bytes(df: DataFrame) -> Column:
+    """Aggregate that sizes a table as a broadcast would hold it; arrays must be of flat items."""
+    row = [f"{32 + 16 * len(df.columns)}L"]
     for field in df.schema:
+        name = quoted(field.name)
         if isinstance(field.dataType, StringType | BinaryType):
-            row = row + 2 * F.coalesce(F.octet_length(field.name), F.lit(0))
-    return F.coalesce(F.sum(row), F.lit(0))
+            row.append(f"2L * coalesce(octet_length({name}), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            item_bytes = 16 + 8 * len(getattr(field.dataType.elementType, "fields", ()))
+            row.append(f"{item_bytes}L * coalesce(array_size({name}), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(row)}), 0L)")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """The looked-up side of a join, with a bound on its size that decides how it is joined."""
+
+    table: DataFrame
+    size_bytes: int
+
+    @classmethod
+    def measure(cls, df: DataFrame) -> "Lookup":
+        """Compute ``df`` once and take its size."""
+        table, measured = checkpoint_and_measure(df, size=table_bytes(df))
+        return cls(table, measured["size"])
+
+    @property
+    def is_small(self) -> bool:
+        return self.size_bytes <= BROADCAST_BYTES.of(self.table.sparkSession)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The table marked for a broadcast join if it is small, else for a sort-merge join."""
+        return self.table.hint("broadcast" if self.is_small else "merge")
+
+    def join(self, rows: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
+        """Join ``rows`` to the table on equal ``keys`` and the SQL ``condition``.
+
+        If the table is too large to broadcast, the rows of each crowded key are dealt out over
+        several salts and its table rows are repeated for each. Spark's own skew handling goes by
+        bytes, and misses a key whose narrow rows each have many partners.
+        """
+        table, keys = self.table, list(keys)
+        if not self.is_small:
+            rows, measured = checkpoint_and_measure(rows, rows=F.count("*"))
+            per_salt = max(ROWS_PER_SALT.of(rows.sparkSession), measured["rows"] // _HOT_KEY_SHARE)
+            counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
+            hot = F.broadcast(counts.where("_salts > 1"))
+            salts = F.coalesce("_salts", F.lit(1))
+            row_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+            every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+            rows = join_null_safe(rows, hot, keys, "left").withColumn("_salt", row_salt)
+            table = join_null_safe(table, hot, keys, "left").withColumn("_salt", every_salt)
+            keys.append("_salt")
+
+        aliases = {key: f"_right_{key}" for key in keys}
+        same = (f"{key} = {alias}" for key, alias in aliases.items())
+        partners = replace(self, table=table.withColumnsRenamed(aliases)).hinted
+        joined = rows.join(partners, F.expr(" AND ".join([*same, f"({condition})"])), how)
+        return joined.drop("_salt", "_salts", *aliases.values())
 
 
 def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
@@ -51,14 +113,13 @@ def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], weight:
     broadcast. Of a larger one only the hot keys are, and their rows never enter the shuffle that
     serves the rest.
     """
-    per_key, measured = checkpoint_and_measure(
-        per_key, size=flat_table_bytes(per_key), rows=F.sum(weight)
-    )
-    if fits_broadcast(rows.sparkSession, measured["size"]):
-        return join_null_safe(rows, F.broadcast(per_key), keys, "left")
+    per_key, measured = checkpoint_and_measure(per_key, size=table_bytes(per_key), rows=total(weight))
+    summary = Lookup(per_key, measured["size"])
+    if summary.is_small:
+        return join_null_safe(rows, summary.hinted, keys, "left")
 
-    hot = F.broadcast(per_key.where(F.col(weight) * _HOT_KEY_SHARE > (measured["rows"] or 0)))
+    hot = F.broadcast(per_key.where(F.col(weight) > measured["rows"] / _HOT_KEY_SHARE))
     ordinary_rows = join_null_safe(rows, hot, keys, "left_anti")
     return join_null_safe(rows, hot, keys, "inner").unionByName(
-        join_null_safe(ordinary_rows, per_key.hint("merge"), keys, "left")
+        join_null_safe(ordinary_rows, summary.hinted, keys, "left")
     )

@@ -14,16 +14,11 @@ from pyspark.sql import functions as F
 
 from citygrain.functions.numbers import nan_to_null
 from citygrain.operators.columns import named, union_all
-from citygrain.operators.joins import flat_table_bytes, join_null_safe
-from citygrain.runtime import (
-    DIRECT_MEDIAN_BYTES,
-    Limit,
-    broadcast_if_small,
-    checkpoint,
-    checkpoint_and_measure,
-    input_bytes,
-)
+from citygrain.operators.joins import Lookup, join_null_safe, table_bytes
+from citygrain.runtime import Limit, checkpoint, checkpoint_and_measure, input_bytes
 
+# Largest stored input on which one task may hold a whole group to take its median.
+DIRECT_MEDIAN_BYTES = Limit("spark.citygrain.directMedianBytes", 16 * 2**20)
 # Buckets that each further pass splits a group's middle bucket into.
 MEDIAN_BUCKETS = Limit("spark.citygrain.medianBuckets", 250_000)
 
@@ -77,7 +72,7 @@ def _select_medians(
         middle = _middle_bucket(histogram, groups)
         middle, measured = checkpoint_and_measure(
             middle,
-            size=flat_table_bytes(middle),
+            size=table_bytes(middle),
             widest=F.expr("max(IF(_median IS NULL, _count, NULL))"),
         )
         passes.append(middle)
@@ -89,7 +84,7 @@ def _select_medians(
         )
         observations = join_null_safe(
             observations.select(*groups, "_value"),
-            broadcast_if_small(undecided, measured["size"]),
+            Lookup(undecided, measured["size"]).hinted,
             groups,
             "inner",
         ).where("_value >= _low AND _value <= _high")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from citygrain.functions.sphere import EARTH_RADIUS_M, great_circle_m, on_earth
 from citygrain.operators.columns import union_all
-from citygrain.operators.joins import flat_table_bytes, join_back
-from citygrain.runtime import broadcast_if_small, checkpoint, checkpoint_and_measure
+from citygrain.operators.joins import Lookup, join_back
+from citygrain.runtime import checkpoint
 
 _POSITION = ["longitude", "latitude"]
 _AXES = "xyz"
@@ -40,26 +40,21 @@ def with_nearest(points: DataFrame, sites: DataFrame, site_id: str, reach_m: flo
         .groupBy(F.col("longitude").alias("_site_lon"), F.col("latitude").alias("_site_lat"))
         .agg(F.min(site_id).alias(site_id))
     )
-    stops, stop_bytes = _keep(_in_space(stops, "_site_lon", "_site_lat", "_site"))
+    offered = Lookup.measure(_in_space(stops, "_site_lon", "_site_lat", "_site"))
     places = points.groupBy(*_POSITION).agg(F.count("*").alias("_rows"))
 
-    radii = _search_radii(stops, reach_m)
+    radii = _search_radii(offered.table, reach_m)
     answers = []
     for radius in radii[:-1]:
-        searched = checkpoint(_search(places, stops, stop_bytes, site_id, radius))
+        searched = checkpoint(_search(places, offered, site_id, radius))
         answers.append(searched.where("distance_m IS NOT NULL"))
         places = searched.where("distance_m IS NULL").drop(site_id, "distance_m")
         if radius != radii[0]:
-            stops, stop_bytes = _keep(_exposed_sites(stops, radius))
-    answers.append(_search(places, stops, stop_bytes, site_id, reach_m))
+            offered = Lookup.measure(_exposed_sites(offered.table, radius))
+    answers.append(_search(places, offered, site_id, reach_m))
     return join_back(points, union_all(answers), _POSITION, weight="_rows").drop("_rows")
 
 
-def _keep(stops: DataFrame) -> tuple[DataFrame, int]:
-    stops, measured = checkpoint_and_measure(stops, size=flat_table_bytes(stops))
-    return stops, measured["size"]
-
-
 def _in_space(df: DataFrame, lon: str, lat: str, prefix: str) -> DataFrame:
     """Add Earth-centred coordinates in metres; they are null for an unusable position."""
     radius = f"IF({on_earth(lon, lat)}, {EARTH_RADIUS_M}D, NULL)"
@@ -86,24 +81,23 @@ def _search_radii(stops: DataFrame, reach_m: float) -> list[float]:
     return [radius for radius in radii if radius >= first]
 
 
-def _search(
-    places: DataFrame, stops: DataFrame, stop_bytes: int, site_id: str, radius: float
-) -> DataFrame:
+def _search(places: DataFrame, stops: Lookup, site_id: str, radius: float) -> DataFrame:
     """The nearest stop within ``radius`` of each place.
 
     Cells are twice the radius wide, so the ball around a stop reaches eight of them.
     """
     chord, cell = f"{radius * 1.001}D", f"{radius * 2.002}D"
-    offered = stops
+    reached = stops.table
     for axis in _AXES:
         lowest = f"floor((_site_{axis} - {chord}) / {cell})"
-        offered = offered.selectExpr("*", f"explode(array({lowest}, {lowest} + 1)) AS _cell_{axis}")
-    same_cell = " AND ".join(f"_cell_{axis} = floor(_place_{axis} / {cell})" for axis in _AXES)
+        reached = reached.selectExpr("*", f"explode(array({lowest}, {lowest} + 1)) AS _cell_{axis}")
+    placed = _in_space(places, *_POSITION, "_place").selectExpr(
+        "*", *(f"floor(_place_{axis} / {cell}) AS _cell_{axis}" for axis in _AXES)
+    )
     gaps = (f"(_place_{axis} - _site_{axis})" for axis in _AXES)
     close = f"{' + '.join(f'{gap} * {gap}' for gap in gaps)} <= {chord} * {chord}"
-    candidates = _in_space(places, *_POSITION, "_place").join(
-        broadcast_if_small(offered, 8 * stop_bytes), F.expr(f"{same_cell} AND {close}"), "left"
-    )
+    cells = [f"_cell_{axis}" for axis in _AXES]
+    candidates = Lookup(reached, 16 * stops.size_bytes).join(placed, cells, close, "left")
     distance = F.expr(great_circle_m(*_POSITION, "_site_lon", "_site_lat"))
     return (
         candidates.withColumn("distance_m", distance)

@@ -2,7 +2,9 @@
 
 Cells are about as wide as a typical polygon. A polygon far larger than that, such as a wood among
 gardens, becomes thousands of tiles, so the rows that fall in it spread over as many join keys.
-Copies of a polygon are tiled and tested once.
+Copies of a polygon are tiled and tested once, and crowded cells are salted.
+
+A row can meet many tiles here, so their edges are exploded and tested in compiled code.
 """
 
 import math
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citygrain.functions import geometry, planar
 from citygrain.operators.columns import named
-from citygrain.operators.joins import join_back, join_onto_spine
+from citygrain.operators.joins import Lookup, join_back, join_onto_spine, table_bytes
 from citygrain.operators.spatial import tiles
 from citygrain.runtime import checkpoint_and_measure
 
@@ -22,7 +24,7 @@ _GRID_STEP = 16
 # Part of a cell by which a line's track is widened, to absorb rounding where it grazes a corner.
 _TRACK_MARGIN = 1e-6
 
-_EXTENT = "greatest(_box.east - _box.west, _box.north - _box.south)"
+_EXTENT = planar.extent("_box")
 
 
 class Overlay:
@@ -39,11 +41,12 @@ class Overlay:
         )
         outlines, measured = checkpoint_and_measure(
             fingerprinted,
+            member_bytes=table_bytes(fingerprinted.select(key, "_polygon")),
             typical=F.expr(f"avg(log2({_EXTENT}))"),
             largest=F.expr(f"max({_EXTENT})"),
             **tiles.layer_box(),
         )
-        self._members = outlines.select(key, "_polygon")
+        self._members = Lookup(outlines.select(key, "_polygon"), measured["member_bytes"])
         self._box = {side: measured[side] or 0.0 for side in tiles.layer_box()}
         self._cell_sizes = [2.0 ** math.ceil(measured["typical"] or 0.0)]
         while self._cell_sizes[-1] * _MAX_CELLS_ACROSS < (measured["largest"] or 0.0):
@@ -53,47 +56,69 @@ class Overlay:
             f"WHEN {_EXTENT} <= {size * _MAX_CELLS_ACROSS}D THEN {size}D" for size in self._cell_sizes
         )
         distinct = outlines.drop(key).dropDuplicates(["_polygon"])
-        self._tiles = tiles.build_tiles(distinct.withColumn("_size", F.expr(f"CASE {fitting} END")))
+        self._tiles = tiles.build_tiles(distinct.selectExpr("*", f"CASE {fitting} END AS _tile_size"))
 
     def aggregate_points(self, points: DataFrame, **aggregates: Column) -> DataFrame:
-        """``aggregates`` over the points strictly inside each non-empty polygon; null if none is."""
-        pairs = self._on_each_grid(points).join(
-            self._tiles, F.expr(f"_tile_size = _size AND {tiles.tile_holds_point('_size')}")
+        """``aggregates`` over the points strictly inside each non-empty polygon; null if none is.
+
+        The rows of ``points`` must be distinct. Count repeats into a column beforehand, which also
+        makes a spot with millions of them as cheap as any other.
+        """
+        located = points.where("NOT isnan(longitude + latitude) AND longitude + latitude IS NOT NULL")
+        probes = self._on_each_grid(located).selectExpr(
+            "*", "floor(longitude / _tile_size) AS _tile_x", "floor(latitude / _tile_size) AS _tile_y"
+        )
+        on_border = planar.on_edge("_edge", "longitude", "latitude")
+        crosses = planar.crosses_ray("_edge", "longitude", "latitude")
+        pairs = (
+            self._with_edges(probes, "true")
+            .where(f"_edge IS NULL OR {crosses} OR {on_border}")
+            .groupBy(*probes.columns, "_polygon")
+            .agg(F.expr(f"count(*) % 2 = 1 AND count_if({on_border}) = 0 AS _inside"))
+            .where("_inside")
         )
         per_outline = join_onto_spine(
-            self._members.groupBy("_polygon").agg(F.count("*").alias("_copies")),
+            self._members.table.groupBy("_polygon").agg(F.count("*").alias("_copies")),
             [pairs.groupBy("_polygon").agg(*named(aggregates))],
             "_polygon",
         )
-        members = join_back(self._members, per_outline, ["_polygon"], weight="_copies")
+        members = join_back(self._members.table, per_outline, ["_polygon"], weight="_copies")
         return members.select(self.key, *aggregates)
 
     def pairs_with_lines(self, lines: DataFrame, line_key: str) -> DataFrame:
         """The keys of each line and polygon that share a point, once per pair."""
-        starts_inside = f"""floor(_piece.x1 / _size) = _tile_x AND floor(_piece.y1 / _size) = _tile_y
-            AND (_tile_edges IS NULL OR {planar.encloses("_tile_edges", "_piece.x1", "_piece.y1")})"""
-        touches = f"exists(_tile_edges, border -> {planar.touch('_piece', 'border')})"
-        matches = self._tracks(lines, line_key).join(
-            self._tiles,
-            F.expr(f"""_tile_size = _size AND _tile_x = _x AND _tile_y = _y
-                AND (({starts_inside}) OR {touches})"""),
+        touches = planar.touch("_piece", "_edge")
+        crosses = planar.crosses_ray("_edge", "_piece.x1", "_piece.y1")
+        # A path that touches no border meets the polygon only if it starts inside.
+        pairs = (
+            self._with_edges(self._tracks(lines, line_key), "_starts OR _tile_edges IS NOT NULL")
+            .where(f"_edge IS NULL OR (_starts AND {crosses}) OR {touches}")
+            .groupBy(line_key, "_path_no", "_polygon")
+            .agg(F.expr(f"count_if(_edge IS NOT NULL AND {touches}) > 0 OR count(*) % 2 = 1 AS _meets"))
+            .where("_meets")
+            .select(line_key, "_polygon")
+            .distinct()
         )
-        pairs = matches.select(line_key, "_polygon").distinct()
-        return pairs.join(self._members, "_polygon").select(line_key, self.key)
+        return self._members.join(pairs, ["_polygon"], "true", "inner").select(line_key, self.key)
 
     def _on_each_grid(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("_size", F.explode(F.lit(self._cell_sizes)))
+        return df.withColumn("_tile_size", F.explode(F.lit(self._cell_sizes)))
+
+    def _with_edges(self, probes: DataFrame, condition: str) -> DataFrame:
+        """One row per probe and ``_edge`` of a tile in its cell; a covered tile has one null edge."""
+        candidates = self._tiles.join(probes, tiles.CELL, condition, "inner")
+        return candidates.withColumn("_edge", F.explode_outer("_tile_edges"))
 
     def _tracks(self, lines: DataFrame, line_key: str) -> DataFrame:
         """One row per straight ``_piece`` of a line and cell that it passes through.
 
         Following the piece row by row keeps a long diagonal linear in its length, where its
-        bounding box would be quadratic.
+        bounding box would be quadratic. ``_starts`` marks the row that holds a path's first vertex.
         """
 
         def cells(low: str, high: str) -> str:
-            first = f"floor({low} / _size - {_TRACK_MARGIN}D)"
-            last = f"floor({high} / _size + {_TRACK_MARGIN}D)"
+            first = f"floor({low} / _tile_size - {_TRACK_MARGIN}D)"
+            last = f"floor({high} / _tile_size + {_TRACK_MARGIN}D)"
             return f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL))"
 
         south, north = "least(_piece.y1, _piece.y2)", "greatest(_piece.y1, _piece.y2)"
@@ -104,7 +129,13 @@ class Overlay:
             return f"coalesce(_piece.x1 + {run}, {if_level})"
 
         box = {side: f"{value}D" for side, value in self._box.items()}
-        pieces = lines.select(line_key, F.explode(geometry.edges("geometry")).alias("_piece"))
+        pieces = lines.selectExpr(
+            line_key, "posexplode(flatten(geometry.parts)) AS (_path_no, _path)"
+        ).selectExpr(
+            line_key, "_path_no", f"posexplode({planar.path_edges('_path')}) AS (_piece_no, _piece)"
+        )
+        starts = """_piece_no = 0
+            AND floor(_piece.x1 / _tile_size) = _tile_x AND floor(_piece.y1 / _tile_size) = _tile_y"""
         rows = cells(f"greatest({south}, {box['south']})", f"least({north}, {box['north']})")
         columns = cells(
             f"greatest(least(_enters, _leaves), {box['west']})",
@@ -112,11 +143,12 @@ class Overlay:
         )
         return (
             self._on_each_grid(pieces)
-            .selectExpr("*", f"{rows} AS _y")
+            .selectExpr("*", f"{rows} AS _tile_y")
             .selectExpr(
                 "*",
-                f"{x_at('_y * _size', '_piece.x1')} AS _enters",
-                f"{x_at('(_y + 1) * _size', '_piece.x2')} AS _leaves",
+                f"{x_at('_tile_y * _tile_size', '_piece.x1')} AS _enters",
+                f"{x_at('(_tile_y + 1) * _tile_size', '_piece.x2')} AS _leaves",
             )
-            .selectExpr(line_key, "_piece", "_size", "_y", f"{columns} AS _x")
+            .selectExpr("*", f"{columns} AS _tile_x")
+            .selectExpr(line_key, "_path_no", "_piece", *tiles.CELL, f"{starts} AS _starts")
         )

@@ -6,8 +6,8 @@ through the window, the tile holds just the edges that an eastward ray from the
 Windows outside the polygon get no tile. A test therefore costs a few edges at most, however
 detailed the polygon is.
 
-Cells at ``level`` are ``2 ** level`` degrees wide. Dividing by a power of two is exact, so both
-sides of a join always agree on the cell of a coordinate.
+Cell sizes are powers of two. Dividing by them is exact, so both sides of a join always agree on
+the cell of a coordinate.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from citygrain.functions import geometry, planar
 from citygrain.operators.columns import compute_once
-from citygrain.operators.joins import flat_table_bytes
-from citygrain.runtime import broadcast_if_small, checkpoint_and_measure
+from citygrain.operators.joins import Lookup
 
-_EDGE_BYTES = 48
+CELL = ("_tile_size", "_tile_x", "_tile_y")
 
 
 def outlines(polygons: DataFrame, key: str, edges: Column) -> DataFrame:
@@ -39,46 +38,35 @@ def layer_box() -> dict[str, Column]:
     }
 
 
-def build_tiles(sized_outlines: DataFrame, reach: int = 1) -> DataFrame:
-    """Tile outlines that carry a cell ``_size``, with windows of ``reach`` by ``reach`` cells.
+def build_tiles(sized_outlines: DataFrame, reach: int = 1) -> Lookup:
+    """Tile outlines that carry a ``_tile_size``, with windows of ``reach`` by ``reach`` cells.
 
-    Returns ``_polygon``, ``_tile_size``, ``_tile_x``, ``_tile_y`` and ``_tile_edges``, which is null
-    for a covered window. The tiles are computed once and marked for broadcast only if they measure
-    small enough; otherwise joins shuffle both sides by cell.
+    A tile is a ``_polygon``, the :data:`CELL` at its window's south-west corner and
+    ``_tile_edges``, which is null for a covered window.
     """
-    south, north = "(_tile_y * _size)", f"((_tile_y + {reach}) * _size)"
-    west, east = "(_tile_x * _size)", f"((_tile_x + {reach}) * _size)"
+    south, north = "(_tile_y * _tile_size)", f"((_tile_y + {reach}) * _tile_size)"
+    west, east = "(_tile_x * _tile_size)", f"((_tile_x + {reach}) * _tile_size)"
 
     def cells(low: str, high: str) -> str:
-        return f"explode(sequence(floor({low} / _size) - {reach - 1}, floor({high} / _size)))"
+        return f"""explode(sequence(
+            floor({low} / _tile_size) - {reach - 1}, floor({high} / _tile_size)))"""
 
-    rows = sized_outlines.selectExpr("*", f"{cells('_box.south', '_box.north')} AS _tile_y")
-    bands = rows.selectExpr(
-        "_polygon",
-        "_size",
-        "_tile_y",
-        f"""filter(_edges, e -> (e.y1 >= {south} OR e.y2 >= {south})
-            AND (e.y1 <= {north} OR e.y2 <= {north})) AS _band""",
-    )
     xs = "concat(_band.x1, _band.x2)"
-    windows = bands.selectExpr("*", f"{cells(f'array_min({xs})', f'array_max({xs})')} AS _tile_x")
     # Yields the edges for a window that a border enters, a null for a covered one, else nothing.
     tile = planar.let(
         "ahead",
-        f"filter(_band, e -> e.x1 >= {west} OR e.x2 >= {west})",
-        f"""CASE WHEN exists(ahead, e -> e.x1 <= {east} OR e.x2 <= {east}) THEN array(ahead)
-                 WHEN {planar.encloses("ahead", west, south)} THEN array(NULL) END""",
+        f"filter(_band, e -> {planar.spans('e', 'x', low='_west')})",
+        f"""CASE WHEN array_min(concat(ahead.x1, ahead.x2)) <= {east} THEN array(ahead)
+                 WHEN {planar.encloses("ahead", "_west", "_south")} THEN array(NULL) END""",
+    )
+    rows = sized_outlines.selectExpr("*", f"{cells('_box.south', '_box.north')} AS _tile_y")
+    bands = compute_once(rows, _south=F.expr(south), _north=F.expr(north)).selectExpr(
+        "* EXCEPT (_box, _edges)",
+        f"filter(_edges, e -> {planar.spans('e', 'y', '_south', '_north')}) AS _band",
     )
-    tiles = windows.selectExpr(
-        "_polygon", "_size AS _tile_size", "_tile_x", "_tile_y", f"explode({tile}) AS _tile_edges"
+    windows = bands.selectExpr("*", f"{cells(f'array_min({xs})', f'array_max({xs})')} AS _tile_x")
+    return Lookup.measure(
+        compute_once(windows, _west=F.expr(west)).selectExpr(
+            "_polygon", *CELL, f"explode({tile}) AS _tile_edges"
+        )
     )
-    edge_bytes = F.coalesce(F.sum(F.array_size("_tile_edges")), F.lit(0)) * _EDGE_BYTES
-    tiles, measured = checkpoint_and_measure(tiles, size=flat_table_bytes(tiles) + edge_bytes)
-    return broadcast_if_small(tiles, measured["size"])
-
-
-def tile_holds_point(size: str) -> str:
-    """Join condition: the tile's polygon strictly contains ``longitude`` and ``latitude``."""
-    inside = planar.strictly_encloses("_tile_edges", "longitude", "latitude")
-    return f"""_tile_x = floor(longitude / {size}) AND _tile_y = floor(latitude / {size})
-        AND NOT isnan(longitude + latitude) AND (_tile_edges IS NULL OR {inside})"""

@@ -16,8 +16,20 @@ from citygrain.operators.columns import compute_once
 from citygrain.operators.spatial import tiles
 from citygrain.runtime import checkpoint_and_measure, once
 
-# What rounding leaves of the overlap of two polygons that merely touch.
-_NEGLIGIBLE_SHARE = 1e-10
+# Relative area that rounding can leave of a flat polygon, or of two polygons that merely touch.
+_NEGLIGIBLE = 1e-10
+
+# The tile's edges at the latitudes of a shape, and the test for those that enter the shape's box.
+_LEVEL_EDGES = f"filter(_tile_edges, e -> {planar.spans('e', 'y', '_box.south', '_box.north')})"
+_IS_NEARBY = f"e -> {planar.spans('e', 'x', '_box.west', '_box.east')}"
+# A shape that starts outside a zone still meets it by touching or enclosing a nearby edge.
+_REACHES_BORDER = planar.let(
+    "pieces",
+    planar.edges_of("flatten(geometry.parts)"),
+    f"""exists(nearby, border -> exists(pieces, piece -> {planar.touch("piece", "border")})
+        OR (geometry.kind IN {geometry.POLYGONS}
+            AND {planar.encloses("pieces", "border.x1", "border.y1")}))""",
+)
 
 
 @dataclass(frozen=True)
@@ -60,45 +72,76 @@ class ZoneIndex:
 
     def tag_shapes(self, shapes: DataFrame, how: str = "left") -> DataFrame:
         """One row per line or polygon and zone with which it shares a point, borders included."""
-        return self._with_key(self._join_shapes(shapes, how))
+        return self._with_key(self._join_shapes(shapes, _REACHES_BORDER, how))
 
-    def lengths_within(self, lines: DataFrame) -> DataFrame:
-        """One row per line and zone that it meets, with the ``length_m`` inside or on its border."""
+    def measure_lines(self, lines: DataFrame) -> DataFrame:
+        """The ``length_m`` of the lines inside each zone or on its border, for zones that have any."""
+        pieces = self._with_borders(lines).select(
+            "_polygon", "_borders", F.explode(geometry.edges("geometry")).alias("piece")
+        )
         metres = sphere.great_circle_m("piece.x1", "piece.y1", "piece.x2", "piece.y2")
-        share = f"IF(_tile_edges IS NULL, 1D, {planar.covered_fraction('piece', '_tile_edges')})"
-        length = F.expr(f"""aggregate({planar.edges_of("flatten(geometry.parts)")}, 0D,
-            (metres, piece) -> metres + {metres} * {share})""")
-        return self._with_key(self._join_shapes(lines, "inner").withColumn("length_m", length))
-
-    def area_shares(self, polygons: DataFrame) -> DataFrame:
-        """One row per polygon and zone that it overlaps, with the ``share`` of its area there."""
-        polygons = compute_once(polygons, _area=geometry.area("geometry")).where("_area > 0")
-        pairs = self._join_shapes(polygons, "inner").withColumn(
-            "_edges", F.when(F.col("_tile_edges").isNotNull(), geometry.oriented_edges("geometry"))
+        share = f"IF(_borders IS NULL, 1D, {planar.covered_fraction('piece', '_borders')})"
+        return (
+            compute_once(pieces, share=F.expr(share))
+            .groupBy(F.col("_polygon").alias(self.key))
+            .agg(F.expr(f"sum({metres} * share) AS length_m"))
+        )
+
+    def apportion(self, polygons: DataFrame, polygon_id: str, amount: str) -> DataFrame:
+        """Share each polygon's ``amount`` among zones by common area, and total it per zone."""
+        pairs = compute_once(self._with_borders(polygons), _area=geometry.area("geometry"))
+        clipped = F.col("_borders").isNotNull()
+        terms = (
+            pairs.where(f"_area > pow({planar.extent('_box')}, 2) * {_NEGLIGIBLE}")
+            .withColumn("_edges", F.when(clipped, geometry.oriented_edges("geometry")))
+            .withColumn("own", F.explode_outer("_edges"))
+            .withColumn("far", F.explode_outer("_borders"))
+            .where(f"far IS NULL OR {planar.shared_height('own', 'far')} > 0")
+            .withColumn(
+                "share", F.expr(f"IF(far IS NULL, 1D, {planar.overlap_term('own', 'far')} / _area)")
+            )
         )
-        overlap = planar.common_area("_edges", "_tile_edges")
-        shares = compute_once(
-            pairs, share=F.expr(f"IF(_tile_edges IS NULL, 1D, least(1D, {overlap} / _area))")
+        # Whole polygons fall into one group per zone, so only clipped ones are shuffled one by one.
+        return (
+            terms.groupBy("_polygon", F.expr(f"IF(far IS NULL, NULL, {polygon_id})"))
+            .agg(F.expr("sum(share) AS shares"), F.expr(f"sum(share * {amount}) AS part"))
+            .where(f"shares > {_NEGLIGIBLE}")
+            .groupBy(F.col("_polygon").alias(self.key))
+            .agg(F.sum("part").alias(amount))
         )
-        return self._with_key(shares.where(f"share > {_NEGLIGIBLE_SHARE}").drop("_area", "_edges"))
 
     def _tiles(self, cell_sizes: list[float], reach: int) -> DataFrame:
-        sized = self._layer().outlines.withColumn("_size", F.explode(F.lit(cell_sizes)))
-        return tiles.build_tiles(sized, reach)
+        sized = self._layer().outlines.withColumn("_tile_size", F.explode(F.lit(cell_sizes)))
+        return tiles.build_tiles(sized, reach).hinted
 
     def _holds_point(self) -> str:
-        return tiles.tile_holds_point(f"{self._layer().cell_sizes[0]}D")
+        size = f"{self._layer().cell_sizes[0]}D"
+        inside = planar.strictly_encloses("_tile_edges", "longitude", "latitude")
+        # floor() puts NaN in cell 0. As a separate test, isnan would be pushed into the scan's
+        # filter together with a second copy of whatever computes the coordinates.
+        return f"""_tile_x = floor(longitude / {size}) AND _tile_y = floor(latitude / {size})
+            AND CASE WHEN isnan(longitude + latitude) THEN false
+                     WHEN _tile_edges IS NULL THEN true ELSE {inside} END"""
 
     def _with_key(self, joined: DataFrame) -> DataFrame:
-        helpers = ("_box", "_size", "_tile_size", "_tile_x", "_tile_y", "_tile_edges")
+        helpers = ("_box", "_size", *tiles.CELL, "_tile_edges")
         return joined.drop(*helpers).withColumnRenamed("_polygon", self.key)
 
-    def _join_shapes(self, shapes: DataFrame, how: str) -> DataFrame:
+    def _with_borders(self, shapes: DataFrame) -> DataFrame:
+        """Pair shapes with the zones they may overlap, and add the ``_borders`` to clip them by.
+
+        These are null for a shape that lies wholly inside the zone.
+        """
+        borders = planar.let("level", _LEVEL_EDGES, f"IF(exists(level, {_IS_NEARBY}), level, NULL)")
+        return self._join_shapes(shapes, "true", "inner").withColumn("_borders", F.expr(borders))
+
+    def _join_shapes(self, shapes: DataFrame, near_border: str, how: str) -> DataFrame:
         """Join each shape to the tiles of the one window that holds all of it.
 
         That is the two-by-two window at its south-west corner, on the finest grid whose cells are
         larger than the shape. Only the part within the layer's box counts, so a stray far-away
-        vertex costs nothing.
+        vertex costs nothing. A tile matches if the shape starts inside its zone, or if it has
+        edges ``nearby`` and the SQL test ``near_border`` passes.
         """
         layer = self._layer()
         west, south = f"greatest(_box.west, {layer.west}D)", f"greatest(_box.south, {layer.south}D)"
@@ -108,9 +151,15 @@ class ZoneIndex:
         placed = compute_once(shapes, _box=geometry.bounding_box("geometry")).withColumn(
             "_size", F.expr(f"CASE WHEN _box.west IS NULL THEN NULL {fitting} END")
         )
+        starts_inside = f"""exists(flatten(geometry.parts), path ->
+            size(path) > 0 AND {planar.encloses("level", "path[0].x", "path[0].y")})"""
+        comes_near = planar.let(
+            "nearby", f"filter(level, {_IS_NEARBY})", f"size(nearby) > 0 AND {near_border}"
+        )
+        matches = planar.let("level", _LEVEL_EDGES, f"{starts_inside} OR {comes_near}")
         condition = F.expr(f"""_tile_size = _size
             AND _tile_x = floor({west} / _size) AND _tile_y = floor({south} / _size)
-            AND ({_shape_meets_tile()})""")
+            AND (_tile_edges IS NULL OR {matches})""")
         return placed.join(self._shape_tiles(), condition, how)
 
 
@@ -129,20 +178,3 @@ def _measure_layer(zones: DataFrame, key: str) -> _Layer:
     while cell_sizes[-1] <= max(east - west, north - south):
         cell_sizes.append(cell_sizes[-1] * 4)
     return _Layer(outlines, west, south, east, north, cell_sizes)
-
-
-def _shape_meets_tile() -> str:
-    """A shape meets a zone if it starts inside it, touches its border or encloses some of it."""
-    paths = "flatten(geometry.parts)"
-    starts_inside = f"""exists({paths}, path ->
-        size(path) > 0 AND {planar.encloses("_tile_edges", "path[0].x", "path[0].y")})"""
-    reaches_border = planar.let(
-        "pieces",
-        planar.edges_of(paths),
-        f"""exists(nearby, border -> exists(pieces, piece -> {planar.touch("piece", "border")})
-            OR (geometry.kind IN {geometry.POLYGONS}
-                AND {planar.encloses("pieces", "border.x1", "border.y1")}))""",
-    )
-    nearby = f"filter(_tile_edges, border -> {planar.near_box('border', '_box')})"
-    meets_border = planar.let("nearby", nearby, f"size(nearby) > 0 AND {reaches_border}")
-    return f"_tile_edges IS NULL OR {starts_inside} OR {meets_border}"

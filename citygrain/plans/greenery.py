@@ -12,10 +12,15 @@ from citygrain.settings import DISTRICT
 
 def trees_per_green_space(green_spaces: DataFrame, raw_trees: DataFrame) -> DataFrame:
     """Trees, remarkable trees and genera strictly inside each green space, whatever their label."""
+    spots = (
+        compute_once(raw_trees, **lat_lon("geo_point_2d"))
+        .groupBy("longitude", "latitude", "genre")
+        .agg(F.count("*").alias("trees"), F.count_if(F.col("remarquable") == "OUI").alias("notable"))
+    )
     counts = Overlay(green_spaces, "feature_id").aggregate_points(
-        compute_once(raw_trees, **lat_lon("geo_point_2d")),
-        nb_arbres=F.count("*"),
-        nb_remarquables=F.count_if(F.col("remarquable") == "OUI"),
+        spots,
+        nb_arbres=F.sum("trees"),
+        nb_remarquables=F.sum("notable"),
         nb_genres=F.count_distinct("genre"),
     )
     return join_onto_spine(green_spaces.select("feature_id"), [counts], "feature_id").fillna(0)
@@ -31,11 +36,7 @@ def green_area_by_district(
     districts: DataFrame, index: ZoneIndex, green_spaces: DataFrame
 ) -> DataFrame:
     """Declared green surface shared among districts by overlap, so none is counted twice."""
-    shared = (
-        index.area_shares(green_spaces.select("surface_m2", "geometry"))
-        .groupBy(DISTRICT)
-        .agg(F.sum(F.col("surface_m2") * F.col("share")).alias("surface_verte_m2"))
-    )
+    shared = index.apportion(green_spaces, "feature_id", "surface_m2").toDF(DISTRICT, "surface_verte_m2")
     return (
         join_onto_spine(districts.select(DISTRICT, "surface_m2"), [shared], DISTRICT)
         .fillna(0, "surface_verte_m2")

@@ -29,11 +29,7 @@ def cycle_lane_length_by_district(
     districts: DataFrame, index: ZoneIndex, lanes: DataFrame
 ) -> DataFrame:
     """Kilometres of lane in each district. A lane along a border counts on both sides."""
-    lengths = (
-        index.lengths_within(lanes.select("geometry"))
-        .groupBy(DISTRICT)
-        .agg((F.sum("length_m") / 1000).alias("length_km"))
-    )
+    lengths = index.measure_lines(lanes).selectExpr(DISTRICT, "length_m / 1000 AS length_km")
     density = F.try_divide(F.col("length_km"), F.col("surface_m2") / 1e6)
     return (
         join_onto_spine(districts.select(DISTRICT, "surface_m2"), [lengths], DISTRICT)

@@ -26,10 +26,6 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Largest measured table that is copied to every executor instead of being shuffled.
-BROADCAST_BYTES = Limit("spark.citygrain.broadcastBytes", 64 * 2**20)
-# Largest input on which one task may hold a whole group to take its median.
-DIRECT_MEDIAN_BYTES = Limit("spark.citygrain.directMedianBytes", 16 * 2**20)
 # Spark jobs that one build submits at the same time.
 CONCURRENT_JOBS = Limit("spark.citygrain.concurrentJobs", 8)
 
@@ -66,15 +62,6 @@ def checkpoint_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame
     return checkpoint(observed), observation.get
 
 
-def fits_broadcast(spark: SparkSession, size_bytes: float) -> bool:
-    return size_bytes <= BROADCAST_BYTES.of(spark)
-
-
-def broadcast_if_small(df: DataFrame, size_bytes: float) -> DataFrame:
-    """Mark a table of measured size for a broadcast join, or else for a sort-merge join."""
-    return df.hint("broadcast" if fits_broadcast(df.sparkSession, size_bytes) else "merge")
-
-
 def input_bytes(df: DataFrame) -> int:
     """Total stored size of the tables behind ``df``. An input of unknown size counts as huge."""
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()
