@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from citygrain.plans import blocks, documents, maps, scorecard
 from citygrain.plans.silver import Silver
 from citygrain.runtime import run_concurrently
+from citygrain.serving import ServingTables
 from citygrain.settings import DISTRICT, PARIS, SALE_RULES, City, SaleRules
 from citygrain.sources.delimited import write_csv
 from citygrain.sources.geojson import write_feature_collections
@@ -60,6 +61,16 @@ def build_documents(
     )
 
 
+def build_serving(warehouse: Warehouse) -> ServingTables:
+    """Publish the serving tables from the stored silver and gold tables."""
+    return ServingTables.publish(
+        warehouse,
+        Silver.stored(warehouse),
+        scorecard=partial(warehouse.read, GOLD, SCORECARD),
+        block_prices=partial(warehouse.read, GOLD, BLOCK_PRICES),
+    )
+
+
 def store_scorecard(silver: Silver, warehouse: Warehouse) -> DataFrame:
     return warehouse.write(GOLD, SCORECARD, scorecard.district_scorecard(silver))
 

@@ -43,7 +43,13 @@ def aggregate_with_medians(
 
     measures = F.array(F.lit(0.0), *values.values())
     observations = df.select("*", F.posexplode(measures).alias("_measure", "_value"))
-    results = _select_medians(observations.where("_value IS NOT NULL"), [*keys, "_measure"], others)
+    known = observations.where("_value IS NOT NULL")
+    if keys:
+        results = _select_medians(known, [*keys, "_measure"], others)
+    else:
+        # An ungrouped aggregate has a value even for no rows, which no histogram can supply.
+        whole_table = df.agg(F.lit(_WHOLE_ROW).alias("_measure"), *named(others))
+        results = union_all([_select_medians(known, ["_measure"], {}), whole_table])
 
     def pick(measure: int, column: str) -> Column:
         return F.first(F.when(F.col("_measure") == measure, F.col(column)), ignorenulls=True)

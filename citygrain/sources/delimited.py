@@ -9,8 +9,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, St
 
 from citygrain.errors import SourceError
 from citygrain.functions.numbers import nan_to_null
-from citygrain.functions.text import quoted
-from citygrain.operators.columns import compute_once, require_columns, union_all
+from citygrain.operators.columns import compute_once, require_columns, select_renamed, union_all
 
 _DIALECT = {
     "quote": '"',
@@ -42,18 +41,15 @@ def read_delimited(
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = [schema[name] for name in columns] if columns is not None else schema.fields
     header_of = {column: header for header, column in (headers or {}).items()}
-    wanted = {header_of.get(field.name, field.name): field for field in fields}
+    wanted = {header_of.get(field.name, field.name): field.name for field in fields}
 
     def read(path: str) -> DataFrame:
         text = spark.read.options(
             **_DIALECT, sep=sep, header=True, multiLine=multiline, enforceSchema=False
         ).csv(path)
         require_columns(text.columns, wanted, path)
-        return text.select(
-            *(
-                _typed(F.col(quoted(header)), field.dataType).alias(field.name)
-                for header, field in wanted.items()
-            )
+        return select_renamed(text, wanted).select(
+            *(_typed(F.col(field.name), field.dataType).alias(field.name) for field in fields)
         )
 
     return union_all(map(read, [paths] if isinstance(paths, str) else paths))
@@ -78,6 +74,12 @@ def write_csv(df: DataFrame, path: str, *, sep: str = ",", compression: str = "n
     ).csv(path)
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no`` and ``line_text`` of a small text file's non-empty lines; one task reads it."""
+    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", r"\r?\n")))
+    return lines.where("col != ''").selectExpr("pos + 1 AS line_no", "col AS line_text")
+
+
 class LandedFile:
     """A semicolon-separated file held as ``line_no`` and ``line_text``, with its header in line 1.
 

@@ -15,8 +15,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` ran to its end."""
-    return exists(spark, join_path(path, "_SUCCESS"))
+    """Whether a batch write to ``path`` ran to its end, or a stream keeps a commit log there."""
+    return any(exists(spark, join_path(path, mark)) for mark in ("_SUCCESS", "_spark_metadata"))
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

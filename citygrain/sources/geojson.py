@@ -5,15 +5,18 @@ written as many collections of bounded size, or as one feature per line, and rea
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from citygrain.functions.geometry import to_geojson
 from citygrain.functions.json import KEEP_NULLS, parse_strictly, to_variant
+from citygrain.operators.columns import union_all
 
 _FEATURE_FIELDS = "id variant, properties variant, geometry variant"
 
@@ -46,31 +49,39 @@ def write_feature_collections(df: DataFrame, path: str, partition_by: str | None
     order. With ``partition_by``, each value of that column gets a folder; sort partitions by it
     first, or every change of value starts a new file.
     """
-    labels = [df.schema[partition_by]] if partition_by else []
-    schema = StructType([StructField("features", ArrayType(df.schema["feature"].dataType)), *labels])
-    collections = df.select("feature", *(label.name for label in labels)).mapInArrow(
-        _collector(partition_by), schema.toNullable()
+    labels = [partition_by] if partition_by else []
+    collected = StructField("features", ArrayType(df.schema["feature"].dataType))
+    schema = StructType([collected, *(df.schema[label] for label in labels)]).toNullable()
+    # Spark always writes a file for the first partition of an unlabelled layer. That partition must
+    # exist and yield a collection even without features, or the file would not be GeoJSON.
+    no_rows = df.sparkSession.range(1, numPartitions=1).where("id < 0").drop("id")
+    rows = df.select("feature", *labels)
+    collections = (rows if labels else union_all([rows, no_rows])).mapInArrow(
+        _collector(partition_by, to_arrow_schema(schema)), schema
     )
     writer = collections.select(F.lit("FeatureCollection").alias("type"), "*").write
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
+    if labels:
+        writer = writer.partitionBy(*labels)
     writer.mode("overwrite").options(**KEEP_NULLS, maxRecordsPerFile=1).json(path)
 
 
 def _collector(
-    label: str | None,
+    label: str | None, schema: pa.Schema
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function, as a closure so that executors need not have this package installed."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owes_a_file = label is None and TaskContext.get().partitionId() == 0
         for batch in batches:
-            offsets = [0]
-            for _, run in groupby(batch[label].to_pylist() if label else [None] * len(batch)):
-                offsets.append(offsets[-1] + len(list(run)))
+            owes_a_file = False
+            runs = groupby(batch[label].to_pylist() if label else [None] * len(batch))
+            offsets = list(accumulate((len(list(run)) for _, run in runs), initial=0))
             columns = {"features": pa.ListArray.from_arrays(offsets, batch["feature"])}
             if label:
                 columns[label] = batch[label].take(offsets[:-1])
             yield pa.record_batch(columns)
+        if owes_a_file:
+            yield pa.RecordBatch.from_pylist([{"features": []}], schema)
 
     return collect
 

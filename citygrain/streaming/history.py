@@ -5,6 +5,7 @@ appear exactly once across stops and lost executors. Files are laid out by UTC d
 """
 
 from collections.abc import Callable, Iterable
+from contextlib import nullcontext, suppress
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,7 +19,7 @@ from citygrain.functions.numbers import total
 from citygrain.functions.times import utc_day, utc_iso, utc_text
 from citygrain.operators.columns import empty_frame, label_rows, union_all
 from citygrain.operators.ranking import rank_within
-from citygrain.sources.files import exists, join_path
+from citygrain.sources.files import is_complete
 from citygrain.sources.raw import SCHEMAS
 from citygrain.sources.warehouse import FEEDS, Warehouse
 from citygrain.streaming import queries, snapshots
@@ -52,7 +53,7 @@ class Collector:
         """
         spark, path = warehouse.spark, warehouse.path(FEEDS, self.name)
         nothing = self.rows(empty_frame(spark, StructType.fromDDL(SCHEMAS["feed_polls"])))
-        if not exists(spark, join_path(path, "_spark_metadata")):
+        if not is_complete(spark, path):
             return nothing
         history = spark.read.schema(StructType([*nothing.schema]).add(_DAY, "date")).parquet(path)
         day, time = F.col(_DAY), F.col("polled_at")
@@ -78,8 +79,10 @@ def collect(
     collectors: Iterable[Collector] = COLLECTORS,
     follow: bool = False,
 ) -> None:
-    """Run collectors side by side until they have caught up or, with ``follow``, are stopped."""
-    queries.await_all([collector.start(polls, warehouse, follow) for collector in collectors])
+    """Run collectors side by side until they have caught up or, with ``follow``, until Ctrl-C."""
+    started = [collector.start(polls, warehouse, follow) for collector in collectors]
+    with suppress(KeyboardInterrupt) if follow else nullcontext():
+        queries.await_all(started)
 
 
 def stored_counts(warehouse: Warehouse) -> DataFrame:

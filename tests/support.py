@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -49,7 +50,9 @@ def land(folder: Path, table: str, rows: Iterable[dict | tuple]) -> None:
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     name = f"delivery-{len(list(target.iterdir()))}.parquet"
-    pq.write_table(arrow_table(rows, SCHEMAS[table]), target / name)
+    # Spark ignores names that start with an underscore, so no stream sees a half-written file.
+    pq.write_table(arrow_table(rows, SCHEMAS[table]), target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
 
 
 def tuples(df: DataFrame) -> list[tuple]:
@@ -111,3 +114,58 @@ def _close(a: Any, b: Any) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
     return a == b and type(a) is type(b)
+
+
+def union_find(edges: Iterable[tuple[Any, Any]]) -> list[set]:
+    """The connected components of a graph, found the slow and obvious way."""
+    component: dict[Any, set] = {}
+    for a, b in edges:
+        small, large = sorted((component.setdefault(n, {n}) for n in (a, b)), key=len)
+        if small is not large:
+            large |= small
+            component.update(dict.fromkeys(small, large))
+    return list({id(nodes): nodes for nodes in component.values()}.values())
+
+
+def haversine(a: Sequence[float], b: Sequence[float]) -> float:
+    """Metres between two ``(longitude, latitude)`` positions."""
+    across, along = (math.sin(math.radians(b[axis] - a[axis]) / 2) ** 2 for axis in (0, 1))
+    narrowing = math.cos(math.radians(a[1])) * math.cos(math.radians(b[1]))
+    return 2 * 6371008.8 * math.asin(math.sqrt(along + narrowing * across))
+
+
+def jts(spark: SparkSession, shape: dict) -> Any:
+    """A GeoJSON geometry as an object of the JTS library, which ships with Spark."""
+
+    def text(nested: Sequence) -> str:
+        if isinstance(nested[0], int | float):
+            return f"{nested[0]!r} {nested[1]!r}"
+        return f"({', '.join(map(text, nested))})"
+
+    reader = getattr(spark._jvm, "org.locationtech.jts.io.WKTReader")()
+    return reader.read(shape["type"].upper() + text([shape["coordinates"]] if shape["type"] == "Point" else shape["coordinates"]))
+
+
+def write_shapefile(
+    stem: Path, fields: Sequence[str], records: Sequence[tuple], deleted: Sequence[int] = ()
+) -> None:
+    """Pack a polygon shapefile by hand. Each record is its text values followed by its rings."""
+    width, shapes, index, table = 80, b"", b"", b""
+    for number, (*values, rings) in enumerate(records):
+        content = struct.pack("<i", 0)
+        if rings:
+            starts = [sum(map(len, rings[:i])) for i in range(len(rings) + 1)]
+            content = struct.pack(f"<i32xii{len(rings)}i", 5, len(rings), starts.pop(), *starts)
+            content += b"".join(struct.pack("<dd", *vertex) for ring in rings for vertex in ring)
+        index += struct.pack(">ii", 50 + len(shapes) // 2, len(content) // 2)
+        shapes += struct.pack(">ii", number + 1, len(content) // 2) + content
+        table += b"*" if number in deleted else b" "
+        table += b"".join((value or "").encode().ljust(width) for value in values)
+
+    stem.parent.mkdir(parents=True, exist_ok=True)
+    for suffix, body in ((".shp", shapes), (".shx", index)):
+        header = struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<ii64x", 1000, 5)
+        stem.with_suffix(suffix).write_bytes(header + body)
+    header = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), 1 + width * len(fields))
+    header += b"".join(struct.pack("<11sc4xB15x", name.encode(), b"C", width) for name in fields)
+    stem.with_suffix(".dbf").write_bytes(header + b"\r" + table)
