@@ -15,10 +15,8 @@ from citygrain.plans.silver import Silver
 from citygrain.runtime import run_concurrently
 from citygrain.serving import ServingTables
 from citygrain.settings import DISTRICT, PARIS, SALE_RULES, City, SaleRules
-from citygrain.sources.delimited import write_csv
-from citygrain.sources.geojson import write_feature_collections
 from citygrain.sources.raw import RawTables
-from citygrain.sources.warehouse import EXPORTS, GOLD, SILVER, Warehouse
+from citygrain.sources.warehouse import DOCUMENTS, GOLD, SILVER, Warehouse
 
 SCORECARD, BLOCK_PRICES = "district_scorecard", "block_prices"
 PROFILES, CATALOG = "district_profiles", "source_catalog"
@@ -27,7 +25,7 @@ PROFILES, CATALOG = "district_profiles", "source_catalog"
 def build_silver(
     raw: RawTables, warehouse: Warehouse, city: City = PARIS, rules: SaleRules = SALE_RULES
 ) -> dict[str, DataFrame]:
-    """Clean and store all sources. A missing source or column stops it before anything is written."""
+    """Clean and store all sources. A missing source or column stops it before any write."""
     raw.verify()
     silver = Silver.from_raw(raw, city, rules)
     return run_concurrently(
@@ -42,8 +40,8 @@ def build_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
     return run_concurrently(
         warehouse.spark,
         {
-            SCORECARD: lambda: export_scorecard(store_scorecard(silver, warehouse), silver, warehouse),
-            BLOCK_PRICES: lambda: store_block_prices(silver, warehouse),
+            SCORECARD: partial(store_scorecard, silver, warehouse),
+            BLOCK_PRICES: partial(store_block_prices, silver, warehouse),
         },
     )
 
@@ -56,7 +54,9 @@ def build_documents(
         warehouse.spark,
         {
             PROFILES: lambda: store_profiles(warehouse.read(GOLD, SCORECARD), warehouse, as_of),
-            CATALOG: lambda: store_catalog(raw, Silver.stored(warehouse).planned(), warehouse, as_of),
+            CATALOG: lambda: store_catalog(
+                raw, Silver.stored(warehouse).planned(), warehouse, as_of
+            ),
         },
     )
 
@@ -72,21 +72,15 @@ def build_serving(warehouse: Warehouse) -> ServingTables:
 
 
 def store_scorecard(silver: Silver, warehouse: Warehouse) -> DataFrame:
-    return warehouse.write(GOLD, SCORECARD, scorecard.district_scorecard(silver))
-
-
-def export_scorecard(stored: DataFrame, silver: Silver, warehouse: Warehouse) -> DataFrame:
-    """Export the stored scorecard as CSV and, with the district shapes, as GeoJSON."""
-    features = maps.district_features(stored, silver["districts"]).sortWithinPartitions(DISTRICT)
-    path = warehouse.path(EXPORTS, SCORECARD)
-    run_concurrently(
-        warehouse.spark,
-        {
-            "csv": lambda: write_csv(stored.sortWithinPartitions(DISTRICT), f"{path}_csv"),
-            "geojson": lambda: write_feature_collections(features, f"{path}_geojson"),
-        },
-    )
-    return stored
+    """Replace the gold scorecard, its CSV export and, with the district shapes, its GeoJSON."""
+    table = scorecard.district_scorecard(silver).sortWithinPartitions(DISTRICT)
+    features = maps.district_features(table, silver["districts"]).sortWithinPartitions(DISTRICT)
+    writes = {
+        "table": partial(warehouse.write, GOLD, SCORECARD, table),
+        "csv": partial(warehouse.export_csv, f"{SCORECARD}_csv", table),
+        "geojson": partial(warehouse.export_features, f"{SCORECARD}_geojson", features),
+    }
+    return run_concurrently(warehouse.spark, writes)["table"]
 
 
 def store_block_prices(silver: Silver, warehouse: Warehouse) -> DataFrame:
@@ -97,7 +91,7 @@ def store_profiles(
     stored_scorecard: DataFrame, warehouse: Warehouse, as_of: datetime | None = None
 ) -> DataFrame:
     profiles = documents.district_profiles(stored_scorecard, as_of)
-    return warehouse.write_documents(PROFILES, profiles, key=DISTRICT)
+    return warehouse.write_documents(DOCUMENTS, PROFILES, profiles, key=DISTRICT)
 
 
 def store_catalog(
@@ -107,4 +101,4 @@ def store_catalog(
     as_of: datetime | None = None,
 ) -> DataFrame:
     catalog = documents.source_catalog(raw.landed_file("catalog"), tables, as_of)
-    return warehouse.write_documents(CATALOG, catalog, key="id")
+    return warehouse.write_documents(DOCUMENTS, CATALOG, catalog, key="id")

@@ -15,6 +15,7 @@ from citygrain.jobs import blocks, districts, feeds, geography, gold, market, qu
 from citygrain.operators.profiling import row_counts
 from citygrain.serving import ServingTables
 from citygrain.session import get_session
+from citygrain.settings import PARIS, City
 from citygrain.sources.raw import BATCH_TABLES, RawTables
 from citygrain.sources.responses import stream_responses
 from citygrain.sources.warehouse import DOCUMENTS, GOLD, SERVING, SILVER, Warehouse
@@ -49,7 +50,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("citygrain", description="Housing and urban analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        "citygrain", description="Housing and urban analytics on Spark."
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs that 'run' accepts")
 
@@ -69,6 +72,8 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--data", required=True, help="folder of raw tables")
     building.add_argument("--output", required=True, help="warehouse root")
     building.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
+    building.add_argument("--city", nargs=3, metavar=("NAME", "DEPARTMENT", "DISTRICT_PREFIX"))
+    building.add_argument("--jdbc-url", help="also copy the serving tables to this database")
 
     running = command("run", _run)
     running.add_argument("job", choices=all_jobs(), metavar="job")
@@ -110,11 +115,19 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run the batch build, or some of its stages"""
     raw, warehouse = RawTables(spark, args.data), Warehouse(spark, args.output)
+    city = City(*args.city) if args.city else PARIS
+
+    def serve() -> dict[str, DataFrame]:
+        published = build.build_serving(warehouse)
+        if args.jdbc_url:
+            published.copy_to_database(args.jdbc_url)
+        return published.tables
+
     stages = {
-        SILVER: partial(build.build_silver, raw, warehouse),
+        SILVER: partial(build.build_silver, raw, warehouse, city),
         GOLD: partial(build.build_gold, warehouse),
         DOCUMENTS: partial(build.build_documents, raw, warehouse),
-        SERVING: lambda: build.build_serving(warehouse).tables,
+        SERVING: serve,
     }
     stored = {
         f"{stage}/{name}": table

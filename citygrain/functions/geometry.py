@@ -92,7 +92,8 @@ def from_geojson(text: str, kinds: Sequence[str] = ANY_KIND, srid: int = WGS84)
     readable = let(
         "numbers",
         f"concat({_vertices('shape')}.x, {_vertices('shape')}.y)",
-        "NOT array_contains(numbers, double('-Infinity')) AND array_max(numbers) < double('Infinity')",
+        """NOT array_contains(numbers, double('-Infinity'))
+            AND array_max(numbers) < double('Infinity')""",
     )
     return F.expr(let("shape", parsed, f"IF({readable}, shape, NULL)"))
 

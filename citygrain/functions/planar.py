@@ -26,7 +26,9 @@ def bounding_box(vertices: str) -> str:
 def path_edges(path: str) -> str:
     """The edges of one path. A lone vertex is joined to itself."""
     count = f"greatest(size({path}) - 1, 1)"
-    ends = (f"slice({path}.{axis}, {start}, {count})" for start in (1, f"-{count}") for axis in "xy")
+    ends = (
+        f"slice({path}.{axis}, {start}, {count})" for start in (1, f"-{count}") for axis in "xy"
+    )
     return f"""CAST(arrays_zip({", ".join(ends)})
         AS array<struct<x1: double, y1: double, x2: double, y2: double>>)"""
 

@@ -46,10 +46,10 @@ def two_digits(code: Column | str, start: int) -> Column:
 
 def lat_lon(text: Column | str) -> dict[str, Column]:
     """``latitude`` and ``longitude`` of ``"lat, lon"`` text; further pieces are ignored."""
-    return {
-        name: parse_decimal(F.split_part(text, F.lit(","), F.lit(place)))
-        for place, name in enumerate(("latitude", "longitude"), start=1)
-    }
+    # substring_index works on bytes, where split_part would compile a pattern for every row.
+    first = F.substring_index(text, ",", 1)
+    second = F.substring_index(F.substring_index(F.concat(text, F.lit(",")), ",", 2), ",", -1)
+    return {"latitude": parse_decimal(first), "longitude": parse_decimal(second)}
 
 
 def split_list(text: Column | str) -> Column:

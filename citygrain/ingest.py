@@ -126,7 +126,10 @@ def read_source(spark: SparkSession, downloads: str, table: str) -> DataFrame:
         features = read_features(spark, folder(table)).withColumn("properties", properties)
         return features.select("properties.*", "geom_json")
     if table == "map_features":
-        layers = (read_features(spark, folder(name)).withColumn("layer", F.lit(name)) for name in MAP_LAYERS)
+        layers = (
+            read_features(spark, folder(name)).withColumn("layer", F.lit(name))
+            for name in MAP_LAYERS
+        )
         return union_all(layers).select(_row_id("feature_id"), "layer", "props_json", "geom_json")
     if table == "stat_lines":
         files = (

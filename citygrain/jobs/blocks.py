@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citygrain.plans import blocks, maps
 from citygrain.plans.silver import clean_tables
-from citygrain.sources.geojson import write_feature_collections
-from citygrain.sources.warehouse import EXPORTS, Warehouse
+from citygrain.sources.warehouse import Warehouse
 
 
 def block_choropleth(
@@ -13,7 +12,8 @@ def block_choropleth(
 ) -> DataFrame:
     """Export the priced blocks as GeoJSON, and return their features with colour classes."""
     features = maps.block_choropleth(blocks.block_prices(clean_tables(spark, data_dir)))
-    return _export(features, Warehouse.at(spark, output_root), "block_choropleth")
+    Warehouse.at(spark, output_root).export_features("block_choropleth", features)
+    return maps.with_feature_text(features)
 
 
 def block_boundaries(
@@ -21,7 +21,13 @@ def block_boundaries(
 ) -> DataFrame:
     """Export the outlines of the city's blocks, or of one district's, and return the features."""
     features = maps.block_boundaries(clean_tables(spark, data_dir)["blocks"], district)
-    return _export(features, Warehouse.at(spark, output_root), "block_boundaries")
+    Warehouse.at(spark, output_root).export_features("block_boundaries", features)
+    return maps.with_feature_text(features)
+
+
+def block_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median price of every block, null where nothing was sold, without any outline."""
+    return maps.block_price_list(blocks.block_prices(clean_tables(spark, data_dir)))
 
 
 def block_attractiveness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +48,3 @@ def fill_block_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_typology(spark: SparkSession, data_dir: str, kinds: int = 5) -> DataFrame:
     """Blocks grouped into kinds of neighbourhood by price, dwelling size and income."""
     return blocks.block_typology(clean_tables(spark, data_dir), kinds)
-
-
-def _export(features: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    write_feature_collections(features, warehouse.path(EXPORTS, name))
-    return maps.with_feature_text(features)

@@ -6,19 +6,26 @@ table to :mod:`citygrain.plans.districts` and :mod:`citygrain.plans.maps` instea
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citygrain import build
+from citygrain.build import SCORECARD
 from citygrain.plans import districts, maps, scorecard
 from citygrain.plans.silver import clean_tables
 from citygrain.settings import DISTRICT
-from citygrain.sources.geojson import write_feature_collections
-from citygrain.sources.warehouse import EXPORTS, Warehouse
+from citygrain.sources.warehouse import GOLD, Warehouse
 
 
 def district_overview(
     spark: SparkSession, data_dir: str, output_root: str | None = None, district: int | None = None
 ) -> DataFrame:
-    """The headline figures of all districts or, given a district, its full scorecard row."""
-    stored = build.store_scorecard(clean_tables(spark, data_dir), Warehouse.at(spark, output_root))
+    """The headline figures of all districts or, given a district, its full scorecard row.
+
+    They are read from the gold table under ``output_root``, which is built first if missing.
+    """
+    warehouse = Warehouse.at(spark, output_root)
+    if not warehouse.has(GOLD, SCORECARD):
+        warehouse.write(
+            GOLD, SCORECARD, scorecard.district_scorecard(clean_tables(spark, data_dir))
+        )
+    stored = warehouse.read(GOLD, SCORECARD)
     if district is None:
         return districts.district_overview(stored)
     return districts.district_detail(stored, district)
@@ -31,7 +38,9 @@ def district_year_detail(
     silver = clean_tables(spark, data_dir)
     housing = scorecard.district_indicators(silver, ["sales", "rents"]).fillna(0)
     years = districts.DETAIL_YEARS if year is None else [year]
-    return districts.district_year_detail(housing, silver["sales"], silver["rents"], years, district)
+    return districts.district_year_detail(
+        housing, silver["sales"], silver["rents"], years, district
+    )
 
 
 def compare_districts(
@@ -42,6 +51,16 @@ def compare_districts(
     return districts.compare_districts(table, pair)
 
 
+def score_pairs(spark: SparkSession, data_dir: str, pair: tuple[int, int]) -> DataFrame:
+    """The four scores of two districts as rows, one column per district, for a radar chart."""
+    return districts.score_pairs(scorecard.district_scores(clean_tables(spark, data_dir)), pair)
+
+
+def district_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's outline as GeoJSON text."""
+    return maps.district_boundaries(clean_tables(spark, data_dir)["districts"])
+
+
 def district_choropleth(
     spark: SparkSession, data_dir: str, output_root: str | None = None, indicator: str | None = None
 ) -> DataFrame:
@@ -52,9 +71,6 @@ def district_choropleth(
     features = maps.district_choropleth(
         scorecard.district_scorecard(silver), silver["districts"], indicators
     )
-    write_feature_collections(
-        features.repartition("indicator").sortWithinPartitions("indicator", DISTRICT),
-        Warehouse.at(spark, output_root).path(EXPORTS, "district_choropleth"),
-        partition_by="indicator",
-    )
+    in_order = features.repartition("indicator").sortWithinPartitions("indicator", DISTRICT)
+    Warehouse.at(spark, output_root).export_features("district_choropleth", in_order, "indicator")
     return maps.with_feature_text(features)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citygrain.plans.cleaning.registers import clean_sales
 from citygrain.plans.silver import clean_tables
-from citygrain.sources.documents import read_documents, write_documents
 from citygrain.sources.raw import RawTables
 from citygrain.sources.warehouse import EXPORTS, Warehouse
 from citygrain.streaming import history, live, queries, sales, snapshots
@@ -67,9 +66,8 @@ def history_export(spark: SparkSession, data_dir: str, output_root: str | None =
     """Bring the histories up to date, and export each one's size and newest documents as JSON."""
     warehouse = Warehouse.at(spark, output_root)
     history.collect(_poll_stream(spark, data_dir), warehouse, HISTORIES.values())
-    digests, path = history.digest(warehouse), warehouse.path(EXPORTS, "history_digest")
-    write_documents(digests, path)
-    return history.digest_entries(read_documents(spark, path, digests.schema))
+    exported = warehouse.write_documents(EXPORTS, "history_digest", history.digest(warehouse))
+    return history.digest_entries(exported)
 
 
 def current_bike_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +113,7 @@ def stream_hourly_bike_availability(
 def stream_counter_daily_totals(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Update the daily totals of each counter, taking every hourly reading once, as last revised."""
+    """Update each counter's daily totals, taking every hourly reading once, as last revised."""
     table = live.counter_readings(_poll_stream(spark, data_dir), Warehouse.at(spark, output_root))
     return table.catch_up().read(live.DAILY_TOTALS)
 

@@ -65,7 +65,7 @@ def district_scorecard(
 ) -> DataFrame:
     """Replace the gold table of district indicators and scores, and its CSV and GeoJSON exports."""
     silver, warehouse = clean_tables(spark, data_dir), Warehouse.at(spark, output_root)
-    return build.export_scorecard(build.store_scorecard(silver, warehouse), silver, warehouse)
+    return build.store_scorecard(silver, warehouse)
 
 
 def block_prices(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -85,7 +85,9 @@ def district_profiles(
 def source_catalog(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replace the catalog of sources, with the counted size of each cleaned table."""
     raw = RawTables(spark, data_dir)
-    return build.store_catalog(raw, Silver.from_raw(raw).planned(), Warehouse.at(spark, output_root))
+    return build.store_catalog(
+        raw, Silver.from_raw(raw).planned(), Warehouse.at(spark, output_root)
+    )
 
 
 def publish_serving_tables(
@@ -113,7 +115,9 @@ def rebuild_all_layers(
         DOCUMENTS: build.build_documents(raw, warehouse),
     }
     stored = {
-        f"{layer}/{name}": table for layer, tables in layers.items() for name, table in tables.items()
+        f"{layer}/{name}": table
+        for layer, tables in layers.items()
+        for name, table in tables.items()
     }
     path = F.split("path", "/")
     return row_counts(stored, "path").select(

@@ -29,11 +29,15 @@ def median_price_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.median_price_by_district(_city_sales(spark, data_dir))
 
 
-def mean_price_by_year(spark: SparkSession, data_dir: str, district: int = 11) -> DataFrame:
-    """One district's number of sales and mean price per year, asked as parameterised SQL."""
+def mean_price_by_year(
+    spark: SparkSession, data_dir: str, district: int = 11, request: str = prices.MEAN_PRICE_BY_YEAR
+) -> DataFrame:
+    """One district's number of sales and mean price per year, asked as parameterised SQL.
+
+    ``request`` runs over the view ``dvf_transactions``, with ``:district`` bound by name.
+    """
     sales = _city_sales(spark, data_dir).select(*serving.SALES_COLUMNS)
-    tables = serving.ServingTables({serving.SALES: sales})
-    return tables.sql(prices.MEAN_PRICE_BY_YEAR, district=district)
+    return serving.ServingTables({serving.SALES: sales}).sql(request, district=district)
 
 
 def weighted_price_trend(

@@ -38,6 +38,8 @@ def funnel(df: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
             (place + 1).alias("stage_no"),
             F.lit(["raw", *stages])[place].alias("stage"),
             "nb_rows",
-            (F.col("counts")[F.greatest(place - 1, F.lit(0))] - F.col("nb_rows")).alias("nb_dropped"),
+            (
+                F.col("counts")[F.greatest(place - 1, F.lit(0))] - F.col("nb_rows")
+            ).alias("nb_dropped"),
         )
     )

@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame, locality: Sequence[str] = ()) -> Data
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Per partition and ``node``: the ``root`` of its component there, and its overall ``leader``."""
+    """Per partition and ``node``: the ``root`` of its component there, and its ``leader``."""
     drawn = edges.selectExpr(
         "src", "dst", f"xxhash64({seed}, src) AS src_draw", f"xxhash64({seed}, dst) AS dst_draw"
     )

@@ -30,11 +30,23 @@ def join_onto_spine(spine: DataFrame, tables: Sequence[DataFrame], key: str) ->
     Every input has at most one row per ``key`` and no other column in common. Stacking them and
     folding the rows of each key replaces a chain of joins, each with stages of its own.
     """
-    stacked = union_all([spine.withColumn("_on_spine", F.lit(True)), *tables])
-    folded = stacked.groupBy(key).agg(
-        *(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns if name != key)
-    )
-    return folded.where("_on_spine").drop("_on_spine")
+    return _fold_onto_spine(spine, tables, key, "first({0}, true) AS {0}")
+
+
+def sum_onto_spine(spine: DataFrame, tables: Sequence[DataFrame], key: str) -> DataFrame:
+    """For each ``key`` of ``spine``, the sum of every other column of ``tables``, 0 for nothing.
+
+    The tables may be of any size: they are scanned in one stage and summed before its shuffle.
+    """
+    return _fold_onto_spine(spine.select(key), tables, key, "coalesce(sum({0}), 0) AS {0}")
+
+
+def _fold_onto_spine(
+    spine: DataFrame, tables: Sequence[DataFrame], key: str, fold: str
+) -> DataFrame:
+    stacked = union_all([spine.selectExpr("*", "1 AS _on_spine"), *tables])
+    folds = (F.expr(fold.format(quoted(name))) for name in stacked.columns if name != key)
+    return stacked.groupBy(key).agg(*folds).where("_on_spine > 0").drop("_on_spine")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -113,7 +125,9 @@ def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], weight:
     broadcast. Of a larger one only the hot keys are, and their rows never enter the shuffle that
     serves the rest.
     """
-    per_key, measured = checkpoint_and_measure(per_key, size=table_bytes(per_key), rows=total(weight))
+    per_key, measured = checkpoint_and_measure(
+        per_key, size=table_bytes(per_key), rows=total(weight)
+    )
     summary = Lookup(per_key, measured["size"])
     if summary.is_small:
         return join_null_safe(rows, summary.hinted, keys, "left")

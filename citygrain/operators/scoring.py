@@ -60,7 +60,9 @@ class Score:
 
 def measure_bounds(df: DataFrame, columns: Iterable[str]) -> tuple[DataFrame, dict[str, Bounds]]:
     """``df``, computed once, and the bounds of each of ``columns``."""
-    extremes = {name: F.expr(f"array(double(min({name})), double(max({name})))") for name in columns}
+    extremes = {
+        name: F.expr(f"array(double(min({name})), double(max({name})))") for name in columns
+    }
     df, measured = checkpoint_and_measure(df, **extremes)
     return df, {
         name: Bounds() if low is None else Bounds(low, high)

@@ -102,7 +102,11 @@ def _search(places: DataFrame, stops: Lookup, site_id: str, radius: float) -> Da
     return (
         candidates.withColumn("distance_m", distance)
         .groupBy(*places.columns)
-        .agg(F.expr(f"min(IF(distance_m <= {radius}D, struct(distance_m, {site_id}), NULL)) AS _best"))
+        .agg(
+            F.expr(
+                f"min(IF(distance_m <= {radius}D, struct(distance_m, {site_id}), NULL)) AS _best"
+            )
+        )
         .select(*places.columns, f"_best.{site_id}", "_best.distance_m")
     )
 
@@ -119,13 +123,10 @@ def _exposed_sites(stops: DataFrame, radius: float) -> DataFrame:
     east = {"x": f"-sin({lon})", "y": f"cos({lon})", "z": "0"}
     north = {"x": f"-sin({lat}) * cos({lon})", "y": f"-sin({lat}) * sin({lon})", "z": f"cos({lat})"}
     bearings = F.lit([step * math.pi / 4 for step in range(8)])
+    heading = {a: f"(sin(_bearing) * {east[a]} + cos(_bearing) * {north[a]})" for a in _AXES}
     probes = stops.withColumn("_bearing", F.explode(bearings)).selectExpr(
         "*",
-        *(
-            f"""floor((_site_{a} + {radius}D * (sin(_bearing) * {east[a]} + cos(_bearing) * {north[a]}))
-                / {cell}) AS _cell_{a}"""
-            for a in _AXES
-        ),
+        *(f"floor((_site_{a} + {radius}D * {heading[a]}) / {cell}) AS _cell_{a}" for a in _AXES),
     )
     occupied = stops.selectExpr(*(f"floor(_site_{a} / {cell}) AS _cell_{a}" for a in _AXES))
     in_the_open = probes.join(occupied.distinct(), occupied.columns, "left_anti")

@@ -53,10 +53,13 @@ class Overlay:
             self._cell_sizes.append(self._cell_sizes[-1] * _GRID_STEP)
 
         fitting = " ".join(
-            f"WHEN {_EXTENT} <= {size * _MAX_CELLS_ACROSS}D THEN {size}D" for size in self._cell_sizes
+            f"WHEN {_EXTENT} <= {size * _MAX_CELLS_ACROSS}D THEN {size}D"
+            for size in self._cell_sizes
         )
         distinct = outlines.drop(key).dropDuplicates(["_polygon"])
-        self._tiles = tiles.build_tiles(distinct.selectExpr("*", f"CASE {fitting} END AS _tile_size"))
+        self._tiles = tiles.build_tiles(
+            distinct.selectExpr("*", f"CASE {fitting} END AS _tile_size")
+        )
 
     def aggregate_points(self, points: DataFrame, **aggregates: Column) -> DataFrame:
         """``aggregates`` over the points strictly inside each non-empty polygon; null if none is.
@@ -64,9 +67,13 @@ class Overlay:
         The rows of ``points`` must be distinct. Count repeats into a column beforehand, which also
         makes a spot with millions of them as cheap as any other.
         """
-        located = points.where("NOT isnan(longitude + latitude) AND longitude + latitude IS NOT NULL")
+        located = points.where(
+            "NOT isnan(longitude + latitude) AND longitude + latitude IS NOT NULL"
+        )
         probes = self._on_each_grid(located).selectExpr(
-            "*", "floor(longitude / _tile_size) AS _tile_x", "floor(latitude / _tile_size) AS _tile_y"
+            "*",
+            "floor(longitude / _tile_size) AS _tile_x",
+            "floor(latitude / _tile_size) AS _tile_y",
         )
         on_border = planar.on_edge("_edge", "longitude", "latitude")
         crosses = planar.crosses_ray("_edge", "longitude", "latitude")
@@ -94,7 +101,11 @@ class Overlay:
             self._with_edges(self._tracks(lines, line_key), "_starts OR _tile_edges IS NOT NULL")
             .where(f"_edge IS NULL OR (_starts AND {crosses}) OR {touches}")
             .groupBy(line_key, "_path_no", "_polygon")
-            .agg(F.expr(f"count_if(_edge IS NOT NULL AND {touches}) > 0 OR count(*) % 2 = 1 AS _meets"))
+            .agg(
+                F.expr(
+                    f"count_if(_edge IS NOT NULL AND {touches}) > 0 OR count(*) % 2 = 1 AS _meets"
+                )
+            )
             .where("_meets")
             .select(line_key, "_polygon")
             .distinct()
@@ -105,7 +116,7 @@ class Overlay:
         return df.withColumn("_tile_size", F.explode(F.lit(self._cell_sizes)))
 
     def _with_edges(self, probes: DataFrame, condition: str) -> DataFrame:
-        """One row per probe and ``_edge`` of a tile in its cell; a covered tile has one null edge."""
+        """One row per probe and ``_edge`` of a tile in its cell; null for a covered tile."""
         candidates = self._tiles.join(probes, tiles.CELL, condition, "inner")
         return candidates.withColumn("_edge", F.explode_outer("_tile_edges"))
 
@@ -135,7 +146,8 @@ class Overlay:
             line_key, "_path_no", f"posexplode({planar.path_edges('_path')}) AS (_piece_no, _piece)"
         )
         starts = """_piece_no = 0
-            AND floor(_piece.x1 / _tile_size) = _tile_x AND floor(_piece.y1 / _tile_size) = _tile_y"""
+            AND floor(_piece.x1 / _tile_size) = _tile_x
+            AND floor(_piece.y1 / _tile_size) = _tile_y"""
         rows = cells(f"greatest({south}, {box['south']})", f"least({north}, {box['north']})")
         columns = cells(
             f"greatest(least(_enters, _leaves), {box['west']})",

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from citygrain.functions import geometry, planar, sphere
 from citygrain.operators.columns import compute_once
 from citygrain.operators.spatial import tiles
-from citygrain.runtime import checkpoint_and_measure, once
+from citygrain.runtime import Limit, checkpoint_and_measure, once
+
+# How finely zones are tiled. More tiles take longer to build and leave fewer rows near a border.
+TILES_PER_EDGE = Limit("spark.citygrain.tilesPerEdge", 1)
 
 # Relative area that rounding can leave of a flat polygon, or of two polygons that merely touch.
 _NEGLIGIBLE = 1e-10
@@ -75,7 +78,7 @@ class ZoneIndex:
         return self._with_key(self._join_shapes(shapes, _REACHES_BORDER, how))
 
     def measure_lines(self, lines: DataFrame) -> DataFrame:
-        """The ``length_m`` of the lines inside each zone or on its border, for zones that have any."""
+        """The ``length_m`` of the lines inside or on the border of each zone that has any."""
         pieces = self._with_borders(lines).select(
             "_polygon", "_borders", F.explode(geometry.edges("geometry")).alias("piece")
         )
@@ -145,8 +148,8 @@ class ZoneIndex:
         """
         layer = self._layer()
         west, south = f"greatest(_box.west, {layer.west}D)", f"greatest(_box.south, {layer.south}D)"
-        extent = f"""greatest(
-            least(_box.east, {layer.east}D) - {west}, least(_box.north, {layer.north}D) - {south})"""
+        east, north = f"least(_box.east, {layer.east}D)", f"least(_box.north, {layer.north}D)"
+        extent = f"greatest({east} - {west}, {north} - {south})"
         fitting = " ".join(f"WHEN {extent} < {size}D THEN {size}D" for size in layer.cell_sizes)
         placed = compute_once(shapes, _box=geometry.bounding_box("geometry")).withColumn(
             "_size", F.expr(f"CASE WHEN _box.west IS NULL THEN NULL {fitting} END")
@@ -164,13 +167,13 @@ class ZoneIndex:
 
 
 def _measure_layer(zones: DataFrame, key: str) -> _Layer:
-    """Pick the cell size that gives about one tile per edge, so tiles grow only with the layer."""
+    """Pick the cell size from the number of edges, so that tiles grow only with the layer."""
+    budget = f"(sum(size(_edges)) * {TILES_PER_EDGE.of(zones.sparkSession)})"
     width, height = "(_box.east - _box.west)", "(_box.north - _box.south)"
     outlines, measured = checkpoint_and_measure(
         tiles.outlines(zones, key, geometry.oriented_edges("geometry")),
         cell=F.expr(f"""greatest(
-            sqrt(sum({width} * {height}) / sum(size(_edges))),
-            sum({width} + {height}) / sum(size(_edges)))"""),
+            sqrt(sum({width} * {height}) / {budget}), sum({width} + {height}) / {budget})"""),
         **tiles.layer_box(),
     )
     west, south, east, north = (measured[side] or 0.0 for side in tiles.layer_box())

@@ -62,7 +62,9 @@ def clean_facilities(raw: DataFrame, districts: ZoneIndex, city: City = PARIS) -
         f"{lambert_longitude('lambert_x', 'lambert_y')} AS longitude",
         f"{lambert_latitude('lambert_x', 'lambert_y')} AS latitude",
     )
-    return _point_layer(districts.tag_points(located), *attributes, DISTRICT, "longitude", "latitude")
+    return _point_layer(
+        districts.tag_points(located), *attributes, DISTRICT, "longitude", "latitude"
+    )
 
 
 def clean_monuments(raw: DataFrame, districts: ZoneIndex, city: City = PARIS) -> DataFrame:
@@ -86,9 +88,13 @@ def clean_monuments(raw: DataFrame, districts: ZoneIndex, city: City = PARIS) ->
 def clean_health_workers(raw: DataFrame, districts: ZoneIndex, city: City = PARIS) -> DataFrame:
     """The city's directory entries whose coordinates can be read."""
     listed = raw.where(F.col("code_insee").startswith(city.department))
-    located = compute_once(listed, **lat_lon("coordonnees")).dropna(subset=["latitude", "longitude"])
+    located = compute_once(listed, **lat_lon("coordonnees")).dropna(
+        subset=["latitude", "longitude"]
+    )
     attributes = ["nom", "profession", "adresse", "commune", "code_insee"]
-    return _point_layer(districts.tag_points(located), *attributes, DISTRICT, "latitude", "longitude")
+    return _point_layer(
+        districts.tag_points(located), *attributes, DISTRICT, "latitude", "longitude"
+    )
 
 
 def clean_bike_stations(features: DataFrame, city: City = PARIS) -> DataFrame:
@@ -141,7 +147,9 @@ def describe_features(features: DataFrame) -> DataFrame:
             "feature_id",
             "layer",
             F.coalesce(F.array_size(filled), F.lit(0)).alias("nb_properties"),
-            F.coalesce("geometry.kind", F.get_json_object("geom_json", "$.type")).alias("geom_type"),
+            F.coalesce(
+                "geometry.kind", F.get_json_object("geom_json", "$.type")
+            ).alias("geom_type"),
             F.coalesce(F.array_size(geometry.vertices("geometry")), F.lit(0)).alias("nb_vertices"),
             geometry.bounding_box("geometry").alias("box"),
         )

@@ -33,7 +33,9 @@ def sale_tests(city: City | None = PARIS, rules: SaleRules = SALE_RULES) -> dict
     }
 
 
-def clean_sales(raw: DataFrame, city: City | None = PARIS, rules: SaleRules = SALE_RULES) -> DataFrame:
+def clean_sales(
+    raw: DataFrame, city: City | None = PARIS, rules: SaleRules = SALE_RULES
+) -> DataFrame:
     """Plausible dwelling sales with their district, year, month and price per square metre.
 
     Each lot of a deed stays a row of its own and carries the deed's whole price. A bad date leaves

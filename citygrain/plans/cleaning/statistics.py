@@ -107,7 +107,9 @@ def clean_air_quality(file: LandedFile) -> DataFrame:
     return file.rows.select(
         "line_no",
         parse_integer(file.field(YEAR_HEADER)).alias("annee"),
-        *labelled(((name, parse_decimal(field)) for name, field in exposures), ["line_no", "annee"]),
+        *labelled(
+            ((name, parse_decimal(field)) for name, field in exposures), ["line_no", "annee"]
+        ),
     ).where(F.col("annee").isNotNull())
 
 

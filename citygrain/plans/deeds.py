@@ -8,13 +8,17 @@ from citygrain.plans.cleaning.registers import has_plausible_area, sale_tests
 from citygrain.settings import PARIS, SALE_RULES, City, SaleRules
 
 
-def whole_deed_prices(raw: DataFrame, city: City = PARIS, rules: SaleRules = SALE_RULES) -> DataFrame:
+def whole_deed_prices(
+    raw: DataFrame, city: City = PARIS, rules: SaleRules = SALE_RULES
+) -> DataFrame:
     """Each deed with a dwelling in the city, priced once over the area of all such dwellings."""
     tests = sale_tests(city, rules)
     price, dwelling = F.col("valeur_fonciere"), F.col("is_dwelling")
     within_bounds = F.col("prix_m2").between(rules.min_price_m2, rules.max_price_m2)
     return (
-        raw.withColumn("is_dwelling", tests["region"] & tests["dwelling"] & has_plausible_area(rules))
+        raw.withColumn(
+            "is_dwelling", tests["region"] & tests["dwelling"] & has_plausible_area(rules)
+        )
         .groupBy("id_mutation")
         .agg(
             F.min(F.when(dwelling, F.col("code_commune"))).alias("code_commune"),

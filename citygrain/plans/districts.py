@@ -101,7 +101,9 @@ def compare_districts(
     values = metric_rows(scorecard, [DISTRICT], metrics, "metric", "value")
     first = values.toDF("arrondissement_1", "metric", "value_1")
     second = values.toDF("arrondissement_2", "metric", "value_2")
-    directions = F.create_map(*(F.lit(item) for entry in COMPARED_METRICS.items() for item in entry))
+    directions = F.create_map(
+        *(F.lit(item) for entry in COMPARED_METRICS.items() for item in entry)
+    )
     difference = F.col("value_2") - F.col("value_1")
     advantage = difference * directions[F.col("metric")]
     return (

@@ -15,7 +15,9 @@ def trees_per_green_space(green_spaces: DataFrame, raw_trees: DataFrame) -> Data
     spots = (
         compute_once(raw_trees, **lat_lon("geo_point_2d"))
         .groupBy("longitude", "latitude", "genre")
-        .agg(F.count("*").alias("trees"), F.count_if(F.col("remarquable") == "OUI").alias("notable"))
+        .agg(
+            F.count("*").alias("trees"), F.count_if(F.col("remarquable") == "OUI").alias("notable")
+        )
     )
     counts = Overlay(green_spaces, "feature_id").aggregate_points(
         spots,
@@ -28,7 +30,9 @@ def trees_per_green_space(green_spaces: DataFrame, raw_trees: DataFrame) -> Data
 
 def lanes_through_green_spaces(lanes: DataFrame, green_spaces: DataFrame) -> DataFrame:
     """Every cycle lane and green space that touch or cross, once per pair."""
-    overlay = Overlay(green_spaces.withColumnRenamed("feature_id", "green_space_id"), "green_space_id")
+    overlay = Overlay(
+        green_spaces.withColumnRenamed("feature_id", "green_space_id"), "green_space_id"
+    )
     return overlay.pairs_with_lines(lanes.withColumnRenamed("feature_id", "lane_id"), "lane_id")
 
 
@@ -36,7 +40,9 @@ def green_area_by_district(
     districts: DataFrame, index: ZoneIndex, green_spaces: DataFrame
 ) -> DataFrame:
     """Declared green surface shared among districts by overlap, so none is counted twice."""
-    shared = index.apportion(green_spaces, "feature_id", "surface_m2").toDF(DISTRICT, "surface_verte_m2")
+    shared = index.apportion(green_spaces, "feature_id", "surface_m2").toDF(
+        DISTRICT, "surface_verte_m2"
+    )
     return (
         join_onto_spine(districts.select(DISTRICT, "surface_m2"), [shared], DISTRICT)
         .fillna(0, "surface_verte_m2")

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.functions.numbers import percent_change, round_scaled, total
-from citygrain.operators.columns import named
 from citygrain.operators.filters import latest_period
-from citygrain.operators.joins import join_onto_spine
+from citygrain.operators.joins import sum_onto_spine
 from citygrain.operators.medians import aggregate_with_medians
 from citygrain.settings import DISTRICT
 
@@ -71,11 +70,9 @@ def rent_indicators(rents: DataFrame) -> DataFrame:
 
 def social_housing_indicators(social_housing: DataFrame) -> DataFrame:
     """Dwellings financed over all years, and the programmes that have an id."""
-    return _per_zone(
-        social_housing,
-        DISTRICT,
-        nb_logements_sociaux=total("nb_logements"),
-        nb_programmes=F.count("id_livraison"),
+    return social_housing.groupBy(DISTRICT).agg(
+        total("nb_logements").alias("nb_logements_sociaux"),
+        F.count("id_livraison").alias("nb_programmes"),
     )
 
 
@@ -95,14 +92,13 @@ def amenity_indicators(
     key: str = DISTRICT,
 ) -> DataFrame:
     """Shops, care services, schools, restaurants and monuments in every zone."""
-    domains = {name: F.count_if(F.col("domaine") == text) for name, text in FACILITY_DOMAINS.items()}
-    return _for_every_zone(
-        zones,
-        key,
-        _per_zone(facilities, key, **domains),
-        _per_zone(restaurants, key, nb_restos_bars=F.count("*")),
-        _per_zone(monuments, key, nb_monuments=F.count("*")),
-    )
+    domains = (f"int(domaine = '{text}') AS {name}" for name, text in FACILITY_DOMAINS.items())
+    contributions = [
+        facilities.selectExpr(key, *domains),
+        restaurants.selectExpr(key, "1 AS nb_restos_bars"),
+        monuments.selectExpr(key, "1 AS nb_monuments"),
+    ]
+    return sum_onto_spine(zones, contributions, key)
 
 
 def green_indicators(
@@ -112,45 +108,31 @@ def green_indicators(
 
     A green space that meets two districts counts in full in both.
     """
-    return _for_every_zone(
-        districts,
-        DISTRICT,
-        _per_zone(
-            green_spaces,
-            DISTRICT,
-            nb_espaces_verts=F.count("nom"),
-            surface_verte_m2=total("surface_m2"),
+    contributions = [
+        green_spaces.selectExpr(
+            DISTRICT, "int(nom IS NOT NULL) AS nb_espaces_verts", "surface_m2 AS surface_verte_m2"
         ),
-        _per_zone(trees, DISTRICT, nb_arbres=F.count("*")),
-        _per_zone(health_workers, DISTRICT, nb_pros_sante=F.count("*")),
-    )
+        trees.selectExpr(DISTRICT, "1 AS nb_arbres"),
+        health_workers.selectExpr(DISTRICT, "1 AS nb_pros_sante"),
+    ]
+    return sum_onto_spine(districts, contributions, DISTRICT)
 
 
 def mobility_indicators(
     districts: DataFrame, transit: DataFrame, tagged_bike_stations: DataFrame, lanes: DataFrame
 ) -> DataFrame:
     """Transit stops, bike-share stations and docks, and lane segments in every district."""
-    return _for_every_zone(
-        districts,
-        DISTRICT,
-        _per_zone(transit, DISTRICT, nb_stations_transport=F.count("*")),
-        _per_zone(
-            tagged_bike_stations,
+    contributions = [
+        transit.selectExpr(DISTRICT, "1 AS nb_stations_transport"),
+        tagged_bike_stations.selectExpr(
             DISTRICT,
-            nb_stations_velib=F.count("id_station"),
-            capacite_velib=total("capacity"),
+            "int(id_station IS NOT NULL) AS nb_stations_velib",
+            "capacity AS capacite_velib",
         ),
-        _per_zone(lanes, DISTRICT, nb_troncons_velo=F.count("*")),
-    )
+        lanes.selectExpr(DISTRICT, "1 AS nb_troncons_velo"),
+    ]
+    return sum_onto_spine(districts, contributions, DISTRICT)
 
 
 def _in_a_district(df: DataFrame) -> DataFrame:
     return df.where(F.col(DISTRICT).isNotNull())
-
-
-def _per_zone(df: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    return df.groupBy(key).agg(*named(aggregates))
-
-
-def _for_every_zone(zones: DataFrame, key: str, *tables: DataFrame) -> DataFrame:
-    return join_onto_spine(zones.select(key), tables, key).fillna(0)

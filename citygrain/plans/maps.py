@@ -98,7 +98,9 @@ def block_price_list(block_prices: DataFrame) -> DataFrame:
     return block_prices.select(BLOCK, "prix_m2_median")
 
 
-def block_boundaries(blocks: DataFrame, district: int | None = None, city: City = PARIS) -> DataFrame:
+def block_boundaries(
+    blocks: DataFrame, district: int | None = None, city: City = PARIS
+) -> DataFrame:
     """One feature per block of the city, or of one district as told by the block's code."""
     code = F.col(BLOCK)
     if district is not None:

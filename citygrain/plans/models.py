@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +11,9 @@ from citygrain.operators.joins import join_back
 from citygrain.operators.regression import fit_fixed_effects
 from citygrain.settings import DISTRICT, HOUSE, SALE_RULES, SaleRules
 
-_FACTORS = ("annee", DISTRICT, "is_house")
+_INDEX_FACTORS = ("annee", DISTRICT, "is_house")
+_ESTIMATE_FACTORS = (*_INDEX_FACTORS, "room_class")
+_MAX_ROOM_CLASS = 4
 
 # A sale further than this from the model, in log price, is mostly one lot of a larger deed.
 _OUTLIER_RESIDUAL = 0.4
@@ -23,22 +26,22 @@ _PRIOR_SALES = 10
 
 def hedonic_price_index(sales: DataFrame) -> DataFrame:
     """Yearly price level, 100 in the first year, at constant district, type and size."""
-    model = fit_fixed_effects(_with_features(sales), "log_price", "log_area", _FACTORS)
+    model = fit_fixed_effects(_with_features(sales), "log_price", "log_area", _INDEX_FACTORS)
     effects = model.effects["annee"] if model else {}
-    base = effects.get(min(effects, default=None), 0.0)
-    index = [
-        (year, model.nb_rows["annee"][year], 100 * math.exp(effect - base))
-        for year, effect in effects.items()
-    ]
-    return sales.sparkSession.createDataFrame(
-        index, "annee int, nb_transactions bigint, price_index double"
-    )
+    years = sorted(effects)
+    index = {
+        "annee": years,
+        "nb_transactions": [model.nb_rows["annee"][year] for year in years],
+        "price_index": [100 * math.exp(effects[year] - effects[years[0]]) for year in years],
+    }
+    schema = "annee int, nb_transactions bigint, price_index double"
+    return sales.sparkSession.createDataFrame(pa.table(index), schema)
 
 
 def estimate_sale_prices(sales: DataFrame, rules: SaleRules = SALE_RULES) -> DataFrame:
     """Estimate each sale of the latest year from the sales of earlier years alone.
 
-    A regression on district, year, type and size is fitted, then fitted again without its
+    A regression on district, year, type, rooms and size is fitted, then fitted again without its
     outliers, and carried forward at the price level of the last known year. What it leaves
     unexplained is averaged by neighbourhood and by street and added back.
     """
@@ -49,11 +52,11 @@ def estimate_sale_prices(sales: DataFrame, rules: SaleRules = SALE_RULES) -> Dat
     training = dated.where(~held_out).fillna(-1, DISTRICT)
     returned = ["id_mutation", DISTRICT, "surface_reelle_bati", "prix_m2"]
 
-    model = fit_fixed_effects(training, "log_price", "log_area", _FACTORS)
+    model = fit_fixed_effects(training, "log_price", "log_area", _ESTIMATE_FACTORS)
     if model is None:
         return dated.select(*returned, F.lit(None).cast("double").alias("prix_m2_estime"))
     typical = training.where(F.abs(F.col("log_price") - model.prediction()) < _OUTLIER_RESIDUAL)
-    model = fit_fixed_effects(typical, "log_price", "log_area", _FACTORS) or model
+    model = fit_fixed_effects(typical, "log_price", "log_area", _ESTIMATE_FACTORS) or model
 
     street = _NEIGHBOURHOOD_DEGREES / _STREETS_ACROSS
     placed = dated.withColumns(
@@ -73,11 +76,14 @@ def estimate_sale_prices(sales: DataFrame, rules: SaleRules = SALE_RULES) -> Dat
 
 
 def _with_features(sales: DataFrame) -> DataFrame:
+    # greatest skips nulls, so an unknown number of rooms is class 0.
+    rooms = F.greatest("nombre_pieces_principales", F.lit(0))
     return sales.withColumns(
         {
             "log_price": F.log("prix_m2"),
             "log_area": F.log("surface_reelle_bati"),
             "is_house": F.col("type_local") == HOUSE,
+            "room_class": F.least(rooms, F.lit(_MAX_ROOM_CLASS)),
         }
     )
 

@@ -11,11 +11,11 @@ from citygrain.operators.medians import aggregate_with_medians
 from citygrain.settings import DISTRICT
 
 # A request in the form that SQL clients send: text over a named table, with a named parameter.
-# The cast absorbs summation error, so that a mean on a half rounds up.
+# The 1e-9 absorbs summation error, so that a mean on a half rounds up.
 MEAN_PRICE_BY_YEAR = """
     SELECT annee,
            count(*) AS nb_transactions,
-           double(round(CAST(avg(prix_m2) AS DECIMAL(28, 9)))) AS prix_m2_moyen
+           round(avg(prix_m2) + 1e-9) AS prix_m2_moyen
     FROM dvf_transactions
     WHERE arrondissement = :district
     GROUP BY annee
@@ -33,7 +33,9 @@ def price_stats(
         {"prix_m2_median": "prix_m2"},
         prix_m2_moyen=F.avg("prix_m2"),
         nb_transactions=F.count("*"),
-    ).select(*keys, _whole_euros("prix_m2_moyen"), _whole_euros("prix_m2_median"), "nb_transactions")
+    ).select(
+        *keys, _whole_euros("prix_m2_moyen"), _whole_euros("prix_m2_median"), "nb_transactions"
+    )
 
 
 def price_trend(sales: DataFrame, district: int | None = None) -> DataFrame:

@@ -87,7 +87,9 @@ def category_frequencies(raw: RawTables, silver: Silver, city: City = PARIS) ->
         "domaine": in_city("facilities", "code_commune"),
         "mode": silver["transit_stations"],
     }
-    open_ended = {"profession": in_city("health_workers", "code_insee"), "type": silver["restaurants"]}
+    open_ended = {
+        "profession": in_city("health_workers", "code_insee"), "type": silver["restaurants"]
+    }
     both = ranked(code_lists, None).unionByName(ranked(open_ended, TOP_CATEGORY_VALUES))
     return both.select("category", "ranking", "valeur", "nb_rows")
 
@@ -110,7 +112,10 @@ def district_code_agreement(silver: Silver) -> DataFrame:
     """Rows by the district they declare and the district their point lies in."""
     records = union_all(
         silver[source].select(
-            F.lit(source).alias("source"), F.col(DISTRICT).alias("declared"), "longitude", "latitude"
+            F.lit(source).alias("source"),
+            F.col(DISTRICT).alias("declared"),
+            "longitude",
+            "latitude",
         )
         for source in ("sales", "social_housing", "trees")
     )

@@ -50,7 +50,9 @@ class Silver:
         return cls(warehouse.spark, readers)
 
     @classmethod
-    def from_raw(cls, raw: RawTables, city: City = PARIS, rules: SaleRules = SALE_RULES) -> "Silver":
+    def from_raw(
+        cls, raw: RawTables, city: City = PARIS, rules: SaleRules = SALE_RULES
+    ) -> "Silver":
         """The tables as plans over the raw layer. A query pays only for the columns it uses."""
 
         def index() -> ZoneIndex:

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from citygrain.plans.silver import Silver
-from citygrain.runtime import run_concurrently
+from citygrain.runtime import Limit, input_bytes, run_concurrently
 from citygrain.settings import DISTRICT
 from citygrain.sources.jdbc import write_jdbc_table
 from citygrain.sources.warehouse import SERVING, Warehouse
@@ -31,6 +31,9 @@ SALES_COLUMNS = (
 # Requests filter these tables by district or year, so each combination gets a folder.
 _LOOKUP_TABLES = (SALES, RENTS)
 
+# Largest stored table that a serving session keeps in memory.
+SERVING_CACHE_BYTES = Limit("spark.citygrain.servingCacheBytes", 8 * 2**20)
+
 
 class ServingTables:
     """Published tables, registered as views of the session under their own names."""
@@ -66,7 +69,9 @@ class ServingTables:
                 return warehouse.write_for_lookup(SERVING, name, plans[name](), ["annee", DISTRICT])
             return warehouse.write(SERVING, name, plans[name]())
 
-        return cls(run_concurrently(warehouse.spark, {name: partial(write, name) for name in TABLES}))
+        return cls(
+            run_concurrently(warehouse.spark, {name: partial(write, name) for name in TABLES})
+        )
 
     @classmethod
     def open(cls, warehouse: Warehouse) -> "ServingTables":
@@ -74,6 +79,20 @@ class ServingTables:
         readers = {name: partial(warehouse.read, SERVING, name) for name in TABLES}
         return cls(run_concurrently(warehouse.spark, readers))
 
+    def cached(self) -> "ServingTables":
+        """The same tables for a long-lived session, with the small ones held in executor memory.
+
+        Each is kept as one partition, so that a request on it is a single task without a shuffle.
+        Tables above ``spark.citygrain.servingCacheBytes`` stay on disk, where lookups prune them.
+        """
+        limit = SERVING_CACHE_BYTES.of(self._spark)
+        return ServingTables(
+            {
+                name: table.coalesce(1).cache() if input_bytes(table) <= limit else table
+                for name, table in self.tables.items()
+            }
+        )
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 

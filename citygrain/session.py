@@ -13,6 +13,8 @@ _DEFAULTS = {
     # Unlike the legacy INT96 encoding, this one has min/max statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One build generates several hundred classes; the default cache of 100 would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

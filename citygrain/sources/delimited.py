@@ -67,11 +67,12 @@ def _typed(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def write_csv(df: DataFrame, path: str, *, sep: str = ",", compression: str = "none") -> None:
-    """Replace ``path`` with headed UTF-8 CSV files. Nulls are empty and geometry is left out."""
-    df.drop("geometry").write.mode("overwrite").options(
-        **_DIALECT, sep=sep, header=True, compression=compression
-    ).csv(path)
+def write_csv(
+    df: DataFrame, path: str, *, sep: str = ",", compression: str = "none", mode: str = "error"
+) -> None:
+    """Write headed UTF-8 CSV files. Nulls are empty fields and geometry is left out."""
+    writer = df.drop("geometry").write.options(**_DIALECT, sep=sep, compression=compression)
+    writer.csv(path, mode=mode, header=True)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

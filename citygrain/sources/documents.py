@@ -10,12 +10,14 @@ from citygrain.runtime import checkpoint
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def write_documents(df: DataFrame, path: str, key: str | None = None) -> None:
-    """Replace a collection. If ``key`` repeats, the stored collection is left as it was."""
+def write_documents(
+    df: DataFrame, path: str, *, key: str | None = None, mode: str = "error"
+) -> None:
+    """Write a collection. If ``key`` repeats, nothing is written and nothing is replaced."""
     if key is not None:
         df = checkpoint(df)
         require_unique(df, key)
-    df.write.mode("overwrite").options(**KEEP_NULLS, **_TIMES).json(path)
+    df.write.mode(mode).options(**KEEP_NULLS, **_TIMES).json(path)
 
 
 def read_documents(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

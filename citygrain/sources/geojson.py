@@ -37,13 +37,18 @@ def feature_from_columns(*properties: Column | str, geometry: str = "geometry")
 
 
 def feature_from_json(feature_id: str, props_json: str, geom_json: str) -> Column:
-    """A Feature from JSON text columns; text that is not well-formed becomes null."""
-    properties, geometry = (parse_strictly(F.col(name), "variant") for name in (props_json, geom_json))
-    return feature(properties, geometry, F.col(feature_id))
+    """A Feature from JSON text columns; text that is not one well-formed object becomes null."""
 
+    def json_object(text: Column) -> Column:
+        return F.when(text.rlike(r"^\s*\{"), parse_strictly(text, "variant"))
 
-def write_feature_collections(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace ``path`` with FeatureCollection files holding the column ``feature``.
+    return feature(json_object(F.col(props_json)), json_object(F.col(geom_json)), F.col(feature_id))
+
+
+def write_feature_collections(
+    df: DataFrame, path: str, *, partition_by: str | None = None, mode: str = "error"
+) -> None:
+    """Write the column ``feature`` as FeatureCollection files.
 
     Each Arrow batch becomes one file, which bounds its size and needs no shuffle. Rows keep their
     order. With ``partition_by``, each value of that column gets a folder; sort partitions by it
@@ -61,8 +66,8 @@ def write_feature_collections(df: DataFrame, path: str, partition_by: str | None
     )
     writer = collections.select(F.lit("FeatureCollection").alias("type"), "*").write
     if labels:
-        writer = writer.partitionBy(*labels)
-    writer.mode("overwrite").options(**KEEP_NULLS, maxRecordsPerFile=1).json(path)
+        writer = writer.partitionBy(*labels).option("partitionOverwriteMode", "static")
+    writer.options(**KEEP_NULLS, maxRecordsPerFile=1).json(path, mode=mode)
 
 
 def _collector(
@@ -86,9 +91,9 @@ def _collector(
     return collect
 
 
-def write_feature_lines(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with files that hold one ``feature`` per line and split on reading."""
-    df.select("feature.*").write.mode("overwrite").options(**KEEP_NULLS).json(path)
+def write_feature_lines(df: DataFrame, path: str, *, mode: str = "error") -> None:
+    """Write one ``feature`` per line, so that even a single large file splits on reading."""
+    df.select("feature.*").write.options(**KEEP_NULLS).json(path, mode=mode)
 
 
 def read_features(

@@ -75,11 +75,14 @@ class RawTables:
         return self.spark.read.parquet(self.path(name))
 
     def stream(self, name: str, max_bytes_per_batch: int = 256 * 2**30) -> DataFrame:
-        """A table as a stream of the files that land in it; a backlog is taken in several batches."""
+        """A table as a stream of the files that land in it.
+
+        A backlog is taken in several batches, and no file is skipped for having an old timestamp.
+        """
         # As a pattern, the path may name a single file as well as a folder.
         return (
             self.spark.readStream.schema(SCHEMAS[name])
-            .option("maxBytesPerTrigger", max_bytes_per_batch)
+            .options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
             .parquet(join_path(self.folder, f"{{{name}.parquet}}"))
         )
 

@@ -10,7 +10,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 def stream_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The files as a stream of polls, timed by their modification and identified by their path.
 
-    A poller should write each body elsewhere and then move it in, so that none is read half-written.
+    A poller should write each body elsewhere and move it in, so that none is read half-written.
     """
     files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).load(join_path(folder, "*"))
     return files.selectExpr(

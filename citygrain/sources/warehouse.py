@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citygrain.errors import SourceError
 from citygrain.runtime import scratch_folder
+from citygrain.sources.delimited import write_csv
 from citygrain.sources.documents import read_documents, write_documents
 from citygrain.sources.files import is_complete, join_path
+from citygrain.sources.geojson import write_feature_collections
 
 SILVER, GOLD, DOCUMENTS, SERVING, EXPORTS = "silver", "gold", "documents", "serving", "exports"
 FEEDS, LIVE, CHECKPOINTS = "feeds", "live", "checkpoints"
@@ -18,8 +20,9 @@ FEEDS, LIVE, CHECKPOINTS = "feeds", "live", "checkpoints"
 class Warehouse:
     """The datasets ``<root>/<layer>/<name>``.
 
-    Writing replaces one dataset whole, so any job can be run again. A write that was interrupted
-    has no completion marker, and is refused on reading until it has been repeated.
+    Writing replaces that one dataset whole, so any job can be run again, and touches nothing else
+    under the root. A write that was interrupted has no completion marker, and is refused on reading
+    until it has been repeated.
     """
 
     spark: SparkSession
@@ -52,14 +55,26 @@ class Warehouse:
         # Without rows there is no partition, and no file to remember the columns.
         return self.write(layer, name, df.limit(0)) if stored.isEmpty() else stored
 
-    def write_documents(self, name: str, df: DataFrame, key: str) -> DataFrame:
-        """Replace a collection of JSON documents with a unique ``key`` and return it as stored."""
-        write_documents(df, self.path(DOCUMENTS, name), key)
-        return read_documents(self.spark, self.path(DOCUMENTS, name), df.schema)
+    def write_documents(
+        self, layer: str, name: str, df: DataFrame, key: str | None = None
+    ) -> DataFrame:
+        """Replace a JSON collection, unless ``key`` repeats, and return it as stored."""
+        write_documents(df, self.path(layer, name), key=key, mode="overwrite")
+        return read_documents(self.spark, self.path(layer, name), df.schema)
+
+    def export_csv(self, name: str, df: DataFrame) -> None:
+        write_csv(df, self.path(EXPORTS, name), mode="overwrite")
+
+    def export_features(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+        path = self.path(EXPORTS, name)
+        write_feature_collections(df, path, partition_by=partition_by, mode="overwrite")
+
+    def has(self, layer: str, name: str) -> bool:
+        return is_complete(self.spark, self.path(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
         """A Parquet table that an earlier job stored."""
         path = self.path(layer, name)
-        if not is_complete(self.spark, path):
+        if not self.has(layer, name):
             raise SourceError(f"Dataset '{layer}/{name}' is missing or half-written at {path}")
         return self.spark.read.parquet(path)

@@ -107,7 +107,9 @@ def audit(warehouse: Warehouse) -> DataFrame:
         .agg(
             F.count("poll_id").alias("nb_documents"),
             F.min("polled_at").alias("first_at"),
-            F.max(F.struct("polled_at", "poll_id", "nb_records", "total_velos_dispo")).alias("last"),
+            F.max(
+                F.struct("polled_at", "poll_id", "nb_records", "total_velos_dispo")
+            ).alias("last"),
         )
     )
     details = {
@@ -148,11 +150,15 @@ def digest(warehouse: Warehouse, newest: int = 3) -> DataFrame:
         "feed", F.struct("recency", "nb_records", "document").alias("entry")
     )
     return (
-        union_all([_documents(warehouse).select("feed", "poll_id"), entries, _every_feed(warehouse)])
+        union_all(
+            [_documents(warehouse).select("feed", "poll_id"), entries, _every_feed(warehouse)]
+        )
         .groupBy("feed")
         .agg(
             F.count("poll_id").alias("nb_documents"),
-            F.array_sort(F.collect_list("entry"), lambda a, b: a.recency - b.recency).alias("newest"),
+            F.array_sort(
+                F.collect_list("entry"), lambda a, b: a.recency - b.recency
+            ).alias("newest"),
         )
     )
 

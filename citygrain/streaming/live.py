@@ -142,7 +142,9 @@ def station_empty_spells(polls: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFr
     """The stretches in which a station was seen without bikes, over a whole batch of polls."""
     readings = (
         _records(polls, BIKES, "stationcode", "numbikesavailable")
-        .select(F.col("record.stationcode").alias("id"), "record.numbikesavailable", *_ARRIVAL_ORDER)
+        .select(
+            F.col("record.stationcode").alias("id"), "record.numbikesavailable", *_ARRIVAL_ORDER
+        )
         .dropna()
         .groupBy("id", "polled_at", "poll_id")
         .agg(F.max_by("numbikesavailable", "record_no").alias("bikes"))

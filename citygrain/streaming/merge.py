@@ -61,12 +61,16 @@ class LiveTable:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark, path = batch.sparkSession, self.warehouse.path(LIVE, self.name)
-        staging = join_path(self.warehouse.path(CHECKPOINTS, self.name), "staged", str(batch_id))
+        # Each batch replaces the staged result of the one before, which is committed by then.
+        staging = join_path(self.warehouse.path(CHECKPOINTS, self.name), "staged")
         rows = self.changes(batch)
-        if not is_complete(spark, staging):
+        if not (is_complete(spark, staging) and exists(spark, f"{staging}/batch={batch_id}")):
             if exists(spark, path):
                 rows = self._with_touched_partitions(rows, path)
-            self.combine(rows).write.mode("overwrite").parquet(staging)
+            writer = self.combine(rows).withColumn(
+                "batch", F.lit(batch_id)
+            ).write.partitionBy("batch")
+            writer.option("partitionOverwriteMode", "static").parquet(staging, mode="overwrite")
 
         staged = _read_like(self.combine(rows), staging)
         self._swap_in(staged, self.name)

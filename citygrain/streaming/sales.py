@@ -9,13 +9,16 @@ from citygrain.sources.warehouse import SILVER, Warehouse
 from citygrain.streaming import queries
 from citygrain.streaming.merge import LiveTable
 
+# The batch build replaces silver/sales whole, which would erase a stream's commit log.
+DELIVERED = "delivered_sales"
+
 
 def append_to_silver(
     sales: DataFrame, warehouse: Warehouse, every_s: float | None = None
 ) -> StreamingQuery:
-    """Append a stream of cleaned sales to the silver table, each delivery exactly once."""
-    writer = sales.writeStream.format("parquet").option("path", warehouse.path(SILVER, "sales"))
-    return queries.start(writer, warehouse, "silver_sales", every_s)
+    """Append a stream of cleaned sales to their silver table, each delivery exactly once."""
+    writer = sales.writeStream.format("parquet").option("path", warehouse.path(SILVER, DELIVERED))
+    return queries.start(writer, warehouse, DELIVERED, every_s)
 
 
 def monthly_prices(sales: DataFrame, warehouse: Warehouse) -> LiveTable:

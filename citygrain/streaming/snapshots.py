@@ -31,7 +31,9 @@ STATION_COUNTS = {
 
 def bike_snapshots(polls: DataFrame) -> DataFrame:
     """Per good poll: stations, bikes and e-bikes available, and the first few stations."""
-    records = typed_records("stationcode", "name", "numbikesavailable", "numdocksavailable", "ebike")
+    records = typed_records(
+        "stationcode", "name", "numbikesavailable", "numdocksavailable", "ebike"
+    )
     return good_polls(polls, BIKES, records).select(
         "poll_id",
         "polled_at",

@@ -30,7 +30,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+            # Parquet statistics leave NaN out, and DuckDB would otherwise conclude there is none.
+            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}', can_have_nan=true)")
     return connection
 
 
@@ -143,7 +144,11 @@ def jts(spark: SparkSession, shape: dict) -> Any:
         return f"({', '.join(map(text, nested))})"
 
     reader = getattr(spark._jvm, "org.locationtech.jts.io.WKTReader")()
-    return reader.read(shape["type"].upper() + text([shape["coordinates"]] if shape["type"] == "Point" else shape["coordinates"]))
+    return reader.read(
+        shape["type"].upper() + text(
+            [shape["coordinates"]] if shape["type"] == "Point" else shape["coordinates"]
+        )
+    )
 
 
 def write_shapefile(
@@ -166,6 +171,8 @@ def write_shapefile(
     for suffix, body in ((".shp", shapes), (".shx", index)):
         header = struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<ii64x", 1000, 5)
         stem.with_suffix(suffix).write_bytes(header + body)
-    header = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), 1 + width * len(fields))
+    header = struct.pack(
+        "<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), 1 + width * len(fields)
+    )
     header += b"".join(struct.pack("<11sc4xB15x", name.encode(), b"C", width) for name in fields)
     stem.with_suffix(".dbf").write_bytes(header + b"\r" + table)

@@ -1,4 +1,4 @@
-"""The path a user takes: publishers' files, raw tables, a build, then requests on what it stored."""
+"""The path a user takes: publishers' files, raw tables, a build, then requests."""
 
 import csv
 import json
@@ -49,8 +49,13 @@ def write_downloads(source: str, downloads: Path) -> None:
         return downloads / folder / name
 
     def write_layer(name, features):
-        listed = [{"type": "Feature", "properties": p, "geometry": g and json.loads(g)} for p, g in features]
-        file(name, "layer.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": listed}, indent=1))
+        listed = [
+            {"type": "Feature", "properties": p, "geometry": g and json.loads(g)}
+            for p, g in features
+        ]
+        file(name, "layer.geojson").write_text(
+            json.dumps({"type": "FeatureCollection", "features": listed}, indent=1)
+        )
 
     for table, headers in {"property_sales": {}, **ingest.HEADERS}.items():
         header_of, records = {column: header for header, column in headers.items()}, rows(table)
@@ -63,13 +68,19 @@ def write_downloads(source: str, downloads: Path) -> None:
         write_layer(layer, ((json.loads(row["props_json"]), row["geom_json"]) for row in features))
     write_layer("districts", ((row, row.pop("geom_json")) for row in rows("districts")))
     for name in ingest.STAT_FILES:
-        lines = sorted((r["line_no"], r["line_text"]) for r in rows("stat_lines") if r["file_name"] == name)
-        file(name, "table.csv").write_text("".join(f"{text}\r\n" for _, text in lines), encoding="utf-8")
+        lines = sorted(
+            (r["line_no"], r["line_text"]) for r in rows("stat_lines") if r["file_name"] == name
+        )
+        file(name, "table.csv").write_text(
+            "".join(f"{text}\r\n" for _, text in lines), encoding="utf-8"
+        )
     records = [
         (*attributes, [[(v["x"], v["y"]) for v in ring] for ring in rings or []])
         for *attributes, rings in map(dict.values, rows("census_blocks"))
     ]
-    write_shapefile(file("census_blocks", "blocks"), [n.upper() for n in ingest.BLOCK_ATTRIBUTES], records)
+    write_shapefile(
+        file("census_blocks", "blocks"), [n.upper() for n in ingest.BLOCK_ATTRIBUTES], records
+    )
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +104,11 @@ def tables(spark, root):
 
 
 def json_lines(folder):
-    return [json.loads(line) for path in folder.rglob("*.json") for line in path.read_text().splitlines()]
+    return [
+        json.loads(line)
+        for path in folder.rglob("*.json")
+        for line in path.read_text().splitlines()
+    ]
 
 
 @pytest.mark.parametrize("name", [build.SCORECARD, build.BLOCK_PRICES])
@@ -107,15 +122,24 @@ def test_scorecard_is_exported_as_csv_and_geojson(root, source, expected):
     as_csv = duck(source).sql(f"FROM '{root}/exports/district_scorecard_csv/*.csv'")
     assert_same_table(as_csv.to_arrow_table(), rows)
 
-    features = [f for file in json_lines(root / "exports/district_scorecard_geojson") for f in file["features"]]
+    features = [
+        f
+        for file in json_lines(root / "exports/district_scorecard_geojson")
+        for f in file["features"]
+    ]
     shapes = dict(duck(source).sql("SELECT c_ar::INT, geom_json FROM districts").fetchall())
-    assert {f["properties"]["arrondissement"]: (f["properties"], f["geometry"]) for f in features} == {
-        row["arrondissement"]: (row, json.loads(shapes[row["arrondissement"]])) for row in rows.to_pylist()
+    assert {
+        f["properties"]["arrondissement"]: (f["properties"], f["geometry"]) for f in features
+    } == {
+        row["arrondissement"]: (row, json.loads(shapes[row["arrondissement"]]))
+        for row in rows.to_pylist()
     }
 
 
 def test_profiles_nest_the_scorecard(root, expected):
-    rows = {row["arrondissement"]: row for row in expected(build.SCORECARD).to_arrow_table().to_pylist()}
+    rows = {
+        row["arrondissement"]: row for row in expected(build.SCORECARD).to_arrow_table().to_pylist()
+    }
     digits = dict.fromkeys(["prix_m2_median", "revenu_median", "surface_verte_m2"], 0)
     digits |= dict.fromkeys(["indice_pression_immo", "indice_gini"], 2)
     profiles = json_lines(root / "documents/district_profiles")
@@ -132,7 +156,11 @@ def test_profiles_nest_the_scorecard(root, expected):
 
 
 def test_catalog_counts_the_cleaned_tables(root, expected):
-    sizes = {name: rows for layer, name, rows in expected("rebuild_all_layers").fetchall() if layer == "silver"}
+    sizes = {
+        name: rows
+        for layer, name, rows in expected("rebuild_all_layers").fetchall()
+        if layer == "silver"
+    }
     catalog = json_lines(root / "documents/source_catalog")
     assert {entry["source"]: entry["nb_lignes"] for entry in catalog} == sizes
     assert all(isinstance(entry[name], list) for entry in catalog for name in ("format", "tags"))
@@ -149,17 +177,43 @@ def test_sql_parameters_are_bound_and_prune_partitions(tables, expected):
     assert "PartitionFilters: [isnotnull(arrondissement" in physical_plan(by_year)
     assert_same_table(by_year.toArrow(), expected("mean_price_by_year").to_arrow_table())
     # A made-up attempt at SQL injection, which must stay a plain value.
-    hostile = tables.sql("SELECT * FROM dvf_transactions WHERE type_local = :kind", kind="x' OR '1'='1")
+    hostile = tables.sql(
+        "SELECT * FROM dvf_transactions WHERE type_local = :kind", kind="x' OR '1'='1"
+    )
     assert hostile.isEmpty()
 
 
+def test_cached_tables_answer_the_same_without_a_shuffle(spark, tables, expected):
+    cached = tables.cached()
+    try:
+        medians = prices.median_price_by_district(cached[serving.SALES])
+        assert "InMemoryTableScan" in physical_plan(medians) and "Exchange" not in physical_plan(
+            medians
+        )
+        assert_same_table(medians.toArrow(), expected("median_price_by_district").to_arrow_table())
+    finally:
+        spark.catalog.clearCache()
+        ServingTables(tables.tables)
+
+
 def test_filters_give_the_matching_rows_of_the_full_result(tables, expected):
     for name, filtered, condition in (
-        ("price_stats", prices.price_stats(tables[serving.SALES], 15, kind="Appartement"), "type_local = 'Appartement'"),
+        (
+            "price_stats",
+            prices.price_stats(tables[serving.SALES], 15, kind="Appartement"),
+            "type_local = 'Appartement'",
+        ),
         ("price_trend", prices.price_trend(tables[serving.SALES], 15), "true"),
-        ("rent_stats", rents.rent_stats(tables[serving.RENTS], 15, lease="meublé"), "type_location = 'meublé'"),
+        (
+            "rent_stats",
+            rents.rent_stats(tables[serving.RENTS], 15, lease="meublé"),
+            "type_location = 'meublé'",
+        ),
     ):
-        assert_same_rows(filtered.collect(), expected(name).filter(f"arrondissement = 15 AND {condition}").fetchall())
+        assert_same_rows(
+            filtered.collect(),
+            expected(name).filter(f"arrondissement = 15 AND {condition}").fetchall(),
+        )
     one_district = prices.price_trend(tables[serving.SALES], 15).drop("arrondissement")
     assert tuples(prices.weighted_price_trend(tables[serving.SALES], 15)) == tuples(one_district)
 
@@ -168,9 +222,13 @@ def test_district_lookups_and_pairs(tables, expected):
     table = tables[serving.SCORECARD]
     assert [row[0] for row in districts.district_overview(table).collect()] == list(range(1, 21))
     assert [districts.district_detail(table, number).count() for number in (6, 99)] == [1, 0]
-    assert_same_table(scorecard.score_breakdown(table).toArrow(), expected("district_scores").to_arrow_table())
+    assert_same_table(
+        scorecard.score_breakdown(table).toArrow(), expected("district_scores").to_arrow_table()
+    )
 
-    pair = expected("compare_districts").filter("arrondissement_1 = 6 AND arrondissement_2 = 19").fetchall()
+    pair = expected("compare_districts").filter(
+        "arrondissement_1 = 6 AND arrondissement_2 = 19"
+    ).fetchall()
     assert_same_rows(districts.compare_districts(table, (19, 6)).collect(), pair)
     scores = [row[:5] for row in pair if row[2].startswith("score_")]
     assert_same_rows(districts.score_pairs(table, (6, 19)).collect(), scores)
@@ -181,10 +239,15 @@ def test_district_lookups_and_pairs(tables, expected):
 def test_serving_tables_keep_their_shapes(tables, source):
     for name in (serving.DISTRICTS, serving.BLOCKS, serving.BLOCK_PRICES):
         assert tuples(tables[name].select("geometry.srid").dropna().distinct()) == [(4326,)]
-    outlines = {number: json.loads(text) for number, text in maps.district_boundaries(tables[serving.DISTRICTS]).collect()}
+    outlines = {
+        number: json.loads(text)
+        for number, text in maps.district_boundaries(tables[serving.DISTRICTS]).collect()
+    }
     raw = duck(source).sql("SELECT c_ar::INT, geom_json FROM districts").fetchall()
     assert outlines == {number: json.loads(text) for number, text in raw}
-    assert maps.block_price_list(tables[serving.BLOCK_PRICES]).count() == tables[serving.BLOCKS].count()
+    assert maps.block_price_list(
+        tables[serving.BLOCK_PRICES]
+    ).count() == tables[serving.BLOCKS].count()
 
 
 def color_class(value, values):
@@ -197,11 +260,17 @@ def test_district_maps(spark, source, tmp_path, expected):
     assert len(rows) == 9 * len(table)
     for row in rows:
         values = table[row.indicator]
-        assert row[3:7] == (values[row.arrondissement], min(values), max(values), color_class(row.valeur, values))
-        (collection,) = json_lines(tmp_path / f"exports/district_choropleth/indicator={row.indicator}")
+        assert row[3:7] == (
+            values[row.arrondissement], min(values), max(values), color_class(row.valeur, values)
+        )
+        (collection,) = json_lines(
+            tmp_path / f"exports/district_choropleth/indicator={row.indicator}"
+        )
         feature = json.loads(row.feature_json)
         assert feature == collection["features"][row.arrondissement - 1]
-        assert feature["properties"] == {"arrondissement": row.arrondissement, "nom": row.nom, row.indicator: row.valeur}
+        assert feature["properties"] == {
+            "arrondissement": row.arrondissement, "nom": row.nom, row.indicator: row.valeur
+        }
     with pytest.raises(ValueError, match="nb_arbres"):
         district_jobs.district_choropleth(spark, source, indicator="nb_arbres")
 
@@ -211,13 +280,23 @@ def test_block_maps(spark, source, tmp_path, expected):
     vertices = expected("block_vertices").order("ring_no, vertex_no").df().groupby("code_iris")
     for code, row in outlines.items():
         shape = json.loads(row.feature_json)["geometry"]
-        assert (shape and shape["type"]) == row.geom_type and bool(shape) == (code in vertices.groups)
+        assert (shape and shape["type"]) == row.geom_type and bool(shape) == (
+            code in vertices.groups
+        )
         if shape:
-            polygons = [shape["coordinates"]] if row.geom_type == "Polygon" else shape["coordinates"]
-            numbers = [n for polygon in polygons for ring in polygon for vertex in ring for n in vertex]
-            assert numbers == pytest.approx(vertices.get_group(code)[["longitude", "latitude"]].to_numpy().ravel(), abs=1e-9)
+            polygons = [
+                shape["coordinates"]
+            ] if row.geom_type == "Polygon" else shape["coordinates"]
+            numbers = [
+                n for polygon in polygons for ring in polygon for vertex in ring for n in vertex
+            ]
+            assert numbers == pytest.approx(
+                vertices.get_group(code)[["longitude", "latitude"]].to_numpy().ravel(), abs=1e-9
+            )
     sixth = blocks.block_boundaries(spark, source, district=6).collect()
-    assert sixth and {row.code_iris for row in sixth} == {c for c, row in outlines.items() if row.arrondissement == 6}
+    assert sixth and {row.code_iris for row in sixth} == {
+        c for c, row in outlines.items() if row.arrondissement == 6
+    }
 
     priced = blocks.block_choropleth(spark, source, str(tmp_path)).collect()
     values = [row.prix_m2_median for row in priced]
@@ -247,11 +326,15 @@ def test_command_line_lists_runs_asks_and_collects(spark, source, root, tmp_path
     trend = saved("trend", "run", "price_trend", "--data", source, "--set", "district=15")
     assert tuples(trend.select("arrondissement").distinct()) == [(15,)]
     request = "SELECT code_insee FROM geo_arrondissements WHERE arrondissement = :n"
-    assert tuples(saved("code", "sql", request, "--output", str(root), "--set", "n=6")) == [("75106",)]
+    assert tuples(
+        saved("code", "sql", request, "--output", str(root), "--set", "n=6")
+    ) == [("75106",)]
 
     # Two made-up responses, the second an error page.
     (tmp_path / "responses/air").mkdir(parents=True)
     (tmp_path / "responses/air/1.json").write_text('{"results": [{"no2": 38}, {}]}')
     (tmp_path / "responses/air/2.json").write_text("<html>busy</html>")
-    counts = saved("counts", "collect", "--responses", str(tmp_path / "responses"), "--output", str(tmp_path))
+    counts = saved(
+        "counts", "collect", "--responses", str(tmp_path / "responses"), "--output", str(tmp_path)
+    )
     assert tuples(counts) == [("air", 1, 1, 2), ("bikes", 0, 0, 0), ("counters", 0, 0, 0)]

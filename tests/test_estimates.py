@@ -32,8 +32,14 @@ def sales(db):
 
 
 def shapes_of(db, layer):
-    rows = db.sql(f"SELECT feature_id, props_json, geom_json FROM map_features WHERE layer = '{layer}'")
-    parsed = ((i, json.loads(props or "{}"), json.loads(geom)) for i, props, geom in rows.fetchall() if geom)
+    rows = db.sql(
+        f"SELECT feature_id, props_json, geom_json FROM map_features WHERE layer = '{layer}'"
+    )
+    parsed = (
+        (i, json.loads(props or "{}"), json.loads(geom))
+        for i, props, geom in rows.fetchall()
+        if geom
+    )
     return [row for row in parsed if row[2]["coordinates"]]
 
 
@@ -76,7 +82,9 @@ def test_estimates_beat_the_district_median(spark, folder, sales):
 def test_estimates_ignore_the_prices_they_are_judged_on(spark, folder):
     sales = clean_tables(spark, folder)["sales"]
     altered = sales.withColumn("prix_m2", F.expr("IF(annee = 2025, 777D, prix_m2)"))
-    first, second = (models.estimate_sale_prices(df).drop("prix_m2").collect() for df in (sales, altered))
+    first, second = (
+        models.estimate_sale_prices(df).drop("prix_m2").collect() for df in (sales, altered)
+    )
     assert_same_rows(first, second)
 
 
@@ -103,13 +111,16 @@ def test_quantiles_are_within_their_rank_error(spark):
 
 def test_deed_counts_are_close_and_ignore_repeats(spark):
     lots = spark.range(300_000).selectExpr(
-        "string(id DIV 2) AS id_mutation", "array('75101', '75102', '92001')[int(id % 3)] AS code_commune"
+        "string(id DIV 2) AS id_mutation",
+        "array('75101', '75102', '92001')[int(id % 3)] AS code_commune",
     )
     once, twice = (
         dict(tuples(deeds.approx_distinct_deeds(df).select("area_code", "nb_deeds")))
         for df in (lots, lots.union(lots).repartition(5))
     )
-    exact = dict.fromkeys(["75101", "75102", "92001", "92"], 100_000) | {"75": 150_000, "all": 150_000}
+    exact = dict.fromkeys(["75101", "75102", "92001", "92"], 100_000) | {
+        "75": 150_000, "all": 150_000
+    }
     assert once == twice == pytest.approx(exact, rel=0.03)
 
 
@@ -133,7 +144,9 @@ def test_green_area_equals_polygon_clipping(spark, folder, db):
     expected = []
     for number, surface, district in district_shapes(spark, db):
         met = ((declared, space) for declared, space in spaces if space.intersects(district))
-        green = math.fsum(d * space.intersection(district).getArea() / space.getArea() for d, space in met)
+        green = math.fsum(
+            d * space.intersection(district).getArea() / space.getArea() for d, space in met
+        )
         expected.append((number, green, green / surface * 100))
     assert_same_rows(geography.green_area_by_district(spark, folder).collect(), expected)
 
@@ -142,11 +155,15 @@ def test_lane_lengths_equal_line_clipping(spark, folder, db):
     lanes = [(line, jts(spark, line)) for _, _, line in shapes_of(db, "cycle_lanes")]
     expected = []
     for number, surface, district in district_shapes(spark, db):
-        paths = (path for line, shape in lanes if shape.intersects(district) for path in paths_of(line))
+        paths = (
+            path for line, shape in lanes if shape.intersects(district) for path in paths_of(line)
+        )
         km = 0.0
         for a, b in (piece for path in paths for piece in pairwise(path) if piece[0] != piece[1]):
             piece = jts(spark, {"type": "LineString", "coordinates": [a, b]})
-            km += haversine(a, b) / 1000 * piece.intersection(district).getLength() / math.dist(a, b)
+            km += haversine(a, b) / 1000 * piece.intersection(district).getLength() / math.dist(
+                a, b
+            )
         expected.append((number, km, km / surface * 1e6))
     assert_same_rows(geography.cycle_lane_length_by_district(spark, folder).collect(), expected)
 
@@ -164,8 +181,12 @@ def test_block_prices_spread_to_neighbours(spark):
     known, wave, step = {}, {block: (price, 0) for block, price in measured if price}, 0
     while wave:
         known, step = known | wave, step + 1
-        around = {b: [known[n][0] for n in neighbours[b] if n in known] for b in neighbours.keys() - known}
-        wave = {block: (sum(prices) / len(prices), step) for block, prices in around.items() if prices}
+        around = {
+            b: [known[n][0] for n in neighbours[b] if n in known] for b in neighbours.keys() - known
+        }
+        wave = {
+            block: (sum(prices) / len(prices), step) for block, prices in around.items() if prices
+        }
     assert step > 2
     expected = [(block, *known.get(block, (None, None))) for block, _ in measured]
     assert_same_rows(blocks.fill_block_prices(spark, folder).collect(), expected)
@@ -173,7 +194,9 @@ def test_block_prices_spread_to_neighbours(spark):
 
 def test_block_kinds_are_compact_and_ordered_by_price(spark, folder, db):
     table = blocks.block_typology(spark, folder).toPandas()
-    complete = db.sql(sql.statement("block_affordability")).df().dropna(subset=["prix_m2_median", "revenu_median"])
+    complete = db.sql(sql.statement("block_affordability")).df().dropna(
+        subset=["prix_m2_median", "revenu_median"]
+    )
     assert sorted(table.code_iris) == sorted(complete.code_iris)
 
     features = table[["prix_m2_median", "surface_median", "revenu_median"]]

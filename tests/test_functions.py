@@ -41,7 +41,11 @@ def test_integers(spark):
 
 
 def test_two_digits_of_a_code(spark):
-    check(spark, lambda v: text.two_digits(v, -2), {"75111": 11, "7511A": None, "7": None, "75+1": None})
+    check(
+        spark,
+        lambda v: text.two_digits(v, -2),
+        {"75111": 11, "7511A": None, "7": None, "75+1": None},
+    )
     check(spark, lambda v: text.two_digits(v, 4), {"751103701": 10, "7511": None, None: None})
 
 
@@ -96,9 +100,13 @@ def test_each_rounding_rule_follows_its_model(spark, digits):
         numbers.round_scaled: lambda x: float(np.round(x, digits)),
         numbers.round_exact: lambda x: round(x, digits),
         numbers.round_half_away: lambda x: float(Decimal(repr(x)).quantize(step, ROUND_HALF_UP)),
-        numbers.round_half_up: lambda x: float(math.floor(Decimal(repr(x)) / step + Decimal("0.5")) * step),
+        numbers.round_half_up: lambda x: float(
+            math.floor(Decimal(repr(x)) / step + Decimal("0.5")) * step
+        ),
     }
-    got = evaluate(spark, lambda v: F.array(*(rule(v, digits) for rule in models)), values, "double")
+    got = evaluate(
+        spark, lambda v: F.array(*(rule(v, digits) for rule in models)), values, "double"
+    )
     assert got == [[model(value) for model in models.values()] for value in values]
     assert "-0.0," not in str(got).replace("]", ",")
 
@@ -110,7 +118,9 @@ def test_a_mean_just_short_of_a_tie_counts_as_the_tie(spark):
 
 def test_row_mean_skips_nulls(spark):
     df = frame(spark, [(60.0, None, 70.0), (None, None, None)], "a double, b double, c double")
-    assert {row[0] for row in df.select(numbers.row_mean([df.a, df.b, df.c])).collect()} == {65.0, None}
+    assert {
+        row[0] for row in df.select(numbers.row_mean([df.a, df.b, df.c])).collect()
+    } == {65.0, None}
 
 
 def test_strict_json_is_exactly_one_value(spark):
@@ -130,14 +140,20 @@ def to_lambert(lon, lat):
 
 def test_lambert_projection_is_inverted(spark):
     places = [(3.0, 46.5), (2.35, 48.85), (-4.5, 48.4), (9.2, 41.4), (-1.36, -5.98)]
-    df = frame(spark, [(*p, *to_lambert(*p)) for p in places], "lon double, lat double, x double, y double")
-    errors = df.selectExpr(f"{lambert_longitude('x', 'y')} - lon", f"{lambert_latitude('x', 'y')} - lat")
+    df = frame(
+        spark, [(*p, *to_lambert(*p)) for p in places], "lon double, lat double, x double, y double"
+    )
+    errors = df.selectExpr(
+        f"{lambert_longitude('x', 'y')} - lon", f"{lambert_latitude('x', 'y')} - lat"
+    )
     assert np.abs(errors.collect()).max() < 1e-10
 
 
 def test_great_circle_distance(spark):
     cases = [("0", "0", "0", "1"), ("10", "20", "-170", "-20"), ("1", "NULL", "0", "0")]
-    row = spark.range(1).selectExpr(*(great_circle_m(*(f"({c})" for c in case)) for case in cases)).first()
+    row = spark.range(1).selectExpr(
+        *(great_circle_m(*(f"({c})" for c in case)) for case in cases)
+    ).first()
     assert row[:2] == pytest.approx([EARTH_RADIUS_M * math.pi / 180, EARTH_RADIUS_M * math.pi])
     assert row[2] is None
 
@@ -147,12 +163,16 @@ def test_geojson_survives_parsing_and_serialising(spark):
     coordinates = [ring[0], ring, ring, [ring, ring], [ring, ring], [[ring], [ring, ring]]]
     shapes = [{"type": kind, "coordinates": c} for kind, c in zip(geometry.ANY_KIND, coordinates)]
     df = frame(spark, [(json.dumps(shape),) for shape in shapes], "text string")
-    rows = df.select("text", geometry.from_geojson("text").alias("g")).select("text", geometry.to_geojson("g"))
+    rows = df.select("text", geometry.from_geojson("text").alias("g")).select(
+        "text", geometry.to_geojson("g")
+    )
     assert all(json.loads(before) == json.loads(after) for before, after in rows.collect())
 
 
 def test_unreadable_geometries_are_null(spark):
-    positions = ["[[0,0],[1]]", "[[0,0],null]", '[[0,0],["a",1]]', '[[0,0],["NaN",1]]', "[0,0]", "[]"]
+    positions = [
+        "[[0,0],[1]]", "[[0,0],null]", '[[0,0],["a",1]]', '[[0,0],["NaN",1]]', "[0,0]", "[]"
+    ]
     texts = [f'{{"type":"LineString","coordinates":{p}}}' for p in positions]
     texts += ['{"type":"Point","coordinates":[1,2]}', '{"type":"LineString"', "", None]
     check(spark, lambda _: geometry.from_geojson("v", geometry.LINES), dict.fromkeys(texts))
@@ -164,10 +184,14 @@ def test_rings_become_shells_and_holes_by_direction(spark):
         return [{"x": x, "y": y} for x, y in (reversed(corners) if clockwise else corners)]
 
     rings = [ring(0, 10, True), ring(1, 2, False), ring(20, 5, True), [], ring(21, 1, False)]
-    df = frame(spark, [(rings,), ([],), (None,)], "rings array<array<struct<x: double, y: double>>>")
+    df = frame(
+        spark, [(rings,), ([],), (None,)], "rings array<array<struct<x: double, y: double>>>"
+    )
     shapes = df.select(geometry.from_rings("rings", geometry.LAMBERT_93).alias("g"))
     described = shapes.select("g.kind", *geometry.ring_counts("g").values(), geometry.area("g"))
-    assert {tuple(row) for row in described.collect()} == {("MultiPolygon", 2, 2, 20, 120.0), (None,) * 5}
+    assert {tuple(row) for row in described.collect()} == {
+        ("MultiPolygon", 2, 2, 20, 120.0), (None,) * 5
+    }
 
 
 def test_only_known_coordinate_systems_are_reprojected(spark):

@@ -33,7 +33,9 @@ def test_medians_are_exact_for_any_distribution(spark, any_size):
         "nothing": [None, math.nan],
         None: [1.0, 2.0],
     }
-    df = frame(spark, [(k, v) for k, values in groups.items() for v in values], "k string, v double")
+    df = frame(
+        spark, [(k, v) for k, values in groups.items() for v in values], "k string, v double"
+    )
     result = aggregate_with_medians(
         df, ["k"], {"all": "v", "positive": F.when(F.col("v") > 0, F.col("v"))}, rows=F.count("*")
     )
@@ -42,7 +44,9 @@ def test_medians_are_exact_for_any_distribution(spark, any_size):
         known = [v for v in values if v is not None and v >= low]
         return statistics.median(known) if known else None
 
-    expected = {(k, median(values), median(values, 5e-324), len(values)) for k, values in groups.items()}
+    expected = {
+        (k, median(values), median(values, 5e-324), len(values)) for k, values in groups.items()
+    }
     assert set(tuples(result)) == expected
     assert ("percentile" in physical_plan(result)) == (any_size == "small")
 
@@ -55,7 +59,9 @@ def test_median_of_a_whole_table_is_one_row_even_if_empty(spark, any_size):
 
 def test_spine_keeps_its_own_keys_only(spark):
     spine = frame(spark, [(1, "a"), (2, None)], "k int, name string")
-    tables = [frame(spark, [(1, 5), (3, 6), (None, 7)], "k int, x int"), frame(spark, [], "k int, y int")]
+    tables = [
+        frame(spark, [(1, 5), (3, 6), (None, 7)], "k int, x int"), frame(spark, [], "k int, y int")
+    ]
     joined = join_onto_spine(spine, tables, "k")
     assert physical_plan(joined).count("Exchange") == 1
     assert tuples(joined) == [(1, "a", 5, None), (2, None, None, None)]
@@ -71,7 +77,9 @@ def test_join_back_keeps_every_row_of_hot_rare_and_null_keys(spark, any_size):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join(spark, any_size, how):
-    rows = spark.range(300).selectExpr("id", "CASE WHEN id < 200 THEN 0 WHEN id < 280 THEN id END AS k")
+    rows = spark.range(300).selectExpr(
+        "id", "CASE WHEN id < 200 THEN 0 WHEN id < 280 THEN id END AS k"
+    )
     table = frame(spark, [(0, 1), (0, 2), (250, 1), (999, 1), (None, 1)], "k bigint, step int")
     joined = Lookup.measure(table).join(rows, ["k"], "id % step = 0", how)
     plain = rows.join(table.toDF("other", "step"), F.expr("k = other AND id % step = 0"), how)
@@ -81,7 +89,9 @@ def test_salted_join_equals_a_plain_join(spark, any_size, how):
 
 def test_scaling_and_classes(spark):
     rows = [(10.0, 1, None), (20.0, 1, None), (40.0, 1, None), (None, 1, None)]
-    df, bounds = measure_bounds(frame(spark, rows, "x double, same int, none double"), ["x", "same", "none"])
+    df, bounds = measure_bounds(
+        frame(spark, rows, "x double, same int, none double"), ["x", "same", "none"]
+    )
     x, same = F.col("x"), F.col("same")
     assert tuples(
         df.select(
@@ -115,7 +125,11 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark):
 
 
 def test_latest_row_wins_even_with_nulls(spark):
-    df = frame(spark, [("a", 1, 9, "old"), ("a", 2, 1, "tie"), ("a", 2, 2, None)], "k string, t int, n int, v string")
+    df = frame(
+        spark,
+        [("a", 1, 9, "old"), ("a", 2, 1, "tie"), ("a", 2, 2, None)],
+        "k string, t int, n int, v string",
+    )
     assert tuples(latest_per_key(df, ["k"], ["t", "n"])) == [("a", 2, 2, None)]
 
 
@@ -124,7 +138,9 @@ def test_filters(spark):
     assert tuples(filters.where_given(df, zone=0, year=None)) == [(0, 2024)]
     assert tuples(filters.latest_period(df, "year")) == [(None, 2025), (1, 2025)]
     stages = {"zoned": F.col("zone") > 0, "old": F.col("year") < 2000}
-    assert tuples(filters.funnel(df, stages)) == [(1, "raw", 4, 0), (2, "zoned", 2, 2), (3, "old", 0, 2)]
+    assert tuples(filters.funnel(df, stages)) == [
+        (1, "raw", 4, 0), (2, "zoned", 2, 2), (3, "old", 0, 2)
+    ]
 
 
 def test_pivot_keeps_exact_labels_and_the_first_known_value(spark):
@@ -148,10 +164,16 @@ def test_headers_are_matched_and_numbered():
 
 def test_profiles_and_repeated_keys(spark):
     rows = [("a", math.nan, None), ("a", math.nan, None), ("b", 1.0, ""), ("b", 1.0, None)]
-    df = frame(spark, [*rows, (None, None, "x"), (None, 2.0, "x")], "k string, x double, `t.t` string")
-    assert tuples(profiling.profile_columns(df)) == [("k", 1, 3, 6, 2), ("t.t", 3, 3, 6, 3), ("x", 2, 3, 6, 3)]
+    df = frame(
+        spark, [*rows, (None, None, "x"), (None, 2.0, "x")], "k string, x double, `t.t` string"
+    )
+    assert tuples(profiling.profile_columns(df)) == [
+        ("k", 1, 3, 6, 2), ("t.t", 3, 3, 6, 3), ("x", 2, 3, 6, 3)
+    ]
     assert tuples(profiling.repeated_keys(df, "k")) == [("a", 2, 1), ("b", 2, 2)]
-    assert tuples(profiling.row_counts({"all": df, "none": df.limit(0)}, "t")) == [("all", 6), ("none", 0)]
+    assert tuples(profiling.row_counts({"all": df, "none": df.limit(0)}, "t")) == [
+        ("all", 6), ("none", 0)
+    ]
     with pytest.raises(DuplicateKeyError, match="'k'"):
         profiling.require_unique(df, "k")
 
@@ -163,14 +185,20 @@ def test_components_of_a_long_path_a_hub_and_islands(spark, any_size):
     edges += [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(200)]
     edges += [(2**62, 2**62), *edges[:50]]
     found = defaultdict(set)
-    for node, component in tuples(connected_components(frame(spark, edges, "src bigint, dst bigint"))):
+    for node, component in tuples(
+        connected_components(frame(spark, edges, "src bigint, dst bigint"))
+    ):
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, union_find(edges)))
 
 
 def test_values_spread_wave_by_wave(spark):
     pairs = ["ac", "bc", "cd", "ce", "de", "ef", "xy"]
-    links = frame(spark, [tuple(p[::step]) for p in pairs for step in (1, -1)], "node string, neighbour string")
+    links = frame(
+        spark,
+        [tuple(p[::step]) for p in pairs for step in (1, -1)],
+        "node string, neighbour string",
+    )
     seeds = frame(spark, [("a", 1.0), ("b", 4.0)], "node string, value double")
     reached = [("c", 2.5, 1), ("d", 2.5, 2), ("e", 2.5, 2), ("f", 2.5, 3)]
     assert tuples(spread_values(seeds, links)) == [("a", 1.0, 0), ("b", 4.0, 0), *reached]
@@ -226,8 +254,12 @@ def test_intervals_merge_into_the_same_runs_however_events_are_batched(spark):
 
 def test_clusters_recover_separate_groups_in_order(spark):
     rng = random.Random(4)
-    rows = [(g, g * 1000 + rng.gauss(0, 5), g % 2 + rng.gauss(0, 0.01), 1.0) for g in (1, 2, 3) * 30]
-    df = frame(spark, [*rows, (0, None, 1.0, 1.0)], "group int, a double, b double, constant double")
+    rows = [
+        (g, g * 1000 + rng.gauss(0, 5), g % 2 + rng.gauss(0, 0.01), 1.0) for g in (1, 2, 3) * 30
+    ]
+    df = frame(
+        spark, [*rows, (0, None, 1.0, 1.0)], "group int, a double, b double, constant double"
+    )
     clusters = with_clusters(df, ["a", "b", "constant"], k=3).select("group", "cluster")
     assert set(tuples(clusters)) == {(1, 1), (2, 2), (3, 3)}
 

@@ -19,8 +19,21 @@ from tests.support import frame, land, physical_plan, session_conf, tuples, writ
 
 @pytest.mark.parametrize(("sep", "compression"), [(",", "gzip"), (";", "none")])
 def test_csv_keeps_awkward_text(spark, tmp_path, sep, compression):
-    texts = ['a,b;"c"', " padded ", "two\nlines", "cr\rlf\r\n", "été", "#hash", "back\\", '"', "007", "NA"]
-    rows = [(text, 0.1 + i, i) for i, text in enumerate(texts)] + [(None, None, None), ("x", math.inf, 0)]
+    texts = [
+        'a,b;"c"',
+        " padded ",
+        "two\nlines",
+        "cr\rlf\r\n",
+        "été",
+        "#hash",
+        "back\\",
+        '"',
+        "007",
+        "NA",
+    ]
+    rows = [(text, 0.1 + i, i) for i, text in enumerate(texts)] + [
+        (None, None, None), ("x", math.inf, 0)
+    ]
     schema = "text string, amount double, rooms int"
     df = frame(spark, [*rows, ("", math.nan, 1)], schema)
     delimited.write_csv(df.repartition(3), str(tmp_path / "csv"), sep=sep, compression=compression)
@@ -29,7 +42,9 @@ def test_csv_keeps_awkward_text(spark, tmp_path, sep, compression):
 
 
 def test_csv_columns_are_found_by_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("﻿Année;unused;Code n.1\n2021.0;x;007\nNA;y;2A\n", encoding="utf-8")
+    (tmp_path / "a.csv").write_text(
+        "﻿Année;unused;Code n.1\n2021.0;x;007\nNA;y;2A\n", encoding="utf-8"
+    )
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress("Code n.1;Année\r\n75;2022\r\n".encode()))
     paths = [str(tmp_path / name) for name in ("a.csv", "b.csv.gz")]
     options = {"sep": ";", "headers": {"Année": "year", "Code n.1": "code"}}
@@ -37,7 +52,9 @@ def test_csv_columns_are_found_by_header(spark, tmp_path):
     assert tuples(loaded) == [("007", 2021), ("2A", None), ("75", 2022)]
 
     wider = "code string, absent int"
-    assert tuples(delimited.read_delimited(spark, paths[1], wider, columns=["code"], **options)) == [("75",)]
+    assert tuples(
+        delimited.read_delimited(spark, paths[1], wider, columns=["code"], **options)
+    ) == [("75",)]
     with pytest.raises(SourceError, match="absent"):
         delimited.read_delimited(spark, paths, wider, **options)
 
@@ -52,7 +69,12 @@ def test_landed_lines_are_split_by_their_header(spark):
 
 
 FEATURES = [
-    (1, "a", '{"name":"Parc \\"é\\"","id":9007199254740993,"gap":null}', '{"type":"Point","coordinates":[2.123456789012345,48.1]}'),
+    (
+        1,
+        "a",
+        '{"name":"Parc \\"é\\"","id":9007199254740993,"gap":null}',
+        '{"type":"Point","coordinates":[2.123456789012345,48.1]}',
+    ),
     (2, "a", "{}", '{"type":"LineString","coordinates":[]}'),
     (3, "a", None, None),
     (4, "b", '{"open":true}', '{"type":"Polygon","coordinates":[[[0,0],[1e-7,0],[1,1],[0,0]]]}'),
@@ -77,7 +99,9 @@ def test_feature_collections_are_valid_bounded_and_read_back(spark, tmp_path):
     files = [json.loads(path.read_text()) for path in tmp_path.glob("out/*/*.json")]
     assert {file["type"] for file in files} == {"FeatureCollection"}
     assert sorted(len(file["features"]) for file in files) == [1, 1, 1, 2]
-    assert {tuple(f) for file in files for f in file["features"]} == {("type", "id", "properties", "geometry")}
+    assert {tuple(f) for file in files for f in file["features"]} == {
+        ("type", "id", "properties", "geometry")
+    }
     loaded = geojson.read_features(spark, str(tmp_path / "out"), labels=["layer"])
     assert parsed(tuples(loaded)) == parsed([*FEATURES, (5, "b", None, None)])
 
@@ -85,7 +109,9 @@ def test_feature_collections_are_valid_bounded_and_read_back(spark, tmp_path):
 def test_feature_lines_are_read_back(spark, tmp_path):
     geojson.write_feature_lines(feature_rows(spark).where("layer = 'a'"), str(tmp_path / "out"))
     loaded = geojson.read_features(spark, str(tmp_path / "out"), one_per_line=True)
-    assert parsed(tuples(loaded)) == parsed([(i, props, geom) for i, _, props, geom in FEATURES[:3]])
+    assert parsed(tuples(loaded)) == parsed(
+        [(i, props, geom) for i, _, props, geom in FEATURES[:3]]
+    )
 
 
 def test_no_written_file_is_left_without_a_collection(spark, tmp_path):
@@ -101,7 +127,9 @@ def test_shapefile_is_read_in_ranges(spark, tmp_path):
     records = [(f"{i:03}", f" Île {i}" if i else "", [shell, hole][: i % 3]) for i in range(11)]
     folder = tmp_path / "with space"
     write_shapefile(folder / "blocks", ["CODE", "NAME"], records, deleted=[4])
-    expected = [(name or None, code, rings or None) for code, name, rings in records if code != "004"]
+    expected = [
+        (name or None, code, rings or None) for code, name, rings in records if code != "004"
+    ]
     for path in (folder, folder / "blocks.shp"):
         loaded = read_shapefile(spark, str(path), ["name", "code"], records_per_task=3)
         assert sorted(tuples(loaded), key=lambda row: row[1]) == expected
@@ -122,14 +150,16 @@ def test_documents_are_replaced_only_by_uniquely_keyed_ones(spark, tmp_path):
     df = frame(spark, [(1, {"a": 0.1}, datetime(2025, 1, 2, 3, 4, 5, 678901, UTC))], schema)
     documents.write_documents(df, path, key="id")
     with pytest.raises(DuplicateKeyError):
-        documents.write_documents(df.union(df), path, key="id")
+        documents.write_documents(df.union(df), path, key="id", mode="overwrite")
     assert tuples(documents.read_documents(spark, path, schema)) == tuples(df)
     assert '"b":null' in spark.read.text(path).first().value
 
 
 def test_lookup_tables_are_pruned_and_replaced_whole(spark, tmp_path):
     warehouse, keys = Warehouse(spark, str(tmp_path)), ["year", "zone"]
-    df = frame(spark, [(1.0, 2021, 1), (2.0, 2022, 2), (3.0, None, None)], "v double, year int, zone int")
+    df = frame(
+        spark, [(1.0, 2021, 1), (2.0, 2022, 2), (3.0, None, None)], "v double, year int, zone int"
+    )
     stored = warehouse.write_for_lookup("serving", "t", df, keys)
     assert tuples(stored) == tuples(df)
     assert "PartitionFilters: [isnotnull(zone" in physical_plan(stored.where("zone = 2"))

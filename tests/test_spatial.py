@@ -36,14 +36,20 @@ def detailed(ring):
     vertices = [ring[0]]
     for (x1, y1), (x2, y2) in pairwise(ring):
         steps = math.gcd(x2 - x1, y2 - y1)
-        vertices += [(x1 + (x2 - x1) * i // steps, y1 + (y2 - y1) * i // steps) for i in range(1, steps + 1)]
+        vertices += [
+            (x1 + (x2 - x1) * i // steps, y1 + (y2 - y1) * i // steps) for i in range(1, steps + 1)
+        ]
     return vertices
 
 
 ZIGZAG = [(20, 0), (24, 8), (16, 12), (22, 18), (20, 30)]
 ZONES = {
-    1: shape("Polygon", [detailed([(0, 0), *ZIGZAG, (0, 30), (0, 0)]), detailed(box(4, 14, 12, 24))]),
-    2: shape("MultiPolygon", [[detailed([(40, 0), *ZIGZAG, (40, 30), (40, 0)])], [box(7, 18, 8, 19)]]),
+    1: shape(
+        "Polygon", [detailed([(0, 0), *ZIGZAG, (0, 30), (0, 0)]), detailed(box(4, 14, 12, 24))]
+    ),
+    2: shape(
+        "MultiPolygon", [[detailed([(40, 0), *ZIGZAG, (40, 30), (40, 0)])], [box(7, 18, 8, 19)]]
+    ),
     3: shape("Polygon", [detailed([(30, 20), (46, 24), (34, 36), (30, 20)])]),
 }
 POINTS = dict(enumerate((x, y) for x in range(-1, 48, 1) for y in range(-2, 38, 2)))
@@ -70,7 +76,9 @@ def random_polygons(rng, count):
     polygons = []
     for _ in range(count):
         x, y, size = rng.randint(-3, 46), rng.randint(-3, 36), rng.choice([1, 2, 4, 12])
-        ring = rng.choice([box(x, y, x + size, y + size), [(x, y), (x + size, y + 1), (x - 1, y + size), (x, y)]])
+        ring = rng.choice(
+            [box(x, y, x + size, y + size), [(x, y), (x + size, y + 1), (x - 1, y + size), (x, y)]]
+        )
         polygons.append(shape("Polygon", [ring[:: rng.choice([1, -1])]]))
     return [
         *polygons,
@@ -91,7 +99,9 @@ NO_SHAPE = {-1: None, -2: {"type": "Polygon", "coordinates": []}}
 
 def layer(spark, shapes, key="id"):
     rows = [(i, value and json.dumps(value)) for i, value in shapes.items()]
-    return frame(spark, rows, f"{key} bigint, text string").select(key, from_geojson("text").alias("geometry"))
+    return frame(spark, rows, f"{key} bigint, text string").select(
+        key, from_geojson("text").alias("geometry")
+    )
 
 
 def point_frame(spark):
@@ -140,7 +150,9 @@ def test_shapes_match_every_zone_they_touch(spark, index, shapes):
     assert_same_rows(tagged.select("id", "zone").collect(), expected)
 
 
-def test_zone_joins_are_equi_joins_that_shuffle_only_beyond_the_broadcast_limit(spark, index, any_size):
+def test_zone_joins_are_equi_joins_that_shuffle_only_beyond_the_broadcast_limit(
+    spark, index, any_size
+):
     for tagged in (index.tag_points(point_frame(spark)), index.tag_shapes(layer(spark, LINES))):
         plan = physical_plan(tagged)
         assert ("BroadcastHashJoin" if any_size == "small" else "SortMergeJoin") in plan
@@ -151,7 +163,9 @@ def test_a_layer_without_shapes_matches_nothing(spark):
     index = ZoneIndex(layer(spark, NO_SHAPE, "zone"), "zone")
     assert index.tag_points(point_frame(spark), "inner").isEmpty()
     assert tuples(index.tag_shapes(layer(spark, {7: LINES[0]})).select("id", "zone")) == [(7, None)]
-    assert Overlay(layer(spark, NO_SHAPE), "id").pairs_with_lines(layer(spark, LINES, "line"), "line").isEmpty()
+    assert Overlay(layer(spark, NO_SHAPE), "id").pairs_with_lines(
+        layer(spark, LINES, "line"), "line"
+    ).isEmpty()
 
 
 def test_line_lengths_are_clipped_to_each_zone(spark, index):
@@ -178,12 +192,16 @@ def test_amounts_are_shared_by_common_area(spark, index):
         parts = (i * p.intersection(zone).getArea() / p.getArea() for i, p in polygons.items())
         expected.append((key, sum(parts)))
     flat = {999: shape("Polygon", [[(1, 1), (3, 2), (5, 3), (1, 1)]])}
-    weighted = layer(spark, POLYGONS | NO_SHAPE | flat).withColumn("amount", F.col("id").cast("double"))
+    weighted = layer(spark, POLYGONS | NO_SHAPE | flat).withColumn(
+        "amount", F.col("id").cast("double")
+    )
     assert_same_rows(index.apportion(weighted, "id", "amount").collect(), expected)
 
 
 def test_touching_a_zone_gives_it_no_share(spark, index):
-    touching = layer(spark, {1: shape("Polygon", [box(-3, 1, 0, 5)])}).withColumn("amount", F.lit(1e9))
+    touching = layer(spark, {1: shape("Polygon", [box(-3, 1, 0, 5)])}).withColumn(
+        "amount", F.lit(1e9)
+    )
     assert index.apportion(touching, "id", "amount").isEmpty()
 
 
@@ -195,7 +213,9 @@ def test_overlay_counts_points_in_overlapping_and_repeated_polygons(spark, any_s
         inside = spots.intersection(polygon).difference(polygon.getBoundary())
         expected.append((i, inside.getNumPoints() or None))
     overlay = Overlay(layer(spark, POLYGONS | NO_SHAPE, "polygon"), "polygon")
-    assert_same_rows(overlay.aggregate_points(point_frame(spark), n=F.count("*")).collect(), expected)
+    assert_same_rows(
+        overlay.aggregate_points(point_frame(spark), n=F.count("*")).collect(), expected
+    )
 
 
 def test_overlay_pairs_lines_with_polygons(spark, any_size):
@@ -208,7 +228,10 @@ def test_nearest_site_equals_brute_force(spark, any_size):
     rng = random.Random(7)
 
     def around(lon, lat, spread, count):
-        return [(lon + rng.uniform(-spread, spread), lat + rng.uniform(-spread, spread)) for _ in range(count)]
+        return [
+            (lon + rng.uniform(-spread, spread), lat + rng.uniform(-spread, spread))
+            for _ in range(count)
+        ]
 
     # The tight cluster forces several search radii; the rest straddle the date line and a pole.
     sites = around(2.35, 48.85, 0.0004, 3000) + around(2.35, 48.85, 0.02, 10)
@@ -223,7 +246,11 @@ def test_nearest_site_equals_brute_force(spark, any_size):
         expected.append((*point, site, distance) if distance <= 1000 else (*point, None, None))
     found = with_nearest(
         frame(spark, points + unusable, "longitude double, latitude double"),
-        frame(spark, [(i, *s) for i, s in enumerate(sites + unusable)], "site bigint, longitude double, latitude double"),
+        frame(
+            spark,
+            [(i, *s) for i, s in enumerate(sites + unusable)],
+            "site bigint, longitude double, latitude double",
+        ),
         "site",
         reach_m=1000,
     )

@@ -43,7 +43,9 @@ def poll_frame(spark, rows):
 
 
 def test_every_poll_is_either_a_document_or_a_reject(spark):
-    odd = ['{"results":[1,"a",null,[2]]}', '{"results":[{"a":1,"a":2}]}', '{"results":[{"ebike":{}}]}']
+    odd = [
+        '{"results":[1,"a",null,[2]]}', '{"results":[{"a":1,"a":2}]}', '{"results":[{"ebike":{}}]}'
+    ]
     payloads = [*EMPTY, *odd, *FAILED, None]
     for feed, collector in history.HISTORIES.items():
         df = poll_frame(spark, [poll(i, feed, 0, payload) for i, payload in enumerate(payloads)])
@@ -54,15 +56,24 @@ def test_every_poll_is_either_a_document_or_a_reject(spark):
 
 
 def test_a_mistyped_value_spoils_nothing_else(spark):
-    odd = [{"stationcode": "007", "numbikesavailable": v, "ebike": 1} for v in ("5", 1.5, True, None, [1])]
+    odd = [
+        {"stationcode": "007", "numbikesavailable": v, "ebike": 1}
+        for v in ("5", 1.5, True, None, [1])
+    ]
     records = [*odd, 7, *[{"name": "ok", "numbikesavailable": 2}] * 25]
     document = snapshots.bike_snapshots(poll_frame(spark, [poll(1, "bikes", 0, records)])).first()
-    assert (document.nb_stations, document.total_velos_dispo, document.total_electriques) == (31, 50, 5)
-    assert document.snapshot == [("007", None, 0, 0)] * 5 + [(None, None, 0, 0)] + [(None, "ok", 2, 0)] * 14
+    assert (
+        document.nb_stations, document.total_velos_dispo, document.total_electriques
+    ) == (31, 50, 5)
+    assert document.snapshot == [("007", None, 0, 0)] * 5 + [(None, None, 0, 0)] + [
+        (None, "ok", 2, 0)
+    ] * 14
 
 
 def test_air_records_keep_their_types(spark):
-    records = [{"a": None, "b": {"c": [1, "2", True, 0.1]}, "unité": "µg"}, "text", "1", 1, None, [], 2**70]
+    records = [
+        {"a": None, "b": {"c": [1, "2", True, 0.1]}, "unité": "µg"}, "text", "1", 1, None, [], 2**70
+    ]
     df = poll_frame(spark, [poll(1, "air", 0, records * 2)])
     assert [json.loads(text) for text in snapshots.air_snapshots(df).first().data] == records * 2
     current = tuples(snapshots.current_air_records(df))
@@ -103,7 +114,7 @@ def test_stopping_and_late_deliveries_change_nothing(spark, tmp_path, job):
 
     assert_same_table(result.toArrow(), expected(job.__name__))
     if job is feeds.stream_monthly_prices:
-        silver = Warehouse(spark, str(output)).read("silver", "sales")
+        silver = Warehouse(spark, str(output)).read("silver", "delivered_sales")
         assert_same_table(silver.toArrow(), expected("clean_sales"))
 
 
@@ -122,7 +133,9 @@ def test_a_batch_that_crashes_is_applied_exactly_once(spark, tmp_path, monkeypat
     land(tmp_path, "feed_polls", [poll(1, "air", 3500, []), poll(2, "air", 3740, [])])
     assert tuples(run().select("nb_polls", "outage_before_s")) == [(1, None), (1, 240.0)]
     land(tmp_path, "feed_polls", [poll(3, "air", 3620, [])])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="made-up crash"
+    ):
         patch.setattr(LiveTable, "_swap_in", crash)
         run()
     assert tuples(run().select("nb_polls", "outage_before_s")) == [(3, None)]
@@ -138,11 +151,15 @@ def test_a_revised_reading_rewrites_its_own_day_only(spark, tmp_path):
         return tuples(result.select("jour", "total_passages"))
 
     first = [reading("2025-11-04T00:30:00+01:00", 9), reading("2025-11-04T08:00:00Z", 1)]
-    assert totals(poll(2, "counters", 10, first)) == [(date(2025, 11, 3), 9), (date(2025, 11, 4), 1)]
+    assert totals(poll(2, "counters", 10, first)) == [
+        (date(2025, 11, 3), 9), (date(2025, 11, 4), 1)
+    ]
     untouched = set(tmp_path.glob("out/live/*/jour=2025-11-04/*.parquet"))
 
     same_hour = "2025-11-03T23:30:00+00:00"
-    revised = poll(3, "counters", 20, [reading(same_hour, 5), reading(same_hour, 4), reading(same_hour, None)])
+    revised = poll(
+        3, "counters", 20, [reading(same_hour, 5), reading(same_hour, 4), reading(same_hour, None)]
+    )
     late = poll(9, "counters", 0, [reading(same_hour, 99)])
     assert totals(revised, late) == [(date(2025, 11, 3), 4), (date(2025, 11, 4), 1)]
     assert untouched and set(tmp_path.glob("out/live/*/jour=2025-11-04/*.parquet")) == untouched
@@ -151,14 +168,20 @@ def test_a_revised_reading_rewrites_its_own_day_only(spark, tmp_path):
 def test_missing_histories_are_reported_as_empty(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     names = ["air", "bikes", "counters"]
-    assert tuples(history.audit(warehouse)) == [(name, 0, None, None, None, None) for name in [*names, "total"]]
+    assert tuples(history.audit(warehouse)) == [
+        (name, 0, None, None, None, None) for name in [*names, "total"]
+    ]
     assert tuples(history.stored_counts(warehouse)) == [(name, 0, 0, 0) for name in names]
 
 
 def test_export_holds_whole_documents_and_lists_empty_feeds(spark, tmp_path):
     land(tmp_path, "feed_polls", [poll(i, "air", i // 2 + 0.5, [{"n": i}]) for i in range(5)])
     feeds.history_export(spark, str(tmp_path), str(tmp_path / "out"))
-    lines = [line for path in tmp_path.glob("out/exports/*/*.json") for line in path.read_text().splitlines()]
+    lines = [
+        line
+        for path in tmp_path.glob("out/exports/*/*.json")
+        for line in path.read_text().splitlines()
+    ]
     export = {entry["feed"]: entry for entry in map(json.loads, lines)}
     assert export["bikes"] == {"feed": "bikes", "nb_documents": 0, "newest": []}
     assert export["air"]["nb_documents"] == 5
@@ -171,7 +194,9 @@ def test_a_following_collector_takes_in_new_polls_and_is_searched_by_day(spark,
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     collector = history.Collector("air", snapshots.air_snapshots, cadence_s=0.2)
     land(tmp_path, "feed_polls", [poll(1, "air", 0, [])])
-    query = collector.start(RawTables(spark, str(tmp_path)).stream("feed_polls"), warehouse, follow=True)
+    query = collector.start(
+        RawTables(spark, str(tmp_path)).stream("feed_polls"), warehouse, follow=True
+    )
     try:
         query.processAllAvailable()
         land(tmp_path, "feed_polls", [poll(2, "air", 3700, []), poll(3, "air", 9000, [])])
@@ -180,6 +205,8 @@ def test_a_following_collector_takes_in_new_polls_and_is_searched_by_day(spark,
             query.processAllAvailable()
     finally:
         query.stop()
-    hour = collector.read(warehouse, since=START + timedelta(hours=1), until=START + timedelta(hours=2))
+    hour = collector.read(
+        warehouse, since=START + timedelta(hours=1), until=START + timedelta(hours=2)
+    )
     assert tuples(hour.select("poll_id")) == [(2,)]
     assert [c.cadence_s for c in history.HISTORIES.values()] == [30, 40, 35]
