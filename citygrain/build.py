@@ -11,12 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from citygrain.plans import blocks, documents, maps, scorecard
-from citygrain.plans.silver import Silver
+from citygrain.plans.silver import LAYERS, Silver
 from citygrain.runtime import run_concurrently
 from citygrain.serving import ServingTables
 from citygrain.settings import DISTRICT, PARIS, SALE_RULES, City, SaleRules
+from citygrain.sources.geojson import feature_from_columns, read_features
 from citygrain.sources.raw import RawTables
-from citygrain.sources.warehouse import DOCUMENTS, GOLD, SILVER, Warehouse
+from citygrain.sources.warehouse import DOCUMENTS, EXPORTS, GOLD, SILVER, Warehouse
 
 SCORECARD, BLOCK_PRICES = "district_scorecard", "block_prices"
 PROFILES, CATALOG = "district_profiles", "source_catalog"
@@ -71,6 +72,18 @@ def build_serving(warehouse: Warehouse) -> ServingTables:
     )
 
 
+def export_layers(silver: Silver, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Export every silver layer as GeoJSON for GIS tools, and return the features as read back."""
+
+    def export(name: str) -> DataFrame:
+        layer = silver[name]
+        feature = feature_from_columns(*layer.drop("geometry").columns)
+        warehouse.export_features(name, layer.select(feature.alias("feature")))
+        return read_features(warehouse.spark, warehouse.path(EXPORTS, name))
+
+    return run_concurrently(warehouse.spark, {name: partial(export, name) for name in LAYERS})
+
+
 def store_scorecard(silver: Silver, warehouse: Warehouse) -> DataFrame:
     """Replace the gold scorecard, its CSV export and, with the district shapes, its GeoJSON."""
     table = scorecard.district_scorecard(silver).sortWithinPartitions(DISTRICT)

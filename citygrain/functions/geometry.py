@@ -148,7 +148,8 @@ def vertices(geometry: str) -> Column:
 
 def bounding_box(geometry: str) -> Column:
     """``struct<west, south, east, north>``, with null sides for a null or empty geometry."""
-    return F.expr(let("corners", _vertices(geometry), planar.bounding_box("corners")))
+    box = planar.bounding_box("corners.x", "corners.y")
+    return F.expr(let("corners", _vertices(geometry), box))
 
 
 def lon_lat_bounds(box: str) -> dict[str, Column]:

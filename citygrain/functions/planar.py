@@ -17,10 +17,10 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def bounding_box(vertices: str) -> str:
+def bounding_box(xs: str, ys: str) -> str:
     return f"""named_struct(
-        'west', array_min({vertices}.x), 'south', array_min({vertices}.y),
-        'east', array_max({vertices}.x), 'north', array_max({vertices}.y))"""
+        'west', array_min({xs}), 'south', array_min({ys}),
+        'east', array_max({xs}), 'north', array_max({ys}))"""
 
 
 def path_edges(path: str) -> str:
@@ -108,6 +108,27 @@ def touch(a: str, b: str) -> str:
     return "(" + " AND ".join(overlaps + straddles) + ")"
 
 
+def any_touch(edges: str, few_edges: str) -> str:
+    """Whether any two edges touch. Only those within the box around ``few_edges`` are compared."""
+    xs, ys = (f"concat({few_edges}.{axis}1, {few_edges}.{axis}2)" for axis in "xy")
+    within_reach = " AND ".join(
+        (
+            spans("piece", "y", "reach.south", "reach.north"),
+            spans("piece", "x", "reach.west", "reach.east"),
+        )
+    )
+    touches = f"exists({few_edges}, other -> {touch('piece', 'other')})"
+    return let(
+        "reach", bounding_box(xs, ys), f"exists({edges}, piece -> {within_reach} AND {touches})"
+    )
+
+
+def chain_starts(edges: str) -> str:
+    """The edges that do not carry on from the edge listed before them."""
+    return f"""filter({edges}, (link, i) ->
+        i = 0 OR link.x1 != {edges}[i - 1].x2 OR link.y1 != {edges}[i - 1].y2)"""
+
+
 def covered_fraction(piece: str, edges: str) -> str:
     """Fraction of the edge ``piece`` that lies inside the rings ``edges`` or on them.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citygrain.plans import blocks, maps
 from citygrain.plans.silver import clean_tables
+from citygrain.sources.raw import RawTables
 from citygrain.sources.warehouse import Warehouse
 
 
@@ -42,7 +43,8 @@ def block_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_block_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block prices with the blanks filled from neighbouring blocks."""
-    return blocks.fill_block_prices(blocks.block_prices(clean_tables(spark, data_dir)))
+    prices = blocks.block_prices(clean_tables(spark, data_dir))
+    return blocks.fill_block_prices(prices, RawTables(spark, data_dir).table("census_blocks"))
 
 
 def block_typology(spark: SparkSession, data_dir: str, kinds: int = 5) -> DataFrame:

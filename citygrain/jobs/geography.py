@@ -10,22 +10,21 @@ from citygrain.sources.raw import RawTables
 
 def trees_per_green_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trees, remarkable trees and genera inside each green space."""
-    trees = RawTables(spark, data_dir).table("trees")
-    return greenery.trees_per_green_space(_green_spaces(spark, data_dir), trees)
+    raw = RawTables(spark, data_dir)
+    return greenery.trees_per_green_space(raw.layer("green_spaces"), raw.table("trees"))
 
 
 def lanes_through_green_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cycle lane and green space that touch or cross."""
-    lanes = _lanes(spark, data_dir)
-    return greenery.lanes_through_green_spaces(lanes, _green_spaces(spark, data_dir))
+    green_spaces = RawTables(spark, data_dir).layer("green_spaces")
+    return greenery.lanes_through_green_spaces(_lanes(spark, data_dir), green_spaces)
 
 
 def green_area_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green surface of each district, with straddling green spaces shared by overlap."""
     silver = clean_tables(spark, data_dir)
-    return greenery.green_area_by_district(
-        silver["districts"], silver.district_index(), _green_spaces(spark, data_dir)
-    )
+    shapes = green_space_shapes(RawTables(spark, data_dir).layer("green_spaces"))
+    return greenery.green_area_by_district(silver["districts"], silver.district_index(), shapes)
 
 
 def cycle_lane_length_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +48,5 @@ def nearest_transit_station(
     return mobility.nearest_transit_station(silver["sales"], silver["transit_stations"], reach_m)
 
 
-def _green_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    return green_space_shapes(RawTables(spark, data_dir).layer("green_spaces"))
-
-
 def _lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycle_lane_shapes(RawTables(spark, data_dir).layer("cycle_lanes"))

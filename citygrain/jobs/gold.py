@@ -104,6 +104,14 @@ def publish_serving_tables(
     return row_counts(published.tables, "table_name")
 
 
+def export_map_layers(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Export every cleaned layer as GeoJSON, and return the features counted in its files."""
+    exported = build.export_layers(clean_tables(spark, data_dir), Warehouse.at(spark, output_root))
+    return row_counts(exported, "dataset")
+
+
 def rebuild_all_layers(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:

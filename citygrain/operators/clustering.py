@@ -45,7 +45,10 @@ def with_clusters(df: DataFrame, features: Sequence[str], k: int, seed: int = 0)
 
 
 def _fit_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
-    vectors = points.select(array_to_vector("_point").alias("features"))
+    # Sorting makes the seeded start independent of the order in which rows happened to arrive.
+    vectors = points.sortWithinPartitions("_point").select(
+        array_to_vector("_point").alias("features")
+    )
     model = KMeans(k=k, seed=seed, maxIter=200, tol=1e-3).fit(vectors)
     return [centre.tolist() for centre in model.clusterCenters()]
 

@@ -97,10 +97,11 @@ def _partition_labeller() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 
 def spread_values(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Spread the ``value`` of each seed ``node`` over symmetric ``node``–``neighbour`` links.
+    """Spread the ``value`` of each seed ``node`` over ``node``–``neighbour`` links.
 
     At each ``step`` an unreached node takes the mean of its neighbours reached before; seeds are
-    step 0. Only the newest wave is joined, and the spread ends when it reaches nothing new.
+    step 0. Links between other nodes must be listed both ways. Only the newest wave is joined, and
+    the spread ends when it reaches nothing new.
     """
     links = checkpoint(links)
     waves = [checkpoint(seeds.select("node", "value", F.lit(0).alias("step")))]

@@ -42,23 +42,26 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], max_gap_s: int) -
 
 
 def spells(
-    events: DataFrame, key: str, time: str, event_id: str, holds: Column, max_gap_s: int
+    events: DataFrame, key: str, order: tuple[str, str, str], holds: Column, max_gap_s: int
 ) -> DataFrame:
     """Maximal runs of a key's consecutive events that satisfy ``holds``.
 
-    Events are ordered by ``time`` and ``event_id``, which together are unique within a key. A gap
+    ``order`` names an event's time, its id and its revision; only the last revision counts. A gap
     above ``max_gap_s`` also ends a run. Returns ``key``, ``first_id``, ``start``, ``end`` and
     ``nb_events``.
 
     Runs are found within short time slices first. Only those that touch an end of their slice, two
     per slice at most, are then brought together by key to be stitched.
     """
-    in_slice = Window.partitionBy(key, "_slice").orderBy(time, event_id)
+    time, event_id, _ = order
+    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
     continues = F.lag("_holds").over(in_slice) & (
         seconds_between(F.lag(time).over(in_slice), time) <= max_gap_s
     )
     pieces = (
         events.withColumns({"_slice": time_slot(time, max_gap_s * _SLICE_GAPS), "_holds": holds})
+        .withColumn("_revised", F.lead(event_id).over(in_slice).eqNullSafe(F.col(event_id)))
+        .where("NOT _revised")
         .withColumns(
             {
                 "_opens": F.lag(time).over(in_slice).isNull(),

@@ -2,7 +2,7 @@
 
 Cells are about as wide as a typical polygon. A polygon far larger than that, such as a wood among
 gardens, becomes thousands of tiles, so the rows that fall in it spread over as many join keys.
-Copies of a polygon are tiled and tested once, and crowded cells are salted.
+Copies of a polygon are parsed, tiled and tested once, and crowded cells are salted.
 
 A row can meet many tiles here, so their edges are exploded and tested in compiled code.
 """
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.functions import geometry, planar
+from citygrain.functions.numbers import total
 from citygrain.operators.columns import named
-from citygrain.operators.joins import Lookup, join_back, join_onto_spine, table_bytes
+from citygrain.operators.joins import Lookup, join_back, join_onto_spine
 from citygrain.operators.spatial import tiles
 from citygrain.runtime import checkpoint_and_measure
 
@@ -25,28 +26,34 @@ _GRID_STEP = 16
 _TRACK_MARGIN = 1e-6
 
 _EXTENT = planar.extent("_box")
+# Copies of a shape share this 128-bit fingerprint, which stands for them all in the tiles.
+_FINGERPRINT = "concat(hex(xxhash64(geom_json)), ':', hex(xxhash64(1, geom_json))) AS _polygon"
+_MEMBER_BYTES = 160
 
 
 class Overlay:
-    """A large polygon layer with a unique ``key`` and a WGS84 ``geometry``."""
+    """A large layer of polygons as GeoJSON text in ``geom_json``, with a unique numeric ``key``."""
 
-    def __init__(self, polygons: DataFrame, key: str) -> None:
+    def __init__(self, features: DataFrame, key: str) -> None:
         self.key = key
-        # Equal outlines get the same 128-bit fingerprint, which stands for them all in the tiles.
-        fingerprinted = tiles.outlines(polygons, key, geometry.edges("geometry")).selectExpr(
-            f"_polygon AS {key}",
-            "concat_ws(':', hex(xxhash64(_edges)), hex(xxhash64(1, _edges))) AS _polygon",
-            "_box",
-            "_edges",
+        shapes = features.groupBy("geom_json").agg(
+            F.count("*").alias("_copies"),
+            geometry.from_geojson("geom_json", geometry.POLYGONS).alias("geometry"),
         )
-        outlines, measured = checkpoint_and_measure(
-            fingerprinted,
-            member_bytes=table_bytes(fingerprinted.select(key, "_polygon")),
+        self._outlines, measured = checkpoint_and_measure(
+            shapes.select(
+                F.expr(_FINGERPRINT),
+                "_copies",
+                geometry.bounding_box("geometry").alias("_box"),
+                geometry.edges("geometry").alias("_edges"),
+            ),
+            members=total("_copies"),
             typical=F.expr(f"avg(log2({_EXTENT}))"),
             largest=F.expr(f"max({_EXTENT})"),
             **tiles.layer_box(),
         )
-        self._members = Lookup(outlines.select(key, "_polygon"), measured["member_bytes"])
+        members = features.selectExpr(key, _FINGERPRINT)
+        self._members = Lookup(members, measured["members"] * _MEMBER_BYTES)
         self._box = {side: measured[side] or 0.0 for side in tiles.layer_box()}
         self._cell_sizes = [2.0 ** math.ceil(measured["typical"] or 0.0)]
         while self._cell_sizes[-1] * _MAX_CELLS_ACROSS < (measured["largest"] or 0.0):
@@ -56,20 +63,16 @@ class Overlay:
             f"WHEN {_EXTENT} <= {size * _MAX_CELLS_ACROSS}D THEN {size}D"
             for size in self._cell_sizes
         )
-        distinct = outlines.drop(key).dropDuplicates(["_polygon"])
-        self._tiles = tiles.build_tiles(
-            distinct.selectExpr("*", f"CASE {fitting} END AS _tile_size")
-        )
+        sized = self._outlines.selectExpr("*", f"CASE {fitting} END AS _tile_size")
+        self._tiles = tiles.build_tiles(sized)
 
     def aggregate_points(self, points: DataFrame, **aggregates: Column) -> DataFrame:
-        """``aggregates`` over the points strictly inside each non-empty polygon; null if none is.
+        """``aggregates`` over the points strictly inside each polygon; null where there is none.
 
         The rows of ``points`` must be distinct. Count repeats into a column beforehand, which also
         makes a spot with millions of them as cheap as any other.
         """
-        located = points.where(
-            "NOT isnan(longitude + latitude) AND longitude + latitude IS NOT NULL"
-        )
+        located = points.where("abs(longitude + latitude) < double('Infinity')")
         probes = self._on_each_grid(located).selectExpr(
             "*",
             "floor(longitude / _tile_size) AS _tile_x",
@@ -85,7 +88,7 @@ class Overlay:
             .where("_inside")
         )
         per_outline = join_onto_spine(
-            self._members.table.groupBy("_polygon").agg(F.count("*").alias("_copies")),
+            self._outlines.select("_polygon", "_copies"),
             [pairs.groupBy("_polygon").agg(*named(aggregates))],
             "_polygon",
         )
@@ -97,15 +100,12 @@ class Overlay:
         touches = planar.touch("_piece", "_edge")
         crosses = planar.crosses_ray("_edge", "_piece.x1", "_piece.y1")
         # A path that touches no border meets the polygon only if it starts inside.
+        meets = f"count_if(_edge IS NOT NULL AND {touches}) > 0 OR count(*) % 2 = 1"
         pairs = (
             self._with_edges(self._tracks(lines, line_key), "_starts OR _tile_edges IS NOT NULL")
             .where(f"_edge IS NULL OR (_starts AND {crosses}) OR {touches}")
             .groupBy(line_key, "_path_no", "_polygon")
-            .agg(
-                F.expr(
-                    f"count_if(_edge IS NOT NULL AND {touches}) > 0 OR count(*) % 2 = 1 AS _meets"
-                )
-            )
+            .agg(F.expr(f"{meets} AS _meets"))
             .where("_meets")
             .select(line_key, "_polygon")
             .distinct()

@@ -13,21 +13,13 @@ the cell of a coordinate.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citygrain.functions import geometry, planar
+from citygrain.functions import planar
 from citygrain.operators.columns import compute_once
 from citygrain.operators.joins import Lookup
 
 CELL = ("_tile_size", "_tile_x", "_tile_y")
 
 
-def outlines(polygons: DataFrame, key: str, edges: Column) -> DataFrame:
-    """``_polygon``, ``_box`` and ``_edges`` of each row whose ``geometry`` is not empty."""
-    boxed = compute_once(polygons, _box=geometry.bounding_box("geometry"))
-    return boxed.where("_box.west IS NOT NULL").select(
-        F.col(key).alias("_polygon"), "_box", edges.alias("_edges")
-    )
-
-
 def layer_box() -> dict[str, Column]:
     """Aggregates that bound all the outlines of a layer."""
     return {
@@ -39,10 +31,11 @@ def layer_box() -> dict[str, Column]:
 
 
 def build_tiles(sized_outlines: DataFrame, reach: int = 1) -> Lookup:
-    """Tile outlines that carry a ``_tile_size``, with windows of ``reach`` by ``reach`` cells.
+    """Tile polygons with windows of ``reach`` by ``reach`` cells.
 
-    A tile is a ``_polygon``, the :data:`CELL` at its window's south-west corner and
-    ``_tile_edges``, which is null for a covered window.
+    An outline is a ``_polygon`` id with its ``_box``, ``_edges`` and ``_tile_size``. A tile is that
+    id, the :data:`CELL` at its window's south-west corner and ``_tile_edges``, which is null for a
+    covered window. An empty polygon gets no tiles.
     """
     south, north = "(_tile_y * _tile_size)", f"((_tile_y + {reach}) * _tile_size)"
     west, east = "(_tile_x * _tile_size)", f"((_tile_x + {reach}) * _tile_size)"

@@ -25,13 +25,14 @@ _NEGLIGIBLE = 1e-10
 # The tile's edges at the latitudes of a shape, and the test for those that enter the shape's box.
 _LEVEL_EDGES = f"filter(_tile_edges, e -> {planar.spans('e', 'y', '_box.south', '_box.north')})"
 _IS_NEARBY = f"e -> {planar.spans('e', 'x', '_box.west', '_box.east')}"
-# A shape that starts outside a zone still meets it by touching or enclosing a nearby edge.
+# A shape that starts outside a zone still meets it by enclosing or touching a nearby edge. A chain
+# of edges that it does not touch is enclosed as a whole or not at all, so one vertex decides.
 _REACHES_BORDER = planar.let(
     "pieces",
     planar.edges_of("flatten(geometry.parts)"),
-    f"""exists(nearby, border -> exists(pieces, piece -> {planar.touch("piece", "border")})
-        OR (geometry.kind IN {geometry.POLYGONS}
-            AND {planar.encloses("pieces", "border.x1", "border.y1")}))""",
+    f"""(geometry.kind IN {geometry.POLYGONS} AND exists({planar.chain_starts("nearby")},
+            border -> {planar.encloses("pieces", "border.x1", "border.y1")}))
+        OR {planar.any_touch("pieces", "nearby")}""",
 )
 
 
@@ -168,10 +169,14 @@ class ZoneIndex:
 
 def _measure_layer(zones: DataFrame, key: str) -> _Layer:
     """Pick the cell size from the number of edges, so that tiles grow only with the layer."""
-    budget = f"(sum(size(_edges)) * {TILES_PER_EDGE.of(zones.sparkSession)})"
+    budget = f"(greatest(sum(array_size(_edges)), 1) * {TILES_PER_EDGE.of(zones.sparkSession)})"
     width, height = "(_box.east - _box.west)", "(_box.north - _box.south)"
     outlines, measured = checkpoint_and_measure(
-        tiles.outlines(zones, key, geometry.oriented_edges("geometry")),
+        zones.select(
+            F.col(key).alias("_polygon"),
+            geometry.bounding_box("geometry").alias("_box"),
+            geometry.oriented_edges("geometry").alias("_edges"),
+        ),
         cell=F.expr(f"""greatest(
             sqrt(sum({width} * {height}) / {budget}), sum({width} + {height}) / {budget})"""),
         **tiles.layer_box(),

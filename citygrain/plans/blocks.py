@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citygrain.functions import geometry
 from citygrain.operators.clustering import with_clusters
 from citygrain.operators.graphs import spread_values
 from citygrain.operators.joins import join_onto_spine
@@ -62,20 +61,15 @@ def block_attractiveness(silver: Silver) -> DataFrame:
     return with_scores(counts, {"score_iau": SCORES["score_iau"]})
 
 
-def fill_block_prices(prices: DataFrame) -> DataFrame:
+def fill_block_prices(prices: DataFrame, raw_blocks: DataFrame) -> DataFrame:
     """Give blocks without sales the mean price of their neighbours, spreading outwards.
 
     ``fill_round`` is 0 for a measured price and otherwise the number of blocks to the nearest one.
-    Neighbours share a vertex. A block that no price can reach keeps nulls.
+    Neighbours share a vertex of their published rings. A block that no price can reach keeps nulls.
     """
-    blocks = checkpoint(
-        prices.select(
-            F.col(BLOCK).alias("node"),
-            F.col("prix_m2_median").alias("value"),
-            geometry.vertices("geometry").alias("corners"),
-        )
-    )
-    corners = blocks.select("node", "value", F.inline("corners"))
+    blocks = checkpoint(prices.select(BLOCK, "prix_m2_median").toDF("node", "value"))
+    outlines = raw_blocks.select(F.col(BLOCK).alias("node"), "rings").join(blocks, "node")
+    corners = outlines.select("node", "value", F.inline(F.flatten(F.array_compact("rings"))))
     # Prices only ever flow into unpriced blocks, so links between two priced ones are not made.
     links = (
         corners.where("value IS NULL")

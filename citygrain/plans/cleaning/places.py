@@ -99,9 +99,10 @@ def clean_health_workers(raw: DataFrame, districts: ZoneIndex, city: City = PARI
 
 def clean_bike_stations(features: DataFrame, city: City = PARIS) -> DataFrame:
     """Bike-share stations with one of the city's commune codes, wherever their point lies."""
-    stations = _with_properties(features, BIKE_STATION_PROPERTIES).where(
-        F.col("code_insee_commune").startswith(city.department)
-    )
+    stations = compute_once(
+        _with_properties(features, BIKE_STATION_PROPERTIES),
+        in_city=F.col("code_insee_commune").startswith(city.department),
+    ).where("in_city")
     columns = ["feature_id", *BIKE_STATION_PROPERTIES, "longitude", "latitude"]
     return _point_layer(_with_position(stations), *columns)
 

@@ -10,7 +10,7 @@ from citygrain.operators.spatial import Overlay, ZoneIndex
 from citygrain.settings import DISTRICT
 
 
-def trees_per_green_space(green_spaces: DataFrame, raw_trees: DataFrame) -> DataFrame:
+def trees_per_green_space(raw_green_spaces: DataFrame, raw_trees: DataFrame) -> DataFrame:
     """Trees, remarkable trees and genera strictly inside each green space, whatever their label."""
     spots = (
         compute_once(raw_trees, **lat_lon("geo_point_2d"))
@@ -19,21 +19,20 @@ def trees_per_green_space(green_spaces: DataFrame, raw_trees: DataFrame) -> Data
             F.count("*").alias("trees"), F.count_if(F.col("remarquable") == "OUI").alias("notable")
         )
     )
-    counts = Overlay(green_spaces, "feature_id").aggregate_points(
+    counts = Overlay(raw_green_spaces, "feature_id").aggregate_points(
         spots,
         nb_arbres=F.sum("trees"),
         nb_remarquables=F.sum("notable"),
         nb_genres=F.count_distinct("genre"),
     )
-    return join_onto_spine(green_spaces.select("feature_id"), [counts], "feature_id").fillna(0)
+    return counts.fillna(0)
 
 
-def lanes_through_green_spaces(lanes: DataFrame, green_spaces: DataFrame) -> DataFrame:
+def lanes_through_green_spaces(lanes: DataFrame, raw_green_spaces: DataFrame) -> DataFrame:
     """Every cycle lane and green space that touch or cross, once per pair."""
-    overlay = Overlay(
-        green_spaces.withColumnRenamed("feature_id", "green_space_id"), "green_space_id"
-    )
-    return overlay.pairs_with_lines(lanes.withColumnRenamed("feature_id", "lane_id"), "lane_id")
+    lines = lanes.withColumnRenamed("feature_id", "lane_id")
+    pairs = Overlay(raw_green_spaces, "feature_id").pairs_with_lines(lines, "lane_id")
+    return pairs.toDF("lane_id", "green_space_id")
 
 
 def green_area_by_district(

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citygrain.functions.numbers import total
+from citygrain.functions.numbers import round_scaled, total
 from citygrain.operators.joins import join_back
 from citygrain.operators.regression import fit_fixed_effects
 from citygrain.settings import DISTRICT, HOUSE, SALE_RULES, SaleRules
@@ -72,7 +72,7 @@ def estimate_sale_prices(sales: DataFrame, rules: SaleRules = SALE_RULES) -> Dat
     )
     estimate = F.exp(F.col("expected") + F.col("place_effect"))
     bounded = F.least(F.greatest(estimate, F.lit(rules.min_price_m2)), F.lit(rules.max_price_m2))
-    return estimated.select(*returned, bounded.alias("prix_m2_estime"))
+    return estimated.select(*returned, round_scaled(bounded, 2).alias("prix_m2_estime"))
 
 
 def _with_features(sales: DataFrame) -> DataFrame:

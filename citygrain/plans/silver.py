@@ -12,15 +12,9 @@ from citygrain.settings import BLOCK, DISTRICT, PARIS, SALE_RULES, City, SaleRul
 from citygrain.sources.raw import RawTables
 from citygrain.sources.warehouse import SILVER, Warehouse
 
-DATASETS = (
-    "sales",
-    "rents",
-    "social_housing",
-    "income",
-    "crime",
-    "noise",
-    "air_quality",
-    "trees",
+TABLES = ("sales", "rents", "social_housing", "income", "crime", "noise", "air_quality", "trees")
+# The datasets that have a geometry column.
+LAYERS = (
     "bike_stations",
     "districts",
     "blocks",
@@ -32,6 +26,7 @@ DATASETS = (
     "health_workers",
     "cycle_lanes",
 )
+DATASETS = (*TABLES, *LAYERS)
 
 
 class Silver:

@@ -25,7 +25,7 @@ from citygrain.streaming.snapshots import STATION_COUNTS, record_position, stati
 MAX_GAP_S = 120
 DAILY_TOTALS = "counter_daily_totals"
 
-_ARRIVAL_ORDER = ("polled_at", "poll_id", "record_no")
+_RECORD_ORDER = ("polled_at", "poll_id", "record_no")
 _STATE_COUNTS = ("velos_dispo", "places_dispo", "capacite")
 
 
@@ -36,13 +36,13 @@ def station_state(polls: DataFrame, warehouse: Warehouse, buckets: int = 8) -> L
         fields = (STATION_COUNTS[name] for name in _STATE_COUNTS)
         return (
             _records(batch, BIKES, "stationcode", "name", *fields)
-            .select(*station_columns(*_STATE_COUNTS), *_ARRIVAL_ORDER)
+            .select(*station_columns(*_STATE_COUNTS), *_RECORD_ORDER)
             .where(F.col("id").isNotNull())
             .withColumn("bucket", F.pmod(F.hash("id"), F.lit(buckets)))
         )
 
     def combine(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["bucket", "id"], _ARRIVAL_ORDER)
+        return latest_per_key(rows, ["bucket", "id"], _RECORD_ORDER)
 
     return LiveTable(warehouse, "station_state", polls, changes, combine, "bucket")
 
@@ -94,13 +94,13 @@ def counter_readings(polls: DataFrame, warehouse: Warehouse) -> LiveTable:
                 "record.id_compteur",
                 "read_at",
                 "record.comptage_horaire",
-                *_ARRIVAL_ORDER,
+                *_RECORD_ORDER,
             )
             .dropna()
         )
 
     def combine(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["jour", "id_compteur", "read_at"], _ARRIVAL_ORDER)
+        return latest_per_key(rows, ["jour", "id_compteur", "read_at"], _RECORD_ORDER)
 
     def daily_totals(readings: DataFrame) -> DataFrame:
         return readings.groupBy("id_compteur", "jour").agg(
@@ -143,15 +143,12 @@ def station_empty_spells(polls: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFr
     readings = (
         _records(polls, BIKES, "stationcode", "numbikesavailable")
         .select(
-            F.col("record.stationcode").alias("id"), "record.numbikesavailable", *_ARRIVAL_ORDER
+            F.col("record.stationcode").alias("id"), "record.numbikesavailable", *_RECORD_ORDER
         )
         .dropna()
-        .groupBy("id", "polled_at", "poll_id")
-        .agg(F.max_by("numbikesavailable", "record_no").alias("bikes"))
-    )
-    return spells(readings, "id", "polled_at", "poll_id", F.col("bikes") == 0, max_gap_s).toDF(
-        "id", "first_poll_id", "spell_start", "spell_end", "nb_readings"
     )
+    found = spells(readings, "id", _RECORD_ORDER, F.col("numbikesavailable") == 0, max_gap_s)
+    return found.toDF("id", "first_poll_id", "spell_start", "spell_end", "nb_readings")
 
 
 def _records(polls: DataFrame, feed: str, *fields: str) -> DataFrame:

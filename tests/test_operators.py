@@ -239,7 +239,9 @@ def event_frame(spark, events):
 
 def test_spells_are_stitched_across_time_slices(spark):
     events = random_events()
-    found = spells(event_frame(spark, events), "k", "t", "i", F.col("flag"), 120)
+    final = event_frame(spark, events).withColumn("revision", F.lit(2))
+    drafts = final.where("i % 7 = 0").withColumns({"flag": ~F.col("flag"), "revision": F.lit(1)})
+    found = spells(final.union(drafts), "k", ("t", "i", "revision"), F.col("flag"), 120)
     assert_same_rows(found.collect(), brute_force_runs(events))
 
 

@@ -97,11 +97,13 @@ POLYGONS = dict(enumerate(random_polygons(random.Random(6), 60)))
 NO_SHAPE = {-1: None, -2: {"type": "Polygon", "coordinates": []}}
 
 
-def layer(spark, shapes, key="id"):
+def features(spark, shapes, key="id"):
     rows = [(i, value and json.dumps(value)) for i, value in shapes.items()]
-    return frame(spark, rows, f"{key} bigint, text string").select(
-        key, from_geojson("text").alias("geometry")
-    )
+    return frame(spark, rows, f"{key} bigint, geom_json string")
+
+
+def layer(spark, shapes, key="id"):
+    return features(spark, shapes, key).select(key, from_geojson("geom_json").alias("geometry"))
 
 
 def point_frame(spark):
@@ -163,7 +165,7 @@ def test_a_layer_without_shapes_matches_nothing(spark):
     index = ZoneIndex(layer(spark, NO_SHAPE, "zone"), "zone")
     assert index.tag_points(point_frame(spark), "inner").isEmpty()
     assert tuples(index.tag_shapes(layer(spark, {7: LINES[0]})).select("id", "zone")) == [(7, None)]
-    assert Overlay(layer(spark, NO_SHAPE), "id").pairs_with_lines(
+    assert Overlay(features(spark, NO_SHAPE), "id").pairs_with_lines(
         layer(spark, LINES, "line"), "line"
     ).isEmpty()
 
@@ -207,19 +209,19 @@ def test_touching_a_zone_gives_it_no_share(spark, index):
 
 def test_overlay_counts_points_in_overlapping_and_repeated_polygons(spark, any_size):
     spots = jts(spark, {"type": "MultiPoint", "coordinates": degrees(list(POINTS.values()))})
-    expected = []
+    expected = [(i, None) for i in NO_SHAPE]
     for i, value in POLYGONS.items():
         polygon = jts(spark, value)
         inside = spots.intersection(polygon).difference(polygon.getBoundary())
         expected.append((i, inside.getNumPoints() or None))
-    overlay = Overlay(layer(spark, POLYGONS | NO_SHAPE, "polygon"), "polygon")
+    overlay = Overlay(features(spark, POLYGONS | NO_SHAPE, "polygon"), "polygon")
     assert_same_rows(
         overlay.aggregate_points(point_frame(spark), n=F.count("*")).collect(), expected
     )
 
 
 def test_overlay_pairs_lines_with_polygons(spark, any_size):
-    overlay = Overlay(layer(spark, POLYGONS | NO_SHAPE, "polygon"), "polygon")
+    overlay = Overlay(features(spark, POLYGONS | NO_SHAPE, "polygon"), "polygon")
     pairs = overlay.pairs_with_lines(layer(spark, LINES | NO_SHAPE), "id")
     assert_same_rows(pairs.collect(), related(spark, LINES, POLYGONS, "intersects"))
 
