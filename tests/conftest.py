@@ -29,6 +29,10 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries finish sooner without the optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             # No result may depend on the session time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -6,6 +6,7 @@ import struct
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 from typing import Any
 
@@ -143,12 +144,13 @@ def jts(spark: SparkSession, shape: dict) -> Any:
             return f"{nested[0]!r} {nested[1]!r}"
         return f"({', '.join(map(text, nested))})"
 
-    reader = getattr(spark._jvm, "org.locationtech.jts.io.WKTReader")()
-    return reader.read(
-        shape["type"].upper() + text(
-            [shape["coordinates"]] if shape["type"] == "Point" else shape["coordinates"]
-        )
-    )
+    nested = [shape["coordinates"]] if shape["type"] == "Point" else shape["coordinates"]
+    return _wkt_reader(spark).read(shape["type"].upper() + text(nested))
+
+
+@cache
+def _wkt_reader(spark: SparkSession) -> Any:
+    return spark._jvm.org.locationtech.jts.io.WKTReader()
 
 
 def write_shapefile(

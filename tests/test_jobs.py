@@ -1,5 +1,7 @@
 """Every job that SQL can state, compared with its statement on the sample data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from citygrain.cli import all_jobs
@@ -7,10 +9,24 @@ from citygrain.jobs import sql
 from tests.support import assert_same_table, data_dir, duck, physical_plan
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected jobs, started a few at a time since one small job cannot fill the cores."""
+
+    def run(name):
+        result = all_jobs()[name](spark, data_dir("sf0.01"))
+        return physical_plan(result), result.toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in all_jobs() if sql.has_statement(name)])
-def test_job_equals_its_statement(spark, name):
-    folder = data_dir("sf0.01")
-    result = all_jobs()[name](spark, folder)
-    plan = physical_plan(result)
+def test_job_equals_its_statement(runs, name):
+    expected = duck(data_dir("sf0.01")).sql(sql.statement(name)).to_arrow_table()
+    plan, rows = runs[name].result()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    assert_same_table(result.toArrow(), duck(folder).sql(sql.statement(name)).to_arrow_table())
+    assert_same_table(rows, expected)
