@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from citygrain import build
+from citygrain.errors import DuplicateKeyError, SourceError
 from citygrain.ingest import ingest
 from citygrain.jobs import blocks, districts, feeds, geography, gold, market, quality, silver
 from citygrain.operators.profiling import row_counts
@@ -37,12 +38,21 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "jobs":
         for name, job in all_jobs().items():
             print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
         return
-    result = args.action(spark or get_session(), args)
+    if args.command == "run":
+        try:
+            inspect.signature(all_jobs()[args.job]).bind(spark, args.data, **_job_options(args))
+        except TypeError as error:
+            parser.error(f"{args.job}: {error}")
+    try:
+        result = args.action(spark or get_session(), args)
+    except (SourceError, DuplicateKeyError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -140,8 +150,11 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run one job on the raw tables"""
-    output = {"output_root": args.output} if args.output else {}
-    return all_jobs()[args.job](spark, args.data, **output, **dict(args.set))
+    return all_jobs()[args.job](spark, args.data, **_job_options(args))
+
+
+def _job_options(args: argparse.Namespace) -> dict[str, Any]:
+    return dict(args.set) | ({"output_root": args.output} if args.output else {})
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

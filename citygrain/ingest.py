@@ -98,10 +98,10 @@ HEADERS = {
 
 
 def ingest(downloads: str, raw: RawTables, tables: Iterable[str] = BATCH_TABLES) -> None:
-    """Replace the given raw tables with the contents of their sources' folders."""
+    """Create the given raw tables from their sources' folders. One that exists is an error."""
 
     def land(table: str) -> None:
-        read_source(raw.spark, downloads, table).write.mode("overwrite").parquet(raw.path(table))
+        read_source(raw.spark, downloads, table).write.parquet(raw.path(table))
 
     run_concurrently(raw.spark, {table: partial(land, table) for table in tables})
 

@@ -31,6 +31,7 @@ def funnel(df: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
         alive = alive & test
         counts.append(F.count_if(alive))
     place = F.col("place")
+    before = F.coalesce(F.get("counts", place - 1), "nb_rows")
     return (
         df.agg(F.array(*counts).alias("counts"))
         .select("counts", F.posexplode("counts").alias("place", "nb_rows"))
@@ -38,8 +39,6 @@ def funnel(df: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
             (place + 1).alias("stage_no"),
             F.lit(["raw", *stages])[place].alias("stage"),
             "nb_rows",
-            (
-                F.col("counts")[F.greatest(place - 1, F.lit(0))] - F.col("nb_rows")
-            ).alias("nb_dropped"),
+            (before - F.col("nb_rows")).alias("nb_dropped"),
         )
     )

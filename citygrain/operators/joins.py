@@ -21,7 +21,7 @@ ROWS_PER_SALT = Limit("spark.citygrain.rowsPerSalt", 10_000)
 
 # A key is hot when it holds more than one row in this many. There cannot be more hot keys than
 # that, which is what makes a table of them safe to broadcast.
-_HOT_KEY_SHARE = 50_000
+_MAX_HOT_KEYS = 50_000
 
 
 def join_onto_spine(spine: DataFrame, tables: Sequence[DataFrame], key: str) -> DataFrame:
@@ -101,7 +101,7 @@ class Lookup:
         table, keys = self.table, list(keys)
         if not self.is_small:
             rows, measured = checkpoint_and_measure(rows, rows=F.count("*"))
-            per_salt = max(ROWS_PER_SALT.of(rows.sparkSession), measured["rows"] // _HOT_KEY_SHARE)
+            per_salt = max(ROWS_PER_SALT.of(rows.sparkSession), measured["rows"] // _MAX_HOT_KEYS)
             counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
             hot = F.broadcast(counts.where("_salts > 1"))
             salts = F.coalesce("_salts", F.lit(1))
@@ -117,23 +117,25 @@ class Lookup:
         joined = rows.join(partners, F.expr(" AND ".join([*same, f"({condition})"])), how)
         return joined.drop("_salt", "_salts", *aliases.values())
 
+    def attach(self, rows: DataFrame, keys: Sequence[str], share: Column) -> DataFrame:
+        """Left-join a table with one row per key, which knows each key's ``share`` of ``rows``.
 
-def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
-    """Left-join a one-row-per-key summary onto the rows it was computed from.
+        Of a table too large to broadcast only the hot keys are broadcast, and their rows never
+        enter the shuffle that serves the rest. Null keys match.
+        """
+        if self.is_small:
+            return join_null_safe(rows, self.hinted, keys, "left")
+        hot = F.broadcast(self.table.where(share > 1 / _MAX_HOT_KEYS))
+        ordinary_rows = join_null_safe(rows, hot, keys, "left_anti")
+        return join_null_safe(rows, hot, keys, "inner").unionByName(
+            join_null_safe(ordinary_rows, self.hinted, keys, "left")
+        )
 
-    ``per_key[weight]`` says how many rows have each key. A summary that measures small enough is
-    broadcast. Of a larger one only the hot keys are, and their rows never enter the shuffle that
-    serves the rest.
-    """
+
+def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """Left-join a summary onto the rows it was computed from; ``weight`` counts a key's rows."""
     per_key, measured = checkpoint_and_measure(
         per_key, size=table_bytes(per_key), rows=total(weight)
     )
-    summary = Lookup(per_key, measured["size"])
-    if summary.is_small:
-        return join_null_safe(rows, summary.hinted, keys, "left")
-
-    hot = F.broadcast(per_key.where(F.col(weight) > measured["rows"] / _HOT_KEY_SHARE))
-    ordinary_rows = join_null_safe(rows, hot, keys, "left_anti")
-    return join_null_safe(rows, hot, keys, "inner").unionByName(
-        join_null_safe(ordinary_rows, summary.hinted, keys, "left")
-    )
+    share = F.try_divide(weight, F.lit(measured["rows"]))
+    return Lookup(per_key, measured["size"]).attach(rows, keys, share)

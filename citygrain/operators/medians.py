@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citygrain.functions.numbers import nan_to_null
 from citygrain.operators.columns import named, union_all
-from citygrain.operators.joins import Lookup, join_null_safe, table_bytes
+from citygrain.operators.joins import Lookup, table_bytes
 from citygrain.runtime import Limit, checkpoint, checkpoint_and_measure, input_bytes
 
 # Largest stored input on which one task may hold a whole group to take its median.
@@ -66,39 +66,37 @@ def _select_medians(
     """Rows per group, exactly one of which has its ``_median``; the first pass adds ``others``."""
     buckets = MEDIAN_BUCKETS.of(observations.sparkSession)
     log_bucket = F.expr(f"floor(sign(_value) * log1p(abs(_value)) * {_BUCKETS_PER_LOG_UNIT})")
-    size = F.sum("_count").over(Window.partitionBy(*groups))
-    histogram = _histogram(observations, groups, log_bucket, others).withColumns(
-        {"_rank": F.shiftright(size + 1, 1), "_even": size % 2 == 0}
+    histogram = _histogram(observations, groups, log_bucket, others).selectExpr(
+        "*", "(_size + 1) DIV 2 AS _rank", "_size % 2 = 0 AS _even"
     )
     finer_bucket = F.expr(
         f"IF(_count <= {buckets}, _value, floor((_value - _low) / (_high - _low) * {buckets}))"
     )
+    wanted = {"_rank": F.first("_rank"), "_even": F.first("_even")}
     passes = []
     while True:
         middle = _middle_bucket(histogram, groups)
         middle, measured = checkpoint_and_measure(
             middle,
             size=table_bytes(middle),
+            rows=F.sum("_size"),
             widest=F.expr("max(IF(_median IS NULL, _count, NULL))"),
         )
         passes.append(middle)
         if measured["widest"] is None:
             return union_all(passes)
 
-        undecided = middle.where("_median IS NULL").select(
-            *groups, "_rank", "_even", "_count", "_low", "_high"
-        )
-        observations = join_null_safe(
-            observations.select(*groups, "_value"),
-            Lookup(undecided, measured["size"]).hinted,
+        brackets = Lookup(middle.drop(*others), measured["size"])
+        observations = brackets.attach(
+            observations.where(f"_measure != {_WHOLE_ROW}").select(*groups, "_value"),
             groups,
-            "inner",
-        ).where("_value >= _low AND _value <= _high")
+            share=F.col("_size") / measured["rows"],
+        ).where("_median IS NULL AND _value >= _low AND _value <= _high")
         # Once every bucket is split by value the next pass decides all groups, and can stay lazy.
         last_pass = measured["widest"] <= buckets
         if not last_pass:
             observations = checkpoint(observations)
-        histogram = _histogram(observations, [*groups, "_rank", "_even"], finer_bucket, {})
+        histogram = _histogram(observations, groups, finer_bucket, wanted)
         if last_pass:
             return union_all([*passes, _middle_bucket(histogram, groups)])
 
@@ -106,11 +104,16 @@ def _select_medians(
 def _histogram(
     observations: DataFrame, groups: list[str], bucket: Column, others: Mapping[str, Column]
 ) -> DataFrame:
-    return observations.groupBy(*groups, bucket.alias("_bucket")).agg(
-        F.count("*").alias("_count"),
-        F.min("_value").alias("_low"),
-        F.max("_value").alias("_high"),
-        *named(others),
+    """Each bucket's ``_count``, ``_low`` and ``_high`` value, and the ``_size`` of its group."""
+    return (
+        observations.groupBy(*groups, bucket.alias("_bucket"))
+        .agg(
+            F.count("*").alias("_count"),
+            F.min("_value").alias("_low"),
+            F.max("_value").alias("_high"),
+            *named(others),
+        )
+        .withColumn("_size", F.sum("_count").over(Window.partitionBy(*groups)))
     )
 
 

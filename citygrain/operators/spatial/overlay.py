@@ -140,9 +140,8 @@ class Overlay:
             return f"coalesce(_piece.x1 + {run}, {if_level})"
 
         box = {side: f"{value}D" for side, value in self._box.items()}
-        pieces = lines.selectExpr(
-            line_key, "posexplode(flatten(geometry.parts)) AS (_path_no, _path)"
-        ).selectExpr(
+        paths = F.posexplode(F.flatten("geometry.parts")).alias("_path_no", "_path")
+        pieces = lines.select(line_key, paths).selectExpr(
             line_key, "_path_no", f"posexplode({planar.path_edges('_path')}) AS (_piece_no, _piece)"
         )
         starts = """_piece_no = 0

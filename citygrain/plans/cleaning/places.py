@@ -142,15 +142,14 @@ def clean_cycle_lanes(features: DataFrame, districts: ZoneIndex) -> DataFrame:
 def describe_features(features: DataFrame) -> DataFrame:
     """Raw features of any layer with their number of filled properties, type, size and bounds."""
     filled = F.array_compact(F.map_values(F.from_json("props_json", "map<string, string>")))
+    kind = F.coalesce("geometry.kind", F.get_json_object("geom_json", "$.type"))
     return (
         features.withColumn("geometry", geometry.from_geojson("geom_json"))
         .select(
             "feature_id",
             "layer",
             F.coalesce(F.array_size(filled), F.lit(0)).alias("nb_properties"),
-            F.coalesce(
-                "geometry.kind", F.get_json_object("geom_json", "$.type")
-            ).alias("geom_type"),
+            kind.alias("geom_type"),
             F.coalesce(F.array_size(geometry.vertices("geometry")), F.lit(0)).alias("nb_vertices"),
             geometry.bounding_box("geometry").alias("box"),
         )

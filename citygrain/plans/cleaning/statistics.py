@@ -38,6 +38,7 @@ CITY_EXPOSURE = {
     "Nbre Parisiens soumis à dépassement VR NO2": "no2_parisiens_depasse_vr",
 }
 DISTRICT_EXPOSURE_MARKS = ("ardt soumis", "NO2")
+_AIR_KEYS = ("line_no", "annee")
 
 
 def clean_income(file: LandedFile, city: City = PARIS) -> DataFrame:
@@ -104,15 +105,11 @@ def clean_air_quality(file: LandedFile) -> DataFrame:
         for header, field in file.fields(partial(matches, all_of=DISTRICT_EXPOSURE_MARKS))
     ]
     exposures += [(name, file.field(header)) for header, name in CITY_EXPOSURE.items()]
-    return file.rows.select(
-        "line_no",
-        parse_integer(file.field(YEAR_HEADER)).alias("annee"),
-        *labelled(
-            ((name, parse_decimal(field)) for name, field in exposures), ["line_no", "annee"]
-        ),
-    ).where(F.col("annee").isNotNull())
+    counts = ((name, parse_decimal(field)) for name, field in exposures)
+    lines = file.rows.withColumn("annee", parse_integer(file.field(YEAR_HEADER)))
+    return lines.dropna(subset="annee").select(*_AIR_KEYS, *labelled(counts, reserved=_AIR_KEYS))
 
 
 def air_quality_cells(air_quality: DataFrame) -> DataFrame:
     """Every cell of the wide air quality table."""
-    return unpivot_labelled(air_quality, ["line_no", "annee"], "colonne", "valeur")
+    return unpivot_labelled(air_quality, _AIR_KEYS, "colonne", "valeur")

@@ -53,9 +53,8 @@ def describe_raw_blocks(raw: DataFrame) -> DataFrame:
 
 
 def _with_polygons(raw: DataFrame) -> DataFrame:
-    return raw.withColumn(
-        "geometry", geometry.from_rings("rings", geometry.LAMBERT_93)
-    ).drop("rings")
+    polygons = geometry.from_rings("rings", geometry.LAMBERT_93)
+    return raw.withColumn("geometry", polygons).drop("rings")
 
 
 def _with_ring_counts(blocks: DataFrame) -> DataFrame:

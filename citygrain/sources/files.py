@@ -1,8 +1,9 @@
-"""File checks through Hadoop, so that they work on every store that Spark can read."""
+"""Paths and completion markers, on every store that Spark can read."""
 
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -14,6 +15,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a whole Parquet table and mark it complete, whatever the session's defaults are."""
+    options = {
+        "partitionOverwriteMode": "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    }
+    df.write.options(**options).parquet(path, "overwrite", partitionBy=list(partition_by) or None)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a batch write to ``path`` ran to its end, or a stream keeps a commit log there."""
     return any(exists(spark, join_path(path, mark)) for mark in ("_SUCCESS", "_spark_metadata"))

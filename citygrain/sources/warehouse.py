@@ -9,7 +9,7 @@ from citygrain.errors import SourceError
 from citygrain.runtime import scratch_folder
 from citygrain.sources.delimited import write_csv
 from citygrain.sources.documents import read_documents, write_documents
-from citygrain.sources.files import is_complete, join_path
+from citygrain.sources.files import is_complete, join_path, replace_table
 from citygrain.sources.geojson import write_feature_collections
 
 SILVER, GOLD, DOCUMENTS, SERVING, EXPORTS = "silver", "gold", "documents", "serving", "exports"
@@ -38,7 +38,7 @@ class Warehouse:
 
     def write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it as stored."""
-        df.write.mode("overwrite").parquet(self.path(layer, name))
+        replace_table(df, self.path(layer, name))
         return self.spark.read.schema(df.schema).parquet(self.path(layer, name))
 
     def write_for_lookup(
@@ -49,8 +49,7 @@ class Warehouse:
         Rebalancing gives a small partition one file and splits a hot one over many tasks.
         """
         path = self.path(layer, name)
-        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        replace_table(df.hint("rebalance", *partition_by), path, partition_by)
         stored = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
         # Without rows there is no partition, and no file to remember the columns.
         return self.write(layer, name, df.limit(0)) if stored.isEmpty() else stored

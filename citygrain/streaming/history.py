@@ -5,11 +5,11 @@ appear exactly once across stops and lost executors. Files are laid out by UTC d
 """
 
 from collections.abc import Callable, Iterable
-from contextlib import nullcontext, suppress
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -80,9 +80,8 @@ def collect(
     follow: bool = False,
 ) -> None:
     """Run collectors side by side until they have caught up or, with ``follow``, until Ctrl-C."""
-    started = [collector.start(polls, warehouse, follow) for collector in collectors]
-    with suppress(KeyboardInterrupt) if follow else nullcontext():
-        queries.await_all(started)
+    with queries.stop_on_signal() if follow else nullcontext() as stop:
+        queries.await_all([each.start(polls, warehouse, follow) for each in collectors], stop)
 
 
 def stored_counts(warehouse: Warehouse) -> DataFrame:
@@ -101,15 +100,14 @@ def stored_counts(warehouse: Warehouse) -> DataFrame:
 
 def audit(warehouse: Warehouse) -> DataFrame:
     """Per feed, empty ones included: size, time span and latest totals; then a ``total`` row."""
+    newest_last = F.struct("polled_at", "poll_id", "nb_records", "total_velos_dispo")
     per_feed = (
         union_all([_documents(warehouse), _every_feed(warehouse)])
         .groupBy("feed")
         .agg(
             F.count("poll_id").alias("nb_documents"),
             F.min("polled_at").alias("first_at"),
-            F.max(
-                F.struct("polled_at", "poll_id", "nb_records", "total_velos_dispo")
-            ).alias("last"),
+            F.max(newest_last).alias("last"),
         )
     )
     details = {
@@ -131,35 +129,24 @@ def audit(warehouse: Warehouse) -> DataFrame:
 
 def digest(warehouse: Warehouse, newest: int = 3) -> DataFrame:
     """Per feed, empty ones included: its size and its ``newest`` whole documents, newest first."""
-    feeds = []
-    for feed, collector in HISTORIES.items():
-        history = collector.read(warehouse)
-        latest = history.orderBy(F.desc("polled_at"), F.desc("poll_id")).limit(newest)
-        document = F.struct("*").withField("polled_at", utc_iso("polled_at"))
-        feeds.append(
-            latest.select(
-                F.lit(feed).alias("feed"),
-                "polled_at",
-                "poll_id",
-                F.col(collector.record_count).alias("nb_records"),
-                to_variant(document).alias("document"),
-            )
-        )
     order = [F.desc("polled_at"), F.desc("poll_id")]
-    entries = rank_within(union_all(feeds), "feed", order, name="recency").select(
+    document = to_variant(F.struct("*").withField("polled_at", utc_iso("polled_at")))
+    latest = union_all(
+        collector.read(warehouse)
+        .orderBy(*order)
+        .limit(newest)
+        .select(*_summary_columns(collector), document.alias("document"))
+        for collector in HISTORIES.values()
+    )
+    entries = rank_within(latest, "feed", order, name="recency").select(
         "feed", F.struct("recency", "nb_records", "document").alias("entry")
     )
+    counted = _documents(warehouse).select("feed", "poll_id")
+    by_recency = F.array_sort(F.collect_list("entry"), lambda a, b: a["recency"] - b["recency"])
     return (
-        union_all(
-            [_documents(warehouse).select("feed", "poll_id"), entries, _every_feed(warehouse)]
-        )
+        union_all([counted, entries, _every_feed(warehouse)])
         .groupBy("feed")
-        .agg(
-            F.count("poll_id").alias("nb_documents"),
-            F.array_sort(
-                F.collect_list("entry"), lambda a, b: a.recency - b.recency
-            ).alias("newest"),
-        )
+        .agg(F.count("poll_id").alias("nb_documents"), by_recency.alias("newest"))
     )
 
 
@@ -175,11 +162,17 @@ def digest_entries(digests: DataFrame) -> DataFrame:
     )
 
 
+def _summary_columns(collector: Collector) -> list[Column | str]:
+    records = F.col(collector.record_count).alias("nb_records")
+    return [F.lit(collector.name).alias("feed"), "polled_at", "poll_id", records]
+
+
 def _documents(warehouse: Warehouse) -> DataFrame:
+    """The documents of all histories, without their records."""
     return union_all(
-        collector.read(warehouse)
-        .drop("snapshot", "data")
-        .withColumns({"feed": F.lit(feed), "nb_records": F.col(collector.record_count)})
+        collector.read(warehouse).select(
+            *_summary_columns(collector), *(["total_velos_dispo"] if feed == BIKES else [])
+        )
         for feed, collector in HISTORIES.items()
     )
 

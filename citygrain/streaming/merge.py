@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citygrain.operators.columns import empty_frame
 from citygrain.runtime import checkpoint_and_measure
-from citygrain.sources.files import exists, is_complete, join_path
+from citygrain.sources.files import exists, is_complete, join_path, replace_table
 from citygrain.sources.warehouse import CHECKPOINTS, LIVE, Warehouse
 from citygrain.streaming import queries
 
@@ -67,10 +67,8 @@ class LiveTable:
         if not (is_complete(spark, staging) and exists(spark, f"{staging}/batch={batch_id}")):
             if exists(spark, path):
                 rows = self._with_touched_partitions(rows, path)
-            writer = self.combine(rows).withColumn(
-                "batch", F.lit(batch_id)
-            ).write.partitionBy("batch")
-            writer.option("partitionOverwriteMode", "static").parquet(staging, mode="overwrite")
+            merged = self.combine(rows).withColumn("batch", F.lit(batch_id))
+            replace_table(merged, staging, partition_by=["batch"])
 
         staged = _read_like(self.combine(rows), staging)
         self._swap_in(staged, self.name)

@@ -1,6 +1,9 @@
 """Start and await streaming queries."""
 
-from collections.abc import Sequence
+import signal
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -21,12 +24,30 @@ def start(
     return writer.trigger(processingTime=f"{every_s} seconds").start()
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until every query has ended. On a failure or an interrupt, stop the others first."""
+def await_all(queries: Sequence[StreamingQuery], stop: threading.Event | None = None) -> None:
+    """Wait until every query has ended, one has failed or ``stop`` is set; leave none running."""
     try:
         running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while running and not (stop and stop.is_set()):
+            running = [query for query in running if not query.awaitTermination(0.25)]
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def stop_on_signal() -> Iterator[threading.Event]:
+    """An event that Ctrl-C or a termination request sets. Use it on the main thread.
+
+    PySpark's own handler calls into the JVM, which breaks the call that is waiting for a query.
+    """
+    stop = threading.Event()
+    previous = {
+        number: signal.signal(number, lambda *_: stop.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        yield stop
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)

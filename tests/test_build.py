@@ -338,3 +338,14 @@ def test_command_line_lists_runs_asks_and_collects(spark, source, root, tmp_path
         "counts", "collect", "--responses", str(tmp_path / "responses"), "--output", str(tmp_path)
     )
     assert tuples(counts) == [("air", 1, 1, 2), ("bikes", 0, 0, 0), ("counters", 0, 0, 0)]
+
+
+def test_command_line_explains_mistakes(spark, tmp_path, capsys):
+    folders = ["--data", str(tmp_path), "--output", str(tmp_path)]
+    for argv, message in (
+        (["run", "price_trend", *folders], "output_root"),
+        (["build", *folders, "--stages", "gold"], "missing or half-written"),
+    ):
+        with pytest.raises(SystemExit):
+            main(argv, spark)
+        assert message in capsys.readouterr().err

@@ -1,6 +1,9 @@
 """Feed jobs on small polls. All payloads here, the broken ones included, are made up."""
 
 import json
+import os
+import signal
+import threading
 import time
 from datetime import UTC, date, datetime, timedelta
 
@@ -210,3 +213,23 @@ def test_a_following_collector_takes_in_new_polls_and_is_searched_by_day(spark,
     )
     assert tuples(hour.select("poll_id")) == [(2,)]
     assert [c.cadence_s for c in history.HISTORIES.values()] == [30, 40, 35]
+
+
+def test_interrupted_collectors_stop_and_report_their_counts(spark, tmp_path):
+    def interrupt_after_first_batches():
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline and not finished.wait(0.1):
+            if len(list(tmp_path.glob("out/checkpoints/*/commits/0"))) == len(history.COLLECTORS):
+                break
+        if not finished.is_set():
+            os.kill(os.getpid(), signal.SIGINT)
+
+    land(tmp_path, "feed_polls", [poll(1, "air", 0, [{}]), poll(2, "bikes", 0, None)])
+    finished = threading.Event()
+    threading.Thread(target=interrupt_after_first_batches).start()
+    try:
+        counts = feeds.collect_all_feeds(spark, str(tmp_path), str(tmp_path / "out"), follow=True)
+    finally:
+        finished.set()
+    assert tuples(counts) == [("air", 1, 0, 1), ("bikes", 0, 1, 0), ("counters", 0, 0, 0)]
+    assert not spark.streams.active
