@@ -139,57 +139,25 @@ def covered_fraction(piece: str, edges: str) -> str:
     before = side("hit", f"{piece}.x1", f"{piece}.y1")
     after = side("hit", f"{piece}.x2", f"{piece}.y2")
     # A crossing has one position along the piece; a collinear edge has one for each of its ends.
-    first, second = (
-        f"""least(1D, greatest(0D, coalesce(
-            try_divide({before}, {before} - {after}),
-            try_divide(
-                (hit.x{end} - {piece}.x1) * {dx} + (hit.y{end} - {piece}.y1) * {dy},
-                {dx} * {dx} + {dy} * {dy}))))"""
+    positions = (
+        f"""coalesce(crossing, try_divide(
+            (hit.x{end} - {piece}.x1) * {dx} + (hit.y{end} - {piece}.y1) * {dy},
+            pow({dx}, 2) + pow({dy}, 2)))"""
         for end in "12"
     )
-    contacts = f"""transform(filter({edges}, hit -> {touch(piece, "hit")}), hit ->
-        named_struct('low', least({first}, {second}), 'high', greatest({first}, {second})))"""
-    cuts = "sort_array(concat(array(0D, 1D), contacts.low, contacts.high))"
+    contact = let(
+        "crossing",
+        let("start", before, f"try_divide(start, start - {after})"),
+        f"sort_array(transform(array({', '.join(positions)}), t -> least(1D, greatest(0D, t))))",
+    )
+    contacts = f"transform(filter({edges}, hit -> {touch(piece, 'hit')}), hit -> {contact})"
+    cuts = "sort_array(concat(array(0D, 1D), flatten(contacts)))"
     covered = let(
         "middle",
         "(cuts[i - 1] + cuts[i]) / 2",
-        "exists(contacts, contact -> contact.low <= middle AND middle <= contact.high) OR "
+        "exists(contacts, contact -> contact[0] <= middle AND middle <= contact[1]) OR "
         + encloses(edges, f"({piece}.x1 + middle * {dx})", f"({piece}.y1 + middle * {dy})"),
     )
     fraction = f"""aggregate(sequence(1, size(cuts) - 1), 0D, (fraction, i) ->
         fraction + IF(cuts[i] > cuts[i - 1] AND {covered}, cuts[i] - cuts[i - 1], 0D))"""
     return let("contacts", contacts, let("cuts", cuts, fraction))
-
-
-def shared_height(a: str, b: str) -> str:
-    """Length of the range of y that two edges have in common; not positive if there is none."""
-    return f"({_shared_north(a, b)} - {_shared_south(a, b)})"
-
-
-def overlap_term(own: str, far: str) -> str:
-    """What one pair of edges with a :func:`shared_height` adds to the overlap of two polygons.
-
-    It is the signed area between the edges where ``far`` lies east of ``own``. If shells run
-    counter-clockwise and holes clockwise, the terms of all pairs add up to the common area. They
-    are continuous in the coordinates, so shared vertices and borders need no special case, and
-    edges that lie west of the whole first polygon may be left out.
-    """
-
-    def gap_at(y: str) -> str:
-        run = [f"({y} - {e}.y1) * try_divide({e}.x2 - {e}.x1, {e}.y2 - {e}.y1)" for e in (far, own)]
-        return f"({far}.x1 - {own}.x1) + ({run[0]} - {run[1]})"
-
-    gaps = f"{gap_at(_shared_south(own, far))}, {gap_at(_shared_north(own, far))}"
-    narrow, wide = f"least({gaps})", f"greatest({gaps})"
-    return f"""(-sign({own}.y2 - {own}.y1) * sign({far}.y2 - {far}.y1) * {shared_height(own, far)}
-        * CASE WHEN {narrow} >= 0 THEN ({narrow} + {wide}) / 2
-               WHEN {wide} <= 0 THEN 0D
-               ELSE pow({wide}, 2) / (2 * ({wide} - {narrow})) END)"""
-
-
-def _shared_south(a: str, b: str) -> str:
-    return f"greatest(least({a}.y1, {a}.y2), least({b}.y1, {b}.y2))"
-
-
-def _shared_north(a: str, b: str) -> str:
-    return f"least(greatest({a}.y1, {a}.y2), greatest({b}.y1, {b}.y2))"

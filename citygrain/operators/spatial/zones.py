@@ -95,16 +95,14 @@ class ZoneIndex:
         """Share each polygon's ``amount`` among zones by common area, and total it per zone."""
         pairs = compute_once(self._with_borders(polygons), _area=geometry.area("geometry"))
         clipped = F.col("_borders").isNotNull()
-        terms = (
+        edge_pairs = (
             pairs.where(f"_area > pow({planar.extent('_box')}, 2) * {_NEGLIGIBLE}")
             .withColumn("_edges", F.when(clipped, geometry.oriented_edges("geometry")))
             .withColumn("own", F.explode_outer("_edges"))
             .withColumn("far", F.explode_outer("_borders"))
-            .where(f"far IS NULL OR {planar.shared_height('own', 'far')} > 0")
-            .withColumn(
-                "share", F.expr(f"IF(far IS NULL, 1D, {planar.overlap_term('own', 'far')} / _area)")
-            )
         )
+        share = F.expr("IF(far IS NULL, 1D, _overlap / _area)")
+        terms = _with_overlap_terms(edge_pairs).withColumn("share", share)
         # Whole polygons fall into one group per zone, so only clipped ones are shuffled one by one.
         return (
             terms.groupBy("_polygon", F.expr(f"IF(far IS NULL, NULL, {polygon_id})"))
@@ -186,3 +184,38 @@ def _measure_layer(zones: DataFrame, key: str) -> _Layer:
     while cell_sizes[-1] <= max(east - west, north - south):
         cell_sizes.append(cell_sizes[-1] * 4)
     return _Layer(outlines, west, south, east, north, cell_sizes)
+
+
+def _with_overlap_terms(edge_pairs: DataFrame) -> DataFrame:
+    """Add the ``_overlap`` that the edges ``own`` and ``far`` contribute to their polygons.
+
+    It is the signed area between the two edges, over the latitudes they share, where ``far`` lies
+    east of ``own``. With shells running counter-clockwise and holes clockwise, the terms of all
+    pairs add up to the common area. They are continuous in the coordinates, so shared vertices and
+    borders need no special case, and edges west of the whole polygon may be left out.
+
+    The formula is built up in steps: as one expression its code is too long for the JIT compiler.
+    """
+
+    def gap_at(y: str) -> str:
+        far, own = (f"({y} - {edge}.y1) * _{edge}_slope" for edge in ("far", "own"))
+        return f"(far.x1 - own.x1) + ({far} - {own})"
+
+    slopes = (f"try_divide({e}.x2 - {e}.x1, {e}.y2 - {e}.y1) AS _{e}_slope" for e in ("far", "own"))
+    return (
+        edge_pairs.selectExpr(
+            "*",
+            "greatest(least(own.y1, own.y2), least(far.y1, far.y2)) AS _south",
+            "least(greatest(own.y1, own.y2), greatest(far.y1, far.y2)) AS _north",
+        )
+        .where("far IS NULL OR _south < _north")
+        .selectExpr("*", *slopes)
+        .selectExpr("*", f"{gap_at('_south')} AS _gap1", f"{gap_at('_north')} AS _gap2")
+        .selectExpr(
+            "*",
+            """-sign(own.y2 - own.y1) * sign(far.y2 - far.y1) * (_north - _south) * CASE
+                WHEN _gap1 >= 0 AND _gap2 >= 0 THEN (_gap1 + _gap2) / 2
+                WHEN _gap1 <= 0 AND _gap2 <= 0 THEN 0D
+                ELSE pow(greatest(_gap1, _gap2), 2) / (2 * abs(_gap2 - _gap1)) END AS _overlap""",
+        )
+    )
