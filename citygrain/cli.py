@@ -15,7 +15,7 @@ from citygrain.ingest import ingest
 from citygrain.jobs import blocks, districts, feeds, geography, gold, market, quality, silver
 from citygrain.operators.profiling import row_counts
 from citygrain.serving import ServingTables
-from citygrain.session import get_session
+from citygrain.session import get_session, size_shuffles
 from citygrain.settings import PARIS, City
 from citygrain.sources.raw import BATCH_TABLES, RawTables
 from citygrain.sources.responses import stream_responses
@@ -49,8 +49,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             inspect.signature(all_jobs()[args.job]).bind(spark, args.data, **_job_options(args))
         except TypeError as error:
             parser.error(f"{args.job}: {error}")
+    spark = spark or get_session()
+    size_shuffles(spark, args.data if "data" in args else args.output)
     try:
-        result = args.action(spark or get_session(), args)
+        result = args.action(spark, args)
     except (SourceError, DuplicateKeyError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if args.save:

@@ -51,6 +51,15 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline_outer(F.array(F.struct(*named(columns)))))
 
 
+def fingerprint(*names: str) -> Column:
+    """A 128-bit hash, as text, that stands for the exact values of plain columns.
+
+    Spark's hash skips nulls, so whether each value is null is hashed along with it.
+    """
+    values = ", ".join(f"isnull({name}), {name}" for name in map(quoted, names))
+    return F.expr(f"concat(hex(xxhash64(0, {values})), ':', hex(xxhash64(1, {values})))")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -60,8 +69,3 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema.toNullable())
     return spark.range(1).select(*nulls).limit(0)
-
-
-def label_rows(spark: SparkSession, name: str, labels: Iterable[str]) -> DataFrame:
-    """One row per label. Stacked under a report's input, it keeps empty groups in the report."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(name))

@@ -8,17 +8,19 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from citygrain.errors import DuplicateKeyError
 from citygrain.functions.text import quoted
-from citygrain.operators.columns import label_rows, union_all
+from citygrain.operators.columns import fingerprint
+from citygrain.operators.joins import sum_onto_spine
 
 
 def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per table, empty ones included, with its name in ``label`` and its ``nb_rows``."""
-    listed = label_rows(next(iter(tables.values())).sparkSession, label, tables)
-    rows = (
-        table.select(F.lit(name).alias(label), F.lit(True).alias("_row"))
-        for name, table in tables.items()
-    )
-    return union_all([*rows, listed]).groupBy(label).agg(F.count("_row").alias("nb_rows"))
+    spark = next(iter(tables.values())).sparkSession
+    numbers = spark.range(len(tables), numPartitions=1).toDF("_table")
+    rows = [
+        df.selectExpr(f"{n}L AS _table", "1 AS nb_rows") for n, df in enumerate(tables.values())
+    ]
+    name = F.lit(list(tables))[F.col("_table").cast("int")]
+    return sum_onto_spine(numbers, rows, "_table").select(name.alias(label), "nb_rows")
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -44,9 +46,10 @@ def profile_columns(df: DataFrame) -> DataFrame:
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Non-null keys that occur more than once, with ``nb_rows`` and distinct ``nb_versions``.
 
-    Versions are found by grouping on whole rows, which spreads even one huge key over all tasks.
+    Only a key and a fingerprint of each row are shuffled. Grouping on both spreads even one huge
+    key over all tasks.
     """
-    versions = df.where(F.col(key).isNotNull()).groupBy(*map(quoted, df.columns))
+    versions = df.where(F.col(key).isNotNull()).groupBy(key, fingerprint(*df.columns))
     return (
         versions.agg(F.count("*").alias("_copies"))
         .groupBy(key)

@@ -99,14 +99,11 @@ def _search(places: DataFrame, stops: Lookup, site_id: str, radius: float) -> Da
     cells = [f"_cell_{axis}" for axis in _AXES]
     candidates = Lookup(reached, 16 * stops.size_bytes).join(placed, cells, close, "left")
     distance = F.expr(great_circle_m(*_POSITION, "_site_lon", "_site_lat"))
+    in_reach = F.when(F.col("distance_m") <= radius, F.struct("distance_m", site_id))
     return (
         candidates.withColumn("distance_m", distance)
         .groupBy(*places.columns)
-        .agg(
-            F.expr(
-                f"min(IF(distance_m <= {radius}D, struct(distance_m, {site_id}), NULL)) AS _best"
-            )
-        )
+        .agg(F.min(in_reach).alias("_best"))
         .select(*places.columns, f"_best.{site_id}", "_best.distance_m")
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citygrain.functions import geometry, planar
 from citygrain.functions.numbers import total
-from citygrain.operators.columns import named
+from citygrain.operators.columns import fingerprint, named
 from citygrain.operators.joins import Lookup, join_back, join_onto_spine
 from citygrain.operators.spatial import tiles
 from citygrain.runtime import checkpoint_and_measure
@@ -26,8 +26,7 @@ _GRID_STEP = 16
 _TRACK_MARGIN = 1e-6
 
 _EXTENT = planar.extent("_box")
-# Copies of a shape share this 128-bit fingerprint, which stands for them all in the tiles.
-_FINGERPRINT = "concat(hex(xxhash64(geom_json)), ':', hex(xxhash64(1, geom_json))) AS _polygon"
+# Size of a numeric key and a fingerprint in a broadcast table.
 _MEMBER_BYTES = 160
 
 
@@ -36,13 +35,15 @@ class Overlay:
 
     def __init__(self, features: DataFrame, key: str) -> None:
         self.key = key
+        # Copies of a shape share a fingerprint, which stands for them all in the tiles.
+        polygon = fingerprint("geom_json").alias("_polygon")
         shapes = features.groupBy("geom_json").agg(
             F.count("*").alias("_copies"),
             geometry.from_geojson("geom_json", geometry.POLYGONS).alias("geometry"),
         )
         self._outlines, measured = checkpoint_and_measure(
             shapes.select(
-                F.expr(_FINGERPRINT),
+                polygon,
                 "_copies",
                 geometry.bounding_box("geometry").alias("_box"),
                 geometry.edges("geometry").alias("_edges"),
@@ -52,7 +53,7 @@ class Overlay:
             largest=F.expr(f"max({_EXTENT})"),
             **tiles.layer_box(),
         )
-        members = features.selectExpr(key, _FINGERPRINT)
+        members = features.select(key, polygon)
         self._members = Lookup(members, measured["members"] * _MEMBER_BYTES)
         self._box = {side: measured[side] or 0.0 for side in tiles.layer_box()}
         self._cell_sizes = [2.0 ** math.ceil(measured["typical"] or 0.0)]

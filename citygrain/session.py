@@ -4,6 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from citygrain.sources.files import folder_bytes
+
+_BYTES_PER_PARTITION = 64 * 2**20
+_MAX_PARTITIONS = 30_000
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,3 +29,15 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("citygrain").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Fit the number of shuffle partitions to the data, unless it has been set.
+
+    Spark's default of 200 is too many for a town and far too few for a national register.
+    Adaptive execution merges the partitions again wherever a shuffle turns out small.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        wanted = min(folder_bytes(spark, data_dir) // _BYTES_PER_PARTITION, _MAX_PARTITIONS)
+        partitions = max(wanted, spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``; 0 if it does not exist."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a whole Parquet table and mark it complete, whatever the session's defaults are."""
     options = {

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from citygrain.functions.json import to_variant
 from citygrain.functions.numbers import total
 from citygrain.functions.times import utc_day, utc_iso, utc_text
-from citygrain.operators.columns import empty_frame, label_rows, union_all
+from citygrain.operators.columns import empty_frame, union_all
 from citygrain.operators.ranking import rank_within
 from citygrain.sources.files import is_complete
 from citygrain.sources.raw import SCHEMAS
@@ -178,4 +178,6 @@ def _documents(warehouse: Warehouse) -> DataFrame:
 
 
 def _every_feed(warehouse: Warehouse) -> DataFrame:
-    return label_rows(warehouse.spark, "feed", HISTORIES)
+    """One row per feed. Stacked under a report's input, it keeps an empty feed in the report."""
+    one_row = warehouse.spark.range(1, numPartitions=1)
+    return one_row.select(F.explode(F.lit(list(HISTORIES))).alias("feed"))

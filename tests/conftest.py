@@ -25,7 +25,8 @@ AS_IF_SMALL = {DIRECT_MEDIAN_BYTES.key: 2**80}
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = get_session(
-        "local[*]",
+        # Each task gets two attempts, so that retries can be tested.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

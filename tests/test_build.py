@@ -128,9 +128,10 @@ def test_scorecard_is_exported_as_csv_and_geojson(root, source, expected):
         for f in file["features"]
     ]
     shapes = dict(duck(source).sql("SELECT c_ar::INT, geom_json FROM districts").fetchall())
-    assert {
+    exported = {
         f["properties"]["arrondissement"]: (f["properties"], f["geometry"]) for f in features
-    } == {
+    }
+    assert exported == {
         row["arrondissement"]: (row, json.loads(shapes[row["arrondissement"]]))
         for row in rows.to_pylist()
     }
@@ -226,9 +227,7 @@ def test_district_lookups_and_pairs(tables, expected):
         scorecard.score_breakdown(table).toArrow(), expected("district_scores").to_arrow_table()
     )
 
-    pair = expected("compare_districts").filter(
-        "arrondissement_1 = 6 AND arrondissement_2 = 19"
-    ).fetchall()
+    pair = [row for row in expected("compare_districts").fetchall() if row[:2] == (6, 19)]
     assert_same_rows(districts.compare_districts(table, (19, 6)).collect(), pair)
     scores = [row[:5] for row in pair if row[2].startswith("score_")]
     assert_same_rows(districts.score_pairs(table, (6, 19)).collect(), scores)
@@ -245,9 +244,8 @@ def test_serving_tables_keep_their_shapes(tables, source):
     }
     raw = duck(source).sql("SELECT c_ar::INT, geom_json FROM districts").fetchall()
     assert outlines == {number: json.loads(text) for number, text in raw}
-    assert maps.block_price_list(
-        tables[serving.BLOCK_PRICES]
-    ).count() == tables[serving.BLOCKS].count()
+    price_list = maps.block_price_list(tables[serving.BLOCK_PRICES])
+    assert price_list.count() == tables[serving.BLOCKS].count()
 
 
 def color_class(value, values):
@@ -284,9 +282,8 @@ def test_block_maps(spark, source, tmp_path, expected):
             code in vertices.groups
         )
         if shape:
-            polygons = [
-                shape["coordinates"]
-            ] if row.geom_type == "Polygon" else shape["coordinates"]
+            nested = shape["coordinates"]
+            polygons = [nested] if row.geom_type == "Polygon" else nested
             numbers = [
                 n for polygon in polygons for ring in polygon for vertex in ring for n in vertex
             ]
@@ -326,9 +323,8 @@ def test_command_line_lists_runs_asks_and_collects(spark, source, root, tmp_path
     trend = saved("trend", "run", "price_trend", "--data", source, "--set", "district=15")
     assert tuples(trend.select("arrondissement").distinct()) == [(15,)]
     request = "SELECT code_insee FROM geo_arrondissements WHERE arrondissement = :n"
-    assert tuples(
-        saved("code", "sql", request, "--output", str(root), "--set", "n=6")
-    ) == [("75106",)]
+    answer = saved("code", "sql", request, "--output", str(root), "--set", "n=6")
+    assert tuples(answer) == [("75106",)]
 
     # Two made-up responses, the second an error page.
     (tmp_path / "responses/air").mkdir(parents=True)

@@ -79,7 +79,7 @@ def test_estimates_beat_the_district_median(spark, folder, sales):
     assert error(estimated.prix_m2_estime) < 0.9 * error(baseline)
 
 
-def test_estimates_ignore_the_prices_they_are_judged_on(spark, folder):
+def test_estimates_ignore_the_held_out_prices(spark, folder):
     sales = clean_tables(spark, folder)["sales"]
     altered = sales.withColumn("prix_m2", F.expr("IF(annee = 2025, 777D, prix_m2)"))
     first, second = (

@@ -12,7 +12,7 @@ from citygrain.functions import geometry, numbers, text, times
 from citygrain.functions.json import parse_strictly
 from citygrain.functions.projection import lambert_latitude, lambert_longitude
 from citygrain.functions.sphere import EARTH_RADIUS_M, great_circle_m
-from tests.support import frame
+from tests.support import frame, tuples
 
 
 def evaluate(spark, build, values, data_type="string"):
@@ -118,9 +118,7 @@ def test_a_mean_just_short_of_a_tie_counts_as_the_tie(spark):
 
 def test_row_mean_skips_nulls(spark):
     df = frame(spark, [(60.0, None, 70.0), (None, None, None)], "a double, b double, c double")
-    assert {
-        row[0] for row in df.select(numbers.row_mean([df.a, df.b, df.c])).collect()
-    } == {65.0, None}
+    assert tuples(df.select(numbers.row_mean([df.a, df.b, df.c]))) == [(None,), (65.0,)]
 
 
 def test_strict_json_is_exactly_one_value(spark):
@@ -151,9 +149,8 @@ def test_lambert_projection_is_inverted(spark):
 
 def test_great_circle_distance(spark):
     cases = [("0", "0", "0", "1"), ("10", "20", "-170", "-20"), ("1", "NULL", "0", "0")]
-    row = spark.range(1).selectExpr(
-        *(great_circle_m(*(f"({c})" for c in case)) for case in cases)
-    ).first()
+    distances = (great_circle_m(*(f"({number})" for number in case)) for case in cases)
+    row = spark.range(1).selectExpr(*distances).first()
     assert row[:2] == pytest.approx([EARTH_RADIUS_M * math.pi / 180, EARTH_RADIUS_M * math.pi])
     assert row[2] is None
 

@@ -154,16 +154,14 @@ def test_sales_on_the_bounds_are_kept_and_repeats_stay(spark, town):
         ("no district", None, 2021),
         ("undated", 2, None),
     ]
-    assert [
-        row[2] for row in tuples(quality.sales_cleaning_funnel(spark, town))
-    ] == [12, 11, 10, 7, 5]
+    funnel = sorted(quality.sales_cleaning_funnel(spark, town).collect())
+    assert [stage.nb_rows for stage in funnel] == [12, 11, 10, 7, 5]
 
 
 def test_city_and_rules_are_settings(spark, town):
     raw = RawTables(spark, town).table("property_sales")
-    assert tuples(
-        clean_sales(raw, City("Far", "07", "075")).select("id_mutation")
-    ) == [("elsewhere",)]
+    far_away = clean_sales(raw, City("Far", "07", "075"))
+    assert tuples(far_away.select("id_mutation")) == [("elsewhere",)]
     assert clean_sales(raw, rules=SaleRules(max_price_m2=600)).count() == 2
 
 

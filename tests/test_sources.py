@@ -52,9 +52,8 @@ def test_csv_columns_are_found_by_header(spark, tmp_path):
     assert tuples(loaded) == [("007", 2021), ("2A", None), ("75", 2022)]
 
     wider = "code string, absent int"
-    assert tuples(
-        delimited.read_delimited(spark, paths[1], wider, columns=["code"], **options)
-    ) == [("75",)]
+    subset = delimited.read_delimited(spark, paths[1], wider, columns=["code"], **options)
+    assert tuples(subset) == [("75",)]
     with pytest.raises(SourceError, match="absent"):
         delimited.read_delimited(spark, paths, wider, **options)
 

@@ -165,9 +165,8 @@ def test_a_layer_without_shapes_matches_nothing(spark):
     index = ZoneIndex(layer(spark, NO_SHAPE, "zone"), "zone")
     assert index.tag_points(point_frame(spark), "inner").isEmpty()
     assert tuples(index.tag_shapes(layer(spark, {7: LINES[0]})).select("id", "zone")) == [(7, None)]
-    assert Overlay(features(spark, NO_SHAPE), "id").pairs_with_lines(
-        layer(spark, LINES, "line"), "line"
-    ).isEmpty()
+    overlay = Overlay(features(spark, NO_SHAPE), "id")
+    assert overlay.pairs_with_lines(layer(spark, LINES, "line"), "line").isEmpty()
 
 
 def test_line_lengths_are_clipped_to_each_zone(spark, index):

@@ -65,12 +65,10 @@ def test_a_mistyped_value_spoils_nothing_else(spark):
     ]
     records = [*odd, 7, *[{"name": "ok", "numbikesavailable": 2}] * 25]
     document = snapshots.bike_snapshots(poll_frame(spark, [poll(1, "bikes", 0, records)])).first()
-    assert (
-        document.nb_stations, document.total_velos_dispo, document.total_electriques
-    ) == (31, 50, 5)
-    assert document.snapshot == [("007", None, 0, 0)] * 5 + [(None, None, 0, 0)] + [
-        (None, "ok", 2, 0)
-    ] * 14
+    assert document.nb_stations == 31
+    assert (document.total_velos_dispo, document.total_electriques) == (50, 5)
+    mistyped, not_an_object, tidy = ("007", None, 0, 0), (None, None, 0, 0), (None, "ok", 2, 0)
+    assert document.snapshot == [mistyped] * 5 + [not_an_object] + [tidy] * 14
 
 
 def test_air_records_keep_their_types(spark):
