@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from citygrain.functions import planar
+from citygrain.functions.json import object_fields
 from citygrain.functions.planar import let
 from citygrain.functions.projection import lambert_latitude, lambert_longitude
 
@@ -64,7 +65,7 @@ def point_from_geojson(text: str) -> Column:
     return F.expr(
         let(
             "shape",
-            f"from_json({text}, 'type string, coordinates array<double>')",
+            object_fields(text, "type: string, coordinates: array<double>"),
             f"""IF(shape.type = 'Point' AND {_finite(x, y)},
                 named_struct('longitude', {x}, 'latitude', {y}), NULL)""",
         )
@@ -79,8 +80,8 @@ def from_geojson(text: str, kinds: Sequence[str] = ANY_KIND, srid: int = WGS84)
     branches = []
     for kind in kinds:
         depth, missing = _DEPTH[kind], _FULL_DEPTH - _DEPTH[kind]
-        schema = f"coordinates {'array<' * depth}double{'>' * depth}"
-        wrapped = f"{'array(' * missing}from_json({text}, '{schema}').coordinates{')' * missing}"
+        content = object_fields(text, f"coordinates: {'array<' * depth}double{'>' * depth}")
+        wrapped = f"{'array(' * missing}{content}.coordinates{')' * missing}"
         branches.append(f"WHEN '{kind}' THEN {wrapped}")
     parts = _map_vertices(
         f"CASE declared {' '.join(branches)} END", "named_struct('x', get(v, 0), 'y', get(v, 1))"

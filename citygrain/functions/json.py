@@ -40,6 +40,17 @@ def parse_strictly(text: Column, data_type: str) -> Column:
     )
 
 
+def object_fields(text: str, fields: str) -> str:
+    """SQL for the struct of ``fields`` in the column ``text``; null unless it is one JSON object.
+
+    Unlike in :func:`parse_strictly`, a field of another type is merely null.
+    """
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT.items())
+    envelope = f"""from_json(concat('{{"body":', {text}, ',"complete":true}}'),
+        'body struct<{fields}>, complete boolean', map({options}))"""
+    return f"transform(array({envelope}), parsed -> IF(parsed.complete, parsed.body, NULL))[0]"
+
+
 def to_variant(value: Column) -> Column:
     """A struct, map or array as a variant, with its null members written out."""
     return F.parse_json(F.to_json(value, KEEP_NULLS))

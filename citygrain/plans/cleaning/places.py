@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.functions import geometry
+from citygrain.functions.json import object_fields
 from citygrain.functions.numbers import is_finite
 from citygrain.functions.projection import lambert_latitude, lambert_longitude
 from citygrain.functions.text import lat_lon
@@ -160,8 +161,8 @@ def describe_features(features: DataFrame) -> DataFrame:
 
 def _with_properties(features: DataFrame, properties: Properties) -> DataFrame:
     """Add typed property columns. One that is absent or of another type is null on its own."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in properties.values())
-    parsed = F.from_json("props_json", schema, {"allowNonNumericNumbers": "false"})
+    fields = ", ".join(f"{name}: {data_type}" for name, data_type in properties.values())
+    parsed = F.expr(object_fields("props_json", fields))
     return features.withColumn("_properties", parsed).selectExpr(
         *features.columns,
         *(f"_properties.{name} AS {column}" for column, (name, _) in properties.items()),

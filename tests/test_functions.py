@@ -172,6 +172,8 @@ def test_unreadable_geometries_are_null(spark):
     ]
     texts = [f'{{"type":"LineString","coordinates":{p}}}' for p in positions]
     texts += ['{"type":"Point","coordinates":[1,2]}', '{"type":"LineString"', "", None]
+    line = '{"type":"LineString","coordinates":[[0,0],[1,1]]}'
+    texts += [line + " x", line + line, line + "}", line[:-1], line.replace('"', "'")]
     check(spark, lambda _: geometry.from_geojson("v", geometry.LINES), dict.fromkeys(texts))
 
 

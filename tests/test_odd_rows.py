@@ -62,6 +62,8 @@ def town(spark, tmp_path_factory):
             square(2.1, 48.1, 0.1),
         ),
         ("green_spaces", '{"nom_ev":', None),
+        ("green_spaces", '{"nom_ev":"a"} and more', square(2.1, 48.1, 0.1) + "}"),
+        ("green_spaces", '{"nsq_espace_vert":{"a":[1]},"nom_ev":"kept"}', None),
         (
             "bike_stations",
             '{"stationcode":"01","capacity":5,"code_insee_commune":"75056"}',
