@@ -76,14 +76,6 @@ def encloses(edges: str, x: str, y: str) -> str:
     return f"aggregate({edges}, false, (odd, wall) -> odd != {crosses_ray('wall', x, y)})"
 
 
-def strictly_encloses(edges: str, x: str, y: str) -> str:
-    """Even-odd test that is null, and so fails as a condition, for a point on any edge."""
-    return f"""aggregate({edges}, false, (odd, wall) -> CASE
-        WHEN NOT {spans("wall", "y", y, y)} THEN odd
-        WHEN {on_edge("wall", x, y)} THEN NULL
-        ELSE odd != {crosses_ray("wall", x, y)} END)"""
-
-
 def spans(edge: str, axis: str, low: str | None = None, high: str | None = None) -> str:
     """Whether the edge reaches into the range from ``low`` to ``high`` on the axis "x" or "y"."""
     tests = (

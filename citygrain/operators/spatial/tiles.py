@@ -30,6 +30,16 @@ def layer_box() -> dict[str, Column]:
     }
 
 
+def bands(sized_outlines: DataFrame, reach: int = 1) -> DataFrame:
+    """One row per outline and grid row, with its ``_south``, ``_north`` and ``_band`` of edges."""
+    rows = sized_outlines.selectExpr("*", f"{_cells('_box.south', '_box.north', reach)} AS _tile_y")
+    south, north = F.expr("_tile_y * _tile_size"), F.expr(f"(_tile_y + {reach}) * _tile_size")
+    return compute_once(rows, _south=south, _north=north).selectExpr(
+        "* EXCEPT (_box, _edges)",
+        f"filter(_edges, e -> {planar.spans('e', 'y', '_south', '_north')}) AS _band",
+    )
+
+
 def build_tiles(sized_outlines: DataFrame, reach: int = 1) -> Lookup:
     """Tile polygons with windows of ``reach`` by ``reach`` cells.
 
@@ -37,13 +47,7 @@ def build_tiles(sized_outlines: DataFrame, reach: int = 1) -> Lookup:
     id, the :data:`CELL` at its window's south-west corner and ``_tile_edges``, which is null for a
     covered window. An empty polygon gets no tiles.
     """
-    south, north = "(_tile_y * _tile_size)", f"((_tile_y + {reach}) * _tile_size)"
     west, east = "(_tile_x * _tile_size)", f"((_tile_x + {reach}) * _tile_size)"
-
-    def cells(low: str, high: str) -> str:
-        return f"""explode(sequence(
-            floor({low} / _tile_size) - {reach - 1}, floor({high} / _tile_size)))"""
-
     xs = "concat(_band.x1, _band.x2)"
     # Yields the edges for a window that a border enters, a null for a covered one, else nothing.
     tile = planar.let(
@@ -52,14 +56,15 @@ def build_tiles(sized_outlines: DataFrame, reach: int = 1) -> Lookup:
         f"""CASE WHEN array_min(concat(ahead.x1, ahead.x2)) <= {east} THEN array(ahead)
                  WHEN {planar.encloses("ahead", "_west", "_south")} THEN array(NULL) END""",
     )
-    rows = sized_outlines.selectExpr("*", f"{cells('_box.south', '_box.north')} AS _tile_y")
-    bands = compute_once(rows, _south=F.expr(south), _north=F.expr(north)).selectExpr(
-        "* EXCEPT (_box, _edges)",
-        f"filter(_edges, e -> {planar.spans('e', 'y', '_south', '_north')}) AS _band",
-    )
-    windows = bands.selectExpr("*", f"{cells(f'array_min({xs})', f'array_max({xs})')} AS _tile_x")
+    columns = _cells(f"array_min({xs})", f"array_max({xs})", reach)
+    windows = bands(sized_outlines, reach).selectExpr("*", f"{columns} AS _tile_x")
     return Lookup.measure(
         compute_once(windows, _west=F.expr(west)).selectExpr(
             "_polygon", *CELL, f"explode({tile}) AS _tile_edges"
         )
     )
+
+
+def _cells(low: str, high: str, reach: int) -> str:
+    """Generator of the cells whose window overlaps the range from ``low`` to ``high``."""
+    return f"explode(sequence(floor({low} / _tile_size) - {reach - 1}, floor({high} / _tile_size)))"

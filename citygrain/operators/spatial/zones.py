@@ -1,7 +1,7 @@
 """Match points, lines and polygons to a layer of zones such as districts or census blocks.
 
 Every input row looks up exactly one grid window, so each match is a single equi-join: rows are
-never exploded, need no id, and repeated rows stay repeated. While the tiles fit a broadcast, the
+never exploded, need no id, and repeated rows stay repeated. While the index fits a broadcast, the
 large side is not shuffled at all and a crowded spot is no hotter than any other.
 """
 
@@ -13,11 +13,8 @@ from pyspark.sql import functions as F
 
 from citygrain.functions import geometry, planar, sphere
 from citygrain.operators.columns import compute_once
-from citygrain.operators.spatial import tiles
-from citygrain.runtime import Limit, checkpoint_and_measure, once
-
-# How finely zones are tiled. More tiles take longer to build and leave fewer rows near a border.
-TILES_PER_EDGE = Limit("spark.citygrain.tilesPerEdge", 1)
+from citygrain.operators.spatial import tiles, trapezoids
+from citygrain.runtime import checkpoint_and_measure, once
 
 # Relative area that rounding can leave of a flat polygon, or of two polygons that merely touch.
 _NEGLIGIBLE = 1e-10
@@ -51,32 +48,37 @@ class _Layer:
 class ZoneIndex:
     """A polygon layer with a unique ``key`` and a WGS84 ``geometry``, prepared for many joins.
 
-    Tiles are built on first use and shared by all later joins. Points are given by their
-    ``longitude`` and ``latitude`` columns, other shapes by their ``geometry``.
+    Points, given by ``longitude`` and ``latitude``, are joined to the zones' :mod:`.trapezoids`.
+    Other shapes, given by their ``geometry``, are joined to :mod:`.tiles`. Each of the two is built
+    on first use and shared by all later joins.
     """
 
     def __init__(self, zones: DataFrame, key: str) -> None:
         self.key = key
         self._layer = once(lambda: _measure_layer(zones, key))
-        self._point_tiles = once(lambda: self._tiles(self._layer().cell_sizes[:1], reach=1))
-        self._shape_tiles = once(lambda: self._tiles(self._layer().cell_sizes, reach=2))
+        self._trapezoids = once(self._build_trapezoids)
+        self._tiles = once(self._build_tiles)
 
     def tag_points(self, points: DataFrame, how: str = "left") -> DataFrame:
         """One row per point and zone that strictly contains it; borders and holes are outside.
 
         A ``left`` join keeps an unmatched point once, with a null key; ``inner`` drops it.
         """
-        tagged = points.join(self._point_tiles(), F.expr(self._holds_point()), how)
-        return self._with_key(tagged)
+        pieces = self._trapezoids()
+        tagged = points.join(pieces.lookup.hinted, F.expr(pieces.strictly_contain), how)
+        return tagged.withColumnRenamed("_polygon", self.key).drop(*pieces.lookup.table.columns)
 
     def tag_points_once(self, points: DataFrame) -> DataFrame:
         """Exactly one row per point, with the lowest key among the zones that contain it."""
-        lower_zone = F.expr(f"_polygon < {self.key} AND {self._holds_point()}")
-        return self.tag_points(points).join(self._point_tiles(), lower_zone, "left_anti")
+        pieces = self._trapezoids()
+        lower_zone = F.expr(f"_polygon < {self.key} AND {pieces.strictly_contain}")
+        return self.tag_points(points).join(pieces.lookup.hinted, lower_zone, "left_anti")
 
     def tag_shapes(self, shapes: DataFrame, how: str = "left") -> DataFrame:
         """One row per line or polygon and zone with which it shares a point, borders included."""
-        return self._with_key(self._join_shapes(shapes, _REACHES_BORDER, how))
+        tagged = self._join_shapes(shapes, _REACHES_BORDER, how)
+        helpers = ("_box", "_size", *tiles.CELL, "_tile_edges")
+        return tagged.drop(*helpers).withColumnRenamed("_polygon", self.key)
 
     def measure_lines(self, lines: DataFrame) -> DataFrame:
         """The ``length_m`` of the lines inside or on the border of each zone that has any."""
@@ -112,22 +114,14 @@ class ZoneIndex:
             .agg(F.sum("part").alias(amount))
         )
 
-    def _tiles(self, cell_sizes: list[float], reach: int) -> DataFrame:
-        sized = self._layer().outlines.withColumn("_tile_size", F.explode(F.lit(cell_sizes)))
-        return tiles.build_tiles(sized, reach).hinted
-
-    def _holds_point(self) -> str:
-        size = f"{self._layer().cell_sizes[0]}D"
-        inside = planar.strictly_encloses("_tile_edges", "longitude", "latitude")
-        # floor() puts NaN in cell 0. As a separate test, isnan would be pushed into the scan's
-        # filter together with a second copy of whatever computes the coordinates.
-        return f"""_tile_x = floor(longitude / {size}) AND _tile_y = floor(latitude / {size})
-            AND CASE WHEN isnan(longitude + latitude) THEN false
-                     WHEN _tile_edges IS NULL THEN true ELSE {inside} END"""
+    def _build_trapezoids(self) -> trapezoids.Trapezoids:
+        layer = self._layer()
+        return trapezoids.build_trapezoids(layer.outlines, layer.cell_sizes[0])
 
-    def _with_key(self, joined: DataFrame) -> DataFrame:
-        helpers = ("_box", "_size", *tiles.CELL, "_tile_edges")
-        return joined.drop(*helpers).withColumnRenamed("_polygon", self.key)
+    def _build_tiles(self) -> DataFrame:
+        layer = self._layer()
+        sized = layer.outlines.withColumn("_tile_size", F.explode(F.lit(layer.cell_sizes)))
+        return tiles.build_tiles(sized, reach=2).hinted
 
     def _with_borders(self, shapes: DataFrame) -> DataFrame:
         """Pair shapes with the zones they may overlap, and add the ``_borders`` to clip them by.
@@ -162,12 +156,12 @@ class ZoneIndex:
         condition = F.expr(f"""_tile_size = _size
             AND _tile_x = floor({west} / _size) AND _tile_y = floor({south} / _size)
             AND (_tile_edges IS NULL OR {matches})""")
-        return placed.join(self._shape_tiles(), condition, how)
+        return placed.join(self._tiles(), condition, how)
 
 
 def _measure_layer(zones: DataFrame, key: str) -> _Layer:
     """Pick the cell size from the number of edges, so that tiles grow only with the layer."""
-    budget = f"(greatest(sum(array_size(_edges)), 1) * {TILES_PER_EDGE.of(zones.sparkSession)})"
+    edges = "greatest(sum(array_size(_edges)), 1)"
     width, height = "(_box.east - _box.west)", "(_box.north - _box.south)"
     outlines, measured = checkpoint_and_measure(
         zones.select(
@@ -176,7 +170,7 @@ def _measure_layer(zones: DataFrame, key: str) -> _Layer:
             geometry.oriented_edges("geometry").alias("_edges"),
         ),
         cell=F.expr(f"""greatest(
-            sqrt(sum({width} * {height}) / {budget}), sum({width} + {height}) / {budget})"""),
+            sqrt(sum({width} * {height}) / {edges}), sum({width} + {height}) / {edges})"""),
         **tiles.layer_box(),
     )
     west, south, east, north = (measured[side] or 0.0 for side in tiles.layer_box())

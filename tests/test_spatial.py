@@ -7,6 +7,8 @@ points on edges are the rule. Lattice steps are 1/1024 degree, which doubles hol
 import json
 import math
 import random
+import re
+from functools import reduce
 from itertools import pairwise
 
 import pytest
@@ -43,6 +45,7 @@ def detailed(ring):
 
 
 ZIGZAG = [(20, 0), (24, 8), (16, 12), (22, 18), (20, 30)]
+NOTCHED = [(0, 30), (3, 32), (5, 30), (7, 32), (9, 32), (25, 30), (25, 38), (4, 36), (0, 38)]
 ZONES = {
     1: shape(
         "Polygon", [detailed([(0, 0), *ZIGZAG, (0, 30), (0, 0)]), detailed(box(4, 14, 12, 24))]
@@ -51,6 +54,8 @@ ZONES = {
         "MultiPolygon", [[detailed([(40, 0), *ZIGZAG, (40, 30), (40, 0)])], [box(7, 18, 8, 19)]]
     ),
     3: shape("Polygon", [detailed([(30, 20), (46, 24), (34, 36), (30, 20)])]),
+    # Notches and a hole whose tips and flat tops point into the zone from above and below.
+    4: shape("Polygon", [[*NOTCHED, (0, 30)], [(14, 32), (16, 34), (14, 36), (12, 34), (14, 32)]]),
 }
 POINTS = dict(enumerate((x, y) for x in range(-1, 48, 1) for y in range(-2, 38, 2)))
 
@@ -161,6 +166,40 @@ def test_zone_joins_are_equi_joins_that_shuffle_only_beyond_the_broadcast_limit(
         assert ("hashpartitioning" in plan) == (any_size == "huge")
 
 
+def test_points_in_jagged_zones_with_touching_parts_and_holes(spark):
+    rng, zones = random.Random(8), {}
+    for key in range(12):
+        corners = [(x, y) for x in range(0, 12, 2) for y in range(0, 12, 2)]
+        triangles = [rng.sample(box(x, y, x + 2, y + 2)[:4], 3) for x, y in corners]
+        rings = [t + t[:1] for t in rng.sample(triangles, 25)]
+        rings += [box(x, y, x + 2, y + 2) for x, y in rng.sample(corners, 12)]
+        parts = (jts(spark, shape("Polygon", [ring])) for ring in rings)
+        zones[key] = reduce(lambda merged, part: merged.union(part), parts)
+
+    def as_geojson(zone):
+        nested = zone.toText().partition(" ")[2].replace("(", "[").replace(")", "]")
+        positions = re.sub(r"([\d.]+) ([\d.]+)", r"[\1, \2]", nested)
+        return {"type": zone.getGeometryType(), "coordinates": json.loads(positions)}
+
+    lattice = [(x, y) for x in range(13) for y in range(13)]
+    spots = {point: jts(spark, shape("Point", point)) for point in lattice}
+    expected = [
+        (*p, key) for key, zone in zones.items() for p in lattice if zone.contains(spots[p])
+    ]
+    index = ZoneIndex(
+        layer(spark, {key: as_geojson(z) for key, z in zones.items()}, "zone"), "zone"
+    )
+    rows = [(*point, *degrees(point)) for point in lattice]
+    points = frame(spark, rows, "x int, y int, longitude double, latitude double")
+    assert_same_rows(index.tag_points(points, "inner").select("x", "y", "zone").collect(), expected)
+
+
+def test_point_join_is_compiled_with_its_scan(spark):
+    tagged = ZoneIndex(layer(spark, ZONES, "zone"), "zone").tag_points(point_frame(spark))
+    tagged.collect()
+    assert re.search(r"\*\(\d+\) BroadcastHashJoin", physical_plan(tagged))
+
+
 def test_a_layer_without_shapes_matches_nothing(spark):
     index = ZoneIndex(layer(spark, NO_SHAPE, "zone"), "zone")
     assert index.tag_points(point_frame(spark), "inner").isEmpty()
