@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from citygrain.functions import geometry, planar, sphere
 from citygrain.operators.columns import compute_once
 from citygrain.operators.spatial import tiles, trapezoids
-from citygrain.runtime import checkpoint_and_measure, once
+from citygrain.runtime import checkpoint_and_measure, input_bytes, once
+
+_MIN_BUILD_TASKS = 6
+_BYTES_PER_BUILD_TASK = 2**20
 
 # Relative area that rounding can leave of a flat polygon, or of two polygons that merely touch.
 _NEGLIGIBLE = 1e-10
@@ -163,8 +166,11 @@ def _measure_layer(zones: DataFrame, key: str) -> _Layer:
     """Pick the cell size from the number of edges, so that tiles grow only with the layer."""
     edges = "greatest(sum(array_size(_edges)), 1)"
     width, height = "(_box.east - _box.west)", "(_box.north - _box.south)"
+    # Cutting zones up costs far more than reading them, so even a small layer gets several tasks.
+    cores = zones.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, max(_MIN_BUILD_TASKS, input_bytes(zones) // _BYTES_PER_BUILD_TASK))
     outlines, measured = checkpoint_and_measure(
-        zones.select(
+        zones.repartition(tasks, key).select(
             F.col(key).alias("_polygon"),
             geometry.bounding_box("geometry").alias("_box"),
             geometry.oriented_edges("geometry").alias("_edges"),

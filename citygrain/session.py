@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the legacy INT96 encoding, this one has min/max statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # JSON held in Parquet compresses so well that even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One build generates several hundred classes; the default cache of 100 would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
