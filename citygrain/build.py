@@ -97,12 +97,14 @@ def store_scorecard(silver: Silver, warehouse: Warehouse) -> DataFrame:
 
 
 def store_block_prices(silver: Silver, warehouse: Warehouse) -> DataFrame:
+    """Replace the gold table of block prices, with the block shapes."""
     return warehouse.write(GOLD, BLOCK_PRICES, blocks.block_prices(silver))
 
 
 def store_profiles(
     stored_scorecard: DataFrame, warehouse: Warehouse, as_of: datetime | None = None
 ) -> DataFrame:
+    """Replace the district documents, unless a district comes twice."""
     profiles = documents.district_profiles(stored_scorecard, as_of)
     return warehouse.write_documents(DOCUMENTS, PROFILES, profiles, key=DISTRICT)
 
@@ -113,5 +115,6 @@ def store_catalog(
     warehouse: Warehouse,
     as_of: datetime | None = None,
 ) -> DataFrame:
+    """Replace the source catalog with the sizes of ``tables``, unless an id comes twice."""
     catalog = documents.source_catalog(raw.landed_file("catalog"), tables, as_of)
     return warehouse.write_documents(DOCUMENTS, CATALOG, catalog, key="id")

@@ -38,6 +38,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, then print or save its result."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "jobs":

@@ -144,6 +144,7 @@ def to_geojson(geometry: str, kinds: Sequence[str] = ANY_KIND) -> Column:
 
 
 def vertices(geometry: str) -> Column:
+    """All vertices in one array, closing ones included."""
     return F.expr(_vertices(geometry))
 
 
@@ -170,6 +171,7 @@ def ring_counts(geometry: str) -> dict[str, Column]:
 
 
 def edges(geometry: str) -> Column:
+    """The edges of all rings or paths in one array."""
     return F.expr(planar.edges_of(f"flatten({geometry}.parts)"))
 
 

@@ -18,6 +18,7 @@ def is_finite(value: Column | str) -> Column:
 
 
 def nan_to_null(value: Column | str) -> Column:
+    """Null in place of NaN, which would otherwise spoil every aggregate it enters."""
     return F.nanvl(value, F.lit(None).cast("double"))
 
 

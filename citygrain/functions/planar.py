@@ -18,6 +18,7 @@ def let(name: str, value: str, body: str) -> str:
 
 
 def bounding_box(xs: str, ys: str) -> str:
+    """The box around two arrays of coordinates."""
     return f"""named_struct(
         'west', array_min({xs}), 'south', array_min({ys}),
         'east', array_max({xs}), 'north', array_max({ys}))"""
@@ -66,6 +67,7 @@ def crosses_ray(edge: str, x: str, y: str) -> str:
 
 
 def on_edge(edge: str, x: str, y: str) -> str:
+    """Whether the point lies on the edge, its ends included."""
     return f"""({side(edge, x, y)} = 0
         AND {x} >= least({edge}.x1, {edge}.x2) AND {x} <= greatest({edge}.x1, {edge}.x2)
         AND {y} >= least({edge}.y1, {edge}.y2) AND {y} <= greatest({edge}.y1, {edge}.y2))"""

@@ -42,11 +42,13 @@ _SERIES = (
 
 
 def lambert_longitude(x: str, y: str) -> str:
+    """Degrees east of a position given in Lambert-93 metres."""
     bearing = f"atan2({x} - {_ORIGIN_X}D, {_POLE_Y}D - {y})"
     return f"({_ORIGIN_LON}D + degrees({bearing}) / {_CONE}D)"
 
 
 def lambert_latitude(x: str, y: str) -> str:
+    """Degrees north of a position given in Lambert-93 metres."""
     radius = f"hypot({x} - {_ORIGIN_X}D, {_POLE_Y}D - {y})"
     conformal = f"(pi() / 2 - 2 * atan(pow({radius} / {_EQUATOR_RADIUS}D, {1 / _CONE}D)))"
     terms = (f"{weight}D * sin({2 * n} * {conformal})" for n, weight in enumerate(_SERIES, start=1))

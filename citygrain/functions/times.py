@@ -26,14 +26,17 @@ def time_slot(instant: Column | str, seconds: int) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The date of ``instant`` in UTC."""
     return F.date_from_unix_date(time_slot(instant, 86400).cast("int"))
 
 
 def utc_hour(instant: Column | str) -> Column:
+    """The start of the UTC clock hour that holds ``instant``."""
     return F.timestamp_seconds(time_slot(instant, 3600) * 3600)
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """Elapsed seconds, with their fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
 
 

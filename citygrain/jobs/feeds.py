@@ -4,6 +4,8 @@ A streaming job takes in whatever has landed since its last run into the same ``
 then ends and returns its stored table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from citygrain.plans.cleaning.registers import clean_sales
@@ -133,7 +135,8 @@ def stream_monthly_prices(
     warehouse = Warehouse.at(spark, output_root)
     deliveries = clean_sales(RawTables(spark, data_dir).stream("property_sales"))
     table = sales.monthly_prices(deliveries, warehouse)
-    queries.await_all([sales.append_to_silver(deliveries, warehouse), table.start()])
+    starters = (partial(sales.append_to_silver, deliveries, warehouse), table.start)
+    queries.await_all(start() for start in starters)
     return table.read().drop("prix_m2_total")
 
 

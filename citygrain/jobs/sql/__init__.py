@@ -16,6 +16,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def has_statement(job: str) -> bool:
+    """Whether SQL can state the result of ``job``."""
     return (_FOLDER / f"{job}.sql").is_file()
 
 

@@ -13,6 +13,7 @@ from citygrain.functions.text import quoted
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column aliased to its key."""
     return [column.alias(name) for name, column in columns.items()]
 
 

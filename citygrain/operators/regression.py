@@ -27,11 +27,13 @@ class FixedEffects:
     nb_rows: Mapping[str, Mapping[Any, int]]
 
     def effect(self, factor: str) -> Column:
+        """The effect of each row's level of ``factor``."""
         levels = self.effects[factor]
         lookup = F.map_from_arrays(F.lit(list(levels)), F.lit(list(levels.values())))
         return F.coalesce(lookup[F.col(factor)], F.lit(0.0))
 
     def prediction(self) -> Column:
+        """The fitted response of each row."""
         start = F.col(self.covariate) * self.slope + self.intercept
         return sum(map(self.effect, self.effects), start)
 

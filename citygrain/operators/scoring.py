@@ -51,6 +51,7 @@ class Score:
     lower_is_better: tuple[str, ...] = ()
 
     def column(self, bounds: Mapping[str, Bounds]) -> Column:
+        """The score to one decimal, given the bounds of each input."""
         terms = []
         for name, weight in self.weights.items():
             scale = Bounds.inverse_scale if name in self.lower_is_better else Bounds.scale

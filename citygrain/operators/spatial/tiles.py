@@ -3,8 +3,8 @@
 A tile pairs one polygon with one square window of the grid. If the polygon covers the window, the
 tile holds no edges and anything in the window matches without a geometric test. If a border runs
 through the window, the tile holds just the edges that an eastward ray from the window can meet.
-Windows outside the polygon get no tile. A test therefore costs a few edges at most, however
-detailed the polygon is.
+Windows outside the polygon get no tile. A test therefore looks at the edges of one grid row at
+most, instead of the whole outline.
 
 Cell sizes are powers of two. Dividing by them is exact, so both sides of a join always agree on
 the cell of a coordinate.

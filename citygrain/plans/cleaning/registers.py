@@ -14,10 +14,12 @@ from citygrain.settings import DISTRICT, PARIS, SALE_RULES, City, SaleRules
 
 
 def price_per_m2() -> Column:
+    """The deed's whole price over the built area of one lot."""
     return F.try_divide("valeur_fonciere", "surface_reelle_bati")
 
 
 def has_plausible_area(rules: SaleRules = SALE_RULES) -> Column:
+    """Whether a lot is the size of a dwelling; NaN is not."""
     area = F.col("surface_reelle_bati")
     return (area > 0) & (area <= rules.max_area_m2)
 

@@ -27,6 +27,7 @@ def change_medians(years: tuple[int, int]) -> dict[str, Column]:
 
 
 def price_change(years: tuple[int, int]) -> Column:
+    """Percent change between the two :func:`change_medians`, named after their years."""
     base, target = years
     change = percent_change(F.col(f"prix_{base}"), F.col(f"prix_{target}"))
     return change.alias(f"evol_prix_{base}_{target}_pct")
@@ -39,6 +40,7 @@ def housing_pressure(flat_m2: float = STANDARD_FLAT_M2) -> Column:
 
 
 def rounded(digits: int, *names: str) -> list[Column]:
+    """The named columns at the precision at which they are stored."""
     return [round_scaled(F.col(name), digits).alias(name) for name in names]
 
 

@@ -29,6 +29,7 @@ COLOR_CLASSES = 7
 
 
 def require_map_indicators(indicators: Sequence[str]) -> None:
+    """Raise a ``ValueError`` for a name that is not offered on the map."""
     unknown = [name for name in indicators if name not in MAP_INDICATORS]
     if unknown:
         raise ValueError(f"Cannot map {unknown}; choose among {', '.join(MAP_INDICATORS)}")

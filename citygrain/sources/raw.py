@@ -66,6 +66,7 @@ class RawTables:
         return join_path(self.folder, f"{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
+        """A table with its declared columns and types."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def as_stored(self, name: str) -> DataFrame:

@@ -40,6 +40,7 @@ def read_shapefile(
 
     ``attributes`` are matched to table fields without regard to case and returned as text, null
     where empty. ``rings`` holds the record's rings as stored, and is null for a null shape.
+    ``encoding`` applies to a shapefile that has no ``.cpg`` file to state its own.
     """
     indexes = spark.read.format("binaryFile").option("pathGlobFilter", "*.shx")
     files = indexes.load(path.removesuffix(".shp") + ".shx" if path.endswith(".shp") else path)
@@ -56,7 +57,8 @@ def read_shapefile(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch.to_pylist():
-                columns, live = _read_attributes(**part, names=attributes, encoding=encoding)
+                code_page = _stated_encoding(part["stem"]) or encoding
+                columns, live = _read_attributes(**part, names=attributes, encoding=code_page)
                 yield pa.record_batch({**columns, "rings": _read_rings(**part)}).filter(live)
 
     schema = [f"`{name}` string" for name in attributes]
@@ -73,6 +75,14 @@ def _open(uri: str) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
+def _stated_encoding(stem: str) -> str | None:
+    try:
+        with _open(stem + ".cpg") as file:
+            return file.read().decode("ascii").strip()
+    except FileNotFoundError:
+        return None
+
+
 def _read_rings(stem: str, first: int, count: int) -> pa.Array:
     with _open(stem + ".shx") as index:
         entries = index.read_at(

@@ -62,13 +62,16 @@ class Warehouse:
         return read_documents(self.spark, self.path(layer, name), df.schema)
 
     def export_csv(self, name: str, df: DataFrame) -> None:
+        """Replace a CSV export."""
         write_csv(df, self.path(EXPORTS, name), mode="overwrite")
 
     def export_features(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+        """Replace a GeoJSON export with the column ``feature``."""
         path = self.path(EXPORTS, name)
         write_feature_collections(df, path, partition_by=partition_by, mode="overwrite")
 
     def has(self, layer: str, name: str) -> bool:
+        """Whether a dataset has been written completely."""
         return is_complete(self.spark, self.path(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:

@@ -81,7 +81,7 @@ def collect(
 ) -> None:
     """Run collectors side by side until they have caught up or, with ``follow``, until Ctrl-C."""
     with queries.stop_on_signal() if follow else nullcontext() as stop:
-        queries.await_all([each.start(polls, warehouse, follow) for each in collectors], stop)
+        queries.await_all((each.start(polls, warehouse, follow) for each in collectors), stop)
 
 
 def stored_counts(warehouse: Warehouse) -> DataFrame:

@@ -42,6 +42,7 @@ class LiveTable:
     rollups: Mapping[str, Transform] = field(default_factory=dict)
 
     def start(self, every_s: float | None = None) -> StreamingQuery:
+        """Start or resume the query; with a cadence it runs until it is stopped."""
         writer = self.source.writeStream.foreachBatch(self.apply_batch)
         return queries.start(writer, self.warehouse, self.name, every_s)
 
@@ -60,6 +61,7 @@ class LiveTable:
         return _read_like(shape, path) if exists(spark, path) else shape
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one batch into the table. Repeating the latest batch changes nothing."""
         spark, path = batch.sparkSession, self.warehouse.path(LIVE, self.name)
         # Each batch replaces the staged result of the one before, which is committed by then.
         staging = join_path(self.warehouse.path(CHECKPOINTS, self.name), "staged")

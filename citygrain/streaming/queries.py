@@ -2,7 +2,7 @@
 
 import signal
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,14 +24,19 @@ def start(
     return writer.trigger(processingTime=f"{every_s} seconds").start()
 
 
-def await_all(queries: Sequence[StreamingQuery], stop: threading.Event | None = None) -> None:
-    """Wait until every query has ended, one has failed or ``stop`` is set; leave none running."""
+def await_all(queries: Iterable[StreamingQuery], stop: threading.Event | None = None) -> None:
+    """Wait until every query has ended, one has failed or ``stop`` is set; leave none running.
+
+    Given a generator that starts the queries, this also covers one that fails to start.
+    """
+    started: list[StreamingQuery] = []
     try:
-        running = list(queries)
+        started.extend(queries)
+        running = started
         while running and not (stop and stop.is_set()):
             running = [query for query in running if not query.awaitTermination(0.25)]
     finally:
-        for query in queries:
+        for query in started:
             query.stop()
 
 

@@ -115,6 +115,7 @@ def station_columns(*counts: str) -> list[Column]:
 
 
 def record_position() -> list[Column]:
+    """``longitude`` and ``latitude`` of the column ``record``."""
     position = F.col("record.coordonnees_geo")
     return [position["lon"].alias("longitude"), position["lat"].alias("latitude")]
 

@@ -136,6 +136,14 @@ def test_shapefile_is_read_in_ranges(spark, tmp_path):
         read_shapefile(spark, str(folder), ["other"]).collect()
 
 
+def test_shapefile_states_its_own_encoding(spark, tmp_path):
+    write_shapefile(tmp_path / "blocks", ["NAME"], [("Cit?", [])])
+    table = tmp_path / "blocks.dbf"
+    table.write_bytes(table.read_bytes().replace(b"Cit?", "Cité".encode("cp1252")))
+    (tmp_path / "blocks.cpg").write_text("1252\n")
+    assert tuples(read_shapefile(spark, str(tmp_path), ["name"])) == [("Cité", None)]
+
+
 def test_shapefile_of_points_is_refused(spark, tmp_path):
     write_shapefile(tmp_path / "points", ["CODE"], [("1", [])])
     shapes = (tmp_path / "points.shp").read_bytes()

@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from citygrain.jobs import feeds, sql
 from citygrain.sources.raw import SCHEMAS, RawTables
@@ -231,3 +231,13 @@ def test_interrupted_collectors_stop_and_report_their_counts(spark, tmp_path):
         finished.set()
     assert tuples(counts) == [("air", 1, 0, 1), ("bikes", 0, 1, 0), ("counters", 0, 0, 0)]
     assert not spark.streams.active
+
+
+def test_a_collector_that_cannot_start_leaves_no_other_running(spark, tmp_path):
+    land(tmp_path, "feed_polls", [poll(1, "air", 0, [])])
+    broken = history.Collector("broken", lambda df: df.select("no_such_column"), 30)
+    stream = RawTables(spark, str(tmp_path)).stream("feed_polls")
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    with pytest.raises(AnalysisException):
+        history.collect(stream, warehouse, [history.REJECTS, broken], follow=True)
+    assert not spark.streams.active
