@@ -48,3 +48,11 @@ def any_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[st
     """Run a test once with the shortcuts for small inputs and once without."""
     with session_conf(spark, AS_IF_HUGE if request.param == "huge" else AS_IF_SMALL):
         yield request.param
+
+
+@pytest.fixture(scope="session")
+def database(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """JDBC address of a Derby database in this process's memory; it opens no port."""
+    log = tmp_path_factory.mktemp("derby") / "derby.log"
+    spark._jvm.System.setProperty("derby.stream.error.file", str(log))
+    return "jdbc:derby:memory:serving;create=true"

@@ -5,11 +5,12 @@ import math
 
 import pytest
 
-from citygrain.cli import all_jobs
+from citygrain.cli import all_jobs, main
 from citygrain.jobs import districts, gold, market, quality, silver, sql
 from citygrain.plans.cleaning.registers import clean_sales
 from citygrain.plans.cleaning.statistics import CITY_EXPOSURE, INCOME_FIELDS
 from citygrain.settings import City, SaleRules
+from citygrain.sources.jdbc import read_jdbc_table
 from citygrain.sources.raw import SCHEMAS, RawTables
 from tests.support import assert_same_table, duck, land, physical_plan, session_conf, tuples
 
@@ -167,6 +168,15 @@ def test_city_and_rules_are_settings(spark, town):
     assert clean_sales(raw, rules=SaleRules(max_price_m2=600)).count() == 2
 
 
+def test_another_city_is_built_and_copied_to_a_database(spark, town, tmp_path, database):
+    folders = ["--data", town, "--output", str(tmp_path)]
+    main(["build", *folders, "--city", "Far", "07", "075", "--jdbc-url", database], spark)
+    sales = read_jdbc_table(spark, database, "dvf_transactions")
+    assert tuples(sales.select("arrondissement", "prix_m2")) == [(1, 9000.0)]
+    shapes = read_jdbc_table(spark, database, "geo_arrondissements")
+    assert tuples(shapes.select("arrondissement", "srid")) == [(1, 4326), (2, 4326), (3, None)]
+
+
 def test_sales_filters_and_columns_reach_the_scan(spark, town):
     with session_conf(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         scan = physical_plan(market.price_trend(spark, town)).partition("PushedFilters")[2]

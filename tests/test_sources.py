@@ -190,12 +190,9 @@ def test_missing_raw_table_or_column_is_named(spark, tmp_path):
         raw.verify(["trees"])
 
 
-def test_spatial_table_is_replaced_over_jdbc(spark, tmp_path):
-    # Derby runs inside this process, in memory; it opens no port.
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = "jdbc:derby:memory:serving;create=true"
+def test_spatial_table_is_replaced_over_jdbc(spark, database):
     df = spark.range(3).withColumn("geometry", geometry.point("double(id)", "48.5D"))
-    jdbc.write_jdbc_table(df, url, "places")
-    jdbc.write_jdbc_table(df.where("id = 2"), url, "places")
-    loaded = jdbc.read_jdbc_table(spark, url, "places", predicates=['"id" < 1', '"id" >= 1'])
+    jdbc.write_jdbc_table(df, database, "places")
+    jdbc.write_jdbc_table(df.where("id = 2"), database, "places")
+    loaded = jdbc.read_jdbc_table(spark, database, "places", predicates=['"id" < 1', '"id" >= 1'])
     assert tuples(loaded) == [(2, '{"type":"Point","coordinates":[2.0,48.5]}', 4326)]
