@@ -15,7 +15,7 @@ from citygrain.runtime import Limit, checkpoint, checkpoint_and_measure
 # Most edges that one task labels in memory.
 EDGES_PER_TASK = Limit("spark.citygrain.edgesPerTask", 2_000_000)
 # Fewer edges than this are not worth a task of their own.
-_MIN_EDGES_PER_TASK = 5_000
+_MIN_EDGES_PER_TASK = 100_000
 _LABEL_BYTES = 64
 
 
@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame, locality: Sequence[str] = ()) -> Data
             min(spark.sparkContext.defaultParallelism, measured["edges"] // _MIN_EDGES_PER_TASK),
             1,
         )
-        ranges = edges.repartitionByRange(tasks, *(() if passes else locality), "src", "dst")
+        order = [*(() if passes else locality), "src", "dst"]
+        ranges = edges.repartitionByRange(tasks, *order) if tasks > 1 else edges.coalesce(1)
         memberships = _contract(ranges, seed=len(passes))
         leaders = memberships.select("node", "leader").distinct()
         passes.append(Lookup(leaders, 2 * measured["edges"] * _LABEL_BYTES))
