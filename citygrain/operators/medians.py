@@ -15,59 +15,59 @@ from pyspark.sql import functions as F
 from citygrain.functions.numbers import nan_to_null
 from citygrain.operators.columns import named, union_all
 from citygrain.operators.joins import Lookup, table_bytes
-from citygrain.runtime import Limit, checkpoint, checkpoint_and_measure, input_bytes
+from citygrain.runtime import Limit, checkpoint, checkpoint_and_measure
 
-# Largest stored input on which one task may hold a whole group to take its median.
-DIRECT_MEDIAN_BYTES = Limit("spark.citygrain.directMedianBytes", 16 * 2**20)
 # Buckets that each further pass splits a group's middle bucket into.
 MEDIAN_BUCKETS = Limit("spark.citygrain.medianBuckets", 250_000)
 
 # The first histogram needs no value range: its buckets are about 1.6% wide on a log scale.
 _BUCKETS_PER_LOG_UNIT = 64
-# Measure number of the extra copy of each row that feeds the ordinary aggregates.
-_WHOLE_ROW = 0
+# Measure number of the row that holds a group's ordinary aggregates.
+_WHOLE_ROW = -1
 
 
 def aggregate_with_medians(
-    df: DataFrame, keys: Sequence[str], medians: Mapping[str, Column | str], **others: Column
+    df: DataFrame,
+    keys: Sequence[str],
+    medians: Mapping[str, Column | str],
+    count: str | None = None,
+    mean: str | None = None,
+    **others: Column,
 ) -> DataFrame:
     """One row per group, with exact interpolated ``medians`` and then the aggregates ``others``.
 
-    Each median skips its own nulls and NaNs. Null keys form groups, and without keys there is
-    exactly one row. Inputs below ``spark.citygrain.directMedianBytes`` use the built-in aggregate.
+    Each median skips its own nulls and NaNs. ``count`` and ``mean`` name further figures on the
+    values of the first median, which its histogram gives for free. Null keys form groups, and
+    without keys there is exactly one row.
+
+    ``df`` is read twice, and once more for ``others``, so checkpoint one that is costly to compute.
     """
-    values = {name: nan_to_null(value).cast("double") for name, value in medians.items()}
-    if input_bytes(df) <= DIRECT_MEDIAN_BYTES.of(df.sparkSession):
-        direct = {name: F.median(value) for name, value in values.items()}
-        return df.groupBy(*keys).agg(*named({**direct, **others}))
-
-    measures = F.array(F.lit(0.0), *values.values())
-    observations = df.select("*", F.posexplode(measures).alias("_measure", "_value"))
-    known = observations.where("_value IS NOT NULL")
-    if keys:
-        results = _select_medians(known, [*keys, "_measure"], others)
-    else:
-        # An ungrouped aggregate has a value even for no rows, which no histogram can supply.
-        whole_table = df.agg(F.lit(_WHOLE_ROW).alias("_measure"), *named(others))
-        results = union_all([_select_medians(known, ["_measure"], {}), whole_table])
+    values = F.array(*(nan_to_null(value).cast("double") for value in medians.values()))
+    observations = df.select(*keys, F.posexplode(values).alias("_measure", "_value"))
+    results = [_select_medians(observations, [*keys, "_measure"])]
+    if others:
+        results.append(df.groupBy(*keys).agg(F.lit(_WHOLE_ROW).alias("_measure"), *named(others)))
 
     def pick(measure: int, column: str) -> Column:
         return F.first(F.when(F.col("_measure") == measure, F.col(column)), ignorenulls=True)
 
-    return results.groupBy(*keys).agg(
-        *(pick(number, "_median").alias(name) for number, name in enumerate(values, start=1)),
+    return union_all(results).groupBy(*keys).agg(
+        *(pick(number, "_median").alias(name) for number, name in enumerate(medians)),
+        *([F.zeroifnull(pick(0, "_values")).alias(count)] if count else []),
+        *([pick(0, "_mean").alias(mean)] if mean else []),
         *(pick(_WHOLE_ROW, name).alias(name) for name in others),
     )
 
 
-def _select_medians(
-    observations: DataFrame, groups: list[str], others: Mapping[str, Column]
-) -> DataFrame:
-    """Rows per group, exactly one of which has its ``_median``; the first pass adds ``others``."""
+def _select_medians(observations: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows per group, one of which has its ``_median`` and one its ``_values`` and ``_mean``."""
     buckets = MEDIAN_BUCKETS.of(observations.sparkSession)
     log_bucket = F.expr(f"floor(sign(_value) * log1p(abs(_value)) * {_BUCKETS_PER_LOG_UNIT})")
-    histogram = _histogram(observations, groups, log_bucket, others).selectExpr(
-        "*", "(_size + 1) DIV 2 AS _rank", "_size % 2 = 0 AS _even"
+    mean = F.try_divide(F.sum("_sum").over(Window.partitionBy(*groups)), "_size")
+    histogram = (
+        _histogram(observations, groups, log_bucket, {"_sum": F.sum("_value")})
+        .withColumns({"_values": F.col("_size"), "_mean": mean})
+        .selectExpr("* EXCEPT (_sum)", "(_size + 1) DIV 2 AS _rank", "_size % 2 = 0 AS _even")
     )
     finer_bucket = F.expr(
         f"IF(_count <= {buckets}, _value, floor((_value - _low) / (_high - _low) * {buckets}))"
@@ -83,12 +83,12 @@ def _select_medians(
             widest=F.expr("max(IF(_median IS NULL, _count, NULL))"),
         )
         passes.append(middle)
-        if measured["widest"] is None:
+        if not measured["widest"]:
             return union_all(passes)
 
-        brackets = Lookup(middle.drop(*others), measured["size"])
+        brackets = Lookup(middle.drop("_values", "_mean"), measured["size"])
         observations = brackets.attach(
-            observations.where(f"_measure != {_WHOLE_ROW}").select(*groups, "_value"),
+            observations.where("_value IS NOT NULL").select(*groups, "_value"),
             groups,
             share=F.col("_size") / measured["rows"],
         ).where("_median IS NULL AND _value >= _low AND _value <= _high")
@@ -108,7 +108,7 @@ def _histogram(
     return (
         observations.groupBy(*groups, bucket.alias("_bucket"))
         .agg(
-            F.count("*").alias("_count"),
+            F.count("_value").alias("_count"),
             F.min("_value").alias("_low"),
             F.max("_value").alias("_high"),
             *named(others),
@@ -120,7 +120,8 @@ def _histogram(
 def _middle_bucket(histogram: DataFrame, groups: list[str]) -> DataFrame:
     """The bucket that holds each group's lower middle ``_rank``, re-ranked within that bucket.
 
-    ``_median`` is set where the bucket's bounds already give both middle values.
+    ``_median`` is set where the bucket's bounds already give both middle values. A group without
+    values keeps its one empty bucket.
     """
     in_order = Window.partitionBy(*groups).orderBy("_low")
     before = F.sum("_count").over(in_order) - F.col("_count")
@@ -131,7 +132,7 @@ def _middle_bucket(histogram: DataFrame, groups: list[str]) -> DataFrame:
         histogram.withColumns(
             {"_rank": F.col("_rank") - before, "_next": F.lead("_low").over(in_order)}
         )
-        .where("_rank >= 1 AND _rank <= _count")
+        .where("_rank >= 1 AND _rank <= _count OR _size = 0")
         .withColumn("_median", median)
         .drop("_bucket", "_next")
     )

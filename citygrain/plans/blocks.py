@@ -19,11 +19,11 @@ from citygrain.settings import BLOCK
 def block_prices(silver: Silver) -> DataFrame:
     """Every block with its shape and the figures of the sales inside it, null if there are none."""
     figures = aggregate_with_medians(
-        _in_blocks(silver, "sales"),
+        _sales_in_blocks(silver, "annee", "prix_m2", "surface_reelle_bati"),
         [BLOCK],
         {"prix_m2_median": "prix_m2", "surface_median": "surface_reelle_bati"},
-        prix_m2_moyen=F.avg("prix_m2"),
-        nb_transactions=F.count("*"),
+        count="nb_transactions",
+        mean="prix_m2_moyen",
         annee_min=F.min("annee"),
         annee_max=F.max("annee"),
     )
@@ -44,7 +44,7 @@ def block_prices(silver: Silver) -> DataFrame:
 def block_affordability(silver: Silver, years: tuple[int, int] = CHANGE_YEARS) -> DataFrame:
     """Each block's price against its residents' income, and its price change; gaps stay null."""
     prices = aggregate_with_medians(
-        _in_blocks(silver, "sales"),
+        _sales_in_blocks(silver, "annee", "prix_m2"),
         [BLOCK],
         {"prix_m2_median": "prix_m2", **indicators.change_medians(years)},
     ).select(BLOCK, *rounded(1, "prix_m2_median"), indicators.price_change(years))
@@ -94,5 +94,10 @@ def _in_blocks(silver: Silver, dataset: str) -> DataFrame:
     return silver.block_index().tag_points(silver[dataset], "inner")
 
 
+def _sales_in_blocks(silver: Silver, *columns: str) -> DataFrame:
+    """Stored, since a median reads its input several times and the spatial join is to run once."""
+    return checkpoint(_in_blocks(silver, "sales").select(BLOCK, *columns))
+
+
 def _incomes(silver: Silver) -> DataFrame:
-    return aggregate_with_medians(silver["income"], [BLOCK], {"revenu_median": "revenu_median"})
+    return silver["income"].groupBy(BLOCK).agg(F.median("revenu_median").alias("revenu_median"))

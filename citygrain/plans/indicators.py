@@ -51,7 +51,7 @@ def sales_indicators(sales: DataFrame, years: tuple[int, int] = CHANGE_YEARS) ->
         _in_a_district(sales),
         [DISTRICT],
         {**medians, **change_medians(years)},
-        nb_transactions=F.count("*"),
+        count="nb_transactions",
     ).select(
         DISTRICT,
         *rounded(1, "prix_m2_median"),
@@ -79,11 +79,13 @@ def social_housing_indicators(social_housing: DataFrame) -> DataFrame:
 
 
 def income_indicators(income: DataFrame) -> DataFrame:
-    """Income, poverty and inequality of the median block; blocks are not weighted."""
-    medians = {name: name for name in ("revenu_median", "taux_pauvrete", "indice_gini")}
-    return aggregate_with_medians(_in_a_district(income), [DISTRICT], medians).select(
-        DISTRICT, *rounded(1, *medians)
-    )
+    """Income, poverty and inequality of the median block; blocks are not weighted.
+
+    The map fixes the number of blocks in a district, so the built-in median serves.
+    """
+    names = ("revenu_median", "taux_pauvrete", "indice_gini")
+    medians = _in_a_district(income).groupBy(DISTRICT).agg(*(F.median(n).alias(n) for n in names))
+    return medians.select(DISTRICT, *rounded(1, *names))
 
 
 def amenity_indicators(
@@ -94,13 +96,19 @@ def amenity_indicators(
     key: str = DISTRICT,
 ) -> DataFrame:
     """Shops, care services, schools, restaurants and monuments in every zone."""
+    return sum_onto_spine(zones, amenity_counts(facilities, restaurants, monuments, key), key)
+
+
+def amenity_counts(
+    facilities: DataFrame, restaurants: DataFrame, monuments: DataFrame, *place: str
+) -> list[DataFrame]:
+    """Each amenity's ``place`` columns, and a 1 in the count that it adds to."""
     domains = (f"int(domaine = '{text}') AS {name}" for name, text in FACILITY_DOMAINS.items())
-    contributions = [
-        facilities.selectExpr(key, *domains),
-        restaurants.selectExpr(key, "1 AS nb_restos_bars"),
-        monuments.selectExpr(key, "1 AS nb_monuments"),
+    return [
+        facilities.selectExpr(*place, *domains),
+        restaurants.selectExpr(*place, "1 AS nb_restos_bars"),
+        monuments.selectExpr(*place, "1 AS nb_monuments"),
     ]
-    return sum_onto_spine(zones, contributions, key)
 
 
 def green_indicators(

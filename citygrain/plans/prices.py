@@ -31,8 +31,8 @@ def price_stats(
         where_given(sales, arrondissement=district, annee=year, type_local=kind),
         keys,
         {"prix_m2_median": "prix_m2"},
-        prix_m2_moyen=F.avg("prix_m2"),
-        nb_transactions=F.count("*"),
+        count="nb_transactions",
+        mean="prix_m2_moyen",
     ).select(
         *keys, _whole_euros("prix_m2_moyen"), _whole_euros("prix_m2_median"), "nb_transactions"
     )
@@ -112,7 +112,7 @@ def approx_price_quantiles(
 def median_prices(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The unrounded ``prix_m2_median`` and ``nb_transactions`` of each group."""
     return aggregate_with_medians(
-        sales, keys, {"prix_m2_median": "prix_m2"}, nb_transactions=F.count("*")
+        sales, keys, {"prix_m2_median": "prix_m2"}, count="nb_transactions"
     )
 
 

@@ -151,11 +151,9 @@ def build_summary(silver: Silver, block_prices: DataFrame) -> DataFrame:
             silver["social_housing"].agg(total("nb_logements").alias("nb_logements_sociaux")),
             silver["green_spaces"].agg((total("surface_m2") / 1e4).alias("green_hectares")),
             silver["bike_stations"].agg(total("capacity").alias("bike_capacity")),
-            aggregate_with_medians(
-                block_prices,
-                [],
-                {"block_price_median": "prix_m2_median"},
-                nb_blocks_without_price=F.count_if(F.isnull("prix_m2_median")),
+            block_prices.agg(
+                F.median("prix_m2_median").alias("block_price_median"),
+                F.count_if(F.isnull("prix_m2_median")).alias("nb_blocks_without_price"),
             ),
         ]
     )

@@ -58,7 +58,7 @@ def rental_yield(sales: DataFrame, rents: DataFrame) -> DataFrame:
     medians = {"prix_m2_median": "prix_m2", "loyer_ref_median": "loyer_ref"}
     gross_yield = F.col("loyer_ref_median") * 12 / F.col("prix_m2_median") * 100
     return (
-        aggregate_with_medians(both, keys, medians, nb_transactions=F.count("prix_m2"))
+        aggregate_with_medians(both, keys, medians, count="nb_transactions")
         .dropna(subset=list(medians))
         .select(*keys, "nb_transactions", *medians, gross_yield.alias("yield_pct"))
     )

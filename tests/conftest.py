@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from citygrain.operators.graphs import EDGES_PER_TASK
 from citygrain.operators.joins import BROADCAST_BYTES, ROWS_PER_SALT
-from citygrain.operators.medians import DIRECT_MEDIAN_BYTES, MEDIAN_BUCKETS
+from citygrain.operators.medians import MEDIAN_BUCKETS
 from citygrain.session import get_session
 from tests.support import session_conf
 
@@ -13,13 +13,10 @@ from tests.support import session_conf
 AS_IF_HUGE = {
     BROADCAST_BYTES.key: -1,
     ROWS_PER_SALT.key: 5,
-    DIRECT_MEDIAN_BYTES.key: -1,
     MEDIAN_BUCKETS.key: 16,
     EDGES_PER_TASK.key: 200,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
-# Frames built in memory have no stored size, so they would otherwise count as huge.
-AS_IF_SMALL = {DIRECT_MEDIAN_BYTES.key: 2**80}
 
 
 @pytest.fixture(scope="session")
@@ -45,8 +42,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(params=["small", "huge"])
 def any_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
-    """Run a test once with the shortcuts for small inputs and once without."""
-    with session_conf(spark, AS_IF_HUGE if request.param == "huge" else AS_IF_SMALL):
+    """Run a test once with the default size limits and once with every table beyond them."""
+    with session_conf(spark, AS_IF_HUGE if request.param == "huge" else {}):
         yield request.param
 
 

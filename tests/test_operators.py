@@ -48,7 +48,14 @@ def test_medians_are_exact_for_any_distribution(spark, any_size):
         (k, median(values), median(values, 5e-324), len(values)) for k, values in groups.items()
     }
     assert set(tuples(result)) == expected
-    assert ("percentile" in physical_plan(result)) == (any_size == "small")
+    assert "percentile" not in physical_plan(result)
+
+
+def test_count_and_mean_come_with_the_median(spark):
+    rows = [("a", 1.0), ("a", 2.0), ("a", 9.0), ("a", None), ("b", None)]
+    df = frame(spark, rows, "k string, v double")
+    result = aggregate_with_medians(df, ["k"], {"m": "v"}, count="n", mean="mean")
+    assert tuples(result) == [("a", 2.0, 3, 4.0), ("b", None, 0, None)]
 
 
 def test_median_of_a_whole_table_is_one_row_even_if_empty(spark, any_size):
