@@ -48,5 +48,14 @@ def nearest_transit_station(
     return mobility.nearest_transit_station(silver["sales"], silver["transit_stations"], reach_m)
 
 
+def amenities_near_sales(
+    spark: SparkSession, data_dir: str, reach_m: float = mobility.ERRAND_DISTANCE_M
+) -> DataFrame:
+    """Every sale with the shops, care, schools, restaurants and monuments a short walk away."""
+    silver = clean_tables(spark, data_dir)
+    tables = (silver[name] for name in ("sales", "facilities", "restaurants", "monuments"))
+    return mobility.amenities_near_sales(*tables, reach_m)
+
+
 def _lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycle_lane_shapes(RawTables(spark, data_dir).layer("cycle_lanes"))

@@ -3,10 +3,12 @@
 * :mod:`.zones` matches any number of points or shapes to a layer of administrative zones.
 * :mod:`.overlay` matches points or lines to polygons when both layers are large.
 * :mod:`.nearest` finds each point's nearest site on the sphere.
+* :mod:`.reach` totals the sites within a distance of each point.
 """
 
 from citygrain.operators.spatial.nearest import with_nearest
 from citygrain.operators.spatial.overlay import Overlay
+from citygrain.operators.spatial.reach import with_totals_within
 from citygrain.operators.spatial.zones import ZoneIndex
 
-__all__ = ["Overlay", "ZoneIndex", "with_nearest"]
+__all__ = ["Overlay", "ZoneIndex", "with_nearest", "with_totals_within"]

@@ -40,10 +40,10 @@ def with_nearest(points: DataFrame, sites: DataFrame, site_id: str, reach_m: flo
         .groupBy(F.col("longitude").alias("_site_lon"), F.col("latitude").alias("_site_lat"))
         .agg(F.min(site_id).alias(site_id))
     )
-    offered = Lookup.measure(_in_space(stops, "_site_lon", "_site_lat", "_site"))
+    offered = Lookup.measure(in_space(stops, "_site_lon", "_site_lat", "_site"))
     places = points.groupBy(*_POSITION).agg(F.count("*").alias("_rows"))
 
-    radii = _search_radii(offered.table, reach_m)
+    radii = search_radii(offered.table, reach_m)
     answers = []
     for radius in radii[:-1]:
         searched = checkpoint(_search(places, offered, site_id, radius))
@@ -55,7 +55,7 @@ def with_nearest(points: DataFrame, sites: DataFrame, site_id: str, reach_m: flo
     return join_back(points, union_all(answers), _POSITION, weight="_rows").drop("_rows")
 
 
-def _in_space(df: DataFrame, lon: str, lat: str, prefix: str) -> DataFrame:
+def in_space(df: DataFrame, lon: str, lat: str, prefix: str) -> DataFrame:
     """Add Earth-centred coordinates in metres; they are null for an unusable position."""
     radius = f"IF({on_earth(lon, lat)}, {EARTH_RADIUS_M}D, NULL)"
     return df.selectExpr(
@@ -66,7 +66,7 @@ def _in_space(df: DataFrame, lon: str, lat: str, prefix: str) -> DataFrame:
     )
 
 
-def _search_radii(stops: DataFrame, reach_m: float) -> list[float]:
+def search_radii(stops: DataFrame, reach_m: float) -> list[float]:
     """Ascending radii, from the widest at which sites are still sparse up to ``reach_m``."""
     radii = [reach_m / _RADIUS_STEP**step for step in reversed(range(_MAX_PASSES))]
     sparse = (
@@ -91,7 +91,7 @@ def _search(places: DataFrame, stops: Lookup, site_id: str, radius: float) -> Da
     for axis in _AXES:
         lowest = f"floor((_site_{axis} - {chord}) / {cell})"
         reached = reached.selectExpr("*", f"explode(array({lowest}, {lowest} + 1)) AS _cell_{axis}")
-    placed = _in_space(places, *_POSITION, "_place").selectExpr(
+    placed = in_space(places, *_POSITION, "_place").selectExpr(
         "*", *(f"floor(_place_{axis} / {cell}) AS _cell_{axis}" for axis in _AXES)
     )
     gaps = (f"(_place_{axis} - _site_{axis})" for axis in _AXES)

@@ -4,7 +4,8 @@ Cells are about as wide as a typical polygon. A polygon far larger than that, su
 gardens, becomes thousands of tiles, so the rows that fall in it spread over as many join keys.
 Copies of a polygon are parsed, tiled and tested once, and crowded cells are salted.
 
-A row can meet many tiles here, so their edges are exploded and tested in compiled code.
+A row can meet many tiles here. The join itself decides each pair, by a compiled test of the
+polygon's box and then by the tile's edges, so nothing but matches goes on to be aggregated.
 """
 
 import math
@@ -24,6 +25,9 @@ _MAX_CELLS_ACROSS = 256
 _GRID_STEP = 16
 # Part of a cell by which a line's track is widened, to absorb rounding where it grazes a corner.
 _TRACK_MARGIN = 1e-6
+# A line is first followed through blocks of this many cells across, and empty ones are skipped.
+_BLOCK_CELLS = 64
+_BOUNDS = {f"_bound_{side}": f"_box.{side}" for side in ("west", "south", "east", "north")}
 
 _EXTENT = planar.extent("_box")
 # Size of a numeric key and a fingerprint in a broadcast table.
@@ -65,13 +69,14 @@ class Overlay:
             for size in self._cell_sizes
         )
         sized = self._outlines.selectExpr("*", f"CASE {fitting} END AS _tile_size")
-        self._tiles = tiles.build_tiles(sized)
+        bounds = {name: F.col(side) for name, side in _BOUNDS.items()}
+        self._tiles = tiles.build_tiles(sized.withColumns(bounds), carry=list(_BOUNDS))
 
     def aggregate_points(self, points: DataFrame, **aggregates: Column) -> DataFrame:
         """``aggregates`` over the points strictly inside each polygon; null where there is none.
 
-        The rows of ``points`` must be distinct. Count repeats into a column beforehand, which also
-        makes a spot with millions of them as cheap as any other.
+        Count repeated points into a column beforehand, which makes a spot with millions of them as
+        cheap as any other.
         """
         located = points.where("abs(longitude + latitude) < double('Infinity')")
         probes = self._on_each_grid(located).selectExpr(
@@ -79,15 +84,12 @@ class Overlay:
             "floor(longitude / _tile_size) AS _tile_x",
             "floor(latitude / _tile_size) AS _tile_y",
         )
-        on_border = planar.on_edge("_edge", "longitude", "latitude")
-        crosses = planar.crosses_ray("_edge", "longitude", "latitude")
-        pairs = (
-            self._with_edges(probes, "true")
-            .where(f"_edge IS NULL OR {crosses} OR {on_border}")
-            .groupBy(*probes.columns, "_polygon")
-            .agg(F.expr(f"count(*) % 2 = 1 AND count_if({on_border}) = 0 AS _inside"))
-            .where("_inside")
-        )
+        on_border = f"exists(_tile_edges, e -> {planar.on_edge('e', 'longitude', 'latitude')})"
+        inside = f"""longitude > _bound_west AND longitude < _bound_east
+            AND latitude > _bound_south AND latitude < _bound_north
+            AND (_tile_edges IS NULL
+                OR {planar.encloses("_tile_edges", "longitude", "latitude")} AND NOT {on_border})"""
+        pairs = self._tiles.join(probes, tiles.CELL, inside, "inner")
         per_outline = join_onto_spine(
             self._outlines.select("_polygon", "_copies"),
             [pairs.groupBy("_polygon").agg(*named(aggregates))],
@@ -98,69 +100,74 @@ class Overlay:
 
     def pairs_with_lines(self, lines: DataFrame, line_key: str) -> DataFrame:
         """The keys of each line and polygon that share a point, once per pair."""
-        touches = planar.touch("_piece", "_edge")
-        crosses = planar.crosses_ray("_edge", "_piece.x1", "_piece.y1")
         # A path that touches no border meets the polygon only if it starts inside.
-        meets = f"count_if(_edge IS NOT NULL AND {touches}) > 0 OR count(*) % 2 = 1"
-        pairs = (
-            self._with_edges(self._tracks(lines, line_key), "_starts OR _tile_edges IS NOT NULL")
-            .where(f"_edge IS NULL OR (_starts AND {crosses}) OR {touches}")
-            .groupBy(line_key, "_path_no", "_polygon")
-            .agg(F.expr(f"{meets} AS _meets"))
-            .where("_meets")
-            .select(line_key, "_polygon")
-            .distinct()
-        )
+        meets = f"""{planar.spans("_piece", "x", "_bound_west", "_bound_east")}
+            AND {planar.spans("_piece", "y", "_bound_south", "_bound_north")}
+            AND IF(_tile_edges IS NULL, _starts,
+                exists(_tile_edges, e -> {planar.touch("_piece", "e")})
+                OR _starts AND {planar.encloses("_tile_edges", "_piece.x1", "_piece.y1")})"""
+        matches = self._tiles.join(self._tracks(lines, line_key), tiles.CELL, meets, "inner")
+        pairs = matches.select(line_key, "_polygon").distinct()
         return self._members.join(pairs, ["_polygon"], "true", "inner").select(line_key, self.key)
 
     def _on_each_grid(self, df: DataFrame) -> DataFrame:
         return df.withColumn("_tile_size", F.explode(F.lit(self._cell_sizes)))
 
-    def _with_edges(self, probes: DataFrame, condition: str) -> DataFrame:
-        """One row per probe and ``_edge`` of a tile in its cell; null for a covered tile."""
-        candidates = self._tiles.join(probes, tiles.CELL, condition, "inner")
-        return candidates.withColumn("_edge", F.explode_outer("_tile_edges"))
-
     def _tracks(self, lines: DataFrame, line_key: str) -> DataFrame:
-        """One row per straight ``_piece`` of a line and cell that it passes through.
+        """One row per straight ``_piece`` of a line and cell that it passes through, near any tile.
 
-        Following the piece row by row keeps a long diagonal linear in its length, where its
-        bounding box would be quadratic. ``_starts`` marks the row that holds a path's first vertex.
+        ``_starts`` marks the row that holds a path's first vertex.
         """
-
-        def cells(low: str, high: str) -> str:
-            first = f"floor({low} / _tile_size - {_TRACK_MARGIN}D)"
-            last = f"floor({high} / _tile_size + {_TRACK_MARGIN}D)"
-            return f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL))"
-
-        south, north = "least(_piece.y1, _piece.y2)", "greatest(_piece.y1, _piece.y2)"
-
-        def x_at(y: str, if_level: str) -> str:
-            rise = f"least({north}, greatest({south}, {y})) - _piece.y1"
-            run = f"try_divide({rise}, _piece.y2 - _piece.y1) * (_piece.x2 - _piece.x1)"
-            return f"coalesce(_piece.x1 + {run}, {if_level})"
-
-        box = {side: f"{value}D" for side, value in self._box.items()}
-        paths = F.posexplode(F.flatten("geometry.parts")).alias("_path_no", "_path")
+        paths = F.explode(F.flatten("geometry.parts")).alias("_path")
         pieces = lines.select(line_key, paths).selectExpr(
-            line_key, "_path_no", f"posexplode({planar.path_edges('_path')}) AS (_piece_no, _piece)"
+            line_key, f"posexplode({planar.path_edges('_path')}) AS (_piece_no, _piece)"
         )
+        block = f"(_tile_size * {_BLOCK_CELLS})"
+        layer = {side: f"floor({value}D / {block})" for side, value in self._box.items()}
+        occupied = self._tiles.table.selectExpr(
+            "_tile_size", *(f"floor(_tile_{a} / {_BLOCK_CELLS}) AS _block_{a}" for a in "xy")
+        ).distinct()
+        blocks = _walk(self._on_each_grid(pieces), "_block", block, layer).join(
+            Lookup(occupied, self._tiles.size_bytes).hinted, occupied.columns, "left_semi"
+        )
+        west, south = (f"_block_{axis} * {_BLOCK_CELLS}" for axis in "xy")
+        last = _BLOCK_CELLS - 1
+        within = {
+            "west": west,
+            "south": south,
+            "east": f"{west} + {last}",
+            "north": f"{south} + {last}",
+        }
         starts = """_piece_no = 0
             AND floor(_piece.x1 / _tile_size) = _tile_x
             AND floor(_piece.y1 / _tile_size) = _tile_y"""
-        rows = cells(f"greatest({south}, {box['south']})", f"least({north}, {box['north']})")
-        columns = cells(
-            f"greatest(least(_enters, _leaves), {box['west']})",
-            f"least(greatest(_enters, _leaves), {box['east']})",
-        )
-        return (
-            self._on_each_grid(pieces)
-            .selectExpr("*", f"{rows} AS _tile_y")
-            .selectExpr(
-                "*",
-                f"{x_at('_tile_y * _tile_size', '_piece.x1')} AS _enters",
-                f"{x_at('(_tile_y + 1) * _tile_size', '_piece.x2')} AS _leaves",
-            )
-            .selectExpr("*", f"{columns} AS _tile_x")
-            .selectExpr(line_key, "_path_no", "_piece", *tiles.CELL, f"{starts} AS _starts")
-        )
+        cells = _walk(blocks, "_tile", "_tile_size", within)
+        return cells.selectExpr(line_key, "_piece", *tiles.CELL, f"{starts} AS _starts")
+
+
+def _walk(pieces: DataFrame, cell: str, size: str, limits: dict[str, str]) -> DataFrame:
+    """Add a row for each ``<cell>_x`` and ``<cell>_y`` within ``limits`` that a ``_piece`` crosses.
+
+    Following the piece row by row keeps a long diagonal linear in its length, where its bounding
+    box would be quadratic.
+    """
+
+    def cells(low: str, high: str, lowest: str, highest: str) -> str:
+        first = f"floor(greatest({low} / {size} - {_TRACK_MARGIN}D, {limits[lowest]}))"
+        last = f"floor(least({high} / {size} + {_TRACK_MARGIN}D, {limits[highest]}))"
+        return f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL))"
+
+    south, north = "least(_piece.y1, _piece.y2)", "greatest(_piece.y1, _piece.y2)"
+
+    def x_at(y: str, if_level: str) -> Column:
+        rise = f"least({north}, greatest({south}, {y})) - _piece.y1"
+        run = f"try_divide({rise}, _piece.y2 - _piece.y1) * (_piece.x2 - _piece.x1)"
+        return F.expr(f"coalesce(_piece.x1 + {run}, {if_level})")
+
+    ends = {
+        "_enters": x_at(f"{cell}_y * {size}", "_piece.x1"),
+        "_leaves": x_at(f"({cell}_y + 1) * {size}", "_piece.x2"),
+    }
+    columns = cells("least(_enters, _leaves)", "greatest(_enters, _leaves)", "west", "east")
+    rows = pieces.selectExpr("*", f"{cells(south, north, 'south', 'north')} AS {cell}_y")
+    return rows.withColumns(ends).selectExpr("*", f"{columns} AS {cell}_x")

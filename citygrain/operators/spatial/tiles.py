@@ -10,6 +10,8 @@ Cell sizes are powers of two. Dividing by them is exact, so both sides of a join
 the cell of a coordinate.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +42,12 @@ def bands(sized_outlines: DataFrame, reach: int = 1) -> DataFrame:
     )
 
 
-def build_tiles(sized_outlines: DataFrame, reach: int = 1) -> Lookup:
+def build_tiles(sized_outlines: DataFrame, reach: int = 1, carry: Sequence[str] = ()) -> Lookup:
     """Tile polygons with windows of ``reach`` by ``reach`` cells.
 
     An outline is a ``_polygon`` id with its ``_box``, ``_edges`` and ``_tile_size``. A tile is that
     id, the :data:`CELL` at its window's south-west corner and ``_tile_edges``, which is null for a
-    covered window. An empty polygon gets no tiles.
+    covered window, and any columns to ``carry``. An empty polygon gets no tiles.
     """
     west, east = "(_tile_x * _tile_size)", f"((_tile_x + {reach}) * _tile_size)"
     xs = "concat(_band.x1, _band.x2)"
@@ -60,7 +62,7 @@ def build_tiles(sized_outlines: DataFrame, reach: int = 1) -> Lookup:
     windows = bands(sized_outlines, reach).selectExpr("*", f"{columns} AS _tile_x")
     return Lookup.measure(
         compute_once(windows, _west=F.expr(west)).selectExpr(
-            "_polygon", *CELL, f"explode({tile}) AS _tile_edges"
+            "_polygon", *CELL, *carry, f"explode({tile}) AS _tile_edges"
         )
     )
 

@@ -22,13 +22,29 @@ from citygrain.operators.spatial import tiles
 _CELL_WIDTH_BANDS = 16
 _CELL_HEIGHT_BANDS = 1 / 4
 
+_CONTAINS = """latitude >= _floor AND latitude < _ceiling
+    AND longitude >= _from AND longitude < _to
+    AND (latitude > _floor OR longitude > _ledge_end)
+    AND _left_run * (latitude - _left_y) < _left_rise * (longitude - _left_x)
+    AND _right_run * (latitude - _right_y) > _right_rise * (longitude - _right_x)"""
+
 
 @dataclass(frozen=True)
 class Trapezoids:
-    """One row per ``_polygon``, strip and grid cell, and the SQL that joins points to them."""
+    """One row per ``_polygon``, strip and grid cell of ``width`` by ``height``."""
 
     lookup: Lookup
-    strictly_contain: str
+    width: str
+    height: str
+
+    def join(self, points: DataFrame, how: str, also: str = "true") -> DataFrame:
+        """Join points to each ``_polygon`` that strictly contains them, if ``also`` holds."""
+        cells = {
+            "_cell_x": F.expr(f"floor(longitude / {self.width})"),
+            "_cell_y": F.expr(f"floor(latitude / {self.height})"),
+        }
+        joined = self.lookup.join(points.withColumns(cells), cells, f"{_CONTAINS} AND {also}", how)
+        return joined.drop(*self.lookup.table.drop("_polygon").columns)
 
 
 def build_trapezoids(outlines: DataFrame, band_size: float) -> Trapezoids:
@@ -41,15 +57,7 @@ def build_trapezoids(outlines: DataFrame, band_size: float) -> Trapezoids:
         .selectExpr("* EXCEPT (_eastmost)", f"explode({columns}) AS _cell_x")
         .selectExpr("*", f"explode({rows}) AS _cell_y")
     )
-    return Trapezoids(
-        Lookup.measure(cells),
-        f"""_cell_x = floor(longitude / {width}) AND _cell_y = floor(latitude / {height})
-            AND latitude >= _floor AND latitude < _ceiling
-            AND longitude >= _from AND longitude < _to
-            AND (latitude > _floor OR longitude > _ledge_end)
-            AND _left_run * (latitude - _left_y) < _left_rise * (longitude - _left_x)
-            AND _right_run * (latitude - _right_y) > _right_rise * (longitude - _right_x)""",
-    )
+    return Trapezoids(Lookup.measure(cells), width, height)
 
 
 def _slabs(outlines: DataFrame, band_size: float) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every input row looks up exactly one grid window, so each match is a single equi-join: rows are
 never exploded, need no id, and repeated rows stay repeated. While the index fits a broadcast, the
-large side is not shuffled at all and a crowded spot is no hotter than any other.
+large side is not shuffled at all and a crowded spot is no hotter than any other. Beyond that, the
+crowded windows are salted.
 """
 
 import math
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.functions import geometry, planar, sphere
-from citygrain.operators.columns import compute_once
+from citygrain.operators.columns import compute_once, fingerprint
+from citygrain.operators.joins import Lookup
 from citygrain.operators.spatial import tiles, trapezoids
 from citygrain.runtime import checkpoint_and_measure, input_bytes, once
 
@@ -21,6 +23,7 @@ _BYTES_PER_BUILD_TASK = 2**20
 
 # Relative area that rounding can leave of a flat polygon, or of two polygons that merely touch.
 _NEGLIGIBLE = 1e-10
+_EDGES_PER_BAND = 24
 
 # The tile's edges at the latitudes of a shape, and the test for those that enter the shape's box.
 _LEVEL_EDGES = f"filter(_tile_edges, e -> {planar.spans('e', 'y', '_box.south', '_box.north')})"
@@ -67,20 +70,17 @@ class ZoneIndex:
 
         A ``left`` join keeps an unmatched point once, with a null key; ``inner`` drops it.
         """
-        pieces = self._trapezoids()
-        tagged = points.join(pieces.lookup.hinted, F.expr(pieces.strictly_contain), how)
-        return tagged.withColumnRenamed("_polygon", self.key).drop(*pieces.lookup.table.columns)
+        return self._trapezoids().join(points, how).withColumnRenamed("_polygon", self.key)
 
     def tag_points_once(self, points: DataFrame) -> DataFrame:
         """Exactly one row per point, with the lowest key among the zones that contain it."""
-        pieces = self._trapezoids()
-        lower_zone = F.expr(f"_polygon < {self.key} AND {pieces.strictly_contain}")
-        return self.tag_points(points).join(pieces.lookup.hinted, lower_zone, "left_anti")
+        lower_zone = f"_polygon < {self.key}"
+        return self._trapezoids().join(self.tag_points(points), "left_anti", lower_zone)
 
     def tag_shapes(self, shapes: DataFrame, how: str = "left") -> DataFrame:
         """One row per line or polygon and zone with which it shares a point, borders included."""
         tagged = self._join_shapes(shapes, _REACHES_BORDER, how)
-        helpers = ("_box", "_size", *tiles.CELL, "_tile_edges")
+        helpers = ("_box", *tiles.CELL, "_tile_edges")
         return tagged.drop(*helpers).withColumnRenamed("_polygon", self.key)
 
     def measure_lines(self, lines: DataFrame) -> DataFrame:
@@ -96,21 +96,31 @@ class ZoneIndex:
             .agg(F.expr(f"sum({metres} * share) AS length_m"))
         )
 
-    def apportion(self, polygons: DataFrame, polygon_id: str, amount: str) -> DataFrame:
-        """Share each polygon's ``amount`` among zones by common area, and total it per zone."""
-        pairs = compute_once(self._with_borders(polygons), _area=geometry.area("geometry"))
+    def apportion(self, polygons: DataFrame, amount: str) -> DataFrame:
+        """Share each polygon's ``amount`` among zones by common area, and total it per zone.
+
+        The polygons wholly inside a zone fall into one group, and so do all copies of a shape that
+        straddles its border. Such a shape is clipped once, in bands of latitude that hold few
+        edges.
+        """
         clipped = F.col("_borders").isNotNull()
-        edge_pairs = (
-            pairs.where(f"_area > pow({planar.extent('_box')}, 2) * {_NEGLIGIBLE}")
-            .withColumn("_edges", F.when(clipped, geometry.oriented_edges("geometry")))
-            .withColumn("own", F.explode_outer("_edges"))
-            .withColumn("far", F.explode_outer("_borders"))
+        shapes = (
+            compute_once(self._with_borders(polygons), _area=geometry.area("geometry"))
+            .where(f"_area > pow({planar.extent('_box')}, 2) * {_NEGLIGIBLE}")
+            .withColumns(
+                {name: F.when(clipped, F.col(name)) for name in ("geometry", "_box", "_area")}
+            )
+            .groupBy("_polygon", "geometry", "_box", "_area", "_borders")
+            .agg(F.sum(amount).alias(amount))
+        )
+        shapes = compute_once(
+            shapes, _shape=fingerprint("geometry"), _edges=geometry.oriented_edges("geometry")
         )
         share = F.expr("IF(far IS NULL, 1D, _overlap / _area)")
-        terms = _with_overlap_terms(edge_pairs).withColumn("share", share)
-        # Whole polygons fall into one group per zone, so only clipped ones are shuffled one by one.
         return (
-            terms.groupBy("_polygon", F.expr(f"IF(far IS NULL, NULL, {polygon_id})"))
+            _with_overlap_terms(_edge_pairs(shapes))
+            .withColumn("share", share)
+            .groupBy("_polygon", "_shape")
             .agg(F.expr("sum(share) AS shares"), F.expr(f"sum(share * {amount}) AS part"))
             .where(f"shares > {_NEGLIGIBLE}")
             .groupBy(F.col("_polygon").alias(self.key))
@@ -121,10 +131,10 @@ class ZoneIndex:
         layer = self._layer()
         return trapezoids.build_trapezoids(layer.outlines, layer.cell_sizes[0])
 
-    def _build_tiles(self) -> DataFrame:
+    def _build_tiles(self) -> Lookup:
         layer = self._layer()
         sized = layer.outlines.withColumn("_tile_size", F.explode(F.lit(layer.cell_sizes)))
-        return tiles.build_tiles(sized, reach=2).hinted
+        return tiles.build_tiles(sized, reach=2)
 
     def _with_borders(self, shapes: DataFrame) -> DataFrame:
         """Pair shapes with the zones they may overlap, and add the ``_borders`` to clip them by.
@@ -147,8 +157,10 @@ class ZoneIndex:
         east, north = f"least(_box.east, {layer.east}D)", f"least(_box.north, {layer.north}D)"
         extent = f"greatest({east} - {west}, {north} - {south})"
         fitting = " ".join(f"WHEN {extent} < {size}D THEN {size}D" for size in layer.cell_sizes)
-        placed = compute_once(shapes, _box=geometry.bounding_box("geometry")).withColumn(
-            "_size", F.expr(f"CASE WHEN _box.west IS NULL THEN NULL {fitting} END")
+        size = F.expr(f"CASE WHEN _box.west IS NULL THEN NULL {fitting} END")
+        boxed = compute_once(shapes, _box=geometry.bounding_box("geometry"))
+        placed = boxed.withColumn("_tile_size", size).selectExpr(
+            "*", f"floor({west} / _tile_size) AS _tile_x", f"floor({south} / _tile_size) AS _tile_y"
         )
         starts_inside = f"""exists(flatten(geometry.parts), path ->
             size(path) > 0 AND {planar.encloses("level", "path[0].x", "path[0].y")})"""
@@ -156,10 +168,7 @@ class ZoneIndex:
             "nearby", f"filter(level, {_IS_NEARBY})", f"size(nearby) > 0 AND {near_border}"
         )
         matches = planar.let("level", _LEVEL_EDGES, f"{starts_inside} OR {comes_near}")
-        condition = F.expr(f"""_tile_size = _size
-            AND _tile_x = floor({west} / _size) AND _tile_y = floor({south} / _size)
-            AND (_tile_edges IS NULL OR {matches})""")
-        return placed.join(self._tiles(), condition, how)
+        return self._tiles().join(placed, tiles.CELL, f"_tile_edges IS NULL OR {matches}", how)
 
 
 def _measure_layer(zones: DataFrame, key: str) -> _Layer:
@@ -186,6 +195,32 @@ def _measure_layer(zones: DataFrame, key: str) -> _Layer:
     return _Layer(outlines, west, south, east, north, cell_sizes)
 
 
+def _edge_pairs(shapes: DataFrame) -> DataFrame:
+    """Each ``own`` edge and ``far`` border edge in the same band, from ``_floor`` to ``_ceiling``.
+
+    A shape without borders keeps one row, with nulls.
+    """
+
+    def cut(band: str) -> str:
+        level = f"_box.south + (_box.north - _box.south) * ({band}) / _bands"
+        return f"IF({band} = _bands, _box.north, {level})"
+
+    in_band = f"e -> {planar.spans('e', 'y', '_floor', '_ceiling')}"
+    fewer = "least(array_size(_edges), array_size(_borders))"
+    bands = (
+        shapes.selectExpr("*", f"1 + {fewer} DIV {_EDGES_PER_BAND} AS _bands")
+        .selectExpr("*", "explode_outer(sequence(0, _bands - 1)) AS _band")
+        .selectExpr("*", f"{cut('_band')} AS _floor", f"{cut('_band + 1')} AS _ceiling")
+    )
+    own, far = (F.expr(f"filter({edges}, {in_band})") for edges in ("_edges", "_borders"))
+    return (
+        compute_once(bands, _own=own, _far=far)
+        .where("_far IS NULL OR size(_far) > 0 AND size(_own) > 0")
+        .withColumn("own", F.explode_outer("_own"))
+        .withColumn("far", F.explode_outer("_far"))
+    )
+
+
 def _with_overlap_terms(edge_pairs: DataFrame) -> DataFrame:
     """Add the ``_overlap`` that the edges ``own`` and ``far`` contribute to their polygons.
 
@@ -205,8 +240,8 @@ def _with_overlap_terms(edge_pairs: DataFrame) -> DataFrame:
     return (
         edge_pairs.selectExpr(
             "*",
-            "greatest(least(own.y1, own.y2), least(far.y1, far.y2)) AS _south",
-            "least(greatest(own.y1, own.y2), greatest(far.y1, far.y2)) AS _north",
+            "greatest(least(own.y1, own.y2), least(far.y1, far.y2), _floor) AS _south",
+            "least(greatest(own.y1, own.y2), greatest(far.y1, far.y2), _ceiling) AS _north",
         )
         .where("far IS NULL OR _south < _north")
         .selectExpr("*", *slopes)

@@ -39,9 +39,7 @@ def green_area_by_district(
     districts: DataFrame, index: ZoneIndex, green_spaces: DataFrame
 ) -> DataFrame:
     """Declared green surface shared among districts by overlap, so none is counted twice."""
-    shared = index.apportion(green_spaces, "feature_id", "surface_m2").toDF(
-        DISTRICT, "surface_verte_m2"
-    )
+    shared = index.apportion(green_spaces, "surface_m2").toDF(DISTRICT, "surface_verte_m2")
     return (
         join_onto_spine(districts.select(DISTRICT, "surface_m2"), [shared], DISTRICT)
         .fillna(0, "surface_verte_m2")

@@ -1,16 +1,19 @@
-"""Access to transit, and the length and connectedness of the cycle network."""
+"""Access to transit and amenities, and the length and connectedness of the cycle network."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.functions import geometry
+from citygrain.operators.columns import union_all
 from citygrain.operators.graphs import connected_components
 from citygrain.operators.joins import join_back, join_onto_spine
-from citygrain.operators.spatial import ZoneIndex, with_nearest
+from citygrain.operators.spatial import ZoneIndex, with_nearest, with_totals_within
+from citygrain.plans.indicators import amenity_counts
 from citygrain.runtime import checkpoint
 from citygrain.settings import DISTRICT
 
 WALKING_DISTANCE_M = 1000.0
+ERRAND_DISTANCE_M = 500.0
 
 
 def nearest_transit_station(
@@ -25,6 +28,19 @@ def nearest_transit_station(
     )
 
 
+def amenities_near_sales(
+    sales: DataFrame,
+    facilities: DataFrame,
+    restaurants: DataFrame,
+    monuments: DataFrame,
+    reach_m: float = ERRAND_DISTANCE_M,
+) -> DataFrame:
+    """Every sale with the amenities of each kind around it, whichever district they lie in."""
+    position = ["longitude", "latitude"]
+    amenities = union_all(amenity_counts(facilities, restaurants, monuments, *position))
+    return with_totals_within(sales.select("id_mutation", "prix_m2", *position), amenities, reach_m)
+
+
 def cycle_lane_length_by_district(
     districts: DataFrame, index: ZoneIndex, lanes: DataFrame
 ) -> DataFrame:

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citygrain.functions.geometry import from_geojson
-from citygrain.operators.spatial import Overlay, ZoneIndex, with_nearest
+from citygrain.operators.spatial import Overlay, ZoneIndex, with_nearest, with_totals_within
 from tests.support import assert_same_rows, frame, haversine, jts, physical_plan, tuples
 
 
@@ -235,14 +235,14 @@ def test_amounts_are_shared_by_common_area(spark, index):
     weighted = layer(spark, POLYGONS | NO_SHAPE | flat).withColumn(
         "amount", F.col("id").cast("double")
     )
-    assert_same_rows(index.apportion(weighted, "id", "amount").collect(), expected)
+    assert_same_rows(index.apportion(weighted, "amount").collect(), expected)
 
 
 def test_touching_a_zone_gives_it_no_share(spark, index):
     touching = layer(spark, {1: shape("Polygon", [box(-3, 1, 0, 5)])}).withColumn(
         "amount", F.lit(1e9)
     )
-    assert index.apportion(touching, "id", "amount").isEmpty()
+    assert index.apportion(touching, "amount").isEmpty()
 
 
 def test_overlay_counts_points_in_overlapping_and_repeated_polygons(spark, any_size):
@@ -264,6 +264,49 @@ def test_overlay_pairs_lines_with_polygons(spark, any_size):
     assert_same_rows(pairs.collect(), related(spark, LINES, POLYGONS, "intersects"))
 
 
+def test_a_stray_vertex_adds_few_probes(spark):
+    def plot(x, y):
+        ring = [[x, y], [x + 1e-3, y], [x + 1e-3, y + 1e-3], [x, y + 1e-3], [x, y]]
+        return {"type": "Polygon", "coordinates": [ring]}
+
+    overlay = Overlay(features(spark, {1: plot(2.3, 48.8), 2: plot(-0.5, 0)}, "polygon"), "polygon")
+    lane = layer(spark, {7: {"type": "LineString", "coordinates": [[0, 0], [2.3005, 48.8005]]}})
+    assert overlay._tracks(lane, "id").count() < 150
+    assert_same_rows(overlay.pairs_with_lines(lane, "id").collect(), [(7, 1)])
+
+
+def test_copies_of_a_detailed_polygon_are_clipped_in_bands(spark):
+    def disc(x):
+        angles = (2 * math.pi * (step % 200) / 200 for step in range(201))
+        return {
+            "type": "Polygon",
+            "coordinates": [[[x + math.cos(a), math.sin(a)] for a in angles]],
+        }
+
+    zone, park = jts(spark, disc(0)), jts(spark, disc(0.7))
+    copies = layer(spark, dict.fromkeys(range(50), disc(0.7))).withColumn("amount", F.lit(2.0))
+    shared = ZoneIndex(layer(spark, {1: disc(0)}, "zone"), "zone").apportion(copies, "amount")
+    assert_same_rows(
+        shared.collect(), [(1, 100 * park.intersection(zone).getArea() / park.getArea())]
+    )
+
+
+def test_totals_within_reach_equal_brute_force(spark, any_size):
+    rng = random.Random(8)
+
+    def around(lon, lat, spread, count):
+        return [(lon + rng.gauss(0, spread), lat + rng.gauss(0, spread)) for _ in range(count)]
+
+    unusable = [(None, 1.0), (math.nan, 1.0), (2.0, 91.0)]
+    sites = [*around(2.3, 48.8, 0.004, 1_500), *[(2.3, 48.8)] * 9, (179.999, 0.0), (10.0, 89.999)]
+    places = [*around(2.3, 48.8, 0.006, 60) * 2, (-179.999, 0.0), (-170.0, 89.999), (50.0, 0.0)]
+    schema = "longitude double, latitude double"
+    counted = frame(spark, sites + unusable, schema).withColumn("n", F.lit(1))
+    totals = with_totals_within(frame(spark, places + unusable, schema), counted, 500)
+    expected = [(*place, sum(haversine(place, site) <= 500 for site in sites)) for place in places]
+    assert_same_rows(totals.collect(), expected + [(*place, None) for place in unusable])
+
+
 def test_nearest_site_equals_brute_force(spark, any_size):
     rng = random.Random(7)
 
