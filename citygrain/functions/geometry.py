@@ -99,6 +99,21 @@ def from_geojson(text: str, kinds: Sequence[str] = ANY_KIND, srid: int = WGS84)
     return F.expr(let("shape", parsed, f"IF({readable}, shape, NULL)"))
 
 
+def collection_vertices(text: str, srid: int = WGS84) -> Column:
+    """All positions of a GeoJSON GeometryCollection, however nested, as a geometry of one path.
+
+    That is enough to count and bound them, but not to test anything against the shape.
+    """
+    number = r"([-+.0-9eE]+)"
+    lists = rf"""regexp_extract_all({text}, r'"coordinates"\s*:([-+.0-9eE,\[\]\s]*)')"""
+    xs, ys = (
+        rf"regexp_extract_all(listed, r'\[\s*{number}\s*,\s*{number}', {axis})" for axis in (1, 2)
+    )
+    path = f"try_cast(arrays_zip({xs}, {ys}) AS array<struct<x: double, y: double>>)"
+    shape = _geometry(repr("GeometryCollection"), srid, f"array(array({path}))")
+    return F.expr(let("listed", f"array_join({lists}, ' ')", shape))
+
+
 def from_rings(rings: str, srid: int) -> Column:
     """Assemble shapefile rings into polygons; null if there is no ring.
 

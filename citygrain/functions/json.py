@@ -1,10 +1,11 @@
 """Strict JSON parsing.
 
-Spark's parsers stop after the first value and ignore what follows it. Wrapping the text in an
-envelope that ends with a marker makes them read all of it: the marker is reached only if the text
-is exactly one well-formed value.
+Spark's parsers stop after the first value and ignore what follows it. The text is therefore put in
+an array ahead of a sealed element, which comes out second only if the text is exactly one
+well-formed value. The seal's name is drawn at random, so no text can supply it.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -17,6 +18,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+_SEAL = f"seal_{uuid.uuid4().hex[:12]}"
+_OPEN, _CLOSE = f'{{"{_SEAL}":[', f',{{"{_SEAL}":true}}]}}'
+_TOKEN = r""""(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^"\[\]{},:\s]++"""
 
 
 def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -24,20 +28,23 @@ def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def parse_strictly(text: Column, data_type: str) -> Column:
-    """``text`` as ``data_type``; null unless it is one JSON value that fits the type throughout."""
+def _envelope_type(fields: str) -> str:
+    return f"{_SEAL} array<struct<{fields}{', ' if fields else ''}{_SEAL}: boolean>>"
+
+
+def parse_strictly(text: Column, fields: str = "") -> Column:
+    """A struct with the ``fields`` of ``text``; null unless it is one object that fits them."""
     envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}')),
-        f"body array<{data_type}>, complete boolean, rejected string",
+        F.concat(F.lit(_OPEN), text, F.lit(_CLOSE)),
+        f"{_envelope_type(fields)}, rejected string",
         _STRICT,
     )
-    return with_value(
-        envelope,
-        lambda parsed: F.when(
-            parsed["complete"] & parsed["rejected"].isNull() & (F.array_size(parsed["body"]) == 1),
-            F.get(parsed["body"], 0),
-        ),
-    )
+
+    def body(parsed: Column) -> Column:
+        sealed = F.get(parsed[_SEAL], 1)[_SEAL]
+        return F.when(sealed & parsed["rejected"].isNull(), F.get(parsed[_SEAL], 0))
+
+    return with_value(envelope, body)
 
 
 def object_fields(text: str, fields: str) -> str:
@@ -46,9 +53,38 @@ def object_fields(text: str, fields: str) -> str:
     Unlike in :func:`parse_strictly`, a field of another type is merely null.
     """
     options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT.items())
-    envelope = f"""from_json(concat('{{"body":', {text}, ',"complete":true}}'),
-        'body struct<{fields}>, complete boolean', map({options}))"""
-    return f"transform(array({envelope}), parsed -> IF(parsed.complete, parsed.body, NULL))[0]"
+    envelope = f"""from_json(
+        concat('{_OPEN}', {text}, '{_CLOSE}'), '{_envelope_type(fields)}', map({options}))"""
+    body = f"IF(get(parsed, 1).{_SEAL}, get(parsed, 0), NULL)"
+    return f"transform(array({envelope}.{_SEAL}), parsed -> {body})[0]"
+
+
+def source_items(text: Column, member: str) -> Column:
+    """The items of an array ``member`` of a well-formed object, spelled as in ``text``.
+
+    Only the white space between tokens is lost. This is much slower than Spark's parsers.
+    """
+
+    def state(depth: Column, wanted: Column, item: Column, items: Column) -> Column:
+        parts = {"depth": depth, "wanted": wanted, "item": item, "items": items}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    def step(seen: Column, token: Column) -> Column:
+        depth, wanted, item, items = (seen[name] for name in ("depth", "wanted", "item", "items"))
+        name = F.get_json_object(F.concat(F.lit("["), token, F.lit("]")), "$[0]")
+        ends_item = wanted & (depth == 2) & token.isin(",", "]")
+        return state(
+            depth + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int"),
+            F.when((depth == 1) & token.startswith('"'), name == member).otherwise(wanted),
+            F.when(wanted & (depth >= 2) & ~ends_item, F.concat(item, token)).otherwise(""),
+            F.when(ends_item & (item != ""), F.array_append(items, item))
+            .when(wanted & (depth == 1) & (token == ":"), nothing)
+            .otherwise(items),
+        )
+
+    nothing = F.array().cast("array<string>")
+    start = state(F.lit(0), F.lit(False), F.lit(""), nothing)
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, step)["items"]
 
 
 def to_variant(value: Column) -> Column:

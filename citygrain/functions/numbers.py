@@ -67,6 +67,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def wide(count: Column | str) -> Column:
+    """A whole number in a type in which no sum of 64-bit values overflows."""
+    return (F.col(count) if isinstance(count, str) else count).cast("decimal(38, 0)")
+
+
 def weighted_mean(value: str, weight: str) -> Column:
     """Aggregate mean of ``value`` in which each row counts ``weight`` times."""
     counted = F.when(F.col(value).isNotNull(), F.col(weight))

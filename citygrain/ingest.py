@@ -3,19 +3,25 @@
 Each source has a folder of its own under ``downloads``, holding its files under any names. The
 folder is named after the raw table, or after the layer or file for the two tables that gather
 several sources.
+
+Every load of a table has a numbered folder under ``<raw>/loads/<table>/``. The new rows are written
+there and compared with the stored ones before the two trade places, so a load that is refused or
+stops leaves the table whole. The folder keeps the ``changes`` and the ``previous`` table.
 """
 
 from collections.abc import Iterable
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrain.errors import SourceError
+from citygrain.functions.numbers import total
 from citygrain.operators.columns import union_all
-from citygrain.runtime import run_concurrently
+from citygrain.runtime import checkpoint, run_concurrently
 from citygrain.sources.delimited import read_delimited, read_numbered_lines
-from citygrain.sources.files import exists, join_path
+from citygrain.sources.files import exists, join_path, rename, replace_table, subfolders
 from citygrain.sources.geojson import read_features
 from citygrain.sources.raw import BATCH_TABLES, SCHEMAS, RawTables
 from citygrain.sources.shapefile import read_shapefile
@@ -96,14 +102,88 @@ HEADERS = {
     },
 }
 
+# Numbers given on landing, which say nothing about a row.
+LANDING_IDS = ("feature_id", "line_id")
+
+
+def ingest(downloads: str, raw: RawTables, tables: Iterable[str] = BATCH_TABLES) -> DataFrame:
+    """Create or replace raw tables; return their sizes and the rows kept, added and removed.
+
+    A missing source or header stops the load before any table is touched.
+    """
+    spark = raw.spark
+    planned = run_concurrently(
+        spark, {table: partial(read_source, spark, downloads, table) for table in tables}
+    )
+    loads = {table: partial(load_table, raw, table, rows) for table, rows in planned.items()}
+    return checkpoint(union_all(run_concurrently(spark, loads).values()))
+
+
+def load_table(raw: RawTables, table: str, rows: DataFrame) -> DataFrame:
+    """Replace one raw table by ``rows``, store what changed, and sum that up in one row.
+
+    Registers have no reliable key, so whole rows are compared, as multisets with null equal to
+    null. A change's ``copies`` is positive for added rows and negative for removed ones; a
+    correction is one of each.
+    """
+    spark, live, history = raw.spark, raw.path(table), join_path(raw.folder, "loads", table)
+    earlier = subfolders(spark, history)
+    if earlier:
+        _restore(spark, join_path(history, earlier[-1]), live)
+    load = join_path(history, f"{int(earlier[-1]) + 1 if earlier else 1:06d}")
+
+    replace_table(rows, join_path(load, "staged"))
+    versions = {1: join_path(load, "staged")} | ({-1: live} if exists(spark, live) else {})
+    reader, content = spark.read.schema(SCHEMAS[table]), rows.drop(*LANDING_IDS).columns
+    signed = (reader.parquet(path).withColumn("copies", F.lit(n)) for n, path in versions.items())
+    changes = union_all(signed).groupBy(*content).agg(F.sum("copies").alias("copies"))
+    replace_table(changes.where("copies != 0"), join_path(load, "changes"))
+    try:
+        if exists(spark, live):
+            rename(spark, live, join_path(load, "previous"))
+        rename(spark, join_path(load, "staged"), live)
+    finally:
+        _restore(spark, load, live)
+
+    stored = [reader.parquet(live).selectExpr("1 AS row"), spark.read.parquet(f"{load}/changes")]
+    added, removed = (total(F.expr(f"greatest({sign}copies, 0)")) for sign in "+-")
+    return union_all(stored).agg(
+        F.lit(table).alias("table_name"),
+        F.count("row").alias("nb_rows"),
+        (F.count("row") - added).alias("nb_kept"),
+        added.alias("nb_added"),
+        removed.alias("nb_removed"),
+    )
+
+
+def _restore(spark: SparkSession, load: str, live: str) -> None:
+    """Put the previous table back if a load stopped between its two renames."""
+    if not exists(spark, live) and exists(spark, previous := join_path(load, "previous")):
+        rename(spark, previous, live)
+
+
+def control_totals(raw: RawTables, tables: Iterable[str] = BATCH_TABLES) -> DataFrame:
+    """Per stored table and column: rows, nulls, and a ``total`` to hold against the publisher's.
+
+    The total adds up absolute values or lengths of text. Ids, JSON and shapes have none.
+    """
+
+    def figures(name: str, data_type: str) -> Column:
+        amount = F.length(name) if data_type == "string" else F.abs(F.col(name).cast("double"))
+        has_total = name not in (*LANDING_IDS, "props_json", "geom_json", "rings")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("nb_rows"),
+            F.count_if(F.isnull(name)).alias("nb_missing"),
+            (total(amount) if has_total else F.lit(None)).cast("double").alias("total"),
+        )
 
-def ingest(downloads: str, raw: RawTables, tables: Iterable[str] = BATCH_TABLES) -> None:
-    """Create the given raw tables from their sources' folders. One that exists is an error."""
-
-    def land(table: str) -> None:
-        read_source(raw.spark, downloads, table).write.parquet(raw.path(table))
+    def one_table(table: str) -> DataFrame:
+        rows = raw.table(table)
+        columns = rows.agg(F.array(*starmap(figures, rows.dtypes)).alias("columns"))
+        return columns.select(F.lit(table).alias("table_name"), F.inline("columns"))
 
-    run_concurrently(raw.spark, {table: partial(land, table) for table in tables})
+    return union_all(map(one_table, tables))
 
 
 def read_source(spark: SparkSession, downloads: str, table: str) -> DataFrame:
@@ -115,10 +195,9 @@ def read_source(spark: SparkSession, downloads: str, table: str) -> DataFrame:
             raise SourceError(f"Source '{source}' is missing: there is nothing at {path}")
         return path
 
-    if table == "property_sales":
-        return read_delimited(spark, folder(table), SCHEMAS[table])
-    if table in HEADERS:
-        return read_delimited(spark, folder(table), SCHEMAS[table], sep=";", headers=HEADERS[table])
+    if table == "property_sales" or table in HEADERS:
+        layout = {"sep": ";", "headers": HEADERS[table]} if table in HEADERS else {}
+        return read_delimited(spark, folder(table), SCHEMAS[table], finite=True, **layout)
     if table == "census_blocks":
         return read_shapefile(spark, folder(table), BLOCK_ATTRIBUTES)
     if table == "districts":

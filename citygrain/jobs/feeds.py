@@ -4,6 +4,7 @@ A streaming job takes in whatever has landed since its last run into the same ``
 then ends and returns its stored table.
 """
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,18 +59,26 @@ def collect_all_feeds(
 
 
 def history_audit(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Bring the histories up to date, and report their sizes, time spans and latest totals."""
-    warehouse = Warehouse.at(spark, output_root)
-    history.collect(_poll_stream(spark, data_dir), warehouse, HISTORIES.values())
-    return history.audit(warehouse)
+    """Report the sizes, time spans and latest totals of the stored histories, changing nothing."""
+    return history.audit(_histories(spark, data_dir, output_root, HISTORIES.values()))
 
 
 def history_export(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Bring the histories up to date, and export each one's size and newest documents as JSON."""
-    warehouse = Warehouse.at(spark, output_root)
-    history.collect(_poll_stream(spark, data_dir), warehouse, HISTORIES.values())
-    exported = warehouse.write_documents(EXPORTS, "history_digest", history.digest(warehouse))
-    return history.digest_entries(exported)
+    """Export each stored history's size and newest documents as JSON, changing no history."""
+    return history.export(_histories(spark, data_dir, output_root, HISTORIES.values()))
+
+
+def reconcile_feed_histories(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Match the landed polls with the stores, per feed and day, and show what is yet to collect.
+
+    It also exports the audit and the newest documents of the stores as they stand.
+    """
+    warehouse = _histories(spark, data_dir, output_root, history.COLLECTORS)
+    warehouse.write_documents(EXPORTS, "history_audit", history.audit(warehouse))
+    history.export(warehouse)
+    return history.reconcile(_polls(spark, data_dir), warehouse)
 
 
 def current_bike_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +157,16 @@ def _collect(
     return collector.read(warehouse)
 
 
+def _histories(
+    spark: SparkSession, data_dir: str, output_root: str | None, collectors: Iterable[Collector]
+) -> Warehouse:
+    """The given warehouse untouched, as collectors may be running on it, or a new, filled one."""
+    warehouse = Warehouse.at(spark, output_root)
+    if not output_root:
+        history.collect(_poll_stream(spark, data_dir), warehouse, collectors)
+    return warehouse
+
+
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return RawTables(spark, data_dir).table("feed_polls")
 

@@ -143,9 +143,10 @@ def clean_cycle_lanes(features: DataFrame, districts: ZoneIndex) -> DataFrame:
 def describe_features(features: DataFrame) -> DataFrame:
     """Raw features of any layer with their number of filled properties, type, size and bounds."""
     filled = F.array_compact(F.map_values(F.from_json("props_json", "map<string, string>")))
-    kind = F.coalesce("geometry.kind", F.get_json_object("geom_json", "$.type"))
+    kind = F.get_json_object("geom_json", "$.type")
+    shape = F.when(kind == "GeometryCollection", geometry.collection_vertices("geom_json"))
     return (
-        features.withColumn("geometry", geometry.from_geojson("geom_json"))
+        features.withColumn("geometry", shape.otherwise(geometry.from_geojson("geom_json")))
         .select(
             "feature_id",
             "layer",

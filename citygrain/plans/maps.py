@@ -1,7 +1,7 @@
 """Map-ready GeoJSON features and colour classes.
 
-Results carry a ``feature`` column for the GeoJSON writers; :func:`with_feature_text` turns it into
-text for clients that fetch rows.
+Results carry a ``feature`` column for the GeoJSON writers; :func:`with_feature_text` names it for
+clients that fetch rows.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.functions.geometry import POLYGONS, to_geojson
-from citygrain.functions.json import KEEP_NULLS, to_variant
+from citygrain.functions.json import KEEP_NULLS
 from citygrain.functions.text import two_digits
 from citygrain.operators.scoring import measure_bounds
 from citygrain.plans.scorecard import SCORES
@@ -53,13 +53,13 @@ def district_choropleth(
                 F.lit(bounds[name].low).alias("legend_min"),
                 F.lit(bounds[name].high).alias("legend_max"),
                 bounds[name].interval_class(value, COLOR_CLASSES).alias("color_class"),
-                to_variant(F.struct(DISTRICT, "nom", name)).alias("properties"),
+                F.to_json(F.struct(DISTRICT, "nom", name), KEEP_NULLS).alias("properties"),
             )
         )
     shapes = districts.select(
         DISTRICT,
         F.col("nom_arrondissement").alias("nom"),
-        F.parse_json(to_geojson("geometry", POLYGONS)).alias("shape"),
+        to_geojson("geometry", POLYGONS).alias("shape"),
     )
     return (
         values.join(shapes, DISTRICT)
@@ -76,8 +76,9 @@ def district_features(scorecard: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def district_boundaries(districts: DataFrame) -> DataFrame:
-    """Each district's outline as GeoJSON text."""
-    return districts.select(DISTRICT, to_geojson("geometry", POLYGONS).alias("geom_json"))
+    """Each district's outline as a bare GeoJSON geometry; null if its shape was unreadable."""
+    outline = to_geojson("geometry", POLYGONS).alias("geometry_json")
+    return districts.select(DISTRICT, F.col("geometry.kind").alias("geom_type"), outline)
 
 
 def block_choropleth(block_prices: DataFrame) -> DataFrame:
@@ -117,5 +118,5 @@ def block_boundaries(
 
 
 def with_feature_text(df: DataFrame) -> DataFrame:
-    """Replace the ``feature`` column by its JSON text, ``feature_json``."""
-    return df.withColumn("feature_json", F.to_json("feature", KEEP_NULLS)).drop("feature")
+    """Hand out the ``feature`` column, if there is one, as ``feature_json``."""
+    return df.withColumnRenamed("feature", "feature_json")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citygrain.operators.spatial import ZoneIndex
 from citygrain.plans.cleaning import places, registers, statistics, zones
-from citygrain.runtime import once, run_concurrently
+from citygrain.runtime import checkpoint, once, run_concurrently
 from citygrain.settings import BLOCK, DISTRICT, PARIS, SALE_RULES, City, SaleRules
 from citygrain.sources.raw import RawTables
 from citygrain.sources.warehouse import SILVER, Warehouse
@@ -27,6 +27,8 @@ LAYERS = (
     "cycle_lanes",
 )
 DATASETS = (*TABLES, *LAYERS)
+# Streamed sales have a table of their own: replacing `sales` would erase the stream's commit log.
+DELIVERED_SALES = "delivered_sales"
 
 
 class Silver:
@@ -39,9 +41,10 @@ class Silver:
         self.block_index = once(lambda: ZoneIndex(self["blocks"], BLOCK))
 
     @classmethod
-    def stored(cls, warehouse: Warehouse) -> "Silver":
-        """The tables that an earlier build wrote."""
+    def stored(cls, warehouse: Warehouse, sales: str = "sales") -> "Silver":
+        """The tables that an earlier build wrote; ``sales`` may be :data:`DELIVERED_SALES`."""
         readers = {name: partial(warehouse.read, SILVER, name) for name in DATASETS}
+        readers["sales"] = partial(warehouse.read, SILVER, sales)
         return cls(warehouse.spark, readers)
 
     @classmethod
@@ -84,6 +87,11 @@ class Silver:
     def __getitem__(self, name: str) -> DataFrame:
         return self._tables[name]()
 
+    def clean_once(self, name: str, *columns: str) -> None:
+        """Checkpoint some ``columns`` of a table on first use, for all the plans that follow."""
+        plan = self._tables[name]
+        self._tables[name] = once(lambda: checkpoint(plan().select(*columns)))
+
     def planned(self) -> dict[str, DataFrame]:
         """All the tables, planned side by side since some need a small job first."""
         return run_concurrently(self.spark, self._tables)

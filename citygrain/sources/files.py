@@ -1,10 +1,15 @@
 """Paths and completion markers, on every store that Spark can read."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# By default a file stream skips whatever is a week older than the newest file it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def join_path(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])
@@ -35,6 +40,45 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return any(exists(spark, join_path(path, mark)) for mark in ("_SUCCESS", "_spark_metadata"))
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files at or under ``path`` that Spark would read, as a reader's ``paths`` take them."""
+    listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    return sorted(map(literal_path, listed))
+
+
+def literal_path(uri: str) -> str:
+    """A path as Spark reports it, turned into a pattern that matches just that path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
+def first_lines(spark: SparkSession, file: str) -> Iterator[str]:
+    """The lines of one of the :func:`data_files`, plain or compressed, read as far as asked."""
+    filesystem, location = _locate(spark, re.sub(r"\\(.)", r"\1", file))
+    hadoop = spark._jvm.org.apache.hadoop
+    codec = hadoop.io.compress.CompressionCodecFactory(filesystem.getConf()).getCodec(location)
+    stream, line = filesystem.open(location), hadoop.io.Text()
+    reader = hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream)
+    try:
+        while reader.readLine(line):
+            yield line.toString()
+    finally:
+        reader.close()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``, in order; none if it does not exist."""
+    filesystem, location = _locate(spark, path)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path at which there is nothing yet."""
+    (filesystem, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

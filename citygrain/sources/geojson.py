@@ -1,46 +1,51 @@
 """GeoJSON import and export.
 
 A FeatureCollection is a single JSON value, which one task has to hold. A layer is therefore
-written as many collections of bounded size, or as one feature per line, and read likewise.
+written as many collections of bounded size, or as one feature per line, and read likewise. Features
+are handled as JSON text throughout, so their properties need no schema and come back unchanged.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, groupby
+import json
+from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from citygrain.functions.geometry import to_geojson
-from citygrain.functions.json import KEEP_NULLS, parse_strictly, to_variant
-from citygrain.operators.columns import union_all
+from citygrain.functions.json import KEEP_NULLS, parse_strictly
+from citygrain.operators.columns import compute_once, union_all
 
-_FEATURE_FIELDS = "id variant, properties variant, geometry variant"
+_FEATURE = "struct<id: variant, properties: string, geometry: string>"
+# GIS tools go by a file's extension, and only Spark's CSV writer lets that be chosen. JSON text
+# never holds these two control characters, so with them it writes one column exactly as it is.
+_AS_IT_IS = {"extension": "json", "sep": "\x01", "quote": "\x02", "escape": "\x02"}
 
 
 def feature(properties: Column, geometry: Column, feature_id: Column | None = None) -> Column:
-    """A Feature as a struct, from variant properties and geometry."""
-    return F.struct(
-        F.lit("Feature").alias("type"),
-        *([] if feature_id is None else [feature_id.alias("id")]),
-        properties.alias("properties"),
-        geometry.alias("geometry"),
+    """A Feature's JSON text, from that of its properties and geometry and a numeric id."""
+    members = {} if feature_id is None else {"id": feature_id.cast("string")}
+    members |= {"properties": properties, "geometry": geometry}
+    parts = (
+        F.concat(F.lit(f',"{name}":'), F.coalesce(text, F.lit("null")))
+        for name, text in members.items()
     )
+    return F.concat(F.lit('{"type":"Feature"'), *parts, F.lit("}"))
 
 
 def feature_from_columns(*properties: Column | str, geometry: str = "geometry") -> Column:
     """A Feature with the given columns as its properties, nulls written out."""
-    return feature(to_variant(F.struct(*properties)), F.parse_json(to_geojson(geometry)))
+    return feature(F.to_json(F.struct(*properties), KEEP_NULLS), to_geojson(geometry))
 
 
 def feature_from_json(feature_id: str, props_json: str, geom_json: str) -> Column:
     """A Feature from JSON text columns; text that is not one well-formed object becomes null."""
 
     def json_object(text: Column) -> Column:
-        return F.when(text.rlike(r"^\s*\{"), parse_strictly(text, "variant"))
+        # Well-formed JSON has line breaks only between its tokens.
+        return F.when(parse_strictly(text).isNotNull(), F.regexp_replace(text, r"[\r\n]", " "))
 
     return feature(json_object(F.col(props_json)), json_object(F.col(geom_json)), F.col(feature_id))
 
@@ -51,71 +56,63 @@ def write_feature_collections(
     """Write the column ``feature`` as FeatureCollection files.
 
     Each Arrow batch becomes one file, which bounds its size and needs no shuffle. Rows keep their
-    order. With ``partition_by``, each value of that column gets a folder; sort partitions by it
-    first, or every change of value starts a new file.
+    order. With ``partition_by``, each value of that text column gets a folder and is the ``name``
+    of its collections; sort partitions by it first, or every change of value starts a new file.
     """
     labels = [partition_by] if partition_by else []
-    collected = StructField("features", ArrayType(df.schema["feature"].dataType))
-    schema = StructType([collected, *(df.schema[label] for label in labels)]).toNullable()
-    # Spark always writes a file for the first partition of an unlabelled layer. That partition must
-    # exist and yield a collection even without features, or the file would not be GeoJSON.
-    no_rows = df.sparkSession.range(1, numPartitions=1).where("id < 0").drop("id")
-    rows = df.select("feature", *labels)
-    collections = (rows if labels else union_all([rows, no_rows])).mapInArrow(
-        _collector(partition_by, to_arrow_schema(schema)), schema
-    )
-    writer = collections.select(F.lit("FeatureCollection").alias("type"), "*").write
-    if labels:
-        writer = writer.partitionBy(*labels).option("partitionOverwriteMode", "static")
-    writer.options(**KEEP_NULLS, maxRecordsPerFile=1).json(path, mode=mode)
-
+    schema = pa.schema(dict.fromkeys(["feature", *labels], pa.string()))
 
-def _collector(
-    label: str | None, schema: pa.Schema
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function, as a closure so that executors need not have this package installed."""
+    def collection(name: str | None, features: Iterator[dict]) -> pa.RecordBatch:
+        named = "" if name is None else f'"name":{json.dumps(name)},'
+        listed = ",".join(row["feature"] for row in features)
+        text = f'{{"type":"FeatureCollection",{named}"features":[{listed}]}}'
+        return pa.RecordBatch.from_pylist([{"feature": text, partition_by: name}], schema)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owes_a_file = label is None and TaskContext.get().partitionId() == 0
+        owes_a_file = not labels and TaskContext.get().partitionId() == 0
         for batch in batches:
             owes_a_file = False
-            runs = groupby(batch[label].to_pylist() if label else [None] * len(batch))
-            offsets = list(accumulate((len(list(run)) for _, run in runs), initial=0))
-            columns = {"features": pa.ListArray.from_arrays(offsets, batch["feature"])}
-            if label:
-                columns[label] = batch[label].take(offsets[:-1])
-            yield pa.record_batch(columns)
+            for run in groupby(batch.to_pylist(), lambda row: row.get(partition_by)):
+                yield collection(*run)
         if owes_a_file:
-            yield pa.RecordBatch.from_pylist([{"features": []}], schema)
+            yield collection(None, iter(()))
 
-    return collect
+    # Spark always writes a file for the first partition of an unlabelled layer. That partition must
+    # exist and yield a collection even without features, or the file would not be GeoJSON.
+    no_rows = df.sparkSession.range(1, numPartitions=1).where("id < 0").drop("id")
+    rows = df.select("feature", *labels)
+    rows = rows if labels else union_all([rows, no_rows])
+    writer = rows.mapInArrow(collect, rows.schema.toNullable()).write.partitionBy(labels)
+    writer.options(
+        **_AS_IT_IS, maxRecordsPerFile=1, partitionOverwriteMode="static"
+    ).csv(path, mode)
 
 
 def write_feature_lines(df: DataFrame, path: str, *, mode: str = "error") -> None:
     """Write one ``feature`` per line, so that even a single large file splits on reading."""
-    df.select("feature.*").write.options(**KEEP_NULLS).json(path, mode=mode)
+    df.select("feature").write.options(**_AS_IT_IS).csv(path, mode)
 
 
 def read_features(
-    spark: SparkSession, path: str, *, one_per_line: bool = False, labels: Sequence[str] = ()
+    spark: SparkSession, path: str, *, one_per_line: bool = False, label: str | None = None
 ) -> DataFrame:
-    """One row per Feature: ``feature_id``, the folder ``labels``, ``props_json`` and ``geom_json``.
+    """One row per Feature: ``feature_id``, any ``label``, ``props_json`` and ``geom_json``.
 
-    ``feature_id`` is the Feature's id if that is an integer. Geometry types may be mixed and
-    properties may differ between features. A file that is not well-formed fails the job.
+    ``feature_id`` is the Feature's id if that is an integer, and the column ``label`` the name of
+    its collection. Geometry types may be mixed and properties may differ between features. A file
+    that is not well-formed fails the job.
     """
-    content = _FEATURE_FIELDS if one_per_line else f"features array<struct<{_FEATURE_FIELDS}>>"
-    reader = spark.read.schema(", ".join([content, *(f"{label} string" for label in labels)]))
-    features = reader.json(path, mode="FAILFAST", multiLine=not one_per_line)
-    if not one_per_line:
-        features = features.select(F.inline("features"), *labels)
-
-    def as_text(name: str) -> Column:
-        return F.when(~F.is_variant_null(name), F.to_json(name))
-
+    files = spark.read.text(path, wholetext=not one_per_line, recursiveFileLookup=True)
+    text = F.ltrim("value", F.lit("\ufeff"))
+    if one_per_line:
+        text = F.concat(F.lit('{"features":['), text, F.lit("]}"))
+    content = F.from_json(text, f"name string, features array<{_FEATURE}>", {"mode": "FAILFAST"})
+    features = compute_once(files, content=content).select(
+        "content.name", F.inline("content.features")
+    )
     return features.select(
         F.try_variant_get("id", "$", "bigint").alias("feature_id"),
-        *labels,
-        as_text("properties").alias("props_json"),
-        as_text("geometry").alias("geom_json"),
+        *([F.col("name").alias(label)] if label else []),
+        F.col("properties").alias("props_json"),
+        F.col("geometry").alias("geom_json"),
     )

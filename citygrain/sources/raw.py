@@ -4,17 +4,18 @@ Codes are text from the first read on, so they keep their leading zeros and lett
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citygrain.errors import SourceError
 from citygrain.operators.columns import require_columns
 from citygrain.runtime import run_concurrently
 from citygrain.sources.delimited import LandedFile
-from citygrain.sources.files import exists, join_path
+from citygrain.sources.files import ANY_FILE_AGE, exists, join_path
 
 SCHEMAS = {
     "property_sales": """
@@ -61,12 +62,21 @@ class RawTables:
 
     spark: SparkSession
     folder: str
+    _verified: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         return join_path(self.folder, f"{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        """A table with its declared columns and types."""
+        """A table with its declared columns and types.
+
+        A missing table or column raises a :class:`SourceError`. Read as nulls, a missing column
+        would let a job replace good results with empty ones.
+        """
+        if name not in self._verified:
+            declared = StructType.fromDDL(SCHEMAS[name]).names
+            require_columns(self.as_stored(name).columns, declared, name)
+            self._verified.add(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def as_stored(self, name: str) -> DataFrame:
@@ -83,7 +93,7 @@ class RawTables:
         # As a pattern, the path may name a single file as well as a folder.
         return (
             self.spark.readStream.schema(SCHEMAS[name])
-            .options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
+            .options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=ANY_FILE_AGE)
             .parquet(join_path(self.folder, f"{{{name}.parquet}}"))
         )
 
@@ -96,12 +106,5 @@ class RawTables:
         return LandedFile(self.table("stat_lines").where(F.col("file_name") == name), name)
 
     def verify(self, names: Iterable[str] = BATCH_TABLES) -> None:
-        """Raise a :class:`SourceError` for a missing table or column.
-
-        A declared schema would otherwise read a missing column as nulls.
-        """
-
-        def check(name: str) -> None:
-            require_columns(self.as_stored(name).columns, self.table(name).columns, name)
-
-        run_concurrently(self.spark, {name: partial(check, name) for name in names})
+        """Check several tables at once, before a job replaces the first of its outputs."""
+        run_concurrently(self.spark, {name: partial(self.table, name) for name in names})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citygrain.sources.files import join_path
+from citygrain.sources.files import ANY_FILE_AGE, join_path
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -11,8 +11,10 @@ def stream_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The files as a stream of polls, timed by their modification and identified by their path.
 
     A poller should write each body elsewhere and move it in, so that none is read half-written.
+    A response counts however late it lands.
     """
-    files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).load(join_path(folder, "*"))
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    files = reader.load(join_path(folder, "*"), maxFileAge=ANY_FILE_AGE)
     return files.selectExpr(
         "xxhash64(path) AS poll_id",
         "split_part(path, '/', -2) AS feed",

@@ -21,7 +21,7 @@ from citygrain.operators.columns import empty_frame, union_all
 from citygrain.operators.ranking import rank_within
 from citygrain.sources.files import is_complete
 from citygrain.sources.raw import SCHEMAS
-from citygrain.sources.warehouse import FEEDS, Warehouse
+from citygrain.sources.warehouse import EXPORTS, FEEDS, Warehouse
 from citygrain.streaming import queries, snapshots
 from citygrain.streaming.polls import AIR, BIKES, COUNTERS, failed_polls
 
@@ -150,8 +150,9 @@ def digest(warehouse: Warehouse, newest: int = 3) -> DataFrame:
     )
 
 
-def digest_entries(digests: DataFrame) -> DataFrame:
-    """One row per document of a :func:`digest`."""
+def export(warehouse: Warehouse) -> DataFrame:
+    """Replace the JSON export of the :func:`digest`, and return one row per document in it."""
+    digests = warehouse.write_documents(EXPORTS, "history_digest", digest(warehouse))
     return digests.select("feed", "nb_documents", F.inline("newest")).select(
         "feed",
         "recency",
@@ -162,6 +163,36 @@ def digest_entries(digests: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Per feed and UTC day: the landed ``polls`` against the stored documents and rejects.
+
+    A poll in neither store is pending. A stored row that matches no poll, or repeats one, is
+    surplus.
+    """
+    stores = {
+        "landed": polls,
+        "documents": _documents(warehouse),
+        "rejected": REJECTS.read(warehouse),
+    }
+    sightings = union_all(
+        rows.select("feed", "poll_id", "polled_at", F.lit(1).alias(name))
+        for name, rows in stores.items()
+    )
+    missing = F.expr("landed - documents - rejected")
+    return (
+        sightings.where(F.col("feed").isin(*HISTORIES))
+        .groupBy("feed", "poll_id")
+        .agg(F.min("polled_at").alias("polled_at"), *(F.count(name).alias(name) for name in stores))
+        .groupBy("feed", utc_day("polled_at").alias("jour"))
+        .agg(
+            *(F.sum(name).alias(f"nb_{name}") for name in stores),
+            F.sum(F.greatest(missing, F.lit(0))).alias("nb_pending"),
+            F.sum(F.greatest(-missing, F.lit(0))).alias("nb_surplus"),
+            F.min(F.when(missing > 0, F.col("polled_at"))).alias("first_pending_at"),
+        )
+    )
+
+
 def _summary_columns(collector: Collector) -> list[Column | str]:
     records = F.col(collector.record_count).alias("nb_records")
     return [F.lit(collector.name).alias("feed"), "polled_at", "poll_id", records]

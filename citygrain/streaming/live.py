@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citygrain.functions.numbers import wide
 from citygrain.functions.times import parse_instant, seconds_between, utc_day, utc_hour
 from citygrain.operators.columns import compute_once
 from citygrain.operators.ranking import latest_per_key
@@ -10,7 +11,7 @@ from citygrain.operators.sessions import merge_intervals, spells, to_intervals
 from citygrain.operators.spatial import ZoneIndex
 from citygrain.settings import DISTRICT
 from citygrain.sources.warehouse import Warehouse
-from citygrain.streaming.merge import LiveTable
+from citygrain.streaming.merge import LiveTable, UpsertTable
 from citygrain.streaming.polls import (
     BIKES,
     COUNTERS,
@@ -29,8 +30,8 @@ _RECORD_ORDER = ("polled_at", "poll_id", "record_no")
 _STATE_COUNTS = ("velos_dispo", "places_dispo", "capacite")
 
 
-def station_state(polls: DataFrame, warehouse: Warehouse, buckets: int = 8) -> LiveTable:
-    """The newest record of every bike station. ``buckets`` is fixed once the table exists."""
+def station_state(polls: DataFrame, warehouse: Warehouse) -> UpsertTable:
+    """The newest record of every bike station."""
 
     def changes(batch: DataFrame) -> DataFrame:
         fields = (STATION_COUNTS[name] for name in _STATE_COUNTS)
@@ -38,13 +39,12 @@ def station_state(polls: DataFrame, warehouse: Warehouse, buckets: int = 8) -> L
             _records(batch, BIKES, "stationcode", "name", *fields)
             .select(*station_columns(*_STATE_COUNTS), *_RECORD_ORDER)
             .where(F.col("id").isNotNull())
-            .withColumn("bucket", F.pmod(F.hash("id"), F.lit(buckets)))
         )
 
     def combine(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["bucket", "id"], _RECORD_ORDER)
+        return latest_per_key(rows, ["id"], _RECORD_ORDER)
 
-    return LiveTable(warehouse, "station_state", polls, changes, combine, "bucket")
+    return UpsertTable(warehouse, "station_state", polls, changes, combine)
 
 
 def current_state(stored: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def hourly_availability(polls: DataFrame, warehouse: Warehouse, districts: ZoneI
                 utc_hour("polled_at").alias("hour_start"),
                 F.lit(1).alias("nb_readings"),
                 (bikes == 0).cast("int").alias("nb_empty"),
-                bikes.alias("total_velos"),
+                wide(bikes).alias("total_velos"),
                 *record_position(),
             )
         )
@@ -74,7 +74,7 @@ def hourly_availability(polls: DataFrame, warehouse: Warehouse, districts: ZoneI
     def combine(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("nb_readings", "nb_empty", "total_velos"))
         hours = rows.groupBy("day", "hour_start", DISTRICT).agg(*sums)
-        return hours.withColumn("velos_moyen", F.col("total_velos") / F.col("nb_readings"))
+        return hours.withColumn("velos_moyen", F.expr("double(total_velos) / nb_readings"))
 
     return LiveTable(warehouse, "hourly_bike_availability", polls, changes, combine, "day")
 
@@ -105,7 +105,7 @@ def counter_readings(polls: DataFrame, warehouse: Warehouse) -> LiveTable:
     def daily_totals(readings: DataFrame) -> DataFrame:
         return readings.groupBy("id_compteur", "jour").agg(
             F.count("*").alias("nb_readings"),
-            F.sum("comptage_horaire").alias("total_passages"),
+            F.sum(wide("comptage_horaire")).try_cast("bigint").alias("total_passages"),
             F.max("comptage_horaire").alias("peak_passages"),
         )
 

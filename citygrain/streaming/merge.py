@@ -67,16 +67,18 @@ class LiveTable:
         staging = join_path(self.warehouse.path(CHECKPOINTS, self.name), "staged")
         rows = self.changes(batch)
         if not (is_complete(spark, staging) and exists(spark, f"{staging}/batch={batch_id}")):
-            if exists(spark, path):
-                rows = self._with_touched_partitions(rows, path)
-            merged = self.combine(rows).withColumn("batch", F.lit(batch_id))
-            replace_table(merged, staging, partition_by=["batch"])
+            merged = self._new_partitions(rows, path if exists(spark, path) else None, batch_id)
+            replace_table(merged.withColumn("batch", F.lit(batch_id)), staging, ["batch"])
 
-        staged = _read_like(self.combine(rows), staging)
+        staged = _read_like(self._new_partitions(rows, None, batch_id), staging)
         self._swap_in(staged, self.name)
         for name, derive in self.rollups.items():
             self._swap_in(derive(staged), name)
 
+    def _new_partitions(self, changes: DataFrame, path: str | None, batch_id: int) -> DataFrame:
+        """The partitions that a batch replaces, given the table at ``path`` if there is one."""
+        return self.combine(self._with_touched_partitions(changes, path) if path else changes)
+
     def _with_touched_partitions(self, changes: DataFrame, path: str) -> DataFrame:
         partition = F.col(self.partition)
         changes, touched = checkpoint_and_measure(
@@ -95,5 +97,28 @@ class LiveTable:
         writer.parquet(self.warehouse.path(LIVE, name))
 
 
+@dataclass(frozen=True)
+class UpsertTable(LiveTable):
+    """A live table whose every batch touches keys all over, and would spare no partition.
+
+    ``combine`` must pick one row per key, so that a row may be stored twice. A batch then writes
+    only its own rows, to the next of a ring of ``slots``, and reading combines all slots. When the
+    ring comes round to slot 0, everything is compacted into that one and the others may be reused.
+    """
+
+    partition: str = "slot"
+    slots: int = 16
+
+    def read(self) -> DataFrame:
+        """The table, one row per key; empty before the first rows arrive."""
+        return self.combine(super().read())
+
+    def _new_partitions(self, changes: DataFrame, path: str | None, batch_id: int) -> DataFrame:
+        slot = batch_id % self.slots
+        if path and slot == 0:
+            changes = changes.unionByName(_read_like(changes, path))
+        return self.combine(changes).withColumn(self.partition, F.lit(slot))
+
+
 def _read_like(shape: DataFrame, path: str) -> DataFrame:
     return shape.sparkSession.read.schema(shape.schema).parquet(path).select(*shape.columns)

@@ -7,7 +7,7 @@ array, null or absent. Odd values inside a record never fail a poll; they read a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citygrain.functions.json import parse_strictly, with_value
+from citygrain.functions.json import parse_strictly, source_items, with_value
 from citygrain.operators.columns import compute_once
 from citygrain.runtime import checkpoint_and_measure
 
@@ -32,11 +32,12 @@ FIELD_TYPES = {
 
 # Polls tried first when looking for the latest good one.
 _RECENT_POLLS = 32
+_OUTSIZE_NUMBER = "[0-9](?:[eE][-+]?[0-9]|[0-9.]{37})"
 
 
 def _results_as(record_type: str) -> Column:
     """The payload's records, or null unless the poll is good and every record fits the type."""
-    response = parse_strictly(F.col("payload"), f"struct<results: array<{record_type}>>")
+    response = parse_strictly(F.col("payload"), f"results: array<{record_type}>")
     return with_value(
         response, lambda body: F.when(body.isNotNull(), F.coalesce(body["results"], F.array()))
     )
@@ -44,11 +45,15 @@ def _results_as(record_type: str) -> Column:
 
 def verbatim_records() -> Column:
     """Each record as JSON text; null for a failed poll."""
-    # Variants keep every JSON type apart but refuse an object that repeats a key.
+    payload = F.col("payload")
     as_json = F.transform(
         _results_as("variant"), lambda record: F.coalesce(F.to_json(record), F.lit("null"))
     )
-    return F.coalesce(as_json, _results_as("string"))
+    # Variants are quick, but refuse an object that repeats a key and round an outsize number.
+    return F.coalesce(
+        F.when(~payload.rlike(_OUTSIZE_NUMBER), as_json),
+        F.when(_results_as("string").isNotNull(), source_items(payload, "results")),
+    )
 
 
 def typed_records(*fields: str) -> Column:

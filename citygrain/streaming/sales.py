@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from citygrain.plans.silver import DELIVERED_SALES
 from citygrain.settings import DISTRICT
 from citygrain.sources.warehouse import SILVER, Warehouse
 from citygrain.streaming import queries
 from citygrain.streaming.merge import LiveTable
 
-# The batch build replaces silver/sales whole, which would erase a stream's commit log.
-DELIVERED = "delivered_sales"
-
 
 def append_to_silver(
     sales: DataFrame, warehouse: Warehouse, every_s: float | None = None
 ) -> StreamingQuery:
-    """Append a stream of cleaned sales to their silver table, each delivery exactly once."""
-    writer = sales.writeStream.format("parquet").option("path", warehouse.path(SILVER, DELIVERED))
-    return queries.start(writer, warehouse, DELIVERED, every_s)
+    """Append a stream of cleaned sales to their silver table, each delivery exactly once.
+
+    The later stages of the build read that table when they are given its name as their ``sales``.
+    """
+    path = warehouse.path(SILVER, DELIVERED_SALES)
+    writer = sales.writeStream.format("parquet").option("path", path)
+    return queries.start(writer, warehouse, DELIVERED_SALES, every_s)
 
 
 def monthly_prices(sales: DataFrame, warehouse: Warehouse) -> LiveTable:

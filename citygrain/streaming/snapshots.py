@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citygrain.functions.numbers import wide
 from citygrain.streaming.polls import (
     AIR,
     BIKES,
@@ -125,4 +126,7 @@ def _record_count() -> Column:
 
 
 def _sum_over_records(field: str) -> Column:
-    return F.expr(f"aggregate(records.{field}, 0L, (total, value) -> total + coalesce(value, 0L))")
+    """Null if the sum does not fit 64 bits, since no value in a record may stop the stream."""
+    values = F.array_compact(f"records.{field}")
+    total = F.aggregate(values, wide(F.lit(0)), lambda so_far, value: so_far + value)
+    return total.try_cast("bigint")

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from citygrain.functions import geometry, numbers, text, times
-from citygrain.functions.json import parse_strictly
+from citygrain.functions.json import object_fields, parse_strictly
 from citygrain.functions.projection import lambert_latitude, lambert_longitude
 from citygrain.functions.sphere import EARTH_RADIUS_M, great_circle_m
 from tests.support import frame, tuples
@@ -123,8 +123,14 @@ def test_row_mean_skips_nulls(spark):
 
 def test_strict_json_is_exactly_one_value(spark):
     broken = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]}', "{'a':1}", '{"a":', ""]
+    # These try to close whatever the text has been wrapped in.
+    broken += ['{}],"complete":true} x', '{}],"x":[{}', '{},"x":1', '{},{}]} x']
     cases = {' {"a":1} ': '{"a":1}'} | dict.fromkeys([*broken, None])
-    check(spark, lambda v: F.to_json(parse_strictly(v, "variant")), cases)
+    check(spark, lambda v: F.to_json(parse_strictly(v, "a: int")), cases)
+    texts = frame(spark, zip(cases), "text string")
+    assert dict(
+        texts.selectExpr("*", f"to_json({object_fields('text', 'a: int')})").collect()
+    ) == cases
 
 
 def to_lambert(lon, lat):

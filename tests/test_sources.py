@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from citygrain.errors import DuplicateKeyError, SourceError
 from citygrain.functions import geometry
+from citygrain.plans.cleaning.places import describe_features
 from citygrain.sources import delimited, documents, geojson, jdbc
-from citygrain.sources.raw import RawTables
+from citygrain.sources.raw import SCHEMAS, RawTables
 from citygrain.sources.shapefile import read_shapefile
 from citygrain.sources.warehouse import Warehouse
 from tests.support import frame, land, physical_plan, session_conf, tuples, write_shapefile
@@ -43,7 +44,7 @@ def test_csv_keeps_awkward_text(spark, tmp_path, sep, compression):
 
 def test_csv_columns_are_found_by_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
-        "﻿Année;unused;Code n.1\n2021.0;x;007\nNA;y;2A\n", encoding="utf-8"
+        "\ufeffAnnée;unused;Code n.1\n2021.0;x;007\nNA;y;2A\n", encoding="utf-8"
     )
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress("Code n.1;Année\r\n75;2022\r\n".encode()))
     paths = [str(tmp_path / name) for name in ("a.csv", "b.csv.gz")]
@@ -58,6 +59,26 @@ def test_csv_columns_are_found_by_header(spark, tmp_path):
         delimited.read_delimited(spark, paths, wider, **options)
 
 
+def test_a_folder_may_mix_column_orders_and_record_ends(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_bytes(
+        b'n,text\r\n1,"two\r\n\nlines"\r\n\r\n2,plain\r\n3,\r\n\r\n'
+    )
+    (tmp_path / "b.csv").write_bytes('\ufeff"text","n"\n"x","4.0"\n\ny,"4,5"\r\nz,1e10\n'.encode())
+    (tmp_path / "c.csv").write_text("unused,n,text\n")
+    loaded = delimited.read_delimited(spark, str(tmp_path), "n int, text string")
+    assert tuples(loaded) == [
+        (None, "y"), (None, "z"), (1, "two\r\n\nlines"), (2, "plain"), (3, None), (4, "x")
+    ]
+
+
+def test_a_large_plain_csv_is_split(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,text\n" + "".join(f'{n},"a, b"\n' for n in range(9_000)))
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        loaded = delimited.read_delimited(spark, str(tmp_path), "n int, text string")
+        rows = loaded.select("n", F.spark_partition_id()).collect()
+    assert sorted(n for n, _ in rows) == list(range(9_000)) and len({task for _, task in rows}) > 4
+
+
 def test_landed_lines_are_split_by_their_header(spark):
     lines = [(2, '1;"a;""b"""'), (1, '"n";"label"'), (3, "2"), (4, "3;;extra")]
     file = delimited.LandedFile(frame(spark, lines, "line_no int, line_text string"), "demo")
@@ -101,10 +122,25 @@ def test_feature_collections_are_valid_bounded_and_read_back(spark, tmp_path):
     assert {tuple(f) for file in files for f in file["features"]} == {
         ("type", "id", "properties", "geometry")
     }
-    loaded = geojson.read_features(spark, str(tmp_path / "out"), labels=["layer"])
+    loaded = geojson.read_features(spark, str(tmp_path / "out"), label="layer")
     assert parsed(tuples(loaded)) == parsed([*FEATURES, (5, "b", None, None)])
 
 
+def test_repeated_keys_unnamed_layers_and_geometry_collections_come_back(spark, tmp_path):
+    point = '{"type":"Point","coordinates":[1,-2e0,9]}'
+    nested = f'{{"type":"GeometryCollection","geometries":[{point}]}}'
+    path = '{"type":"LineString","bbox":[0,0,9,9],"coordinates":[[3,4],\n[5,6]]}'
+    shape = f'{{"type":"GeometryCollection","geometries":[{nested},{path}]}}'
+    df = frame(spark, [(1, "", '{"a":1,"a":2}', shape)], SCHEMAS["map_features"])
+    feature = geojson.feature_from_json("feature_id", "props_json", "geom_json")
+    geojson.write_feature_collections(
+        df.withColumn("feature", feature), f"{tmp_path}/out", partition_by="layer"
+    )
+    loaded = geojson.read_features(spark, f"{tmp_path}/out", label="layer")
+    assert loaded.first()[:3] == (1, "", '{"a":1,"a":2}')
+    assert describe_features(loaded).first()[3:] == ("GeometryCollection", 3, 1.0, -2.0, 5.0, 6.0)
+
+
 def test_feature_lines_are_read_back(spark, tmp_path):
     geojson.write_feature_lines(feature_rows(spark).where("layer = 'a'"), str(tmp_path / "out"))
     loaded = geojson.read_features(spark, str(tmp_path / "out"), one_per_line=True)

@@ -5,6 +5,7 @@ import os
 import signal
 import threading
 import time
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -13,10 +14,11 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 
 from citygrain.jobs import feeds, sql
 from citygrain.sources.raw import SCHEMAS, RawTables
+from citygrain.sources.responses import stream_responses
 from citygrain.sources.warehouse import Warehouse
-from citygrain.streaming import history, polls, snapshots
+from citygrain.streaming import history, live, polls, snapshots
 from citygrain.streaming.merge import LiveTable
-from tests.support import assert_same_table, data_dir, duck, frame, land, tuples
+from tests.support import assert_same_rows, assert_same_table, data_dir, duck, frame, land, tuples
 
 START = datetime(2025, 11, 3, 23, 0, tzinfo=UTC)
 FAILED = [
@@ -32,6 +34,8 @@ FAILED = [
     "{'results':[]}",
     "null",
     '""',
+    '{}],"complete":true} junk',
+    '{}],"more":[{}',
 ]
 EMPTY = ['{"error":"quota"}', ' {"results":null} ', '{"results":[]}', "{}"]
 
@@ -81,6 +85,97 @@ def test_air_records_keep_their_types(spark):
     assert [json.loads(row[-1]) for row in current] == (records * 2)[:10]
 
 
+def test_air_records_that_a_variant_cannot_hold_keep_their_source_text(spark):
+    cases = {
+        '{"results":[{"a":1,"a":2},"text",null]}': ['{"a":1,"a":2}', '"text"', "null"],
+        '{"x":["results"], "result\\u0073" : [1e400, {"b":["],\\"", {}]}], "y":[2]}': [
+            "1e400",
+            '{"b":["],\\"",{}]}',
+        ],
+        '{"results":[' + "9" * 50 + "]}": ["9" * 50],
+        '{"results":[1e5],"results":[ ]}': [],
+    }
+    df = poll_frame(spark, [poll(i, "air", 0, payload) for i, payload in enumerate(cases)])
+    assert [row[-1] for row in tuples(snapshots.air_snapshots(df))] == list(cases.values())
+
+
+def test_counts_that_overflow_stop_no_stream(spark, tmp_path):
+    def delivery(first_id, day, *counts):
+        bikes = [{"numbikesavailable": n} for n in counts]
+        readings = [
+            {"id_compteur": "C", "date": f"2025-11-0{day}T0{hour}:00:00Z", "comptage_horaire": n}
+            for hour, n in enumerate(counts)
+        ]
+        return [poll(first_id, "bikes", 0, bikes), poll(first_id + 1, "counters", 0, readings)]
+
+    land(tmp_path, "districts", [])
+    folders = spark, str(tmp_path), str(tmp_path / "out")
+    for rows in (delivery(1, 3, 2**63 - 1, 1), delivery(3, 4, 2, 2)):
+        land(tmp_path, "feed_polls", rows)
+        bikes = feeds.collect_bike_history(*folders).select("total_velos_dispo")
+        passages = feeds.collect_counter_history(*folders).select("total_passages")
+        daily = feeds.stream_counter_daily_totals(*folders).select("total_passages")
+        hourly = feeds.stream_hourly_bike_availability(*folders).select("velos_moyen")
+    assert tuples(bikes) == tuples(passages) == tuples(daily) == [(None,), (4,)]
+    assert tuples(hourly) == [(2.0**61,)]
+
+
+def test_a_response_that_lands_a_month_late_is_stored(spark, tmp_path):
+    warehouse, folder = Warehouse(spark, str(tmp_path / "out")), tmp_path / "responses/air"
+    folder.mkdir(parents=True)
+    for days_late in (0, 30):
+        (file := folder / f"{days_late}.json").write_text("{}")
+        os.utime(file, (time.time() - days_late * 86_400,) * 2)
+        responses = stream_responses(spark, str(folder.parent))
+        history.collect(responses, warehouse, [history.HISTORIES["air"]])
+    assert history.HISTORIES["air"].read(warehouse).count() == 2
+
+
+def test_a_small_batch_leaves_the_stored_station_state_untouched(spark, tmp_path):
+    def state(poll_id, seconds, stations):
+        records = [{"stationcode": str(n), "numbikesavailable": poll_id} for n in stations]
+        land(tmp_path, "feed_polls", [poll(poll_id, "bikes", seconds, records)])
+        stream = RawTables(spark, str(tmp_path)).stream("feed_polls")
+        table = replace(
+            live.station_state(stream, Warehouse(spark, str(tmp_path / "out"))), slots=2
+        )
+        return [bikes for _, bikes in tuples(table.catch_up().read().select("id", "velos_dispo"))]
+
+    assert state(1, 10, range(4)) == [1, 1, 1, 1]
+    files = set(tmp_path.glob("out/live/**/*.parquet"))
+    assert state(2, 20, [0]) == [2, 1, 1, 1]
+    assert files < set(tmp_path.glob("out/live/**/*.parquet"))
+    assert state(3, 30, [1]) == [2, 3, 1, 1]
+    assert state(4, 15, [0, 2]) == [2, 3, 4, 1]
+
+
+def test_reconciling_finds_pending_and_surplus_polls(spark, tmp_path):
+    collected = [
+        poll(1, "air", 0, []),
+        poll(1, "air", 0, []),
+        poll(2, "air", 1, None),
+        poll(3, "air", 2, []),
+    ]
+    land(tmp_path / "then", "feed_polls", collected)
+    land(
+        tmp_path / "now",
+        "feed_polls",
+        [*collected[1:3], poll(4, "air", 9, []), poll(5, "bikes", 3600, [])],
+    )
+    feeds.collect_all_feeds(spark, str(tmp_path / "then"), str(tmp_path / "out"))
+    report = feeds.reconcile_feed_histories(spark, str(tmp_path / "now"), str(tmp_path / "out"))
+    assert_same_rows(
+        report.collect(),
+        [
+            ("air", date(2025, 11, 3), 3, 3, 1, 1, 2, START + timedelta(seconds=9)),
+            ("bikes", date(2025, 11, 4), 1, 0, 0, 1, 0, START + timedelta(hours=1)),
+        ],
+    )
+    assert {
+        path.name for path in tmp_path.glob("out/exports/*")
+    } == {"history_audit", "history_digest"}
+
+
 def test_latest_poll_is_found_behind_any_number_of_failures(spark):
     good = [poll(i, "counters", 0, [{"id_compteur": f"C{i}"}]) for i in (1, 2)]
     failed = [poll(10 + i, "counters", 1 + i, None) for i in range(100)]
@@ -169,14 +264,16 @@ def test_a_revised_reading_rewrites_its_own_day_only(spark, tmp_path):
 def test_missing_histories_are_reported_as_empty(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     names = ["air", "bikes", "counters"]
-    assert tuples(history.audit(warehouse)) == [
+    assert tuples(feeds.history_audit(spark, data_dir("sf0.001"), warehouse.root)) == [
         (name, 0, None, None, None, None) for name in [*names, "total"]
     ]
     assert tuples(history.stored_counts(warehouse)) == [(name, 0, 0, 0) for name in names]
+    assert not list(tmp_path.iterdir())
 
 
 def test_export_holds_whole_documents_and_lists_empty_feeds(spark, tmp_path):
     land(tmp_path, "feed_polls", [poll(i, "air", i // 2 + 0.5, [{"n": i}]) for i in range(5)])
+    feeds.collect_air_history(spark, str(tmp_path), str(tmp_path / "out"))
     feeds.history_export(spark, str(tmp_path), str(tmp_path / "out"))
     lines = [
         line
@@ -191,7 +288,7 @@ def test_export_holds_whole_documents_and_lists_empty_feeds(spark, tmp_path):
     assert newest[0]["polled_at"] == "2025-11-03T23:00:02.500000"
 
 
-def test_a_following_collector_takes_in_new_polls_and_is_searched_by_day(spark, tmp_path):
+def test_a_following_collector_survives_an_audit_and_is_searched_by_day(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     collector = history.Collector("air", snapshots.air_snapshots, cadence_s=0.2)
     land(tmp_path, "feed_polls", [poll(1, "air", 0, [])])
@@ -200,6 +297,10 @@ def test_a_following_collector_takes_in_new_polls_and_is_searched_by_day(spark,
     )
     try:
         query.processAllAvailable()
+        assert tuples(
+            feeds.history_audit(spark, str(tmp_path), warehouse.root)
+        )[0][:2] == ("air", 1)
+        assert query.isActive
         land(tmp_path, "feed_polls", [poll(2, "air", 3700, []), poll(3, "air", 9000, [])])
         deadline = time.monotonic() + 60
         while collector.read(warehouse).count() < 3 and time.monotonic() < deadline:
