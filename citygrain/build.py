@@ -2,6 +2,9 @@
 
 Each stage reads only what earlier stages stored and replaces its own datasets whole. Any stage can
 therefore run alone, and a build that stopped anywhere is repaired by running it again.
+
+``sales`` names the silver table of sales to build on: that of the batch, or ``delivered_sales``,
+which the sales stream extends.
 """
 
 from collections.abc import Mapping
@@ -10,10 +13,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from citygrain import serving
 from citygrain.plans import blocks, documents, maps, scorecard
 from citygrain.plans.silver import LAYERS, Silver
 from citygrain.runtime import run_concurrently
-from citygrain.serving import ServingTables
 from citygrain.settings import DISTRICT, PARIS, SALE_RULES, City, SaleRules
 from citygrain.sources.geojson import feature_from_columns, read_features
 from citygrain.sources.raw import RawTables
@@ -35,9 +38,9 @@ def build_silver(
     )
 
 
-def build_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
+def build_gold(warehouse: Warehouse, sales: str = "sales") -> dict[str, DataFrame]:
     """Build the district scorecard and the block prices from the stored silver tables."""
-    silver = Silver.stored(warehouse)
+    silver = Silver.stored(warehouse, sales)
     return run_concurrently(
         warehouse.spark,
         {
@@ -48,7 +51,7 @@ def build_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def build_documents(
-    raw: RawTables, warehouse: Warehouse, as_of: datetime | None = None
+    raw: RawTables, warehouse: Warehouse, as_of: datetime | None = None, sales: str = "sales"
 ) -> dict[str, DataFrame]:
     """Publish profiles from the stored scorecard, and the catalog of the stored silver tables."""
     return run_concurrently(
@@ -56,20 +59,20 @@ def build_documents(
         {
             PROFILES: lambda: store_profiles(warehouse.read(GOLD, SCORECARD), warehouse, as_of),
             CATALOG: lambda: store_catalog(
-                raw, Silver.stored(warehouse).planned(), warehouse, as_of
+                raw, Silver.stored(warehouse, sales).planned(), warehouse, as_of
             ),
         },
     )
 
 
-def build_serving(warehouse: Warehouse) -> ServingTables:
+def build_serving(warehouse: Warehouse, sales: str = "sales") -> serving.ServingTables:
     """Publish the serving tables from the stored silver and gold tables."""
-    return ServingTables.publish(
-        warehouse,
-        Silver.stored(warehouse),
-        scorecard=partial(warehouse.read, GOLD, SCORECARD),
-        block_prices=partial(warehouse.read, GOLD, BLOCK_PRICES),
-    )
+    gold = {
+        serving.SCORECARD: partial(warehouse.read, GOLD, SCORECARD),
+        serving.BLOCK_PRICES: partial(warehouse.read, GOLD, BLOCK_PRICES),
+    }
+    plans = serving.table_plans(Silver.stored(warehouse, sales)) | gold
+    return serving.ServingTables.publish(warehouse, plans)
 
 
 def export_layers(silver: Silver, warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -14,6 +14,8 @@ from citygrain.errors import DuplicateKeyError, SourceError
 from citygrain.ingest import ingest
 from citygrain.jobs import blocks, districts, feeds, geography, gold, market, quality, silver
 from citygrain.operators.profiling import row_counts
+from citygrain.plans.silver import DELIVERED_SALES
+from citygrain.requests import REQUESTS, Requests
 from citygrain.serving import ServingTables
 from citygrain.session import get_session, size_shuffles
 from citygrain.settings import PARIS, City
@@ -86,6 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--output", required=True, help="warehouse root")
     building.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     building.add_argument("--city", nargs=3, metavar=("NAME", "DEPARTMENT", "DISTRICT_PREFIX"))
+    building.add_argument(
+        "--sales", choices=("sales", DELIVERED_SALES), default="sales", help="silver sales to use"
+    )
     building.add_argument("--jdbc-url", help="also copy the serving tables to this database")
 
     running = command("run", _run)
@@ -97,7 +102,11 @@ def _parser() -> argparse.ArgumentParser:
     asking.add_argument("statement")
     asking.add_argument("--output", required=True, help="warehouse root")
 
-    for takes_values in (running, asking):
+    requesting = command("request", _request)
+    requesting.add_argument("name", choices=REQUESTS)
+    requesting.add_argument("--output", required=True, help="warehouse root")
+
+    for takes_values in (running, asking, requesting):
         takes_values.add_argument(
             "--set", type=_named_value, action="append", default=[], metavar="NAME=VALUE"
         )
@@ -119,10 +128,8 @@ def _named_value(text: str) -> tuple[str, Any]:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """land publishers' files as raw tables"""
-    raw = RawTables(spark, args.data)
-    ingest(args.downloads, raw, args.tables)
-    return row_counts({name: raw.table(name) for name in args.tables}, "table_name")
+    """land publishers' files as raw tables, or load newer ones over them"""
+    return ingest(args.downloads, RawTables(spark, args.data), args.tables)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -131,15 +138,15 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     city = City(*args.city) if args.city else PARIS
 
     def serve() -> dict[str, DataFrame]:
-        published = build.build_serving(warehouse)
+        published = build.build_serving(warehouse, args.sales)
         if args.jdbc_url:
             published.copy_to_database(args.jdbc_url)
         return published.tables
 
     stages = {
         SILVER: partial(build.build_silver, raw, warehouse, city),
-        GOLD: partial(build.build_gold, warehouse),
-        DOCUMENTS: partial(build.build_documents, raw, warehouse),
+        GOLD: partial(build.build_gold, warehouse, args.sales),
+        DOCUMENTS: partial(build.build_documents, raw, warehouse, sales=args.sales),
         SERVING: serve,
     }
     stored = {
@@ -165,6 +172,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ServingTables.open(Warehouse(spark, args.output)).sql(args.statement, **dict(args.set))
 
 
+def _request(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """answer a named request from the published serving tables"""
+    return Requests(Warehouse(spark, args.output)).answer(args.name, **dict(args.set))
+
+
 def _collect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """add landed response files to the feed histories"""
     warehouse = Warehouse(spark, args.output)

@@ -1,7 +1,11 @@
-"""Maps and analyses at the level of census blocks."""
+"""Maps and analyses at the level of census blocks.
+
+The maps are drawn from the tables published under ``output_root``, if there are any.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citygrain import serving
 from citygrain.plans import blocks, maps
 from citygrain.plans.silver import clean_tables
 from citygrain.sources.raw import RawTables
@@ -12,7 +16,8 @@ def block_choropleth(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Export the priced blocks as GeoJSON, and return their features with colour classes."""
-    features = maps.block_choropleth(blocks.block_prices(clean_tables(spark, data_dir)))
+    prices = serving.published_or_built(spark, data_dir, output_root, serving.BLOCK_PRICES)
+    features = maps.block_choropleth(prices)
     Warehouse.at(spark, output_root).export_features("block_choropleth", features)
     return maps.with_feature_text(features)
 
@@ -21,7 +26,8 @@ def block_boundaries(
     spark: SparkSession, data_dir: str, output_root: str | None = None, district: int | None = None
 ) -> DataFrame:
     """Export the outlines of the city's blocks, or of one district's, and return the features."""
-    features = maps.block_boundaries(clean_tables(spark, data_dir)["blocks"], district)
+    shapes = serving.published_or_built(spark, data_dir, output_root, serving.BLOCKS)
+    features = maps.block_boundaries(shapes, district)
     Warehouse.at(spark, output_root).export_features("block_boundaries", features)
     return maps.with_feature_text(features)
 

@@ -1,11 +1,12 @@
 """Lists, comparisons and maps of districts.
 
-These jobs build the scorecard they need. To answer many requests from one build, pass the stored
-table to :mod:`citygrain.plans.districts` and :mod:`citygrain.plans.maps` instead.
+Given an ``output_root`` with published tables, these jobs answer from them and read no raw table.
+Otherwise they build what they need.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citygrain import serving
 from citygrain.build import SCORECARD
 from citygrain.plans import districts, maps, scorecard
 from citygrain.plans.silver import clean_tables
@@ -18,14 +19,12 @@ def district_overview(
 ) -> DataFrame:
     """The headline figures of all districts or, given a district, its full scorecard row.
 
-    They are read from the gold table under ``output_root``, which is built first if missing.
+    They are read from the scorecard stored under ``output_root``, which is built first if missing.
     """
-    warehouse = Warehouse.at(spark, output_root)
-    if not warehouse.has(GOLD, SCORECARD):
-        warehouse.write(
-            GOLD, SCORECARD, scorecard.district_scorecard(clean_tables(spark, data_dir))
-        )
-    stored = warehouse.read(GOLD, SCORECARD)
+    stored = _stored_scorecard(spark, output_root)
+    if stored is None:
+        table = scorecard.district_scorecard(clean_tables(spark, data_dir))
+        stored = Warehouse.at(spark, output_root).write(GOLD, SCORECARD, table)
     if district is None:
         return districts.district_overview(stored)
     return districts.district_detail(stored, district)
@@ -44,21 +43,37 @@ def district_year_detail(
 
 
 def compare_districts(
-    spark: SparkSession, data_dir: str, pair: tuple[int, int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    pair: tuple[int, int] | None = None,
+    output_root: str | None = None,
 ) -> DataFrame:
     """Districts side by side on seventeen metrics, with the difference and the winner."""
-    table = scorecard.district_scorecard(clean_tables(spark, data_dir))
+    table = _stored_scorecard(spark, output_root)
+    if table is None:
+        table = scorecard.district_scorecard(clean_tables(spark, data_dir))
     return districts.compare_districts(table, pair)
 
 
-def score_pairs(spark: SparkSession, data_dir: str, pair: tuple[int, int]) -> DataFrame:
+def score_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    pair: tuple[int, int] | None = None,
+    output_root: str | None = None,
+) -> DataFrame:
     """The four scores of two districts as rows, one column per district, for a radar chart."""
-    return districts.score_pairs(scorecard.district_scores(clean_tables(spark, data_dir)), pair)
+    table = _stored_scorecard(spark, output_root)
+    if table is None:
+        table = scorecard.district_scores(clean_tables(spark, data_dir))
+    return districts.score_pairs(table, pair)
 
 
-def district_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_boundaries(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Each district's outline as GeoJSON text."""
-    return maps.district_boundaries(clean_tables(spark, data_dir)["districts"])
+    shapes = serving.published_or_built(spark, data_dir, output_root, serving.DISTRICTS)
+    return maps.district_boundaries(shapes)
 
 
 def district_choropleth(
@@ -67,10 +82,19 @@ def district_choropleth(
     """Export one FeatureCollection per map indicator, and return its classed features."""
     indicators = maps.MAP_INDICATORS if indicator is None else [indicator]
     maps.require_map_indicators(indicators)
-    silver = clean_tables(spark, data_dir)
-    features = maps.district_choropleth(
-        scorecard.district_scorecard(silver), silver["districts"], indicators
+    table, shapes = (
+        serving.published_or_built(spark, data_dir, output_root, name)
+        for name in (serving.SCORECARD, serving.DISTRICTS)
     )
+    features = maps.district_choropleth(table, shapes, indicators)
     in_order = features.repartition("indicator").sortWithinPartitions("indicator", DISTRICT)
     Warehouse.at(spark, output_root).export_features("district_choropleth", in_order, "indicator")
     return maps.with_feature_text(features)
+
+
+def _stored_scorecard(spark: SparkSession, output_root: str | None) -> DataFrame | None:
+    """The gold table under ``output_root``, or else its published copy."""
+    warehouse = Warehouse(spark, str(output_root))
+    if output_root and warehouse.has(GOLD, SCORECARD):
+        return warehouse.read(GOLD, SCORECARD)
+    return serving.published(spark, output_root, serving.SCORECARD)

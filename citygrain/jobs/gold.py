@@ -1,18 +1,17 @@
 """Build indicators, scores, documents and serving tables from the raw tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrain import build
 from citygrain.operators.profiling import row_counts
-from citygrain.plans import blocks, indicators, scorecard
+from citygrain.plans import indicators, scorecard, timeline
 from citygrain.plans.scorecard import THEMES
 from citygrain.plans.silver import Silver, clean_tables
-from citygrain.serving import ServingTables
+from citygrain.requests import Requests
+from citygrain.serving import SALES_COLUMNS, TABLES, ServingTables, table_plans
 from citygrain.sources.raw import RawTables
-from citygrain.sources.warehouse import DOCUMENTS, GOLD, SILVER, Warehouse
+from citygrain.sources.warehouse import DOCUMENTS, GOLD, SERVING, SILVER, Warehouse
 
 
 def sales_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +73,14 @@ def block_prices(spark: SparkSession, data_dir: str, output_root: str | None = N
     return build.store_block_prices(silver, warehouse).drop("geometry")
 
 
+def district_timeline(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Replace the yearly gold table of each district's housing, air, noise and crime figures."""
+    table = timeline.district_timeline(clean_tables(spark, data_dir))
+    return Warehouse.at(spark, output_root).write(GOLD, "district_timeline", table)
+
+
 def district_profiles(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
@@ -94,16 +101,27 @@ def publish_serving_tables(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Replace the eight serving tables, register them for SQL, and return their sizes."""
-    silver = clean_tables(spark, data_dir)
-    published = ServingTables.publish(
-        Warehouse.at(spark, output_root),
-        silver,
-        scorecard=partial(scorecard.district_scorecard, silver),
-        block_prices=partial(blocks.block_prices, silver),
-    )
+    raw = RawTables(spark, data_dir)
+    raw.verify()
+    silver = Silver.from_raw(raw)
+    silver.clean_once("sales", *SALES_COLUMNS, "longitude", "latitude")
+    published = ServingTables.publish(Warehouse.at(spark, output_root), table_plans(silver))
     return row_counts(published.tables, "table_name")
 
 
+def answer_named_requests(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Every dashboard request answered as JSON, city-wide and per district, from published tables.
+
+    They are published first only if ``output_root`` does not hold them yet.
+    """
+    warehouse = Warehouse.at(spark, output_root)
+    if not all(warehouse.has(SERVING, name) for name in TABLES):
+        publish_serving_tables(spark, data_dir, warehouse.root)
+    return Requests(warehouse).all_answers()
+
+
 def export_map_layers(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:

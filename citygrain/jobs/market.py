@@ -1,4 +1,8 @@
-"""Questions about the housing market: prices, rents, yields and price models."""
+"""Questions about the housing market: prices, rents, yields and price models.
+
+A job with an ``output_root`` answers from the tables published there, if any, and then reads no raw
+table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +18,19 @@ def price_stats(
     district: int | None = None,
     year: int | None = None,
     kind: str | None = None,
+    output_root: str | None = None,
 ) -> DataFrame:
     """Mean and median price per square metre by district, year and dwelling type."""
-    return prices.price_stats(_city_sales(spark, data_dir), district, year, kind)
+    sales = serving.published_or_built(spark, data_dir, output_root, serving.SALES)
+    return prices.price_stats(sales, district, year, kind)
 
 
-def price_trend(spark: SparkSession, data_dir: str, district: int | None = None) -> DataFrame:
+def price_trend(
+    spark: SparkSession, data_dir: str, district: int | None = None, output_root: str | None = None
+) -> DataFrame:
     """Yearly median price per square metre and number of sales of each district."""
-    return prices.price_trend(_city_sales(spark, data_dir), district)
+    sales = serving.published_or_built(spark, data_dir, output_root, serving.SALES)
+    return prices.price_trend(sales, district)
 
 
 def median_price_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +43,10 @@ def mean_price_by_year(
 ) -> DataFrame:
     """One district's number of sales and mean price per year, asked as parameterised SQL.
 
-    ``request`` runs over the view ``dvf_transactions``, with ``:district`` bound by name.
+    ``request`` knows the cleaned sales as ``dvf_transactions``, with ``:district`` bound by name.
     """
     sales = _city_sales(spark, data_dir).select(*serving.SALES_COLUMNS)
-    return serving.ServingTables({serving.SALES: sales}).sql(request, district=district)
+    return serving.sql_over(sales, serving.SALES, request, district=district)
 
 
 def weighted_price_trend(
@@ -60,9 +69,11 @@ def rent_stats(
     district: int | None = None,
     year: int | None = None,
     lease: str | None = None,
+    output_root: str | None = None,
 ) -> DataFrame:
     """Mean regulated rents by district, year, lease type, rooms and building era."""
-    return rents.rent_stats(_rents(spark, data_dir), district, year, lease)
+    scales = serving.published_or_built(spark, data_dir, output_root, serving.RENTS)
+    return rents.rent_stats(scales, district, year, lease)
 
 
 def rent_trend(
@@ -92,6 +103,11 @@ def whole_deed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return deeds.whole_deed_prices(_register(spark, data_dir))
 
 
+def repeat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each resale of a dwelling, with how long it was held and how its price changed."""
+    return deeds.repeat_sales(_city_sales(spark, data_dir))
+
+
 def approx_distinct_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of deeds per commune, per department and nationwide."""
     return deeds.approx_distinct_deeds(_register(spark, data_dir))

@@ -1,11 +1,11 @@
-"""The raw sales register seen deed by deed instead of lot by lot."""
+"""The sales register seen deed by deed instead of lot by lot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citygrain.functions.numbers import is_finite
 from citygrain.plans.cleaning.registers import has_plausible_area, sale_tests
-from citygrain.settings import PARIS, SALE_RULES, City, SaleRules
+from citygrain.settings import DISTRICT, PARIS, SALE_RULES, City, SaleRules
 
 
 def whole_deed_prices(
@@ -58,3 +58,49 @@ def approx_distinct_deeds(raw: DataFrame, sketch_bits: int = 14) -> DataFrame:
         F.sum("nb_rows").alias("nb_rows"),
         F.theta_sketch_estimate(F.theta_union_agg("deeds", sketch_bits)).alias("nb_deeds"),
     )
+
+
+def repeat_sales(sales: DataFrame) -> DataFrame:
+    """Each cleaned sale of a dwelling that was sold before, beside the sale just before it.
+
+    The register has no dwelling id, so position, type, size and rooms stand for one. A deed of
+    several lots is left out, as its price covers them all. Sales of one day follow their ids.
+
+    Sales are linked within each day first, and only one per day goes on to be linked across days.
+    A spot with a large share of all sales is thus never sorted in one task.
+    """
+    dwelling = [
+        "longitude",
+        "latitude",
+        "type_local",
+        "surface_reelle_bati",
+        "nombre_pieces_principales",
+    ]
+    lot = F.struct(*dwelling, DISTRICT, "date_mutation", "valeur_fonciere")
+    single = (
+        sales.groupBy("id_mutation")
+        .agg(F.count("*").alias("lots"), F.first(lot).alias("lot"))
+        .where("lots = 1")
+        .select("id_mutation", "lot.*")
+        .where(F.isnotnull("date_mutation") & is_finite("longitude") & is_finite("latitude"))
+    )
+    sale = F.struct("id_mutation", "date_mutation", "valeur_fonciere")
+    day = Window.partitionBy(*dwelling, "date_mutation")
+    already_linked = F.when(F.isnotnull("same_day"), F.col("id_mutation"))
+    days = Window.partitionBy(*dwelling, already_linked).orderBy("date_mutation")
+    return (
+        single.withColumn("same_day", F.lag(sale).over(day.orderBy("id_mutation")))
+        .withColumn("last_of_day", F.max(sale).over(day))
+        .withColumn("previous", F.coalesce("same_day", F.lag("last_of_day").over(days)))
+        .where("previous IS NOT NULL")
+        .selectExpr(
+            "id_mutation",
+            DISTRICT,
+            "date_mutation",
+            "valeur_fonciere",
+            "previous.id_mutation AS previous_id",
+            "previous.valeur_fonciere AS previous_valeur",
+            "datediff(date_mutation, previous.date_mutation) AS holding_days",
+            "(valeur_fonciere - previous_valeur) / previous_valeur * 100 AS gain_pct",
+        )
+    )

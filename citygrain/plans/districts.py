@@ -47,6 +47,13 @@ COMPARED_METRICS = {
     "nb_stations_transport": HIGHER,
     "capacite_velib": None,
 }
+# The scores in the order of the radar chart, with their captions.
+RADAR_AXES = {
+    "score_iau": "Attractivité",
+    "score_iqv": "Qualité vie",
+    "score_imm": "Mobilité",
+    "score_ist": "Tranquillité",
+}
 
 
 def district_overview(scorecard: DataFrame) -> DataFrame:
@@ -121,9 +128,18 @@ def compare_districts(
     )
 
 
-def score_pairs(scorecard: DataFrame, pair: tuple[int, int]) -> DataFrame:
-    """The four scores as rows with one column per district, as a radar chart wants them."""
-    return compare_districts(scorecard, pair, tuple(SCORES)).drop("difference", "winner")
+def score_pairs(scorecard: DataFrame, pair: tuple[int, int] | None = None) -> DataFrame:
+    """The four scores as numbered axes with one column per district, for a radar chart."""
+    axis = F.array_position(F.lit(list(RADAR_AXES)), F.col("metric")).cast("int")
+    return compare_districts(scorecard, pair, tuple(RADAR_AXES)).select(
+        "arrondissement_1",
+        "arrondissement_2",
+        axis.alias("axis_no"),
+        "metric",
+        F.element_at(F.lit(list(RADAR_AXES.values())), axis).alias("subject"),
+        "value_1",
+        "value_2",
+    )
 
 
 def metric_rows(

@@ -4,10 +4,12 @@ from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from citygrain.plans.silver import Silver
-from citygrain.runtime import Limit, input_bytes, run_concurrently
+from citygrain.plans.blocks import block_prices
+from citygrain.plans.scorecard import district_scorecard
+from citygrain.plans.silver import Silver, clean_tables
+from citygrain.runtime import run_concurrently
 from citygrain.settings import DISTRICT
 from citygrain.sources.jdbc import write_jdbc_table
 from citygrain.sources.warehouse import SERVING, Warehouse
@@ -30,9 +32,43 @@ SALES_COLUMNS = (
 )
 # Requests filter these tables by district or year, so each combination gets a folder.
 _LOOKUP_TABLES = (SALES, RENTS)
+# These have a row per district or block, so the map fixes their size.
+_FIXED_TABLES = (SCORECARD, DISTRICTS, INCOME, BLOCKS, BLOCK_PRICES)
 
-# Largest stored table that a serving session keeps in memory.
-SERVING_CACHE_BYTES = Limit("spark.citygrain.servingCacheBytes", 8 * 2**20)
+
+def table_plans(silver: Silver) -> dict[str, Callable[[], DataFrame]]:
+    """How each of the eight tables follows from the silver layer."""
+    return {
+        SCORECARD: partial(district_scorecard, silver),
+        DISTRICTS: lambda: silver["districts"],
+        SALES: lambda: silver["sales"].select(*SALES_COLUMNS),
+        RENTS: lambda: silver["rents"],
+        SOCIAL_HOUSING: lambda: silver["social_housing"].drop("latitude", "longitude"),
+        INCOME: lambda: silver["income"],
+        BLOCKS: lambda: silver["blocks"],
+        BLOCK_PRICES: partial(block_prices, silver),
+    }
+
+
+def published(spark: SparkSession, output_root: str | None, name: str) -> DataFrame | None:
+    """The table ``name``, if it has been published under ``output_root``."""
+    warehouse = Warehouse(spark, str(output_root))
+    return warehouse.read(SERVING, name) if output_root and warehouse.has(SERVING, name) else None
+
+
+def published_or_built(
+    spark: SparkSession, data_dir: str, output_root: str | None, name: str
+) -> DataFrame:
+    """The table ``name`` as published or, failing that, as planned from the raw tables."""
+    table = published(spark, output_root, name)
+    return table_plans(clean_tables(spark, data_dir))[name]() if table is None else table
+
+
+def sql_over(table: DataFrame, name: str, text: str, **parameters: Any) -> DataFrame:
+    """Run a query in which ``name`` stands for ``table``, without changing any session view."""
+    literal = text.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    bound = f"WITH {name} AS (SELECT * FROM {{table}}) ({literal}\n)"
+    return table.sparkSession.sql(bound, args=parameters, table=table)
 
 
 class ServingTables:
@@ -46,23 +82,9 @@ class ServingTables:
 
     @classmethod
     def publish(
-        cls,
-        warehouse: Warehouse,
-        silver: Silver,
-        scorecard: Callable[[], DataFrame],
-        block_prices: Callable[[], DataFrame],
+        cls, warehouse: Warehouse, plans: Mapping[str, Callable[[], DataFrame]]
     ) -> "ServingTables":
         """Replace all eight tables. The gold tables are planned while the others are written."""
-        plans = {
-            SCORECARD: scorecard,
-            DISTRICTS: lambda: silver["districts"],
-            SALES: lambda: silver["sales"].select(*SALES_COLUMNS),
-            RENTS: lambda: silver["rents"],
-            SOCIAL_HOUSING: lambda: silver["social_housing"].drop("latitude", "longitude"),
-            INCOME: lambda: silver["income"],
-            BLOCKS: lambda: silver["blocks"],
-            BLOCK_PRICES: block_prices,
-        }
 
         def write(name: str) -> DataFrame:
             if name in _LOOKUP_TABLES:
@@ -80,18 +102,12 @@ class ServingTables:
         return cls(run_concurrently(warehouse.spark, readers))
 
     def cached(self) -> "ServingTables":
-        """The same tables for a long-lived session, with the small ones held in executor memory.
+        """The same tables for a long-lived session, with those of fixed size in executor memory.
 
-        Each is kept as one partition, so that a request on it is a single task without a shuffle.
-        Tables above ``spark.citygrain.servingCacheBytes`` stay on disk, where lookups prune them.
+        Sales, rents and social housing grow, so they stay on disk, where lookups prune them.
         """
-        limit = SERVING_CACHE_BYTES.of(self._spark)
-        return ServingTables(
-            {
-                name: table.coalesce(1).cache() if input_bytes(table) <= limit else table
-                for name, table in self.tables.items()
-            }
-        )
+        fixed = {name: self.tables[name].coalesce(1).cache() for name in _FIXED_TABLES}
+        return ServingTables(self.tables | fixed)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,17 +11,20 @@ import pytest
 from citygrain import build, ingest, serving
 from citygrain.cli import main
 from citygrain.errors import SourceError
-from citygrain.jobs import blocks, gold, quality, sql
+from citygrain.jobs import blocks, feeds, gold, market, quality, silver, sql
 from citygrain.jobs import districts as district_jobs
+from citygrain.operators.spatial import ZoneIndex
 from citygrain.plans import districts, maps, prices, rents, scorecard
+from citygrain.requests import Requests
 from citygrain.serving import ServingTables
-from citygrain.sources.raw import SCHEMAS
+from citygrain.sources.raw import SCHEMAS, RawTables
 from citygrain.sources.warehouse import GOLD, Warehouse
 from tests.support import (
     assert_same_rows,
     assert_same_table,
     data_dir,
     duck,
+    land,
     physical_plan,
     tuples,
     write_shapefile,
@@ -173,6 +177,106 @@ def test_a_missing_source_stops_the_build_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_missing_column_is_named_and_the_stored_table_stays(spark, source, tmp_path):
+    output = str(tmp_path / "out")
+    before = tuples(silver.clean_sales(spark, source, output))
+    sales = pq.read_table(f"{source}/property_sales.parquet").drop_columns("type_local")
+    pq.write_table(sales, tmp_path / "property_sales.parquet")
+    for job in (silver.clean_sales, gold.district_scorecard, gold.publish_serving_tables):
+        with pytest.raises(SourceError, match="'property_sales' lacks the column.* type_local"):
+            job(spark, str(tmp_path), output)
+    assert tuples(Warehouse(spark, output).read("silver", "sales")) == before
+    assert [folder.name for folder in (tmp_path / "out").iterdir()] == ["silver"]
+
+
+def test_publishing_reads_and_locates_each_sale_once(spark, source, monkeypatch):
+    def counted(rows, counter):
+        def count(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema) if "valeur_fonciere" in rows.columns else rows
+
+    read, located = (spark.sparkContext.accumulator(0) for _ in range(2))
+    table, tag_points = RawTables.table, ZoneIndex.tag_points
+    monkeypatch.setattr(RawTables, "table", lambda *a: counted(table(*a), read))
+    monkeypatch.setattr(ZoneIndex, "tag_points", lambda *a: counted(tag_points(*a), located))
+    gold.publish_serving_tables(spark, source)
+    assert read.value == pq.read_metadata(f"{source}/property_sales.parquet").num_rows
+    assert [(located.value,)] == tuples(spark.sql("SELECT sum(nb_transactions) FROM gold_iris"))
+
+
+def test_a_streamed_delivery_changes_the_next_gold_build(spark, source, root, tmp_path):
+    shutil.copytree(root / "silver", tmp_path / "out/silver")
+    sales = pq.read_table(f"{source}/property_sales.parquet").to_pylist()
+    for _ in range(2):
+        land(tmp_path, "property_sales", sales)
+        feeds.stream_monthly_prices(spark, str(tmp_path), str(tmp_path / "out"))
+    folders = ["--data", str(tmp_path), "--output", str(tmp_path / "out")]
+    main(["build", *folders, "--stages", "gold", "--sales", "delivered_sales"], spark)
+    batch, streamed = (
+        Warehouse(spark, str(at)).read(GOLD, build.SCORECARD) for at in (root, tmp_path / "out")
+    )
+    assert tuples(streamed.select("nb_transactions")) == tuples(
+        batch.selectExpr("2 * nb_transactions")
+    )
+
+
+def test_a_request_over_raw_sales_leaves_the_published_view_alone(spark, source, tables):
+    ServingTables(tables.tables)
+    request = "WITH n AS (SELECT count(*) FROM dvf_transactions) SELECT '{x}', :district, * FROM n;"
+    answer = market.mean_price_by_year(spark, source, request=request)
+    assert tuples(answer) == [("{x}", 11, tables[serving.SALES].count())]
+    assert all("/serving/" in file for file in spark.table(serving.SALES).inputFiles())
+
+
+def test_jobs_answer_from_a_published_warehouse_without_raw_tables(spark, root, tmp_path, expected):
+    shutil.copytree(root / "serving", tmp_path / "serving")
+    nowhere, published = str(tmp_path / "no raw tables"), {"output_root": str(tmp_path)}
+    for job in (
+        market.price_stats,
+        market.price_trend,
+        market.rent_stats,
+        district_jobs.compare_districts,
+    ):
+        rows = job(spark, nowhere, **published).toArrow()
+        assert_same_table(rows, expected(job.__name__).to_arrow_table())
+    for job in (
+        district_jobs.score_pairs,
+        district_jobs.district_boundaries,
+        district_jobs.district_choropleth,
+        blocks.block_choropleth,
+        blocks.block_boundaries,
+    ):
+        assert not job(spark, nowhere, **published).isEmpty()
+
+
+def test_named_requests_prune_and_are_refused_by_name(spark, root, tmp_path):
+    requests = Requests(Warehouse(spark, str(root)))
+    plan = physical_plan(requests.answer("rent_stats", district=15, year=2024))
+    assert "PartitionFilters: [isnotnull(" in plan and "DataFilters: []" in plan
+    with pytest.raises(ValueError, match="'price_stat'"):
+        requests.answer("price_stat")
+    with pytest.raises(SourceError, match=serving.RENTS):
+        Requests(Warehouse(spark, str(tmp_path))).answer("rent_stats")
+
+
+def test_all_answers_list_the_rows_of_their_requests(spark, root, expected):
+    rows = gold.answer_named_requests(spark, "no raw tables", str(root)).collect()
+    answers = {row[:2]: list(map(json.loads, row.data)) for row in rows}
+    assert len(answers) == len(rows) == 9 + 5 * 20
+    assert all(row.nb_rows == len(row.data) for row in rows)
+    for name in ("district_overview", "district_scores", "compare_districts", "price_stats"):
+        assert_same_rows(answers[name, None], expected(name).fetchall())
+    for name in ("district_scorecard", "price_trend", "rent_stats"):
+        assert_same_rows(answers[name, 15], expected(name).filter("arrondissement = 15").fetchall())
+    order = [
+        (row["arrondissement"] or 999, row["annee"] or 9999) for row in answers["rent_stats", None]
+    ]
+    assert order == sorted(order)
+
+
 def test_sql_parameters_are_bound_and_prune_partitions(tables, expected):
     by_year = tables.sql(prices.MEAN_PRICE_BY_YEAR, district=11)
     assert "PartitionFilters: [isnotnull(arrondissement" in physical_plan(by_year)
@@ -184,13 +288,15 @@ def test_sql_parameters_are_bound_and_prune_partitions(tables, expected):
     assert hostile.isEmpty()
 
 
-def test_cached_tables_answer_the_same_without_a_shuffle(spark, tables, expected):
+def test_only_tables_of_fixed_size_are_cached(spark, tables, expected):
     cached = tables.cached()
     try:
+        on_disk = {
+            name for name in serving.TABLES if "InMemoryRelation" not in physical_plan(cached[name])
+        }
+        assert on_disk == {serving.SALES, serving.RENTS, serving.SOCIAL_HOUSING}
+        assert "Coalesce" not in physical_plan(cached[serving.SALES])
         medians = prices.median_price_by_district(cached[serving.SALES])
-        assert "InMemoryTableScan" in physical_plan(medians) and "Exchange" not in physical_plan(
-            medians
-        )
         assert_same_table(medians.toArrow(), expected("median_price_by_district").to_arrow_table())
     finally:
         spark.catalog.clearCache()
@@ -230,7 +336,9 @@ def test_district_lookups_and_pairs(tables, expected):
     pair = [row for row in expected("compare_districts").fetchall() if row[:2] == (6, 19)]
     assert_same_rows(districts.compare_districts(table, (19, 6)).collect(), pair)
     scores = [row[:5] for row in pair if row[2].startswith("score_")]
-    assert_same_rows(districts.score_pairs(table, (6, 19)).collect(), scores)
+    assert_same_rows(
+        districts.score_pairs(table, (6, 19)).drop("axis_no", "subject").collect(), scores
+    )
     assert districts.compare_districts(table, (6, 6)).isEmpty()
     assert districts.compare_districts(table, (6, 99)).isEmpty()
 
@@ -240,7 +348,7 @@ def test_serving_tables_keep_their_shapes(tables, source):
         assert tuples(tables[name].select("geometry.srid").dropna().distinct()) == [(4326,)]
     outlines = {
         number: json.loads(text)
-        for number, text in maps.district_boundaries(tables[serving.DISTRICTS]).collect()
+        for number, _, text in maps.district_boundaries(tables[serving.DISTRICTS]).collect()
     }
     raw = duck(source).sql("SELECT c_ar::INT, geom_json FROM districts").fetchall()
     assert outlines == {number: json.loads(text) for number, text in raw}
@@ -325,6 +433,8 @@ def test_command_line_lists_runs_asks_and_collects(spark, source, root, tmp_path
     request = "SELECT code_insee FROM geo_arrondissements WHERE arrondissement = :n"
     answer = saved("code", "sql", request, "--output", str(root), "--set", "n=6")
     assert tuples(answer) == [("75106",)]
+    radar = saved("radar", "request", "score_pairs", "--output", str(root), "--set", "pair=[19,6]")
+    assert tuples(radar.select("arrondissement_1", "axis_no")) == [(6, n) for n in (1, 2, 3, 4)]
 
     # Two made-up responses, the second an error page.
     (tmp_path / "responses/air").mkdir(parents=True)
@@ -339,7 +449,7 @@ def test_command_line_lists_runs_asks_and_collects(spark, source, root, tmp_path
 def test_command_line_explains_mistakes(spark, tmp_path, capsys):
     folders = ["--data", str(tmp_path), "--output", str(tmp_path)]
     for argv, message in (
-        (["run", "price_trend", *folders], "output_root"),
+        (["run", "rental_yield", *folders], "output_root"),
         (["build", *folders, "--stages", "gold"], "missing or half-written"),
     ):
         with pytest.raises(SystemExit):
