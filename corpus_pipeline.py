@@ -1,8 +1,8 @@
-"""Turn a folder's ``documents`` into a training mix: filter, deduplicate, decontaminate, scrub, mix.
+"""Turn ``documents`` into a training mix: filter, deduplicate, decontaminate, scrub, mix.
 
 Each stage takes the session, what the stage before it kept, and the folder of tables. All but the
-last return exactly the columns of ``documents``; any further column is dropped. An empty input gives
-an empty output.
+last return exactly the columns of ``documents``; any further column is dropped. An empty input
+gives an empty output.
 """
 
 from pyspark.sql import DataFrame, SparkSession
