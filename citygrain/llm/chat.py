@@ -82,7 +82,7 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
 
 
 def fold(events: Iterable[dict]) -> Iterator[tuple[str, str]]:
-    """The final role and text of each message, from one conversation's events by turn and sequence."""
+    """Each message's final role and text, from a conversation's events by turn and sequence."""
     for _, history in groupby(events, itemgetter("turn")):
         role, pieces, withdrawn = "", [], False
         for event in history:
@@ -115,11 +115,11 @@ def format_conversations(
     with all its messages withdrawn has no row. Other columns are ignored.
     """
     kinds = ["message", "regenerate", "edit", "delta", "delete"]
-    schema = StructType().add("conv_id", events.select("conv_id").schema[0].dataType)
-    for field in StructType.fromDDL(
-        "part bigint, n_turns bigint, text string, loss_spans array<struct<start bigint, end bigint>>"
-    ):
-        schema.add(field)
+    ((_, id_type),) = events.select("conv_id").dtypes
+    schema = StructType.fromDDL(
+        f"conv_id {id_type}, part bigint, n_turns bigint, text string,"
+        " loss_spans array<struct<start bigint, end bigint>>"
+    )
     arrow_schema = to_arrow_schema(schema)
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -189,7 +189,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     probes = _window_prints(votes, items, search).select("*", _probes("window_print"))
     near = f"bit_count(window_print ^ item_print) <= {search.radius}"
     candidates = items.index.join(probes, ["probe"], near, "inner")
-    closest = F.min(F.struct((-F.col("similarity")).alias("rank"), "start", "item_id", "similarity"))
+    closest = F.min(
+        F.struct((-F.col("similarity")).alias("rank"), "start", "item_id", "similarity")
+    )
     return (
         _similarities(candidates.select(*KEY, "start", "length", "item").distinct(), votes, items)
         .where(F.col("similarity") >= search.similarity)

@@ -19,8 +19,8 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OPAQUE = frozenset("script style title textarea noscript template iframe".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span"
-    " strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small"
+    " span strike strong sub sup time tt u var wbr".split()
 )
 _SIBLING_CLOSED = frozenset("a p li dd dt td th tr option".split())
 

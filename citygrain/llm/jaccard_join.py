@@ -71,7 +71,9 @@ def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
     housed = settle(
         postings.join(summary(lists), "shingle")
         .select("group", "weight", "shingle", "size", "reach", longest.alias("longest"))
-        .selectExpr("* EXCEPT (longest)", "longest.crowd AS own_crowd", "longest.shingle AS own_home")
+        .selectExpr(
+            "* EXCEPT (longest)", "longest.crowd AS own_crowd", "longest.shingle AS own_home"
+        )
     )
     hosts = housed.groupBy(
         "shingle", F.col("own_crowd").alias("crowd"), F.col("own_home").alias("home")
@@ -101,10 +103,13 @@ def _tiles(sets: DataFrame, visits: DataFrame, tile_shingles: int) -> DataFrame:
     return (
         visits.join(summary(grids), "home")
         .join(sets.hint("merge"), "group")
-        .selectExpr("*", "pmod(xxhash64(node), columns) AS own_x", "pmod(hash(node), rows) AS own_y")
+        .selectExpr(
+            "*", "pmod(xxhash64(node), columns) AS own_x", "pmod(hash(node), rows) AS own_y"
+        )
         .selectExpr("*", f"inline({seats})")
         .selectExpr(
-            *("home", "x", "y", "group", "node", "copies", "size", "prefix", "shingles", "resident"),
+            *("home", "x", "y", "resident"),
+            *("group", "node", "copies", "size", "prefix", "shingles"),
             "x = own_x AS guest",
             "resident AND y = own_y AS host",
         )
@@ -133,7 +138,7 @@ class _BitSets:
 
 
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Per linked ``node`` of a tile: the documents it ``links`` with, and its component's ``root``."""
+    """Per linked ``node`` of a tile: its component's ``root`` and its number of ``links``."""
     top, bottom = threshold.as_integer_ratio()
     tile = tile.sort_by("group")
     node, copies, size, resident, guest, host = (
@@ -150,7 +155,9 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
         host_sets = _BitSets([shingles[at] for at in hosts])
         for members in np.split(guests, run_starts(group[guests])[1:]):
             own, sizes = size[members[0]], size[leaders]
-            fitting = np.flatnonzero(bottom * np.minimum(own, sizes) >= top * np.maximum(own, sizes))
+            fitting = np.flatnonzero(
+                bottom * np.minimum(own, sizes) >= top * np.maximum(own, sizes)
+            )
             sharing = fitting[host_prefixes.overlaps(prefix[members[0]], fitting) > 0]
             expanded = np.flatnonzero(np.isin(group[hosts], group[leaders[sharing]]))
             for member in members:
@@ -176,7 +183,9 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     sets = settle(
         paired.groupBy("digest", "size", "prefix", "shingles")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumns({"node": F.monotonically_increasing_id(), "group": fingerprint("size", "prefix")})
+        .withColumns(
+            {"node": F.monotonically_increasing_id(), "group": fingerprint("size", "prefix")}
+        )
     )
 
     def link(tile: pa.Table) -> pa.Table:
@@ -190,10 +199,11 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         .agg(F.sum("links").alias("links"))
     )
     edges = found.where("node != root").selectExpr("node AS src", "root AS dst")
+    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = settle(
         sets.select("digest", "node", "first_id", "copies")
         .join(connected_components(edges, locality=["dst"]).hint("merge"), "node", "left")
-        .join(found.groupBy("node").agg(F.sum("links").alias("links")).hint("merge"), "node", "left")
+        .join(degrees.hint("merge"), "node", "left")
         .selectExpr(
             "digest",
             "first_id",

@@ -43,8 +43,8 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_mix(docs: DataFrame, keep: list[str], budget_share: float = 0.5) -> DataFrame:
     """Mix ``budget_share`` of the words of ``docs`` to :data:`MIX_TARGETS`.
 
-    The result has the columns to ``keep``, the ``topic`` and ``n_tokens`` derived from the text, and
-    those of :func:`~citygrain.llm.mixing.mix`.
+    The result has the columns to ``keep``, the ``topic`` and ``n_tokens`` derived from the text,
+    and those of :func:`~citygrain.llm.mixing.mix`.
     """
     described, measured = settle_and_measure(
         docs.select(
@@ -110,7 +110,9 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.apply_rules(table(spark, data_dir, "documents"), report=report)
     measures = {name: F.col(name) for name in report}
     broken = F.array(*(rule(measures) for rule in quality_rules.CORE_RULES.values()))
-    return judged.select("doc_id", *report, F.array_contains(broken, True).alias("base_failed"), "kept")
+    return judged.select(
+        "doc_id", *report, F.array_contains(broken, True).alias("base_failed"), "kept"
+    )
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,10 +124,14 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of each web page."""
     pages = table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, learn_weights(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses with the passages of 35 words that repeat, and a digest of the rest."""
+    """What each document loses with its repeated 35-word passages, and a digest of the rest."""
     cleaned = remove_repeats(table(spark, data_dir, "documents"), min_words=35)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )

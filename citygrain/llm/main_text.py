@@ -43,7 +43,8 @@ def _placements(tokens: Sequence[Token]) -> list[str]:
         if token.words and token.name != "a":
             prose[token.declared] += token.words
     for rank, share in _CREDIBLE_SHARE.items():
-        if sum(words for declared, words in prose.items() if declared >= rank) > share * prose.total():
+        held = sum(words for declared, words in prose.items() if declared >= rank)
+        if held > share * prose.total():
             return [INSIDE if token.declared >= rank else OUTSIDE for token in tokens]
     return [ANYWHERE] * len(tokens)
 
@@ -135,10 +136,11 @@ def article_text(html: str, weights: TokenWeights) -> str:
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """Add the article in each whole ``html`` as ``text``, without a shuffle.
 
-    Scripts, styles and what the markup names as menus, headers, footers, sidebars, notices, adverts,
-    forms or comments are left out, also where they interrupt the article. Character references are
-    decoded. A null or empty page, or one without an article, gives an empty text. Repeated rows are
-    each extracted, and other columns pass through unless they are called ``text``.
+    Scripts, styles and what the markup names as menus, headers, footers, sidebars, notices,
+    adverts, forms or comments are left out, also where they interrupt the article. Character
+    references are decoded. A null or empty page, or one without an article, gives an empty text.
+    Repeated rows are each extracted, and other columns pass through unless they are called
+    ``text``.
     """
 
     @F.arrow_udf("string")

@@ -66,9 +66,9 @@ def rake(
 ) -> DataFrame:
     """Give cells, one per combination of levels with its ``tokens``, their fitted ``share``.
 
-    A sweep scales the cells to each dimension's target in turn. Fitting ends when, in a whole sweep,
-    no two levels of a dimension were scaled more than ``tolerance`` apart. If empty cells put the
-    targets out of reach, the last fit stands and a warning says so.
+    A sweep scales the cells to each dimension's target in turn. Fitting ends when, in a whole
+    sweep, no two levels of a dimension were scaled more than ``tolerance`` apart. If empty cells
+    put the targets out of reach, the last fit stands and a warning says so.
     """
     cells, measured = settle_and_measure(
         cells.where("tokens > 0").withColumn("mass", F.col("tokens").cast("double")),
@@ -103,7 +103,7 @@ def mix(
     tolerance: float = 1e-3,
     max_sweeps: int = 40,
 ) -> DataFrame:
-    """Add each document's ``expected_copies`` in a mix of ``token_budget`` and the ``copies`` drawn.
+    """Add each row's ``expected_copies`` in a mix of ``token_budget``, and the ``copies`` drawn.
 
     ``targets`` maps columns of ``docs`` to their targets. Only token sums per cell are shuffled, so
     a dominant source costs nothing extra. Below 1, ``expected_copies`` is the probability of being
@@ -112,8 +112,8 @@ def mix(
 
     Null is a level like any other. A target level that the corpus lacks leaves its share to the
     rest. Documents with null or no tokens get no copy. The draw depends on ``doc_id`` and ``seed``
-    alone, so rows with the same id, or none, each count and draw the same number. Other columns pass
-    through, unless they bear one of the two names.
+    alone, so rows with the same id, or none, each count and draw the same number. Other columns
+    pass through, unless they bear one of the two names.
     """
     levels = {f"level_{at}": name for at, name in enumerate(targets)}
     own = [name for name in docs.columns if name.lower() not in ("expected_copies", "copies")]
@@ -122,7 +122,9 @@ def mix(
         F.greatest(quoted(tokens), F.lit(0)).alias("own_tokens"),
         F.struct(*map(quoted, own)).alias("row"),
     )
-    cells = rows.groupBy(*levels).agg(F.sum("own_tokens").alias("tokens"), F.count("*").alias("docs"))
+    cells = rows.groupBy(*levels).agg(
+        F.sum("own_tokens").alias("tokens"), F.count("*").alias("docs")
+    )
     fitted = rake(cells, dict(zip(levels, targets.values())), tolerance, max_sweeps)
 
     rate = F.col("share") * float(token_budget) / F.col("tokens")

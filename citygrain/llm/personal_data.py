@@ -92,7 +92,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     span is mapped back so that it covers the whole disguise in the original.
 
     Every row is read whole and by itself, repeated ones included. A null or empty text has no
-    identifiers and stays as it is. Other columns pass through, unless they bear one of the two names.
+    identifiers and stays as it is. Other columns pass through, unless they bear one of the two
+    names.
     """
     schema, arrow_type = findings_type("identifiers", "disguised boolean")
 

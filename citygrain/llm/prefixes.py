@@ -29,10 +29,10 @@ def rarest_prefixes(
 ) -> DataFrame:
     """Per row: the document key, ``doc_id``, the ``size`` of its set, and what the join needs.
 
-    Two sets that reach ``threshold`` share one of their ``size - ceil(threshold * size) + 1`` rarest
-    shingles. Those that no other document has can match nothing, so ``prefix`` and ``shingles``
-    leave them out. If that empties the prefix the document has no partner, and its ``digest``, which
-    otherwise stands for the whole set, is null.
+    Two sets that reach ``threshold`` share one of their ``size - ceil(threshold * size) + 1``
+    rarest shingles. Those that no other document has can match nothing, so ``prefix`` and
+    ``shingles`` leave them out. If that empties the prefix the document has no partner, and its
+    ``digest``, which otherwise stands for the whole set, is null.
     """
     texts = docs.select(*document_key(), "doc_id", text_of().alias("text"))
     total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0]
@@ -112,7 +112,8 @@ def _cut_prefixes(
     for shingles, level in zip(sets, np.split(levels[shingle_number], np.cumsum(sizes[:-1]))):
         length = len(shingles) - math.ceil(threshold * len(shingles)) + 1
         unique = len(shingles) - np.count_nonzero(level)
-        prefix = shingles[np.argsort(level, kind="stable")[unique:length] if unique < length else []]
+        rarest = np.argsort(level, kind="stable")[unique:length] if unique < length else []
+        prefix = shingles[rarest]
         digests.append(hashlib.blake2b(shingles, digest_size=16).digest() if len(prefix) else None)
         prefixes.append(prefix)
         shared.append(shingles[level > 0] if len(prefix) else prefix)

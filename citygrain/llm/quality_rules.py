@@ -1,7 +1,8 @@
 """Heuristic quality rules, run as a cascade that stops at the first rejection.
 
 Trying rules in order of rejections per unit of cost minimises the expected cost of a document
-(Hellerstein and Stonebraker, *Predicate Migration*, 1993). Everything here is a built-in expression.
+(Hellerstein and Stonebraker, *Predicate Migration*, 1993). Everything here is a built-in
+expression.
 """
 
 import time
@@ -77,7 +78,8 @@ def _repeated_words(words: Column) -> Column:
                 | (windows[at] == F.get(windows, at + 1)),
             )
 
-        repeated = let(F.transform(entries, lambda entry: F.substring_index(entry, " ", 3)), repeats)
+        windows = F.transform(entries, lambda entry: F.substring_index(entry, " ", 3))
+        repeated = let(windows, repeats)
         starts = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
         positions = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
         return F.size(F.array_distinct(positions))
@@ -124,15 +126,16 @@ def apply_rules(
     report: Sequence[str] = (),
     sample_rows: int = 1_000,
 ) -> DataFrame:
-    """Add ``kept``, the rule that a document was first ``rejected_by``, and the measures to ``report``.
+    """Add ``kept``, the rule that a row was first ``rejected_by``, and measures to ``report``.
 
     Reported measures are computed once for every document, so the rules that read them turn out
     cheap. Any other is computed only for the documents that reach a rule which needs it. The sample
     sets the order alone: ``kept`` is the same in every order, while ``rejected_by`` may differ
     between runs for a document that breaks several rules.
 
-    Every row is judged whole and by itself, repeated ones included. A null text counts as empty, and
-    a rule that gives null does not reject. Other columns pass through, unless they bear a new name.
+    Every row is judged whole and by itself, repeated ones included. A null text counts as empty,
+    and a rule that gives null does not reject. Other columns pass through, unless they bear a new
+    name.
     """
     measures = text_measures(text_of())
     reported = F.struct(*named({name: measures[name] for name in report}))

@@ -36,7 +36,7 @@ EVERYTHING = Query("all", frozenset())
 
 
 def required_trigrams(pattern: str) -> Query:
-    """A query that holds for every text in which ``pattern``, compiled with ``re.ASCII``, matches."""
+    """A query that holds for every text in which ``pattern`` matches under ``re.ASCII``."""
     return _required(_sequence(regex_syntax.parse(pattern, re.ASCII)))
 
 

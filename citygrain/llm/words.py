@@ -76,7 +76,7 @@ class Words:
         return grams
 
     def shingle_sets(self, width: int) -> list[np.ndarray]:
-        """Each text's distinct shingle hashes, rising. A text under ``width`` words is one shingle."""
+        """Each text's distinct shingle hashes, rising. A shorter text is one shingle."""
         grams = self.gram_hashes(width)
         return [
             distinct(grams[start : min(end, max(end - width, start) + 1)])

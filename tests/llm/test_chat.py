@@ -65,7 +65,10 @@ def test_deltas_edits_and_regenerations_fold_in_sequence_order(spark):
         7: [("user", "What is 2+2?"), ("assistant", "Four."), ("user", "lost its opening")]
     }
     (part,) = parts.collect()
-    assert (part.n_turns, [part.text[start:end] for start, end in part.loss_spans]) == (3, ["Four."])
+    assert (
+        part.n_turns,
+        [part.text[start:end] for start, end in part.loss_spans],
+    ) == (3, ["Four."])
 
 
 def test_a_long_conversation_is_cut_into_parts(spark):

@@ -19,7 +19,9 @@ def brute_force(docs: list[list[int]], items: list[list[int]], search: LeakSearc
     frequency = Counter(shingle for item in items for shingle in set(item))
 
     def weight(bag: Counter) -> int:
-        return sum(n * round(16 * (1 + math.log(len(items) / (frequency[s] or 1)))) for s, n in bag.items())
+        return sum(
+            n * round(16 * (1 + math.log(len(items) / (frequency[s] or 1)))) for s, n in bag.items()
+        )
 
     def similarities(doc: list[int]):
         for item in map(Counter, items):
@@ -38,7 +40,10 @@ def planted():
     items = [opening * (n % 2) + prose(rng, rng.randint(5, 90)) for n in range(24)]
     items += [prose(rng, 6) * 4, ["too", "short"]]
     passages = [*items, *(edited(rng, item, 1) for item in items * 6), *(i[:9] for i in items)]
-    texts = [" ".join(prose(rng, n % 3 * 20) + p + prose(rng, n % 2 * 30)) for n, p in enumerate(passages)]
+    texts = [
+        " ".join(prose(rng, n % 3 * 20) + p + prose(rng, n % 2 * 30))
+        for n, p in enumerate(passages)
+    ]
     return [" ".join(item) for item in items], texts
 
 
@@ -78,7 +83,9 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark):
     distances = list(map(distance, hashes))
     result = find_contamination(docs, frame(spark, [(1, " ".join(item))], ITEMS), search)
     assert {10, 11} <= set(distances)
-    assert [row.contaminated for row in result.orderBy("doc_id").collect()] == [d <= 10 for d in distances]
+    assert [
+        row.contaminated for row in result.orderBy("doc_id").collect()
+    ] == [d <= 10 for d in distances]
 
 
 def test_odd_rows(spark):
@@ -91,7 +98,11 @@ def test_odd_rows(spark):
     docs, benchmark = documents(spark, rows), frame(spark, items, ITEMS)
     assert Counter(map(tuple, find_contamination(docs, benchmark).collect())) == Counter(
         [(doc_id, False, 0, None, None, None) for doc_id in (0, 1, 2, None, 5)]
-        + [(None, True, 1, None, 1.0, 0), *[(5, True, 2, 7, 1.0, 0)] * 2, (6, True, 3, 7, 1.0, 150_000)]
+        + [
+            (None, True, 1, None, 1.0, 0),
+            *[(5, True, 2, 7, 1.0, 0)] * 2,
+            (6, True, 3, 7, 1.0, 150_000),
+        ]
     )
     clean = drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
@@ -100,5 +111,7 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark):
     text = [(1, "one two three four five six")]
-    assert not find_contamination(documents(spark, text), frame(spark, [], ITEMS)).first().contaminated
+    assert not find_contamination(
+        documents(spark, text), frame(spark, [], ITEMS)
+    ).first().contaminated
     assert find_contamination(documents(spark, []), frame(spark, text, ITEMS)).collect() == []

@@ -25,7 +25,9 @@ def brute_force(rows: list[tuple], join: JaccardJoin) -> list[tuple]:
     ]
     named = {at: min(rows[n][0] for n in family) for family in union_find(links) for at in family}
     degree = Counter(at for link in links for at in link)
-    return sorted((n, len(sets[at]), named.get(at, n), degree[at]) for at, (n, _) in enumerate(rows))
+    return sorted(
+        (n, len(sets[at]), named.get(at, n), degree[at]) for at, (n, _) in enumerate(rows)
+    )
 
 
 @pytest.mark.parametrize(
@@ -69,7 +71,9 @@ def test_a_large_family_is_spread_over_bounded_tiles(spark, monkeypatch):
     docs = documents(spark, ((n, f"{original} {n}") for n in range(1_200)))
     classes = similarity_classes(docs, JaccardJoin(tile_shingles=50_000))
     assert {row[2:] for row in classes.collect()} == {(0, 1_199)}
-    tiles = seated[0].groupBy("home", "x", "y").agg(F.count("*"), F.count_distinct("group")).collect()
+    tiles = seated[0].groupBy("home", "x", "y").agg(
+        F.count("*"), F.count_distinct("group")
+    ).collect()
     assert len(tiles) == 36 and all(sets < 500 and groups == 1 for *_, sets, groups in tiles)
 
 

@@ -32,7 +32,10 @@ def anonymous_page(rng: random.Random, container: str) -> tuple[str, str]:
     def links() -> str:
         return "".join(f"<li><a href='/x'>{words(1, 5)}</a></li>" for _ in range(rng.randint(3, 9)))
 
-    title, paragraphs = words(3, 9), [words(20, 90), *(words(1, 90) for _ in range(rng.randrange(6)))]
+    title, paragraphs = words(3, 9), [
+        words(20, 90),
+        *(words(1, 90) for _ in range(rng.randrange(6))),
+    ]
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     html = (
         f"<html><body><div class='c1'><ul>{links()}</ul></div><div><div>{words(5, 18)}</div></div>"
@@ -67,7 +70,10 @@ def test_weights_from_labelled_pages_carry_over_to_unlabelled_ones(spark):
     "html, text",
     [
         ("<p>a&amp;b &lt;p&gt; &#x1F600;&eacute;\n\t c</p><P>d<br>e</P>", "a&b <p> 😀é c d e"),
-        ("<p><a href='x>y'>Li</a>nk <b>fir</b>st, 1 < 2 <!-- <p>no</p> -->ok", "Link first, 1 < 2 ok"),
+        (
+            "<p><a href='x>y'>Li</a>nk <b>fir</b>st, 1 < 2 <!-- <p>no</p> -->ok",
+            "Link first, 1 < 2 ok",
+        ),
         ("<title>no</title><script>t='</p><p>no'</script><style>p{}</style>just text", "just text"),
         (
             "<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>one"

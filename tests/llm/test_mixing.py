@@ -18,7 +18,9 @@ def test_weights_equal_dense_raking_and_the_sample_follows_them(spark, any_size)
     rows, tokens = [], np.zeros((3, 2, 2))
     for doc_id in range(12_000):
         source = rng.choices(range(3), [8, 1, 1])[0]
-        lang, topic, length = int(rng.random() < 0.2 + 0.1 * source), rng.randrange(2), rng.randint(1, 99)
+        lang, topic, length = int(
+            rng.random() < 0.2 + 0.1 * source
+        ), rng.randrange(2), rng.randint(1, 99)
         rows.append((doc_id, sources[source], languages[lang], topic, length))
         tokens[source, lang, topic] += length
     wanted = [np.array([0.5, 0.3, 0.2]), np.sqrt(tokens.sum((0, 2))), np.array([0.25, 0.75])]
@@ -61,7 +63,14 @@ def test_targets_out_of_reach_are_reported(spark):
 
 
 def test_texts_about_the_same_keyword_share_a_topic(spark):
-    texts = ["volcano", "the Volcano, a glacier and the VOLCANO", "glacier", "volcano glacier", "", "a"]
+    texts = [
+        "volcano",
+        "the Volcano, a glacier and the VOLCANO",
+        "glacier",
+        "volcano glacier",
+        "",
+        "a",
+    ]
     topics = frame(spark, zip(texts), "text string").select(keyword_topic(F.col("text"), 1_000))
     found = [topic for (topic,) in topics.collect()]
     assert found[::2] == found[1::2] and len(set(found)) == 3

@@ -72,7 +72,9 @@ def test_prose_is_left_alone(text):
 
 def test_a_plain_identifier_is_reported_once_beside_a_disguise():
     found = identifiers("one jo@example.com, un 4111111111111111")
-    assert [(span["kind"], span["disguised"]) for span in found] == [("email", False), ("card", False)]
+    assert [
+        (span["kind"], span["disguised"]) for span in found
+    ] == [("email", False), ("card", False)]
 
 
 def test_offsets_survive_deletions_at_the_edges():
@@ -88,7 +90,9 @@ def test_report_equals_the_direct_definitions(spark, tmp_path):
     texts = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(3_000)] + BLANK_TEXTS
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     report = jobs.personal_data_findings(spark, str(tmp_path)).collect()
-    assert len(report) == len(texts) and all(sum(row[n] for row in report) > 20 for n in (1, 2, 3, 4))
+    assert len(report) == len(texts) and all(
+        sum(row[n] for row in report) > 20 for n in (1, 2, 3, 4)
+    )
     for doc_id, *counts, digest, spans in report:
         expected = plain_spans(texts[doc_id] or "")
         kinds = [span.split(":")[0] for span in expected]

@@ -28,15 +28,27 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     texts[7] += f" {item} and more"
     texts[8] += " password=correct-horse"
     rows = [
-        (n, text, rng.choice(["en", "fr", None]), rng.choice(["a", "a", "a", None]), len(text or ""))
+        (
+            n,
+            text,
+            rng.choice(["en", "fr", None]),
+            rng.choice(["a", "a", "a", None]),
+            len(text or ""),
+        )
         for n, text in (texts | junk | copies).items()
     ]
     labels = [(n, 1) for n in range(0, 400, 2)] + [(400, 0), (1, None)]
-    folder = store(spark, tmp_path, documents=[*rows, rows[9]], labels=labels, benchmark=[(1, item)])
+    folder = store(
+        spark, tmp_path, documents=[*rows, rows[9]], labels=labels, benchmark=[(1, item)]
+    )
 
     mixed = corpus_pipeline.run(spark, folder, f"{folder}/out").collect()
-    stored = [spark.read.parquet(f"{folder}/out/corpus/{name}") for name, _ in corpus_pipeline.STAGES]
-    assert all(table.dtypes == frame(spark, [], SCHEMAS["documents"]).dtypes for table in stored[:-1])
+    stored = [
+        spark.read.parquet(f"{folder}/out/corpus/{name}") for name, _ in corpus_pipeline.STAGES
+    ]
+    assert all(
+        table.dtypes == frame(spark, [], SCHEMAS["documents"]).dtypes for table in stored[:-1]
+    )
     good, unique, clean, scrubbed = (sorted(map(tuple, table.collect())) for table in stored[:-1])
     assert good == [*rows[:10], *rows[9:400]]
     assert unique == rows[:400]

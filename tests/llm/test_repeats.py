@@ -19,9 +19,13 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
     for doc_id, text in rows:
         words = words_of(text)
         gone = {at + n for at, w in enumerate(windows(text)) if seen[w] > 1 for n in range(size)}
-        runs = [list(run) for removed, run in groupby(range(len(words)), gone.__contains__) if removed]
+        runs = [
+            list(run) for removed, run in groupby(range(len(words)), gone.__contains__) if removed
+        ]
         kept = " ".join(word for at, word in enumerate(words) if at not in gone)
-        results.append((doc_id, len(words), [(run[0], run[-1] + 1) for run in runs], len(gone), kept))
+        results.append(
+            (doc_id, len(words), [(run[0], run[-1] + 1) for run in runs], len(gone), kept)
+        )
     return results
 
 

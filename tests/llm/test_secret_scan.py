@@ -15,7 +15,9 @@ from tests.llm.corpus import BLANK_TEXTS, documents
 from tests.support import physical_plan
 
 PATTERNS = st.recursive(
-    st.sampled_from(["a", "B", "é", "ab", "bab", "[ab]", "[a-c]", "[^a]", ".", r"\b", "(?=a)", r"\w"]),
+    st.sampled_from(
+        ["a", "B", "é", "ab", "bab", "[ab]", "[a-c]", "[^a]", ".", r"\b", "(?=a)", r"\w"]
+    ),
     lambda inner: st.one_of(
         st.lists(inner, min_size=2, max_size=4).map("".join),
         st.tuples(inner, inner).map(lambda pair: "({}|{})".format(*pair)),
@@ -45,7 +47,9 @@ def test_the_index_never_loses_a_match(pattern):
 def test_the_index_rules_out_texts_and_only_the_hex_rule_scans_all():
     texts = ["a TOKEN", "tok", "en", "api_key", "apikey", "api-key", "broken stock", ""]
     assert selected(CORE_RULES[0].pattern, texts) == [0, 3, 4]
-    scanning = [r.kind for r in CORE_RULES + FORMAT_RULES if required_trigrams(r.pattern) == EVERYTHING]
+    scanning = [
+        r.kind for r in CORE_RULES + FORMAT_RULES if required_trigrams(r.pattern) == EVERYTHING
+    ]
     assert scanning == ["hex"]
 
 
@@ -69,7 +73,7 @@ def test_each_format_is_redacted(spark):
         'x token = "' + "a1" * 20 + '" y': 'x [ASSIGN]" y',
         "token:token:abcdefghi": "token:token:abcdefghi",
         "AKIA" + "A" * 11 + " AKIA" + "A" * 12: "AKIA" + "A" * 11 + " [ACCESS]",
-        "a\n-----BEGIN RSA PRIVATE KEY-----\nAAAA\n-----END RSA PRIVATE KEY-----\nb": "a\n[PRIVATE_KEY]\nb",
+        "-----BEGIN EC PRIVATE KEY-----\nAA\n-----END EC PRIVATE KEY-----\nb": "[PRIVATE_KEY]\nb",
         "-----BEGIN PRIVATE KEY-----\n" + "Z" * 64 + "\ncut off": "[PRIVATE_KEY]\ncut off",
         "ghp_" + "Z" * 36: "[GITHUB_TOKEN]",
         "xoxb-" + "0" * 12: "[SLACK_TOKEN]",
@@ -80,7 +84,9 @@ def test_each_format_is_redacted(spark):
         "db://me:made-up@host/x": "db[URL_LOGIN]host/x",
         None: None,
     }
-    assert dict(scan_secrets(documents(spark, enumerate(cases))).select("text", "redacted").collect()) == cases
+    assert dict(
+        scan_secrets(documents(spark, enumerate(cases))).select("text", "redacted").collect()
+    ) == cases
 
 
 def test_report_counts_core_rules_and_lists_all_spans(spark, tmp_path):
