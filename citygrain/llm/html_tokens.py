@@ -44,15 +44,21 @@ UNDECLARED, BY_NAME, AS_MAIN, AS_ARTICLE = range(4)
 class Token(NamedTuple):
     """A tag, such as ``<p`` or ``</p``, or some ``text`` named after the element that holds it.
 
-    Tokens of one paragraph share their ``block`` number.
+    Tokens of one paragraph share their ``block`` number; ``depth`` counts the open elements.
     """
 
     name: str
     text: str
     words: int
     block: int
+    depth: int
     declared: int
 
+    @property
+    def prose(self) -> int:
+        """Its words, unless they are a link."""
+        return 0 if self.name == "a" else self.words
+
 
 class _Element(NamedTuple):
     tag: str
@@ -109,7 +115,7 @@ def tokenize(html: str) -> Iterator[Token]:
         text, parent = html[position : markup.start() if markup else None], stack[-1]
         if text and not parent.furniture:
             text = unescape(text)
-            yield Token(parent.holder, text, len(text.split()), block, parent.declared)
+            yield Token(parent.holder, text, len(text.split()), block, len(stack), parent.declared)
         position = markup.end() if markup else len(html)
         if not markup or not markup[2]:
             continue
@@ -118,7 +124,7 @@ def tokenize(html: str) -> Iterator[Token]:
         if closing or tag in _SIBLING_CLOSED and (parent.tag == tag or tag == parent.holder == "p"):
             close(tag)
         block += tag not in _INLINE
-        yield Token(f"<{closing}{tag}", "", 0, block, stack[-1].declared)
+        yield Token(f"<{closing}{tag}", "", 0, block, len(stack), stack[-1].declared)
         if closing or tag in _VOID or tag == "svg" and attributes.endswith("/"):
             continue
         if tag in _OPAQUE:

@@ -20,11 +20,13 @@ from citygrain.llm.frames import bounded_sample, text_of, with_fields
 from citygrain.llm.html_tokens import AS_ARTICLE, AS_MAIN, BY_NAME, Token, is_inline, tokenize
 from citygrain.llm.words import chunks
 
-# Where a token lies relative to the declared article; ANYWHERE serves pages that declare none.
-INSIDE, OUTSIDE, ANYWHERE = "inside", "outside", "anywhere"
+# Where a token lies: relative to the declared article, or on other pages relative to the headline.
+INSIDE, OUTSIDE = "inside", "outside"
+NEAR, FAR, ANYWHERE = "near", "far", "anywhere"
 
 # The share of a page's prose that a declaration of each rank must hold to be believed.
 _CREDIBLE_SHARE = {AS_ARTICLE: 0.1, AS_MAIN: 0.1, BY_NAME: 0.5}
+_HEADLINE_SHARE = 0.1
 # Elements that are normal within an article.
 _PROSE = frozenset(
     "p br h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption ul ol li dl dt dd tr td th".split()
@@ -36,41 +38,67 @@ _DOUBT = 0.02
 _MAX_FEATURES = 10_000
 
 
-def _placements(tokens: Sequence[Token]) -> list[str]:
+def _declared_zones(tokens: Sequence[Token]) -> list[str] | None:
     """Label tokens by the firmest believable declaration of the page, if there is one."""
     prose = Counter()
     for token in tokens:
-        if token.words and token.name != "a":
-            prose[token.declared] += token.words
+        prose[token.declared] += token.prose
     for rank, share in _CREDIBLE_SHARE.items():
         held = sum(words for declared, words in prose.items() if declared >= rank)
         if held > share * prose.total():
             return [INSIDE if token.declared >= rank else OUTSIDE for token in tokens]
+    return None
+
+
+def _headline_zones(tokens: Sequence[Token]) -> list[str]:
+    """Tokens are near if they lie in the smallest element with the headline and some more prose."""
+    headlines = [at for at, token in enumerate(tokens) if token.name == "h1" and token.words]
+    if headlines:
+        first = last = max(headlines, key=lambda at: tokens[at].words)
+        depth, held = tokens[first].depth, 0
+        needed = _HEADLINE_SHARE * sum(token.prose for token in tokens)
+        while held <= needed and depth:
+            depth -= 1
+            while first > 0 and tokens[first - 1].depth >= depth:
+                first -= 1
+            while last + 1 < len(tokens) and tokens[last + 1].depth >= depth:
+                last += 1
+                held += tokens[last].prose
+        if any(token.words for token in (*tokens[:first], *tokens[last + 1 :])):
+            return [NEAR if first <= at <= last else FAR for at in range(len(tokens))]
     return [ANYWHERE] * len(tokens)
 
 
+def _assumed_content(name: str, zone: str) -> float:
+    """The probability that a token is content, before any labelled page has been seen."""
+    if zone in (INSIDE, OUTSIDE):
+        return float(zone == INSIDE)
+    is_tag = name.startswith("<")
+    if name.lstrip("</") in _PROSE or is_tag and is_inline(name):
+        near, anywhere, far = 0.9, 0.8, 0.5 if is_tag else 0.12
+    elif is_tag:
+        near, anywhere, far = 0.5, 0.1, 0.05
+    else:
+        near, anywhere, far = (0.1, 0.1, 0.02) if name == "a" else (0.7, 0.5, 0.08)
+    return {NEAR: near, ANYWHERE: anywhere, FAR: far}[zone]
+
+
 @dataclass(frozen=True)
 class TokenWeights:
-    """Per token name and placement: how many labelled tokens were content, and how many in all."""
+    """Per token name and zone: how many labelled tokens were content, and how many in all."""
 
     counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
 
-    def weight(self, name: str, placement: str) -> float:
+    def weight(self, name: str, zone: str) -> float:
         """A word scores the probability that it is content, and a tag the logarithm of its own."""
-        is_tag = name.startswith("<")
-        if placement != ANYWHERE:
-            assumed = float(placement == INSIDE)
-        elif name.lstrip("</") in _PROSE or is_tag and is_inline(name):
-            assumed = 0.8
-        else:
-            assumed = 0.1 if is_tag or name == "a" else 0.5
-        content, total = self.counts.get((name, placement), (0, 0))
+        assumed = _assumed_content(name, zone)
+        content, total = self.counts.get((name, zone), (0, 0))
         likely = (content + _PRIOR_TOKENS * assumed) / (total + _PRIOR_TOKENS)
-        if placement == ANYWHERE:
+        if zone not in (INSIDE, OUTSIDE):
             # Pages that declare nothing are built differently from those that were learned from.
             likely = 0.75 * likely + 0.25 * assumed
         likely = min(max(likely, _DOUBT**2), 1 - _DOUBT**2)
-        return math.log(max(likely, _DOUBT)) if is_tag else likely
+        return math.log(max(likely, _DOUBT)) if name.startswith("<") else likely
 
 
 def learn_weights(pages: DataFrame, max_pages: int = 4_000) -> TokenWeights:
@@ -83,26 +111,23 @@ def learn_weights(pages: DataFrame, max_pages: int = 4_000) -> TokenWeights:
         seen = Counter()
         for html in (value.as_py() for batch in batches for value in batch["html"]):
             tokens = [token for token in tokenize(html) if token.words or not token.text]
-            seen.update(zip((token.name for token in tokens), _placements(tokens)))
-        rows = [(*feature, n) for feature, n in seen.items() if feature[1] != ANYWHERE]
-        if rows:
-            yield pa.record_batch(list(map(pa.array, zip(*rows))), ["name", "placement", "tokens"])
+            labels = _declared_zones(tokens) or []
+            for token, label, zone in zip(tokens, labels, _headline_zones(tokens)):
+                seen.update((token.name, each, label == INSIDE) for each in {label, zone, ANYWHERE})
+        if seen:
+            columns = [*zip(*seen), list(seen.values())]
+            yield pa.record_batch(dict(zip(("name", "zone", "content", "tokens"), columns)))
 
     sample = bounded_sample(pages.select(text_of("html").alias("html")), max_pages, "html")
-    counted = (
+    commonest = (
         sample.repartition(pages.sparkSession.sparkContext.defaultParallelism)
-        .mapInArrow(count, "name string, placement string, tokens bigint")
-        .groupBy("name")
-        .pivot("placement", [INSIDE, OUTSIDE])
-        .sum("tokens")
-        .fillna(0)
+        .mapInArrow(count, "name string, zone string, content boolean, tokens bigint")
+        .groupBy("name", "zone")
+        .agg(F.expr("sum(int(content) * tokens)"), F.sum("tokens").alias("tokens"))
+        .orderBy(F.desc("tokens"), "name", "zone")
+        .limit(_MAX_FEATURES)
     )
-    counts = {}
-    commonest = counted.orderBy((F.col(INSIDE) + F.col(OUTSIDE)).desc(), "name")
-    for name, inside, outside in commonest.limit(_MAX_FEATURES).collect():
-        counts[name, INSIDE], counts[name, OUTSIDE] = (inside, inside), (0, outside)
-        counts[name, ANYWHERE] = inside, inside + outside
-    return TokenWeights(counts)
+    return TokenWeights({row[:2]: row[2:] for row in commonest.collect()})
 
 
 def best_run(scores: Sequence[float]) -> range:
@@ -118,9 +143,13 @@ def best_run(scores: Sequence[float]) -> range:
 
 
 def article_text(html: str, weights: TokenWeights) -> str:
-    """The blocks that a page's best run touches, each with single spaces and joined by one."""
+    """The blocks that a page's best run touches, each with single spaces and joined by one.
+
+    Several blocks in a row that hold only links are a menu, and are left out.
+    """
     tokens = list(tokenize(html))
-    features = list(zip((token.name for token in tokens), _placements(tokens)))
+    zones = _declared_zones(tokens) or _headline_zones(tokens)
+    features = list(zip((token.name for token in tokens), zones))
     known = {feature: weights.weight(*feature) for feature in set(features)}
     run = best_run(
         [known[f] * (token.words if token.text else 1) for f, token in zip(features, tokens)]
@@ -129,8 +158,13 @@ def article_text(html: str, weights: TokenWeights) -> str:
         return ""
     first, last = tokens[run[0]].block, tokens[run[-1]].block
     inside = (token for token in tokens if token.text and first <= token.block <= last)
-    blocks = groupby(inside, lambda token: token.block)
-    return " ".join(" ".join("".join(token.text for token in block) for _, block in blocks).split())
+    blocks = (list(block) for _, block in groupby(inside, lambda token: token.block))
+    worded = (block for block in blocks if any(token.words for token in block))
+    texts = []
+    for has_prose, stretch in groupby(worded, lambda block: any(token.prose for token in block)):
+        found = ["".join(token.text for token in block) for block in stretch]
+        texts += found if has_prose or len(found) == 1 else []
+    return " ".join(" ".join(texts).split())
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:

@@ -37,10 +37,11 @@ def anonymous_page(rng: random.Random, container: str) -> tuple[str, str]:
         *(words(1, 90) for _ in range(rng.randrange(6))),
     ]
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+    comments = "".join(f"<div><p>{words(9, 90)}</p></div>" for _ in range(rng.randrange(4)))
     html = (
         f"<html><body><div class='c1'><ul>{links()}</ul></div><div><div>{words(5, 18)}</div></div>"
         f"<{container}><h1>{title}</h1>{body}</{container}>"
-        f"<div class='c2'><ul>{links()}</ul><div>{words(5, 18)}</div></div></body></html>"
+        f"<div>{comments}</div><div class='c2'><ul>{links()}</ul><div>{words(5, 18)}</div></div>"
     )
     return html, " ".join([title, *paragraphs])
 
@@ -91,6 +92,12 @@ def test_weights_from_labelled_pages_carry_over_to_unlabelled_ones(spark):
         ("<nav><a>never closed<main><p>still found</main>", "still found"),
         ("<nav><a href='/'>only a menu</a></nav><footer>and a footer</footer>", ""),
         ("<p>cut off <a href='", "cut off"),
+        ("<main><p>a<ul><li><a>x</a><li><a>y</a></ul><p>b<p><a>source</a><p>c", "a b source c"),
+        (
+            "<table><tr><td><a>home</a><td><h1>Title</h1><div>one two three</div>"
+            "<div>four five six</div></td><td>a word from us</td></table>",
+            "Title one two three four five six",
+        ),
     ],
 )
 def test_markup_and_furniture_are_left_out(html, text):
