@@ -5,6 +5,8 @@ last return exactly the columns of ``documents``; any further column is dropped.
 gives an empty output.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from citygrain.llm.decontamination import drop_contaminated
 from citygrain.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from citygrain.llm.jobs import balanced_mix, table, trusted_documents
 from citygrain.llm.secret_scan import scan_secrets
+from citygrain.session import get_session, size_shuffles
 from citygrain.sources.warehouse import Warehouse
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -71,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str, output_root: str | None = None) -> Dat
     for name, stage in STAGES:
         docs = warehouse.write("corpus", name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="warehouse root")
+    args, spark = parser.parse_args(), get_session()
+    size_shuffles(spark, args.data)
+    print(f"The mix has {run(spark, args.data, args.output).count()} rows")
+
+
+if __name__ == "__main__":
+    main()
