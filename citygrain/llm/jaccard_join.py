@@ -31,13 +31,14 @@ _MIN_WEIGHT = 250
 class JaccardJoin:
     """Documents link if their sets of ``shingle_words``-word shingles reach ``similarity``.
 
-    The other two fields size the work of one task and never change the result: the text in a
-    segment, and the shingles on each side of a tile.
+    The other fields size the work of one task and never change the result: the text in a segment,
+    the segments whose counts it adds up, and the shingles on each side of a tile.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
     segment_bytes: int = 3 * 2**20
+    fan_in: int = 2_048
     tile_shingles: int = 250_000
 
     def __post_init__(self) -> None:
@@ -178,7 +179,9 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     threshold = join.threshold
     identified = docs.where("doc_id IS NOT NULL")
-    rows = settle(rarest_prefixes(identified, join.shingle_words, threshold, join.segment_bytes))
+    rows = settle(
+        rarest_prefixes(identified, join.shingle_words, threshold, join.segment_bytes, join.fan_in)
+    )
     paired = rows.where("digest IS NOT NULL")
     sets = settle(
         paired.groupBy("digest", "size", "prefix", "shingles")
@@ -223,7 +226,7 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
 
     The component is named after the smallest id that links reach; ``n_links`` counts the documents
     linked directly. Words are separated by ASCII white space and compared with A-Z in lower case,
-    and shingles by a 64-bit hash. No pair is missed, and no family is too large.
+    and shingles by a 64-bit hash. No pair is missed, however large a family is.
 
     A text shorter than a shingle is one shingle. A null or empty text has none and links with
     nothing. A repeated row counts as a copy. Rows without a ``doc_id`` cannot be named and are left

@@ -1,13 +1,17 @@
 """Order every document's shingles from rare to common, and cut the prefix that a match must share.
 
 A row per shingle would make the count several times larger than the corpus. Instead the corpus is
-dealt into segments. Each sends its distinct shingles, pre-counted and packed at five bytes each,
-to the hash ranges that add them up, and gets back one byte per shingle in the same order. A shingle
-that every document has therefore costs one entry per segment.
+dealt into segments. Each sends its distinct shingles, pre-counted and packed into a few bytes, to
+the hash ranges that add them up, and gets back one byte per shingle in the same order.
+
+No task hears from more than ``fan_in`` senders. Beyond that, hubs merge the tallies of some senders
+and pass them on as their own. Packets thus stay large at any corpus size, and a shingle that every
+document has is added up in a tree.
 """
 
 import hashlib
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -17,15 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.llm.frames import KEY, document_key, text_of
-from citygrain.llm.words import Words, chunks, list_array, run_starts
+from citygrain.llm.words import GOLDEN_RATIO, Words, chunks, list_array, run_starts
 
 # What a row weighs in a segment besides its text.
 _ROW_BYTES = 200
 _LEVELS_PER_DOUBLING = 6
+_TALLY = "sender bigint, range bigint, keys binary, counts binary"
+_REPLY = "sender bigint, range bigint, levels binary"
 
 
 def rarest_prefixes(
-    docs: DataFrame, shingle_words: int, threshold: Fraction, segment_bytes: int
+    docs: DataFrame, shingle_words: int, threshold: Fraction, segment_bytes: int, fan_in: int
 ) -> DataFrame:
     """Per row: the document key, ``doc_id``, the ``size`` of its set, and what the join needs.
 
@@ -38,7 +44,7 @@ def rarest_prefixes(
     total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0]
     segments = max(math.ceil((total or 0) / segment_bytes), 1)
     dealt = texts.withColumn("segment", F.pmod(F.xxhash64(*KEY), segments))
-    identity = [*KEY, "doc_id"]
+    identity, hop = [*KEY, "doc_id"], _Hop(segments, fan_in)
 
     def shingle_sets(segment: pa.Table) -> list[np.ndarray]:
         column = segment["text"].combine_chunks()
@@ -46,19 +52,14 @@ def rarest_prefixes(
         return [found for words in folded for found in words.shingle_sets(shingle_words)]
 
     def tally(segment: pa.Table) -> pa.Table:
-        return _tally(segment["segment"][0].as_py(), shingle_sets(segment), ranges=segments)
+        counted = np.unique(np.concatenate(shingle_sets(segment)), return_counts=True)
+        return hop.tally(segment["segment"][0].as_py(), 0, *counted)
 
     def cut(segment: pa.Table, replies: pa.Table) -> pa.Table:
-        levels = np.frombuffer(b"".join(replies.sort_by("range")["levels"].to_pylist()), np.uint8)
-        columns = _cut_prefixes(shingle_sets(segment), levels, threshold)
+        columns = _cut_prefixes(shingle_sets(segment), _levels(replies), threshold)
         return pa.table({name: segment[name] for name in identity} | columns)
 
-    replies = (
-        dealt.groupBy("segment")
-        .applyInArrow(tally, "sender bigint, range bigint, keys binary, counts binary")
-        .groupBy("range")
-        .applyInArrow(_add_up, "sender bigint, range bigint, levels binary")
-    )
+    replies = hop.answer(dealt.groupBy("segment").applyInArrow(tally, _TALLY))
     schema = texts.select(*identity).schema.toDDL()
     added = "size bigint, digest binary, prefix array<bigint>, shingles array<bigint>"
     paired = dealt.groupBy("segment").cogroup(replies.groupBy("sender"))
@@ -72,34 +73,77 @@ def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
-def _tally(sender: int, sets: list[np.ndarray], ranges: int) -> pa.Table:
-    """Count a segment's shingles. The top half of a hash picks its range; the rest is its key.
-
-    Two shingles rarely share range and key. They then both seem commoner, everywhere alike, which
-    changes the order a little and the result not at all.
-    """
-    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-    owner = ((shingles >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-    starts = run_starts(owner)
-    return pa.table(
-        {
-            "sender": np.full(len(starts), sender),
-            "range": owner[starts],
-            "keys": _packed(shingles.astype(np.uint32), starts),
-            "counts": _packed(np.minimum(counts, 255).astype(np.uint8), starts),
-        }
-    )
-
-
-def _add_up(tallies: pa.Table) -> pa.Table:
-    """Answer each tally with the logarithm of its keys' totals: level 0 is a single document."""
-    sent = tallies["counts"].to_pylist()
-    keys = np.frombuffer(b"".join(tallies["keys"].to_pylist()), np.uint32)
-    _, key_number = np.unique(keys, return_inverse=True)
-    totals = np.bincount(key_number, np.frombuffer(b"".join(sent), np.uint8))
-    levels = np.minimum(_LEVELS_PER_DOUBLING * np.log2(totals), 255).astype(np.uint8)
-    replies = _packed(levels[key_number], np.cumsum([0, *map(len, sent[:-1])]))
-    return tallies.select(["sender", "range"]).append_column("levels", replies)
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def _levels(replies: pa.Table) -> np.ndarray:
+    """The answers to one sender, in the order of its shingles."""
+    return _unpacked(replies.sort_by("range")["levels"], np.uint8)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One exchange of tallies between so many ``senders`` and the hash ranges below theirs."""
+
+    senders: int
+    fan_in: int
+
+    @property
+    def is_last(self) -> bool:
+        return self.senders <= self.fan_in
+
+    def tally(self, sender: int, within: int, shingles: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Split a sender's rising ``shingles`` by the top half of their hashes.
+
+        The last hop sends only the other half as the key. Two shingles rarely share range and key.
+        They then both seem commoner, everywhere alike, which may change the order but no result.
+        """
+        ranges, half = np.uint64(min(self.senders, self.fan_in)), np.uint64(32)
+        owner = ((shingles >> half) * ranges >> half).astype(np.int64)
+        keys = shingles.astype(np.uint32) if self.is_last else shingles * GOLDEN_RATIO
+        starts = run_starts(owner)
+        return pa.table(
+            {
+                "sender": np.full(len(starts), sender),
+                "range": within * self.fan_in + owner[starts],
+                "keys": _packed(keys, starts),
+                "counts": _packed(np.minimum(counts, 255).astype(np.uint8), starts),
+            }
+        )
+
+    def answer(self, tallies: DataFrame) -> DataFrame:
+        """Reply to each tally with the logarithm of its keys' totals: level 0 is one document."""
+        key_type = np.uint32 if self.is_last else np.uint64
+        onward = _Hop(math.ceil(self.senders / self.fan_in), self.fan_in)
+
+        def add_up(received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            keys, number = np.unique(_unpacked(received["keys"], key_type), return_inverse=True)
+            return keys, np.bincount(number, _unpacked(received["counts"], np.uint8)), number
+
+        def reply(received: pa.Table, levels: np.ndarray) -> pa.Table:
+            starts = np.cumsum([0, *pc.binary_length(received["counts"]).to_pylist()[:-1]])
+            addresses = received.select(["sender", "range"])
+            return addresses.append_column("levels", _packed(levels, starts))
+
+        def conclude(received: pa.Table) -> pa.Table:
+            _, totals, number = add_up(received)
+            levels = np.minimum(_LEVELS_PER_DOUBLING * np.log2(totals), 255).astype(np.uint8)
+            return reply(received, levels[number])
+
+        def pass_on(received: pa.Table) -> pa.Table:
+            hub, within = (received[name][0].as_py() for name in ("hub", "range"))
+            return onward.tally(hub, within, *add_up(received)[:2])
+
+        def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+            return reply(received, _levels(replies)[add_up(received)[2]])
+
+        if self.is_last:
+            return tallies.groupBy("range").applyInArrow(conclude, _REPLY)
+        hubs = tallies.withColumn("hub", F.col("sender") % onward.senders).groupBy("hub", "range")
+        replies = onward.answer(hubs.applyInArrow(pass_on, _TALLY))
+        addressed = replies.withColumn("within", F.expr(f"range div {self.fan_in}"))
+        return hubs.cogroup(addressed.groupBy("sender", "within")).applyInArrow(pass_back, _REPLY)
 
 
 def _cut_prefixes(

@@ -11,7 +11,7 @@ from pandas.util import hash_array
 # Text handled at once. Working memory is a small multiple of this, or of the longest text.
 _CHUNK_BYTES = 2**20
 # Odd 64-bit multipliers: the golden ratio, and the two of the SplitMix64 finaliser.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -68,7 +68,7 @@ class Words:
         hashes = np.concatenate([known[self.codes], np.zeros(width, np.uint64)])
         remaining, grams = self.remaining(), np.zeros(len(self.codes), np.uint64)
         for step in range(width):
-            grams *= _GOLDEN
+            grams *= GOLDEN_RATIO
             np.add(grams, hashes[step : step + len(grams)], out=grams, where=remaining > step)
         for mixer in _MIXERS:
             grams ^= grams >> np.uint64(31)

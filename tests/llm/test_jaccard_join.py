@@ -33,7 +33,7 @@ def brute_force(rows: list[tuple], join: JaccardJoin) -> list[tuple]:
 @pytest.mark.parametrize(
     "join, vocabulary",
     [
-        (JaccardJoin(3, 0.9, segment_bytes=20_000, tile_shingles=4_000), 5_000),
+        (JaccardJoin(3, 0.9, segment_bytes=12_000, fan_in=3, tile_shingles=4_000), 5_000),
         (JaccardJoin(5, 0.8), 3),
         (JaccardJoin(1, 0.6, segment_bytes=50_000, tile_shingles=2_000), 150),
     ],
