@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citygrain.llm.frames import bounded_sample, lookup, settle, text_of
+from citygrain.llm.frames import bounded_sample, lookup, settle, text_of, uniform
 from citygrain.llm.words import Words, chunks
 
 # Kinds of word whose shares describe a text in any language that separates its words.
@@ -29,14 +29,27 @@ _WORD_SHAPES = {
     "short": r"^\pL{1,3}$",
     "overlong": r"^.{25}",
 }
-FEATURES = (*_WORD_SHAPES, "stutters", "repeated_phrases", "line_breaks", "length")
+_FORM_FEATURES = (*_WORD_SHAPES, "stutters", "repeated_phrases", "line_breaks", "length")
+_WORD_BUCKETS = 64
+FEATURES = (*_FORM_FEATURES, *(f"words_{bucket}" for bucket in range(_WORD_BUCKETS)))
 
 # Imaginary plain words added to each text, so that one odd word does not condemn a short one.
 _SMOOTHING_WORDS = 1
 _STEPS, _STEP_SIZE, _RIDGE = 400, 0.05, 1e-4
+# A vocabulary is easily learned by heart, so its ridge is larger the fewer texts are trusted.
+_VOCABULARY_RIDGE = 4.0
 _SCORE_BINS = 1_000
 
 
+def _vocabulary(words: Words) -> np.ndarray:
+    """Per text, the square roots of its words' shares, hashed with random signs into buckets."""
+    entries, counts = np.unique(words.owner << 32 | words.codes, return_counts=True)
+    owner, hashes = entries >> 32, words.word_hashes().view(np.int64)[entries & 0xFFFFFFFF]
+    values = np.sign(hashes) * np.sqrt(counts / words.counts[owner])
+    cells = owner * _WORD_BUCKETS + hashes % _WORD_BUCKETS
+    return np.bincount(cells, values, len(words.counts) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
+
+
 def _describe(texts: pa.Array) -> pa.Array:
     words = Words(texts)
 
@@ -52,13 +65,14 @@ def _describe(texts: pa.Array) -> pa.Array:
         np.minimum(pc.count_substring(texts, "\n").to_numpy(), words.counts),
     ]
     shares = np.column_stack(counts) / (words.counts + _SMOOTHING_WORDS)[:, None]
-    features = np.column_stack([shares, np.log1p(words.counts) / 20]).astype(np.float32)
+    features = np.column_stack([shares, np.log1p(words.counts) / 20, _vocabulary(words)])
     bounds = np.arange(len(texts) + 1, dtype=np.int32) * len(FEATURES)
-    return pa.ListArray.from_arrays(bounds, features.ravel(), mask=pa.array(words.counts == 0))
+    values = features.astype(np.float32).ravel()
+    return pa.ListArray.from_arrays(bounds, values, mask=pa.array(words.counts == 0))
 
 
 def text_features(text: Column) -> Column:
-    """The :data:`FEATURES` of a whole text, each between 0 and about 1; null without a word."""
+    """The :data:`FEATURES` of a whole text, its form and its vocabulary; null without a word."""
 
     @F.arrow_udf("array<float>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -87,11 +101,15 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _descend(weights: np.ndarray, gradient_at: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def _descend(
+    weights: np.ndarray, gradient_at: Callable[[np.ndarray], np.ndarray], trusted: int
+) -> np.ndarray:
     """Full-batch Adam with a step that shrinks to nothing and a ridge on all but the bias."""
+    ridge = np.append(np.full(len(weights) - 1, _RIDGE), 0)
+    ridge[len(_FORM_FEATURES) : len(FEATURES)] += _VOCABULARY_RIDGE / trusted
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
-        gradient = gradient_at(weights) + _RIDGE * np.append(weights[:-1], 0)
+        gradient = gradient_at(weights) + ridge * weights
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
         weights = weights - _STEP_SIZE * (1 - step / _STEPS) * direction
@@ -105,18 +123,19 @@ def fit_ranker(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
         pull = _sigmoid(-positives @ weights) @ positives / len(positives)
         return _sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled) - pull
 
-    return _descend(np.zeros(positives.shape[1]), gradient)
+    start = np.zeros(positives.shape[1])
+    return _descend(start, gradient, len(positives)) if len(positives) * len(unlabelled) else start
 
 
-def estimate_prior(examples: DataFrame, ranker: QualityModel) -> float:
-    """The share of good text among all ``examples``, from the purest top range of their scores.
+def estimate_prior(examples: DataFrame, score: Column) -> float:
+    """The share of good text among all ``examples``, from the purest top range of ``score``.
 
     Above a high enough score nearly all text is good, so the corpus has there the prior times the
     share that trusted text has. The cut minimises an upper confidence bound of that ratio (Garg et
     al., *Mixture Proportion Estimation and PU Learning*, 2021).
     """
     histogram = (
-        examples.groupBy(F.floor(ranker.score(F.col("features")) * _SCORE_BINS).alias("bin"))
+        examples.groupBy(F.floor(score * _SCORE_BINS).alias("bin"))
         .agg(F.count("*"), F.count("trusted"))
         .collect()
     )
@@ -146,7 +165,7 @@ def minimise_risk(
         # A negative risk estimate can only come from overfitting, so the step goes back up.
         return negative_slope - prior * good_slope if mixed >= prior * good else -negative_slope
 
-    return _descend(start, gradient)
+    return _descend(start, gradient, len(positives))
 
 
 def _examples(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -156,21 +175,32 @@ def _examples(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def _fit(examples: DataFrame, max_examples: int) -> QualityModel:
-    def matrix(rows: DataFrame) -> np.ndarray:
-        sample = bounded_sample(rows, max_examples, "doc_id", "features").select("features")
-        values = sample.toArrow()["features"].combine_chunks().flatten().to_numpy()
-        features = values.reshape(-1, len(FEATURES))
-        return np.column_stack([features, np.ones(len(features))])
+    first_half = (uniform("features") < 0.5).alias("first_half")
+
+    def sample(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        drawn = bounded_sample(rows, max_examples, "doc_id", "features")
+        features, halves = drawn.select("features", first_half).toArrow().columns
+        values = features.combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+        return np.column_stack([values, np.ones(len(values))]), halves.to_numpy()
 
     examples = examples.where("features IS NOT NULL")
-    positives, unlabelled = matrix(examples.where("trusted")), matrix(examples)
+    (positives, half_of_positive), (unlabelled, half_of_unlabelled) = map(
+        sample, (examples.where("trusted"), examples)
+    )
     if not len(positives) or not len(unlabelled):
         return QualityModel((0.0,) * (len(FEATURES) + 1))
-    ranker = fit_ranker(positives, unlabelled)
-    prior = estimate_prior(examples, QualityModel(tuple(ranker.tolist())))
-    # The ranker estimates log(trusted density / corpus density); text is good above 1 / (2 prior).
-    ranker[-1] += math.log(2 * prior)
-    return QualityModel(tuple(minimise_risk(positives, unlabelled, prior, ranker).tolist()), prior)
+
+    # A ranker flatters the trusted texts that it saw, so each half is scored by the other's.
+    rankers = [
+        fit_ranker(positives[half_of_positive != half], unlabelled[half_of_unlabelled != half])
+        for half in (True, False)
+    ]
+    first, second = (QualityModel(tuple(r.tolist())).score(F.col("features")) for r in rankers)
+    prior = estimate_prior(examples, F.when(first_half, first).otherwise(second))
+    # A ranker estimates log(trusted density / corpus density); text is good above 1 / (2 prior).
+    start = np.mean(rankers, axis=0)
+    start[-1] += math.log(2 * prior)
+    return QualityModel(tuple(minimise_risk(positives, unlabelled, prior, start).tolist()), prior)
 
 
 def train(docs: DataFrame, trusted: DataFrame, max_examples: int = 20_000) -> QualityModel:

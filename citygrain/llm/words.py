@@ -62,10 +62,13 @@ class Words:
         """For each position, the words from there to the end of its text."""
         return self.bounds[1:][self.owner] - np.arange(len(self.codes))
 
+    def word_hashes(self) -> np.ndarray:
+        """A 64-bit hash for each entry of the vocabulary."""
+        return hash_array(self.vocabulary.to_numpy(zero_copy_only=False), categorize=False)
+
     def gram_hashes(self, width: int) -> np.ndarray:
         """For each position, a 64-bit hash of the ``width`` words there, or of all that remain."""
-        known = hash_array(self.vocabulary.to_numpy(zero_copy_only=False), categorize=False)
-        hashes = np.concatenate([known[self.codes], np.zeros(width, np.uint64)])
+        hashes = np.concatenate([self.word_hashes()[self.codes], np.zeros(width, np.uint64)])
         remaining, grams = self.remaining(), np.zeros(len(self.codes), np.uint64)
         for step in range(width):
             grams *= GOLDEN_RATIO

@@ -40,6 +40,17 @@ def test_prior_and_classes_are_recovered_without_negative_labels(spark, good_sha
     assert sorted(row.doc_id for row in kept.collect()) == list(range(good))
 
 
+def test_spam_that_looks_like_prose_is_told_by_its_vocabulary(spark):
+    rng = random.Random(20)
+    slogans = prose(rng, 30)
+    texts = [prose(rng, 120) for _ in range(2_400)]
+    texts += [rng.sample(prose(rng, 60) + rng.choices(slogans, k=60), 120) for _ in range(600)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    scores = score_quality(docs, frame(spark, zip(range(1_200)), "doc_id bigint")).collect()
+    hits = [(score >= 0.5) == (doc_id < 2_400) for doc_id, score in scores if doc_id >= 1_200]
+    assert sum(hits) >= 0.97 * len(hits)
+
+
 def test_the_risk_is_kept_from_going_negative():
     rng = np.random.default_rng(6)
     positives, unlabelled = rng.normal(size=(10, 200)), rng.normal(size=(60, 200))
