@@ -18,7 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citygrain.llm.frames import KEY, document_key, let, lookup, settle, summary, text_of, words_of
+from citygrain.llm.frames import (
+    KEY,
+    document_key,
+    let,
+    lookup,
+    settle,
+    summary,
+    text_of,
+    with_fields,
+    words_of,
+)
 from citygrain.llm.words import Words, chunks, run_starts
 from citygrain.operators.columns import compute_once
 
@@ -39,10 +49,12 @@ _OCCURRENCE_DDL = (
     "key_id bigint, key_text bigint, at int, width int, seed string, before string, after string"
 )
 _BATCH_ROWS = 5_000
+# Occurrences that a task remembers in order to recognise their copies.
+_REMEMBERED = 50_000
 
 
 class _Anchors:
-    """The winnowed anchors of some texts; those of text ``i`` are ``bounds[i]`` to ``bounds[i + 1]``.
+    """The winnowed anchors of some texts; text ``i`` has ``bounds[i]`` up to ``bounds[i + 1]``.
 
     Each has its ``hashes`` entry and three ``places`` in its text: the start of the first window
     that chose it, its own position, and the end of the last such window.
@@ -69,7 +81,12 @@ class _Anchors:
 
 
 def _seed_occurrences(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """Every occurrence of an anchor that occurs twice. Only hashes travel until those are known."""
+    """Every occurrence of an anchor that occurs twice. Only hashes travel until those are known.
+
+    Occurrences that are equal within a task need no extending: they are repeats from end to end,
+    and come without a ``seed`` or any other words. Only the first goes on to meet those of other
+    tasks.
+    """
 
     @F.arrow_udf("array<bigint>")
     def anchor_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -81,21 +98,33 @@ def _seed_occurrences(texts: DataFrame, min_words: int, seed_words: int) -> Data
     def surroundings(docs: pa.RecordBatch) -> Iterator[tuple]:
         anchors = _Anchors(docs["text"], min_words, seed_words)
         for first, doc in zip(anchors.bounds, docs.to_pylist()):
-            words = doc["text"].encode().split()
+            key, words = (doc["key_id"], doc["key_text"]), doc["text"].encode().split()
             for start, at, end in anchors.places[first + np.sort(doc["numbers"])].tolist():
-                pieces = words[at : at + seed_words], words[start:at][::-1], words[at + seed_words : end]
-                yield doc["key_id"], doc["key_text"], at, seed_words, *map(b" ".join, pieces)
+                seed, after = words[at : at + seed_words], words[at + seed_words : end]
+                content = tuple(map(b" ".join, (seed, words[start:at][::-1], after)))
+                yield (*key, at, seed_words), content, (*key, start, end - start, None, None, None)
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        firsts, reported = {}, set()
+        for docs in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
+            if len(firsts) > _REMEMBERED:
+                firsts, reported = {}, set()
+            for place, content, whole in surroundings(docs):
+                if (first := firsts.setdefault(content, whole)) == whole:
+                    yield place + content
+                else:
+                    yield from (whole,) if first in reported else (whole, first)
+                    reported.add(first)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
-        for rows in batched((row for part in parts for row in surroundings(part)), _BATCH_ROWS):
+        for rows in batched(combined(batches), _BATCH_ROWS):
             yield pa.record_batch(list(zip(*rows)), schema=_OCCURRENCE)
 
     anchors = settle(texts.select(*KEY, anchor_hashes("text").alias("anchors")))
     anchors = anchors.select(*KEY, F.posexplode("anchors").alias("number", "anchor"))
     shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     wanted = anchors.join(summary(shared), "anchor").groupBy(*KEY)
-    numbers = lookup(wanted.agg(F.collect_set("number").alias("numbers")))
+    numbers = summary(wanted.agg(F.collect_set("number").alias("numbers")))
     return settle(texts.join(numbers, KEY).mapInArrow(cut, _OCCURRENCE_DDL))
 
 
@@ -159,15 +188,19 @@ def _reseed(matches: DataFrame, min_words: int, whole_windows: bool) -> DataFram
     # Each entry gives the start of the windows, the start and end of their seed, and their end.
     if whole_windows:
         entries = f"""transform(
-            filter(sequence(0, total - {min_words}), s -> s < match_start OR s + {min_words} > match_end),
+            filter(sequence(0, total - {min_words}),
+                   s -> s < match_start OR s + {min_words} > match_end),
             s -> array(s, s, s + {min_words}, s + {min_words}))"""
     else:
         entries = f"""filter(
             array(array(0, match_start - 1, seed_end, least(total, match_start - 1 + {min_words})),
-                  array(greatest(match_start, match_end + 1 - {min_words}), offset, match_end + 1, total)),
+                  array(greatest(match_start, match_end + 1 - {min_words}),
+                        offset, match_end + 1, total)),
             e -> e[0] <= e[1] AND e[2] <= e[3] AND e[3] - e[0] >= {min_words})"""
     entry = F.col("entry")
-    before, seed, after = (F.slice("words", entry[n] + 1, entry[n + 1] - entry[n]) for n in range(3))
+    before, seed, after = (
+        F.slice("words", entry[n] + 1, entry[n + 1] - entry[n]) for n in range(3)
+    )
     return settle(
         parted.withColumn("entry", F.explode(F.expr(entries))).select(
             *KEY,
@@ -182,7 +215,8 @@ def _reseed(matches: DataFrame, min_words: int, whole_windows: bool) -> DataFram
 
 def _maximal_repeats(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     """Per document with any: its ``repeats``, sorted and merged where they touch or overlap."""
-    matches = latest = _extend(_seed_occurrences(texts, min_words, seed_words))
+    occurrences = _seed_occurrences(texts, min_words, seed_words)
+    matches = latest = _extend(occurrences.where("seed IS NOT NULL"))
     for whole_windows in (False, True):
         latest = _extend(_reseed(latest, min_words, whole_windows))
         matches = matches.union(latest)
@@ -190,6 +224,7 @@ def _maximal_repeats(texts: DataFrame, min_words: int, seed_words: int) -> DataF
         matches.where(f"left + width + right >= {min_words}")
         .select("left", "width", "right", F.inline(F.array(F.struct(*KEY, "at"), "pivot")))
         .selectExpr(*KEY, "at - left AS start", "at + width + right AS end")
+        .union(occurrences.where("seed IS NULL").selectExpr(*KEY, "at", "at + width"))
         .groupBy(*KEY, "start")
         .agg(F.max("end").alias("end"))
     )
@@ -226,13 +261,15 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, seed_words: int = 12) -
     def outcome(words: Column) -> Column:
         starts = F.array_prepend(repeats["end"], 0)
         ends = F.array_append(repeats["start"], F.size(words))
-        gaps = F.zip_with(starts, ends, lambda start, end: F.when(start < end, F.sequence(start, end - 1)))
+        gaps = F.zip_with(starts, ends, lambda a, b: F.when(a < b, F.sequence(a, b - 1)))
         kept = F.transform(F.flatten(F.array_compact(gaps)), lambda at: words[at])
-        text = F.array_join(F.when(F.size(repeats) == 0, words).otherwise(kept), " ")
-        return F.struct(F.size(words).cast("bigint").alias("n_words"), text.alias("text"))
+        removed = F.aggregate(repeats, F.lit(0), lambda n, span: n + span.end - span.start)
+        return F.struct(
+            F.size(words).cast("bigint").alias("n_words"),
+            repeats.alias("repeats"),
+            removed.cast("bigint").alias("n_removed"),
+            F.array_join(F.when(F.size(repeats) == 0, words).otherwise(kept), " ").alias("text"),
+        )
 
-    removed = F.aggregate(repeats, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
-    cleaned = compute_once(texts.join(found, KEY, "left"), outcome=let(words_of(F.col("text")), outcome))
-    return cleaned.select(
-        "doc_id", "outcome.n_words", repeats.alias("repeats"), removed.alias("n_removed"), "outcome.text"
-    )
+    marked = texts.join(found, KEY, "left").drop(*KEY)
+    return with_fields(marked, let(words_of(F.col("text")), outcome))
