@@ -12,6 +12,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Far beyond Unicode, and possibly beyond what Python converts to a number.
+_OUTSIZE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements by their part in HTML: those whose content is no page text, those without content,
@@ -34,7 +36,7 @@ _FURNITURE_NAMES = frozenset(
     " advertising sponsor sponsored promo comment comments replies reply respond discussion".split()
 )
 # A class such as "has-sidebar" or "tag-social" describes an element and does not name it.
-_MODIFIERS = frozenset("has with without no is tag category".split())
+_MODIFIERS = frozenset("has with without no is tag category layout".split())
 _CONTENT_NAMES = frozenset("article post entry story content main".split())
 
 # How firmly markup declares an element to be the article.
@@ -114,7 +116,7 @@ def tokenize(html: str) -> Iterator[Token]:
         markup = _MARKUP.search(html, position)
         text, parent = html[position : markup.start() if markup else None], stack[-1]
         if text and not parent.furniture:
-            text = unescape(text)
+            text = unescape(_OUTSIZE_REFERENCE.sub("\ufffd", text))
             yield Token(parent.holder, text, len(text.split()), block, len(stack), parent.declared)
         position = markup.end() if markup else len(html)
         if not markup or not markup[2]:

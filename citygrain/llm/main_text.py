@@ -46,10 +46,19 @@ def _declared_zones(tokens: Sequence[Token]) -> list[str] | None:
     for rank, share in _CREDIBLE_SHARE.items():
         held = sum(words for declared, words in prose.items() if declared >= rank)
         if held > share * prose.total():
-            return [INSIDE if token.declared >= rank else OUTSIDE for token in tokens]
+            stretches = [list(run) for _, run in groupby(tokens, lambda t: t.declared >= rank)]
+            inside = [run[0].declared >= rank for run in stretches]
+            # Teasers and comments are marked up as articles too, but lack the page's headline.
+            headed = [own and _has_headline(run) for own, run in zip(inside, stretches)]
+            chosen = headed if rank == AS_ARTICLE and any(headed) else inside
+            return [INSIDE if own else OUTSIDE for own, run in zip(chosen, stretches) for _ in run]
     return None
 
 
+def _has_headline(tokens: Sequence[Token]) -> bool:
+    return any(token.name == "h1" for token in tokens)
+
+
 def _headline_zones(tokens: Sequence[Token]) -> list[str]:
     """Tokens are near if they lie in the smallest element with the headline and some more prose."""
     headlines = [at for at, token in enumerate(tokens) if token.name == "h1" and token.words]

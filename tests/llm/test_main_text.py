@@ -92,6 +92,8 @@ def test_weights_from_labelled_pages_carry_over_to_unlabelled_ones(spark):
         ("<nav><a>never closed<main><p>still found</main>", "still found"),
         ("<nav><a href='/'>only a menu</a></nav><footer>and a footer</footer>", ""),
         ("<p>cut off <a href='", "cut off"),
+        pytest.param("a&#" + "9" * 5_000 + ";b", "a\ufffdb", id="outsize reference"),
+        ("<article><h1>Title</h1>one</article><article>" + "teaser " * 40, "Title one"),
         ("<main><p>a<ul><li><a>x</a><li><a>y</a></ul><p>b<p><a>source</a><p>c", "a b source c"),
         (
             "<table><tr><td><a>home</a><td><h1>Title</h1><div>one two three</div>"
