@@ -7,6 +7,7 @@ import pytest
 
 from citygrain.cli import all_jobs, main
 from citygrain.jobs import districts, gold, market, quality, silver, sql
+from citygrain.operators import medians
 from citygrain.plans.cleaning.registers import clean_sales
 from citygrain.plans.cleaning.statistics import CITY_EXPOSURE, INCOME_FIELDS
 from citygrain.settings import City, SaleRules
@@ -177,9 +178,17 @@ def test_another_city_is_built_and_copied_to_a_database(spark, town, tmp_path, d
     assert tuples(shapes.select("arrondissement", "srid")) == [(1, 4326), (2, 4326), (3, None)]
 
 
-def test_sales_filters_and_columns_reach_the_scan(spark, town):
+def test_sales_filters_and_columns_reach_the_scan(spark, town, monkeypatch):
+    plans, run_pass = [], medians.checkpoint_and_measure
+
+    def record(histogram, **measures):
+        plans.append(physical_plan(histogram))
+        return run_pass(histogram, **measures)
+
+    monkeypatch.setattr(medians, "checkpoint_and_measure", record)
     with session_conf(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        scan = physical_plan(market.price_trend(spark, town)).partition("PushedFilters")[2]
+        market.price_trend(spark, town)
+    scan = plans[0].partition("PushedFilters")[2]
     assert "StringStartsWith(code_commune,75)" in scan and "In(type_local" in scan
     assert "adresse_nom_voie" not in scan
 
