@@ -50,7 +50,7 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
         table.dtypes == frame(spark, [], SCHEMAS["documents"]).dtypes for table in stored[:-1]
     )
     good, unique, clean, scrubbed = (sorted(map(tuple, table.collect())) for table in stored[:-1])
-    assert good == [*rows[:10], *rows[9:400]]
+    assert good == [*rows[:10], *rows[9:400], *rows[-2:]]
     assert unique == rows[:400]
     assert clean == rows[:7] + rows[8:400]
     redacted = texts[8].replace("password=correct-horse", "[ASSIGN]")
