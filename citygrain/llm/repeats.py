@@ -145,10 +145,11 @@ def _extend(occurrences: DataFrame) -> DataFrame:
     ``parted`` keeps the words of an occurrence that the pivot does not cover entirely.
     """
     breadth = F.octet_length("before") + F.octet_length("after")
+    longest = F.max(F.struct(breadth, *KEY, "at", "before", "after"))
     pivots = (
         occurrences.groupBy("seed")
-        .agg(F.max(F.struct(breadth, *KEY, "at", "before", "after")).alias("pivot"), F.count("*"))
-        .where("`count(1)` > 1")
+        .agg(longest.alias("pivot"), F.count("*").alias("occurrences"))
+        .where("occurrences > 1")
         .select("seed", "pivot")
     )
     before, after, pivot = F.col("before"), F.col("after"), F.col("pivot")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from citygrain.llm import jobs, quality_rules
 from citygrain.llm.quality_rules import RuleEstimate, apply_rules, cascade_order, estimate_rules
-from tests.llm.corpus import BLANK_TEXTS, documents, prose, words_of
-from tests.support import data_dir, physical_plan
+from tests.llm.corpus import BLANK_TEXTS, documents, prose, sql_result, words_of
+from tests.support import assert_same_table, data_dir, physical_plan
 
 
 def statistics(text: str | None) -> tuple:
@@ -85,9 +85,11 @@ def test_a_rejected_document_never_reaches_later_rules(spark, monkeypatch):
     assert dict(judged.select("doc_id", "rejected_by").collect()) == {1: "cheap", 2: None}
 
 
-def test_labelled_junk_goes_and_good_documents_stay(spark):
+def test_job_equals_its_sql_and_keeps_the_documents_labelled_good(spark):
     folder = data_dir("sf0.01")
-    judged = jobs.rule_verdicts(spark, folder).join(jobs.table(spark, folder, "labels"), "doc_id")
+    verdicts = jobs.rule_verdicts(spark, folder)
+    assert_same_table(verdicts.toArrow(), sql_result("rule_verdicts", "sf0.01"))
+    judged = verdicts.join(jobs.table(spark, folder, "labels"), "doc_id")
     kept = judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
     shares = dict(kept.collect())
     assert shares[0] < 0.02 and shares[1] > 0.98
