@@ -23,6 +23,11 @@ def _overview(table: DataFrame, district: int | None = None) -> DataFrame:
     return districts.district_overview(table) if district is None else _full_rows(table, district)
 
 
+def _choropleth(table: DataFrame, shapes: DataFrame, indicator: str | None = None) -> DataFrame:
+    indicators = maps.MAP_INDICATORS if indicator is None else [indicator]
+    return maps.district_choropleth(table, shapes, indicators)
+
+
 # Each request's plan, and the tables that it takes before its own parameters.
 REQUESTS = {
     "district_overview": (_overview, SCORECARD),
@@ -31,7 +36,7 @@ REQUESTS = {
     "compare_districts": (districts.compare_districts, SCORECARD),
     "score_pairs": (districts.score_pairs, SCORECARD),
     "district_boundaries": (maps.district_boundaries, DISTRICTS),
-    "district_choropleth": (maps.district_choropleth, SCORECARD, DISTRICTS),
+    "district_choropleth": (_choropleth, SCORECARD, DISTRICTS),
     "block_choropleth": (maps.block_choropleth, BLOCK_PRICES),
     "block_price_list": (maps.block_price_list, BLOCK_PRICES),
     "block_boundaries": (maps.block_boundaries, BLOCKS),

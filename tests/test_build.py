@@ -256,6 +256,7 @@ def test_named_requests_prune_and_are_refused_by_name(spark, root, tmp_path):
     requests = Requests(Warehouse(spark, str(root)))
     plan = physical_plan(requests.answer("rent_stats", district=15, year=2024))
     assert "PartitionFilters: [isnotnull(" in plan and "DataFilters: []" in plan
+    assert requests.answer("district_choropleth", indicator="score_iau").count() == 20
     with pytest.raises(ValueError, match="'price_stat'"):
         requests.answer("price_stat")
     with pytest.raises(SourceError, match=serving.RENTS):
