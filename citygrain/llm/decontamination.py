@@ -9,6 +9,7 @@
 4. The exact weighted Jaccard similarity of window and item decides.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,7 @@ from citygrain.llm.frames import (
     sliding,
     text_of,
 )
+from citygrain.operators.columns import compute_once
 from citygrain.operators.joins import Lookup
 
 _BITS, _BLOCKS = 64, 4
@@ -31,6 +33,8 @@ _BLOCK_BITS = _BITS // _BLOCKS
 # Rows of the Bloom filter over the vocabulary, which bounds its broadcast for any benchmark.
 _FILTER_SLOTS = 2**20
 _ROW_BYTES = 64
+# Weights are whole numbers, which add up to the same in any order, so equal texts hash alike.
+_WEIGHT_UNIT = 16
 
 
 @dataclass(frozen=True)
@@ -68,8 +72,7 @@ class _Benchmark:
         n_items, size = max(measured["rows"], 1), (measured["shingles"] or 0) * _ROW_BYTES
 
         def weight(items: Column) -> Column:
-            # Whole numbers add up to the same in any order, so equal texts get equal fingerprints.
-            return F.round(16 * (1 + F.log(n_items / items))).cast("bigint")
+            return F.round(_WEIGHT_UNIT * (1 + F.log(n_items / items))).cast("bigint")
 
         counts = (
             texts.select("item", "item_id", "length", F.explode("shingles").alias("shingle"))
@@ -82,12 +85,17 @@ class _Benchmark:
         self.weights = Lookup(weights, size)
         # In the exact similarity, a shingle that no item has weighs as much as the rarest.
         self.foreign_weight = weight(F.lit(1))
+        self.simhash = _SimHash(self.longest * _WEIGHT_UNIT * (2 + math.log(n_items)))
 
         items = settle(
             counts.join(self.weights.hinted, "shingle")
             .withColumn("weight", F.col("weight") * F.col("in_item"))
             .groupBy("item", "item_id", "length")
-            .agg(_simhash().alias("item_print"), F.sum("weight").alias("item_weight"))
+            .agg(*self.simhash.tallies())
+            .select(
+                *("item", "item_id", "length", F.col("votes").alias("item_weight")),
+                self.simhash.fingerprint().alias("item_print"),
+            )
         )
         self.items = Lookup(items.select("item", "item_id", "item_weight"), n_items * _ROW_BYTES)
         flips = [m for m in range(2**_BLOCK_BITS) if m.bit_count() <= search.radius // _BLOCKS]
@@ -99,14 +107,32 @@ class _Benchmark:
         self.index = Lookup(index, n_items * _BLOCKS * len(flips) * _ROW_BYTES)
 
 
-def _simhash(over: str = "") -> Column:
-    """Aggregate rows of ``shingle`` and ``weight``: each bit goes to the weighted majority."""
-    bits = (
-        f"if(sum(if(bit_get(shingle, {bit}) = 1, weight, -weight)) {over} > 0,"
-        f" shiftleft(1L, {bit}), 0L)"
-        for bit in range(_BITS)
-    )
-    return F.expr(" | ".join(bits))
+class _SimHash:
+    """Fingerprints rows of ``shingle`` and ``weight``: each bit goes to the weighted majority.
+
+    Several bits are counted in one 64-bit sum, in lanes wide enough for the ``heaviest`` window.
+    """
+
+    def __init__(self, heaviest: float):
+        self._lane = next(bits for bits in (16, 32, 64) if heaviest < 2 ** (bits - 1))
+
+    def tallies(self, over: str = "") -> list[Column]:
+        """Aggregates of all the ``votes``, and of those in favour of each bit."""
+        ones = sum(1 << at for at in range(0, _BITS, self._lane))
+        ayes = (
+            f"sum((shiftright(shingle, {at}) & {ones}L) * weight) {over} AS ayes_{at}"
+            for at in range(self._lane)
+        )
+        return [F.expr(tally) for tally in (f"sum(weight) {over} AS votes", *ayes)]
+
+    def fingerprint(self) -> Column:
+        """The 64 bits, from the columns of :meth:`tallies`."""
+        full, bits = 2 ** (self._lane - 1) - 1, []
+        for bit in range(_BITS):
+            at = bit % self._lane
+            ayes = f"(shiftright(ayes_{at}, {bit - at}) & {full}L)"
+            bits.append(f"shiftleft(bigint({ayes} > shiftright(votes, 1)), {bit})")
+        return F.expr(" | ".join(bits))
 
 
 def _probes(fingerprint: str) -> Column:
@@ -142,6 +168,9 @@ def _window_prints(votes: DataFrame, items: _Benchmark, search: LeakSearch) -> D
     Sliding a window up to its first voting shingle never makes it less similar, so windows start at
     those. A window in which too few shingles vote cannot reach the similarity with any item.
     """
+    # A vote is a few bytes but much work, so its partitions are not left to be merged by size.
+    tasks = int(votes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    votes = votes.repartition(tasks, *KEY)
     in_reach = Window.partitionBy(*KEY).orderBy("position").rangeBetween(1 - items.longest, 0)
     members = votes.select("*", F.collect_list("position").over(in_reach).alias("starts")).select(
         *votes.columns, F.explode("starts").alias("start")
@@ -151,7 +180,7 @@ def _window_prints(votes: DataFrame, items: _Benchmark, search: LeakSearch) -> D
     grown = members.select(
         *KEY,
         "start",
-        _simhash(f"OVER ({order} ROWS UNBOUNDED PRECEDING)").alias("window_print"),
+        *items.simhash.tallies(f"OVER ({order} ROWS UNBOUNDED PRECEDING)"),
         F.expr(f"greatest(position - start + 1, {items.shortest}) AS shortest"),
         F.expr(
             f"least(lead(position) OVER ({order}) - start, {items.longest},"
@@ -159,7 +188,9 @@ def _window_prints(votes: DataFrame, items: _Benchmark, search: LeakSearch) -> D
         ),
     )
     lengths = F.explode(F.sequence("shortest", "longest")).alias("length")
-    return grown.where("shortest <= longest").select(*KEY, "start", "window_print", lengths)
+    sized = grown.where("shortest <= longest")
+    printed = compute_once(sized, window_print=items.simhash.fingerprint())
+    return printed.select(*KEY, "start", "window_print", lengths)
 
 
 def _similarities(candidates: DataFrame, votes: DataFrame, items: _Benchmark) -> DataFrame:

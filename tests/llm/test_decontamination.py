@@ -88,6 +88,13 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark):
     ] == [d <= 10 for d in distances]
 
 
+def test_an_item_of_many_hundred_words_is_found(spark):
+    item = prose(random.Random(21), 1_100)
+    docs = documents(spark, [(1, " ".join(["before", *item[:1_050]])), (2, " ".join(item[:90]))])
+    found = find_contamination(docs, frame(spark, [(1, " ".join(item))], ITEMS))
+    assert dict(found.select("doc_id", "similarity").collect()) == {1: 1_046 / 1_146, 2: None}
+
+
 def test_odd_rows(spark):
     rng = random.Random(11)
     first, second = (" ".join(prose(rng, 20)) for _ in range(2))
