@@ -69,6 +69,37 @@ def table_bytes(df: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(row)}), 0L)")
 
 
+class HotKeys:
+    """The keys whose rows are too many for one task, and the salts that split each of them.
+
+    ``counts`` has one row per key. Its column ``weight`` counts that key's rows, and adds up to
+    ``total_rows``. Spark's own skew handling goes by bytes, and misses a key whose narrow rows each
+    have many partners.
+    """
+
+    def __init__(self, counts: DataFrame, keys: Sequence[str], weight: str, total_rows: int):
+        per_salt = max(ROWS_PER_SALT.of(counts.sparkSession), total_rows // _MAX_HOT_KEYS)
+        salts = counts.select(*keys, F.ceil(F.col(weight) / per_salt).alias("_salts"))
+        self._keys, self._hot = list(keys), F.broadcast(salts.where("_salts > 1"))
+
+    def deal(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Give each row one ``_salt`` of its key, from a hash of ``by`` so that retries agree."""
+        return self._salted(rows, F.pmod(F.xxhash64(*by), F.expr("coalesce(_salts, 1)")))
+
+    def repeat(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for every ``_salt`` of its key."""
+        return self._salted(table, F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
+
+    def join(self, rows: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Inner-join the counted ``rows``, which differ in ``by``, to a table of any size."""
+        partners = self.repeat(table).hint("merge")
+        return self.deal(rows, by).join(partners, [*self._keys, "_salt"]).drop("_salt")
+
+    def _salted(self, df: DataFrame, salt: Column) -> DataFrame:
+        marked = join_null_safe(df, self._hot, self._keys, "left")
+        return marked.withColumn("_salt", salt).drop("_salts")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The looked-up side of a join, with a bound on its size that decides how it is joined."""
@@ -94,28 +125,20 @@ class Lookup:
     def join(self, rows: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
         """Join ``rows`` to the table on equal ``keys`` and the SQL ``condition``.
 
-        If the table is too large to broadcast, the rows of each crowded key are dealt out over
-        several salts and its table rows are repeated for each. Spark's own skew handling goes by
-        bytes, and misses a key whose narrow rows each have many partners.
+        If the table is too large to broadcast, the :class:`HotKeys` of ``rows`` are salted.
         """
         table, keys = self.table, list(keys)
         if not self.is_small:
             rows, measured = checkpoint_and_measure(rows, rows=F.count("*"))
-            per_salt = max(ROWS_PER_SALT.of(rows.sparkSession), measured["rows"] // _MAX_HOT_KEYS)
-            counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
-            hot = F.broadcast(counts.where("_salts > 1"))
-            salts = F.coalesce("_salts", F.lit(1))
-            row_salt = F.pmod(F.xxhash64(*rows.columns), salts)
-            every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-            rows = join_null_safe(rows, hot, keys, "left").withColumn("_salt", row_salt)
-            table = join_null_safe(table, hot, keys, "left").withColumn("_salt", every_salt)
+            hot = HotKeys(rows.groupBy(*keys).count(), keys, "count", measured["rows"])
+            rows, table = hot.deal(rows, rows.columns), hot.repeat(table)
             keys.append("_salt")
 
         aliases = {key: f"_right_{key}" for key in keys}
         same = (f"{key} = {alias}" for key, alias in aliases.items())
         partners = replace(self, table=table.withColumnsRenamed(aliases)).hinted
         joined = rows.join(partners, F.expr(" AND ".join([*same, f"({condition})"])), how)
-        return joined.drop("_salt", "_salts", *aliases.values())
+        return joined.drop("_salt", *aliases.values())
 
     def attach(self, rows: DataFrame, keys: Sequence[str], share: Column) -> DataFrame:
         """Left-join a table with one row per key, which knows each key's ``share`` of ``rows``.
