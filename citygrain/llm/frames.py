@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.functions.text import quoted
-from citygrain.operators.joins import Lookup, table_bytes
+from citygrain.operators.joins import HotKeys, Lookup, table_bytes
 from citygrain.runtime import checkpoint_and_measure
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -101,14 +101,16 @@ def settle(df: DataFrame) -> DataFrame:
 
 
 def summary(df: DataFrame) -> DataFrame:
-    """Settle a per-key summary that grows with the corpus and is to be joined back onto its rows.
-
-    Adaptive execution splits a hot key only if both sides of the join come straight from a
-    shuffle, which the output of an aggregation does not.
-    """
+    """Settle a table that has a row per document, and so must never be broadcast."""
     return settle(df).hint("merge")
 
 
+def settle_counts(df: DataFrame, key: str, weight: str) -> tuple[DataFrame, HotKeys]:
+    """Settle a table whose ``weight`` counts the rows of each ``key``, and find the hot keys."""
+    table, measured = settle_and_measure(df, total=F.sum(weight))
+    return table, HotKeys(table, [key], weight, measured["total"] or 0)
+
+
 def lookup(df: DataFrame) -> DataFrame:
     """Settle a table to be joined onto whole texts, which stay in place if it measures small."""
     table, measured = settle_and_measure(df, size=table_bytes(df))

@@ -7,7 +7,8 @@ anchors that occur twice, and each match is extended word by word in both direct
 Comparing all occurrences of a seed would be quadratic, so each is extended against one pivot. Where
 it parts from the pivot it may still agree with others that part in the same way: those windows get
 a longer seed, which includes the differing word, and meet in the next pass. Hashes only choose the
-seeds. Words are compared as they are, so the result is exact.
+seeds. Words are compared as they are, so the result is exact. The anchors and seeds of a passage
+that many documents share are salted, so its occurrences spread over many tasks.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from citygrain.llm.frames import (
     let,
     lookup,
     settle,
+    settle_counts,
     summary,
     text_of,
     with_fields,
@@ -122,8 +124,9 @@ def _seed_occurrences(texts: DataFrame, min_words: int, seed_words: int) -> Data
 
     anchors = settle(texts.select(*KEY, anchor_hashes("text").alias("anchors")))
     anchors = anchors.select(*KEY, F.posexplode("anchors").alias("number", "anchor"))
-    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = anchors.join(summary(shared), "anchor").groupBy(*KEY)
+    counts = anchors.groupBy("anchor").count()
+    shared, hot = settle_counts(counts.where("count > 1"), "anchor", "count")
+    wanted = hot.join(anchors, shared.select("anchor"), by=[*KEY, "number"]).groupBy(*KEY)
     numbers = summary(wanted.agg(F.collect_set("number").alias("numbers")))
     return settle(texts.join(numbers, KEY).mapInArrow(cut, _OCCURRENCE_DDL))
 
@@ -146,14 +149,10 @@ def _extend(occurrences: DataFrame) -> DataFrame:
     """
     breadth = F.octet_length("before") + F.octet_length("after")
     longest = F.max(F.struct(breadth, *KEY, "at", "before", "after"))
-    pivots = (
-        occurrences.groupBy("seed")
-        .agg(longest.alias("pivot"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-        .select("seed", "pivot")
-    )
+    seeds = occurrences.groupBy("seed").agg(longest.alias("pivot"), F.count("*").alias("count"))
+    pivots, hot = settle_counts(seeds.where("count > 1"), "seed", "count")
     before, after, pivot = F.col("before"), F.col("after"), F.col("pivot")
-    others = occurrences.join(summary(pivots), "seed").where(
+    others = hot.join(occurrences, pivots.drop("count"), by=[*KEY, "at"]).where(
         "(key_id, key_text, at) != (pivot.key_id, pivot.key_text, pivot.at)"
     )
     extended = compute_once(

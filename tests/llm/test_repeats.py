@@ -6,8 +6,9 @@ import pytest
 
 from citygrain.llm import jobs
 from citygrain.llm.repeats import remove_repeats
+from citygrain.operators.joins import ROWS_PER_SALT
 from tests.llm.corpus import BLANK_TEXTS, documents, edited, prose, sql_result, words_of
-from tests.support import assert_same_rows, assert_same_table, data_dir
+from tests.support import assert_same_rows, assert_same_table, data_dir, session_conf
 
 
 def brute_force(rows: list[tuple], size: int) -> list[tuple]:
@@ -46,6 +47,15 @@ def test_equals_brute_force(spark, min_words, seed_words, vocabulary):
     assert_same_rows(result.collect(), brute_force(rows, min_words))
 
 
+def test_a_passage_that_all_documents_share_is_found_through_its_salts(spark):
+    rng = random.Random(23)
+    passage = prose(rng, 80)
+    rows = [(n, " ".join(prose(rng, 20) + edited(rng, passage, n % 3))) for n in range(90)]
+    with session_conf(spark, {ROWS_PER_SALT.key: 3}):
+        result = remove_repeats(documents(spark, rows), 35).collect()
+    assert_same_rows(result, brute_force(rows, 35))
+
+
 def test_odd_rows(spark):
     rng = random.Random(16)
     a, b, c, d = (" ".join(prose(rng, 50)) for _ in range(4))
