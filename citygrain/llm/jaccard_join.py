@@ -7,6 +7,10 @@ pairs that pass are expanded and verified.
 Pairs never become rows, since a family of near copies has quadratically many. Each group lives in
 the longest posting list of its prefix and visits the homes of the groups that it may match. A home
 is cut into tiles of bounded size, and a tile returns one row per linked set.
+
+Documents of one size that differ only in shingles which no other has, such as a template with a
+serial number, are twins: they overlap every other document alike. Twins are compared as one set,
+just like exact copies. Every join in which one family could crowd a key is salted.
 """
 
 from dataclasses import dataclass
@@ -17,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citygrain.llm.frames import KEY, keyed_rows, settle, summary
+from citygrain.llm.frames import KEY, keyed_rows, settle, settle_counts, summary
 from citygrain.llm.prefixes import rarest_prefixes
 from citygrain.llm.words import distinct, run_starts
 from citygrain.operators.columns import fingerprint
 from citygrain.operators.graphs import connected_components
+from citygrain.operators.joins import HotKeys
 
 # The least that a set weighs in a tile, which bounds the pairs among short documents.
 _MIN_WEIGHT = 250
@@ -51,26 +56,24 @@ class JaccardJoin:
         return Fraction(self.similarity).limit_denominator(10**6)
 
 
-def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """The homes in which each ``group`` is to be compared, and whether it is ``resident`` there.
 
     Of two groups, the one with the less crowded home pays the visit, so they meet exactly once.
     """
     top, bottom = threshold.as_integer_ratio()
-    groups = sets.groupBy("group", "size", "prefix").agg(
-        F.count("*").alias("members"), F.sum(F.greatest("size", F.lit(_MIN_WEIGHT))).alias("weight")
-    )
     # If a shingle is the rarest that two sets share, only it and those after it can overlap. That
     # gives the size of the largest set which can still match: the length and position filters.
     rest = f"(size * {top} + {bottom - 1}) div {bottom} + prefix_size - 1 - position"
-    postings = settle(groups).selectExpr(
+    postings = groups.selectExpr(
         "*", "size(prefix) AS prefix_size", "posexplode(prefix) AS (position, shingle)"
     )
     postings = postings.withColumn("reach", F.expr(f"({rest}) * {top + bottom} div {top} - size"))
-    lists = postings.groupBy("shingle").agg(F.sum("members").alias("crowd")).where("crowd > 1")
+    lists = postings.groupBy("shingle").agg(F.sum("members").alias("crowd"))
+    lists, hot = settle_counts(lists.where("crowd > 1"), "shingle", "crowd")
     longest = F.max(F.struct("crowd", "shingle")).over(Window.partitionBy("group"))
     housed = settle(
-        postings.join(summary(lists), "shingle")
+        hot.join(postings, lists, by=["group"])
         .select("group", "weight", "shingle", "size", "reach", longest.alias("longest"))
         .selectExpr(
             "* EXCEPT (longest)", "longest.crowd AS own_crowd", "longest.shingle AS own_home"
@@ -80,7 +83,7 @@ def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
         "shingle", F.col("own_crowd").alias("crowd"), F.col("own_home").alias("home")
     ).agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
     return settle(
-        housed.join(summary(hosts), "shingle")
+        hot.join(housed, hosts, by=["group"])
         .where("crowd > own_crowd OR crowd = own_crowd AND home >= own_home")
         .where("least_size <= reach AND size <= most_reach")
         .selectExpr("group", "weight", "home", "home = own_home AS resident")
@@ -88,7 +91,9 @@ def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _tiles(sets: DataFrame, visits: DataFrame, tile_shingles: int) -> DataFrame:
+def _tiles(
+    sets: DataFrame, hot_groups: HotKeys, visits: DataFrame, tile_shingles: int
+) -> DataFrame:
     """Expand groups to their sets and seat those in a grid of tiles per home.
 
     A set is a ``guest`` all along one column and, if resident, a ``host`` all along one row.
@@ -96,14 +101,15 @@ def _tiles(sets: DataFrame, visits: DataFrame, tile_shingles: int) -> DataFrame:
     grids = visits.groupBy("home").agg(
         F.ceil(F.sum(F.when(F.col("resident"), F.col("weight"))) / tile_shingles).alias("rows"),
         F.ceil(F.sum("weight") / tile_shingles).alias("columns"),
+        F.count("*").alias("visits"),
     )
+    grids, hot_homes = settle_counts(grids, "home", "visits")
     seats = """array_union(
         transform(sequence(0L, rows - 1), other -> named_struct('x', own_x, 'y', other)),
         transform(sequence(0L, columns - 1),
                   other -> named_struct('x', if(resident, other, own_x), 'y', own_y)))"""
     return (
-        visits.join(summary(grids), "home")
-        .join(sets.hint("merge"), "group")
+        hot_groups.join(sets, hot_homes.join(visits, grids, by=["group"]), by=["node"])
         .selectExpr(
             "*", "pmod(xxhash64(node), columns) AS own_x", "pmod(hash(node), rows) AS own_y"
         )
@@ -176,49 +182,71 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"node": node[found], "root": smallest[root][found], "links": links[found]})
 
 
-def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _links(sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each linked ``node`` with the ``root`` that some tiles gave it, and its ``links`` there."""
     threshold = join.threshold
-    identified = docs.where("doc_id IS NOT NULL")
-    rows = settle(
-        rarest_prefixes(identified, join.shingle_words, threshold, join.segment_bytes, join.fan_in)
-    )
-    paired = rows.where("digest IS NOT NULL")
-    sets = settle(
-        paired.groupBy("digest", "size", "prefix", "shingles")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumns(
-            {"node": F.monotonically_increasing_id(), "group": fingerprint("size", "prefix")}
-        )
-    )
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, threshold)
 
-    found = settle(
-        _tiles(sets, _visits(sets, threshold), join.tile_shingles)
+    groups = sets.groupBy("group", "size", "prefix").agg(
+        F.count("*").alias("members"), F.sum(F.greatest("size", F.lit(_MIN_WEIGHT))).alias("weight")
+    )
+    groups, hot_groups = settle_counts(groups, "group", "members")
+    return settle(
+        _tiles(sets, hot_groups, _visits(groups, threshold), join.tile_shingles)
         .groupBy("home", "x", "y")
         .applyInArrow(link, "node bigint, root bigint, links bigint")
         .groupBy("node", "root")
         .agg(F.sum("links").alias("links"))
     )
-    edges = found.where("node != root").selectExpr("node AS src", "root AS dst")
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def _components(sets: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per ``digest``: its ``component_id``, and the ``n_links`` of each document that has it."""
+    top, bottom = threshold.as_integer_ratio()
+    twins_link = f"{bottom}L * size(shingles) >= {top} * (2 * size - size(shingles))"
+    edges = links.where("node != root").selectExpr("node AS src", "root AS dst")
+    degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = settle(
-        sets.select("digest", "node", "first_id", "copies")
+        sets.selectExpr("digest", "node", "first_id", f"if({twins_link}, copies - 1, 0) AS twins")
         .join(connected_components(edges, locality=["dst"]).hint("merge"), "node", "left")
         .join(degrees.hint("merge"), "node", "left")
         .selectExpr(
             "digest",
             "first_id",
             "coalesce(component, node) AS component",
-            "coalesce(links, 0) + copies - 1 AS n_links",
+            "coalesce(links, 0) + twins AS n_links",
+        )
+    )
+    names = labelled.groupBy("component").agg(
+        F.min("first_id").alias("component_id"), F.count("*").alias("sets")
+    )
+    names, hot = settle_counts(names, "component", "sets")
+    return hot.join(labelled, names, by=["digest"]).select("digest", "component_id", "n_links")
+
+
+def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+    threshold = join.threshold
+    identified = docs.where("doc_id IS NOT NULL")
+    rows = settle(
+        rarest_prefixes(identified, join.shingle_words, threshold, join.segment_bytes, join.fan_in)
+    )
+    paired = rows.where("digest IS NOT NULL")
+    sets = (
+        paired.groupBy("digest", "size", "prefix", "shingles")
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumns(
+            {"node": F.monotonically_increasing_id(), "group": fingerprint("size", "prefix")}
         )
     )
-    names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = labelled.join(summary(names), "component").hint("merge")
+    sets, hot = settle_counts(sets, "digest", "copies")
+    classed = hot.join(paired, _components(sets, _links(sets, join), threshold), by=KEY)
     alone = rows.where("digest IS NULL").selectExpr("*", "doc_id AS component_id", "0L AS n_links")
-    columns = [*KEY, "doc_id", "size AS n_shingles", "component_id", "n_links"]
-    return paired.join(classes, "digest").selectExpr(*columns).union(alone.selectExpr(*columns))
+    # Twins that link neither with each other nor with anything else each stay alone.
+    component = "if(n_links > 0, component_id, doc_id) AS component_id"
+    columns = [*KEY, "doc_id", "size AS n_shingles", component, "n_links"]
+    return classed.selectExpr(*columns).union(alone.selectExpr(*columns))
 
 
 def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:

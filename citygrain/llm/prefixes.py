@@ -38,7 +38,7 @@ def rarest_prefixes(
     Two sets that reach ``threshold`` share one of their ``size - ceil(threshold * size) + 1``
     rarest shingles. Those that no other document has can match nothing, so ``prefix`` and
     ``shingles`` leave them out. If that empties the prefix the document has no partner, and its
-    ``digest``, which otherwise stands for the whole set, is null.
+    ``digest``, which otherwise stands for ``size`` and ``shingles``, is null.
     """
     texts = docs.select(*document_key(), "doc_id", text_of().alias("text"))
     total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0]
@@ -158,9 +158,10 @@ def _cut_prefixes(
         unique = len(shingles) - np.count_nonzero(level)
         rarest = np.argsort(level, kind="stable")[unique:length] if unique < length else []
         prefix = shingles[rarest]
-        digests.append(hashlib.blake2b(shingles, digest_size=16).digest() if len(prefix) else None)
         prefixes.append(prefix)
         shared.append(shingles[level > 0] if len(prefix) else prefix)
+        digest = hashlib.blake2b(shared[-1], digest_size=16, salt=len(shingles).to_bytes(8))
+        digests.append(digest.digest() if len(prefix) else None)
     return {
         "size": pa.array(sizes, pa.int64()),
         "digest": pa.array(digests, pa.binary()),

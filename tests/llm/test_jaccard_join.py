@@ -1,14 +1,15 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, islice
 
 import pytest
 from pyspark.sql import functions as F
 
 from citygrain.llm import jaccard_join, jobs
 from citygrain.llm.jaccard_join import JaccardJoin, drop_near_duplicates, similarity_classes
+from citygrain.operators.joins import ROWS_PER_SALT
 from tests.llm.corpus import BLANK_TEXTS, documents, edited, prose, sql_result, words_of
-from tests.support import assert_same_table, data_dir, tuples, union_find
+from tests.support import assert_same_table, data_dir, session_conf, tuples, union_find
 
 
 def brute_force(rows: list[tuple], join: JaccardJoin) -> list[tuple]:
@@ -64,17 +65,45 @@ def test_odd_rows_and_a_pair_right_on_the_threshold(spark):
     assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in expected})
 
 
-def test_a_large_family_is_spread_over_bounded_tiles(spark, monkeypatch):
-    seated, seat = [], jaccard_join._tiles
-    monkeypatch.setattr(jaccard_join, "_tiles", lambda *a: seated.append(seat(*a)) or seated[0])
+@pytest.fixture
+def seated(monkeypatch) -> list:
+    """The seats in tiles of each join that the test runs."""
+    tables, seat = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda *a: tables.append(seat(*a)) or tables[-1])
+    return tables
+
+
+def test_a_large_family_is_spread_over_bounded_tiles(spark, seated):
+    # The tags are commoner than the original's words, so all its variants have one prefix.
+    original, tags = [f"word{n}" for n in range(95)], [f"tag{n}" for n in range(14)]
+    variants = [[*original, *chosen] for chosen in islice(combinations(tags, 5), 1_200)]
+    docs = documents(spark, enumerate(map(" ".join, variants + [tags] * 2_400)))
+    classes = similarity_classes(docs, JaccardJoin(1, segment_bytes=100_000, tile_shingles=50_000))
+    found = Counter(row[2:] for row in classes.collect())
+    assert found == {(0, 1_199): 1_200, (1_200, 2_399): 2_400}
+    per_tile = seated[0].groupBy("home", "x", "y")
+    tiles = per_tile.agg(F.count("*"), F.count_distinct("group")).collect()
+    assert len(tiles) == 36 and all(sets < 500 and groups == 1 for *_, sets, groups in tiles)
+
+
+def test_a_template_with_serial_numbers_needs_no_comparing(spark, seated):
     original = " ".join(prose(random.Random(14), 100))
     docs = documents(spark, ((n, f"{original} {n}") for n in range(1_200)))
-    classes = similarity_classes(docs, JaccardJoin(tile_shingles=50_000))
-    assert {row[2:] for row in classes.collect()} == {(0, 1_199)}
-    tiles = seated[0].groupBy("home", "x", "y").agg(
-        F.count("*"), F.count_distinct("group")
-    ).collect()
-    assert len(tiles) == 36 and all(sets < 500 and groups == 1 for *_, sets, groups in tiles)
+    assert {row[2:] for row in similarity_classes(docs).collect()} == {(0, 1_199)}
+    assert seated[0].isEmpty()
+
+
+def test_twins_and_salted_families_equal_brute_force(spark):
+    rng, join = random.Random(22), JaccardJoin()
+    linked, bridged, apart, original = (prose(rng, 44) for _ in range(4))
+    texts = [bridged, *[original] * 30, *(edited(rng, original, 1) for _ in range(60))]
+    for template, own_words in [(linked, 5), (bridged, 6), (apart, 6), (apart, 7)]:
+        texts += [template + [f"{own_words}-{n}-{at}" for at in range(own_words)] for n in range(9)]
+    rows = list(enumerate(map(" ".join, texts)))
+    expected = brute_force(rows, join)
+    assert [row[2:] for row in expected[-28::9]] == [(91, 8), (0, 1), (117, 0), (126, 0)]
+    with session_conf(spark, {ROWS_PER_SALT.key: 1}):
+        assert tuples(similarity_classes(documents(spark, rows), join)) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
