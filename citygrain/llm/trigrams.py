@@ -45,7 +45,8 @@ def _all_of(queries: Iterable[Query]) -> Query:
     return next(iter(terms)) if len(terms) == 1 else Query("all", terms)
 
 
-def _any_of(queries: Iterable[Query]) -> Query:
+def any_of(queries: Iterable[Query]) -> Query:
+    """A query that holds wherever one of ``queries`` does."""
     terms = frozenset(queries)
     if EVERYTHING in terms:
         return EVERYTHING
@@ -56,7 +57,7 @@ def _required(known: set[bytes] | Query) -> Query:
     """Weaken what is known of a part, either all its spellings or a query, to a query."""
     if isinstance(known, Query):
         return known
-    return _any_of(
+    return any_of(
         Query("all", frozenset(spelling[at : at + 3] for at in range(len(spelling) - 2)))
         for spelling in known
     )
@@ -100,7 +101,24 @@ def _either(options: list[set[bytes] | Query]) -> set[bytes] | Query:
     if all(isinstance(option, set) for option in options):
         if len(spellings := set().union(*options)) <= _MAX_SPELLINGS:
             return spellings
-    return _any_of(map(_required, options))
+    return any_of(map(_required, options))
+
+
+def trigram_entries(
+    texts: pa.Array, wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each trigram as a number, beside the position of each text that holds it, sorted by both.
+
+    ``wanted`` has a flag for every possible trigram. Without it, all are listed.
+    """
+    folded = pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()
+    ends = np.cumsum([len(text) for text in folded], dtype=np.int64)
+    data = np.frombuffer(b"".join(folded), np.uint8).astype(np.int32)
+    codes = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
+    found = np.arange(len(codes)) if wanted is None else np.flatnonzero(wanted[codes])
+    owner = np.searchsorted(ends, found, side="right")
+    entries = distinct((codes[found].astype(np.int64) << 32 | owner)[found + 3 <= ends[owner]])
+    return entries >> 32, entries & 0xFFFFFFFF
 
 
 class TrigramIndexer:
@@ -114,15 +132,8 @@ class TrigramIndexer:
 
     def postings(self, texts: pa.Array) -> dict[bytes, np.ndarray]:
         """For each trigram, the rising positions in ``texts`` of those that hold it."""
-        folded = pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()
-        ends = np.cumsum([len(text) for text in folded], dtype=np.int64)
-        data = np.frombuffer(b"".join(folded), np.uint8).astype(np.int32)
-        codes = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
-        found = np.flatnonzero(self.wanted[codes])
-        owner = np.searchsorted(ends, found, side="right")
-        entries = distinct((codes[found].astype(np.int64) << 32 | owner)[found + 3 <= ends[owner]])
-        lists = np.split(entries & 0xFFFFFFFF, np.searchsorted(entries, self.codes[1:] << 32))
-        return dict(zip(self.trigrams, lists))
+        codes, owners = trigram_entries(texts, self.wanted)
+        return dict(zip(self.trigrams, np.split(owners, np.searchsorted(codes, self.codes[1:]))))
 
 
 def candidates(query: Query, postings: dict[bytes, np.ndarray], texts: int) -> np.ndarray:
