@@ -5,6 +5,7 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from html import unescape
 
 # Cyrillic and Greek letters, and ideographic stops, with the ASCII characters that they resemble.
 _LOOKALIKES = {
@@ -26,11 +27,15 @@ _DIGITS = {"oh": "0"} | {
 }
 # Everyday words that count as digits only beside another spelled digit.
 _AMBIGUOUS = {"un", "oh", "null"}
+# Latin letters that pass for digits inside a number.
+_LETTER_DIGITS = str.maketrans("OolI", "0011")
 
 _UNUSUAL = "[^\x00-\x7fÀ-ž]"
 _DIGIT = f"(?:{'|'.join(_DIGITS)})"
-_AT = r" {0,3}[\[({<] ?(?:at|@) ?[\])}>] {0,3}| @ |_at_"
-_DOT = r" {0,3}[\[({<] ?(?:dot|\.) ?[\])}>] {0,3}| dot |_dot_"
+_FOREIGN_AT, _FOREIGN_DOT = "(?:arobase|arroba)", "(?:point|punkt|punto)"
+_OPEN, _CLOSE = r" {0,3}[\[({<] ?", r" ?[\])}>] {0,3}"
+_AT = rf"{_OPEN}(?:at|@|{_FOREIGN_AT}){_CLOSE}| @ | {_FOREIGN_AT} |_at_|%40"
+_DOT = rf"{_OPEN}(?:dot|\.|{_FOREIGN_DOT}){_CLOSE}| dot |_dot_"
 
 # No text without a match of this gains a digit or an at sign that could be part of an identifier.
 # It has no look-around, so that Arrow can test a whole batch in linear time.
@@ -102,6 +107,17 @@ def _plain_digits(match: re.Match) -> str:
     return "".join(_DIGITS.get(name, name) for name in re.findall(r"\w+", spelled))
 
 
+def _plain_number(match: re.Match) -> str:
+    """Letters are read as digits only where a real digit stands among them."""
+    return match[0].translate(_LETTER_DIGITS) if re.search("[0-9]", match[0]) else match[0]
+
+
+def _bare_foreign_dot(match: re.Match) -> str:
+    """A bare "point" is a noun, unless an at sign is spelled out nearby in such a language."""
+    around = match.string[max(match.start() - 64, 0) : match.end() + 64]
+    return "." if re.search(f"(?i){_FOREIGN_AT}", around) else match[0]
+
+
 def _bare_at(match: re.Match) -> str:
     """A bare "at" is a preposition, unless a disguised dot follows or a handle precedes it."""
     before = match.string[max(match.start() - 64, 0) : match.start()]
@@ -109,9 +125,13 @@ def _bare_at(match: re.Match) -> str:
 
 
 TRANSDUCERS = (
+    Transducer(r"&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});", lambda match: unescape(match[0])),
     Transducer(_UNUSUAL, _plain_character),
+    Transducer(r"\b[0-9OolI]++\b(?:[.-][0-9OolI]++\b)*+", _plain_number),
     Transducer(rf"(?i)\b{_DIGIT}\b(?:[ ,-]{{1,3}}{_DIGIT}\b)*+", _plain_digits),
+    Transducer(r"(?i)\b(?:(double)|triple)[ -]([0-9])", lambda m: m[2] * (2 if m[1] else 3)),
     Transducer(r"(?i)\bplus ?(?=[0-9])", lambda _: "+"),
+    Transducer(f"(?i) {_FOREIGN_DOT} ", _bare_foreign_dot),
     Transducer(f"(?i){_AT}", lambda _: "@"),
     Transducer(rf"(?i) at (?=[a-z0-9-]{{1,63}}(?:(?P<dot>{_DOT})|\.[a-z]))", _bare_at),
     Transducer(f"(?i){_DOT}", lambda _: "."),

@@ -87,9 +87,9 @@ def identifiers(text: str) -> list[dict]:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add each ``text``'s ``identifiers`` and its ``redacted`` form, without a shuffle.
 
-    Detectors read the text as written, and again after transducers have undone homoglyphs, spelled
-    digits and at/dot disguises. What only the second reading finds is marked ``disguised``, and its
-    span is mapped back so that it covers the whole disguise in the original.
+    Detectors read the text as written, and again after transducers have undone character
+    references, homoglyphs, spelled digits and at/dot disguises. What only the second reading finds
+    is marked ``disguised``, and its span is mapped back to cover the whole disguise.
 
     Every row is read whole and by itself, repeated ones included. A null or empty text has no
     identifiers and stays as it is. Other columns pass through, unless they bear one of the two

@@ -19,6 +19,14 @@ DISGUISES = [
     ("email", "jo @ example.com"),
     ("email", "ｊｏ＠ехаmрlе．cоm"),
     ("email", "j\u200bo@exam\u200dple.com"),
+    ("email", "&#106;o&#64;example&#x2e;co&#109;"),
+    ("email", "jo%40example.com"),
+    ("email", "jo point doe arobase example point com"),
+    ("email", "jo arroba example punto org"),
+    ("email", "jo (at) example (punkt) com"),
+    ("ip", "l92.O.2.44"),
+    ("card", "4lll 1111 1I11 111l"),
+    ("phone", "plus one two oh two triple five zero one double four"),
     ("ip", "one nine two dot zero dot two dot 44"),
     ("ip", "192[.]0[.]2[.]44"),
     ("card", "four one one one 1111 1111 one-one-one-one"),
@@ -64,7 +72,14 @@ def test_disguises_map_back_to_exactly_their_source_characters(spark):
 
 @pytest.mark.parametrize(
     "text",
-    ["visit us at example.com", "open @ 9.30", "un deux trois, the dot at the end", "привет, мир"],
+    [
+        "visit us at example.com",
+        "open @ 9.30",
+        "un deux trois, the dot at the end",
+        "привет, мир",
+        "so at this point we stop",
+        "l.o.l.o and &#0; &#x110000; &#1;",
+    ],
 )
 def test_prose_is_left_alone(text):
     assert identifiers(text) == []
@@ -72,9 +87,8 @@ def test_prose_is_left_alone(text):
 
 def test_a_plain_identifier_is_reported_once_beside_a_disguise():
     found = identifiers("one jo@example.com, un 4111111111111111")
-    assert [
-        (span["kind"], span["disguised"]) for span in found
-    ] == [("email", False), ("card", False)]
+    kinds = [(span["kind"], span["disguised"]) for span in found]
+    assert kinds == [("email", False), ("card", False)]
 
 
 def test_offsets_survive_deletions_at_the_edges():
