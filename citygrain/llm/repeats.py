@@ -135,11 +135,26 @@ def _split(words: Column | str) -> Column:
     return F.array_remove(F.split(words, " "), "")
 
 
+def _word_count(words: Column) -> Column:
+    spaces = F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" ")))
+    return spaces + (words != "").cast("int")
+
+
+def _begins(opening: Column, words: Column) -> Column:
+    return (opening == "") | (words == opening) | words.startswith(F.concat(opening, F.lit(" ")))
+
+
 def _common_words(ours: Column, theirs: Column) -> Column:
-    """How many words two strings have in common before they first differ."""
-    equal = F.zip_with(_split(ours), _split(theirs), lambda a, b: a.eqNullSafe(b))
-    differing = (F.array_position(equal, False) - 1).cast("int")
-    return F.when(ours == theirs, F.size(_split(ours))).otherwise(differing)
+    """How many words two strings have in common before they first differ.
+
+    Mostly one is the beginning of the other, which shows without splitting either.
+    """
+    equal = F.zip_with(F.split(ours, " "), F.split(theirs, " "), lambda a, b: a == b)
+    return (
+        F.when(_begins(ours, theirs), _word_count(ours))
+        .when(_begins(theirs, ours), _word_count(theirs))
+        .otherwise((F.array_position(equal, False) - 1).cast("int"))
+    )
 
 
 def _extend(occurrences: DataFrame) -> DataFrame:
@@ -159,7 +174,7 @@ def _extend(occurrences: DataFrame) -> DataFrame:
         others, left=_common_words(before, pivot.before), right=_common_words(after, pivot.after)
     )
     differs = (before != pivot.before) | (after != pivot.after)
-    uncovered = F.col("left") + F.col("right") < F.size(_split(F.concat_ws(" ", before, after)))
+    uncovered = F.col("left") + F.col("right") < _word_count(before) + _word_count(after)
     return settle(
         extended.select(
             *KEY,
