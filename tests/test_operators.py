@@ -11,12 +11,12 @@ from citygrain.errors import DuplicateKeyError
 from citygrain.operators import columns, filters, profiling, reshape
 from citygrain.operators.clustering import with_clusters
 from citygrain.operators.graphs import connected_components, spread_values
-from citygrain.operators.joins import Lookup, join_back, join_onto_spine
+from citygrain.operators.joins import ROWS_PER_SALT, HotKeys, Lookup, join_back, join_onto_spine
 from citygrain.operators.medians import aggregate_with_medians
 from citygrain.operators.ranking import latest_per_key, rank_within
 from citygrain.operators.scoring import Score, measure_bounds, with_scores
 from citygrain.operators.sessions import merge_intervals, spells, to_intervals
-from tests.support import assert_same_rows, frame, physical_plan, tuples, union_find
+from tests.support import assert_same_rows, frame, physical_plan, session_conf, tuples, union_find
 
 
 def test_medians_are_exact_for_any_distribution(spark, any_size):
@@ -74,6 +74,18 @@ def test_spine_keeps_its_own_keys_only(spark):
     assert tuples(joined) == [(1, "a", 5, None), (2, None, None, None)]
 
 
+def test_only_hot_keys_are_split_and_every_match_stays(spark):
+    numbered = [("hot" if n % 3 == 0 else f"rare {n}", n) for n in range(900)]
+    rows = frame(spark, numbered, "key string, n int")
+    table = frame(spark, [("hot", 1), ("hot", 2), ("rare 1", 3), ("none", 4)], "key string, m int")
+    with session_conf(spark, {ROWS_PER_SALT.key: 50}):
+        hot = HotKeys(rows.groupBy("key").count(), ["key"], "count", len(numbered))
+    shares = [n for *_, n in hot.deal(rows, ["n"]).groupBy("key", "_salt").count().collect()]
+    assert len(shares) == 600 + 6 and max(shares) < 75
+    assert hot.repeat(table).count() == 2 * 6 + 2
+    assert tuples(hot.join(rows, table, by=["n"])) == tuples(rows.join(table, "key"))
+
+
 def test_join_back_keeps_every_row_of_hot_rare_and_null_keys(spark, any_size):
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 3 = 1 THEN NULL ELSE id END AS k"
     rows = spark.range(120_000).selectExpr("id", key)
