@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citygrain.operators.columns import union_all
 from citygrain.operators.joins import Lookup
-from citygrain.runtime import Limit, checkpoint, checkpoint_and_measure
+from citygrain.runtime import Limit, checkpoint, checkpoint_and_measure, store_and_measure
 
 # Most edges that one task labels in memory.
 EDGES_PER_TASK = Limit("spark.citygrain.edgesPerTask", 2_000_000)
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, locality: Sequence[str] = ()) -> Data
     spark = edges.sparkSession
     passes: list[Lookup] = []
     while True:
-        edges, measured = checkpoint_and_measure(edges, edges=F.count("*"))
+        edges, measured = store_and_measure(edges, edges=F.count("*"))
         tasks = max(
             math.ceil(measured["edges"] / EDGES_PER_TASK.of(spark)),
             min(spark.sparkContext.defaultParallelism, measured["edges"] // _MIN_EDGES_PER_TASK),

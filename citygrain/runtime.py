@@ -57,11 +57,28 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def checkpoint_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``df`` and take whole-table aggregates of it during the same pass."""
-    observation = Observation()
-    observed = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    observed, observation = observe(df, **measures)
     return checkpoint(observed), observation.get
 
 
+def store_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`checkpoint_and_measure` for a loop that joins a table to itself.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies, until planning is
+    all arithmetic on enormous numbers. A table read back from Parquet starts from its real size.
+    """
+    (observed, observation), path = observe(df, **measures), scratch_folder(df.sparkSession)
+    observed.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), observation.get
+
+
+def observe(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """``df``, and the whole-table aggregates that its first action will take on the way."""
+    observation = Observation()
+    aliased = (value.alias(name) for name, value in measures.items())
+    return df.observe(observation, *aliased), observation
+
+
 def input_bytes(df: DataFrame) -> int:
     """Total stored size of the tables behind ``df``. An input of unknown size counts as huge."""
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()
