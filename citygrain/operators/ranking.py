@@ -1,10 +1,52 @@
-"""The first rows of each group."""
+"""Ranks, running totals and first rows, within groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from citygrain.operators.columns import union_all
+from citygrain.runtime import checkpoint
+
+# An aggregate that can be applied again to its own results, such as a sum, and what it takes in.
+Accumulation = tuple[Callable[[str], Column], Column]
+
+
+def running(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], **totals: Accumulation
+) -> DataFrame:
+    """Add each of the ``totals`` over a group's rows up to and including this one.
+
+    A window would sort a whole group in one task. Here the rows are cut into ranges of about equal
+    size, whatever their groups. Each range is summed up, and starts from one extra row that carries
+    the total of the ranges before it. Null keys form groups; tied rows come in any order.
+    """
+    ranges = checkpoint(
+        df.withColumns({name: value for name, (_, value) in totals.items()})
+        .repartitionByRange(*groups, *order)
+        .withColumn("_range", F.spark_partition_id())
+    )
+
+    def accumulated(window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: combine(name).over(so_far) for name, (combine, _) in totals.items()}
+
+    across = Window.partitionBy(*groups).orderBy("_range")
+    carried = (
+        ranges.groupBy("_range", *groups)
+        .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
+        .withColumns({**accumulated(across), "_range": F.lead("_range").over(across)})
+        .where("_range IS NOT NULL")
+        .withColumn("_carried", F.lit(True))
+    )
+    within = Window.partitionBy("_range", *groups).orderBy(F.desc_nulls_last("_carried"), *order)
+    return (
+        union_all([ranges, carried])
+        .withColumns(accumulated(within))
+        .where("_carried IS NULL")
+        .drop("_range", "_carried")
+    )
+
 
 def rank_within(
     df: DataFrame,
@@ -15,11 +57,12 @@ def rank_within(
 ) -> DataFrame:
     """Number the rows of each group from 1 and keep the first ``top``, which may vary by group.
 
-    With a limit, Spark trims every group to it before the shuffle, so group size does not matter.
+    Group size does not matter. With a limit, Spark trims every group to it before the shuffle;
+    without one, the rank is a :func:`running` count.
     """
-    ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     if top is None:
-        return ranked
+        return running(df, [group], order, **{name: (F.sum, F.lit(1))})
+    ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     if isinstance(top, int):
         return ranked.where(F.col(name) <= top)
     limits = F.create_map(*(F.lit(item) for pair in top.items() for item in pair))

@@ -91,7 +91,7 @@ def category_frequencies(raw: RawTables, silver: Silver, city: City = PARIS) ->
         "profession": in_city("health_workers", "code_insee"), "type": silver["restaurants"]
     }
     both = ranked(code_lists, None).unionByName(ranked(open_ended, TOP_CATEGORY_VALUES))
-    return both.select("category", "ranking", "valeur", "nb_rows")
+    return both.select("category", F.col("ranking").cast("int"), "valeur", "nb_rows")
 
 
 def top_districts_by_source(silver: Silver) -> DataFrame:

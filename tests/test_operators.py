@@ -13,7 +13,7 @@ from citygrain.operators.clustering import with_clusters
 from citygrain.operators.graphs import connected_components, spread_values
 from citygrain.operators.joins import ROWS_PER_SALT, HotKeys, Lookup, join_back, join_onto_spine
 from citygrain.operators.medians import aggregate_with_medians
-from citygrain.operators.ranking import latest_per_key, rank_within
+from citygrain.operators.ranking import latest_per_key, rank_within, running
 from citygrain.operators.scoring import Score, measure_bounds, with_scores
 from citygrain.operators.sessions import merge_intervals, spells, to_intervals
 from tests.support import assert_same_rows, frame, physical_plan, session_conf, tuples, union_find
@@ -143,6 +143,23 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark):
     assert tuples(top) == [("a", 4, 1), ("b", 3, 2), ("b", 4, 1)]
 
 
+def test_a_dominant_group_is_ranked_and_summed_by_many_tasks(spark):
+    rng = random.Random(2)
+    rows = [(rng.choices(["hot", "b", None], [8, 1, 1])[0], v) for v in rng.sample(range(9**6), 4_000)]
+    expected, seen = [], defaultdict(list)
+    for group, value in sorted(rows, key=lambda row: -row[1]):
+        seen[group].append(value)
+        expected.append((group, value, len(seen[group]), sum(seen[group])))
+    df, order = frame(spark, rows, "g string, v int"), [F.desc("v")]
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        totals = running(df, ["g"], order, n=(F.sum, F.lit(1)), total=(F.sum, F.col("v")))
+        found = totals.withColumn("task", F.spark_partition_id()).collect()
+        assert_same_rows(rank_within(df, "g", order).collect(), [row[:3] for row in expected])
+    assert_same_rows([row[:4] for row in found], expected)
+    assert len({row.task for row in found if row.g == "hot"}) > 2
+    assert rank_within(df.limit(0), "g", order).collect() == []
+
+
 def test_latest_row_wins_even_with_nulls(spark):
     df = frame(
         spark,
