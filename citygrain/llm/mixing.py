@@ -5,6 +5,7 @@ Iterative proportional fitting (Deming and Stephan, 1940) finds the weights that
 and otherwise stay closest to the corpus as it is.
 """
 
+import math
 import warnings
 from collections.abc import Callable, Mapping
 
@@ -12,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.functions.text import quoted
-from citygrain.llm.frames import let, settle_and_measure, uniform
+from citygrain.llm.frames import let, uniform
 from citygrain.operators.columns import named
 from citygrain.operators.joins import Lookup, join_back, join_null_safe, table_bytes
+from citygrain.runtime import store_and_measure
 
 # A target gives the relative weight of one level of a dimension, from its name and its tokens.
 Target = Callable[[Column, Column], Column]
@@ -68,14 +70,16 @@ def rake(
 
     A sweep scales the cells to each dimension's target in turn. Fitting ends when, in a whole
     sweep, no two levels of a dimension were scaled more than ``tolerance`` apart. If empty cells
-    put the targets out of reach, the last fit stands and a warning says so.
+    put the targets out of reach, it ends when that ``target_miss`` has stopped shrinking, or after
+    ``max_sweeps``, and a warning says so. Every sweep takes the same time.
     """
-    cells, measured = settle_and_measure(
+    cells, measured = store_and_measure(
         cells.where("tokens > 0").withColumn("mass", F.col("tokens").cast("double")),
         size=table_bytes(cells),
     )
     size, factors = measured["size"], {name: f"{name}_factor" for name in targets}
     spread = F.array_max(F.array(*(F.max(f) / F.min(f) - 1 for f in factors.values())))
+    miss = math.inf
     for _ in range(max_sweeps):
         for name, factor in factors.items():
             wanted = targets[name](F.col(name), F.sum("tokens"))
@@ -83,15 +87,17 @@ def rake(
             # A dimension has no more levels than there are cells, whose size is known.
             cells = join_null_safe(cells, Lookup(margin, size).hinted, [name], "left")
             cells = cells.withColumn("mass", F.col("mass") * F.col(factor))
-        cells, measured = settle_and_measure(
+        cells, measured = store_and_measure(
             cells.where("mass > 0"), mass=F.sum("mass"), spread=spread
         )
         cells = cells.drop(*factors.values())
-        if (measured["spread"] or 0) <= tolerance:
+        before, miss = miss, measured["spread"] or 0.0
+        if miss <= tolerance or math.isclose(miss, before, rel_tol=tolerance):
             break
-    else:
-        warnings.warn(f"The mix still misses its targets by {measured['spread']:.1%}", stacklevel=2)
-    return cells.withColumn("share", F.try_divide("mass", F.lit(measured["mass"]))).drop("mass")
+    if miss > tolerance:
+        warnings.warn(f"The mix still misses its targets by {miss:.1%}", stacklevel=2)
+    share = F.try_divide("mass", F.lit(measured["mass"]))
+    return cells.withColumns({"share": share, "target_miss": F.lit(miss)}).drop("mass")
 
 
 def mix(
@@ -101,22 +107,24 @@ def mix(
     tokens: str = "n_tokens",
     seed: int = 0,
     tolerance: float = 1e-3,
-    max_sweeps: int = 40,
+    max_sweeps: int = 200,
 ) -> DataFrame:
     """Add each row's ``expected_copies`` in a mix of ``token_budget``, and the ``copies`` drawn.
 
     ``targets`` maps columns of ``docs`` to their targets. Only token sums per cell are shuffled, so
     a dominant source costs nothing extra. Below 1, ``expected_copies`` is the probability of being
     drawn; above, the document repeats and the fraction decides on one more copy, so the mix meets
-    its targets in expectation. ``docs`` is read twice.
+    its targets in expectation. ``target_miss`` says how closely, for every row whose cell takes
+    part: it exceeds ``tolerance`` only if they are out of reach. ``docs`` is read twice.
 
     Null is a level like any other. A target level that the corpus lacks leaves its share to the
     rest. Documents with null or no tokens get no copy. The draw depends on ``doc_id`` and ``seed``
     alone, so rows with the same id, or none, each count and draw the same number. Other columns
-    pass through, unless they bear one of the two names.
+    pass through, unless they bear one of the three names. An empty table gives an empty result.
     """
     levels = {f"level_{at}": name for at, name in enumerate(targets)}
-    own = [name for name in docs.columns if name.lower() not in ("expected_copies", "copies")]
+    added = ("expected_copies", "copies", "target_miss")
+    own = [name for name in docs.columns if name.lower() not in added]
     rows = docs.select(
         *named({level: F.col(quoted(name)) for level, name in levels.items()}),
         F.greatest(quoted(tokens), F.lit(0)).alias("own_tokens"),
@@ -133,4 +141,5 @@ def mix(
         "row.*",
         expected.alias("expected_copies"),
         F.floor(expected + uniform(F.lit(seed), "row.doc_id")).alias("copies"),
+        "target_miss",
     )

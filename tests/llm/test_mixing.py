@@ -59,7 +59,31 @@ def test_targets_out_of_reach_are_reported(spark):
     docs = frame(spark, [(1, "a", "en", 0, 10), (2, "b", "fr", 0, 10)], SCHEMA)
     targets = {"source": shares({"a": 9, "b": 1}), "lang": tempered(0)}
     with pytest.warns(UserWarning, match="misses its targets"):
-        assert [row.copies for row in mix(docs, targets, 20, max_sweeps=2).collect()] == [1, 1]
+        mixed = mix(docs, targets, 20).collect()
+    assert [(row.copies, row.target_miss) for row in mixed] == [(1, pytest.approx(8))] * 2
+
+
+def test_strongly_correlated_dimensions_are_raked_for_as_long_as_it_takes(spark):
+    tokens = np.ones((2, 2, 2))
+    tokens[0, 0, 0] = tokens[1, 1, 1] = 200
+    wanted = np.array([[0.5, 0.5], [0.52, 0.48], [0.49, 0.51]])
+    fitted, sweeps = tokens / tokens.sum(), 0
+    while abs(fitted.sum((1, 2))[0] / fitted.sum((1, 2))[1] - 1) > 1e-4 or not sweeps:
+        for axis in range(3):
+            others = tuple({0, 1, 2} - {axis})
+            fitted *= np.expand_dims(wanted[axis] / fitted.sum(others), others)
+        sweeps += 1
+    assert sweeps > 30
+
+    rows = [(0, str(a), str(b), c, int(n)) for (a, b, c), n in np.ndenumerate(tokens)]
+    targets = {
+        name: shares({"0": first, "1": second})
+        for name, (first, second) in zip(["source", "lang", "topic"], wanted)
+    }
+    for row in mix(frame(spark, rows, SCHEMA), targets, 1, tolerance=5e-3).collect():
+        share = fitted[int(row.source), int(row.lang), row.topic]
+        assert row.expected_copies * row.n_tokens == pytest.approx(share, abs=2e-3)
+        assert row.target_miss <= 5e-3
 
 
 def test_texts_about_the_same_keyword_share_a_topic(spark):
