@@ -1,10 +1,16 @@
 """DataFrame plumbing that the corpus operators share."""
 
+import hashlib
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrain.functions.text import quoted
@@ -17,6 +23,9 @@ KEY = ["key_id", "key_text"]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MIN_ROWS_PER_TASK = 2_000
+# Per session: the callers that are releasing shuffles just now, and the setting before the first.
+_releasing: dict[SparkSession, tuple[int, str]] = {}
+_releasing_lock = threading.Lock()
 
 
 def text_of(name: str = "text") -> Column:
@@ -83,13 +92,8 @@ def settle_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, di
     Spark would keep those until its next garbage collection, so that the phases of a job would
     pile up on the executors' disks. A small result is read back in few tasks.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _shuffles_released(df.sparkSession):
         stored, measured = checkpoint_and_measure(df, rows=F.count("*"), **measures)
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
     # A single partition would also run every later aggregation in that one task.
     tasks = max(2, math.ceil(measured["rows"] / _MIN_ROWS_PER_TASK))
     return stored.coalesce(min(tasks, 2**31 - 1)), measured
@@ -115,3 +119,51 @@ def lookup(df: DataFrame) -> DataFrame:
     """Settle a table to be joined onto whole texts, which stay in place if it measures small."""
     table, measured = settle_and_measure(df, size=table_bytes(df))
     return Lookup(table, measured["size"]).hinted
+
+
+def digest_id_lists(df: DataFrame, key: str, id_column: str) -> DataFrame:
+    """Per text ``key``, the ``sha256`` of its integer ids in rising order, joined by commas.
+
+    A hash has to see its input in order. Ids are therefore sorted and joined in bounded ranges, all
+    over the cluster, and only those pieces stream through the hash, one at a time.
+    """
+
+    def digest(pieces: Iterator[tuple[str, str]]) -> str:
+        hashed = hashlib.sha256(next(pieces)[1].encode())
+        for _, piece in pieces:
+            hashed.update(f",{piece}".encode())
+        return hashed.hexdigest()
+
+    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        digests = ((name, digest(pieces)) for name, pieces in groupby(rows, itemgetter(0)))
+        for done in batched(digests, 10_000):
+            yield pa.record_batch(list(zip(*done)), [key, "sha256"])
+
+    listed = F.array_join(F.sort_array(F.collect_list(id_column)).cast("array<string>"), ",")
+    return (
+        df.groupBy(key, F.shiftright(id_column, 14).alias("id_range"))
+        .agg(listed.alias("piece"))
+        .repartition(key)
+        .sortWithinPartitions(key, "id_range")
+        .select(key, "piece")
+        .mapInArrow(digest_all, f"{key} string, sha256 string")
+    )
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the session, so the last of any concurrent callers puts it back."""
+    with _releasing_lock:
+        callers, before = _releasing.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        _releasing[spark] = callers + 1, before
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _releasing_lock:
+            callers, before = _releasing.pop(spark)
+            if callers > 1:
+                _releasing[spark] = callers - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)

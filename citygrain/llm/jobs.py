@@ -1,21 +1,25 @@
 """Each corpus operator applied to a whole table, as a function of a session and the tables' folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn,
+role, text), each as ``<name>.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrain.llm import mixing, quality_rules, secret_scan
+from citygrain.llm import context_mixing, mixing, quality_rules, secret_scan
 from citygrain.llm.decontamination import find_contamination
-from citygrain.llm.frames import settle_and_measure, text_of, words_of
+from citygrain.llm.frames import digest_id_lists, settle_and_measure, text_of, words_of
 from citygrain.llm.jaccard_join import JaccardJoin, similarity_classes
 from citygrain.llm.main_text import extract_main_text, learn_weights
+from citygrain.llm.periodic_runs import find_runs, most_repetitive
 from citygrain.llm.personal_data import DETECTORS, find_personal_data
+from citygrain.llm.prefix_trie import prefix_trie
 from citygrain.llm.quality_model import score_quality
 from citygrain.llm.repeats import remove_repeats
 from citygrain.llm.spans import count_kind, listing
+from citygrain.llm.unigrams import score_unigrams
 from citygrain.sources.raw import RawTables
 
 # Sources and topics are evened out more than languages, where the small ones would repeat.
@@ -135,3 +139,55 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with what sharing it would save."""
+    return trie_report(table(spark, data_dir, "conversations"))
+
+
+def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of a :func:`prefix_trie`, with a digest of the conversations that end at each."""
+    trie = prefix_trie(turns, conv_ids)
+    digests = digest_id_lists(trie.ends, "node", "conv_id")
+    return trie.nodes.join(digests.hint("merge"), "node", "left").selectExpr(
+        *("bigint(conv_id) AS conv_id", "depth", "bigint(parent_conv_id) AS parent_conv_id"),
+        *("n_convs", "n_children", "n_leaves", "saved_tokens"),
+        "coalesce(sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document repeats the same few words four times or more in a row."""
+    return run_report(table(spark, data_dir, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its runs, the most repetitive one, and digests of all and of what is left."""
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+    )
+    return (
+        find_runs(docs.select("doc_id", "text"))
+        .withColumn("top", most_repetitive("runs"))
+        .select(
+            *("doc_id", F.size("runs").cast("bigint").alias("n_runs"), "top.*"),
+            F.expr("1000 * top.length DIV top.period AS exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is to a context-mixing model and to a unigram baseline.
+
+    Neither learns from the ``held_out`` seventh of the documents.
+    """
+    kept_back = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = table(spark, data_dir, "documents").select("doc_id", kept_back.alias("held_out"), "text")
+    model = context_mixing.train(docs.where("NOT held_out"))
+    return score_unigrams(context_mixing.score_texts(docs, model), ~F.col("held_out")).select(
+        *("doc_id", "held_out", "n_tokens", "n_known", "train_tokens"),
+        *("base_score", "score", "bits_per_byte"),
+    )
