@@ -1 +1,8 @@
 """Readers and writers: the only modules that know about paths and file formats."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks receive the decoders themselves, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,11 +1,7 @@
 """CSV as publishers write it: a header, optional double quotes, inner quotes doubled."""
 
 import csv
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import closing
-from functools import partial
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +10,10 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, St
 from citygrain.errors import SourceError
 from citygrain.functions.numbers import nan_to_null
 from citygrain.functions.text import parse_decimal
-from citygrain.operators.columns import compute_once, require_columns, select_renamed, union_all
-from citygrain.runtime import run_concurrently
-from citygrain.sources.files import data_files, first_lines, literal_path
+from citygrain.operators.columns import compute_once, require_columns
+from citygrain.runtime import checkpoint_and_measure
+from citygrain.sources.csv_records import read_fields, read_headers
+from citygrain.sources.ranges import SplitFiles
 
 _DIALECT = {
     "quote": '"',
@@ -34,65 +31,46 @@ def read_delimited(
     sep: str = ",",
     columns: Sequence[str] | None = None,
     headers: Mapping[str, str] | None = None,
-    multiline: bool | None = None,
     finite: bool = False,
+    number: str | None = None,
 ) -> DataFrame:
     """Read plain or gzipped CSV into ``schema``, matching columns by each file's own header.
 
     ``columns`` picks a subset, and ``headers`` maps a header to the column it fills where the two
     differ. Records may end in LF or CRLF, and blank lines are skipped. Empty fields, NaN and
     unreadable numbers become null, and with ``finite`` so do infinities.
+    The column ``number`` counts the records of each file from 1. A file that lacks a header is
+    refused by name, and one that ends inside quotes fails the job.
 
-    A file with line breaks inside quotes has to be read by one task, while any other plain file
-    splits. One parallel scan tells them apart, unless ``multiline`` says which kind all files are.
+    Tasks find the headers, and a table of column positions is joined on the path, so the plan is
+    the same for any number of column orders. A plain file is read by many tasks, also if its quotes
+    hold line breaks; a compressed one streams through one task in bounded memory.
     """
+    if len(sep.encode()) != 1 or sep in '"\r\n':
+        raise ValueError("The separator must be one ASCII character, and no quote or line break")
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = [schema[name] for name in columns] if columns is not None else schema.fields
     header_of = {column: header for header, column in (headers or {}).items()}
-    wanted = {header_of.get(field.name, field.name): field.name for field in fields}
+    wanted = [header_of.get(field.name, field.name) for field in fields]
 
     paths = [paths] if isinstance(paths, str) else list(paths)
-    files = [file for path in paths for file in data_files(spark, path)]
-    found = run_concurrently(spark, {file: partial(_header, spark, file, sep) for file in files})
-    unsplittable = _with_quoted_line_breaks(spark, paths) if multiline is None else set()
-    layouts = defaultdict(list)
-    for file, header in found.items():
-        if header:
-            require_columns(header, wanted, file)
-            layouts[header, multiline or file.rpartition("/")[2] in unsplittable].append(file)
-    if not layouts:
+    files = SplitFiles(spark, paths)
+    positions = F.transform(F.lit(wanted), lambda name: F.array_position("header", name))
+    lacking = F.when(F.array_contains("positions", 0), F.struct("path", "header"))
+    layouts, found = checkpoint_and_measure(
+        read_headers(files, sep).withColumn("positions", positions),
+        files=F.count("*"),
+        lacking=F.min(lacking),
+    )
+    if not found["files"]:
         raise SourceError(f"There is no CSV file under {', '.join(paths)}")
-
-    def read(header: tuple[str, ...], whole_files: bool) -> DataFrame:
-        names = [f"c{place}" for place in range(len(header))]
-        # Left to detect CRLF, the parser would also rewrite the line breaks inside quotes.
-        reader = spark.read.options(**_DIALECT, sep=sep, header=True, lineSep="\n")
-        reader = reader.schema(", ".join(f"{name} string" for name in names))
-        rows = reader.csv(layouts[header, whole_files], multiLine=whole_files)
-        rows = rows.where(~(F.col(names[0]).eqNullSafe("\r") & F.isnull(names[-1])))
-        rows = rows.withColumn(
-            names[-1], F.nullif(F.regexp_replace(names[-1], r"\r\z", ""), F.lit(""))
-        )
-        texts = select_renamed(rows, {names[header.index(h)]: name for h, name in wanted.items()})
-        return texts.withColumns(
-            {f.name: _typed(F.col(f.name), f.dataType, finite) for f in fields}
-        )
-
-    return union_all(starmap(read, layouts))
-
-
-def _header(spark: SparkSession, file: str, sep: str) -> tuple[str, ...]:
-    with closing(first_lines(spark, file)) as lines:
-        unmarked = (line.removeprefix("\ufeff") for line in lines)
-        return tuple(next(filter(None, csv.reader(unmarked, delimiter=sep)), ()))
-
-
-def _with_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> set[str]:
-    """The names of the files in which some line leaves a quote open."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    open_lines = spark.read.text(paths, recursiveFileLookup=True).where(quotes % 2 == 1)
-    names = open_lines.select("_metadata.file_name").distinct()
-    return {literal_path(name) for (name,) in names.collect()}
+    if found["lacking"]:
+        path, header = found["lacking"]
+        require_columns(header, wanted, path)
+    return read_fields(files, sep, layouts, len(fields)).select(
+        *(_typed(F.col(f"c{n}"), f.dataType, finite).alias(f.name) for n, f in enumerate(fields)),
+        *([F.col("record_no").alias(number)] if number else []),
+    )
 
 
 def _typed(text: Column, data_type: DataType, finite: bool) -> Column:

@@ -1,8 +1,8 @@
 """GeoJSON import and export.
 
-A FeatureCollection is a single JSON value, which one task has to hold. A layer is therefore
-written as many collections of bounded size, or as one feature per line, and read likewise. Features
-are handled as JSON text throughout, so their properties need no schema and come back unchanged.
+A layer is written as many collections of bounded size, or as one feature per line. It is read in
+parallel however it was written. Features are handled as JSON text throughout, so their properties
+need no schema and come back unchanged.
 """
 
 import json
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from citygrain.functions.geometry import to_geojson
 from citygrain.functions.json import KEEP_NULLS, parse_strictly
 from citygrain.operators.columns import compute_once, union_all
+from citygrain.sources.feature_texts import read_feature_texts
+from citygrain.sources.ranges import SplitFiles
 
 _FEATURE = "struct<id: variant, properties: string, geometry: string>"
 # GIS tools go by a file's extension, and only Spark's CSV writer lets that be chosen. JSON text
@@ -94,25 +96,39 @@ def write_feature_lines(df: DataFrame, path: str, *, mode: str = "error") -> Non
 
 
 def read_features(
-    spark: SparkSession, path: str, *, one_per_line: bool = False, label: str | None = None
+    spark: SparkSession,
+    path: str,
+    *,
+    one_per_line: bool = False,
+    label: str | None = None,
+    number: str | None = None,
 ) -> DataFrame:
     """One row per Feature: ``feature_id``, any ``label``, ``props_json`` and ``geom_json``.
 
-    ``feature_id`` is the Feature's id if that is an integer, and the column ``label`` the name of
-    its collection. Geometry types may be mixed and properties may differ between features. A file
-    that is not well-formed fails the job.
+    ``feature_id`` is the Feature's id if that is an integer. The column ``label`` has the name of
+    its collection, and ``number`` its place there from 1. Geometry types may be mixed and
+    properties may differ between features. A file that is not well-formed fails the job.
+
+    A plain collection of any size is read by many tasks, none of which holds more than a megabyte
+    or one feature of it. A compressed one streams through one task.
     """
-    files = spark.read.text(path, wholetext=not one_per_line, recursiveFileLookup=True)
-    text = F.ltrim("value", F.lit("\ufeff"))
     if one_per_line:
-        text = F.concat(F.lit('{"features":['), text, F.lit("]}"))
-    content = F.from_json(text, f"name string, features array<{_FEATURE}>", {"mode": "FAILFAST"})
-    features = compute_once(files, content=content).select(
-        "content.name", F.inline("content.features")
+        texts = spark.read.text(path, recursiveFileLookup=True).select(
+            F.expr("string(NULL) AS name"),
+            F.expr("bigint(NULL) AS record_no"),
+            F.ltrim("value", F.lit("\ufeff")).alias("text"),
+        )
+    else:
+        texts = read_feature_texts(SplitFiles(spark, [path]))
+    listed = F.concat(F.lit('{"features":['), "text", F.lit("]}"))
+    content = F.from_json(listed, f"features array<{_FEATURE}>", {"mode": "FAILFAST"})
+    features = compute_once(texts, content=content).select(
+        "name", "record_no", F.inline("content.features")
     )
     return features.select(
         F.try_variant_get("id", "$", "bigint").alias("feature_id"),
         *([F.col("name").alias(label)] if label else []),
         F.col("properties").alias("props_json"),
         F.col("geometry").alias("geom_json"),
+        *([F.col("record_no").alias(number)] if number else []),
     )

@@ -5,17 +5,16 @@ tells how many records there are, and any task can read its own range of them fr
 """
 
 import struct
-import sys
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citygrain.sources.ranges import open_file
+
 _FILE_HEADER_BYTES = 100
 _INDEX_ENTRY_BYTES = 8
 _RECORD_HEADER_BYTES = 8
@@ -24,9 +23,6 @@ _NULL_SHAPE = 0
 _POLYGON_SHAPES = (5, 15, 25)
 _RINGS = pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())])))
 
-# Tasks receive the decoder itself, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def read_shapefile(
     spark: SparkSession,
@@ -67,31 +63,23 @@ def read_shapefile(
     return ranges.repartition(tasks, "stem", "first").mapInArrow(decode, ", ".join(schema))
 
 
-def _open(uri: str) -> pa.NativeFile:
-    """Open a path as Hadoop spells it."""
-    if uri.startswith("file:"):
-        return pa.OSFile("/" + uri.removeprefix("file:").lstrip("/"))
-    filesystem, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return filesystem.open_input_file(path)
-
-
 def _stated_encoding(stem: str) -> str | None:
     try:
-        with _open(stem + ".cpg") as file:
+        with open_file(stem + ".cpg") as file:
             return file.read().decode("ascii").strip()
     except FileNotFoundError:
         return None
 
 
 def _read_rings(stem: str, first: int, count: int) -> pa.Array:
-    with _open(stem + ".shx") as index:
+    with open_file(stem + ".shx") as index:
         entries = index.read_at(
             count * _INDEX_ENTRY_BYTES, _FILE_HEADER_BYTES + first * _INDEX_ENTRY_BYTES
         )
     # Offsets and lengths are big-endian counts of 16-bit words.
     offsets, lengths = np.frombuffer(entries, ">u4").astype(np.int64).reshape(-1, 2).T * 2
     starts = offsets + _RECORD_HEADER_BYTES
-    with _open(stem + ".shp") as shapes:
+    with open_file(stem + ".shp") as shapes:
         block = shapes.read_at((starts + lengths).max() - starts.min(), starts.min())
 
     rings: list[np.ndarray] = []
@@ -124,7 +112,7 @@ def _read_attributes(
     stem: str, first: int, count: int, names: Sequence[str], encoding: str
 ) -> tuple[dict[str, pa.Array], pa.Array]:
     """The named columns of a range of table records, and which records are not deleted."""
-    with _open(stem + ".dbf") as table:
+    with open_file(stem + ".dbf") as table:
         header_bytes, record_bytes = struct.unpack("<8xHH", table.read_at(12, 0))
         header = table.read_at(header_bytes, 0)
         block = table.read_at(count * record_bytes, header_bytes + first * record_bytes)
