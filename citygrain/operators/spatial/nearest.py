@@ -8,6 +8,7 @@ Cells are cubes around positions in space, so poles and the date line are not sp
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,12 +67,15 @@ def in_space(df: DataFrame, lon: str, lat: str, prefix: str) -> DataFrame:
     )
 
 
-def search_radii(stops: DataFrame, reach_m: float) -> list[float]:
-    """Ascending radii, from the widest at which sites are still sparse up to ``reach_m``."""
+def search_radii(stops: DataFrame, reach_m: float, by: Sequence[str] = ()) -> list[float]:
+    """Ascending radii, from the widest at which sites are still sparse up to ``reach_m``.
+
+    Only sites that agree in the columns ``by`` crowd each other.
+    """
     radii = [reach_m / _RADIUS_STEP**step for step in reversed(range(_MAX_PASSES))]
     sparse = (
         stops.withColumn("radius", F.explode(F.lit(radii)))
-        .groupBy("radius", *(F.expr(f"floor(_site_{axis} / radius)") for axis in _AXES))
+        .groupBy("radius", *by, *(F.expr(f"floor(_site_{axis} / radius)") for axis in _AXES))
         .agg(F.count("*").cast("double").alias("sites"))
         .groupBy("radius")
         .agg(F.expr("sum(sites * sites) / sum(sites) AS crowding"))

@@ -1,9 +1,12 @@
 """The sales register seen deed by deed instead of lot by lot."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citygrain.functions.numbers import is_finite
+from citygrain.operators.spatial.recent import RecentNeighbours
 from citygrain.plans.cleaning.registers import has_plausible_area, sale_tests
 from citygrain.settings import DISTRICT, PARIS, SALE_RULES, City, SaleRules
 
@@ -76,13 +79,8 @@ def repeat_sales(sales: DataFrame) -> DataFrame:
         "surface_reelle_bati",
         "nombre_pieces_principales",
     ]
-    lot = F.struct(*dwelling, DISTRICT, "date_mutation", "valeur_fonciere")
-    single = (
-        sales.groupBy("id_mutation")
-        .agg(F.count("*").alias("lots"), F.first(lot).alias("lot"))
-        .where("lots = 1")
-        .select("id_mutation", "lot.*")
-        .where(F.isnotnull("date_mutation") & is_finite("longitude") & is_finite("latitude"))
+    single = _single_lots(sales, *dwelling, DISTRICT, "date_mutation", "valeur_fonciere").where(
+        F.isnotnull("date_mutation") & is_finite("longitude") & is_finite("latitude")
     )
     sale = F.struct("id_mutation", "date_mutation", "valeur_fonciere")
     day = Window.partitionBy(*dwelling, "date_mutation")
@@ -104,3 +102,85 @@ def repeat_sales(sales: DataFrame) -> DataFrame:
             "(valeur_fonciere - previous_valeur) / previous_valeur * 100 AS gain_pct",
         )
     )
+
+
+def repeat_sales_index(sales: DataFrame) -> DataFrame:
+    """A yearly price index per district, fitted on its :func:`repeat_sales` across years.
+
+    Least squares explains each log price ratio as the later year's effect minus the earlier one's
+    (Bailey, Muth and Nourse, 1963). The first year of a district is its base, at 100. A year that
+    no chain of resales links to the base has a null index.
+
+    Resales are summed up per pair of years before the shuffle. That is all the normal equations
+    need, so a district's fit has the size of the calendar however many resales it has.
+    """
+
+    def fit(spans: pa.Table) -> pa.Table:
+        pairs, log_gain = spans["pairs"].to_numpy(), spans["log_gain"].to_numpy()
+        years, (bought, sold) = np.unique([spans["bought"], spans["sold"]], return_inverse=True)
+        design = np.eye(len(years))[sold] - np.eye(len(years))[bought]
+        normal = design.T @ (design * pairs[:, None])
+
+        linked = years == years[0]
+        for _ in years:
+            linked |= normal[linked].any(axis=0)
+        free, effects = linked & (years > years[0]), np.zeros(len(years))
+        effects[free] = np.linalg.solve(normal[np.ix_(free, free)], (design.T @ log_gain)[free])
+        return pa.table(
+            {
+                DISTRICT: pa.repeat(spans[DISTRICT][0], len(years)),
+                "annee": years,
+                "base_annee": np.full_like(years, years[0]),
+                "nb_pairs": normal.diagonal().astype(np.int64),
+                "price_index": pa.array(100 * np.exp(effects), mask=~linked),
+            }
+        )
+
+    return (
+        repeat_sales(sales)
+        .selectExpr(
+            DISTRICT,
+            "year(date_sub(date_mutation, holding_days)) AS bought",
+            "year(date_mutation) AS sold",
+            "ln(valeur_fonciere / previous_valeur) AS log_gain",
+        )
+        .where(f"bought != sold AND {DISTRICT} IS NOT NULL")
+        .groupBy(DISTRICT, "bought", "sold")
+        .agg(F.count("*").alias("pairs"), F.sum("log_gain").alias("log_gain"))
+        .groupBy(DISTRICT)
+        .applyInArrow(
+            fit, f"{DISTRICT} int, annee int, base_annee int, nb_pairs bigint, price_index double"
+        )
+    )
+
+
+def comparable_sales(
+    sales: DataFrame, count: int = 5, reach_m: float = 1000.0, days: int = 365
+) -> DataFrame:
+    """Each dated and located sale of one dwelling, priced against its nearest recent likes.
+
+    Those have the same type and number of rooms. A sale without any keeps its row, with nulls.
+    """
+    alike = ["type_local", "nombre_pieces_principales"]
+    single = _single_lots(sales, *alike, "longitude", "latitude", "date_mutation", "prix_m2")
+    middle = "(get(prices, (size(prices) - 1) >> 1) + get(prices, size(prices) >> 1)) / 2"
+    return (
+        RecentNeighbours(count, reach_m, days)
+        .attach(single, "id_mutation", "date_mutation", alike, "prix_m2")
+        .withColumn("prices", F.sort_array("neighbours.prix_m2"))
+        .selectExpr(
+            *("id_mutation", "prix_m2", "neighbours.id_mutation AS comparable_ids"),
+            f"{middle} AS prix_m2_comparable",
+        )
+        .withColumn("price_ratio", F.try_divide("prix_m2", "prix_m2_comparable"))
+    )
+
+
+def _single_lots(sales: DataFrame, *columns: str) -> DataFrame:
+    """``id_mutation`` and ``columns`` of the deeds that have exactly one row."""
+    return (
+        sales.groupBy("id_mutation")
+        .agg(F.count("*").alias("lots"), F.first(F.struct(*columns)).alias("lot"))
+        .where("lots = 1")
+        .select("id_mutation", "lot.*")
+    )
