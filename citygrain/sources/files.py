@@ -1,15 +1,18 @@
-"""Paths and completion markers, on every store that Spark can read."""
+"""Paths, small files and completion markers, on every store that Spark can read."""
 
-import re
-from collections.abc import Iterator, Sequence
+import os
+import uuid
+from collections.abc import Sequence
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 # By default a file stream skips whatever is a week older than the newest file it has seen.
 ANY_FILE_AGE = "36500d"
 
+# The files and folders that this run has made. It removes no others.
+_made: set[str] = set()
+
 
 def join_path(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])
@@ -40,29 +43,73 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return any(exists(spark, join_path(path, mark)) for mark in ("_SUCCESS", "_spark_metadata"))
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The files at or under ``path`` that Spark would read, as a reader's ``paths`` take them."""
-    listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
-    return sorted(map(literal_path, listed))
+def folder_stamp(spark: SparkSession, path: str) -> str:
+    """Text that changes when a file at or under ``path`` is added, removed or replaced."""
+    filesystem, location = _locate(spark, path)
+    content, status = filesystem.getContentSummary(location), filesystem.getFileStatus(location)
+    return f"{content.getFileCount()}-{content.getLength()}-{status.getModificationTime()}"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its store spelled out, as a task needs it."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
 
 
-def literal_path(uri: str) -> str:
-    """A path as Spark reports it, turned into a pattern that matches just that path."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Make a small file appear whole, unless there already is one; return whether it did.
 
-def first_lines(spark: SparkSession, file: str) -> Iterator[str]:
-    """The lines of one of the :func:`data_files`, plain or compressed, read as far as asked."""
-    filesystem, location = _locate(spark, re.sub(r"\\(.)", r"\1", file))
-    hadoop = spark._jvm.org.apache.hadoop
-    codec = hadoop.io.compress.CompressionCodecFactory(filesystem.getConf()).getCodec(location)
-    stream, line = filesystem.open(location), hadoop.io.Text()
-    reader = hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream)
+    Of several writers exactly one succeeds, on a local disk and wherever a rename is atomic and
+    refuses an existing target, as on HDFS. An object store without that needs a single writer.
+    """
+    filesystem, target = _locate(spark, path)
+    is_local = filesystem.getScheme() == "file"
+    filesystem = filesystem.getRawFileSystem() if is_local else filesystem
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = filesystem.create(draft)
     try:
-        while reader.readLine(line):
-            yield line.toString()
+        stream.write(content)
     finally:
-        reader.close()
+        stream.close()
+    try:
+        # A local rename would replace the target, whereas a link refuses it.
+        if is_local:
+            os.link(*(filesystem.pathToFile(file).getPath() for file in (draft, target)))
+        elif not filesystem.rename(draft, target):
+            raise (FileExistsError if filesystem.exists(target) else OSError)(path)
+    except FileExistsError:
+        return False
+    finally:
+        filesystem.delete(draft, False)
+    _made.add(path)
+    return True
+
+
+def new_folder(root: str, prefix: str) -> str:
+    """A name under ``root`` that no other writer uses, and that this run may :func:`discard`."""
+    name = f"{prefix}-{uuid.uuid4().hex}"
+    _made.add(join_path(root, name))
+    return name
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove ``path`` if this run made it or the folder that it is in; return whether it is gone."""
+    filesystem, location = _locate(spark, path)
+    parent, _, name = path.rpartition("/")
+    if path in _made or (parent in _made and name.strip(".")):
+        filesystem.delete(location, True)
+        _made.discard(path)
+    return not filesystem.exists(location)
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
@@ -72,13 +119,6 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file or folder to a path at which there is nothing yet."""
-    (filesystem, old), (_, new) = _locate(spark, source), _locate(spark, target)
-    if filesystem.exists(new) or not filesystem.rename(old, new):
-        raise OSError(f"Cannot move {source} to {target}")
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 from citygrain.errors import SourceError
 from citygrain.operators.columns import require_columns
 from citygrain.runtime import run_concurrently
+from citygrain.sources.catalog import Catalog
 from citygrain.sources.delimited import LandedFile
-from citygrain.sources.files import ANY_FILE_AGE, exists, join_path
+from citygrain.sources.files import ANY_FILE_AGE, exists, folder_stamp, join_path
 
 SCHEMAS = {
     "property_sales": """
@@ -58,14 +59,32 @@ BATCH_TABLES = tuple(name for name in SCHEMAS if name != "feed_polls")
 
 @dataclass(frozen=True)
 class RawTables:
-    """The tables ``<folder>/<name>.parquet``, each a file or a folder of files."""
+    """The tables that were loaded into ``folder``, and for the others ``<name>.parquet`` there.
+
+    Such a plain table is a file or a folder of files. With a ``base``, plain tables are looked for
+    in that folder instead, which is only ever read.
+    """
 
     spark: SparkSession
     folder: str
+    base: str | None = None
     _verified: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
+    @property
+    def loads(self) -> Catalog:
+        """The loaded tables, with what each load changed."""
+        return Catalog(self.spark, join_path(self.folder, "loads"))
+
     def path(self, name: str) -> str:
-        return join_path(self.folder, f"{name}.parquet")
+        """Where the current rows of a table are."""
+        loaded = self.loads.snapshot()
+        plain = join_path(self.base or self.folder, f"{name}.parquet")
+        return loaded.path(name) if name in loaded.versions else plain
+
+    def version(self, name: str) -> str:
+        """Text that changes whenever a table does."""
+        loaded = self.loads.snapshot().versions.get(name)
+        return loaded["folder"] if loaded else folder_stamp(self.spark, self.path(name))
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared columns and types.
@@ -73,28 +92,33 @@ class RawTables:
         A missing table or column raises a :class:`SourceError`. Read as nulls, a missing column
         would let a job replace good results with empty ones.
         """
-        if name not in self._verified:
+        path = self.path(name)
+        if path not in self._verified:
             declared = StructType.fromDDL(SCHEMAS[name]).names
-            require_columns(self.as_stored(name).columns, declared, name)
-            self._verified.add(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            require_columns(self._stored_at(path, name).columns, declared, name)
+            self._verified.add(path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with the columns that its files really have."""
-        if not exists(self.spark, self.path(name)):
-            raise SourceError(f"Source '{name}' is missing: there is nothing at {self.path(name)}")
-        return self.spark.read.parquet(self.path(name))
+        return self._stored_at(self.path(name), name)
+
+    def _stored_at(self, path: str, name: str) -> DataFrame:
+        if not exists(self.spark, path):
+            raise SourceError(f"Source '{name}' is missing: there is nothing at {path}")
+        return self.spark.read.parquet(path)
 
     def stream(self, name: str, max_bytes_per_batch: int = 256 * 2**30) -> DataFrame:
         """A table as a stream of the files that land in it.
 
         A backlog is taken in several batches, and no file is skipped for having an old timestamp.
         """
+        folder, _, last = self.path(name).rpartition("/")
         # As a pattern, the path may name a single file as well as a folder.
         return (
             self.spark.readStream.schema(SCHEMAS[name])
             .options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=ANY_FILE_AGE)
-            .parquet(join_path(self.folder, f"{{{name}.parquet}}"))
+            .parquet(join_path(folder, f"{{{last}}}"))
         )
 
     def layer(self, name: str) -> DataFrame:

@@ -1,65 +1,118 @@
 """Where results are stored: one folder per layer and dataset under a single root."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citygrain.errors import SourceError
-from citygrain.runtime import scratch_folder
+from citygrain.runtime import Limit, scratch_folder
+from citygrain.sources.catalog import JSON, Catalog, Version
 from citygrain.sources.delimited import write_csv
 from citygrain.sources.documents import read_documents, write_documents
-from citygrain.sources.files import is_complete, join_path, replace_table
+from citygrain.sources.files import join_path
 from citygrain.sources.geojson import write_feature_collections
+from citygrain.sources.manifests import GRACE_S
+from citygrain.sources.releases import Releases
 
 SILVER, GOLD, DOCUMENTS, SERVING, EXPORTS = "silver", "gold", "documents", "serving", "exports"
-FEEDS, LIVE, CHECKPOINTS = "feeds", "live", "checkpoints"
+FEEDS, LIVE, CHECKPOINTS, LANDED = "feeds", "live", "checkpoints", "landed"
+
+# Rows in one row group of a lookup table, which is the least that a filter has to read.
+ROWS_PER_GROUP = Limit("spark.citygrain.rowsPerGroup", 250_000)
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """The datasets ``<root>/<layer>/<name>``.
 
-    Writing replaces that one dataset whole, so any job can be run again, and touches nothing else
-    under the root. A write that was interrupted has no completion marker, and is refused on reading
-    until it has been repeated.
+    Writing replaces that one dataset whole and atomically, so any job can be run again, and a job
+    that stops leaves the previous version readable. ``inputs`` are recorded with whatever is
+    written. Only exports are overwritten in place, because other tools expect them at fixed paths.
     """
 
     spark: SparkSession
     root: str
+    inputs: dict[str, str] | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
         """The warehouse under ``root``, or a new one in the session's shared folder."""
         return cls(spark, str(root) if root else scratch_folder(spark))
 
+    def built_from(self, inputs: Mapping[str, str]) -> "Warehouse":
+        """The same warehouse, recording these versions of its ``inputs`` with every write."""
+        return replace(self, inputs=dict(inputs))
+
     def path(self, layer: str, name: str) -> str:
         return join_path(self.root, layer, name)
 
+    def catalog(self, layer: str) -> Catalog:
+        return Catalog(self.spark, join_path(self.root, layer))
+
+    @property
+    def releases(self) -> Releases:
+        """The releases of the serving tables."""
+        return Releases(self.catalog(SERVING))
+
+    def stage(self, layer: str, name: str, df: DataFrame) -> Version:
+        """Write a new version of a Parquet table, to be published later."""
+        return self.catalog(layer).stage(name, df, inputs=self.inputs)
+
+    def stage_for_lookup(
+        self,
+        layer: str,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str] = (),
+    ) -> Version:
+        """Stage a table in which filters skip folders by ``partition_by`` and rows by ``sort_by``.
+
+        Rebalancing gives a small partition one file and splits a hot one over many tasks.
+        """
+
+        def write(rows: DataFrame, path: str) -> None:
+            rows = rows.hint("rebalance", *partition_by)
+            writer = rows.sortWithinPartitions(*partition_by, *sort_by).write
+            writer = writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP.of(self.spark))
+            writer.parquet(path, partitionBy=list(partition_by))
+
+        return self.catalog(layer).stage(name, df, write, inputs=self.inputs)
+
+    def publish(self, layer: str, name: str, version: Version) -> DataFrame:
+        """Make a staged version current and return it as stored."""
+        return self.catalog(layer).publish({name: version}).read(name)
+
     def write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it as stored."""
-        replace_table(df, self.path(layer, name))
-        return self.spark.read.schema(df.schema).parquet(self.path(layer, name))
+        return self.publish(layer, name, self.stage(layer, name, df))
 
     def write_for_lookup(
-        self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str]
+        self,
+        layer: str,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Replace a table with one folder per value of ``partition_by``, for filters to skip.
-
-        Rebalancing gives a small partition one file and splits a hot one over many tasks.
-        """
-        path = self.path(layer, name)
-        replace_table(df.hint("rebalance", *partition_by), path, partition_by)
-        stored = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
-        # Without rows there is no partition, and no file to remember the columns.
-        return self.write(layer, name, df.limit(0)) if stored.isEmpty() else stored
+        """Replace a table that is laid out by :meth:`stage_for_lookup`."""
+        version = self.stage_for_lookup(layer, name, df, partition_by, sort_by)
+        return self.publish(layer, name, version)
 
     def write_documents(
         self, layer: str, name: str, df: DataFrame, key: str | None = None
     ) -> DataFrame:
         """Replace a JSON collection, unless ``key`` repeats, and return it as stored."""
-        write_documents(df, self.path(layer, name), key=key, mode="overwrite")
-        return read_documents(self.spark, self.path(layer, name), df.schema)
+        write = partial(write_documents, key=key)
+        return self.publish(
+            layer, name, self.catalog(layer).stage(name, df, write, JSON, self.inputs)
+        )
+
+    def export_documents(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace a JSON export and return it as stored."""
+        write_documents(df, self.path(EXPORTS, name), mode="overwrite")
+        return read_documents(self.spark, self.path(EXPORTS, name), df.schema)
 
     def export_csv(self, name: str, df: DataFrame) -> None:
         """Replace a CSV export."""
@@ -72,11 +125,13 @@ class Warehouse:
 
     def has(self, layer: str, name: str) -> bool:
         """Whether a dataset has been written completely."""
-        return is_complete(self.spark, self.path(layer, name))
+        return self.catalog(layer).snapshot().has(name)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """A Parquet table that an earlier job stored."""
-        path = self.path(layer, name)
-        if not self.has(layer, name):
-            raise SourceError(f"Dataset '{layer}/{name}' is missing or half-written at {path}")
-        return self.spark.read.parquet(path)
+        """The current version of a dataset that an earlier job stored."""
+        return self.catalog(layer).snapshot().read(name)
+
+    def sweep(self, grace_s: float = GRACE_S) -> list[str]:
+        """Remove the replaced versions that this run made, and list those of earlier runs."""
+        layers = (LANDED, SILVER, GOLD, DOCUMENTS, SERVING)
+        return [path for layer in layers for path in self.catalog(layer).log.sweep(grace_s)]

@@ -20,6 +20,10 @@ from pyspark.sql.types import StructType
 from citygrain.sources.raw import SCHEMAS
 
 
+class Killed(BaseException):
+    """Stands for the death of the process, which no handler of errors gets to see."""
+
+
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
@@ -66,6 +70,22 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(df: DataFrame) -> int:
+    """The rows that the file scans of a collected frame decoded."""
+
+    def under(node: Any) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlanExec":
+            return under(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return under(node.plan())
+        return sum(under(node.children().apply(n)) for n in range(node.children().size()))
+
+    return under(df._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}
