@@ -21,7 +21,7 @@ def price_stats(
     output_root: str | None = None,
 ) -> DataFrame:
     """Mean and median price per square metre by district, year and dwelling type."""
-    sales = serving.published_or_built(spark, data_dir, output_root, serving.SALES)
+    sales = serving.ranked_or_built_sales(spark, data_dir, output_root)
     return prices.price_stats(sales, district, year, kind)
 
 
@@ -29,7 +29,7 @@ def price_trend(
     spark: SparkSession, data_dir: str, district: int | None = None, output_root: str | None = None
 ) -> DataFrame:
     """Yearly median price per square metre and number of sales of each district."""
-    sales = serving.published_or_built(spark, data_dir, output_root, serving.SALES)
+    sales = serving.ranked_or_built_sales(spark, data_dir, output_root)
     return prices.price_trend(sales, district)
 
 
@@ -38,6 +38,18 @@ def median_price_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.median_price_by_district(_city_sales(spark, data_dir))
 
 
+def price_spread(
+    spark: SparkSession,
+    data_dir: str,
+    district: int | None = None,
+    year: int | None = None,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Exact deciles and quartiles of the price per square metre, by district and year."""
+    sales = serving.ranked_or_built_sales(spark, data_dir, output_root)
+    return prices.price_spread(sales, district, year)
+
+
 def mean_price_by_year(
     spark: SparkSession, data_dir: str, district: int = 11, request: str = prices.MEAN_PRICE_BY_YEAR
 ) -> DataFrame:
@@ -108,6 +120,18 @@ def repeat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return deeds.repeat_sales(_city_sales(spark, data_dir))
 
 
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly price index of each district, fitted on resales of the same dwelling."""
+    return deeds.repeat_sales_index(_city_sales(spark, data_dir))
+
+
+def comparable_sales(
+    spark: SparkSession, data_dir: str, count: int = 5, reach_m: float = 1000.0, days: int = 365
+) -> DataFrame:
+    """Each sale with its nearest recent sales of similar dwellings, and its price against theirs."""
+    return deeds.comparable_sales(_city_sales(spark, data_dir), count, reach_m, days)
+
+
 def approx_distinct_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of deeds per commune, per department and nationwide."""
     return deeds.approx_distinct_deeds(_register(spark, data_dir))

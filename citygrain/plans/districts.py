@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citygrain.functions.numbers import round_exact
 from citygrain.operators.filters import where_given
-from citygrain.plans.prices import headline_prices
+from citygrain.plans.prices import Sales, headline_prices
 from citygrain.plans.rents import rent_trend
 from citygrain.plans.scorecard import SCORES
 from citygrain.settings import DISTRICT
@@ -68,14 +68,14 @@ def district_detail(scorecard: DataFrame, *districts: int) -> DataFrame:
 
 def district_year_detail(
     scorecard: DataFrame,
-    sales: DataFrame,
+    sales: Sales,
     rents: DataFrame,
     years: Sequence[int] = DETAIL_YEARS,
     district: int | None = None,
 ) -> DataFrame:
     """Price, sales and rent per district and year, from the scorecard where a year has no data."""
     keys, chosen = [DISTRICT, "annee"], F.col("annee").isin(*years)
-    prices = headline_prices(sales.where(chosen), district).toDF(*keys, "year_price", "year_sales")
+    prices = headline_prices(sales, district).where(chosen).toDF(*keys, "year_price", "year_sales")
     year_rents = rent_trend(rents.where(chosen), district).select(*keys, "loyer_moyen")
     return (
         where_given(scorecard, arrondissement=district)

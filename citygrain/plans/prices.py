@@ -1,6 +1,11 @@
-"""Price statistics over cleaned sales. A null district or year forms a group of its own."""
+"""Price statistics over cleaned sales. A null district or year forms a group of its own.
+
+Sales come either as a plain table, whose medians are selected from all its rows, or as published,
+with a rank index that leads straight to the rows in the middle. The figures are the same.
+"""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +13,13 @@ from pyspark.sql import functions as F
 from citygrain.functions.numbers import percent_change, round_half_up, weighted_mean
 from citygrain.operators.filters import where_given
 from citygrain.operators.medians import aggregate_with_medians
+from citygrain.operators.rank_index import RankIndex
 from citygrain.settings import DISTRICT
 
+Sales = DataFrame | RankIndex
+# Every request groups prices by the first one, two or three of these.
+PRICE, PRICE_KEYS = "prix_m2", (DISTRICT, "annee", "type_local")
+
 # A request in the form that SQL clients send: text over a named table, with a named parameter.
 # The 1e-9 absorbs summation error, so that a mean on a half rounds up.
 MEAN_PRICE_BY_YEAR = """
@@ -23,34 +33,44 @@ MEAN_PRICE_BY_YEAR = """
 
 
 def price_stats(
-    sales: DataFrame, district: int | None = None, year: int | None = None, kind: str | None = None
+    sales: Sales, district: int | None = None, year: int | None = None, kind: str | None = None
 ) -> DataFrame:
     """Mean and median price per square metre by district, year and dwelling type."""
-    keys = [DISTRICT, "annee", "type_local"]
-    return aggregate_with_medians(
-        where_given(sales, arrondissement=district, annee=year, type_local=kind),
-        keys,
-        {"prix_m2_median": "prix_m2"},
-        count="nb_transactions",
-        mean="prix_m2_moyen",
-    ).select(
-        *keys, _whole_euros("prix_m2_moyen"), _whole_euros("prix_m2_median"), "nb_transactions"
+    chosen = {DISTRICT: district, "annee": year, "type_local": kind}
+    return median_prices(sales, PRICE_KEYS, mean="prix_m2_moyen", **chosen).select(
+        *PRICE_KEYS,
+        _whole_euros("prix_m2_moyen"),
+        _whole_euros("prix_m2_median"),
+        "nb_transactions",
     )
 
 
-def price_trend(sales: DataFrame, district: int | None = None) -> DataFrame:
+def price_trend(sales: Sales, district: int | None = None) -> DataFrame:
     """Median price per square metre and number of sales by district and year."""
-    yearly = median_prices(where_given(sales, arrondissement=district), [DISTRICT, "annee"])
+    yearly = median_prices(sales, [DISTRICT, "annee"], arrondissement=district)
     return yearly.select(DISTRICT, "annee", _whole_euros("prix_m2_median"), "nb_transactions")
 
 
-def median_price_by_district(sales: DataFrame) -> DataFrame:
+def median_price_by_district(sales: Sales) -> DataFrame:
     """Median price per square metre over all years."""
-    medians = aggregate_with_medians(sales, [DISTRICT], {"prix_m2_median": "prix_m2"})
-    return medians.select(DISTRICT, _whole_euros("prix_m2_median"))
+    return median_prices(sales, [DISTRICT]).select(DISTRICT, _whole_euros("prix_m2_median"))
 
 
-def weighted_price_trend(sales: DataFrame, district: int | None = None) -> DataFrame:
+def price_spread(
+    sales: Sales,
+    district: int | None = None,
+    year: int | None = None,
+    percents: Sequence[int] = (10, 25, 50, 75, 90),
+) -> DataFrame:
+    """Exact, unrounded price quantiles by district and year. Plain sales are indexed first."""
+    index = sales if isinstance(sales, RankIndex) else RankIndex.build(sales, PRICE_KEYS[:2], PRICE)
+    shares = {f"p{percent}": percent / 100 for percent in percents}
+    return index.quantiles(
+        PRICE_KEYS[:2], shares, count="nb_transactions", arrondissement=district, annee=year
+    )
+
+
+def weighted_price_trend(sales: Sales, district: int | None = None) -> DataFrame:
     """One yearly series: the districts' published medians, weighted by their numbers of sales."""
     return (
         price_trend(sales, district)
@@ -64,7 +84,7 @@ def weighted_price_trend(sales: DataFrame, district: int | None = None) -> DataF
 
 
 def headline_prices(
-    sales: DataFrame, district: int | None = None, year: int | None = None
+    sales: Sales, district: int | None = None, year: int | None = None
 ) -> DataFrame:
     """Per district and year: the median of flats, or else of houses, and the sales of both."""
     # 'Appartement' sorts before every other dwelling type.
@@ -109,10 +129,15 @@ def approx_price_quantiles(
     )
 
 
-def median_prices(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The unrounded ``prix_m2_median`` and ``nb_transactions`` of each group."""
+def median_prices(
+    sales: Sales, keys: Sequence[str], mean: str | None = None, **equals: Any
+) -> DataFrame:
+    """The unrounded ``prix_m2_median``, ``nb_transactions`` and any ``mean`` of chosen groups."""
+    figures = {"count": "nb_transactions", "mean": mean}
+    if isinstance(sales, RankIndex):
+        return sales.quantiles(keys, {"prix_m2_median": 0.5}, **figures, **equals)
     return aggregate_with_medians(
-        sales, keys, {"prix_m2_median": "prix_m2"}, count="nb_transactions"
+        where_given(sales, **equals), keys, {"prix_m2_median": PRICE}, **figures
     )
 
 

@@ -10,9 +10,18 @@ from citygrain.operators.columns import union_all
 from citygrain.operators.filters import where_given
 from citygrain.plans import districts, maps, prices, rents, scorecard
 from citygrain.runtime import once, run_concurrently
-from citygrain.serving import BLOCK_PRICES, BLOCKS, DISTRICTS, RENTS, SALES, SCORECARD, TABLES
+from citygrain.serving import (
+    BLOCK_PRICES,
+    BLOCKS,
+    DISTRICTS,
+    PRICE_RANKS,
+    RENTS,
+    SCORECARD,
+    TABLES,
+    ranked_sales,
+)
 from citygrain.settings import DISTRICT
-from citygrain.sources.warehouse import SERVING, Warehouse
+from citygrain.sources.warehouse import Warehouse
 
 
 def _full_rows(table: DataFrame, district: int | None = None) -> DataFrame:
@@ -40,13 +49,14 @@ REQUESTS = {
     "block_choropleth": (maps.block_choropleth, BLOCK_PRICES),
     "block_price_list": (maps.block_price_list, BLOCK_PRICES),
     "block_boundaries": (maps.block_boundaries, BLOCKS),
-    "price_stats": (prices.price_stats, SALES),
-    "price_trend": (prices.price_trend, SALES),
-    "median_price_by_district": (prices.median_price_by_district, SALES),
-    "weighted_price_trend": (prices.weighted_price_trend, SALES),
+    "price_stats": (prices.price_stats, PRICE_RANKS),
+    "price_trend": (prices.price_trend, PRICE_RANKS),
+    "median_price_by_district": (prices.median_price_by_district, PRICE_RANKS),
+    "price_spread": (prices.price_spread, PRICE_RANKS),
+    "weighted_price_trend": (prices.weighted_price_trend, PRICE_RANKS),
     "rent_stats": (rents.rent_stats, RENTS),
     "rent_trend": (rents.rent_trend, RENTS),
-    "district_year_detail": (districts.district_year_detail, SCORECARD, SALES, RENTS),
+    "district_year_detail": (districts.district_year_detail, SCORECARD, PRICE_RANKS, RENTS),
 }
 # What a dashboard loads when it opens, and when a district is chosen.
 _EITHER_WAY = ("block_boundaries", "price_stats", "price_trend", "rent_stats")
@@ -62,17 +72,27 @@ PER_DISTRICT = ("district_scorecard", *_EITHER_WAY)
 
 
 class Requests:
-    """Answers requests from a warehouse. It opens each table on first use and changes none."""
+    """Answers requests from one release, by default the one that is current when this is made.
+
+    It opens each table on first use and changes none.
+    """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._spark = warehouse.spark
-        self._tables = {name: once(partial(warehouse.read, SERVING, name)) for name in TABLES}
+    def __init__(self, warehouse: Warehouse, release: int | None = None) -> None:
+        self._spark, tables = warehouse.spark, warehouse.releases.open(release)
+        self._tables = {name: once(partial(tables.read, name)) for name in TABLES}
+        self._tables[PRICE_RANKS] = once(partial(ranked_sales, tables))
 
     def answer(self, request: str, **parameters: object) -> DataFrame:
-        """The rows of one of the :data:`REQUESTS`. District and year filters prune partitions.
+        """The rows of one of the :data:`REQUESTS`, by district and then year, nulls last.
 
-        An unknown request raises a ``ValueError`` and a missing table a ``SourceError``, by name.
+        District and year filters prune partitions. An unknown request raises a ``ValueError`` and a
+        missing table a ``SourceError``, by name.
         """
+        rows = self._rows(request, **parameters)
+        order = [F.asc_nulls_last(name) for name in (DISTRICT, "annee") if name in rows.columns]
+        return rows.orderBy(*order) if order else rows
+
+    def _rows(self, request: str, **parameters: object) -> DataFrame:
         if request not in REQUESTS:
             raise ValueError(f"Unknown request '{request}'; choose among {', '.join(REQUESTS)}")
         plan, *tables = REQUESTS[request]
@@ -108,7 +128,7 @@ class Requests:
 
     def _listed(self, request: str) -> DataFrame:
         """Each row of a whole answer as a sortable ``entry``, for the city and its district."""
-        answer = self.answer(request)
+        answer = self._rows(request)
         district, year = (
             F.col(name) if name in answer.columns else F.lit(None).cast("int")
             for name in (DISTRICT, "annee")

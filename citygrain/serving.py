@@ -1,16 +1,26 @@
-"""The eight tables that analytical requests read, and SQL access to them by name."""
+"""The eight tables that analytical requests read, and SQL access to them by name.
+
+They are published together, as a numbered release, so no reader meets a mix of old and new.
+"""
 
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from citygrain.operators.columns import union_all
+from citygrain.operators.profiling import row_counts
+from citygrain.operators.rank_index import RankIndex
 from citygrain.plans.blocks import block_prices
+from citygrain.plans.prices import PRICE, PRICE_KEYS, Sales
 from citygrain.plans.scorecard import district_scorecard
 from citygrain.plans.silver import Silver, clean_tables
 from citygrain.runtime import run_concurrently
-from citygrain.settings import DISTRICT
+from citygrain.settings import BLOCK, DISTRICT
+from citygrain.sources.catalog import Snapshot, Version
 from citygrain.sources.jdbc import write_jdbc_table
 from citygrain.sources.warehouse import SERVING, Warehouse
 
@@ -19,6 +29,10 @@ SALES, RENTS = "dvf_transactions", "loyers_reference"
 SOCIAL_HOUSING, INCOME = "logements_sociaux", "filosofi_revenus"
 BLOCKS, BLOCK_PRICES = "geo_iris", "gold_iris"
 TABLES = (SCORECARD, DISTRICTS, SALES, RENTS, SOCIAL_HOUSING, INCOME, BLOCKS, BLOCK_PRICES)
+# The rank index of the sales, which is released with them.
+PRICE_RANKS = "dvf_price_ranks"
+
+Plan = Callable[[], DataFrame]
 
 SALES_COLUMNS = (
     "annee",
@@ -36,7 +50,7 @@ _LOOKUP_TABLES = (SALES, RENTS)
 _FIXED_TABLES = (SCORECARD, DISTRICTS, INCOME, BLOCKS, BLOCK_PRICES)
 
 
-def table_plans(silver: Silver) -> dict[str, Callable[[], DataFrame]]:
+def table_plans(silver: Silver) -> dict[str, Plan]:
     """How each of the eight tables follows from the silver layer."""
     return {
         SCORECARD: partial(district_scorecard, silver),
@@ -50,6 +64,69 @@ def table_plans(silver: Silver) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
+def release(warehouse: Warehouse, tables: Mapping[str, tuple[Plan, Warehouse]]) -> int:
+    """Write ``tables``, each through the warehouse that records its inputs, and switch to them.
+
+    Any others carry over from the newest release. Returns the number of the new one.
+    """
+
+    def stage(name: str, plan: Plan, to: Warehouse) -> dict[str, Version]:
+        if name not in _LOOKUP_TABLES:
+            return {name: to.stage(SERVING, name, plan())}
+        order = [PRICE] if name == SALES else []
+        staged = {name: to.stage_for_lookup(SERVING, name, plan(), ["annee", DISTRICT], order)}
+        if name == SALES:
+            sales = to.catalog(SERVING).snapshot(staged).read(name)
+            ranks = RankIndex.build(sales, PRICE_KEYS, PRICE).buckets
+            staged[PRICE_RANKS] = to.stage(SERVING, PRICE_RANKS, ranks)
+        return staged
+
+    writes = {name: partial(stage, name, *table) for name, table in tables.items()}
+    staged = run_concurrently(warehouse.spark, writes).values()
+    return warehouse.releases.publish({n: version for part in staged for n, version in part.items()})
+
+
+def compare_releases(warehouse: Warehouse, before: int, after: int) -> DataFrame:
+    """Two kept releases side by side: each table's size, and every district and block figure.
+
+    A zone that only one of them has is null in the other.
+    """
+
+    def figures(number: int, column: str) -> DataFrame:
+        stored = warehouse.releases.open(number)
+        tables = {name: stored.read(name) for name in TABLES}
+        parts = [row_counts(tables, "table_name").unpivot("table_name", "nb_rows", "metric", column)]
+        for name, key in ((SCORECARD, DISTRICT), (BLOCK_PRICES, BLOCK)):
+            fields = tables[name].drop(key).schema
+            numbers = [f.name for f in fields if isinstance(f.dataType, NumericType)]
+            zones = tables[name].selectExpr(
+                *(f"'{name}' AS table_name", f"string({key}) AS zone"),
+                *(f"double({number}) AS {number}" for number in numbers),
+            )
+            parts.append(zones.unpivot(["table_name", "zone"], numbers, "metric", column))
+        return union_all(parts)
+
+    sides = {"value_before": before, "value_after": after}
+    return (
+        union_all(figures(number, column) for column, number in sides.items())
+        .groupBy("table_name", "zone", "metric")
+        .agg(*(F.max(column).alias(column) for column in sides))
+    )
+
+
+def ranked_sales(tables: Snapshot) -> RankIndex:
+    """The sales of a release with their rank index, from which price quantiles are looked up."""
+    return RankIndex(tables.read(SALES), tables.read(PRICE_RANKS), PRICE_KEYS, PRICE)
+
+
+def ranked_or_built_sales(spark: SparkSession, data_dir: str, output_root: str | None) -> Sales:
+    """The published sales with their rank index or, failing that, as planned from raw tables."""
+    tables = Warehouse(spark, str(output_root)).releases.open() if output_root else None
+    if tables and tables.has(PRICE_RANKS):
+        return ranked_sales(tables)
+    return published_or_built(spark, data_dir, output_root, SALES)
+
+
 def published(spark: SparkSession, output_root: str | None, name: str) -> DataFrame | None:
     """The table ``name``, if it has been published under ``output_root``."""
     warehouse = Warehouse(spark, str(output_root))
@@ -72,34 +149,33 @@ def sql_over(table: DataFrame, name: str, text: str, **parameters: Any) -> DataF
 
 
 class ServingTables:
-    """Published tables, registered as views of the session under their own names."""
+    """The tables of one release, registered as views of the session under their own names."""
 
-    def __init__(self, tables: Mapping[str, DataFrame]) -> None:
-        self.tables = dict(tables)
+    def __init__(self, tables: Mapping[str, DataFrame], ranks: DataFrame | None = None) -> None:
+        self.tables, self._ranks = dict(tables), ranks
         self._spark = next(iter(tables.values())).sparkSession
         for name, table in tables.items():
             table.createOrReplaceTempView(name)
 
     @classmethod
-    def publish(
-        cls, warehouse: Warehouse, plans: Mapping[str, Callable[[], DataFrame]]
-    ) -> "ServingTables":
+    def publish(cls, warehouse: Warehouse, plans: Mapping[str, Plan]) -> "ServingTables":
         """Replace all eight tables. The gold tables are planned while the others are written."""
-
-        def write(name: str) -> DataFrame:
-            if name in _LOOKUP_TABLES:
-                return warehouse.write_for_lookup(SERVING, name, plans[name](), ["annee", DISTRICT])
-            return warehouse.write(SERVING, name, plans[name]())
-
-        return cls(
-            run_concurrently(warehouse.spark, {name: partial(write, name) for name in TABLES})
-        )
+        number = release(warehouse, {name: (plans[name], warehouse) for name in TABLES})
+        return cls.open(warehouse, number)
 
     @classmethod
-    def open(cls, warehouse: Warehouse) -> "ServingTables":
-        """The tables that an earlier run published."""
-        readers = {name: partial(warehouse.read, SERVING, name) for name in TABLES}
-        return cls(run_concurrently(warehouse.spark, readers))
+    def open(cls, warehouse: Warehouse, number: int | None = None) -> "ServingTables":
+        """The tables of a kept release, by default the current one."""
+        tables = warehouse.releases.open(number)
+        readers = {name: partial(tables.read, name) for name in TABLES}
+        ranks = tables.read(PRICE_RANKS) if tables.has(PRICE_RANKS) else None
+        return cls(run_concurrently(warehouse.spark, readers), ranks)
+
+    @property
+    def ranked_sales(self) -> Sales:
+        """The sales as the price statistics take them, with their rank index if there is one."""
+        sales = self.tables[SALES]
+        return sales if self._ranks is None else RankIndex(sales, self._ranks, PRICE_KEYS, PRICE)
 
     def cached(self) -> "ServingTables":
         """The same tables for a long-lived session, with those of fixed size in executor memory.
@@ -107,7 +183,7 @@ class ServingTables:
         Sales, rents and social housing grow, so they stay on disk, where lookups prune them.
         """
         fixed = {name: self.tables[name].coalesce(1).cache() for name in _FIXED_TABLES}
-        return ServingTables(self.tables | fixed)
+        return ServingTables(self.tables | fixed, self._ranks)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]

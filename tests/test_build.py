@@ -263,6 +263,17 @@ def test_named_requests_prune_and_are_refused_by_name(spark, root, tmp_path):
         Requests(Warehouse(spark, str(tmp_path))).answer("rent_stats")
 
 
+def test_a_single_answer_is_ordered_by_district_and_year(spark, root, expected):
+    requests = Requests(Warehouse(spark, str(root)))
+    for name in ("price_trend", "price_spread", "rent_trend", "district_year_detail"):
+        rows = requests.answer(name).collect()
+        assert_same_rows(rows, expected(name).fetchall())
+        order = [(row.arrondissement or 999, row.annee or 9999) for row in rows]
+        assert order == sorted(order)
+    medians = requests.answer("median_price_by_district").collect()
+    assert medians == expected("median_price_by_district").order("1 NULLS LAST").fetchall()
+
+
 def test_all_answers_list_the_rows_of_their_requests(spark, root, expected):
     rows = gold.answer_named_requests(spark, "no raw tables", str(root)).collect()
     answers = {row[:2]: list(map(json.loads, row.data)) for row in rows}
