@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citygrain.plans.cleaning.registers import clean_sales
 from citygrain.plans.silver import clean_tables
 from citygrain.sources.raw import RawTables
-from citygrain.sources.warehouse import EXPORTS, Warehouse
+from citygrain.sources.warehouse import Warehouse
 from citygrain.streaming import history, live, queries, sales, snapshots
 from citygrain.streaming.history import HISTORIES, Collector
 from citygrain.streaming.polls import AIR, BIKES, COUNTERS
@@ -58,6 +58,15 @@ def collect_all_feeds(
     return history.stored_counts(warehouse)
 
 
+def compact_feed_histories(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Merge each closed day's small files, and report the rows and files of every stored day."""
+    warehouse = _histories(spark, data_dir, output_root, history.COLLECTORS)
+    history.compact(warehouse)
+    return history.stored_days(warehouse)
+
+
 def history_audit(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Report the sizes, time spans and latest totals of the stored histories, changing nothing."""
     return history.audit(_histories(spark, data_dir, output_root, HISTORIES.values()))
@@ -76,7 +85,7 @@ def reconcile_feed_histories(
     It also exports the audit and the newest documents of the stores as they stand.
     """
     warehouse = _histories(spark, data_dir, output_root, history.COLLECTORS)
-    warehouse.write_documents(EXPORTS, "history_audit", history.audit(warehouse))
+    warehouse.export_documents("history_audit", history.audit(warehouse))
     history.export(warehouse)
     return history.reconcile(_polls(spark, data_dir), warehouse)
 

@@ -1,13 +1,14 @@
 """Append-only feed histories and rejects, and the reports that check them.
 
-Each history is its own stateless query into Spark's file sink, whose commit log makes every poll
-appear exactly once across stops and lost executors. Files are laid out by UTC day.
+Each history is its own stateless query into a :class:`~citygrain.streaming.store.DailyStore`, where
+every poll appears exactly once across stops, lost executors and compactions.
 """
 
 from collections.abc import Callable, Iterable
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +20,16 @@ from citygrain.functions.numbers import total
 from citygrain.functions.times import utc_day, utc_iso, utc_text
 from citygrain.operators.columns import empty_frame, union_all
 from citygrain.operators.ranking import rank_within
-from citygrain.sources.files import is_complete
+from citygrain.runtime import checkpoint_and_measure, run_concurrently
+from citygrain.sources.manifests import GRACE_S
 from citygrain.sources.raw import SCHEMAS
-from citygrain.sources.warehouse import EXPORTS, FEEDS, Warehouse
+from citygrain.sources.warehouse import FEEDS, Warehouse
 from citygrain.streaming import queries, snapshots
 from citygrain.streaming.polls import AIR, BIKES, COUNTERS, failed_polls
+from citygrain.streaming.store import DailyStore
 
-_DAY = "poll_date"
+# How often collectors that keep running also compact their stores.
+COMPACT_EVERY_S = 3600.0
 
 
 @dataclass(frozen=True)
@@ -37,11 +41,21 @@ class Collector:
     cadence_s: float
     record_count: str | None = None
 
+    def store(self, warehouse: Warehouse, schema: StructType | None = None) -> DailyStore:
+        """The history in a warehouse. Without a ``schema``, that of its rows is worked out."""
+        spark, polls = warehouse.spark, StructType.fromDDL(SCHEMAS["feed_polls"])
+        schema = schema or self.rows(empty_frame(spark, polls)).schema
+        return DailyStore(spark, warehouse.path(FEEDS, self.name), schema, "polled_at")
+
     def start(self, polls: DataFrame, warehouse: Warehouse, follow: bool = False) -> StreamingQuery:
         """Take in the landed polls; with ``follow``, keep doing so at the collector's cadence."""
-        dated = self.rows(polls).withColumn(_DAY, utc_day("polled_at"))
-        writer = dated.writeStream.format("parquet").partitionBy(_DAY)
-        writer = writer.option("path", warehouse.path(FEEDS, self.name))
+        rows, context = self.rows(polls), warehouse.spark.sparkContext
+        store = self.store(warehouse, rows.schema)
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            store.append(batch, batch_id, context.getLocalProperty("sql.streaming.queryId"))
+
+        writer = rows.writeStream.foreachBatch(append)
         return queries.start(writer, warehouse, self.name, self.cadence_s if follow else None)
 
     def read(
@@ -51,17 +65,7 @@ class Collector:
 
         A history that was never written is empty.
         """
-        spark, path = warehouse.spark, warehouse.path(FEEDS, self.name)
-        nothing = self.rows(empty_frame(spark, StructType.fromDDL(SCHEMAS["feed_polls"])))
-        if not is_complete(spark, path):
-            return nothing
-        history = spark.read.schema(StructType([*nothing.schema]).add(_DAY, "date")).parquet(path)
-        day, time = F.col(_DAY), F.col("polled_at")
-        if since is not None:
-            history = history.where((day >= utc_day(F.lit(since))) & (time >= since))
-        if until is not None:
-            history = history.where((day <= utc_day(F.lit(until))) & (time <= until))
-        return history.drop(_DAY)
+        return self.store(warehouse).read(since, until)
 
 
 HISTORIES = {
@@ -78,10 +82,55 @@ def collect(
     warehouse: Warehouse,
     collectors: Iterable[Collector] = COLLECTORS,
     follow: bool = False,
+    compact_every_s: float = COMPACT_EVERY_S,
 ) -> None:
-    """Run collectors side by side until they have caught up or, with ``follow``, until Ctrl-C."""
+    """Run collectors side by side until they have caught up or, with ``follow``, until Ctrl-C.
+
+    For as long as they run, closed days are compacted beside them.
+    """
+    started = (each.start(polls, warehouse, follow) for each in collectors)
     with queries.stop_on_signal() if follow else nullcontext() as stop:
-        queries.await_all((each.start(polls, warehouse, follow) for each in collectors), stop)
+        queries.await_all(started, stop, partial(compact, warehouse), compact_every_s)
+
+
+def compact(warehouse: Warehouse, grace_s: float = GRACE_S) -> list[str]:
+    """Merge the small files of each closed day that has new rows. Collectors may be running.
+
+    A day is closed once any store has a poll of a later one. Files that were replaced ``grace_s``
+    ago are removed if this run wrote them; the paths of the others are returned.
+    """
+    stores = {each.name: each.store(warehouse) for each in COLLECTORS}
+    open_day = max((day for store in stores.values() for day in store.days()), default="")
+    merges = {name: partial(store.compact, open_day) for name, store in stores.items()}
+    run_concurrently(warehouse.spark, merges)
+    return [path for store in stores.values() for path in store.manifests.sweep(grace_s)]
+
+
+def stored_days(warehouse: Warehouse) -> DataFrame:
+    """Per store and UTC day: its rows, whether it is closed, and the files that hold it now."""
+    rows = union_all(
+        each.read(warehouse).selectExpr(
+            *(f"'{each.name}' AS store", "polled_at", f"{each.record_count or '0L'} AS records"),
+            *("_metadata.file_path", "_metadata.file_size"),
+        )
+        for each in COLLECTORS
+    )
+    days = (
+        rows.groupBy("store", utc_day("polled_at").alias("jour"), "file_path", "file_size")
+        .agg(
+            *(F.count("*").alias("rows"), F.sum("records").alias("records")),
+            *(F.min("polled_at").alias("first_at"), F.max("polled_at").alias("last_at")),
+        )
+        .groupBy("store", "jour")
+        .agg(
+            *(F.sum("rows").alias("nb_rows"), F.sum("records").alias("nb_records")),
+            *(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")),
+            *(F.count("*").alias("nb_files"), F.sum("file_size").alias("nb_bytes")),
+        )
+    )
+    days, newest = checkpoint_and_measure(days, day=F.max(F.unix_date("jour")))
+    closed = (F.unix_date("jour") < F.lit(newest["day"])).alias("closed")
+    return days.select(*days.columns[:-2], closed, *days.columns[-2:])
 
 
 def stored_counts(warehouse: Warehouse) -> DataFrame:
@@ -138,7 +187,7 @@ def digest(warehouse: Warehouse, newest: int = 3) -> DataFrame:
         .select(*_summary_columns(collector), document.alias("document"))
         for collector in HISTORIES.values()
     )
-    entries = rank_within(latest, "feed", order, name="recency").select(
+    entries = rank_within(latest, "feed", order, newest, "recency").select(
         "feed", F.struct("recency", "nb_records", "document").alias("entry")
     )
     counted = _documents(warehouse).select("feed", "poll_id")
@@ -152,7 +201,7 @@ def digest(warehouse: Warehouse, newest: int = 3) -> DataFrame:
 
 def export(warehouse: Warehouse) -> DataFrame:
     """Replace the JSON export of the :func:`digest`, and return one row per document in it."""
-    digests = warehouse.write_documents(EXPORTS, "history_digest", digest(warehouse))
+    digests = warehouse.export_documents("history_digest", digest(warehouse))
     return digests.select("feed", "nb_documents", F.inline("newest")).select(
         "feed",
         "recency",

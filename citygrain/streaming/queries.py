@@ -2,7 +2,8 @@
 
 import signal
 import threading
-from collections.abc import Iterable, Iterator
+import time
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,17 +25,26 @@ def start(
     return writer.trigger(processingTime=f"{every_s} seconds").start()
 
 
-def await_all(queries: Iterable[StreamingQuery], stop: threading.Event | None = None) -> None:
+def await_all(
+    queries: Iterable[StreamingQuery],
+    stop: threading.Event | None = None,
+    upkeep: Callable[[], object] | None = None,
+    upkeep_s: float = 0.0,
+) -> None:
     """Wait until every query has ended, one has failed or ``stop`` is set; leave none running.
 
-    Given a generator that starts the queries, this also covers one that fails to start.
+    Given a generator that starts the queries, this also covers one that fails to start. While they
+    run, any ``upkeep`` is called every ``upkeep_s`` seconds.
     """
     started: list[StreamingQuery] = []
     try:
         started.extend(queries)
-        running = started
+        running, due = started, time.monotonic() + upkeep_s
         while running and not (stop and stop.is_set()):
             running = [query for query in running if not query.awaitTermination(0.25)]
+            if upkeep and time.monotonic() >= due:
+                upkeep()
+                due = time.monotonic() + upkeep_s
     finally:
         for query in started:
             query.stop()
