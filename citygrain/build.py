@@ -66,13 +66,17 @@ def build_documents(
 
 
 def build_serving(warehouse: Warehouse, sales: str = "sales") -> serving.ServingTables:
-    """Publish the serving tables from the stored silver and gold tables."""
+    """Publish a release of the serving tables from the stored silver and gold tables."""
+    return serving.ServingTables.publish(warehouse, serving_plans(warehouse, sales))
+
+
+def serving_plans(warehouse: Warehouse, sales: str = "sales") -> dict[str, serving.Plan]:
+    """How each serving table follows from the stored silver and gold tables."""
     gold = {
         serving.SCORECARD: partial(warehouse.read, GOLD, SCORECARD),
         serving.BLOCK_PRICES: partial(warehouse.read, GOLD, BLOCK_PRICES),
     }
-    plans = serving.table_plans(Silver.stored(warehouse, sales)) | gold
-    return serving.ServingTables.publish(warehouse, plans)
+    return serving.table_plans(Silver.stored(warehouse, sales)) | gold
 
 
 def export_layers(silver: Silver, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -92,11 +96,12 @@ def store_scorecard(silver: Silver, warehouse: Warehouse) -> DataFrame:
     table = scorecard.district_scorecard(silver).sortWithinPartitions(DISTRICT)
     features = maps.district_features(table, silver["districts"]).sortWithinPartitions(DISTRICT)
     writes = {
-        "table": partial(warehouse.write, GOLD, SCORECARD, table),
+        "table": partial(warehouse.stage, GOLD, SCORECARD, table),
         "csv": partial(warehouse.export_csv, f"{SCORECARD}_csv", table),
         "geojson": partial(warehouse.export_features, f"{SCORECARD}_geojson", features),
     }
-    return run_concurrently(warehouse.spark, writes)["table"]
+    # The table comes last, so that it is never up to date while an export is not.
+    return warehouse.publish(GOLD, SCORECARD, run_concurrently(warehouse.spark, writes)["table"])
 
 
 def store_block_prices(silver: Silver, warehouse: Warehouse) -> DataFrame:

@@ -9,16 +9,18 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citygrain import build
+from citygrain import build, ingest
 from citygrain.errors import DuplicateKeyError, SourceError
-from citygrain.ingest import ingest
 from citygrain.jobs import blocks, districts, feeds, geography, gold, market, quality, silver
 from citygrain.operators.profiling import row_counts
 from citygrain.plans.silver import DELIVERED_SALES
+from citygrain.refresh import refresh
 from citygrain.requests import REQUESTS, Requests
-from citygrain.serving import ServingTables
+from citygrain.serving import ServingTables, compare_releases
 from citygrain.session import get_session, size_shuffles
 from citygrain.settings import PARIS, City
+from citygrain.sources.landing import LandingLog
+from citygrain.sources.manifests import GRACE_S
 from citygrain.sources.raw import BATCH_TABLES, RawTables
 from citygrain.sources.responses import stream_responses
 from citygrain.sources.warehouse import DOCUMENTS, GOLD, SERVING, SILVER, Warehouse
@@ -61,7 +63,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(args.rows, truncate=60)
+        result.show(args.rows, truncate=60 if len(result.columns) > 1 else False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -83,6 +85,31 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--data", required=True, help="folder of raw tables")
     landing.add_argument("--tables", nargs="+", choices=BATCH_TABLES, default=BATCH_TABLES)
 
+    refreshing = command("refresh", _refresh)
+    refreshing.add_argument("--downloads", help="folder with a subfolder per refreshed source")
+    refreshing.add_argument("--data", required=True, help="folder of raw tables")
+    refreshing.add_argument("--output", required=True, help="warehouse root")
+    refreshing.add_argument("--city", nargs=3, metavar=("NAME", "DEPARTMENT", "DISTRICT_PREFIX"))
+
+    numbering = command("load-file", _load_file)
+    numbering.add_argument("source", choices=[*ingest.LAYOUTS, *ingest.MAP_LAYERS])
+    numbering.add_argument("file", help="one CSV file or FeatureCollection, of any size")
+    numbering.add_argument("--output", required=True, help="warehouse root")
+
+    for reads_registers in (landing, refreshing, numbering):
+        reads_registers.add_argument("--columns", help="Parquet table of the publishers' headers")
+
+    releasing = command("releases", _releases)
+    releasing.add_argument("--output", required=True, help="warehouse root")
+    releasing.add_argument("--restore", type=int, metavar="N", help="make this release current")
+    releasing.add_argument("--keep", type=int, metavar="N", help="withdraw all but the newest N")
+    releasing.add_argument("--compare", type=int, nargs=2, metavar=("BEFORE", "AFTER"))
+
+    tidying = command("retired", _retired)
+    tidying.add_argument("--data", required=True, help="folder of raw tables")
+    tidying.add_argument("--output", required=True, help="warehouse root")
+    tidying.add_argument("--grace", type=float, default=GRACE_S, help="seconds left to readers")
+
     building = command("build", _build)
     building.add_argument("--data", required=True, help="folder of raw tables")
     building.add_argument("--output", required=True, help="warehouse root")
@@ -106,15 +133,22 @@ def _parser() -> argparse.ArgumentParser:
     requesting.add_argument("name", choices=REQUESTS)
     requesting.add_argument("--output", required=True, help="warehouse root")
 
+    for reads_release in (asking, requesting):
+        reads_release.add_argument("--release", type=int, help="a kept release, if not the current")
+
     for takes_values in (running, asking, requesting):
         takes_values.add_argument(
             "--set", type=_named_value, action="append", default=[], metavar="NAME=VALUE"
         )
 
     collecting = command("collect", _collect)
-    collecting.add_argument("--responses", required=True, help="folder with a subfolder per feed")
+    polled = collecting.add_mutually_exclusive_group(required=True)
+    polled.add_argument("--landing", help="folder whose deliveries are logged")
+    polled.add_argument("--responses", help="folder with a subfolder per feed, listed each time")
     collecting.add_argument("--output", required=True, help="warehouse root")
     collecting.add_argument("--follow", action="store_true", help="keep running until interrupted")
+
+    command("compact", _compact).add_argument("--output", required=True, help="warehouse root")
     return parser
 
 
@@ -129,7 +163,49 @@ def _named_value(text: str) -> tuple[str, Any]:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """land publishers' files as raw tables, or load newer ones over them"""
-    return ingest(args.downloads, RawTables(spark, args.data), args.tables)
+    raw = RawTables(spark, args.data)
+    return ingest.ingest(args.downloads, raw, args.tables, _layouts(spark, args))
+
+
+def _layouts(spark: SparkSession, args: argparse.Namespace) -> dict[str, ingest.Layout]:
+    return ingest.layouts_from(spark.read.parquet(args.columns)) if args.columns else ingest.LAYOUTS
+
+
+def _load_file(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """store the records of one large download, each with its number in the file"""
+    layout = _layouts(spark, args).get(args.source)
+    return ingest.load_file(Warehouse(spark, args.output), args.source, args.file, layout)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """load new downloads, rebuild what depends on them, and publish a release"""
+    raw, warehouse = RawTables(spark, args.data), Warehouse(spark, args.output)
+    city = City(*args.city) if args.city else PARIS
+    done = refresh(raw, warehouse, args.downloads, _layouts(spark, args), city)
+    rows = [(done.release, dataset) for dataset in done.rebuilt or [None]]
+    return spark.createDataFrame(rows, "release int, rebuilt string")
+
+
+def _releases(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """list, compare, restore or withdraw releases of the serving tables"""
+    warehouse = Warehouse(spark, args.output)
+    releases = warehouse.releases
+    if args.restore is not None:
+        releases.restore(args.restore)
+    if args.keep is not None:
+        releases.keep_newest(args.keep)
+    if args.compare:
+        return compare_releases(warehouse, *args.compare)
+    rows = [(number, number == releases.current()) for number in releases.numbers()]
+    return spark.createDataFrame(rows, "release int, is_current boolean")
+
+
+def _retired(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """list the replaced files and folders that nothing reads any more"""
+    raw, warehouse = RawTables(spark, args.data), Warehouse(spark, args.output)
+    logs = [raw.loads.log, *(each.store(warehouse).manifests for each in history.COLLECTORS)]
+    paths = warehouse.sweep(args.grace) + [path for log in logs for path in log.sweep(args.grace)]
+    return spark.createDataFrame(list(zip(paths)), "path string")
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -169,16 +245,28 @@ def _job_options(args: argparse.Namespace) -> dict[str, Any]:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """query the published serving tables"""
-    return ServingTables.open(Warehouse(spark, args.output)).sql(args.statement, **dict(args.set))
+    tables = ServingTables.open(Warehouse(spark, args.output), args.release)
+    return tables.sql(args.statement, **dict(args.set))
 
 
 def _request(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """answer a named request from the published serving tables"""
-    return Requests(Warehouse(spark, args.output)).answer(args.name, **dict(args.set))
+    return Requests(Warehouse(spark, args.output), args.release).answer(args.name, **dict(args.set))
 
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """add landed response files to the feed histories"""
     warehouse = Warehouse(spark, args.output)
-    history.collect(stream_responses(spark, args.responses), warehouse, follow=args.follow)
+    if args.landing:
+        polls = LandingLog(spark, args.landing).stream()
+    else:
+        polls = stream_responses(spark, args.responses)
+    history.collect(polls, warehouse, follow=args.follow)
     return history.stored_counts(warehouse)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """merge the small files of the feed histories' closed days"""
+    warehouse = Warehouse(spark, args.output)
+    history.compact(warehouse)
+    return history.stored_days(warehouse)

@@ -4,27 +4,32 @@ Each source has a folder of its own under ``downloads``, holding its files under
 folder is named after the raw table, or after the layer or file for the two tables that gather
 several sources.
 
-Every load of a table has a numbered folder under ``<raw>/loads/<table>/``. The new rows are written
-there and compared with the stored ones before the two trade places, so a load that is refused or
-stops leaves the table whole. The folder keeps the ``changes`` and the ``previous`` table.
+A load writes the new rows beside the stored ones and compares the two. One manifest then publishes
+the table together with its changes, so a load that is refused or killed leaves the table whole.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
-from itertools import starmap
+from itertools import groupby, starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from citygrain.errors import SourceError
 from citygrain.functions.numbers import total
-from citygrain.operators.columns import union_all
-from citygrain.runtime import checkpoint, run_concurrently
+from citygrain.functions.text import quoted
+from citygrain.operators.columns import fingerprint, union_all
+from citygrain.operators.joins import Lookup, table_bytes
+from citygrain.runtime import checkpoint, checkpoint_and_measure, run_concurrently
+from citygrain.sources.catalog import Version
 from citygrain.sources.delimited import read_delimited, read_numbered_lines
-from citygrain.sources.files import exists, join_path, rename, replace_table, subfolders
+from citygrain.sources.files import discard, exists, join_path, subfolders
 from citygrain.sources.geojson import read_features
 from citygrain.sources.raw import BATCH_TABLES, SCHEMAS, RawTables
 from citygrain.sources.shapefile import read_shapefile
+from citygrain.sources.warehouse import LANDED, Warehouse
 
 MAP_LAYERS = ("green_spaces", "transit_stations", "bike_stations", "restaurants", "cycle_lanes")
 STAT_FILES = ("income", "crime", "noise", "air", "catalog")
@@ -106,48 +111,89 @@ HEADERS = {
 LANDING_IDS = ("feature_id", "line_id")
 
 
-def ingest(downloads: str, raw: RawTables, tables: Iterable[str] = BATCH_TABLES) -> DataFrame:
+@dataclass(frozen=True)
+class Layout:
+    """How a register is published: its columns, the ``headers`` that differ, and its separator."""
+
+    schema: str
+    headers: Mapping[str, str] = field(default_factory=dict)
+    sep: str = ","
+
+
+LAYOUTS = {
+    "property_sales": Layout(SCHEMAS["property_sales"]),
+    **{table: Layout(SCHEMAS[table], headers, ";") for table, headers in HEADERS.items()},
+}
+
+
+def layouts_from(columns: DataFrame) -> dict[str, Layout]:
+    """The registers' layouts, with those that a small table states in place of the built-in ones.
+
+    It has a row per ``table_name`` and ``column_name``, in the order of ``column_id``, with the
+    ``column_type`` and the publisher's ``header``. A renamed header is then a change of data only.
+    """
+    layouts = dict(LAYOUTS)
+    rows = columns.where(F.col("table_name").isin(*LAYOUTS)).collect()
+    rows.sort(key=lambda row: (row.table_name, row.column_id))
+    for table, group in groupby(rows, lambda row: row.table_name):
+        own = list(group)
+        schema = ", ".join(f"{quoted(row.column_name)} {row.column_type}" for row in own)
+        headers = {row.header: row.column_name for row in own}
+        layouts[table] = Layout(schema, headers, LAYOUTS[table].sep)
+    return layouts
+
+
+def downloaded_tables(spark: SparkSession, downloads: str) -> list[str]:
+    """The raw tables of which a folder of downloads holds any source."""
+    gathered = dict.fromkeys(MAP_LAYERS, "map_features") | dict.fromkeys(STAT_FILES, "stat_lines")
+    found = {gathered.get(source, source) for source in subfolders(spark, downloads)}
+    if found.isdisjoint(BATCH_TABLES):
+        raise SourceError(f"There is no folder of any source under {downloads}")
+    return [table for table in BATCH_TABLES if table in found]
+
+
+def ingest(
+    downloads: str,
+    raw: RawTables,
+    tables: Iterable[str] = BATCH_TABLES,
+    layouts: Mapping[str, Layout] = LAYOUTS,
+) -> DataFrame:
     """Create or replace raw tables; return their sizes and the rows kept, added and removed.
 
     A missing source or header stops the load before any table is touched.
     """
     spark = raw.spark
     planned = run_concurrently(
-        spark, {table: partial(read_source, spark, downloads, table) for table in tables}
+        spark, {table: partial(read_source, spark, downloads, table, layouts) for table in tables}
     )
     loads = {table: partial(load_table, raw, table, rows) for table, rows in planned.items()}
     return checkpoint(union_all(run_concurrently(spark, loads).values()))
 
 
 def load_table(raw: RawTables, table: str, rows: DataFrame) -> DataFrame:
-    """Replace one raw table by ``rows``, store what changed, and sum that up in one row.
+    """Replace one raw table by ``rows``, store its :func:`changes`, and sum them up in one row.
 
-    Registers have no reliable key, so whole rows are compared, as multisets with null equal to
-    null. A change's ``copies`` is positive for added rows and negative for removed ones; a
-    correction is one of each.
+    If nothing changed, the table keeps its version, so that nothing built on it becomes stale.
     """
-    spark, live, history = raw.spark, raw.path(table), join_path(raw.folder, "loads", table)
-    earlier = subfolders(spark, history)
-    if earlier:
-        _restore(spark, join_path(history, earlier[-1]), live)
-    load = join_path(history, f"{int(earlier[-1]) + 1 if earlier else 1:06d}")
-
-    replace_table(rows, join_path(load, "staged"))
-    versions = {1: join_path(load, "staged")} | ({-1: live} if exists(spark, live) else {})
-    reader, content = spark.read.schema(SCHEMAS[table]), rows.drop(*LANDING_IDS).columns
-    signed = (reader.parquet(path).withColumn("copies", F.lit(n)) for n, path in versions.items())
-    changes = union_all(signed).groupBy(*content).agg(F.sum("copies").alias("copies"))
-    replace_table(changes.where("copies != 0"), join_path(load, "changes"))
-    try:
-        if exists(spark, live):
-            rename(spark, live, join_path(load, "previous"))
-        rename(spark, join_path(load, "staged"), live)
-    finally:
-        _restore(spark, load, live)
-
-    stored = [reader.parquet(live).selectExpr("1 AS row"), spark.read.parquet(f"{load}/changes")]
+    spark, loads = raw.spark, raw.loads
+    number = count_loads(raw, table) + 1
+    log = _changes_name(table, number)
+    staged: dict[str, Version] = {table: loads.stage(table, rows)}
+    new = loads.snapshot(staged)
+    if exists(spark, raw.path(table)):
+        difference, is_same = _difference(raw.as_stored(table), new.read(table))
+        staged[log] = loads.stage(log, difference)
+        if is_same:
+            discard(spark, new.path(table))
+            del staged[table]
+    else:
+        # A first load adds every row, so it is its own list of changes.
+        staged[log] = staged[table]
+    loads.publish(staged)
+
+    stored = raw.as_stored(table).selectExpr("1 AS row")
     added, removed = (total(F.expr(f"greatest({sign}copies, 0)")) for sign in "+-")
-    return union_all(stored).agg(
+    return union_all([stored, changes(raw, table, number).select("copies")]).agg(
         F.lit(table).alias("table_name"),
         F.count("row").alias("nb_rows"),
         (F.count("row") - added).alias("nb_kept"),
@@ -156,10 +202,57 @@ def load_table(raw: RawTables, table: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _restore(spark: SparkSession, load: str, live: str) -> None:
-    """Put the previous table back if a load stopped between its two renames."""
-    if not exists(spark, live) and exists(spark, previous := join_path(load, "previous")):
-        rename(spark, previous, live)
+def count_loads(raw: RawTables, table: str) -> int:
+    """How often a table has been loaded."""
+    return sum(name.startswith(f"changes/{table}/") for name in raw.loads.snapshot().versions)
+
+
+def changes(raw: RawTables, table: str, load: int) -> DataFrame:
+    """The rows that a load, counted from 1, added and removed.
+
+    Registers have no reliable key, so whole rows are compared, as multisets with null equal to
+    null. ``copies`` is positive for added rows and negative for removed ones; a correction is one
+    of each.
+    """
+    rows = raw.loads.snapshot().read(_changes_name(table, load)).drop(*LANDING_IDS)
+    return rows if "copies" in rows.columns else rows.selectExpr("*", "1L AS copies")
+
+
+def _changes_name(table: str, load: int) -> str:
+    return f"changes/{table}/{load:06d}"
+
+
+def _difference(old: DataFrame, new: DataFrame) -> tuple[DataFrame, bool]:
+    """The changed rows, and whether there are none. Of all others only a hash is shuffled."""
+    both = union_all([new.selectExpr("*", "1 AS _sign"), old.selectExpr("*", "-1 AS _sign")])
+    content = both.drop("_sign", *LANDING_IDS).schema
+    flat = {
+        f"_value_{n}": F.col(name) if isinstance(f.dataType, AtomicType) else F.to_json(name)
+        for n, (f, name) in enumerate(zip(content, map(quoted, content.names)))
+    }
+    both = both.withColumns(flat).withColumn("_row", fingerprint(*flat))
+    net = both.groupBy("_row").agg(F.sum("_sign").alias("copies")).where("copies != 0")
+    net, measured = checkpoint_and_measure(net, size=table_bytes(net), rows=F.count("*"))
+    changed = both.join(Lookup(net, measured["size"]).hinted, "_row")
+    return changed.select(*map(quoted, content.names), "copies").distinct(), not measured["rows"]
+
+
+def load_file(
+    warehouse: Warehouse, name: str, path: str, layout: Layout | None = None
+) -> DataFrame:
+    """Store every record of one download of any size, typed and with its ``record_no`` in the file.
+
+    With a ``layout`` the file is CSV, and otherwise a FeatureCollection. The table
+    ``landed/<name>`` lets any figure be traced back to its place in the publisher's file.
+    """
+    spark = warehouse.spark
+    if layout is None:
+        records = read_features(spark, path, number="record_no")
+    else:
+        records = read_delimited(
+            spark, path, layout.schema, sep=layout.sep, headers=layout.headers, number="record_no"
+        )
+    return warehouse.write(LANDED, name, records)
 
 
 def control_totals(raw: RawTables, tables: Iterable[str] = BATCH_TABLES) -> DataFrame:
@@ -179,14 +272,16 @@ def control_totals(raw: RawTables, tables: Iterable[str] = BATCH_TABLES) -> Data
         )
 
     def one_table(table: str) -> DataFrame:
-        rows = raw.table(table)
+        rows = raw.as_stored(table)
         columns = rows.agg(F.array(*starmap(figures, rows.dtypes)).alias("columns"))
         return columns.select(F.lit(table).alias("table_name"), F.inline("columns"))
 
     return union_all(map(one_table, tables))
 
 
-def read_source(spark: SparkSession, downloads: str, table: str) -> DataFrame:
+def read_source(
+    spark: SparkSession, downloads: str, table: str, layouts: Mapping[str, Layout] = LAYOUTS
+) -> DataFrame:
     """The rows of one raw table, read from the publishers' files."""
 
     def folder(source: str) -> str:
@@ -195,9 +290,10 @@ def read_source(spark: SparkSession, downloads: str, table: str) -> DataFrame:
             raise SourceError(f"Source '{source}' is missing: there is nothing at {path}")
         return path
 
-    if table == "property_sales" or table in HEADERS:
-        layout = {"sep": ";", "headers": HEADERS[table]} if table in HEADERS else {}
-        return read_delimited(spark, folder(table), SCHEMAS[table], finite=True, **layout)
+    if layout := layouts.get(table):
+        return read_delimited(
+            spark, folder(table), layout.schema, sep=layout.sep, headers=layout.headers, finite=True
+        )
     if table == "census_blocks":
         return read_shapefile(spark, folder(table), BLOCK_ATTRIBUTES)
     if table == "districts":

@@ -140,7 +140,7 @@ def clean_cycle_lanes(features: DataFrame, districts: ZoneIndex) -> DataFrame:
     return tagged.select("feature_id", DISTRICT, *CYCLE_LANE_PROPERTIES, "geometry")
 
 
-def describe_features(features: DataFrame) -> DataFrame:
+def describe_features(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw features of any layer with their number of filled properties, type, size and bounds."""
     filled = F.array_compact(F.map_values(F.from_json("props_json", "map<string, string>")))
     kind = F.get_json_object("geom_json", "$.type")
@@ -150,6 +150,7 @@ def describe_features(features: DataFrame) -> DataFrame:
         .select(
             "feature_id",
             "layer",
+            *keep,
             F.coalesce(F.array_size(filled), F.lit(0)).alias("nb_properties"),
             kind.alias("geom_type"),
             F.coalesce(F.array_size(geometry.vertices("geometry")), F.lit(0)).alias("nb_vertices"),

@@ -2,15 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.functions.numbers import total
+from citygrain.functions.text import quoted
 from citygrain.operators.columns import union_all
 from citygrain.operators.filters import funnel
 from citygrain.operators.medians import aggregate_with_medians
 from citygrain.operators.profiling import profile_columns, repeated_keys
 from citygrain.operators.ranking import rank_within
+from citygrain.plans.cleaning.places import describe_features
 from citygrain.plans.cleaning.registers import sale_tests
 from citygrain.plans.silver import Silver
 from citygrain.settings import DISTRICT, PARIS, SALE_RULES, City, SaleRules
@@ -158,3 +160,36 @@ def build_summary(silver: Silver, block_prices: DataFrame) -> DataFrame:
         ]
     )
     return figures.agg(*(F.first(name, ignorenulls=True).alias(name) for name in figures.columns))
+
+
+def record_figures(records: DataFrame, table: str) -> DataFrame:
+    """Per id, the first column of a numbered CSV: where it first occurs, and how much it holds.
+
+    ``nb_values`` counts its records' filled fields and ``content_size`` their characters of text.
+    """
+    fields = {quoted(name): kind for name, kind in records.drop("record_no").dtypes}
+    filled = sum(F.isnotnull(name).cast("int") for name in fields)
+    lengths = (F.zeroifnull(F.length(name)) for name, kind in fields.items() if kind == "string")
+    return _per_record_id(records, table, None, next(iter(fields)), filled, sum(lengths, F.lit(0)))
+
+
+def feature_figures(features: DataFrame, layer: str) -> DataFrame:
+    """:func:`record_figures` of a numbered layer, counting filled properties and vertices."""
+    described = describe_features(features.withColumn("layer", F.lit(layer)), keep=["record_no"])
+    figures = F.col("nb_properties"), F.col("nb_vertices")
+    return _per_record_id(described, "map_features", layer, "feature_id", *figures)
+
+
+def _per_record_id(
+    rows: DataFrame, table: str, layer: str | None, key: str, values: Column, size: Column
+) -> DataFrame:
+    return rows.groupBy(
+        F.lit(table).alias("table_name"),
+        F.col(key).cast("string").alias("record_id"),
+        F.lit(layer).cast("string").alias("layer"),
+    ).agg(
+        F.count("*").alias("nb_records"),
+        F.min("record_no").alias("first_record_no"),
+        F.sum(values).alias("nb_values"),
+        F.sum(size).alias("content_size"),
+    )

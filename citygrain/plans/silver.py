@@ -27,6 +27,19 @@ LAYERS = (
     "cycle_lanes",
 )
 DATASETS = (*TABLES, *LAYERS)
+# The raw tables that each dataset is cleaned from.
+SOURCES = {
+    "sales": ("property_sales",),
+    "bike_stations": ("map_features",),
+    "blocks": ("census_blocks",),
+    **{name: (name,) for name in ("rents", "social_housing", "trees", "districts")},
+    **{name: (name, "districts") for name in ("facilities", "monuments", "health_workers")},
+    **dict.fromkeys(("income", "crime", "noise", "air_quality"), ("stat_lines",)),
+    **dict.fromkeys(
+        ("green_spaces", "transit_stations", "restaurants", "cycle_lanes"),
+        ("map_features", "districts"),
+    ),
+}
 # Streamed sales have a table of their own: replacing `sales` would erase the stream's commit log.
 DELIVERED_SALES = "delivered_sales"
 

@@ -1,11 +1,17 @@
 """Loading downloads over stored tables. The files here, the corrupt one included, are made up."""
 
+import os
+
 import pytest
 
 from citygrain import ingest
+from citygrain.cli import main
 from citygrain.errors import SourceError
+from citygrain.plans.quality import feature_figures, record_figures
+from citygrain.sources.catalog import Catalog
 from citygrain.sources.raw import RawTables
-from tests.support import tuples
+from citygrain.sources.warehouse import LANDED, Warehouse
+from tests.support import Killed, frame, tuples
 
 HEADER = ";".join(ingest.HEADERS["facilities"])
 
@@ -17,12 +23,12 @@ def raw(spark, tmp_path):
 
 @pytest.fixture
 def load(raw, tmp_path_factory):
-    def load_edition(*records, header=HEADER):
+    def load_edition(*records, header=HEADER, layouts=ingest.LAYOUTS):
         folder = tmp_path_factory.mktemp("downloads") / "facilities"
         folder.mkdir()
         lines = [header, *(f"{code};;;;;{x};" for code, x in records)]
         (folder / "export.csv").write_text("\n".join(lines), encoding="utf-8")
-        return ingest.ingest(str(folder.parent), raw, ["facilities"]).first()[1:]
+        return ingest.ingest(str(folder.parent), raw, ["facilities"], layouts).first()[1:]
 
     return load_edition
 
@@ -31,13 +37,15 @@ def stored(raw):
     return tuples(raw.table("facilities").select("type_equipement", "lambert_x"))
 
 
-def test_a_newer_download_replaces_the_table_and_records_what_changed(spark, raw, load):
+def test_a_newer_download_replaces_the_table_and_records_what_changed(raw, load):
     assert load(("a", 12), ("a", 12), ("b", "NA"), ("c", 1)) == (4, 0, 4, 0)
     newer = [("a", "12.0"), ("b", "Infinity"), ("C", 1)]
     assert load(*newer) == (3, 2, 1, 2)
-    changes = spark.read.parquet(f"{raw.folder}/loads/facilities/000002/changes")
+    changes = ingest.changes(raw, "facilities", 2)
     assert tuples(changes.select("type_equipement", "copies")) == [("C", 1), ("a", -1), ("c", -1)]
-    assert load(*newer) == (3, 3, 0, 0)
+    assert ingest.changes(raw, "facilities", 1).groupBy().sum("copies").first()[0] == 4
+    version = raw.version("facilities")
+    assert load(*newer) == (3, 3, 0, 0) and raw.version("facilities") == version
     assert stored(raw) == [("C", 1.0), ("a", 12.0), ("b", None)]
 
 
@@ -50,15 +58,45 @@ def test_a_refused_or_stopped_load_loses_nothing(raw, load, monkeypatch):
         ingest.load_table(raw, "facilities", failing)
     assert stored(raw) == [("a", 1.0)]
 
-    rename = ingest.rename
-
-    def stop_before_the_last_step(spark, source, target):
-        if source.endswith("staged"):
-            raise OSError("made-up stop")
-        rename(spark, source, target)
+    def killed(*_):
+        raise Killed
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
-        patch.setattr(ingest, "rename", stop_before_the_last_step)
-        load(("b", 2))
-    assert stored(raw) == [("a", 1.0)]
+    for owner, step in ((ingest, "_difference"), (Catalog, "publish"), (os, "link")):
+        with monkeypatch.context() as patch, pytest.raises(Killed):
+            patch.setattr(owner, step, killed)
+            load(("b", 2))
+        assert (stored(raw), ingest.count_loads(raw, "facilities")) == ([("a", 1.0)], 1)
     assert load(("b", 2)) == (1, 0, 1, 1)
+
+
+def test_a_table_of_columns_overrides_the_built_in_headers(spark, raw, load):
+    columns = [
+        (n, "facilities", name, "double" if "lambert" in name else "string", f"{header} (2026)")
+        for n, (header, name) in enumerate(ingest.HEADERS["facilities"].items())
+    ]
+    schema = "column_id int, table_name string, column_name string, column_type string, header string"
+    layouts = ingest.layouts_from(frame(spark, reversed(columns), schema))
+    renamed = ";".join(column[-1] for column in columns)
+    assert load(("a", 5), header=renamed, layouts=layouts) == (1, 0, 1, 0)
+    assert stored(raw) == [("a", 5.0)] and layouts["trees"] == ingest.LAYOUTS["trees"]
+    assert raw.as_stored("facilities").columns == [column[2] for column in columns]
+
+
+def test_single_files_are_stored_with_each_records_place(spark, tmp_path):
+    point = '{"id":7,"properties":{"a":1,"b":null},"geometry":{"type":"Point","coordinates":[2,48]}}'
+    contents = {
+        "facilities": f'{HEADER}\nb;"two\nlines";;;;1.5;\n\na;;;;;;\nb;é;;;;;\n',
+        "restaurants": f'{{"features":[{{"id":9}},{point}]}}',
+    }
+    for source, content in contents.items():
+        (tmp_path / source).write_text(content, encoding="utf-8")
+        main(["load-file", source, str(tmp_path / source), "--output", f"{tmp_path}/out"], spark)
+    records, features = (Warehouse(spark, f"{tmp_path}/out").read(LANDED, n) for n in contents)
+    assert tuples(record_figures(records, "t")) == [
+        ("t", "a", None, 1, 2, 1, 1),
+        ("t", "b", None, 2, 1, 5, 12),
+    ]
+    assert tuples(feature_figures(features, "l")) == [
+        ("map_features", "7", "l", 1, 2, 1, 1),
+        ("map_features", "9", "l", 1, 1, 0, 0),
+    ]
