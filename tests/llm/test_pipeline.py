@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+from citygrain.sources.warehouse import Warehouse
 from tests.llm.corpus import edited, prose, with_clashing_columns
 from tests.support import frame
 
@@ -43,9 +44,8 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     )
 
     mixed = corpus_pipeline.run(spark, folder, f"{folder}/out").collect()
-    stored = [
-        spark.read.parquet(f"{folder}/out/corpus/{name}") for name, _ in corpus_pipeline.STAGES
-    ]
+    warehouse = Warehouse(spark, f"{folder}/out")
+    stored = [warehouse.read("corpus", name) for name, _ in corpus_pipeline.STAGES]
     assert all(
         table.dtypes == frame(spark, [], SCHEMAS["documents"]).dtypes for table in stored[:-1]
     )
