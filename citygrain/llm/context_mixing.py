@@ -19,30 +19,35 @@ Throughout, log-odds are signed towards the bit that really came, so every targe
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.llm.frames import text_of
-from citygrain.llm.words import GOLDEN_RATIO, chunks
+from citygrain.llm.words import GOLDEN_RATIO, run_starts
 
 # Ends every text, and cannot occur in UTF-8.
 _END = b"\xff"
 _HISTORY_BYTES = 8
 # A longer text is scored in pieces, each from a fresh start, which bounds a task's memory.
 _PIECE_BYTES = 2**19
+# Bytes whose cells are worked out at once, so that the arrays stay in the processor's cache.
+_TILE_BYTES = 2**13
 # A context owns a bucket with one cell for each value of the next half byte.
 _BUCKET = 16
 _CELLS_PER_SHARD = 2**18
 # Log-odds are stored in a byte, as multiples of this.
 _ODDS_UNIT = 1 / 12
 _PRIOR_COUNT = 0.3
-# The gate of a byte, by the bytes of its word before it; later places share the last gate.
-_GATES = np.array([0, 1, 1, 2, 2, 2, 3, 3, 3], np.uint8)
-_N_GATES = 4
+# Each gate serves the bytes that have at least this many of their word before them.
+_GATE_STARTS = (0, 1, 3, 6)
+_N_GATES = len(_GATE_STARTS)
+_LANES_AT_ONCE = 48
 # The log-odds at which the refining map may bend, on either side of zero.
 _KNOT = 2.0
 
@@ -60,23 +65,32 @@ class Predictor:
     within_word: bool = False
 
     def __post_init__(self) -> None:
-        if not (0 <= self.order <= _HISTORY_BYTES and 8 <= self.bits <= 24):
-            raise ValueError("A predictor takes 0 to 8 bytes of context and 8 to 24 bits of hash")
+        if not (0 <= self.order < _HISTORY_BYTES + self.within_word and 8 <= self.bits <= 24):
+            raise ValueError("A context has up to 7 bytes, or 8 of a word, and 8 to 24 bits of hash")
 
     def cells(self, seen: "_Bytes") -> tuple[np.ndarray, np.ndarray]:
         """The cells of the first and of the second half of each byte."""
         length = np.minimum(seen.in_word, self.order) if self.within_word else np.uint8(self.order)
-        shift = np.uint64(60 - self.bits)
-        context = seen.history >> (64 - 8 * length)
+        context = seen.history >> (64 - 8 * length).astype(np.uint64)
         context += np.uint64(1)
-        context *= GOLDEN_RATIO
-        context >>= shift
-        first = context.view(np.int64) & -_BUCKET
-        # The first half moves the second to a bucket of its own.
-        first_halves = np.arange(256, dtype=np.uint64) // _BUCKET
-        moves = ((first_halves + 1) * GOLDEN_RATIO * GOLDEN_RATIO >> shift).view(np.int64)
-        second = (moves & -_BUCKET | np.arange(256) % _BUCKET).take(seen.values)
-        return first | seen.values >> 4, first ^ second
+        first = self._bucket(context)
+        second = self._second_halves.take(seen.values, mode="clip")
+        second ^= first
+        first |= seen.first_halves
+        return first, second
+
+    @cached_property
+    def _second_halves(self) -> np.ndarray:
+        """Per byte: its second half, in a bucket that its first half moves it to."""
+        first, second = np.divmod(np.arange(256), _BUCKET)
+        return self._bucket((first + 1).astype(np.uint64) * GOLDEN_RATIO) | second
+
+    def _bucket(self, keys: np.ndarray) -> np.ndarray:
+        """The first cell of each key's bucket. The keys are overwritten."""
+        keys *= GOLDEN_RATIO
+        keys >>= np.uint64(64 - self.bits)
+        keys <<= np.uint64(4)
+        return keys.view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -121,11 +135,8 @@ def train(docs: DataFrame, settings: ContextMixing = ContextMixing()) -> Model:
         tables = [np.zeros(_BUCKET << each.bits, np.uint32) for each in settings.predictors]
         counted = 0
         for _, pieces in (group for batch in batches for group in _pieces(batch[0], settings)):
-            seen = _Bytes.of(pieces)
-            for predictor, table in zip(settings.predictors, tables):
-                for cells in predictor.cells(seen):
-                    np.add.at(table, cells, np.uint32(1))
-            if (counted := counted + len(seen.values)) > 2**30:
+            _count(pieces, tables, settings)
+            if (counted := counted + sum(map(len, pieces))) > 2**30:
                 yield from _drain(tables)
                 counted = 0
         if counted:
@@ -183,46 +194,80 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def _pieces(texts: pa.Array, settings: ContextMixing) -> Iterator[tuple[list[int], list[bytes]]]:
-    """The ended texts in pieces, about a megabyte at a time, with the row that each is from."""
+    """The ended texts in pieces, about a megabyte at a time, with the row that each is from.
+
+    Texts of similar length come together, since they advance in step.
+    """
     owners, pieces, size = [], [], 0
-    for chunk in chunks(texts):
-        for row, text in enumerate(texts[chunk].cast(pa.binary()).to_pylist(), chunk.start):
-            ended = (text.lower() if settings.fold_case else text) + _END
-            for start in range(0, len(ended), _PIECE_BYTES):
-                owners.append(row)
-                pieces.append(ended[start : start + _PIECE_BYTES])
-                size += len(pieces[-1]) + _N_GATES * settings.step_bytes
-                if size >= 2 * _PIECE_BYTES:
-                    yield owners, pieces
-                    owners, pieces, size = [], [], 0
+    for row in np.argsort(pc.binary_length(texts)).tolist():
+        text = texts[row].as_buffer().to_pybytes()
+        ended = (text.lower() if settings.fold_case else text) + _END
+        for start in range(0, len(ended), _PIECE_BYTES):
+            owners.append(row)
+            pieces.append(ended[start : start + _PIECE_BYTES])
+            size += len(pieces[-1]) + _N_GATES * settings.step_bytes
+            if size >= 2 * _PIECE_BYTES:
+                yield owners, pieces
+                owners, pieces, size = [], [], 0
     if pieces:
         yield owners, pieces
 
 
-@dataclass(frozen=True)
 class _Bytes:
     """Bytes, each with the ``history`` of the eight before it and its place ``in_word``."""
 
-    values: np.ndarray
-    history: np.ndarray
-    in_word: np.ndarray
+    def __init__(self, values: np.ndarray, history: np.ndarray, in_word: np.ndarray | None):
+        self.values, self.history, self.in_word = values.astype(np.int64), history, in_word
+        self.first_halves = self.values >> 4
 
-    @classmethod
-    def of(cls, pieces: list[bytes]) -> "_Bytes":
+
+class _Joined:
+    """Pieces laid end to end, each after a gap of spaces that is its history but not ``real``."""
+
+    def __init__(self, pieces: list[bytes]):
         gap = b" " * _HISTORY_BYTES
         text = np.frombuffer(gap + gap.join(pieces), np.uint8)
-        values = text[_HISTORY_BYTES:]
-        history = np.ndarray(len(values), "<u8", text, strides=(1,))
-        in_word, unbroken = np.zeros(len(values), np.uint8), np.ones(len(values), bool)
+        self.values = text[_HISTORY_BYTES:]
+        self.history = np.ndarray(len(self.values), "<u8", text, strides=(1,)).copy()
+        self.bounds = np.cumsum([0, *(len(piece) + _HISTORY_BYTES for piece in pieces)])
+        self.real = np.ones(len(self.values), bool)
+        self.real[self.bounds[1:-1, None] - np.arange(1, _HISTORY_BYTES + 1)] = False
+
+        in_a_word = (text > ord(" ")).view(np.uint8)
+        self.in_word, unbroken = np.zeros_like(self.values), np.ones_like(self.values)
         for back in range(1, _HISTORY_BYTES + 1):
-            unbroken &= text[_HISTORY_BYTES - back : -back] > ord(" ")
-            in_word += unbroken
-        lengths = [length for piece in pieces for length in (len(piece), _HISTORY_BYTES)]
-        real = np.repeat([True, False] * len(pieces), lengths)[: len(values)]
-        return cls(values, history, in_word)[real]
+            unbroken &= in_a_word[_HISTORY_BYTES - back : -back]
+            self.in_word += unbroken
+
+    def at(self, places: np.ndarray) -> _Bytes:
+        columns = self.values, self.history, self.in_word
+        return _Bytes(*(column.take(places, mode="clip") for column in columns))
 
-    def __getitem__(self, places: np.ndarray) -> "_Bytes":
-        return _Bytes(self.values[places], self.history[places], self.in_word[places])
+
+def _count(pieces: list[bytes], tables: list[np.ndarray], settings: ContextMixing) -> None:
+    """Add the pieces to the tables.
+
+    Contexts of a fixed length recur so often that each distinct one is hashed only once.
+    """
+
+    def add(seen: _Bytes, times: np.ndarray, within_word: bool) -> None:
+        for predictor, table in zip(settings.predictors, tables):
+            if predictor.within_word == within_word:
+                for cells in predictor.cells(seen):
+                    np.add.at(table, cells, times)
+
+    text = _Joined(pieces)
+    longest = max((each.order for each in settings.predictors if not each.within_word), default=0)
+    recent, grams = np.uint64(2**64 - 2 ** (64 - 8 * longest)), []
+    for start in range(0, len(text.real), _TILE_BYTES):
+        seen = text.at(start + np.flatnonzero(text.real[start : start + _TILE_BYTES]))
+        add(seen, np.uint32(1), within_word=True)
+        grams.append(seen.history & recent | seen.values.view(np.uint64))
+    grams = np.concatenate(grams)
+    grams.sort()
+    starts = run_starts(grams)
+    times, distinct = np.diff(starts, append=len(grams)).astype(np.uint32), grams[starts]
+    add(_Bytes(distinct & np.uint64(255), distinct, None), times, within_word=False)
 
 
 def _drain(tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -266,73 +311,80 @@ def _code_lengths(
     The bytes of one piece and gate form a *lane*, which has weights of its own. All lanes advance
     together, a block of ``step_bytes`` at a time, so that each step is a few array operations.
     """
-    seen, width = _Bytes.of(pieces), settings.step_bytes
-    lanes = _Lanes(_GATES.take(seen.in_word), np.cumsum([0, *map(len, pieces)]), width)
-    seen = seen[lanes.places]
-    fetched = np.empty((len(lanes.places), 2, len(tables), width), np.uint32)
-    for number, (predictor, table) in enumerate(zip(settings.predictors, tables)):
-        for half, cells in enumerate(predictor.cells(seen)):
-            np.multiply(table.take(cells), lanes.real, out=fetched[:, half, number])
-    answers = fetched.view(np.int8)
+    text = _Joined(pieces)
+    lanes = _Lanes(text, settings.step_bytes)
 
     def fresh(*weights: float) -> np.ndarray:
         return np.tile(np.float32(weights), (len(lanes.pieces), 2, 1, 1))
 
-    mixer = fresh(*(each.weight * _ODDS_UNIT for each in settings.predictors))
-    refiner, nats = fresh(1, 0), np.zeros(len(lanes.pieces))
-    for blocks, active in lanes.steps():
-        inputs = answers[blocks].astype(np.float32)
-        mixed, _ = _predict_and_learn(mixer[active], inputs, settings.mixer_rate * _ODDS_UNIT**2)
-        bent = np.concatenate([mixed, mixed.clip(-_KNOT, _KNOT)], axis=2)
-        _, surprise = _predict_and_learn(refiner[active], bent, settings.map_rate)
-        nats[active] += np.log(surprise, out=surprise).reshape(len(inputs), -1).sum(axis=1)
+    # The mixer yields half the log-odds, whose tanh is 2p - 1. The map yields minus the log-odds,
+    # whose exp is 1/p - 1. Starting weights and rates are scaled to match.
+    mixer = fresh(*(each.weight * _ODDS_UNIT / 2 for each in settings.predictors))
+    mixer_rate = np.float32(settings.mixer_rate * _ODDS_UNIT**2 / 4)
+    refiner, map_rate = fresh(-2, 0), np.float32(-4 * settings.map_rate)
+    nats = np.zeros(len(lanes.pieces))
+    for places, real, steps in lanes.tiles():
+        answers = _answers(text.at(places), real, tables, settings)
+        for blocks, active in steps:
+            inputs = answers[blocks].astype(np.float32)
+            bent = np.empty((2, len(inputs), 2, 1, inputs.shape[-1]), np.float32)
+            mixed = np.matmul(mixer[active], inputs, out=bent[0])
+            np.clip(mixed, -_KNOT / 2, _KNOT / 2, out=bent[1])
+            error = np.tanh(mixed)
+            np.subtract(1, error, out=error)
+            mixer[active] += mixer_rate * (error @ inputs.swapaxes(2, 3))
+
+            bent = bent[:, :, :, 0].transpose(1, 2, 0, 3)
+            surprise = refiner[active] @ bent
+            np.exp(np.minimum(surprise, 60, out=surprise), out=error)
+            np.add(error, 1, out=surprise)
+            error /= surprise
+            refiner[active] += map_rate * (error @ bent.swapaxes(2, 3))
+            nats[active] += np.einsum("lhib->l", np.log(surprise, out=surprise))
     # A blank in the last block of a lane is eight bits at even odds, and teaches nothing.
-    nats -= lanes.blanks * (8 * float(np.log(np.float32(2))))
-    return np.bincount(lanes.pieces, nats, len(pieces))
+    return np.bincount(lanes.pieces, nats - lanes.blanks * math.log(256), len(pieces))
 
 
-def _predict_and_learn(
-    weights: np.ndarray, inputs: np.ndarray, rate: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weighted log-odds and 1 / probability of some bits; ``weights`` then learn from them."""
-    odds = weights @ inputs
-    surprise = np.negative(odds)
-    np.exp(np.minimum(surprise, 60, out=surprise), out=surprise)
-    error = surprise.copy()
-    surprise += 1
-    error /= surprise
-    weights += np.float32(rate) * (error @ inputs.swapaxes(2, 3))
-    return odds, surprise
+def _answers(
+    seen: _Bytes, real: np.ndarray, tables: list[np.ndarray], settings: ContextMixing
+) -> np.ndarray:
+    """The signed odds by block, half of the byte, predictor and bit; 0 where a block is blank."""
+    fetched = np.empty((len(tables), 2, *real.shape), np.uint32)
+    for predictor, table, halves in zip(settings.predictors, tables, fetched):
+        for cells, half in zip(predictor.cells(seen), halves):
+            table.take(cells, out=half, mode="clip")
+    fetched *= real.astype(np.uint32)
+    return fetched.view(np.int8).transpose(2, 1, 0, 3)
 
 
 class _Lanes:
     """Bytes dealt into lanes by piece and gate, and cut into blocks in the order of scoring.
 
-    Lanes are ordered longest first, so those still active at a step are always the first few. Per
-    lane there are its ``pieces`` and ``blanks``; per block its bytes' ``places``, if ``real``.
+    Lanes are ordered longest first, so those still active at a step are always the first few. Each
+    is from one of the ``pieces``, and ends with some ``blanks`` that fill its last block.
     """
 
-    # Lanes that are scored at once: enough to hide Python, and few enough to stay in the cache.
-    _AT_ONCE = 48
-
-    def __init__(self, gates: np.ndarray, bounds: np.ndarray, width: int):
-        by_gate = [np.flatnonzero(gates == gate) for gate in range(_N_GATES)]
-        sizes = np.concatenate([np.diff(np.searchsorted(own, bounds)) for own in by_gate])
+    def __init__(self, text: _Joined, width: int):
+        gates = sum((text.in_word >= first).view(np.uint8) for first in _GATE_STARTS) * text.real
+        by_gate = [np.flatnonzero(gates == gate + 1) for gate in range(_N_GATES)]
+        sizes = np.concatenate([np.diff(np.searchsorted(own, text.bounds)) for own in by_gate])
         order = np.argsort(-sizes, kind="stable")
-        starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
-        self.pieces, self.blanks = order % (len(bounds) - 1), -sizes % width
-
-        offsets = np.arange(0, sizes[0], width)
-        active = np.searchsorted(-sizes, -offsets)
-        self._step_bounds = np.cumsum([0, *active])
-        lane = np.arange(active.sum()) - np.repeat(self._step_bounds[:-1], active)
-        in_lane = np.repeat(offsets, active)[:, None] + np.arange(width)
-        self.real = in_lane < sizes[lane, None]
-        self.places = np.concatenate(by_gate).take(starts[lane, None] + in_lane, mode="clip")
-
-    def steps(self) -> Iterator[tuple[slice, slice]]:
-        """Some blocks and their lanes, such that every lane's blocks come in order."""
-        for first, end in pairwise(self._step_bounds.tolist()):
-            for start in range(first, end, self._AT_ONCE):
-                stop = min(start + self._AT_ONCE, end)
-                yield slice(start, stop), slice(start - first, stop - first)
+        self._places, self._width = np.concatenate(by_gate), width
+        self._starts, self._sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+        self.pieces, self.blanks = order % (len(text.bounds) - 1), -self._sizes % width
+
+    def tiles(self) -> Iterator[tuple[np.ndarray, np.ndarray, list[tuple[slice, slice]]]]:
+        """The places of some blocks, which of them are real, and each step's blocks and lanes."""
+        offsets = np.arange(0, self._sizes[0], self._width)
+        active = np.searchsorted(-self._sizes, -offsets)
+        lanes = np.arange(active.sum()) - np.repeat(np.cumsum(active) - active, active)
+        offsets, per_tile = np.repeat(offsets, active), max(_TILE_BYTES // self._width, 1)
+        for start in range(0, len(lanes), per_tile):
+            lane = lanes[start : start + per_tile]
+            in_lane = offsets[start : start + per_tile, None] + np.arange(self._width)
+            cuts = sorted({0, *np.flatnonzero(lane % _LANES_AT_ONCE == 0).tolist(), len(lane)})
+            yield (
+                self._places.take(self._starts[lane, None] + in_lane, mode="clip"),
+                in_lane < self._sizes[lane, None],
+                [(slice(a, b), slice(lane[a], lane[a] + b - a)) for a, b in pairwise(cuts)],
+            )

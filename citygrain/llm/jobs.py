@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from citygrain.llm import context_mixing, mixing, quality_rules, secret_scan
 from citygrain.llm.decontamination import find_contamination
-from citygrain.llm.frames import digest_id_lists, settle_and_measure, text_of, words_of
+from citygrain.llm.frames import (
+    KEY,
+    digest_id_lists,
+    document_key,
+    settle_and_measure,
+    text_of,
+    words_of,
+)
 from citygrain.llm.jaccard_join import JaccardJoin, similarity_classes
 from citygrain.llm.main_text import extract_main_text, learn_weights
 from citygrain.llm.periodic_runs import find_runs, most_repetitive
@@ -187,7 +194,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     kept_back = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     docs = table(spark, data_dir, "documents").select("doc_id", kept_back.alias("held_out"), "text")
     model = context_mixing.train(docs.where("NOT held_out"))
-    return score_unigrams(context_mixing.score_texts(docs, model), ~F.col("held_out")).select(
-        *("doc_id", "held_out", "n_tokens", "n_known", "train_tokens"),
-        *("base_score", "score", "bits_per_byte"),
-    )
+    scored = context_mixing.score_texts(docs.select(*document_key(), "text"), model)
+    per_text = scored.groupBy(*KEY).agg(*(F.max(n).alias(n) for n in ("score", "bits_per_byte")))
+    baseline = score_unigrams(docs.select("*", *document_key()), ~F.col("held_out"))
+    return baseline.join(per_text.hint("merge"), KEY).drop(*KEY)

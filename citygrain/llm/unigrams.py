@@ -5,17 +5,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from citygrain.functions.text import quoted
-from citygrain.llm.frames import settle_and_measure, text_of
-from citygrain.llm.words import Words
+from citygrain.llm.frames import text_of
+from citygrain.llm.words import Words, chunks, run_starts, string_hashes
+from citygrain.runtime import checkpoint_and_measure
 
-# Text that one task splits into words at once.
-_SEGMENT_BYTES = 12 * 2**20
+# Text that shares one list of distinct words.
+_SEGMENT_BYTES = 8 * 2**20
+_WORDS_PER_SHARD = 400_000
 _ADDED = ("n_tokens", "n_known", "train_tokens", "base_score")
+# A row holds either one text, as the codes of its words, or the words of a whole segment.
+_ENCODED = "segment bigint, codes binary, words array<string>, own binary"
 
 
 def score_unigrams(
@@ -26,78 +32,132 @@ def score_unigrams(
     Tokens are a text's words, with A-Z in lower case, and its end. ``n_tokens`` counts them,
     ``n_known`` those that occur in training, and ``train_tokens`` all the training tokens.
 
-    The vocabulary has no bound and is never broadcast. Texts are dealt into segments of about equal
-    size, and each segment asks once for the count of each of its distinct words. Even the commonest
-    word thus has one row per segment.
+    The vocabulary has no bound and is never broadcast, and no text is shuffled. Each segment of
+    texts numbers its distinct words and sends them, with its own counts, to the shards that add
+    them up and answer. Even the commonest word is thus asked for only once per segment.
 
     A null text is empty and has only its end; a long one counts whole. A row for which ``training``
     is null is not trained on. Repeated rows each count and each have a result, and an empty table
     gives none. Other columns pass through, unless they bear one of the four names.
     """
     others = [quoted(name) for name in docs.columns if name.lower() not in ("text", *_ADDED)]
-    rows = docs.select(
-        text_of().alias("text"),
-        training.eqNullSafe(True).alias("trains"),
-        F.struct(*others, F.lit(0).alias("text")).alias("row"),
+    # Within the row, the one name that is sure to be free says whether its text is trained on.
+    row = F.struct(*others, training.eqNullSafe(True).alias("text"))
+    rows = docs.select(text_of().alias("text"), row.alias("row"))
+    schema = StructType([rows.schema["row"], *StructType.fromDDL(_ENCODED)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch[part] for batch in batches for part in chunks(batch["text"], segment_bytes))
+        for segment, texts in enumerate(slices, TaskContext.get().partitionId() << 24):
+            yield from _encode(segment, texts, arrow_schema)
+
+    encoded, seen = checkpoint_and_measure(
+        rows.mapInArrow(encode, schema),
+        ends=F.count_if("row.text"),
+        asked=F.sum(F.array_size("words")),
     )
-    size, ends = rows.agg(F.sum(F.octet_length("text") + 64), F.count_if("trains")).first()
-    # The id keeps a large group of copies from filling one segment.
-    spread = F.xxhash64("text", *(["row.doc_id"] if "doc_id" in docs.columns else []))
-    rows = rows.withColumn("segment", F.pmod(spread, (size or 0) // segment_bytes + 1))
-
-    same_word = Window.partitionBy("word")
-    counts, measured = settle_and_measure(
-        rows.select("segment", "text", "trains")
-        .groupBy("segment")
-        .applyInArrow(_vocabulary, "segment bigint, word string, own bigint")
-        .select(
-            *("segment", "word", F.sum("own").over(same_word).alias("count")),
-            (F.min("segment").over(same_word) == F.col("segment")).alias("is_first"),
-        )
-        .where("count > 0"),
-        words=F.expr("coalesce(sum(IF(is_first, count, 0)), 0)"),
-        distinct=F.count_if("is_first"),
+    ends, n_shards = seen["ends"], (seen["asked"] or 0) // _WORDS_PER_SHARD + 2
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for segment, words, own in zip(*batch.columns):
+                yield _packets(segment, words.values, _numbers(own, np.int32), n_shards)
+
+    answers, counted = checkpoint_and_measure(
+        encoded.where("words IS NOT NULL")
+        .select("segment", "words", "own")
+        .mapInArrow(ask, f"shard bigint, {_ENCODED}")
+        .groupBy("shard")
+        .applyInArrow(_answer, "segment bigint, codes binary, counts binary, n bigint, v bigint"),
+        words=F.sum("n"),
+        distinct=F.sum("v"),
     )
-    n_tokens, n_distinct = measured["words"] + ends, measured["distinct"] + (ends > 0)
-
-    def look_up(texts: pa.Table, known: pa.Table) -> pa.Table:
-        words = _words(texts)
-        places = pc.index_in(words.vocabulary, value_set=known["word"].combine_chunks())
-        found = known["count"].take(places).fill_null(0).to_numpy()
-
-        def per_text(of_word: np.ndarray) -> np.ndarray:
-            return np.bincount(words.owner, of_word[words.codes], len(texts))
-
-        return pa.table(
-            {
-                "row": texts["row"],
-                "n_tokens": words.counts.astype(np.int64) + 1,
-                "n_known": per_text(found > 0).astype(np.int64) + (ends > 0),
-                "log_counts": per_text(np.log10(found + 1)) + np.log10(ends + 1),
-            }
-        )
-
-    figures = StructType.fromDDL("n_tokens bigint, n_known bigint, log_counts double")
+    n_tokens, n_distinct = (counted["words"] or 0) + ends, (counted["distinct"] or 0) + (ends > 0)
+    figures = StructType.fromDDL("n_words bigint, n_known bigint, log_counts double")
     return (
-        rows.groupBy("segment")
-        .cogroup(counts.drop("is_first").groupBy("segment"))
-        .applyInArrow(look_up, StructType([rows.schema["row"], *figures]))
+        encoded.where("codes IS NOT NULL")
+        .select("segment", "row", "codes")
+        .groupBy("segment")
+        .cogroup(answers.groupBy("segment"))
+        .applyInArrow(_look_up, StructType([schema["row"], *figures]))
         .selectExpr(
-            *("row.*", "n_tokens", "n_known", f"{n_tokens}L AS train_tokens"),
-            f"log_counts - n_tokens * log10({n_tokens + n_distinct + 1}L) AS base_score",
+            *("row.*", "n_words + 1 AS n_tokens", f"n_known + {int(ends > 0)} AS n_known"),
+            f"{n_tokens}L AS train_tokens",
+            f"""log_counts + log10({ends + 1}L)
+                - (n_words + 1) * log10({n_tokens + n_distinct + 1}L) AS base_score""",
         )
         .drop("text")
     )
 
 
-def _words(texts: pa.Table) -> Words:
-    return Words(pc.ascii_lower(texts["text"].combine_chunks()))
+def _encode(segment: int, texts: pa.RecordBatch, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    words = Words(pc.ascii_lower(texts["text"]))
+    trained = np.repeat(texts["row"].field("text").to_numpy(zero_copy_only=False), words.counts)
+    own = np.bincount(words.codes[trained], minlength=len(words.vocabulary)).astype(np.int32)
+    whole = np.array([0, len(own)])
+    for columns in (
+        {"row": texts["row"], "codes": _packed(words.codes, words.bounds)},
+        {"words": pa.ListArray.from_arrays(whole, words.vocabulary), "own": _packed(own, whole)},
+    ):
+        size = len(next(iter(columns.values())))
+        columns["segment"] = pa.repeat(segment, size)
+        yield pa.record_batch([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema)
+
+
+def _packets(segment: pa.Scalar, words: pa.Array, own: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """A segment's words with their codes and counts, in one row for each shard."""
+    shards = (string_hashes(words) % np.uint64(n_shards)).astype(np.int64)
+    codes = np.argsort(shards).astype(np.int32)
+    starts = run_starts(shards[codes])
+    bounds = np.append(starts, len(codes))
+    return pa.record_batch(
+        {
+            "shard": shards[codes[starts]],
+            "segment": pa.repeat(segment, len(starts)),
+            "codes": _packed(codes, bounds),
+            "words": pa.ListArray.from_arrays(bounds, words.take(codes)),
+            "own": _packed(own[codes], bounds),
+        }
+    )
+
+
+def _answer(packets: pa.Table) -> pa.Table:
+    """The corpus ``counts`` for each packet; the first also has the shard's tokens and words."""
+    words = packets["words"].combine_chunks()
+    numbers = words.flatten().dictionary_encode().indices.to_numpy()
+    totals = np.bincount(numbers, _joined(packets["own"], np.int32)).astype(np.int64)
+    is_first = np.arange(len(packets)) == 0
+    return pa.table(
+        {
+            "segment": packets["segment"],
+            "codes": packets["codes"],
+            "counts": _packed(totals[numbers], np.cumsum([0, *words.value_lengths().to_numpy()])),
+            "n": is_first * totals.sum(),
+            "v": is_first * np.count_nonzero(totals),
+        }
+    )
+
+
+def _look_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    codes = _joined(answers["codes"], np.int32)
+    logs = np.zeros(len(codes))
+    logs[codes] = np.log10(_joined(answers["counts"], np.int64) + 1)
+    found = (logs.take(_numbers(packed, np.int32)) for packed in texts["codes"])
+    figures = zip(*((len(own), np.count_nonzero(own), own.sum()) for own in found))
+    return pa.table([texts["row"], *figures], ["row", "n_words", "n_known", "log_counts"])
+
+
+def _packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of numbers as binary values, which Spark moves without looking at each number."""
+    offsets = (bounds * numbers.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _numbers(packed: pa.Scalar, dtype: type) -> np.ndarray:
+    return np.frombuffer(packed.as_py(), dtype)
 
 
-def _vocabulary(texts: pa.Table) -> pa.Table:
-    """A segment's distinct words, each with its ``own`` count in the training texts there."""
-    words = _words(texts)
-    trained = np.repeat(texts["trains"].to_numpy(), words.counts)
-    own = np.bincount(words.codes[trained], minlength=len(words.vocabulary))
-    segment = pa.repeat(texts["segment"][0], len(own))
-    return pa.table({"segment": segment, "word": words.vocabulary, "own": own})
+def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)

@@ -15,10 +15,10 @@ GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts into consecutive slices of about a megabyte."""
+def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[slice]:
+    """Cut an array of texts into consecutive slices of about ``size`` bytes."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // _CHUNK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     return (slice(*pair) for pair in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
@@ -35,6 +35,11 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, the same in every process."""
+    return hash_array(strings.to_numpy(zero_copy_only=False), categorize=False)
+
+
 def list_array(parts: list[np.ndarray]) -> pa.Array:
     """Arrays of 64-bit hashes as one column of ``array<bigint>``."""
     bounds = np.cumsum([0, *map(len, parts)], dtype=np.int32)
@@ -64,7 +69,7 @@ class Words:
 
     def word_hashes(self) -> np.ndarray:
         """A 64-bit hash for each entry of the vocabulary."""
-        return hash_array(self.vocabulary.to_numpy(zero_copy_only=False), categorize=False)
+        return string_hashes(self.vocabulary)
 
     def gram_hashes(self, width: int) -> np.ndarray:
         """For each position, a 64-bit hash of the ``width`` words there, or of all that remain."""
