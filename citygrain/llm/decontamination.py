@@ -1,18 +1,23 @@
 """Find benchmark items inside documents by SimHash, with built-in expressions only.
 
-1. Shingles are weighted by their inverse frequency among the items. As in any TF-IDF model, those
-   outside that vocabulary cast no vote, so most of the corpus never leaves the task that reads it.
-2. Every window as long as some item gets a 64-bit SimHash (Charikar, 2002).
+1. Windows come in sizes that double, 1, 3, 7, 15 and 31 shingles. An item is covered with windows
+   of the largest size that fits it and of the next smaller, and a text has a window of each of
+   those sizes at every position.
+2. Every window gets a 64-bit SimHash (Charikar, 2002), in which all its shingles vote.
 3. Fingerprints within ``radius`` bits of each other differ by at most ``radius // 4`` bits in one
    of their four blocks. Items are indexed under all such blocks, so an equi-join finds every one
    of them (Norouzi, Punjani and Fleet, *Multi-Index Hashing*, 2012).
-4. The exact weighted Jaccard similarity of window and item decides.
+4. A hit says where in the text the whole item would lie. The exact Jaccard similarity of the two
+   decides, with shingles weighted by their inverse frequency among the items.
+
+The index is broadcast in parts of bounded size, so only hits ever leave the task that reads a text.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.llm.frames import (
@@ -25,209 +30,208 @@ from citygrain.llm.frames import (
     sliding,
     text_of,
 )
-from citygrain.operators.columns import compute_once
+from citygrain.operators.columns import union_all
 from citygrain.operators.joins import Lookup
 
 _BITS, _BLOCKS = 64, 4
 _BLOCK_BITS = _BITS // _BLOCKS
-# Rows of the Bloom filter over the vocabulary, which bounds its broadcast for any benchmark.
-_FILTER_SLOTS = 2**20
+# Odd, so that no vote ties, and such that the majority is the top bit of the count.
+_SIZES = (1, 3, 7, 15, 31)
 _ROW_BYTES = 64
-# Weights are whole numbers, which add up to the same in any order, so equal texts hash alike.
+# Weights are whole numbers, which add up to the same in any order.
 _WEIGHT_UNIT = 16
+# Scripts without spaces between words: Thai and Lao, Myanmar, Khmer, kana, and Chinese characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}"
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = rf"[a-z[{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]"
 
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """A window leaks an item if it is within ``radius`` bits and reaches ``similarity``.
+    """A text leaks an item if a window is within ``radius`` bits and all reaches ``similarity``.
 
     A copy that differs only in case, spacing or punctuation is always found. With the defaults, so
-    are about 95% of the windows that only just reach the similarity.
+    is one with a single changed word, if it still reaches the similarity: that takes an item of
+    about 15 words. ``index_rows`` bounds the part of the index that one pass over the texts takes.
     """
 
-    shingle_words: int = 5
-    similarity: float = 0.8
-    radius: int = 11
+    shingle_words: int = 2
+    similarity: float = 0.75
+    radius: int = 7
+    index_rows: int = 2**20
 
     def shingles(self) -> Column:
-        """The hashes of a text's shingles in order; words are letters and digits in lower case."""
-        words = F.regexp_extract_all(F.lower(text_of()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-        return sliding(words, self.shingle_words, lambda window, _: F.xxhash64(*window))
+        """The hashes of a text's shingles, in order."""
+        return sliding(_words(), self.shingle_words, lambda window, _: F.xxhash64(*window))
+
+
+def _words() -> Column:
+    """Runs of letters and digits in lower case, or single characters of a script without spaces."""
+    return F.regexp_extract_all(F.lower(text_of()), F.lit(_WORD), 0)
+
+
+def _with_prints(rows: DataFrame, largest: int) -> DataFrame:
+    """Add ``print_<size>``, the SimHash of the ``shingles`` from ``start``, up to a size.
+
+    The votes for all 64 bits are counted at once, with one column per binary digit of the counts.
+    Two equal windows and one more shingle add up to the next size through a chain of full adders.
+    """
+    steps: list[dict[str, str]] = []
+    names = (f"digit_{number}" for number in count())
+
+    def column(expression: str, step: int) -> tuple[str, int]:
+        steps.extend({} for _ in range(len(steps), step + 1))
+        steps[step][name := next(names)] = expression
+        return name, step
+
+    def votes(first: int, size: int) -> list[tuple[str, int]]:
+        carry = column(f"coalesce(get(shingles, start + {first + size - 1}), 0L)", 0)
+        digits, half = [], size // 2
+        for pair in zip(votes(first, half), votes(first + half, half)) if half else ():
+            (a, b, c), ready = zip(*pair, carry)
+            digits.append(column(f"{a} ^ {b} ^ {c}", max(ready) + 1))
+            carry = column(f"({a} & {b}) | ({c} & ({a} | {b}))", max(ready) + 1)
+        if first == 0:
+            prints.append(f"{carry[0]} AS print_{size}")
+        return [*digits, carry]
+
+    prints: list[str] = []
+    votes(0, largest)
+    printed = rows
+    for step in steps:
+        printed = printed.selectExpr("*", *(f"{value} AS {name}" for name, value in step.items()))
+    return printed.selectExpr(*rows.columns, *prints)
+
+
+def _probes(windows: DataFrame, sizes: list[int]) -> DataFrame:
+    """A row per ``size`` and block, whose ``probe`` packs those two and the block's bits."""
+    prints = " ".join(f"WHEN {n} THEN print_{size}" for n, size in enumerate(sizes))
+    bits = f"shiftrightunsigned(print, slot % {_BLOCKS} * {_BLOCK_BITS}) & {2**_BLOCK_BITS - 1}"
+    return (
+        _with_prints(windows, sizes[-1])
+        .withColumn("slot", F.explode(F.lit(list(range(len(sizes) * _BLOCKS)))))
+        .withColumn("size", F.lit(sizes)[F.expr(f"int(slot DIV {_BLOCKS})")])
+        .withColumn("print", F.expr(f"CASE slot DIV {_BLOCKS} {prints} ELSE 0L END"))
+        .withColumn("probe", F.expr(f"shiftleft(bigint(slot), {_BLOCK_BITS}) | {bits}"))
+    )
 
 
 class _Benchmark:
-    """The items, their weighted vocabulary and the index of their fingerprints."""
+    """The items that have shingles, their weighted vocabulary, and the windows that cover them."""
 
     def __init__(self, benchmark: DataFrame, search: LeakSearch):
-        texts, measured = settle_and_measure(
+        fitting = F.filter(F.lit(list(reversed(_SIZES))), lambda size: size <= F.col("length"))
+        self._texts, measured = settle_and_measure(
             benchmark.select("item_id", search.shingles().alias("shingles"))
             .distinct()
             .withColumns({"item": F.monotonically_increasing_id(), "length": F.size("shingles")})
-            .where("length > 0"),
-            shortest=F.min("length"),
-            longest=F.max("length"),
+            .where("length > 0")
+            .withColumn("sizes", F.slice(fitting, 1, 2)),
             shingles=F.sum("length"),
+            **{f"has_{size}": F.bool_or(F.array_contains("sizes", size)) for size in _SIZES},
         )
-        self.shortest, self.longest = measured["shortest"] or 1, measured["longest"] or 1
+        self.sizes = [size for size in _SIZES if measured[f"has_{size}"]] or [1]
         n_items, size = max(measured["rows"], 1), (measured["shingles"] or 0) * _ROW_BYTES
 
         def weight(items: Column) -> Column:
             return F.round(_WEIGHT_UNIT * (1 + F.log(n_items / items))).cast("bigint")
 
-        counts = (
-            texts.select("item", "item_id", "length", F.explode("shingles").alias("shingle"))
-            .groupBy("item", "item_id", "length", "shingle")
+        counts = settle(
+            self._texts.select("item", "item_id", F.explode("shingles").alias("shingle"))
+            .groupBy("item", "item_id", "shingle")
             .agg(F.count("*").alias("in_item"))
-            .transform(settle)
         )
         weights = settle(counts.groupBy("shingle").agg(weight(F.count("*")).alias("weight")))
-        self.counts = Lookup(counts.select("item", "shingle", "in_item"), size)
+        self.counts = Lookup(counts.drop("item_id"), size)
         self.weights = Lookup(weights, size)
-        # In the exact similarity, a shingle that no item has weighs as much as the rarest.
+        # A shingle that no item has weighs as much as the rarest.
         self.foreign_weight = weight(F.lit(1))
-        self.simhash = _SimHash(self.longest * _WEIGHT_UNIT * (2 + math.log(n_items)))
-
-        items = settle(
-            counts.join(self.weights.hinted, "shingle")
-            .withColumn("weight", F.col("weight") * F.col("in_item"))
-            .groupBy("item", "item_id", "length")
-            .agg(*self.simhash.tallies())
-            .select(
-                *("item", "item_id", "length", F.col("votes").alias("item_weight")),
-                self.simhash.fingerprint().alias("item_print"),
-            )
+        items = counts.join(self.weights.hinted, "shingle").groupBy("item", "item_id")
+        totals = items.agg(F.expr("sum(weight * in_item) AS item_weight"))
+        self.items = Lookup(totals, n_items * _ROW_BYTES)
+
+    def index(self, search: LeakSearch) -> list[DataFrame]:
+        """Each window's ``item_print`` under every ``probe`` that can find it, in bounded parts."""
+        starts = "transform(sequence(0, length - 1, own_size), at -> least(at, length - own_size))"
+        windows = self._texts.selectExpr("*", "explode(sizes) AS own_size")
+        windows = windows.selectExpr("*", f"explode({starts}) AS start")
+        blocks, measured = settle_and_measure(
+            _probes(windows, self.sizes)
+            .where("size = own_size")
+            .selectExpr("probe", "print AS item_print", "item", "length", "start AS in_item")
         )
-        self.items = Lookup(items.select("item", "item_id", "item_weight"), n_items * _ROW_BYTES)
         flips = [m for m in range(2**_BLOCK_BITS) if m.bit_count() <= search.radius // _BLOCKS]
-        index = (
-            items.select("item", "item_print", _probes("item_print"))
-            .select("*", F.explode(F.lit(flips)).alias("flip"))
-            .selectExpr("item", "item_print", "probe ^ flip AS probe")
-        )
-        self.index = Lookup(index, n_items * _BLOCKS * len(flips) * _ROW_BYTES)
-
-
-class _SimHash:
-    """Fingerprints rows of ``shingle`` and ``weight``: each bit goes to the weighted majority.
-
-    Several bits are counted in one 64-bit sum, in lanes wide enough for the ``heaviest`` window.
-    """
-
-    def __init__(self, heaviest: float):
-        self._lane = next(bits for bits in (16, 32, 64) if heaviest < 2 ** (bits - 1))
-
-    def tallies(self, over: str = "") -> list[Column]:
-        """Aggregates of all the ``votes``, and of those in favour of each bit."""
-        ones = sum(1 << at for at in range(0, _BITS, self._lane))
-        ayes = (
-            f"sum((shiftright(shingle, {at}) & {ones}L) * weight) {over} AS ayes_{at}"
-            for at in range(self._lane)
-        )
-        return [F.expr(tally) for tally in (f"sum(weight) {over} AS votes", *ayes)]
-
-    def fingerprint(self) -> Column:
-        """The 64 bits, from the columns of :meth:`tallies`."""
-        full, bits = 2 ** (self._lane - 1) - 1, []
-        for bit in range(_BITS):
-            at = bit % self._lane
-            ayes = f"(shiftright(ayes_{at}, {bit - at}) & {full}L)"
-            bits.append(f"shiftleft(bigint({ayes} > shiftright(votes, 1)), {bit})")
-        return F.expr(" | ".join(bits))
-
-
-def _probes(fingerprint: str) -> Column:
-    """One row per block, whose ``probe`` packs the ``length``, the block's number and its bits."""
-    probes = (
-        f"shiftleft(length * {_BLOCKS}L + {block}, {_BLOCK_BITS})"
-        f" | shiftrightunsigned({fingerprint}, {block * _BLOCK_BITS}) & {2**_BLOCK_BITS - 1}"
-        for block in range(_BLOCKS)
-    )
-    return F.explode(F.array(*map(F.expr, probes))).alias("probe")
-
-
-def _voting_shingles(docs: DataFrame, items: _Benchmark, search: LeakSearch) -> DataFrame:
-    """Per document and ``position``, the ``shingle`` and ``weight`` of those in the vocabulary."""
-    slot = F.expr(f"shiftrightunsigned(shingle, 18) % {_FILTER_SLOTS}")
-    marks = F.expr(
-        " | ".join(f"shiftleft(1L, int(shiftright(shingle, {at}) & 63))" for at in (0, 6, 12))
-    )
-    bloom = items.weights.table.groupBy(slot.alias("slot")).agg(F.bit_or(marks).alias("marks"))
-    may_vote = (slot == F.col("slot")) & (F.col("marks").bitwiseAND(marks) == marks)
-    return settle(
-        docs.select(*document_key(), search.shingles().alias("shingles"))
-        .select(*KEY, F.posexplode_outer("shingles").alias("position", "shingle"))
-        .join(F.broadcast(bloom), may_vote, "left_semi")
-        .join(items.weights.hinted, "shingle")
-        .distinct()
-    )
-
-
-def _window_prints(votes: DataFrame, items: _Benchmark, search: LeakSearch) -> DataFrame:
-    """The ``window_print`` of the ``length`` shingles from ``start``, for every item length.
-
-    Sliding a window up to its first voting shingle never makes it less similar, so windows start at
-    those. A window in which too few shingles vote cannot reach the similarity with any item.
-    """
-    # A vote is a few bytes but much work, so its partitions are not left to be merged by size.
-    tasks = int(votes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    votes = votes.repartition(tasks, *KEY)
-    in_reach = Window.partitionBy(*KEY).orderBy("position").rangeBetween(1 - items.longest, 0)
-    members = votes.select("*", F.collect_list("position").over(in_reach).alias("starts")).select(
-        *votes.columns, F.explode("starts").alias("start")
-    )
-    # Running sums give the fingerprints of all windows from one start in a single pass.
-    order = f"PARTITION BY {', '.join(KEY)}, start ORDER BY position"
-    grown = members.select(
-        *KEY,
-        "start",
-        *items.simhash.tallies(f"OVER ({order} ROWS UNBOUNDED PRECEDING)"),
-        F.expr(f"greatest(position - start + 1, {items.shortest}) AS shortest"),
-        F.expr(
-            f"least(lead(position) OVER ({order}) - start, {items.longest},"
-            f" int(row_number() OVER ({order}) / {search.similarity})) AS longest"
-        ),
+        n_parts = math.ceil(measured["rows"] * len(flips) / search.index_rows) or 1
+        flipped = blocks.withColumn("flip", F.explode(F.lit(flips)))
+        part = F.pmod(F.xxhash64("item", "in_item"), n_parts)
+        return [
+            flipped.where(part == n).selectExpr("* EXCEPT (probe, flip)", "probe ^ flip AS probe")
+            for n in range(n_parts)
+        ]
+
+
+def _candidates(docs: DataFrame, items: _Benchmark, search: LeakSearch) -> DataFrame:
+    """Where in which text an ``item`` of some ``length`` would ``start``, given a near window."""
+    windows = docs.select(*document_key(), search.shingles().alias("shingles")).select(
+        "*", F.posexplode_outer("shingles").alias("start", "first")
     )
-    lengths = F.explode(F.sequence("shortest", "longest")).alias("length")
-    sized = grown.where("shortest <= longest")
-    printed = compute_once(sized, window_print=items.simhash.fingerprint())
-    return printed.select(*KEY, "start", "window_print", lengths)
+    probes = _probes(windows.withColumn("start", F.zeroifnull("start")), items.sizes)
+    near = f"bit_count(print ^ item_print) <= {search.radius}"
+    hits = (probes.join(F.broadcast(part), "probe").where(near) for part in items.index(search))
+    aligned = [*KEY, "item", "length", "greatest(start - in_item, 0) AS start"]
+    return union_all(settle(found.selectExpr(*aligned).distinct()) for found in hits)
 
 
-def _similarities(candidates: DataFrame, votes: DataFrame, items: _Benchmark) -> DataFrame:
-    """The weighted Jaccard ``similarity`` of each window and its item, as bags of shingles."""
-    window = [*KEY, "start", "length", "item"]
-    covered = candidates.selectExpr("*", "explode(sequence(start, start + length - 1)) AS position")
-    foreign = (F.col("length") - F.sum("in_window")) * items.foreign_weight
+def _similarities(
+    docs: DataFrame, candidates: DataFrame, items: _Benchmark, search: LeakSearch
+) -> DataFrame:
+    """The weighted Jaccard ``similarity`` of each candidate and its item, as bags of shingles."""
+    place = ["start", "length", "item"]
+    suspects = lookup(candidates.groupBy(*KEY).agg(F.collect_set(F.struct(*place)).alias("places")))
+    known = F.expr("sum(IF(weight IS NULL, 0, in_text))")
+    foreign = (F.col("length") - known) * items.foreign_weight
     return (
-        covered.join(votes.hint("merge"), [*KEY, "position"])
-        .groupBy(*window, "shingle", "weight")
-        .agg(F.count("*").alias("in_window"))
+        docs.select(*document_key(), "text")
+        .join(suspects, KEY)
+        .select(*KEY, "places", search.shingles().alias("shingles"))
+        .select(*KEY, "shingles", F.inline("places"))
+        .selectExpr(*KEY, *place, "slice(shingles, start + 1, length) AS passage")
+        .distinct()
+        .select(*KEY, *place, F.explode("passage").alias("shingle"))
+        .groupBy(*KEY, *place, "shingle")
+        .agg(F.count("*").alias("in_text"))
+        .join(items.weights.hinted, "shingle", "left")
         .join(items.counts.hinted, ["item", "shingle"], "left")
-        .groupBy(*window)
+        .groupBy(*KEY, *place)
         .agg(
-            F.expr("sum(weight * least(in_window, coalesce(in_item, 0))) AS common"),
-            (F.expr("sum(weight * in_window)") + foreign).alias("window_weight"),
+            F.expr("sum(weight * least(in_text, coalesce(in_item, 0))) AS common"),
+            (F.expr("sum(weight * in_text)") + foreign).alias("text_weight"),
         )
         .join(items.items.hinted, "item")
-        .withColumn("similarity", F.expr("common / (window_weight + item_weight - common)"))
+        .withColumn("similarity", F.expr("common / (text_weight + item_weight - common)"))
     )
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """One row per contaminated document, with its closest window; ties go to the earliest."""
-    items = _Benchmark(benchmark, search)
-    votes = _voting_shingles(docs, items, search)
-    probes = _window_prints(votes, items, search).select("*", _probes("window_print"))
-    near = f"bit_count(window_print ^ item_print) <= {search.radius}"
-    candidates = items.index.join(probes, ["probe"], near, "inner")
+    """One row per contaminated document, with its closest passage; ties go to the earliest."""
+    # An item shorter than a shingle is one shingle of its own length, in a search of its own.
+    width = F.least(F.size(_words()), F.lit(search.shingle_words))
+    widths = {n for (n,) in benchmark.select(width).distinct().collect() if n}
+
+    def verified(shingle_words: int) -> DataFrame:
+        own = replace(search, shingle_words=shingle_words)
+        items = _Benchmark(benchmark.where(width == shingle_words), own)
+        found = _similarities(docs, _candidates(docs, items, own), items, own)
+        return found.withColumn("width", F.lit(shingle_words))
+
     closest = F.min(
         F.struct((-F.col("similarity")).alias("rank"), "start", "item_id", "similarity")
     )
     return (
-        _similarities(candidates.select(*KEY, "start", "length", "item").distinct(), votes, items)
+        union_all(map(verified, widths or [search.shingle_words]))
         .where(F.col("similarity") >= search.similarity)
         .groupBy(*KEY)
-        .agg(F.count_distinct("item").alias("n_items"), closest.alias("closest"))
+        .agg(F.count_distinct("width", "item").alias("n_items"), closest.alias("closest"))
         .select(*KEY, "n_items", "closest.item_id", "closest.similarity", "closest.start")
     )
 
@@ -237,12 +241,13 @@ def find_contamination(
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, whether it is ``contaminated``, and by how many items.
 
-    ``item_id``, ``similarity`` and ``first_word`` describe the closest window, and are null for a
-    clean document. A window may run past the end of its text, where nothing matches.
+    ``item_id``, ``similarity`` and ``first_word`` describe the closest passage, and are null for a
+    clean document. A passage may run past the end of its text, where nothing matches.
 
-    A text or item that is null or shorter than a shingle matches nothing, and an empty benchmark
-    leaves all documents clean. Repeated items count once. Each row is judged by its own text, also
-    if its id is null or repeats. Other columns are ignored.
+    Texts and items of any length are searched whole. One that is null or has no word matches
+    nothing, an empty benchmark leaves all documents clean, and no documents give no rows. Repeated
+    items count once. Each row is judged by its own text, also if its id is null or repeats. Other
+    columns are ignored.
     """
     rows = docs.select("doc_id", *document_key())
     return rows.join(lookup(_leaks(docs, benchmark, search)), KEY, "left").selectExpr(

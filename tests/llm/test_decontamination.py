@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from citygrain.llm import decontamination, jobs
 from citygrain.llm.decontamination import LeakSearch, drop_contaminated, find_contamination
 from tests.llm.corpus import BLANK_TEXTS, documents, edited, prose, with_clashing_columns
-from tests.support import frame, physical_plan
+from tests.support import data_dir, frame, physical_plan
 
 ITEMS = "item_id bigint, text string"
 
@@ -49,7 +50,8 @@ def planted():
 
 def test_agrees_with_brute_force(spark, planted, any_size):
     items, texts = planted
-    search, docs = LeakSearch(), documents(spark, enumerate(texts))
+    search = LeakSearch(index_rows=5_000) if any_size == "huge" else LeakSearch()
+    docs = documents(spark, enumerate(texts))
     benchmark = with_clashing_columns(frame(spark, enumerate(items), ITEMS))
     doc_shingles, item_shingles = (
         [row[0] for row in table.orderBy(table.columns[0]).select(search.shingles()).collect()]
@@ -59,40 +61,56 @@ def test_agrees_with_brute_force(spark, planted, any_size):
     result = find_contamination(docs, benchmark)
     found = np.array([row.similarity or 0 for row in result.orderBy("doc_id").collect()])
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", physical_plan(result))
-    assert (found[best == 1] == 1).all() and (best[:25] == 1).all()
-    assert (found[best < 0.8] == 0).all() and (found <= best + 1e-9).all()
-    near = (best >= 0.8) & (best < 1)
+    assert (found[best == 1] == 1).all() and (best[:26] == 1).all()
+    assert (found[best < search.similarity] == 0).all() and (found <= best + 1e-9).all()
+    near = (best >= search.similarity) & (best < 1)
     assert near.sum() > 30 and np.isclose(found[near], best[near]).mean() >= 0.9
 
 
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark):
-    rng, search = random.Random(10), LeakSearch(shingle_words=1, similarity=0.5, radius=10)
-    item = list(dict.fromkeys(prose(rng, 40)))
-    texts = [" ".join(w if rng.random() < 0.8 else "x" for w in item) for _ in range(120)]
-    docs = documents(spark, enumerate([*texts, " ".join(item)]))
+    rng, search = random.Random(10), LeakSearch(shingle_words=1, radius=10)
+    item = list(dict.fromkeys(prose(rng, 50)))[:40]
+    texts = [[w if rng.random() < 0.7 else f"x{n}" for n, w in enumerate(item)] for _ in range(150)]
+    docs = documents(spark, enumerate(map(" ".join, [*texts, item])))
     hashes = [row[0] for row in docs.orderBy("doc_id").select(search.shingles()).collect()]
 
-    def fingerprint(shingles: list[int]) -> np.ndarray:
-        return (2 * (np.array(shingles)[:, None] >> np.arange(64) & 1) - 1).sum(0) > 0
+    def fingerprint(shingles: list[int], start: int, size: int) -> np.ndarray:
+        return (np.array(shingles[start : start + size])[:, None] >> np.arange(64) & 1).sum(0) > size / 2
 
     def distance(doc: list[int]) -> int:
-        votes = [shingle for shingle in doc if shingle in hashes[-1]]
-        windows = (votes[at:] for at in range(len(votes)) if 3 * (len(votes) - at) >= 2 * len(item))
-        return min(((fingerprint(w) != fingerprint(hashes[-1])).sum() for w in windows), default=64)
+        return min(
+            (fingerprint(doc, at, size) != fingerprint(hashes[-1], start, size)).sum()
+            for start, size in [(0, 31), (9, 31), (0, 15), (15, 15), (25, 15)]
+            for at in range(len(doc))
+        )
 
     distances = list(map(distance, hashes))
-    result = find_contamination(docs, frame(spark, [(1, " ".join(item))], ITEMS), search)
+    items = decontamination._Benchmark(frame(spark, [(1, " ".join(item))], ITEMS), search)
+    selected = {row.key_id for row in decontamination._candidates(docs, items, search).collect()}
     assert {10, 11} <= set(distances)
-    assert [
-        row.contaminated for row in result.orderBy("doc_id").collect()
-    ] == [d <= 10 for d in distances]
+    assert selected == {doc_id for doc_id, bits in enumerate(distances) if bits <= 10}
 
 
-def test_an_item_of_many_hundred_words_is_found(spark):
+def test_long_short_and_unspaced_items_are_found(spark):
     item = prose(random.Random(21), 1_100)
-    docs = documents(spark, [(1, " ".join(["before", *item[:1_050]])), (2, " ".join(item[:90]))])
-    found = find_contamination(docs, frame(spark, [(1, " ".join(item))], ITEMS))
-    assert dict(found.select("doc_id", "similarity").collect()) == {1: 1_046 / 1_146, 2: None}
+    # The two questions are made up for the test.
+    items = [" ".join(item), "Who wrote Moby Dick?", "世界上最高的山是哪一座？"]
+    texts = [" ".join(["before", *item[:1_050]]), " ".join(item[:90])]
+    texts += ["So who wrote Moby-Dick, then?", "Who wrote it?", "他问世界上最高的山是哪一座呢", "最高的山"]
+    docs, benchmark = documents(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS)
+    found = find_contamination(docs, benchmark, LeakSearch(5, 0.8)).orderBy("doc_id")
+    assert [row.similarity for row in found.collect()] == [1_046 / 1_146, None, 1, None, 1, None]
+
+
+def test_sample_items_are_caught_after_a_one_word_edit(spark):
+    benchmark, rng, texts = jobs.table(spark, data_dir("sf0.1"), "benchmark"), random.Random(23), []
+    for (item,) in benchmark.select("text").collect():
+        words = item.split()
+        words[len(words) // 2] = "changed"
+        texts += [prose(rng, 30) + words + prose(rng, 30), rng.sample(words, len(words))]
+    found = find_contamination(documents(spark, enumerate(map(" ".join, texts))), benchmark)
+    flags = np.array([row.contaminated for row in found.orderBy("doc_id").collect()])
+    assert flags[::2].mean() >= 0.9 and not flags[1::2].any()
 
 
 def test_odd_rows(spark):
