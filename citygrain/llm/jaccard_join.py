@@ -8,6 +8,10 @@ Pairs never become rows, since a family of near copies has quadratically many. E
 the longest posting list of its prefix and visits the homes of the groups that it may match. A home
 is cut into tiles of bounded size, and a tile returns one row per linked set.
 
+Unless links are to be counted, every set is first compared with one central *pivot* of the home.
+Those that link with it are one component already and need not meet, so a family of near copies
+costs work in proportion to its size. Only pairs with a set that does not link go on to the tiles.
+
 Documents of one size that differ only in shingles which no other has, such as a template with a
 serial number, are twins: they overlap every other document alike. Twins are compared as one set,
 just like exact copies. Every join in which one family could crowd a key is salted.
@@ -21,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citygrain.llm.frames import KEY, keyed_rows, settle, settle_counts, summary
+from citygrain.llm.frames import KEY, keyed_rows, lookup, settle, settle_counts
 from citygrain.llm.prefixes import rarest_prefixes
 from citygrain.llm.words import distinct, run_starts
 from citygrain.operators.columns import fingerprint
@@ -36,6 +40,7 @@ _MIN_WEIGHT = 250
 class JaccardJoin:
     """Documents link if their sets of ``shingle_words``-word shingles reach ``similarity``.
 
+    ``count_links`` verifies every pair within a family too, which is quadratic in its variants.
     The other fields size the work of one task and never change the result: the text in a segment,
     the segments whose counts it adds up, and the shingles on each side of a tile.
     """
@@ -45,6 +50,7 @@ class JaccardJoin:
     segment_bytes: int = 3 * 2**20
     fan_in: int = 2_048
     tile_shingles: int = 250_000
+    count_links: bool = False
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.similarity <= 1:
@@ -74,7 +80,7 @@ def _visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
     longest = F.max(F.struct("crowd", "shingle")).over(Window.partitionBy("group"))
     housed = settle(
         hot.join(postings, lists, by=["group"])
-        .select("group", "weight", "shingle", "size", "reach", longest.alias("longest"))
+        .select("group", "shingle", "size", "reach", longest.alias("longest"))
         .selectExpr(
             "* EXCEPT (longest)", "longest.crowd AS own_crowd", "longest.shingle AS own_home"
         )
@@ -86,39 +92,60 @@ def _visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
         hot.join(housed, hosts, by=["group"])
         .where("crowd > own_crowd OR crowd = own_crowd AND home >= own_home")
         .where("least_size <= reach AND size <= most_reach")
-        .selectExpr("group", "weight", "home", "home = own_home AS resident")
+        .selectExpr("group", "home", "home = own_home AS resident")
         .distinct()
     )
 
 
-def _tiles(
-    sets: DataFrame, hot_groups: HotKeys, visits: DataFrame, tile_shingles: int
-) -> DataFrame:
-    """Expand groups to their sets and seat those in a grid of tiles per home.
-
-    A set is a ``guest`` all along one column and, if resident, a ``host`` all along one row.
+def _tied_to_pivots(calls: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Give each set's call at a home that home's ``pivot``, and whether it is ``tied`` to it."""
+    top, bottom = threshold.as_integer_ratio()
+    # The set with the least wording of its own is the most like all the others.
+    central = F.expr("min(struct(NOT resident, size - size(shingles), size, node)).node AS pivot")
+    homes = calls.groupBy("home").agg(central, F.count("*").alias("calls"))
+    homes, hot_homes = settle_counts(homes, "home", "calls")
+    pivots = sets.selectExpr("node AS pivot", "size AS pivot_size", "shingles AS pivot_shingles")
+    common = "size(array_intersect(shingles, pivot_shingles))"
+    tied = F.expr(f"node = pivot OR {top + bottom}L * {common} >= {top} * (size + pivot_size)")
+    housed = homes.join(pivots.hint("merge"), "pivot")
+    return hot_homes.join(calls, housed, by=["node"]).withColumn("tied", tied)
+
+
+def _tiles(sets: DataFrame, calls: DataFrame, tile_shingles: int) -> DataFrame:
+    """Seat the sets that still have to meet in grids of tiles, two per home.
+
+    In one the residents that are not tied host everyone, and in the other the tied residents host
+    the visitors that are not. A ``guest`` sits all along one column and a ``host`` along one row.
     """
-    grids = visits.groupBy("home").agg(
-        F.ceil(F.sum(F.when(F.col("resident"), F.col("weight"))) / tile_shingles).alias("rows"),
-        F.ceil(F.sum("weight") / tile_shingles).alias("columns"),
-        F.count("*").alias("visits"),
+    roles = calls.selectExpr(
+        *("home", "node", "weight"),
+        """stack(2, 0, resident AND NOT tied, true, 1, resident AND tied, NOT resident AND NOT tied)
+           AS (grid, hosts, visits)""",
+    )
+    roles = roles.where("hosts OR visits").withColumn("home", F.struct("home", "grid"))
+    grids = roles.groupBy("home").agg(
+        F.ceil(F.expr("sum(IF(hosts, weight, 0))") / tile_shingles).alias("rows"),
+        F.ceil(F.expr("sum(IF(visits, weight, 0))") / tile_shingles).alias("columns"),
+        F.count("*").alias("sets"),
     )
-    grids, hot_homes = settle_counts(grids, "home", "visits")
+    grids, hot_homes = settle_counts(grids.where("rows > 0 AND columns > 0"), "home", "sets")
     seats = """array_union(
-        transform(sequence(0L, rows - 1), other -> named_struct('x', own_x, 'y', other)),
+        transform(sequence(0L, rows - 1),
+                  other -> named_struct('x', own_x, 'y', if(visits, other, own_y))),
         transform(sequence(0L, columns - 1),
-                  other -> named_struct('x', if(resident, other, own_x), 'y', own_y)))"""
+                  other -> named_struct('x', if(hosts, other, own_x), 'y', own_y)))"""
     return (
-        hot_groups.join(sets, hot_homes.join(visits, grids, by=["group"]), by=["node"])
+        hot_homes.join(roles, grids, by=["node"])
+        .join(sets.hint("merge"), "node")
         .selectExpr(
             "*", "pmod(xxhash64(node), columns) AS own_x", "pmod(hash(node), rows) AS own_y"
         )
         .selectExpr("*", f"inline({seats})")
         .selectExpr(
-            *("home", "x", "y", "resident"),
+            *("home", "x", "y", "hosts AS resident"),
             *("group", "node", "copies", "size", "prefix", "shingles"),
-            "x = own_x AS guest",
-            "resident AND y = own_y AS host",
+            "visits AND x = own_x AS guest",
+            "hosts AND y = own_y AS host",
         )
     )
 
@@ -189,14 +216,23 @@ def _links(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, threshold)
 
-    groups = sets.groupBy("group", "size", "prefix").agg(
-        F.count("*").alias("members"), F.sum(F.greatest("size", F.lit(_MIN_WEIGHT))).alias("weight")
-    )
+    groups = sets.groupBy("group", "size", "prefix").agg(F.count("*").alias("members"))
     groups, hot_groups = settle_counts(groups, "group", "members")
+    calls = hot_groups.join(sets, _visits(groups, threshold), by=["node"])
+    if join.count_links:
+        calls = calls.selectExpr("*", "node AS pivot", "false AS tied")
+    else:
+        calls = _tied_to_pivots(calls, sets, threshold)
+    weight = f"greatest(size, {_MIN_WEIGHT}) AS weight"
+    calls = settle(calls.selectExpr("home", "node", "resident", "pivot", "tied", weight))
+    stars = calls.where("tied AND node != pivot").selectExpr(
+        "explode(array(node, pivot)) AS node", "pivot AS root", "1L AS links"
+    )
     return settle(
-        _tiles(sets, hot_groups, _visits(groups, threshold), join.tile_shingles)
+        _tiles(sets, calls, join.tile_shingles)
         .groupBy("home", "x", "y")
         .applyInArrow(link, "node bigint, root bigint, links bigint")
+        .union(stars)
         .groupBy("node", "root")
         .agg(F.sum("links").alias("links"))
     )
@@ -250,24 +286,31 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and, if counted, ``n_links``.
 
     The component is named after the smallest id that links reach; ``n_links`` counts the documents
     linked directly. Words are separated by ASCII white space and compared with A-Z in lower case,
     and shingles by a 64-bit hash. No pair is missed, however large a family is.
 
-    A text shorter than a shingle is one shingle. A null or empty text has none and links with
-    nothing. A repeated row counts as a copy. Rows without a ``doc_id`` cannot be named and are left
-    out. Other columns are ignored.
+    A text shorter than a shingle is one shingle, and a very long one counts whole. A null or empty
+    text has none and links with nothing. A repeated row counts as a copy. Rows without a ``doc_id``
+    cannot be named and are left out. Other columns are ignored, and an empty table gives no rows.
     """
-    return _classify(docs, join).drop(*KEY)
+    return _classify(docs, join).drop(*KEY, *([] if join.count_links else ["n_links"]))
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Keep, with all its columns, the one row that names each of the :func:`similarity_classes`.
 
-    If that row repeats or shares its id, one stays. Rows without a ``doc_id`` go.
+    If that row repeats or shares its id, one stays. Rows without a ``doc_id`` go. Texts stay in
+    place for as long as the table of those that go measures small.
     """
-    keepers = _classify(docs, join).where("doc_id = component_id").groupBy("key_id")
-    keys = summary(keepers.agg(F.min("key_text").alias("key_text")))
-    return keyed_rows(docs).join(keys, KEY, "left_semi").dropDuplicates(KEY).select("row.*")
+    keys = _classify(docs, join).groupBy(*KEY).agg(
+        F.count("*").alias("rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("names")
+    )
+    first = F.min(F.when(F.col("names"), F.col("key_text"))).over(Window.partitionBy("key_id"))
+    judged = keys.withColumn("stays", first.eqNullSafe(F.col("key_text")))
+    exceptions = lookup(judged.where("NOT stays OR rows > 1").select(*KEY, "stays"))
+    rows = keyed_rows(docs.where("doc_id IS NOT NULL"))
+    repeated = rows.join(exceptions.where("stays"), KEY, "left_semi").dropDuplicates(KEY)
+    return rows.join(exceptions, KEY, "left_anti").union(repeated).select("row.*")

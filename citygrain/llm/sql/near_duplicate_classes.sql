@@ -28,6 +28,5 @@ WITH RECURSIVE texts AS (
     SELECT reached.doc_id, other FROM reached JOIN links ON links.doc_id = member
 )
 SELECT doc_id, n_shingles,
-       (SELECT min(member) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+       (SELECT min(member) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes

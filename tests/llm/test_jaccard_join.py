@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations, islice
 
 import pytest
@@ -31,6 +32,12 @@ def brute_force(rows: list[tuple], join: JaccardJoin) -> list[tuple]:
     )
 
 
+def assert_classes(docs, join: JaccardJoin, expected: list[tuple]) -> None:
+    """The same components with and without counting the links."""
+    assert tuples(similarity_classes(docs, replace(join, count_links=True))) == expected
+    assert tuples(similarity_classes(docs, join)) == [row[:3] for row in expected]
+
+
 @pytest.mark.parametrize(
     "join, vocabulary",
     [
@@ -47,7 +54,7 @@ def test_links_and_components_equal_brute_force(spark, join, vocabulary):
     for _ in range(40):
         texts.append(edited(rng, texts[-1], 1, vocabulary))
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
-    assert tuples(similarity_classes(documents(spark, rows), join)) == brute_force(rows, join)
+    assert_classes(documents(spark, rows), join, brute_force(rows, join))
 
 
 def test_odd_rows_and_a_pair_right_on_the_threshold(spark):
@@ -59,7 +66,7 @@ def test_odd_rows_and_a_pair_right_on_the_threshold(spark):
     docs = documents(spark, [*rows, (None, "Ab")])
     expected = brute_force(rows, join)
     assert (13, 9, 12, 1) in expected and (14, 8, 14, 0) in expected
-    assert tuples(similarity_classes(docs, join)) == expected
+    assert tuples(similarity_classes(docs, replace(join, count_links=True))) == expected
     kept = drop_near_duplicates(docs, join)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in expected})
@@ -78,18 +85,24 @@ def test_a_large_family_is_spread_over_bounded_tiles(spark, seated):
     original, tags = [f"word{n}" for n in range(95)], [f"tag{n}" for n in range(14)]
     variants = [[*original, *chosen] for chosen in islice(combinations(tags, 5), 1_200)]
     docs = documents(spark, enumerate(map(" ".join, variants + [tags] * 2_400)))
-    classes = similarity_classes(docs, JaccardJoin(1, segment_bytes=100_000, tile_shingles=50_000))
+    join = JaccardJoin(1, segment_bytes=100_000, tile_shingles=50_000)
+    classes = similarity_classes(docs, replace(join, count_links=True))
     found = Counter(row[2:] for row in classes.collect())
     assert found == {(0, 1_199): 1_200, (1_200, 2_399): 2_400}
     per_tile = seated[0].groupBy("home", "x", "y")
     tiles = per_tile.agg(F.count("*"), F.count_distinct("group")).collect()
     assert len(tiles) == 36 and all(sets < 500 and groups == 1 for *_, sets, groups in tiles)
 
+    # For its component alone, each variant is compared with the pivot and with nothing else.
+    found = Counter(row.component_id for row in similarity_classes(docs, join).collect())
+    assert found == {0: 1_200, 1_200: 2_400} and seated[1].isEmpty()
+
 
 def test_a_template_with_serial_numbers_needs_no_comparing(spark, seated):
     original = " ".join(prose(random.Random(14), 100))
     docs = documents(spark, ((n, f"{original} {n}") for n in range(1_200)))
-    assert {row[2:] for row in similarity_classes(docs).collect()} == {(0, 1_199)}
+    classes = similarity_classes(docs, JaccardJoin(count_links=True))
+    assert {row[2:] for row in classes.collect()} == {(0, 1_199)}
     assert seated[0].isEmpty()
 
 
@@ -103,12 +116,12 @@ def test_twins_and_salted_families_equal_brute_force(spark):
     expected = brute_force(rows, join)
     assert [row[2:] for row in expected[-28::9]] == [(91, 8), (0, 1), (117, 0), (126, 0)]
     with session_conf(spark, {ROWS_PER_SALT.key: 1}):
-        assert tuples(similarity_classes(documents(spark, rows), join)) == expected
+        assert_classes(documents(spark, rows), join, expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_compare(spark, rows):
-    assert tuples(similarity_classes(documents(spark, rows))) == [(n, 0, n, 0) for n, _ in rows]
+    assert tuples(similarity_classes(documents(spark, rows))) == [(n, 0, n) for n, _ in rows]
 
 
 def test_job_equals_its_sql(spark):
