@@ -1,6 +1,7 @@
 """Read a web page, however ill-formed, as a flat sequence of tags and runs of text."""
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
@@ -36,7 +37,19 @@ _FURNITURE_NAMES = frozenset(
     " advertising sponsor sponsored promo comment comments replies reply respond discussion".split()
 )
 # A class such as "has-sidebar" or "tag-social" describes an element and does not name it.
-_MODIFIERS = frozenset("has with without no is tag category layout".split())
+_MODIFIERS = frozenset(
+    "has with without no is tag category layout open closed enabled disabled".split()
+)
+# The id of a heading or section is mostly its title, as in "social-housing".
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TITLED = _HEADINGS | {"section", "article", "p", "a"}
+# Other block elements of HTML. A tag that is in none of these lists is named "other".
+_BLOCKS = frozenset(
+    "html head body main div hgroup ul ol dl table thead tbody tfoot caption blockquote pre figure"
+    " figcaption address center details summary fieldset label".split()
+)
+_KNOWN = _OPAQUE | _VOID | _INLINE | _SIBLING_CLOSED | _FURNITURE_TAGS | _TITLED | _BLOCKS
+_LABELS = 4_096
 _CONTENT_NAMES = frozenset("article post entry story content main".split())
 
 # How firmly markup declares an element to be the article.
@@ -46,7 +59,9 @@ UNDECLARED, BY_NAME, AS_MAIN, AS_ARTICLE = range(4)
 class Token(NamedTuple):
     """A tag, such as ``<p`` or ``</p``, or some ``text`` named after the element that holds it.
 
-    Tokens of one paragraph share their ``block`` number; ``depth`` counts the open elements.
+    Tokens of one paragraph share their ``block`` number; ``depth`` counts the open elements. Text
+    also has the ``label``, a hash, of the nearest class or id around it. If that or another names
+    page furniture, ``named`` tells which element it is by its place in the page.
     """
 
     name: str
@@ -55,6 +70,8 @@ class Token(NamedTuple):
     block: int
     depth: int
     declared: int
+    label: int = 0
+    named: int = 0
 
     @property
     def prose(self) -> int:
@@ -67,16 +84,28 @@ class _Element(NamedTuple):
     holder: str
     declared: int
     furniture: str | None
+    label: int = 0
+    named: int = 0
+    is_code: bool = False
 
 
-def _open(tag: str, attributes: str, parent: _Element) -> _Element:
-    """What an element's content is, from its own markup and that of its ancestors."""
-    given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+def _names(tag: str, given: dict[str, str]) -> set[str]:
+    """The words by which an element's class, id and role say what it is."""
     names = set()
-    if given and tag not in ("html", "body"):
-        for label in " ".join(given.get(name, "") for name in ("class", "id", "role")).split():
+    for attribute in ("class", "id", "role"):
+        for label in given.get(attribute, "").split():
             parts = {part.lower() for part in _NAME_PART.findall(label)}
-            names |= set() if parts & _MODIFIERS else parts
+            is_title = tag in _HEADINGS or tag in _TITLED and not parts <= _FURNITURE_NAMES
+            names |= set() if parts & _MODIFIERS or attribute == "id" and is_title else parts
+    return names
+
+
+def _open(tag: str, attributes: str, parent: _Element, position: int) -> _Element:
+    """What an element's content is, from its own markup and that of its ancestors."""
+    given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    # In source code, a class only colours the syntax.
+    is_code = parent.is_code or tag in ("pre", "code")
+    names = _names(tag, given) if given and not is_code and tag not in ("html", "body") else set()
 
     declared = UNDECLARED
     if tag == "article" or given.get("itemprop") == "articleBody":
@@ -86,22 +115,52 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     elif names & _CONTENT_NAMES:
         declared = BY_NAME
 
-    marks = {tag} & _FURNITURE_TAGS | (set() if declared == AS_MAIN else names & _FURNITURE_NAMES)
+    marks = {tag} & _FURNITURE_TAGS
+    named = set() if declared == AS_MAIN else names & _FURNITURE_NAMES
     if "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
         marks.add("hidden")
     if parent.declared == AS_ARTICLE or names & _CONTENT_NAMES - {"main"}:
         # An article's own header holds its headline.
-        marks.discard("header")
+        marks, named = marks - {"header"}, named - {"header"}
     # Some sites wrap the whole page in a form or forget to close a menu.
     escapes = declared == AS_MAIN or parent.furniture == "form" and (declared or tag == "h1")
     inherited = None if escapes else parent.furniture
-    holder = "a" if "a" in (tag, parent.holder) else parent.holder if tag in _INLINE else tag
-    furniture = inherited or min(marks, default=None)
-    return _Element(tag, holder, max(declared, parent.declared), furniture)
+    holder = "a" if "a" in (tag, parent.holder) else parent.holder if tag in _INLINE else _known(tag)
+    return _Element(
+        tag,
+        holder,
+        max(declared, parent.declared),
+        inherited or min(marks, default=None),
+        1 + zlib.crc32(" ".join(sorted(names)).encode()) % _LABELS if names else parent.label,
+        position if named else 0 if declared == AS_MAIN else parent.named,
+        is_code,
+    )
+
 
+def _known(tag: str) -> str:
+    return tag if tag in _KNOWN else "other"
 
-def tokenize(html: str) -> Iterator[Token]:
-    """The tags and the text of a page in order, without the text of scripts and page furniture."""
+
+def tokenize(html: str) -> list[Token]:
+    """The tags and the text of a page in order, without the text of scripts and page furniture.
+
+    A name such as "content-sidebar-wrap" erases nothing if its element holds the article: more
+    prose than the rest of the page, and a headline or the page's only sign of an article.
+    """
+    tokens, prose, headed, declared = list(_scan(html)), Counter(), set(), set()
+    for token in tokens:
+        if token.words:
+            prose[token.named] += token.prose
+            if token.name == "h1":
+                headed.add(token.named)
+            if token.declared:
+                declared.add(token.named)
+    candidates = headed if 0 in headed | declared else headed | declared
+    wrapper = max([0, *sorted(candidates)], key=prose.__getitem__)
+    return [token for token in tokens if token.named in (0, wrapper)]
+
+
+def _scan(html: str) -> Iterator[Token]:
     stack, open_tags = [_Element("", "body", UNDECLARED, None)], Counter()
     position = block = 0
 
@@ -117,7 +176,8 @@ def tokenize(html: str) -> Iterator[Token]:
         text, parent = html[position : markup.start() if markup else None], stack[-1]
         if text and not parent.furniture:
             text = unescape(_OUTSIZE_REFERENCE.sub("\ufffd", text))
-            yield Token(parent.holder, text, len(text.split()), block, len(stack), parent.declared)
+            within = parent.declared, parent.label, parent.named
+            yield Token(parent.holder, text, len(text.split()), block, len(stack), *within)
         position = markup.end() if markup else len(html)
         if not markup or not markup[2]:
             continue
@@ -126,14 +186,14 @@ def tokenize(html: str) -> Iterator[Token]:
         if closing or tag in _SIBLING_CLOSED and (parent.tag == tag or tag == parent.holder == "p"):
             close(tag)
         block += tag not in _INLINE
-        yield Token(f"<{closing}{tag}", "", 0, block, len(stack), stack[-1].declared)
+        yield Token(f"<{closing}{_known(tag)}", "", 0, block, len(stack), stack[-1].declared)
         if closing or tag in _VOID or tag == "svg" and attributes.endswith("/"):
             continue
         if tag in _OPAQUE:
             end = re.compile(rf"</{tag}\b|\Z", re.IGNORECASE).search(html, position)
             position = position if attributes.endswith("/") else end.start()
         else:
-            stack.append(_open(tag, attributes, stack[-1]))
+            stack.append(_open(tag, attributes, stack[-1], position))
             open_tags[tag] += 1
 
 

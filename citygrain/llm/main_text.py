@@ -2,8 +2,9 @@
 
 After Pasternack and Roth, *Extracting Article Text from the Web with Maximum Subsequence
 Segmentation* (2009). Words score above zero and tags below, by how often tokens like them lay
-inside the article on labelled pages. Pages whose markup declares their article supply those labels,
-and the weights carry over to the pages that do not.
+inside the article on labelled pages. Pages whose markup declares their article supply those labels.
+A token is known only by its element, its nearness to the headline and the class around it, so the
+weights work alike on the pages that declare nothing.
 """
 
 import math
@@ -20,26 +21,26 @@ from citygrain.llm.frames import bounded_sample, text_of, with_fields
 from citygrain.llm.html_tokens import AS_ARTICLE, AS_MAIN, BY_NAME, Token, is_inline, tokenize
 from citygrain.llm.words import chunks
 
-# Where a token lies: relative to the declared article, or on other pages relative to the headline.
-INSIDE, OUTSIDE = "inside", "outside"
+# Where a token lies relative to the headline.
 NEAR, FAR, ANYWHERE = "near", "far", "anywhere"
 
-# The share of a page's prose that a declaration of each rank must hold to be believed.
+# The share of a page's prose that a declaration of each rank must hold to serve as a label.
 _CREDIBLE_SHARE = {AS_ARTICLE: 0.1, AS_MAIN: 0.1, BY_NAME: 0.5}
 _HEADLINE_SHARE = 0.1
 # Elements that are normal within an article.
 _PROSE = frozenset(
     "p br h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption ul ol li dl dt dd tr td th".split()
 )
+# Elements that are part of something larger by their nature. A table cell may be a whole column.
+_PARTS = _PROSE - {"td"} | {"section", "header", "hgroup", "table", "tbody"}
 # Labelled tokens that the assumption about a token is worth.
 _PRIOR_TOKENS = 20
 # No evidence makes a token certain, which bounds every weight.
 _DOUBT = 0.02
-_MAX_FEATURES = 10_000
 
 
-def _declared_zones(tokens: Sequence[Token]) -> list[str] | None:
-    """Label tokens by the firmest believable declaration of the page, if there is one."""
+def _labels(tokens: Sequence[Token]) -> list[bool]:
+    """Which tokens the page's firmest believable declaration calls content; empty without one."""
     prose = Counter()
     for token in tokens:
         prose[token.declared] += token.prose
@@ -51,64 +52,76 @@ def _declared_zones(tokens: Sequence[Token]) -> list[str] | None:
             # Teasers and comments are marked up as articles too, but lack the page's headline.
             headed = [own and _has_headline(run) for own, run in zip(inside, stretches)]
             chosen = headed if rank == AS_ARTICLE and any(headed) else inside
-            return [INSIDE if own else OUTSIDE for own, run in zip(chosen, stretches) for _ in run]
-    return None
+            return [own for own, run in zip(chosen, stretches) for _ in run]
+    return []
 
 
 def _has_headline(tokens: Sequence[Token]) -> bool:
     return any(token.name == "h1" for token in tokens)
 
 
-def _headline_zones(tokens: Sequence[Token]) -> list[str]:
-    """Tokens are near if they lie in the smallest element with the headline and some more prose."""
-    headlines = [at for at, token in enumerate(tokens) if token.name == "h1" and token.words]
-    if headlines:
-        first = last = max(headlines, key=lambda at: tokens[at].words)
-        depth, held = tokens[first].depth, 0
-        needed = _HEADLINE_SHARE * sum(token.prose for token in tokens)
-        while held <= needed and depth:
-            depth -= 1
-            while first > 0 and tokens[first - 1].depth >= depth:
+def _zones(tokens: Sequence[Token]) -> list[str]:
+    """Tokens are near if they lie in the smallest whole with the headline and some more prose.
+
+    On a page without a headline, the longest text stands in for it.
+    """
+    texts = [(t.name == "h1", t.prose, -at) for at, t in enumerate(tokens) if t.words]
+    if texts:
+        is_headline, _, at = max(texts)
+        first = last = -at
+        held, needed = 0, _HEADLINE_SHARE * sum(prose for _, prose, _ in texts)
+        for depth in range(tokens[first].depth, 1, -1):
+            while tokens[first - 1].depth >= depth:
                 first -= 1
+                held += 0 if is_headline else tokens[first].prose
             while last + 1 < len(tokens) and tokens[last + 1].depth >= depth:
                 last += 1
                 held += tokens[last].prose
-        if any(token.words for token in (*tokens[:first], *tokens[last + 1 :])):
-            return [NEAR if first <= at <= last else FAR for at in range(len(tokens))]
+            element = tokens[first - 1].name.lstrip("<")
+            if element in ("body", "html"):
+                break
+            # HTML gives a heading no scope beyond the article that it stands in.
+            is_whole = held > needed or element == "article"
+            if is_whole and element not in _PARTS and not is_inline(element):
+                return [NEAR if first <= at <= last else FAR for at in range(len(tokens))]
     return [ANYWHERE] * len(tokens)
 
 
 def _assumed_content(name: str, zone: str) -> float:
     """The probability that a token is content, before any labelled page has been seen."""
-    if zone in (INSIDE, OUTSIDE):
-        return float(zone == INSIDE)
     is_tag = name.startswith("<")
     if name.lstrip("</") in _PROSE or is_tag and is_inline(name):
-        near, anywhere, far = 0.9, 0.8, 0.5 if is_tag else 0.12
+        near, anywhere, far = 0.97, 0.8, 0.5 if is_tag else 0.12
     elif is_tag:
-        near, anywhere, far = 0.5, 0.1, 0.05
+        near, anywhere, far = 0.9, 0.1, 0.05
     else:
-        near, anywhere, far = (0.1, 0.1, 0.02) if name == "a" else (0.7, 0.5, 0.08)
+        near, anywhere, far = (0.5, 0.1, 0.02) if name == "a" else (0.9, 0.5, 0.04)
     return {NEAR: near, ANYWHERE: anywhere, FAR: far}[zone]
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """Per token name and zone: how many labelled tokens were content, and how many in all."""
+    """Per token name or class label, and zone: the labelled tokens that were content, and all.
+
+    Unknown tags share one name and labels are hashed, so there are under 15,000 entries.
+    """
 
     counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
 
-    def weight(self, name: str, zone: str) -> float:
+    def weight(self, name: str, zone: str, label: int = 0) -> float:
         """A word scores the probability that it is content, and a tag the logarithm of its own."""
         assumed = _assumed_content(name, zone)
-        content, total = self.counts.get((name, zone), (0, 0))
-        likely = (content + _PRIOR_TOKENS * assumed) / (total + _PRIOR_TOKENS)
-        if zone not in (INSIDE, OUTSIDE):
-            # Pages that declare nothing are built differently from those that were learned from.
+        likely = self._updated(assumed, name, zone)
+        if zone == ANYWHERE:
+            # Pages without structure are built differently from those that were learned from.
             likely = 0.75 * likely + 0.25 * assumed
-        likely = min(max(likely, _DOUBT**2), 1 - _DOUBT**2)
+        likely = min(max(self._updated(likely, str(label), zone), _DOUBT**2), 1 - _DOUBT**2)
         return math.log(max(likely, _DOUBT)) if name.startswith("<") else likely
 
+    def _updated(self, prior: float, feature: str, zone: str) -> float:
+        content, total = self.counts.get((feature, zone), (0, 0))
+        return (content + _PRIOR_TOKENS * prior) / (total + _PRIOR_TOKENS)
+
 
 def learn_weights(pages: DataFrame, max_pages: int = 4_000) -> TokenWeights:
     """Count tokens on those of at most ``max_pages`` pages, drawn by hash, that declare an article.
@@ -120,23 +133,21 @@ def learn_weights(pages: DataFrame, max_pages: int = 4_000) -> TokenWeights:
         seen = Counter()
         for html in (value.as_py() for batch in batches for value in batch["html"]):
             tokens = [token for token in tokenize(html) if token.words or not token.text]
-            labels = _declared_zones(tokens) or []
-            for token, label, zone in zip(tokens, labels, _headline_zones(tokens)):
-                seen.update((token.name, each, label == INSIDE) for each in {label, zone, ANYWHERE})
+            for token, is_content, zone in zip(tokens, _labels(tokens), _zones(tokens)):
+                for name in (token.name, str(token.label)) if token.label else (token.name,):
+                    seen.update((name, each, is_content) for each in {zone, ANYWHERE})
         if seen:
             columns = [*zip(*seen), list(seen.values())]
             yield pa.record_batch(dict(zip(("name", "zone", "content", "tokens"), columns)))
 
     sample = bounded_sample(pages.select(text_of("html").alias("html")), max_pages, "html")
-    commonest = (
+    counts = (
         sample.repartition(pages.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(count, "name string, zone string, content boolean, tokens bigint")
         .groupBy("name", "zone")
-        .agg(F.expr("sum(int(content) * tokens)"), F.sum("tokens").alias("tokens"))
-        .orderBy(F.desc("tokens"), "name", "zone")
-        .limit(_MAX_FEATURES)
+        .agg(F.expr("sum(int(content) * tokens)"), F.sum("tokens"))
     )
-    return TokenWeights({row[:2]: row[2:] for row in commonest.collect()})
+    return TokenWeights({row[:2]: row[2:] for row in counts.collect()})
 
 
 def best_run(scores: Sequence[float]) -> range:
@@ -152,13 +163,9 @@ def best_run(scores: Sequence[float]) -> range:
 
 
 def article_text(html: str, weights: TokenWeights) -> str:
-    """The blocks that a page's best run touches, each with single spaces and joined by one.
-
-    Several blocks in a row that hold only links are a menu, and are left out.
-    """
-    tokens = list(tokenize(html))
-    zones = _declared_zones(tokens) or _headline_zones(tokens)
-    features = list(zip((token.name for token in tokens), zones))
+    """The blocks that a page's best run touches, each with single spaces and joined by one."""
+    tokens = tokenize(html)
+    features = [(token.name, zone, token.label) for token, zone in zip(tokens, _zones(tokens))]
     known = {feature: weights.weight(*feature) for feature in set(features)}
     run = best_run(
         [known[f] * (token.words if token.text else 1) for f, token in zip(features, tokens)]
@@ -167,13 +174,8 @@ def article_text(html: str, weights: TokenWeights) -> str:
         return ""
     first, last = tokens[run[0]].block, tokens[run[-1]].block
     inside = (token for token in tokens if token.text and first <= token.block <= last)
-    blocks = (list(block) for _, block in groupby(inside, lambda token: token.block))
-    worded = (block for block in blocks if any(token.words for token in block))
-    texts = []
-    for has_prose, stretch in groupby(worded, lambda block: any(token.prose for token in block)):
-        found = ["".join(token.text for token in block) for block in stretch]
-        texts += found if has_prose or len(found) == 1 else []
-    return " ".join(" ".join(texts).split())
+    blocks = groupby(inside, lambda token: token.block)
+    return " ".join(" ".join("".join(token.text for token in own) for _, own in blocks).split())
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
@@ -183,7 +185,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     adverts, forms or comments are left out, also where they interrupt the article. Character
     references are decoded. A null or empty page, or one without an article, gives an empty text.
     Repeated rows are each extracted, and other columns pass through unless they are called
-    ``text``.
+    ``text``. An empty table gives an empty result.
     """
 
     @F.arrow_udf("string")

@@ -94,7 +94,7 @@ def test_weights_from_labelled_pages_carry_over_to_unlabelled_ones(spark):
         ("<p>cut off <a href='", "cut off"),
         pytest.param("a&#" + "9" * 5_000 + ";b", "a\ufffdb", id="outsize reference"),
         ("<article><h1>Title</h1>one</article><article>" + "teaser " * 40, "Title one"),
-        ("<main><p>a<ul><li><a>x</a><li><a>y</a></ul><p>b<p><a>source</a><p>c", "a b source c"),
+        ("<main><p>a<ul><li><a>x</a><li><a>y</a></ul><p>b<p><a>source</a><p>c", "a x y b source c"),
         (
             "<table><tr><td><a>home</a><td><h1>Title</h1><div>one two three</div>"
             "<div>four five six</div></td><td>a word from us</td></table>",
@@ -106,6 +106,47 @@ def test_markup_and_furniture_are_left_out(html, text):
     assert article_text(html, TokenWeights()) == text
 
 
+STORY = "<h1>Title</h1><p>the first lines</p>"
+
+
+@pytest.mark.parametrize(
+    "html, ending",
+    [
+        (f"<article class='post comments-open'>{STORY}</article>", ""),
+        (
+            f"<div class='content-sidebar-wrap'><article>{STORY}</article>"
+            "<div class='sidebar'>about us</div></div>",
+            "",
+        ),
+        (f"<article>{STORY}<section id='social-housing'><p>rents</p></section>", " rents"),
+        (f"<article>{STORY}<h2 id='binary-search'>Binary search</h2><p>halve", " Binary search halve"),
+        (f"<article>{STORY}<pre>x = 1 <span class='comment'># one</span></pre>", " x = 1 # one"),
+        (f"<article>{STORY}<ul><li><a>source</a></li><li><a>other</a></li></ul>", " source other"),
+        (f"<article><section>{STORY}</section><section><p>end</p></section></article>", " end"),
+    ],
+)
+def test_no_name_erases_a_part_of_the_article(html, ending):
+    for page in (html, html.replace("article", "div")):
+        whole = f"<body><nav>menu</nav>{page}"
+        assert article_text(whole, TokenWeights()) == f"Title the first lines{ending}"
+
+
+def test_a_class_is_learned_to_mean_furniture(spark):
+    page = "<body><{0}><p>some words of the story</p></{0}><p class='kasten'>buy this</p></body>"
+    weights = learn_weights(frame(spark, [(n, page.format("main")) for n in range(300)], PAGES))
+    assert article_text(page.format("span"), TokenWeights()).endswith("buy this")
+    assert article_text(page.format("span"), weights) == "some words of the story"
+
+
+def test_held_out_pages_need_no_declaration(spark):
+    pages = jobs.table(spark, data_dir("sf0.1"), "pages")
+    weights = learn_weights(pages.where("page_id % 2 = 0"))
+    for (html,) in pages.where("page_id % 2 = 1").select("html").collect():
+        article = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+        text = " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
+        assert article_text(html.replace("article>", "div>"), weights) == text
+
+
 def test_job_returns_each_declared_article_whole(spark):
     folder = data_dir("sf0.01")
     pages = dict(jobs.table(spark, folder, "pages").select("page_id", "html").collect())
