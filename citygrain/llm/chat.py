@@ -7,16 +7,20 @@ An event has ``conv_id``, the ``turn`` that it concerns, a sequence number ``seq
 - ``delta`` appends streamed text to it;
 - ``edit`` and ``regenerate`` discard what it said and start again from the event's text;
 - ``delete`` withdraws it.
+
+Sequence numbers run through the whole conversation. An edit or regeneration also withdraws the
+messages that later turns had at that moment, since those answered what is now gone.
 """
 
+import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +30,12 @@ from citygrain.llm.words import chunks
 
 # Rendered text that is gathered before it is handed on.
 _BATCH_CHARS = 2**20
+_REWRITES = ("regenerate", "edit")
+# Stands at the head of a part for the latest rewrite in the parts before it.
+_EARLIER_REWRITE = "earlier rewrite"
+_DIGESTS = """
+    n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint
+"""
 
 
 @dataclass(frozen=True)
@@ -77,26 +87,32 @@ class ChatTemplate:
 
 def events_from_turns(turns: DataFrame) -> DataFrame:
     """The log of a table that already holds one finished message per row."""
-    kind, seq = F.lit("message").alias("kind"), F.lit(0).alias("seq")
+    kind, seq = F.lit("message").alias("kind"), F.lit(None).cast("int").alias("seq")
     return turns.select("conv_id", "turn", seq, kind, "role", "text")
 
 
 def fold(events: Iterable[dict]) -> Iterator[tuple[str, str]]:
     """Each message's final role and text, from a conversation's events by turn and sequence."""
-    for _, history in groupby(events, itemgetter("turn")):
-        role, pieces, withdrawn = "", [], False
+    rewrites = []
+    for _, history in groupby(events, lambda e: (e["kind"] == _EARLIER_REWRITE, e["turn"])):
+        rewrites = sorted(rewrites)[-1:]
+        earlier, messages, previous = tuple(rewrites), [], None
         for event in history:
-            kind = event["kind"]
-            if kind == "message":
-                if pieces and not withdrawn:
-                    yield role, "".join(pieces)
-                role = ""
-            if kind != "delta":
-                pieces, withdrawn = [], kind == "delete"
-            role = role or event["role"]
-            pieces.append(event["text"])
-        if not withdrawn:
-            yield role, "".join(pieces)
+            kind, seq = event["kind"], event["seq"]
+            if seq is not None and kind in (*_REWRITES, _EARLIER_REWRITE):
+                rewrites.append(seq)
+            if kind == _EARLIER_REWRITE or seq is not None and event == previous:
+                continue
+            previous = event
+            if kind == "message" or not messages:
+                messages.append({"role": ""})
+            message = messages[-1]
+            if kind != "delta" or "pieces" not in message:
+                is_stale = seq is not None and any(seq < rewrite for rewrite in earlier)
+                message |= {"pieces": [], "withdrawn": kind == "delete" or is_stale}
+            message["role"] = message["role"] or event["role"]
+            message["pieces"].append(event["text"])
+        yield from ((m["role"], "".join(m["pieces"])) for m in messages if not m["withdrawn"])
 
 
 def format_conversations(
@@ -105,14 +121,16 @@ def format_conversations(
     """Fold and render a log: ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``.
 
     One shuffle partitions the log by conversation and sorts it. A long conversation is cut every
-    ``turns_per_part`` turn numbers, so it spreads over tasks; its transcript is its parts' texts in
-    order. Loss spans count code points within their part, the end exclusive.
+    ``turns_per_part`` turn numbers, so it spreads over tasks, each told of the latest rewrite before
+    its part. A transcript is its parts' texts in order. Loss spans count code points within their
+    part, the end exclusive.
 
     A null role or text is empty, and a null kind is ``message``; unknown kinds are ignored. A delta
     or edit whose opening event was lost opens the message itself. Null turns and sequence numbers
-    come last, ties go by kind, role and text, and repeated events each apply, so a repeated
-    ``message`` is a further turn. Events without a ``conv_id`` form one conversation, and a part
-    with all its messages withdrawn has no row. Other columns are ignored.
+    come last, and ties go by kind, role and text. An event that was delivered twice applies once,
+    but without a sequence number a repeated ``message`` is a further turn. Events without a
+    ``conv_id`` form one conversation, and a part with all its messages withdrawn has no row, nor
+    has an empty log. Texts of any length are kept whole, and other columns are ignored.
     """
     kinds = ["message", "regenerate", "edit", "delta", "delete"]
     ((_, id_type),) = events.select("conv_id").dtypes
@@ -138,17 +156,60 @@ def format_conversations(
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
     part = F.expr(f"coalesce(bigint(turn) div {turns_per_part}, {2**63 - 1})")
+    log = events.select(
+        *("conv_id", part.alias("part"), "turn", "seq"),
+        F.coalesce("kind", F.lit("message")).alias("kind"),
+        *(text_of(name).alias(name) for name in ("role", "text")),
+    ).where(F.col("kind").isin(kinds))
+    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rewrites = (
+        log.groupBy("conv_id", "part")
+        .agg(F.max(F.when(F.col("kind").isin(*_REWRITES), F.col("seq"))).alias("seq"))
+        .withColumns({"seq": F.max("seq").over(before), "kind": F.lit(_EARLIER_REWRITE)})
+        .where("seq IS NOT NULL")
+        .withColumn("text", F.lit(""))
+    )
     return (
-        events.select(
-            *("conv_id", part.alias("part"), "turn", "seq"),
-            F.coalesce("kind", F.lit("message")).alias("kind"),
-            *(text_of(name).alias(name) for name in ("role", "text")),
-        )
-        .where(F.col("kind").isin(kinds))
+        log.unionByName(earlier_rewrites, allowMissingColumns=True)
         .repartition("conv_id", "part")
         .sortWithinPartitions(
-            *("conv_id", "part", F.asc_nulls_last("turn"), F.asc_nulls_last("seq")),
+            *("conv_id", "part", F.col("kind") != _EARLIER_REWRITE),
+            *(F.asc_nulls_last("turn"), F.asc_nulls_last("seq")),
             *(F.array_position(F.lit(kinds), F.col("kind")), "role", "text"),
         )
         .mapInArrow(render, schema)
     )
+
+
+def read_back(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Parse formatted ``parts`` again, and digest each conversation's turns and its trained text.
+
+    Equal digests show that nothing was lost or forged on the way. A digest has to see its text in
+    order, so a conversation's parts stream through one task, one at a time.
+    """
+    schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(conv_id: int, ordered: Iterator[dict]) -> tuple:
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for part in ordered:
+            formatted_chars += len(part["text"])
+            for role, text in template.parse(part["text"]):
+                n_turns += 1
+                turns.update(f"{role}\n{text}\n".encode())
+            for span in part["loss_spans"]:
+                trained = template.unescape(part["text"][span["start"] : span["end"]])
+                loss_chars += len(trained)
+                loss.update(trained.encode())
+        return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
+        rows = (row for piece in slices for row in piece.to_pylist())
+        digests = (digest(*group) for group in groupby(rows, itemgetter("conv_id")))
+        for done in batched(digests, 1_000):
+            yield pa.record_batch(list(zip(*done)), schema=arrow_schema)
+
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return ordered.mapInArrow(digest_all, schema)

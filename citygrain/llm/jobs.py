@@ -8,7 +8,7 @@ role, text), each as ``<name>.parquet``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrain.llm import context_mixing, mixing, quality_rules, secret_scan
+from citygrain.llm import chat, context_mixing, mixing, quality_rules, secret_scan
 from citygrain.llm.decontamination import find_contamination
 from citygrain.llm.frames import (
     KEY,
@@ -54,13 +54,15 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_mix(docs: DataFrame, keep: list[str], budget_share: float = 0.5) -> DataFrame:
     """Mix ``budget_share`` of the words of ``docs`` to :data:`MIX_TARGETS`.
 
-    The result has the columns to ``keep``, the ``topic`` and ``n_tokens`` derived from the text,
-    and those of :func:`~citygrain.llm.mixing.mix`.
+    The result has the columns to ``keep``, ``topic``, ``n_tokens`` and those of
+    :func:`~citygrain.llm.mixing.mix`, whose rules for odd rows apply. The topic is that column of
+    ``docs`` or else a keyword's. A null or empty text has no tokens, and a long one counts whole.
     """
+    topic = F.col("topic") if "topic" in docs.columns else mixing.keyword_topic(text_of())
     described, measured = settle_and_measure(
         docs.select(
             *keep,
-            mixing.keyword_topic(text_of()).alias("topic"),
+            topic.alias("topic"),
             F.size(words_of(text_of())).cast("bigint").alias("n_tokens"),
         ),
         tokens=F.sum("n_tokens"),
@@ -140,6 +142,12 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation rendered for fine-tuning, with the spans that are trained on."""
+    turns = table(spark, data_dir, "conversations")
+    return chat.format_conversations(chat.events_from_turns(turns))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses with its repeated 35-word passages, and a digest of the rest."""
     cleaned = remove_repeats(table(spark, data_dir, "documents"), min_words=35)

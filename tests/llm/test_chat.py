@@ -1,14 +1,17 @@
 """Every conversation in this file is made up for the tests."""
 
+import hashlib
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from citygrain.llm.chat import ChatTemplate, events_from_turns, format_conversations
+from citygrain.llm import jobs
+from citygrain.llm.chat import ChatTemplate, events_from_turns, format_conversations, read_back
 from tests.llm.corpus import with_clashing_columns
-from tests.support import frame, physical_plan
+from tests.support import data_dir, frame, physical_plan
 
 EVENTS = "conv_id bigint, turn bigint, seq bigint, kind string, role string, text string"
 TEMPLATE = ChatTemplate()
@@ -60,7 +63,7 @@ def test_deltas_edits_and_regenerations_fold_in_sequence_order(spark):
     rows += [(8, 0, 0, "message", "user", "gone"), (8, 0, 1, "delete", None, None)]
     random.Random(18).shuffle(rows)
     parts = format_conversations(with_clashing_columns(frame(spark, rows, EVENTS)))
-    assert physical_plan(parts).count("Exchange") == 1
+    assert physical_plan(parts).count("REPARTITION_BY_COL") == 1
     assert transcripts(parts) == {
         7: [("user", "What is 2+2?"), ("assistant", "Four."), ("user", "lost its opening")]
     }
@@ -71,6 +74,40 @@ def test_deltas_edits_and_regenerations_fold_in_sequence_order(spark):
     ) == (3, ["Four."])
 
 
+def test_random_logs_delivered_more_than_once_equal_a_sequential_fold(spark):
+    rng, rows, expected = random.Random(24), [], {}
+    for conv_id in range(150):
+        turns = {}
+        for seq in range(rng.randrange(30)):
+            (kind,) = rng.choices(["message", "delta", "edit", "regenerate", "delete"], [5, 6, 1, 1, 1])
+            turn, role, text = rng.randrange(7), rng.choice(["user", "assistant"]), f"{seq};"
+            rows += [(conv_id, turn, seq, kind, role, text)] * rng.randint(1, 3)
+            if kind == "message" or turn not in turns:
+                turns.setdefault(turn, []).append({"role": role, "text": "", "shown": True})
+            if kind != "delta":
+                turns[turn][-1] |= {"text": "", "shown": kind != "delete"}
+            turns[turn][-1]["text"] += text
+            if kind in ("edit", "regenerate"):
+                for stale in (message for later in turns if later > turn for message in turns[later]):
+                    stale["shown"] = False
+        if shown := [(m["role"], m["text"]) for t in sorted(turns) for m in turns[t] if m["shown"]]:
+            expected[conv_id] = shown
+    rng.shuffle(rows)
+    for turns_per_part in (2, 256):
+        parts = format_conversations(frame(spark, rows, EVENTS), turns_per_part=turns_per_part)
+        assert transcripts(parts) == expected
+
+
+def test_the_jobs_transcripts_read_back_as_the_table(spark):
+    table = pq.read_table(f"{data_dir('sf0.01')}/conversations.parquet").sort_by("turn").to_pandas()
+    digests = read_back(jobs.chat_transcripts(spark, data_dir("sf0.01"))).orderBy("conv_id")
+    for row, (conv_id, turns) in zip(digests.collect(), table.groupby("conv_id"), strict=True):
+        said = "".join(turns.role + "\n" + turns.text + "\n")
+        trained = "".join(turns.text[turns.role == "assistant"])
+        hashes = [hashlib.sha256(text.encode()).hexdigest() for text in (said, trained)]
+        assert row[:5] == (conv_id, len(turns), hashes[0], len(trained), hashes[1])
+
+
 def test_a_long_conversation_is_cut_into_parts(spark):
     messages = [(("user", "assistant")[n % 2], str(n)) for n in range(1_000)]
     rows = [(1, n - 300, 0, "message", *message) for n, message in enumerate(messages)]
