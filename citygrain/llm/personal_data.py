@@ -93,7 +93,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Every row is read whole and by itself, repeated ones included. A null or empty text has no
     identifiers and stays as it is. Other columns pass through, unless they bear one of the two
-    names.
+    names. An empty table gives an empty result.
     """
     schema, arrow_type = findings_type("identifiers", "disguised boolean")
 

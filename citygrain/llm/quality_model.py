@@ -218,7 +218,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, max_examples: int = 20_00
     """:func:`train`, then give the ``doc_id`` and ``score`` of each row; texts are read once.
 
     A null or empty text scores 0. Rows with a null or repeated id each get their own score, and
-    other columns are ignored.
+    other columns are ignored. An empty table gives an empty result.
     """
     examples = _examples(docs, trusted)
     score = _fit(examples, max_examples).score(F.col("features"))
@@ -226,5 +226,9 @@ def score_quality(docs: DataFrame, trusted: DataFrame, max_examples: int = 20_00
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows that score 0.5 or more, with all their columns and without a shuffle."""
+    """The rows that score 0.5 or more, with all their columns and without a shuffle.
+
+    Null and empty texts go. Long texts count whole, repeated rows stay or go together, and an empty
+    table stays empty.
+    """
     return docs.where(model.score(text_features(text_of())) >= 0.5)

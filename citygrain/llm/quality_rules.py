@@ -135,7 +135,7 @@ def apply_rules(
 
     Every row is judged whole and by itself, repeated ones included. A null text counts as empty,
     and a rule that gives null does not reject. Other columns pass through, unless they bear a new
-    name.
+    name. An empty table gives an empty result.
     """
     measures = text_measures(text_of())
     reported = F.struct(*named({name: measures[name] for name in report}))

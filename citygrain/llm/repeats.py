@@ -264,8 +264,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, seed_words: int = 12) -
     ``seed_words`` trades more anchors against more chance matches, and never changes the result.
 
     A null or empty text has no words. A repeated row is the same document and does not repeat
-    itself, whereas different texts under one id, or under none, are different documents. Other
-    columns are ignored.
+    itself, whereas different texts under one id, or under none, are different documents. A very
+    long text is searched whole. Other columns are ignored, and an empty table gives no rows.
     """
     if not 1 <= seed_words <= min_words:
         raise ValueError("A seed needs at least one word, and no more than the shortest repeat")

@@ -71,6 +71,7 @@ def scan_secrets(
 
     Every row is scanned whole and by itself, repeated ones included. A null or empty text has no
     secrets and stays as it is. Other columns pass through, unless they bear one of the two names.
+    An empty table gives an empty result.
     """
     schema, arrow_type = findings_type("secrets")
     queries = [required_trigrams(rule.pattern) for rule in rules]

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from citygrain.llm import jobs
 from citygrain.llm.mixing import keyword_topic, mix, shares, tempered
 from tests.llm.corpus import with_clashing_columns
-from tests.support import frame, physical_plan
+from tests.support import data_dir, frame, physical_plan
 
 SCHEMA = "doc_id bigint, source string, lang string, topic int, n_tokens bigint"
 
@@ -98,3 +99,19 @@ def test_texts_about_the_same_keyword_share_a_topic(spark):
     topics = frame(spark, zip(texts), "text string").select(keyword_topic(F.col("text"), 1_000))
     found = [topic for (topic,) in topics.collect()]
     assert found[::2] == found[1::2] and len(set(found)) == 3
+
+
+def test_the_job_meets_every_margin_on_sparse_cells(spark):
+    mixed = jobs.source_mix(spark, data_dir("sf0.001")).toPandas()
+    mixed["drawn"] = mixed.expected_copies * mixed.n_tokens
+    for name, exponent in (("source", 0.5), ("lang", 0.7), ("topic", 0.5)):
+        margin = mixed.groupby(name)[["n_tokens", "drawn"]].sum()
+        wanted = margin.n_tokens**exponent / (margin.n_tokens**exponent).sum()
+        assert list(margin.drawn) == pytest.approx(list(wanted * mixed.n_tokens.sum() / 2), rel=2e-3)
+
+
+def test_a_corpus_that_has_topics_is_mixed_by_them(spark):
+    rows = [(1, "a " * 900, "s", "en", "sport"), (2, "a " * 100, "s", "en", "law"), (3, None)]
+    docs = frame(spark, rows, "doc_id int, text string, source string, lang string, topic string")
+    mixed = jobs.balanced_mix(docs, ["doc_id", "source", "lang"], 0.4).orderBy("doc_id").collect()
+    assert [row.expected_copies * row.n_tokens for row in mixed] == pytest.approx([300, 100, 0])

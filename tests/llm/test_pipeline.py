@@ -1,9 +1,12 @@
 import random
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
 from citygrain.sources.warehouse import Warehouse
-from tests.llm.corpus import edited, prose, with_clashing_columns
-from tests.support import frame
+from tests.llm.corpus import BLANK_TEXTS, edited, prose, with_clashing_columns
+from tests.support import data_dir, frame
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -61,3 +64,23 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
 
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, store(spark, tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_takes_blank_long_and_repeated_rows(spark, tmp_path, name):
+    rng = random.Random(25)
+    texts = [*BLANK_TEXTS, *(" ".join(prose(rng, n)) for n in [60_000, *[150] * 30])]
+    rows = [(n, text, None, None, None) for n, text in enumerate(texts)] + [(4, texts[4])]
+    folder = store(spark, tmp_path, documents=rows, labels=[(n, 1) for n in range(3, 34)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder).collect()
+    assert all(row.text == texts[row.doc_id] for row in result)
+    kept = Counter(row.doc_id for row in result)
+    assert [kept[n] for n in range(3)] == [name not in ("quality_classifier", "source_mixing")] * 3
+    if name not in ("quality_classifier", "source_mixing"):
+        assert (kept[3], kept[4]) == (1, 1 if name == "near_duplicates" else 2)
+
+
+def test_the_smallest_sample_goes_through(spark):
+    mixed = corpus_pipeline.run(spark, data_dir("sf0.001")).collect()
+    assert len(mixed) > 50 and max(row.target_miss for row in mixed) <= 1e-3

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
-from citygrain.llm import jobs
+from citygrain.llm import jobs, quality_model
 from citygrain.llm.quality_model import drop_low_quality, minimise_risk, score_quality, train
 from tests.llm.corpus import BLANK_TEXTS, documents, prose
 from tests.support import data_dir, frame
@@ -73,3 +73,20 @@ def test_nothing_to_learn_from(spark):
     scores = score_quality(documents(spark, [(1, "a"), (2, None)]), nobody)
     assert dict(scores.collect()) == {1: 0.5, 2: 0.0}
     assert score_quality(documents(spark, []), nobody).collect() == []
+
+
+@pytest.mark.parametrize("shift", [0.0, -3.0], ids=["risk above zero", "risk below zero"])
+def test_the_gradient_equals_finite_differences_of_the_risk(monkeypatch, shift):
+    rng, prior, weights = np.random.default_rng(1), 0.6, np.array([0.9, 0.4, 0.2])
+    positives, unlabelled = rng.normal(size=(40, 3)), rng.normal(shift, size=(60, 3))
+
+    def objective(at: np.ndarray) -> float:
+        good, mixed = (np.mean(1 / (1 + np.exp(-rows @ at))) for rows in (positives, unlabelled))
+        negative_risk = mixed - prior * good
+        assert (negative_risk < 0) == (shift < 0)
+        return -negative_risk if shift else prior * (1 - good) + negative_risk
+
+    monkeypatch.setattr(quality_model, "_descend", lambda start, gradient, _: gradient(start))
+    slopes = [(objective(weights + h) - objective(weights - h)) / 2e-6 for h in 1e-6 * np.eye(3)]
+    found = minimise_risk(positives, unlabelled, prior, weights)
+    assert found == pytest.approx(slopes, rel=1e-5)
