@@ -2,7 +2,8 @@
 
 Each stage takes the session, what the stage before it kept, and the folder of tables. All but the
 last return exactly the columns of ``documents``; any further column is dropped. An empty input
-gives an empty output.
+gives an empty output. Every stage reads texts of any length whole, and all but the near-duplicate
+stage treat a repeated row as a row of its own.
 """
 
 import argparse
