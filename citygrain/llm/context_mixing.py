@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citygrain.llm.frames import text_of
+from citygrain.llm.frames import settle, text_of
 from citygrain.llm.words import GOLDEN_RATIO, run_starts
 
 # Ends every text, and cannot occur in UTF-8.
@@ -160,7 +160,7 @@ def train(docs: DataFrame, settings: ContextMixing = ContextMixing()) -> Model:
         .applyInArrow(add_up, "predictor bigint, shard bigint, odds binary")
     )
     odds = [np.zeros(_BUCKET << each.bits, np.int8) for each in settings.predictors]
-    for predictor, shard, packed in shards.collect():
+    for predictor, shard, packed in settle(shards).collect():
         part = odds[predictor][shard * _CELLS_PER_SHARD :][:_CELLS_PER_SHARD]
         part[:] = np.frombuffer(packed, np.int8)[: len(part)]
     return Model(settings, tuple(table.reshape(-1, _BUCKET) for table in odds))
@@ -180,6 +180,8 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
 
     @F.arrow_udf("double")
     def code_length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A reused worker may still hold the buffers of another job.
+        pa.default_memory_pool().release_unused()
         tables = [_path_odds(odds) for odds in shared.value]
         for batch in batches:
             nats = np.zeros(len(batch))

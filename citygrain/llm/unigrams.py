@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from citygrain.functions.text import quoted
-from citygrain.llm.frames import text_of
+from citygrain.llm.frames import settle_and_measure, text_of
 from citygrain.llm.words import Words, chunks, run_starts, string_hashes
 from citygrain.runtime import checkpoint_and_measure
 
@@ -51,6 +51,7 @@ def score_unigrams(
         slices = (batch[part] for batch in batches for part in chunks(batch["text"], segment_bytes))
         for segment, texts in enumerate(slices, TaskContext.get().partitionId() << 24):
             yield from _encode(segment, texts, arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     encoded, seen = checkpoint_and_measure(
         rows.mapInArrow(encode, schema),
@@ -64,7 +65,7 @@ def score_unigrams(
             for segment, words, own in zip(*batch.columns):
                 yield _packets(segment, words.values, _numbers(own, np.int32), n_shards)
 
-    answers, counted = checkpoint_and_measure(
+    answers, counted = settle_and_measure(
         encoded.where("words IS NOT NULL")
         .select("segment", "words", "own")
         .mapInArrow(ask, f"shard bigint, {_ENCODED}")
