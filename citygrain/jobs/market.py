@@ -128,7 +128,7 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparable_sales(
     spark: SparkSession, data_dir: str, count: int = 5, reach_m: float = 1000.0, days: int = 365
 ) -> DataFrame:
-    """Each sale with its nearest recent sales of similar dwellings, and its price against theirs."""
+    """Each sale priced against its nearest recent sales of similar dwellings."""
     return deeds.comparable_sales(_city_sales(spark, data_dir), count, reach_m, days)
 
 

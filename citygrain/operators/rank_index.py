@@ -99,7 +99,7 @@ class RankIndex:
 
         def at_rank(slot: int) -> str:
             below = f"sort_array(collect_list(value) FILTER (WHERE slot = {slot} AND value < high))"
-            place, high = (f"max({name}) FILTER (WHERE slot = {slot})" for name in ("place", "high"))
+            place, high = (f"max({n}) FILTER (WHERE slot = {slot})" for n in ("place", "high"))
             return f"coalesce(get({below}, int(least({place}, {2**31 - 1}))), {high})"
 
         def quantile(number: int, name: str) -> Column:

@@ -41,7 +41,7 @@ class RecentNeighbours:
     def attach(
         self, events: DataFrame, event_id: str, date: str, alike: Sequence[str], value: str
     ) -> DataFrame:
-        """Add ``neighbours``: the ``event_id``, ``value`` and ``distance_m`` of each, nearest first.
+        """Add ``neighbours``, nearest first, each with ``event_id``, ``value`` and distance.
 
         Neighbours agree in the columns ``alike``, null with null. Of equally near ones the later
         comes first, then the lower id. Events without a date or a usable position are left out.
@@ -84,7 +84,7 @@ class RecentNeighbours:
     def _search(
         self, queries: DataFrame, offers: Lookup, carried: list[str], radius: float
     ) -> DataFrame:
-        """The ``neighbours`` within ``radius``, from the eight cubic cells that its ball reaches."""
+        """The ``neighbours`` within ``radius``, from the eight cubes that its ball reaches."""
         chord, cell = f"{radius * 1.001}D", f"{radius * 2.002}D"
         probes = in_space(queries, "longitude", "latitude", "_place")
         probes = probes.selectExpr("*", f"{self._slot('_day')} AS _slot")

@@ -3,6 +3,7 @@
 They are published together, as a numbered release, so no reader meets a mix of old and new.
 """
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
@@ -83,7 +84,7 @@ def release(warehouse: Warehouse, tables: Mapping[str, tuple[Plan, Warehouse]])
 
     writes = {name: partial(stage, name, *table) for name, table in tables.items()}
     staged = run_concurrently(warehouse.spark, writes).values()
-    return warehouse.releases.publish({n: version for part in staged for n, version in part.items()})
+    return warehouse.releases.publish(dict(ChainMap(*staged)))
 
 
 def compare_releases(warehouse: Warehouse, before: int, after: int) -> DataFrame:
@@ -95,7 +96,8 @@ def compare_releases(warehouse: Warehouse, before: int, after: int) -> DataFrame
     def figures(number: int, column: str) -> DataFrame:
         stored = warehouse.releases.open(number)
         tables = {name: stored.read(name) for name in TABLES}
-        parts = [row_counts(tables, "table_name").unpivot("table_name", "nb_rows", "metric", column)]
+        sizes = row_counts(tables, "table_name")
+        parts = [sizes.unpivot("table_name", "nb_rows", "metric", column)]
         for name, key in ((SCORECARD, DISTRICT), (BLOCK_PRICES, BLOCK)):
             fields = tables[name].drop(key).schema
             numbers = [f.name for f in fields if isinstance(f.dataType, NumericType)]

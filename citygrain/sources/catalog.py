@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from citygrain.errors import SourceError
+from citygrain.functions.text import quoted
 from citygrain.sources.documents import read_documents
 from citygrain.sources.files import is_complete, join_path, new_folder
 from citygrain.sources.manifests import Log, retire
@@ -37,7 +38,8 @@ class Snapshot:
         return name in self.versions or is_complete(self.spark, join_path(self.root, name))
 
     def path(self, name: str) -> str:
-        return join_path(self.root, self.versions[name]["folder"] if name in self.versions else name)
+        version = self.versions.get(name)
+        return join_path(self.root, version["folder"] if version else name)
 
     def read(self, name: str) -> DataFrame:
         path = self.path(name)
@@ -49,7 +51,7 @@ class Snapshot:
         if self.versions[name]["format"] == JSON:
             return read_documents(self.spark, path, schema)
         # Partition columns would otherwise come last.
-        return self.spark.read.schema(schema).parquet(path).to(schema)
+        return self.spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
     def inputs(self, name: str) -> dict[str, str] | None:
         """What a dataset was built from, if that was recorded."""

@@ -79,7 +79,8 @@ def _spans(files: SplitFiles, sep: str) -> DataFrame:
     )
     # A range that ends alike from either state makes all the flips before it irrelevant.
     forgotten = F.expr("max(IF(if_plain.ends_quoted = if_quoted.ends_quoted, flips, NULL))")
-    next_start = F.lead("first", default=END_OF_FILE).over(Window.partitionBy("path").orderBy("start"))
+    in_order = Window.partitionBy("path").orderBy("start")
+    next_start = F.lead("first", default=END_OF_FILE).over(in_order)
     return (
         surveyed.withColumn("flips", before(F.sum("if_plain.ends_quoted")))
         .withColumn("quoted", (F.col("flips") - before(forgotten)) % 2 == 1)

@@ -59,7 +59,7 @@ def read_feature_texts(files: SplitFiles) -> DataFrame:
         "name string, record_no bigint, alone boolean, text binary",
     )
     missing = ~F.col("alone") & ~as_text("text").rlike(r"\S")
-    refusal = F.raise_error(F.lit("A FeatureCollection is not well-formed: it has a comma too many"))
+    refusal = F.raise_error(F.lit("A FeatureCollection is not well-formed: a comma too many"))
     text = F.when(missing, refusal).otherwise(as_text("text"))
     return texts.select("name", "record_no", text.alias("text"))
 

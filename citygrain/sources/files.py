@@ -103,7 +103,7 @@ def new_folder(root: str, prefix: str) -> str:
 
 
 def discard(spark: SparkSession, path: str) -> bool:
-    """Remove ``path`` if this run made it or the folder that it is in; return whether it is gone."""
+    """Remove ``path`` if this run made it or the folder it is in; return whether it is gone."""
     filesystem, location = _locate(spark, path)
     parent, _, name = path.rpartition("/")
     if path in _made or (parent in _made and name.strip(".")):

@@ -1,4 +1,4 @@
-"""Atomic changes on plain files: write new folders, then publish one small manifest that names them.
+"""Atomic changes on plain files: write new folders, then publish one manifest that names them.
 
 Manifests are numbered JSON files that are never changed, and the highest number is current. A
 writer that stops at any point has thus either published its whole change or nothing, and a reader

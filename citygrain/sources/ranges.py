@@ -2,7 +2,7 @@
 
 Where a record starts may depend on every byte before it: a line break inside quotes ends nothing.
 Such a file is read in two passes. The first sums each range up for every state in which it might
-begin, and a window over those few rows gives each its true state. The second then reads the records.
+begin, and a window over those few rows gives each its true state. The second reads the records.
 """
 
 import math

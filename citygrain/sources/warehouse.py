@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citygrain.runtime import Limit, scratch_folder
 from citygrain.sources.catalog import JSON, Catalog, Version
@@ -69,11 +70,16 @@ class Warehouse:
     ) -> Version:
         """Stage a table in which filters skip folders by ``partition_by`` and rows by ``sort_by``.
 
-        Rebalancing gives a small partition one file and splits a hot one over many tasks.
+        A small partition gets one file and a hot one is split over many tasks, into files whose
+        ranges of ``sort_by`` do not overlap.
         """
 
         def write(rows: DataFrame, path: str) -> None:
-            rows = rows.hint("rebalance", *partition_by)
+            if sort_by:
+                # The hash lets even one very common value span several files.
+                rows = rows.repartitionByRange(*partition_by, *sort_by, F.xxhash64(*rows.columns))
+            else:
+                rows = rows.hint("rebalance", *partition_by)
             writer = rows.sortWithinPartitions(*partition_by, *sort_by).write
             writer = writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP.of(self.spark))
             writer.parquet(path, partitionBy=list(partition_by))

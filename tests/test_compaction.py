@@ -93,12 +93,12 @@ def test_every_row_is_read_once_whatever_happens_during_a_compaction(store, monk
 
 
 def test_a_large_day_is_merged_into_files_of_consecutive_times(spark, store):
-    rows = spark.range(40_000).selectExpr("int(id) AS id", "timestamp_seconds(id * 7 % 40000) AS at")
-    store.append(rows, 0)
+    rows = spark.range(40_000).selectExpr("int(id)", "timestamp_seconds(id * 7 % 40000)")
+    store.append(rows.toDF("id", "at"), 0)
     with session_conf(spark, {COMPACTED_FILE_BYTES.key: 150_000}):
         store.compact("2026")
-    spans = store.read().selectExpr("_metadata.file_name", "bigint(at) AS at", "-bigint(at) AS back")
-    bounds = sorted(row[1:] for row in spans.groupBy("file_name").min("at", "back").collect())
+    spans = store.read().selectExpr("_metadata.file_name", "bigint(at) AS at", "-bigint(at) AS ago")
+    bounds = sorted(row[1:] for row in spans.groupBy("file_name").min("at", "ago").collect())
     assert 1 < len(bounds) < 6 and store.read().count() == 40_000
     assert all(-last < first for (_, last), (first, _) in zip(bounds, bounds[1:]))
 

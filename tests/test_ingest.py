@@ -74,7 +74,8 @@ def test_a_table_of_columns_overrides_the_built_in_headers(spark, raw, load):
         (n, "facilities", name, "double" if "lambert" in name else "string", f"{header} (2026)")
         for n, (header, name) in enumerate(ingest.HEADERS["facilities"].items())
     ]
-    schema = "column_id int, table_name string, column_name string, column_type string, header string"
+    schema = """
+        column_id int, table_name string, column_name string, column_type string, header string"""
     layouts = ingest.layouts_from(frame(spark, reversed(columns), schema))
     renamed = ";".join(column[-1] for column in columns)
     assert load(("a", 5), header=renamed, layouts=layouts) == (1, 0, 1, 0)
@@ -83,7 +84,8 @@ def test_a_table_of_columns_overrides_the_built_in_headers(spark, raw, load):
 
 
 def test_single_files_are_stored_with_each_records_place(spark, tmp_path):
-    point = '{"id":7,"properties":{"a":1,"b":null},"geometry":{"type":"Point","coordinates":[2,48]}}'
+    shape = '{"type":"Point","coordinates":[2,48]}'
+    point = '{"id":7,"properties":{"a":1,"b":null},"geometry":' + shape + "}"
     contents = {
         "facilities": f'{HEADER}\nb;"two\nlines";;;;1.5;\n\na;;;;;;\nb;é;;;;;\n',
         "restaurants": f'{{"features":[{{"id":9}},{point}]}}',

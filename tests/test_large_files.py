@@ -27,7 +27,7 @@ def awkward_csv(rng: random.Random, records: int) -> str:
     """Quotes that hold whole records, stray quotes, blank lines, ragged records and mixed ends."""
 
     def field() -> str:
-        pieces = rng.choices(['"', ";", "\n", "\r\n", "\r", "é", "x", "\\", "\n\n"], k=rng.randrange(9))
+        pieces = rng.choices([*'";\n\réx\\', "\r\n", "\n\n"], k=rng.randrange(9))
         quoted = '"' + "".join(pieces).replace('"', '""') + '"'
         return rng.choice([quoted, quoted, quoted + 'x"y', "", "plain", '5" pipe', ' "a', 'b""'])
 

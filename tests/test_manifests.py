@@ -72,7 +72,8 @@ def test_releases_switch_together_and_are_kept_restored_and_withdrawn(spark, war
     assert (releases.current(), publish(a=1, b=1)) == (None, 1)
     opened = releases.open()
     assert [publish(a=2), publish(a=3, b=3), publish(b=4)] == [2, 3, 4]
-    assert [sizes(t) for t in (opened, releases.open(2), releases.open())] == [[1, 1], [2, 1], [3, 4]]
+    assert sizes(opened) == [1, 1]
+    assert [sizes(releases.open(number)) for number in (2, None)] == [[2, 1], [3, 4]]
 
     releases.restore(2)
     releases.keep_newest(1)

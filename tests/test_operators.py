@@ -145,7 +145,7 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark):
 
 def test_a_dominant_group_is_ranked_and_summed_by_many_tasks(spark):
     rng = random.Random(2)
-    rows = [(rng.choices(["hot", "b", None], [8, 1, 1])[0], v) for v in rng.sample(range(9**6), 4_000)]
+    rows = [(rng.choice(["hot"] * 8 + ["b", None]), v) for v in rng.sample(range(9**6), 4_000)]
     expected, seen = [], defaultdict(list)
     for group, value in sorted(rows, key=lambda row: -row[1]):
         seen[group].append(value)

@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 from dataclasses import replace
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -35,7 +36,7 @@ def test_quantiles_are_exact_at_every_level(spark, any_size):
             for row in rows:
                 values[row[: len(keys)]].append(row[2])
             expected = [
-                (*key, *np.quantile(own, [*SHARES.values()]).tolist(), len(own), sum(own) / len(own))
+                (*key, *np.quantile(own, [*SHARES.values()]).tolist(), len(own), fmean(own))
                 for key, own in values.items()
             ]
             assert_same_rows(index.quantiles(keys, SHARES, "n", "mean").collect(), expected)
@@ -49,7 +50,8 @@ def test_quantiles_are_exact_at_every_level(spark, any_size):
 def test_a_request_reads_only_the_row_groups_in_the_middle(spark, tmp_path):
     warehouse, size = Warehouse(spark, str(tmp_path)), 120_000
     sales = spark.range(size).selectExpr("int(id % 2) AS g", f"double(id * 7919 % {size}) AS v")
-    with session_conf(spark, {ROWS_PER_GROUP.key: 1_000}):
+    small_files = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 50_000}
+    with session_conf(spark, {ROWS_PER_GROUP.key: 1_000, **small_files}):
         stored = warehouse.write_for_lookup("serving", "sales", sales, ["g"], ["v"])
     buckets = warehouse.write("serving", "ranks", RankIndex.build(stored, ["g"], "v").buckets)
     medians = RankIndex(stored, buckets, ["g"], "v").quantiles(["g"], {"median": 0.5})

@@ -54,8 +54,8 @@ def test_index_equals_least_squares_over_every_pair(spark):
     for district, own in pairs.df().groupby("arrondissement"):
         counts = Counter([*own.bought, *own.sold])
         years = sorted(counts)
-        design = np.equal.outer(own.sold.values, years) * 1.0 - np.equal.outer(own.bought.values, years)
-        effects = np.linalg.lstsq(design, own.gain)[0]
+        sold, bought = (np.equal.outer(own[side].values, years) for side in ("sold", "bought"))
+        effects = np.linalg.lstsq(sold * 1.0 - bought, own.gain)[0]
         (linked,) = (part for part in union_find(zip(own.bought, own.sold)) if years[0] in part)
         for year, effect in zip(years, effects - effects[0]):
             index = 100 * math.exp(effect) if year in linked else None
