@@ -34,7 +34,8 @@ _REWRITES = ("regenerate", "edit")
 # Stands at the head of a part for the latest rewrite in the parts before it.
 _EARLIER_REWRITE = "earlier rewrite"
 _DIGESTS = """
-    n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint
+    n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
+    formatted_chars bigint
 """
 
 
@@ -121,9 +122,9 @@ def format_conversations(
     """Fold and render a log: ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``.
 
     One shuffle partitions the log by conversation and sorts it. A long conversation is cut every
-    ``turns_per_part`` turn numbers, so it spreads over tasks, each told of the latest rewrite before
-    its part. A transcript is its parts' texts in order. Loss spans count code points within their
-    part, the end exclusive.
+    ``turns_per_part`` turn numbers, so it spreads over tasks, each told of the latest rewrite
+    before its part. A transcript is its parts' texts in order. Loss spans count code points within
+    their part, the end exclusive.
 
     A null role or text is empty, and a null kind is ``message``; unknown kinds are ignored. A delta
     or edit whose opening event was lost opens the message itself. Null turns and sequence numbers
@@ -161,7 +162,8 @@ def format_conversations(
         F.coalesce("kind", F.lit("message")).alias("kind"),
         *(text_of(name).alias(name) for name in ("role", "text")),
     ).where(F.col("kind").isin(kinds))
-    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    by_part = Window.partitionBy("conv_id").orderBy("part")
+    before = by_part.rowsBetween(Window.unboundedPreceding, -1)
     earlier_rewrites = (
         log.groupBy("conv_id", "part")
         .agg(F.max(F.when(F.col("kind").isin(*_REWRITES), F.col("seq"))).alias("seq"))

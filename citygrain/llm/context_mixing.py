@@ -66,7 +66,7 @@ class Predictor:
 
     def __post_init__(self) -> None:
         if not (0 <= self.order < _HISTORY_BYTES + self.within_word and 8 <= self.bits <= 24):
-            raise ValueError("A context has up to 7 bytes, or 8 of a word, and 8 to 24 bits of hash")
+            raise ValueError("A context has up to 7 bytes, or 8 of a word, and 8 to 24 hash bits")
 
     def cells(self, seen: "_Bytes") -> tuple[np.ndarray, np.ndarray]:
         """The cells of the first and of the second half of each byte."""

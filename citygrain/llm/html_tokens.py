@@ -125,10 +125,10 @@ def _open(tag: str, attributes: str, parent: _Element, position: int) -> _Elemen
     # Some sites wrap the whole page in a form or forget to close a menu.
     escapes = declared == AS_MAIN or parent.furniture == "form" and (declared or tag == "h1")
     inherited = None if escapes else parent.furniture
-    holder = "a" if "a" in (tag, parent.holder) else parent.holder if tag in _INLINE else _known(tag)
+    holder = parent.holder if tag in _INLINE else _known(tag)
     return _Element(
         tag,
-        holder,
+        "a" if "a" in (tag, parent.holder) else holder,
         max(declared, parent.declared),
         inherited or min(marks, default=None),
         1 + zlib.crc32(" ".join(sorted(names)).encode()) % _LABELS if names else parent.label,

@@ -30,7 +30,6 @@ from citygrain.llm.prefixes import rarest_prefixes
 from citygrain.llm.words import distinct, run_starts
 from citygrain.operators.columns import fingerprint
 from citygrain.operators.graphs import connected_components
-from citygrain.operators.joins import HotKeys
 
 # The least that a set weighs in a tile, which bounds the pairs among short documents.
 _MIN_WEIGHT = 250

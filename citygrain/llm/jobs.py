@@ -26,6 +26,7 @@ from citygrain.llm.prefix_trie import prefix_trie
 from citygrain.llm.quality_model import score_quality
 from citygrain.llm.repeats import remove_repeats
 from citygrain.llm.spans import count_kind, listing
+from citygrain.llm.topics import term_vector, with_topics
 from citygrain.llm.unigrams import score_unigrams
 from citygrain.sources.raw import RawTables
 
@@ -55,18 +56,19 @@ def balanced_mix(docs: DataFrame, keep: list[str], budget_share: float = 0.5) ->
     """Mix ``budget_share`` of the words of ``docs`` to :data:`MIX_TARGETS`.
 
     The result has the columns to ``keep``, ``topic``, ``n_tokens`` and those of
-    :func:`~citygrain.llm.mixing.mix`, whose rules for odd rows apply. The topic is that column of
-    ``docs`` or else a keyword's. A null or empty text has no tokens, and a long one counts whole.
+    :func:`~citygrain.llm.mixing.mix`, whose rules for odd rows apply. Topics are learned unless
+    ``docs`` has that column. A null or empty text has no tokens, and a long one counts whole.
     """
-    topic = F.col("topic") if "topic" in docs.columns else mixing.keyword_topic(text_of())
+    has_topics = "topic" in docs.columns
     described, measured = settle_and_measure(
         docs.select(
             *keep,
-            topic.alias("topic"),
+            "topic" if has_topics else term_vector(text_of()).alias("terms"),
             F.size(words_of(text_of())).cast("bigint").alias("n_tokens"),
         ),
         tokens=F.sum("n_tokens"),
     )
+    described = described if has_topics else with_topics(described)
     return mixing.mix(described, MIX_TARGETS, budget_share * (measured["tokens"] or 0))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.functions.text import quoted
-from citygrain.llm.frames import let, uniform
+from citygrain.llm.frames import uniform
 from citygrain.operators.columns import named
 from citygrain.operators.joins import Lookup, join_back, join_null_safe, table_bytes
 from citygrain.runtime import store_and_measure
@@ -41,28 +41,6 @@ def tempered(exponent: float) -> Target:
     return lambda _, tokens: F.pow(tokens, exponent)
 
 
-def keyword_topic(text: Column, topics: int = 8) -> Column:
-    """A rough topic for corpora without one: the bucket of the text's most repeated long word.
-
-    Texts about the same keyword share a topic. Ties go to the first word in alphabetical order, and
-    texts without a word of seven letters all fall into one of the buckets.
-    """
-
-    def most_repeated(words: Column) -> Column:
-        def longest_run(starts: Column) -> Column:
-            lengths = F.transform(starts, lambda start, at: F.get(starts, at + 1) - start)
-            longest = let(lengths, lambda found: F.array_position(found, F.array_max(found)))
-            return F.get(words, F.get(starts, (longest - 1).cast("int")))
-
-        def begins_run(at: Column) -> Column:
-            return ~F.get(words, at).eqNullSafe(F.get(words, at - 1))
-
-        return let(F.filter(F.sequence(F.lit(0), F.size(words)), begins_run), longest_run)
-
-    long_words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{7,}"), 0)
-    return F.pmod(F.xxhash64(let(F.sort_array(long_words), most_repeated)), topics).cast("int")
-
-
 def rake(
     cells: DataFrame, targets: Mapping[str, Target], tolerance: float, max_sweeps: int
 ) -> DataFrame:

@@ -79,7 +79,7 @@ def test_random_logs_delivered_more_than_once_equal_a_sequential_fold(spark):
     for conv_id in range(150):
         turns = {}
         for seq in range(rng.randrange(30)):
-            (kind,) = rng.choices(["message", "delta", "edit", "regenerate", "delete"], [5, 6, 1, 1, 1])
+            kind = rng.choice(["message", "delta"] * 5 + ["edit", "regenerate", "delete"])
             turn, role, text = rng.randrange(7), rng.choice(["user", "assistant"]), f"{seq};"
             rows += [(conv_id, turn, seq, kind, role, text)] * rng.randint(1, 3)
             if kind == "message" or turn not in turns:
@@ -88,7 +88,7 @@ def test_random_logs_delivered_more_than_once_equal_a_sequential_fold(spark):
                 turns[turn][-1] |= {"text": "", "shown": kind != "delete"}
             turns[turn][-1]["text"] += text
             if kind in ("edit", "regenerate"):
-                for stale in (message for later in turns if later > turn for message in turns[later]):
+                for stale in (m for later in turns if later > turn for m in turns[later]):
                     stale["shown"] = False
         if shown := [(m["role"], m["text"]) for t in sorted(turns) for m in turns[t] if m["shown"]]:
             expected[conv_id] = shown

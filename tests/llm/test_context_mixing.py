@@ -54,7 +54,8 @@ def bit_by_bit(training: list[str], texts: list[str], settings: ContextMixing) -
         lanes = defaultdict(list)
         for gate, contexts, bits in events(text):
             for place, bit in enumerate(bits):
-                lanes[gate, place // 4].append(([odds(c, bits[:place]) for c in contexts], int(bit)))
+                inputs = [odds(context, bits[:place]) for context in contexts]
+                lanes[gate, place // 4].append((inputs, int(bit)))
         return sum(map(cost, lanes.values()))
 
     return list(map(text_cost, texts))
@@ -77,7 +78,8 @@ def test_bits_equal_a_plain_sequential_model(spark):
     training, texts = invented(1, 9, 30), [*invented(2, 3, 150), "", "ba\nce", *invented(3, 2, 7)]
     model = train(documents(spark, enumerate(training)), settings)
     scored = score_texts(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
-    assert [row.bits for row in scored] == pytest.approx(bit_by_bit(training, texts, settings), 2e-3)
+    expected = bit_by_bit(training, texts, settings)
+    assert [row.bits for row in scored] == pytest.approx(expected, rel=2e-3)
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
@@ -92,7 +94,8 @@ def test_unseen_prose_is_cheap_and_junk_is_dear(spark, model):
     (text,) = invented(5, 1, 300, 400)
     # Made-up junk: the same letters in another order.
     junk = "".join(random.Random(6).sample(text, len(text)))
-    good, bad = score_texts(documents(spark, [(1, text), (2, junk)]), model).orderBy("doc_id").head(2)
+    scored = score_texts(documents(spark, [(1, text), (2, junk)]), model)
+    good, bad = scored.orderBy("doc_id").collect()
     entropy = 300 * math.log2(400) / len(text.encode())
     assert entropy < good.bits_per_byte < 1.2 * entropy and bad.bits_per_byte > 6
     assert good.score == pytest.approx(-good.bits * math.log10(2))

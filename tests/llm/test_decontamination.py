@@ -75,7 +75,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark):
     hashes = [row[0] for row in docs.orderBy("doc_id").select(search.shingles()).collect()]
 
     def fingerprint(shingles: list[int], start: int, size: int) -> np.ndarray:
-        return (np.array(shingles[start : start + size])[:, None] >> np.arange(64) & 1).sum(0) > size / 2
+        votes = np.array(shingles[start : start + size])[:, None] >> np.arange(64) & 1
+        return votes.sum(0) > size / 2
 
     def distance(doc: list[int]) -> int:
         return min(

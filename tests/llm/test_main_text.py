@@ -119,7 +119,7 @@ STORY = "<h1>Title</h1><p>the first lines</p>"
             "",
         ),
         (f"<article>{STORY}<section id='social-housing'><p>rents</p></section>", " rents"),
-        (f"<article>{STORY}<h2 id='binary-search'>Binary search</h2><p>halve", " Binary search halve"),
+        (f"<article>{STORY}<h2 id='binary-search'>Search</h2><p>halve", " Search halve"),
         (f"<article>{STORY}<pre>x = 1 <span class='comment'># one</span></pre>", " x = 1 # one"),
         (f"<article>{STORY}<ul><li><a>source</a></li><li><a>other</a></li></ul>", " source other"),
         (f"<article><section>{STORY}</section><section><p>end</p></section></article>", " end"),

@@ -4,10 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from citygrain.llm import jobs
-from citygrain.llm.mixing import keyword_topic, mix, shares, tempered
+from citygrain.llm.mixing import mix, shares, tempered
 from tests.llm.corpus import with_clashing_columns
 from tests.support import data_dir, frame, physical_plan
 
@@ -87,27 +86,14 @@ def test_strongly_correlated_dimensions_are_raked_for_as_long_as_it_takes(spark)
         assert row.target_miss <= 5e-3
 
 
-def test_texts_about_the_same_keyword_share_a_topic(spark):
-    texts = [
-        "volcano",
-        "the Volcano, a glacier and the VOLCANO",
-        "glacier",
-        "volcano glacier",
-        "",
-        "a",
-    ]
-    topics = frame(spark, zip(texts), "text string").select(keyword_topic(F.col("text"), 1_000))
-    found = [topic for (topic,) in topics.collect()]
-    assert found[::2] == found[1::2] and len(set(found)) == 3
-
-
 def test_the_job_meets_every_margin_on_sparse_cells(spark):
     mixed = jobs.source_mix(spark, data_dir("sf0.001")).toPandas()
     mixed["drawn"] = mixed.expected_copies * mixed.n_tokens
     for name, exponent in (("source", 0.5), ("lang", 0.7), ("topic", 0.5)):
         margin = mixed.groupby(name)[["n_tokens", "drawn"]].sum()
         wanted = margin.n_tokens**exponent / (margin.n_tokens**exponent).sum()
-        assert list(margin.drawn) == pytest.approx(list(wanted * mixed.n_tokens.sum() / 2), rel=2e-3)
+        budget = mixed.n_tokens.sum() / 2
+        assert list(margin.drawn) == pytest.approx(list(wanted * budget), rel=2e-3)
 
 
 def test_a_corpus_that_has_topics_is_mixed_by_them(spark):
