@@ -11,7 +11,8 @@ def stream_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The files as a stream of polls, timed by their modification and identified by their path.
 
     A poller should write each body elsewhere and move it in, so that none is read half-written.
-    A response counts however late it lands.
+    A response counts however late it lands. Every trigger lists the whole folder, so endless
+    collection is better served by a :class:`~citygrain.sources.landing.LandingLog`.
     """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.load(join_path(folder, "*"), maxFileAge=ANY_FILE_AGE)
