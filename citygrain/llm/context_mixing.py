@@ -9,27 +9,34 @@ The model follows Mahoney, *Adaptive weighing of context models for lossless dat
    place in the word.
 3. An adaptive map, piecewise linear in the log-odds, refines the mixed probability.
 
-Counts add up in any order, so Spark gathers them from the whole corpus. Mixer and map learn online:
-they start afresh with each text and take a gradient step after every few bytes that they have
-scored. A score is thus a true probability, and depends on no other text that is being scored.
+Counts add up in any order, so Spark gathers them from the whole corpus. Contexts of a byte or two are
+few and fit small tables. Longer ones have no bound, and lie in a :mod:`context store
+<citygrain.llm.context_store>` that keeps every one of them.
+
+Mixer and map learn online: they start afresh with each text and take a gradient step after every few
+bytes that they have scored. A score is thus a true probability, and depends on no other text that is
+being scored.
 
 Throughout, log-odds are signed towards the bit that really came, so every target is 1.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from citygrain.llm.context_store import COUNTS, ODDS_UNIT, QUESTIONS, ContextStore, Tally, log_odds
 from citygrain.llm.frames import settle, text_of
-from citygrain.llm.words import GOLDEN_RATIO, run_starts
+from citygrain.llm.words import GOLDEN_RATIO, run_starts, unpack_runs
 
 # Ends every text, and cannot occur in UTF-8.
 _END = b"\xff"
@@ -41,9 +48,10 @@ _TILE_BYTES = 2**13
 # A context owns a bucket with one cell for each value of the next half byte.
 _BUCKET = 16
 _CELLS_PER_SHARD = 2**18
-# Log-odds are stored in a byte, as multiples of this.
-_ODDS_UNIT = 1 / 12
-_PRIOR_COUNT = 0.3
+# Text that asks the store together, and training text for which the store gets one more shard.
+_SEGMENT_BYTES = 24 * 2**20
+_SHARD_BYTES = 8 * 2**20
+_GRAMS_PER_TALLY = 2**21
 # Each gate serves the bytes that have at least this many of their word before them.
 _GATE_STARTS = (0, 1, 3, 6)
 _N_GATES = len(_GATE_STARTS)
@@ -54,24 +62,39 @@ _KNOT = 2.0
 
 @dataclass(frozen=True)
 class Predictor:
-    """Predicts from the last ``order`` bytes, through a table of ``2 ** bits`` hashed contexts.
+    """Predicts from the last ``order`` bytes, whose counts the context store keeps.
 
-    ``within_word`` stops the context at the white space before the current word.
+    With ``bits``, they share a broadcast table of ``2 ** bits`` hashed contexts instead, which suits
+    the lowest orders. ``within_word`` stops a stored context at the start of the current word.
     """
 
     order: int
-    bits: int
     weight: float
+    bits: int | None = None
     within_word: bool = False
 
     def __post_init__(self) -> None:
-        if not (0 <= self.order < _HISTORY_BYTES + self.within_word and 8 <= self.bits <= 24):
-            raise ValueError("A context has up to 7 bytes, or 8 of a word, and 8 to 24 hash bits")
+        if not 0 <= self.order < _HISTORY_BYTES + self.is_stored:
+            raise ValueError("A context has up to 8 bytes, or 7 in a table")
+        if not self.is_stored and (self.within_word or not 8 <= self.bits <= 20):
+            raise ValueError("A table has 8 to 20 hash bits, and contexts of one length")
+
+    @property
+    def is_stored(self) -> bool:
+        return self.bits is None
+
+    def grams(self, text: "_Joined") -> np.ndarray:
+        """Each byte behind the hash of its context, salted to tell the predictors apart."""
+        length = np.minimum(text.in_word, self.order) if self.within_word else np.uint8(self.order)
+        grams = text.history >> (64 - 8 * length)
+        grams ^= np.uint64((2 * self.order + self.within_word + 1) * int(GOLDEN_RATIO) % 2**64)
+        grams *= GOLDEN_RATIO
+        grams.view(np.uint8)[::8] = text.values
+        return grams
 
     def cells(self, seen: "_Bytes") -> tuple[np.ndarray, np.ndarray]:
-        """The cells of the first and of the second half of each byte."""
-        length = np.minimum(seen.in_word, self.order) if self.within_word else np.uint8(self.order)
-        context = seen.history >> (64 - 8 * length).astype(np.uint64)
+        """The table's cells for the first and for the second half of each byte."""
+        context = seen.history >> np.uint64(64 - 8 * self.order)
         context += np.uint64(1)
         first = self._bucket(context)
         second = self._second_halves.take(seen.values, mode="clip")
@@ -101,41 +124,129 @@ class ContextMixing:
     """
 
     predictors: tuple[Predictor, ...] = (
-        Predictor(order=1, bits=16, weight=0.0),
-        Predictor(order=2, bits=17, weight=0.15),
-        Predictor(order=4, bits=19, weight=0.45),
-        Predictor(order=8, bits=20, weight=0.5, within_word=True),
+        Predictor(order=1, weight=0.0, bits=16),
+        Predictor(order=2, weight=0.15, bits=17),
+        Predictor(order=4, weight=0.45),
+        Predictor(order=8, weight=0.5, within_word=True),
     )
     step_bytes: int = 64
     mixer_rate: float = 0.001
     map_rate: float = 0.0002
     fold_case: bool = True
 
+    @property
+    def tabled(self) -> list[Predictor]:
+        return [each for each in self.predictors if not each.is_stored]
+
+    @property
+    def stored(self) -> list[Predictor]:
+        return [each for each in self.predictors if each.is_stored]
+
 
 @dataclass(frozen=True)
 class Model:
-    """Per predictor, the ``odds`` for a 1 at the 15 nodes of each bucket's binary tree.
+    """The ``store`` of long contexts, and per table the ``odds`` for a 1 at each bucket's 15 nodes.
 
-    Its size is 16 bytes per bucket whatever the corpus, 27 MiB with the default predictors.
+    Only the tables are held by the driver: 16 bytes per bucket, 3 MiB with the default predictors.
     """
 
     settings: ContextMixing
     odds: tuple[np.ndarray, ...]
+    store: ContextStore
+
+
+def train(
+    docs: DataFrame, settings: ContextMixing = ContextMixing(), shard_bytes: int = _SHARD_BYTES
+) -> Model:
+    """Count every byte of every ``text`` in each of its contexts.
+
+    A task adds up its own texts before it ships anything, so no context is a hot key. A null text
+    is empty, a long one counts whole, repeated rows count each time, and an empty table gives a
+    model that knows nothing and spends eight bits on every byte.
+    """
+    texts, n_shards = docs.select(text_of().alias("text")), _n_parts(docs, shard_bytes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally()
+        for grams in (grams for batch in batches for grams in _grams(batch[0], settings)):
+            tally.count(grams)
+            if tally.size > _GRAMS_PER_TALLY:
+                yield tally.packets(n_shards)
+                tally = Tally()
+        if tally.size:
+            yield tally.packets(n_shards)
 
+    store = ContextStore.gather(texts.mapInArrow(count, COUNTS), n_shards)
+    return Model(settings, _train_tables(texts, settings), store)
 
-def train(docs: DataFrame, settings: ContextMixing = ContextMixing()) -> Model:
-    """Count every half byte of every ``text`` in each of its contexts.
 
-    A task adds up its own texts and ships the cells that it touched, cut into shards of the tables,
-    so no context is a hot key. A null text is empty, repeated rows count each time, and an empty
-    table gives a model that knows nothing and spends eight bits on every byte.
+def score_texts(docs: DataFrame, model: Model, segment_bytes: int = _SEGMENT_BYTES) -> DataFrame:
+    """Add each ``text``'s ``bits``, its ``bits_per_byte`` and, as ``score``, its log10 probability.
+
+    The end of a text is predicted too and counts as a byte. A text that the model was trained on
+    is too likely, since its own bytes were counted.
+
+    Rows are dealt into segments by a hash of all their columns, so copies of a text under different
+    ids are spread. A segment asks the store for its distinct contexts and meets the answers again.
+
+    Every row is scored whole and by itself, however long, so equal texts tie. A null text is empty,
+    malformed bytes become replacement characters, and an empty table gives an empty result. Other
+    columns pass through, unless they bear one of the three names.
     """
+    shared, settings = docs.sparkSession.sparkContext.broadcast(model.odds), model.settings
+    n_shards = model.store.n_shards
+
+    def tally_of(batches: Iterator[pa.RecordBatch]) -> Tally:
+        tally = Tally()
+        for grams in (grams for batch in batches for grams in _grams(_texts(batch), settings)):
+            tally.count(grams)
+        return tally
+
+    def ask(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        if (tally := tally_of(batches)).size:
+            asked = tally.packets(n_shards).drop_columns("counts")
+            yield asked.append_column("segment", pa.repeat(key[0], len(asked)))
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        # Finding the questions again costs less than sending them back with their answers.
+        asked = pd.Index(tally_of([rows]).totals()[0])
+        odds = unpack_runs(answers.sort_by("shard")["odds"], np.uint64)
+        if len(odds) != len(asked):
+            raise ValueError("The rows changed between two reads; checkpoint them before scoring")
+        tables, nats = list(map(_path_odds, shared.value)), np.zeros(len(rows))
+
+        def look_up(grams: np.ndarray) -> np.ndarray:
+            return odds.take(asked.get_indexer(grams))
+
+        for owners, pieces in _pieces(_texts(rows), settings):
+            np.add.at(nats, owners, _code_lengths(pieces, tables, look_up, settings))
+        pa.default_memory_pool().release_unused()
+        return pa.table({"row": rows["row"], "bits": nats / math.log(2)})
+
+    kept = docs.drop("bits", "bits_per_byte", "score").withColumn("text", F.make_valid_utf8("text"))
+    rows = kept.select(F.struct("*").alias("row"))
+    segment = F.pmod(F.xxhash64(F.col("row").cast("string")), F.lit(_n_parts(docs, segment_bytes)))
+    segments = rows.withColumn("segment", segment).groupBy("segment")
+    answers = model.store.answer(segments.applyInArrow(ask, QUESTIONS))
+    bits, size = F.col("bits"), F.octet_length(text_of()) + 1
+    return (
+        segments.cogroup(answers.groupBy("segment"))
+        .applyInArrow(score, StructType([rows.schema["row"]]).add("bits", "double"))
+        .select("row.*", "bits")
+        .withColumns({"bits_per_byte": bits / size, "score": bits * -math.log10(2)})
+    )
+
+
+def _train_tables(texts: DataFrame, settings: ContextMixing) -> tuple[np.ndarray, ...]:
+    """The odds of the tabled predictors. Tasks ship the cells they touched, cut into shards."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [np.zeros(_BUCKET << each.bits, np.uint32) for each in settings.predictors]
+        tables = [np.zeros(_BUCKET << each.bits, np.uint32) for each in settings.tabled]
         counted = 0
         for _, pieces in (group for batch in batches for group in _pieces(batch[0], settings)):
-            _count(pieces, tables, settings)
+            _count(pieces, tables, settings.tabled)
             if (counted := counted + sum(map(len, pieces))) > 2**30:
                 yield from _drain(tables)
                 counted = 0
@@ -154,45 +265,33 @@ def train(docs: DataFrame, settings: ContextMixing = ContextMixing()) -> Model:
         yield pa.record_batch([[value] for value in row], ["predictor", "shard", "odds"])
 
     shards = (
-        docs.select(text_of().alias("text"))
-        .mapInArrow(count, "predictor bigint, shard bigint, touched binary, counts binary")
+        texts.mapInArrow(count, "predictor bigint, shard bigint, touched binary, counts binary")
         .groupBy("predictor", "shard")
         .applyInArrow(add_up, "predictor bigint, shard bigint, odds binary")
     )
-    odds = [np.zeros(_BUCKET << each.bits, np.int8) for each in settings.predictors]
+    odds = [np.zeros(_BUCKET << each.bits, np.int8) for each in settings.tabled]
     for predictor, shard, packed in settle(shards).collect():
         part = odds[predictor][shard * _CELLS_PER_SHARD :][:_CELLS_PER_SHARD]
         part[:] = np.frombuffer(packed, np.int8)[: len(part)]
-    return Model(settings, tuple(table.reshape(-1, _BUCKET) for table in odds))
+    return tuple(table.reshape(-1, _BUCKET) for table in odds)
 
 
-def score_texts(docs: DataFrame, model: Model) -> DataFrame:
-    """Add each ``text``'s ``bits``, its ``bits_per_byte`` and, as ``score``, its log10 probability.
+def _n_parts(docs: DataFrame, part_bytes: int) -> int:
+    """How many parts of ``part_bytes`` the texts fill, but at least one for each core."""
+    size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(math.ceil(size / part_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
-    The end of a text is predicted too and counts as a byte. The model is broadcast, being of fixed
-    size, and nothing is shuffled. A text that the model was trained on is a little too likely.
 
-    Every row is scored whole and by itself, however long, so equal texts tie. A null text is empty,
-    and an empty table gives an empty result. Other columns pass through, unless they bear one of
-    the three names.
-    """
-    shared, settings = docs.sparkSession.sparkContext.broadcast(model.odds), model.settings
+def _texts(rows: pa.RecordBatch | pa.Table) -> pa.Array:
+    return pc.struct_field(rows["row"], "text").fill_null("")
 
-    @F.arrow_udf("double")
-    def code_length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # A reused worker may still hold the buffers of another job.
-        pa.default_memory_pool().release_unused()
-        tables = [_path_odds(odds) for odds in shared.value]
-        for batch in batches:
-            nats = np.zeros(len(batch))
-            for owners, pieces in _pieces(batch, settings):
-                np.add.at(nats, owners, _code_lengths(pieces, tables, settings))
-            yield pa.array(nats / math.log(2))
-
-    bits = F.col("bits")
-    return docs.withColumn("bits", code_length(text_of())).withColumns(
-        {"bits_per_byte": bits / (F.octet_length(text_of()) + 1), "score": bits * -math.log10(2)}
-    )
+
+def _grams(texts: pa.Array, settings: ContextMixing) -> Iterator[np.ndarray]:
+    """The grams of the stored predictors, for about a megabyte of the texts at a time."""
+    for _, pieces in _pieces(texts, settings):
+        text = _Joined(pieces)
+        for predictor in settings.stored:
+            yield predictor.grams(text)[text.real]
 
 
 def _pieces(texts: pa.Array, settings: ContextMixing) -> Iterator[tuple[list[int], list[bytes]]]:
@@ -216,10 +315,10 @@ def _pieces(texts: pa.Array, settings: ContextMixing) -> Iterator[tuple[list[int
 
 
 class _Bytes:
-    """Bytes, each with the ``history`` of the eight before it and its place ``in_word``."""
+    """Bytes, each with the ``history`` of the eight before it."""
 
-    def __init__(self, values: np.ndarray, history: np.ndarray, in_word: np.ndarray | None):
-        self.values, self.history, self.in_word = values.astype(np.int64), history, in_word
+    def __init__(self, values: np.ndarray, history: np.ndarray):
+        self.values, self.history = values.astype(np.int64), history
         self.first_halves = self.values >> 4
 
 
@@ -242,34 +341,19 @@ class _Joined:
             self.in_word += unbroken
 
     def at(self, places: np.ndarray) -> _Bytes:
-        columns = self.values, self.history, self.in_word
-        return _Bytes(*(column.take(places, mode="clip") for column in columns))
-
+        return _Bytes(*(column.take(places, mode="clip") for column in (self.values, self.history)))
 
-def _count(pieces: list[bytes], tables: list[np.ndarray], settings: ContextMixing) -> None:
-    """Add the pieces to the tables.
 
-    Contexts of a fixed length recur so often that each distinct one is hashed only once.
-    """
-
-    def add(seen: _Bytes, times: np.ndarray, within_word: bool) -> None:
-        for predictor, table in zip(settings.predictors, tables):
-            if predictor.within_word == within_word:
-                for cells in predictor.cells(seen):
-                    np.add.at(table, cells, times)
-
-    text = _Joined(pieces)
-    longest = max((each.order for each in settings.predictors if not each.within_word), default=0)
-    recent, grams = np.uint64(2**64 - 2 ** (64 - 8 * longest)), []
-    for start in range(0, len(text.real), _TILE_BYTES):
-        seen = text.at(start + np.flatnonzero(text.real[start : start + _TILE_BYTES]))
-        add(seen, np.uint32(1), within_word=True)
-        grams.append(seen.history & recent | seen.values.view(np.uint64))
-    grams = np.concatenate(grams)
+def _count(pieces: list[bytes], tables: list[np.ndarray], predictors: list[Predictor]) -> None:
+    """Add the pieces to the tables. Short contexts recur so often that each is hashed only once."""
+    text, longest = _Joined(pieces), max((each.order for each in predictors), default=0)
+    grams = (text.history & np.uint64(2**64 - 2 ** (64 - 8 * longest)) | text.values)[text.real]
     grams.sort()
     starts = run_starts(grams)
     times, distinct = np.diff(starts, append=len(grams)).astype(np.uint32), grams[starts]
-    add(_Bytes(distinct & np.uint64(255), distinct, None), times, within_word=False)
+    for predictor, table in zip(predictors, tables):
+        for cells in predictor.cells(_Bytes(distinct & np.uint64(255), distinct)):
+            np.add.at(table, cells, times)
 
 
 def _drain(tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -291,8 +375,7 @@ def _node_odds(counts: np.ndarray) -> np.ndarray:
     odds = np.zeros(counts.shape, np.int8)
     while (nodes := counts.shape[1] // 2) > 0:
         zeros, ones = counts[:, 0::2], counts[:, 1::2]
-        units = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) / _ODDS_UNIT
-        odds[:, nodes : 2 * nodes] = np.rint(units).clip(-127, 127)
+        odds[:, nodes : 2 * nodes] = log_odds(ones, zeros)
         counts = zeros + ones
     return odds
 
@@ -306,27 +389,31 @@ def _path_odds(odds: np.ndarray) -> np.ndarray:
 
 
 def _code_lengths(
-    pieces: list[bytes], tables: list[np.ndarray], settings: ContextMixing
+    pieces: list[bytes],
+    tables: list[np.ndarray],
+    look_up: Callable[[np.ndarray], np.ndarray],
+    settings: ContextMixing,
 ) -> np.ndarray:
-    """The nats that each piece costs.
+    """The nats that each piece costs; ``look_up`` gives the store's odds for some grams.
 
     The bytes of one piece and gate form a *lane*, which has weights of its own. All lanes advance
     together, a block of ``step_bytes`` at a time, so that each step is a few array operations.
     """
     text = _Joined(pieces)
     lanes = _Lanes(text, settings.step_bytes)
+    stored = [look_up(predictor.grams(text)) for predictor in settings.stored]
 
     def fresh(*weights: float) -> np.ndarray:
         return np.tile(np.float32(weights), (len(lanes.pieces), 2, 1, 1))
 
     # The mixer yields half the log-odds, whose tanh is 2p - 1. The map yields minus the log-odds,
     # whose exp is 1/p - 1. Starting weights and rates are scaled to match.
-    mixer = fresh(*(each.weight * _ODDS_UNIT / 2 for each in settings.predictors))
-    mixer_rate = np.float32(settings.mixer_rate * _ODDS_UNIT**2 / 4)
+    mixer = fresh(*(each.weight * ODDS_UNIT / 2 for each in settings.tabled + settings.stored))
+    mixer_rate = np.float32(settings.mixer_rate * ODDS_UNIT**2 / 4)
     refiner, map_rate = fresh(-2, 0), np.float32(-4 * settings.map_rate)
     nats = np.zeros(len(lanes.pieces))
     for places, real, steps in lanes.tiles():
-        answers = _answers(text.at(places), real, tables, settings)
+        answers = _answers(text, places, real, tables, stored, settings)
         for blocks, active in steps:
             inputs = answers[blocks].astype(np.float32)
             bent = np.empty((2, len(inputs), 2, 1, inputs.shape[-1]), np.float32)
@@ -348,13 +435,21 @@ def _code_lengths(
 
 
 def _answers(
-    seen: _Bytes, real: np.ndarray, tables: list[np.ndarray], settings: ContextMixing
+    text: _Joined,
+    places: np.ndarray,
+    real: np.ndarray,
+    tables: list[np.ndarray],
+    stored: list[np.ndarray],
+    settings: ContextMixing,
 ) -> np.ndarray:
     """The signed odds by block, half of the byte, predictor and bit; 0 where a block is blank."""
-    fetched = np.empty((len(tables), 2, *real.shape), np.uint32)
-    for predictor, table, halves in zip(settings.predictors, tables, fetched):
+    seen, fetched = text.at(places), np.empty((len(tables + stored), 2, *real.shape), np.uint32)
+    for predictor, table, halves in zip(settings.tabled, tables, fetched):
         for cells, half in zip(predictor.cells(seen), halves):
             table.take(cells, out=half, mode="clip")
+    for odds, halves in zip(stored, fetched[len(tables) :]):
+        both = odds.take(places, mode="clip").view(np.uint32)
+        halves[0], halves[1] = both[:, 0::2], both[:, 1::2]
     fetched *= real.astype(np.uint32)
     return fetched.view(np.int8).transpose(2, 1, 0, 3)
 

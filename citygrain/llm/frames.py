@@ -86,7 +86,9 @@ def bounded_sample(df: DataFrame, limit: int, *key: Column | str) -> DataFrame:
     return df.where(draw < 2 * limit / max(df.count(), 1)).orderBy(draw).limit(limit)
 
 
-def settle_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def settle_and_measure(
+    df: DataFrame, rows_per_task: int = _MIN_ROWS_PER_TASK, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """End a phase: checkpoint ``df``, measure it, and release the shuffle files that built it.
 
     Spark would keep those until its next garbage collection, so that the phases of a job would
@@ -95,7 +97,7 @@ def settle_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, di
     with _shuffles_released(df.sparkSession):
         stored, measured = checkpoint_and_measure(df, rows=F.count("*"), **measures)
     # A single partition would also run every later aggregation in that one task.
-    tasks = max(2, math.ceil(measured["rows"] / _MIN_ROWS_PER_TASK))
+    tasks = max(2, math.ceil(measured["rows"] / rows_per_task))
     return stored.coalesce(min(tasks, 2**31 - 1)), measured
 
 

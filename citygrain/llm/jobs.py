@@ -15,6 +15,7 @@ from citygrain.llm.frames import (
     digest_id_lists,
     document_key,
     settle_and_measure,
+    summary,
     text_of,
     words_of,
 )
@@ -205,6 +206,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", kept_back.alias("held_out"), "text")
     model = context_mixing.train(docs.where("NOT held_out"))
     scored = context_mixing.score_texts(docs.select(*document_key(), "text"), model)
-    per_text = scored.groupBy(*KEY).agg(*(F.max(n).alias(n) for n in ("score", "bits_per_byte")))
+    figures = (F.max(name).alias(name) for name in ("score", "bits_per_byte"))
+    per_text = summary(scored.groupBy(*KEY).agg(*figures))
     baseline = score_unigrams(docs.select("*", *document_key()), ~F.col("held_out"))
-    return baseline.join(per_text.hint("merge"), KEY).drop(*KEY)
+    return baseline.join(per_text, KEY).drop(*KEY)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from citygrain.functions.text import quoted
 from citygrain.llm.frames import settle_and_measure, text_of
-from citygrain.llm.words import Words, chunks, run_starts, string_hashes
+from citygrain.llm.words import Words, chunks, pack_runs, run_starts, string_hashes, unpack_runs
 from citygrain.runtime import checkpoint_and_measure
 
 # Text that shares one list of distinct words.
@@ -97,9 +97,10 @@ def _encode(segment: int, texts: pa.RecordBatch, schema: pa.Schema) -> Iterator[
     trained = np.repeat(texts["row"].field("text").to_numpy(zero_copy_only=False), words.counts)
     own = np.bincount(words.codes[trained], minlength=len(words.vocabulary)).astype(np.int32)
     whole = np.array([0, len(own)])
+    vocabulary = pa.ListArray.from_arrays(whole, words.vocabulary)
     for columns in (
-        {"row": texts["row"], "codes": _packed(words.codes, words.bounds)},
-        {"words": pa.ListArray.from_arrays(whole, words.vocabulary), "own": _packed(own, whole)},
+        {"row": texts["row"], "codes": pack_runs(words.codes, words.bounds)},
+        {"words": vocabulary, "own": pack_runs(own, whole)},
     ):
         size = len(next(iter(columns.values())))
         columns["segment"] = pa.repeat(segment, size)
@@ -116,9 +117,9 @@ def _packets(segment: pa.Scalar, words: pa.Array, own: np.ndarray, n_shards: int
         {
             "shard": shards[codes[starts]],
             "segment": pa.repeat(segment, len(starts)),
-            "codes": _packed(codes, bounds),
+            "codes": pack_runs(codes, bounds),
             "words": pa.ListArray.from_arrays(bounds, words.take(codes)),
-            "own": _packed(own[codes], bounds),
+            "own": pack_runs(own[codes], bounds),
         }
     )
 
@@ -127,13 +128,13 @@ def _answer(packets: pa.Table) -> pa.Table:
     """The corpus ``counts`` for each packet; the first also has the shard's tokens and words."""
     words = packets["words"].combine_chunks()
     numbers = words.flatten().dictionary_encode().indices.to_numpy()
-    totals = np.bincount(numbers, _joined(packets["own"], np.int32)).astype(np.int64)
+    totals = np.bincount(numbers, unpack_runs(packets["own"], np.int32)).astype(np.int64)
     is_first = np.arange(len(packets)) == 0
     return pa.table(
         {
             "segment": packets["segment"],
             "codes": packets["codes"],
-            "counts": _packed(totals[numbers], np.cumsum([0, *words.value_lengths().to_numpy()])),
+            "counts": pack_runs(totals[numbers], np.cumsum([0, *words.value_lengths().to_numpy()])),
             "n": is_first * totals.sum(),
             "v": is_first * np.count_nonzero(totals),
         }
@@ -141,24 +142,13 @@ def _answer(packets: pa.Table) -> pa.Table:
 
 
 def _look_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
-    codes = _joined(answers["codes"], np.int32)
+    codes = unpack_runs(answers["codes"], np.int32)
     logs = np.zeros(len(codes))
-    logs[codes] = np.log10(_joined(answers["counts"], np.int64) + 1)
+    logs[codes] = np.log10(unpack_runs(answers["counts"], np.int64) + 1)
     found = (logs.take(_numbers(packed, np.int32)) for packed in texts["codes"])
     figures = zip(*((len(own), np.count_nonzero(own), own.sum()) for own in found))
     return pa.table([texts["row"], *figures], ["row", "n_words", "n_known", "log_counts"])
 
 
-def _packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Runs of numbers as binary values, which Spark moves without looking at each number."""
-    offsets = (bounds * numbers.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
 def _numbers(packed: pa.Scalar, dtype: type) -> np.ndarray:
     return np.frombuffer(packed.as_py(), dtype)
-
-
-def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)

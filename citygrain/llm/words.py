@@ -90,3 +90,15 @@ class Words:
             distinct(grams[start : min(end, max(end - width, start) + 1)])
             for start, end in pairwise(self.bounds.tolist())
         ]
+
+
+def pack_runs(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of numbers as binary values, which Spark moves without looking at each number."""
+    offsets = (bounds * numbers.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def unpack_runs(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers of all the runs in a binary column, end to end."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)

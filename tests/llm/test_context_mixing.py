@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from citygrain.llm import context_mixing
 from citygrain.llm.context_mixing import ContextMixing, Predictor, score_texts, train
+from citygrain.llm.context_store import Shard, grams_and_counts
 from citygrain.llm.jobs import language_model_scores
 from citygrain.llm.unigrams import score_unigrams
 from tests.llm.corpus import BLANK_TEXTS, documents, prose, sql_result, words_of
@@ -71,13 +72,16 @@ def model(spark):
     return train(documents(spark, enumerate([*invented(1, 60, 200, 400), *BLANK_TEXTS])))
 
 
-def test_bits_equal_a_plain_sequential_model(spark):
+@pytest.mark.parametrize("part_bytes", [2**20, 100])
+def test_bits_equal_a_plain_sequential_model(spark, part_bytes):
     # Tables so roomy that hardly any of these few contexts collide.
-    predictors = Predictor(0, 18, 0.1), Predictor(2, 20, 0.4), Predictor(8, 20, 0.5, True)
+    tabled = Predictor(0, 0.1, bits=18), Predictor(2, 0.4, bits=20)
+    predictors = Predictor(8, 0.5, within_word=True), *tabled, Predictor(5, 0.2)
     settings = ContextMixing(predictors, step_bytes=8, mixer_rate=0.004, map_rate=0.002)
     training, texts = invented(1, 9, 30), [*invented(2, 3, 150), "", "ba\nce", *invented(3, 2, 7)]
-    model = train(documents(spark, enumerate(training)), settings)
-    scored = score_texts(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    model = train(documents(spark, enumerate(training)), settings, part_bytes)
+    docs = documents(spark, enumerate(texts))
+    scored = score_texts(docs, model, part_bytes).orderBy("doc_id").collect()
     expected = bit_by_bit(training, texts, settings)
     assert [row.bits for row in scored] == pytest.approx(expected, rel=2e-3)
 
@@ -86,10 +90,24 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
     opening = invented(4, 1, 300, 400)[0].encode()
     pieces = [opening, *(opening + bytes([value]) for value in range(256))]
     tables = list(map(context_mixing._path_odds, model.odds))
-    before, *after = context_mixing._code_lengths(pieces, tables, model.settings)
+    store = Shard(*grams_and_counts(model.store.shards.toArrow().sort_by("shard")))
+    before, *after = context_mixing._code_lengths(pieces, tables, store.odds, model.settings)
     assert np.exp(before - np.array(after)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_the_store_keeps_every_context_however_large_the_corpus(spark):
+    settings, sizes = ContextMixing((Predictor(6, 1.0),)), []
+    for n_texts in (1, 500):
+        texts = invented(10, n_texts, 400, 50_000)
+        store = train(documents(spark, enumerate(texts)), settings, shard_bytes=60_000).store
+        ended = [b" " * 6 + text.encode().lower() + b"\xff" for text in texts]
+        expected = Counter(data[at : at + 7] for data in ended for at in range(len(data) - 6))
+        _, counts = grams_and_counts(store.shards.toArrow())
+        assert sorted(counts) == sorted(expected.values()) and store.n_grams == len(expected)
+        sizes.append(store.n_grams)
+    assert sizes[1] > 10 * sizes[0]
+
+
 def test_unseen_prose_is_cheap_and_junk_is_dear(spark, model):
     (text,) = invented(5, 1, 300, 400)
     # Made-up junk: the same letters in another order.
