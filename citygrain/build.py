@@ -20,7 +20,7 @@ from citygrain.runtime import run_concurrently
 from citygrain.settings import DISTRICT, PARIS, SALE_RULES, City, SaleRules
 from citygrain.sources.geojson import feature_from_columns, read_features
 from citygrain.sources.raw import RawTables
-from citygrain.sources.warehouse import DOCUMENTS, EXPORTS, GOLD, SILVER, Warehouse
+from citygrain.sources.warehouse import DOCUMENTS, GOLD, SILVER, Warehouse
 
 SCORECARD, BLOCK_PRICES = "district_scorecard", "block_prices"
 PROFILES, CATALOG = "district_profiles", "source_catalog"
@@ -85,8 +85,8 @@ def export_layers(silver: Silver, warehouse: Warehouse) -> dict[str, DataFrame]:
     def export(name: str) -> DataFrame:
         layer = silver[name]
         feature = feature_from_columns(*layer.drop("geometry").columns)
-        warehouse.export_features(name, layer.select(feature.alias("feature")))
-        return read_features(warehouse.spark, warehouse.path(EXPORTS, name))
+        folder = warehouse.export_features(name, layer.select(feature.alias("feature")))
+        return read_features(warehouse.spark, folder)
 
     return run_concurrently(warehouse.spark, {name: partial(export, name) for name in LAYERS})
 

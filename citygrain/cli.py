@@ -149,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     collecting.add_argument("--follow", action="store_true", help="keep running until interrupted")
 
     command("compact", _compact).add_argument("--output", required=True, help="warehouse root")
+    command("exports", _exports).add_argument("--output", required=True, help="warehouse root")
     return parser
 
 
@@ -200,6 +201,12 @@ def _releases(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.createDataFrame(rows, "release int, is_current boolean")
 
 
+def _exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """list the folder that holds the current files of each CSV, GeoJSON and JSON export"""
+    paths = Warehouse(spark, args.output).exports().values()
+    return spark.createDataFrame(list(zip(paths)), "path string")
+
+
 def _retired(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """list the replaced files and folders that nothing reads any more"""
     raw, warehouse = RawTables(spark, args.data), Warehouse(spark, args.output)

@@ -13,7 +13,7 @@ from citygrain.sources.documents import read_documents
 from citygrain.sources.files import is_complete, join_path, new_folder
 from citygrain.sources.manifests import Log, retire
 
-PARQUET, JSON = "parquet", "json"
+PARQUET, JSON, CSV, GEOJSON = "parquet", "json", "csv", "geojson"
 
 
 class Version(TypedDict):
@@ -48,8 +48,10 @@ class Snapshot:
         if name not in self.versions:
             return self.spark.read.parquet(path)
         schema = StructType.fromJson(self.versions[name]["schema"])
-        if self.versions[name]["format"] == JSON:
+        if (file_format := self.versions[name]["format"]) == JSON:
             return read_documents(self.spark, path, schema)
+        if file_format != PARQUET:
+            raise SourceError(f"'{name}' is a {file_format} export; its files are in {path}")
         # Partition columns would otherwise come last.
         return self.spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 

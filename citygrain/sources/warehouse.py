@@ -1,6 +1,6 @@
 """Where results are stored: one folder per layer and dataset under a single root."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrain.runtime import Limit, scratch_folder
-from citygrain.sources.catalog import JSON, Catalog, Version
+from citygrain.sources.catalog import CSV, GEOJSON, JSON, Catalog, Version
 from citygrain.sources.delimited import write_csv
-from citygrain.sources.documents import read_documents, write_documents
-from citygrain.sources.files import join_path
+from citygrain.sources.documents import write_documents
+from citygrain.sources.files import join_path, subfolders
 from citygrain.sources.geojson import write_feature_collections
-from citygrain.sources.manifests import GRACE_S
+from citygrain.sources.manifests import GRACE_S, Log
 from citygrain.sources.releases import Releases
 
 SILVER, GOLD, DOCUMENTS, SERVING, EXPORTS = "silver", "gold", "documents", "serving", "exports"
@@ -29,7 +29,7 @@ class Warehouse:
 
     Writing replaces that one dataset whole and atomically, so any job can be run again, and a job
     that stops leaves the previous version readable. ``inputs`` are recorded with whatever is
-    written. Only exports are overwritten in place, because other tools expect them at fixed paths.
+    written. Exports are versioned too, and other tools find theirs through :meth:`exports`.
     """
 
     spark: SparkSession
@@ -117,17 +117,21 @@ class Warehouse:
 
     def export_documents(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a JSON export and return it as stored."""
-        write_documents(df, self.path(EXPORTS, name), mode="overwrite")
-        return read_documents(self.spark, self.path(EXPORTS, name), df.schema)
+        return self.write_documents(EXPORTS, name, df)
 
-    def export_csv(self, name: str, df: DataFrame) -> None:
-        """Replace a CSV export."""
-        write_csv(df, self.path(EXPORTS, name), mode="overwrite")
+    def export_csv(self, name: str, df: DataFrame) -> str:
+        """Replace a CSV export and return its folder."""
+        return self._export(name, df, write_csv, CSV)
 
-    def export_features(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
-        """Replace a GeoJSON export with the column ``feature``."""
-        path = self.path(EXPORTS, name)
-        write_feature_collections(df, path, partition_by=partition_by, mode="overwrite")
+    def export_features(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
+        """Replace a GeoJSON export with the column ``feature``, and return its folder."""
+        write = partial(write_feature_collections, partition_by=partition_by)
+        return self._export(name, df, write, GEOJSON)
+
+    def exports(self) -> dict[str, str]:
+        """The folder that holds the current, complete files of each export."""
+        current = self.catalog(EXPORTS).snapshot()
+        return {name: current.path(name) for name in sorted(current.versions)}
 
     def has(self, layer: str, name: str) -> bool:
         """Whether a dataset has been written completely."""
@@ -139,5 +143,14 @@ class Warehouse:
 
     def sweep(self, grace_s: float = GRACE_S) -> list[str]:
         """Remove the replaced versions that this run made, and list those of earlier runs."""
-        layers = (LANDED, SILVER, GOLD, DOCUMENTS, SERVING)
-        return [path for layer in layers for path in self.catalog(layer).log.sweep(grace_s)]
+        folders = [LANDED, SILVER, GOLD, DOCUMENTS, SERVING, EXPORTS]
+        folders += (f"{LIVE}/{name}" for name in subfolders(self.spark, join_path(self.root, LIVE)))
+        logs = (Log(self.spark, join_path(self.root, folder)) for folder in folders)
+        return [path for log in logs for path in log.sweep(grace_s)]
+
+    def _export(
+        self, name: str, df: DataFrame, write: Callable[[DataFrame, str], None], file_format: str
+    ) -> str:
+        catalog = self.catalog(EXPORTS)
+        version = catalog.stage(name, df, write, file_format, self.inputs)
+        return catalog.publish({name: version}).path(name)

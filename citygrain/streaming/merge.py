@@ -3,25 +3,32 @@
 Aggregates that any late row may correct would keep Spark's state store growing for ever. Here the
 stored table is the state: each batch is combined with just the partitions it touches.
 
-The combined partitions are first written to a staging folder beside the query's checkpoint, and
-only then swapped into the table. A batch that is replayed after a stop finds its staged result and
-merely repeats the swap, so it is neither counted twice nor left half applied.
+The combined partitions and their rollups go to new folders. One manifest then names them, with the
+number of the batch. A reader thus never meets a half-applied batch or a rollup that lags its table,
+and a batch that is replayed after a stop finds its own number and does nothing.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from citygrain.errors import SourceError
 from citygrain.operators.columns import empty_frame
 from citygrain.runtime import checkpoint_and_measure
-from citygrain.sources.files import exists, is_complete, join_path, replace_table
-from citygrain.sources.warehouse import CHECKPOINTS, LIVE, Warehouse
+from citygrain.sources.files import join_path, new_folder, subfolders
+from citygrain.sources.manifests import Log, retire
+from citygrain.sources.warehouse import LIVE, Warehouse
 from citygrain.streaming import queries
 
 Transform = Callable[[DataFrame], DataFrame]
+# The folder that holds each partition of a table, by the partition's label.
+Segments = Mapping[str, str]
+
+_LABEL = "part"
+_BATCHES_PER_SWEEP = 16
 
 
 @dataclass(frozen=True)
@@ -41,6 +48,10 @@ class LiveTable:
     partition: str
     rollups: Mapping[str, Transform] = field(default_factory=dict)
 
+    @property
+    def log(self) -> Log:
+        return Log(self.warehouse.spark, self.warehouse.path(LIVE, self.name))
+
     def start(self, every_s: float | None = None) -> StreamingQuery:
         """Start or resume the query; with a cadence it runs until it is stopped."""
         writer = self.source.writeStream.foreachBatch(self.apply_batch)
@@ -52,49 +63,75 @@ class LiveTable:
         return self
 
     def read(self, rollup: str | None = None) -> DataFrame:
-        """The table or one of its rollups; empty before the first rows arrive."""
+        """The table or one of its rollups as it is now; empty before the first rows arrive."""
         spark = self.warehouse.spark
         shape = self.combine(self.changes(empty_frame(spark, self.source.schema)))
         if rollup is not None:
             shape = self.rollups[rollup](shape)
-        path = self.warehouse.path(LIVE, rollup or self.name)
-        return _read_like(shape, path) if exists(spark, path) else shape
+        tables = self.log.get(self.log.last()).get("tables", {})
+        return self._read(shape, tables.get(rollup or self.name, {}).values())
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch into the table. Repeating the latest batch changes nothing."""
-        spark, path = batch.sparkSession, self.warehouse.path(LIVE, self.name)
-        # Each batch replaces the staged result of the one before, which is committed by then.
-        staging = join_path(self.warehouse.path(CHECKPOINTS, self.name), "staged")
-        rows = self.changes(batch)
-        if not (is_complete(spark, staging) and exists(spark, f"{staging}/batch={batch_id}")):
-            merged = self._new_partitions(rows, path if exists(spark, path) else None, batch_id)
-            replace_table(merged.withColumn("batch", F.lit(batch_id)), staging, ["batch"])
-
-        staged = _read_like(self._new_partitions(rows, None, batch_id), staging)
-        self._swap_in(staged, self.name)
+        """Merge the next batch into the table. Repeating the latest batch changes nothing.
+
+        Any other batch is refused: after a lost checkpoint it would count stored rows again.
+        """
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        manifest = self.log.get(self.log.last())
+        if manifest.get("applied") == [stream, batch_id]:
+            return
+        if manifest.get("applied", [stream, -1]) != [stream, batch_id - 1]:
+            raise SourceError(f"{self.log.root} was not written from this stream's checkpoint")
+
+        stored = manifest.get("tables", {}).get(self.name, {})
+        merged = self._new_partitions(self.changes(batch), stored, batch_id)
+        written = {self.name: self._write(merged, self.name)}
         for name, derive in self.rollups.items():
-            self._swap_in(derive(staged), name)
-
-    def _new_partitions(self, changes: DataFrame, path: str | None, batch_id: int) -> DataFrame:
-        """The partitions that a batch replaces, given the table at ``path`` if there is one."""
-        return self.combine(self._with_touched_partitions(changes, path) if path else changes)
-
-    def _with_touched_partitions(self, changes: DataFrame, path: str) -> DataFrame:
-        partition = F.col(self.partition)
+            rows = self._read(merged, written[self.name].values())
+            written[name] = self._write(derive(rows), name)
+        self._swap_in(written, [stream, batch_id])
+        if (batch_id + 1) % _BATCHES_PER_SWEEP == 0:
+            self.log.sweep()
+
+    def _new_partitions(self, changes: DataFrame, stored: Segments, batch_id: int) -> DataFrame:
+        """The partitions that a batch replaces. No other is listed or opened."""
+        if not stored:
+            return self.combine(changes)
         changes, touched = checkpoint_and_measure(
-            self.combine(changes),
-            values=F.collect_set(partition.cast("string")),
-            nulls=F.count_if(partition.isNull()),
+            self.combine(changes), labels=F.collect_set(self._label())
         )
-        is_touched = partition.cast("string").isin(list(touched["values"]))
-        if touched["nulls"]:
-            is_touched |= partition.isNull()
-        return changes.unionByName(_read_like(changes, path).where(is_touched))
+        segments = (stored[label] for label in touched["labels"] if label in stored)
+        return self.combine(changes.unionByName(self._read(changes, segments)))
+
+    def _label(self) -> Column:
+        """A row's partition as text that is safe in a folder name, also where it is null."""
+        value = F.regexp_replace(F.col(self.partition).cast("string"), r"[^\w-]", "_")
+        return F.concat_ws("-", F.lit(self.partition), value)
+
+    def _write(self, rows: DataFrame, name: str) -> Segments:
+        folder = new_folder(self.log.root, name)
+        path = join_path(self.log.root, folder)
+        labelled = rows.withColumn(_LABEL, self._label()).hint("rebalance", _LABEL)
+        labelled.write.parquet(path, partitionBy=_LABEL)
+        parts = subfolders(rows.sparkSession, path)
+        return {part.partition("=")[2]: f"{folder}/{part}" for part in parts}
+
+    def _read(self, shape: DataFrame, segments: Iterable[str]) -> DataFrame:
+        paths = (join_path(self.log.root, segment) for segment in segments)
+        return shape.sparkSession.read.schema(shape.schema).parquet(*paths)
+
+    def _swap_in(self, written: Mapping[str, Segments], applied: list) -> None:
+        """Publish a batch. A rollup loses a replaced partition even if it derived no row from it."""
+
+        def swap(manifest: dict) -> dict:
+            before, tables = manifest.get("tables", {}), {}
+            for name, new in written.items():
+                old = before.get(name, {})
+                tables[name] = {key: old[key] for key in old if key not in written[self.name]} | new
+            changed = manifest | {"tables": tables, "applied": applied}
+            return retire(changed, _paths(before) - _paths(tables))
 
-    def _swap_in(self, partitions: DataFrame, name: str) -> None:
-        writer = partitions.hint("rebalance", self.partition).write.partitionBy(self.partition)
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.warehouse.path(LIVE, name))
+        self.log.update(swap)
 
 
 @dataclass(frozen=True)
@@ -113,12 +150,14 @@ class UpsertTable(LiveTable):
         """The table, one row per key; empty before the first rows arrive."""
         return self.combine(super().read())
 
-    def _new_partitions(self, changes: DataFrame, path: str | None, batch_id: int) -> DataFrame:
+    def _new_partitions(self, changes: DataFrame, stored: Segments, batch_id: int) -> DataFrame:
         slot = batch_id % self.slots
-        if path and slot == 0:
-            changes = changes.unionByName(_read_like(changes, path))
+        if stored and slot == 0:
+            changes = changes.unionByName(self._read(changes, stored.values()))
         return self.combine(changes).withColumn(self.partition, F.lit(slot))
 
 
-def _read_like(shape: DataFrame, path: str) -> DataFrame:
-    return shape.sparkSession.read.schema(shape.schema).parquet(path).select(*shape.columns)
+def _paths(tables: Mapping[str, Segments]) -> set[str]:
+    """The segments, and the folders of the writes that they belong to."""
+    segments = {segment for own in tables.values() for segment in own.values()}
+    return segments | {segment.partition("/")[0] for segment in segments}

@@ -123,7 +123,7 @@ def test_gold_built_from_files_equals_its_statement(spark, root, expected, name)
 
 def test_scorecard_is_exported_as_csv_and_geojson(root, source, expected):
     rows = expected(build.SCORECARD).to_arrow_table()
-    as_csv = duck(source).sql(f"FROM '{root}/exports/district_scorecard_csv/*.csv'")
+    as_csv = duck(source).sql(f"FROM '{root}/exports/district_scorecard_csv/v-*/*.csv'")
     assert_same_table(as_csv.to_arrow_table(), rows)
 
     features = [
@@ -382,7 +382,7 @@ def test_district_maps(spark, source, tmp_path, expected):
             values[row.arrondissement], min(values), max(values), color_class(row.valeur, values)
         )
         (collection,) = json_lines(
-            tmp_path / f"exports/district_choropleth/indicator={row.indicator}"
+            *tmp_path.glob(f"exports/district_choropleth/v-*/indicator={row.indicator}")
         )
         feature = json.loads(row.feature_json)
         assert feature == collection["features"][row.arrondissement - 1]

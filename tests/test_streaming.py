@@ -171,9 +171,8 @@ def test_reconciling_finds_pending_and_surplus_polls(spark, tmp_path):
             ("bikes", date(2025, 11, 4), 1, 0, 0, 1, 0, START + timedelta(hours=1)),
         ],
     )
-    assert {
-        path.name for path in tmp_path.glob("out/exports/*")
-    } == {"history_audit", "history_digest"}
+    exports = Warehouse(spark, str(tmp_path / "out")).exports()
+    assert set(exports) == {"history_audit", "history_digest"}
 
 
 def test_latest_poll_is_found_behind_any_number_of_failures(spark):
@@ -250,7 +249,7 @@ def test_a_revised_reading_rewrites_its_own_day_only(spark, tmp_path):
     assert totals(poll(2, "counters", 10, first)) == [
         (date(2025, 11, 3), 9), (date(2025, 11, 4), 1)
     ]
-    untouched = set(tmp_path.glob("out/live/*/jour=2025-11-04/*.parquet"))
+    untouched = set(tmp_path.glob("out/live/**/*-2025-11-04/*.parquet"))
 
     same_hour = "2025-11-03T23:30:00+00:00"
     revised = poll(
@@ -258,7 +257,7 @@ def test_a_revised_reading_rewrites_its_own_day_only(spark, tmp_path):
     )
     late = poll(9, "counters", 0, [reading(same_hour, 99)])
     assert totals(revised, late) == [(date(2025, 11, 3), 4), (date(2025, 11, 4), 1)]
-    assert untouched and set(tmp_path.glob("out/live/*/jour=2025-11-04/*.parquet")) == untouched
+    assert untouched and set(tmp_path.glob("out/live/**/*-2025-11-04/*.parquet")) == untouched
 
 
 def test_missing_histories_are_reported_as_empty(spark, tmp_path):
@@ -277,7 +276,7 @@ def test_export_holds_whole_documents_and_lists_empty_feeds(spark, tmp_path):
     feeds.history_export(spark, str(tmp_path), str(tmp_path / "out"))
     lines = [
         line
-        for path in tmp_path.glob("out/exports/*/*.json")
+        for path in tmp_path.glob("out/exports/*/v-*/*.json")
         for line in path.read_text().splitlines()
     ]
     export = {entry["feed"]: entry for entry in map(json.loads, lines)}
