@@ -9,13 +9,13 @@ The model follows Mahoney, *Adaptive weighing of context models for lossless dat
    place in the word.
 3. An adaptive map, piecewise linear in the log-odds, refines the mixed probability.
 
-Counts add up in any order, so Spark gathers them from the whole corpus. Contexts of a byte or two are
-few and fit small tables. Longer ones have no bound, and lie in a :mod:`context store
+Counts add up in any order, so Spark gathers them from the whole corpus. Contexts of a byte or two
+are few and fit small tables. Longer ones have no bound, and lie in a :mod:`context store
 <citygrain.llm.context_store>` that keeps every one of them.
 
-Mixer and map learn online: they start afresh with each text and take a gradient step after every few
-bytes that they have scored. A score is thus a true probability, and depends on no other text that is
-being scored.
+Mixer and map learn online: they start afresh with each text and take a gradient step after every
+few bytes that they have scored. A score is thus a true probability, and depends on no other text
+that is being scored.
 
 Throughout, log-odds are signed towards the bit that really came, so every target is 1.
 """
@@ -27,14 +27,21 @@ from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citygrain.llm.context_store import COUNTS, ODDS_UNIT, QUESTIONS, ContextStore, Tally, log_odds
+from citygrain.llm.context_store import (
+    COUNTS,
+    ODDS_UNIT,
+    QUESTIONS,
+    Answers,
+    ContextStore,
+    Tally,
+    log_odds,
+)
 from citygrain.llm.frames import settle, text_of
 from citygrain.llm.words import GOLDEN_RATIO, run_starts, unpack_runs
 
@@ -64,8 +71,8 @@ _KNOT = 2.0
 class Predictor:
     """Predicts from the last ``order`` bytes, whose counts the context store keeps.
 
-    With ``bits``, they share a broadcast table of ``2 ** bits`` hashed contexts instead, which suits
-    the lowest orders. ``within_word`` stops a stored context at the start of the current word.
+    With ``bits``, they share a broadcast table of ``2 ** bits`` hashed contexts instead, which
+    suits the lowest orders. ``within_word`` stops a stored context at the start of the word.
     """
 
     order: int
@@ -90,6 +97,8 @@ class Predictor:
         grams ^= np.uint64((2 * self.order + self.within_word + 1) * int(GOLDEN_RATIO) % 2**64)
         grams *= GOLDEN_RATIO
         grams.view(np.uint8)[::8] = text.values
+        # The gaps between pieces repeat a real gram, so that every one can be looked up.
+        grams[text.gaps] = grams[0]
         return grams
 
     def cells(self, seen: "_Bytes") -> tuple[np.ndarray, np.ndarray]:
@@ -196,32 +205,21 @@ def score_texts(docs: DataFrame, model: Model, segment_bytes: int = _SEGMENT_BYT
     shared, settings = docs.sparkSession.sparkContext.broadcast(model.odds), model.settings
     n_shards = model.store.n_shards
 
-    def tally_of(batches: Iterator[pa.RecordBatch]) -> Tally:
-        tally = Tally()
-        for grams in (grams for batch in batches for grams in _grams(_texts(batch), settings)):
-            tally.count(grams)
-        return tally
-
     def ask(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        if (tally := tally_of(batches)).size:
+        tally = Tally()
+        for grams in (grams for batch in batches for grams in _grams(_texts(batch), settings)):
+            tally.count(grams)
+        if tally.size:
             asked = tally.packets(n_shards).drop_columns("counts")
             yield asked.append_column("segment", pa.repeat(key[0], len(asked)))
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        # Finding the questions again costs less than sending them back with their answers.
-        asked = pd.Index(tally_of([rows]).totals()[0])
-        odds = unpack_runs(answers.sort_by("shard")["odds"], np.uint64)
-        if len(odds) != len(asked):
-            raise ValueError("The rows changed between two reads; checkpoint them before scoring")
+        known = Answers(*(unpack_runs(answers[name], np.uint64) for name in ("grams", "odds")))
         tables, nats = list(map(_path_odds, shared.value)), np.zeros(len(rows))
-
-        def look_up(grams: np.ndarray) -> np.ndarray:
-            return odds.take(asked.get_indexer(grams))
-
         for owners, pieces in _pieces(_texts(rows), settings):
-            np.add.at(nats, owners, _code_lengths(pieces, tables, look_up, settings))
+            np.add.at(nats, owners, _code_lengths(pieces, tables, known.odds, settings))
         pa.default_memory_pool().release_unused()
         return pa.table({"row": rows["row"], "bits": nats / math.log(2)})
 
@@ -331,8 +329,9 @@ class _Joined:
         self.values = text[_HISTORY_BYTES:]
         self.history = np.ndarray(len(self.values), "<u8", text, strides=(1,)).copy()
         self.bounds = np.cumsum([0, *(len(piece) + _HISTORY_BYTES for piece in pieces)])
+        self.gaps = self.bounds[1:-1, None] - np.arange(1, _HISTORY_BYTES + 1)
         self.real = np.ones(len(self.values), bool)
-        self.real[self.bounds[1:-1, None] - np.arange(1, _HISTORY_BYTES + 1)] = False
+        self.real[self.gaps] = False
 
         in_a_word = (text > ord(" ")).view(np.uint8)
         self.in_word, unbroken = np.zeros_like(self.values), np.ones_like(self.values)

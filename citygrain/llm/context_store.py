@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.llm.frames import settle_and_measure
-from citygrain.llm.words import pack_runs, run_starts, unpack_runs
+from citygrain.llm.words import GOLDEN_RATIO, pack_runs, run_starts, unpack_runs
 
 # Log-odds are stored in a byte, as multiples of this.
 ODDS_UNIT = 1 / 12
@@ -97,6 +97,37 @@ class Shard:
         return odds.view(np.uint64).ravel()
 
 
+class Answers:
+    """The odds of a segment's distinct grams, to be fetched for whole arrays at once.
+
+    Each slot of a hash table holds one gram. Those that lose their slot go to a smaller table.
+    """
+
+    def __init__(self, grams: np.ndarray, odds: np.ndarray, depth: int = 1):
+        bits = (len(grams) + len(grams) // 4 + 1).bit_length()
+        self._factor = np.uint64(pow(int(GOLDEN_RATIO), depth, 2**64))
+        self._shift = np.uint64(64 - bits)
+        self._table, slots = np.zeros((2**bits, 2), np.uint64), self._slots(grams)
+        self._table[slots, 0] = grams
+        won = self._table[slots, 0] == grams
+        self._table[slots[won], 1] = odds[won]
+        self._rest = None if won.all() else Answers(grams[~won], odds[~won], depth + 1)
+
+    def odds(self, grams: np.ndarray) -> np.ndarray:
+        found = self._table.take(self._slots(grams), axis=0, mode="clip")
+        odds, missed = found[:, 1].copy(), np.flatnonzero(found[:, 0] != grams)
+        if len(missed):
+            if self._rest is None:
+                raise ValueError("The rows changed between two reads; checkpoint them first")
+            odds[missed] = self._rest.odds(grams.take(missed))
+        return odds
+
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        slots = grams * self._factor
+        slots >>= self._shift
+        return slots.view(np.int64)
+
+
 @dataclass(frozen=True)
 class ContextStore:
     """A checkpointed table of :data:`COUNTS` with a row per shard, and ``n_grams`` in all."""
@@ -123,7 +154,7 @@ class ContextStore:
         return cls(shards, n_shards, (measured["size"] or 0) // 8)
 
     def answer(self, questions: DataFrame) -> DataFrame:
-        """Per row of :data:`QUESTIONS`, its ``segment``, ``shard`` and :meth:`Shard.odds`.
+        """Per row of :data:`QUESTIONS`, its ``segment``, ``grams`` and their :meth:`Shard.odds`.
 
         A shard sorts ahead of the questions to it, which stream past, however many they are.
         """
@@ -140,14 +171,14 @@ class ContextStore:
                         shard, rows = Shard(*grams_and_counts(rows[:1])), rows[1:]
                     odds = shard.odds(unpack_runs(rows["grams"], np.uint64))
                     bounds = np.cumsum([0, *pc.binary_length(rows["grams"]).to_numpy()]) // 8
-                    asker = rows.select(["segment", "shard"])
+                    asker = rows.select(["segment", "grams"])
                     yield asker.append_column("odds", pack_runs(odds, bounds))
 
         return (
             self.shards.unionByName(questions, allowMissingColumns=True)
             .repartition(self.n_shards, "shard")
             .sortWithinPartitions("shard", F.asc_nulls_first("segment"))
-            .mapInArrow(look_up, "segment bigint, shard bigint, odds binary")
+            .mapInArrow(look_up, "segment bigint, grams binary, odds binary")
         )
 
 

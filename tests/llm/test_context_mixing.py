@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citygrain.llm import context_mixing
 from citygrain.llm.context_mixing import ContextMixing, Predictor, score_texts, train
-from citygrain.llm.context_store import Shard, grams_and_counts
+from citygrain.llm.context_store import Answers, Shard, grams_and_counts
 from citygrain.llm.jobs import language_model_scores
 from citygrain.llm.unigrams import score_unigrams
 from tests.llm.corpus import BLANK_TEXTS, documents, prose, sql_result, words_of
@@ -108,6 +108,15 @@ def test_the_store_keeps_every_context_however_large_the_corpus(spark):
     assert sizes[1] > 10 * sizes[0]
 
 
+def test_answers_find_every_gram_that_was_asked_for_and_refuse_any_other():
+    rng = np.random.default_rng(11)
+    grams, odds = rng.integers(1, 2**64, (2, 50_000), np.uint64)
+    answers, wanted = Answers(grams, odds), rng.integers(0, len(grams), 200_000)
+    assert (answers.odds(grams[wanted]) == odds[wanted]).all()
+    with pytest.raises(ValueError, match="rows changed"):
+        answers.odds(grams[:1] + np.uint64(1))
+
+
 def test_unseen_prose_is_cheap_and_junk_is_dear(spark, model):
     (text,) = invented(5, 1, 300, 400)
     # Made-up junk: the same letters in another order.
