@@ -55,7 +55,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         except TypeError as error:
             parser.error(f"{args.job}: {error}")
     spark = spark or get_session()
-    size_shuffles(spark, args.data if "data" in args else args.output)
+    folders = (getattr(args, name) for name in ("data", "output", "downloads") if name in args)
+    size_shuffles(spark, next(folders))
     try:
         result = args.action(spark, args)
     except (SourceError, DuplicateKeyError) as error:
@@ -96,7 +97,15 @@ def _parser() -> argparse.ArgumentParser:
     numbering.add_argument("file", help="one CSV file or FeatureCollection, of any size")
     numbering.add_argument("--output", required=True, help="warehouse root")
 
-    for reads_registers in (landing, refreshing, numbering):
+    auditing = command("audit", _audit)
+    auditing.add_argument("--downloads", required=True, help="folder with a subfolder per register")
+
+    for replaces_tables in (landing, refreshing):
+        replaces_tables.add_argument(
+            "--tolerance", type=float, metavar="SHARE", help="refuse a register damaged beyond this"
+        )
+
+    for reads_registers in (landing, refreshing, numbering, auditing):
         reads_registers.add_argument("--columns", help="Parquet table of the publishers' headers")
 
     releasing = command("releases", _releases)
@@ -165,7 +174,13 @@ def _named_value(text: str) -> tuple[str, Any]:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """land publishers' files as raw tables, or load newer ones over them"""
     raw = RawTables(spark, args.data)
-    return ingest.ingest(args.downloads, raw, args.tables, _layouts(spark, args))
+    return ingest.ingest(args.downloads, raw, args.tables, _layouts(spark, args), args.tolerance)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """report what a load would lose of the downloaded registers, file by file"""
+    findings = ingest.audit_downloads(spark, args.downloads, _layouts(spark, args))
+    return findings.orderBy("table_name", "path", "finding", "header")
 
 
 def _layouts(spark: SparkSession, args: argparse.Namespace) -> dict[str, ingest.Layout]:
@@ -182,7 +197,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """load new downloads, rebuild what depends on them, and publish a release"""
     raw, warehouse = RawTables(spark, args.data), Warehouse(spark, args.output)
     city = City(*args.city) if args.city else PARIS
-    done = refresh(raw, warehouse, args.downloads, _layouts(spark, args), city)
+    layouts = _layouts(spark, args)
+    done = refresh(raw, warehouse, args.downloads, layouts, city, tolerance=args.tolerance)
     rows = [(done.release, dataset) for dataset in done.rebuilt or [None]]
     return spark.createDataFrame(rows, "release int, rebuilt string")
 

@@ -15,7 +15,7 @@ from itertools import groupby, starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, DataType, StructType
 
 from citygrain.errors import SourceError
 from citygrain.functions.numbers import total
@@ -24,6 +24,7 @@ from citygrain.operators.columns import fingerprint, union_all
 from citygrain.operators.joins import Lookup, table_bytes
 from citygrain.runtime import checkpoint, checkpoint_and_measure, run_concurrently
 from citygrain.sources.catalog import Version
+from citygrain.sources.csv_audit import DAMAGE, RECORD, audit_delimited
 from citygrain.sources.delimited import read_delimited, read_numbered_lines
 from citygrain.sources.files import discard, exists, join_path, subfolders
 from citygrain.sources.geojson import read_features
@@ -119,6 +120,12 @@ class Layout:
     headers: Mapping[str, str] = field(default_factory=dict)
     sep: str = ","
 
+    @property
+    def types(self) -> dict[str, DataType]:
+        """The type of each column, under the publisher's header."""
+        header_of = {column: header for header, column in self.headers.items()}
+        return {header_of.get(f.name, f.name): f.dataType for f in StructType.fromDDL(self.schema)}
+
 
 LAYOUTS = {
     "property_sales": Layout(SCHEMAS["property_sales"]),
@@ -152,20 +159,66 @@ def downloaded_tables(spark: SparkSession, downloads: str) -> list[str]:
     return [table for table in BATCH_TABLES if table in found]
 
 
+def audit_downloads(
+    spark: SparkSession, downloads: str, layouts: Mapping[str, Layout] = LAYOUTS
+) -> DataFrame:
+    """What a load would lose of each register in ``downloads``. Nothing is stored.
+
+    The rows are those of :func:`~citygrain.sources.csv_audit.audit_delimited`, by ``table_name``.
+    """
+
+    def audit(table: str) -> DataFrame:
+        layout = layouts[table]
+        found = audit_delimited(spark, join_path(downloads, table), layout.types, layout.sep)
+        return found.select(F.lit(table).alias("table_name"), "*")
+
+    audits = {n: partial(audit, n) for n in subfolders(spark, downloads) if n in layouts}
+    if not audits:
+        raise SourceError(f"There is no folder of any register under {downloads}")
+    return union_all(run_concurrently(spark, audits).values())
+
+
+def refuse_damage(findings: DataFrame, tolerance: float) -> None:
+    """Raise if one kind of damage to one column hits over this share of a register's records."""
+    kinds = findings.groupBy("table_name", "finding", "header").agg(
+        F.sum("nb_found").alias("nb_found"),
+        F.min(F.struct("path", "first_record_no")).alias("first"),
+    )
+    records = f"sum(IF(finding = '{RECORD}', nb_found, 0)) OVER (PARTITION BY table_name)"
+    worst = (
+        kinds.where(F.col("finding").isin(RECORD, *DAMAGE))
+        .withColumn("share", F.expr(f"try_divide(nb_found, {records})"))
+        .where((F.col("finding") != RECORD) & (F.col("share") > tolerance))
+        .orderBy(F.desc("share"), "table_name", "finding", "header")
+        .first()
+    )
+    if worst:
+        column = f" under '{worst.header}'" if worst.header else ""
+        raise SourceError(
+            f"Source '{worst.table_name}' has {worst.finding}{column} in {worst.share:.1%} of its"
+            f" records, such as record {worst.first.first_record_no} of {worst.first.path}"
+        )
+
+
 def ingest(
     downloads: str,
     raw: RawTables,
     tables: Iterable[str] = BATCH_TABLES,
     layouts: Mapping[str, Layout] = LAYOUTS,
+    tolerance: float | None = None,
 ) -> DataFrame:
     """Create or replace raw tables; return their sizes and the rows kept, added and removed.
 
-    A missing source or header stops the load before any table is touched.
+    A missing source or header stops the load before any table is touched. So does a register
+    whose :func:`damage <refuse_damage>` exceeds a given ``tolerance``, which costs one more read.
     """
     spark = raw.spark
     planned = run_concurrently(
         spark, {table: partial(read_source, spark, downloads, table, layouts) for table in tables}
     )
+    registers = {table: layouts[table] for table in planned if table in layouts}
+    if tolerance is not None and registers:
+        refuse_damage(audit_downloads(spark, downloads, registers), tolerance)
     loads = {table: partial(load_table, raw, table, rows) for table, rows in planned.items()}
     return checkpoint(union_all(run_concurrently(spark, loads).values()))
 

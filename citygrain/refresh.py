@@ -65,14 +65,17 @@ def refresh(
     city: City = PARIS,
     rules: SaleRules = SALE_RULES,
     keep: int | None = None,
+    tolerance: float | None = None,
 ) -> Refresh:
     """Load the sources found in ``downloads``, bring all layers up to date, and release.
 
     The first run builds everything. If no serving table is affected there is no new release, and
     one that was restored by hand stays current. Releases beyond the newest ``keep`` are withdrawn.
+    A download that is damaged beyond ``tolerance`` is refused, and changes nothing.
     """
     if downloads:
-        ingest.ingest(downloads, raw, ingest.downloaded_tables(raw.spark, downloads), layouts)
+        tables = ingest.downloaded_tables(raw.spark, downloads)
+        ingest.ingest(downloads, raw, tables, layouts, tolerance)
     raw.verify()
     versions = {f"{RAW}/{table}": raw.version(table) for table in BATCH_TABLES}
     versions[SETTINGS], rebuilt = repr((city, rules)), []

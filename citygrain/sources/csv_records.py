@@ -43,24 +43,34 @@ def read_headers(files: SplitFiles, sep: str) -> DataFrame:
     return headers.withColumn("header", F.transform("header", lambda f: _unquoted(as_text(f))))
 
 
-def read_fields(files: SplitFiles, sep: str, layouts: DataFrame, width: int) -> DataFrame:
+def read_fields(
+    files: SplitFiles, sep: str, layouts: DataFrame, width: int, traced: bool = False
+) -> DataFrame:
     """Per record after a header: its ``record_no`` in the file and the fields ``c0``, ``c1``, ...
 
-    ``layouts`` has, per ``path``, the ``positions`` from 1 of these ``width`` fields in that file.
-    A field that is empty, or that a short record lacks, is null.
+    ``layouts`` has, per ``path``, the ``header`` and the ``positions`` from 1 of these ``width``
+    fields, 0 for one that the file lacks. A field that is empty or absent is null. A ``traced``
+    record also has its ``path``, and its ``surplus_fields`` beyond the header's, negative if short.
     """
     names = [f"c{place}" for place in range(width)]
 
-    def pick(path: str, start: int, end: int, number: int, positions: list[int]) -> Iterator[dict]:
+    def pick(
+        path: str, start: int, end: int, number: int, positions: list[int], n_headers: int
+    ) -> Iterator[dict]:
         for records in _records(path, blocks(path, start, end), start, ord(sep)):
             bounds = records.offsets.to_numpy()
-            places = (pa.array(bounds[:-1] + at - 1, mask=np.diff(bounds) < at) for at in positions)
+            firsts, sizes = bounds[:-1], np.diff(bounds)
+            places = (pa.array(firsts + at - 1, mask=(sizes < at) | (at == 0)) for at in positions)
             columns = dict(zip(names, map(records.values.take, places)))
+            if traced:
+                columns |= {"path": pa.repeat(path, len(sizes)), "surplus_fields": sizes - n_headers}
             yield {"record_no": number + np.arange(len(records)), **columns}
             number += len(records)
 
-    spans = _spans(files, sep).join(layouts.select("path", "positions"), "path")
-    schema = ", ".join(["record_no bigint", *(f"{name} binary" for name in names)])
+    shapes = layouts.selectExpr("path", "positions", "size(header) AS n_headers")
+    spans = _spans(files, sep).join(shapes, "path")
+    traces = ["path string", "surplus_fields int"] if traced else []
+    schema = ", ".join(["record_no bigint", *traces, *(f"{name} binary" for name in names)])
     return (
         files.read(spans, pick, schema)
         .where("record_no > 0")

@@ -55,10 +55,9 @@ def read_delimited(
 
     paths = [paths] if isinstance(paths, str) else list(paths)
     files = SplitFiles(spark, paths)
-    positions = F.transform(F.lit(wanted), lambda name: F.array_position("header", name))
     lacking = F.when(F.array_contains("positions", 0), F.struct("path", "header"))
     layouts, found = checkpoint_and_measure(
-        read_headers(files, sep).withColumn("positions", positions),
+        read_headers(files, sep).withColumn("positions", header_positions(wanted)),
         files=F.count("*"),
         lacking=F.min(lacking),
     )
@@ -67,13 +66,20 @@ def read_delimited(
     if found["lacking"]:
         path, header = found["lacking"]
         require_columns(header, wanted, path)
+    values = (typed_field(F.col(f"c{n}"), f.dataType, finite) for n, f in enumerate(fields))
     return read_fields(files, sep, layouts, len(fields)).select(
-        *(_typed(F.col(f"c{n}"), f.dataType, finite).alias(f.name) for n, f in enumerate(fields)),
+        *(value.alias(field.name) for value, field in zip(values, fields)),
         *([F.col("record_no").alias(number)] if number else []),
     )
 
 
-def _typed(text: Column, data_type: DataType, finite: bool) -> Column:
+def header_positions(wanted: list[str]) -> Column:
+    """Where each wanted name first stands in a file's ``header``, from 1; 0 if nowhere."""
+    return F.transform(F.lit(wanted), lambda name: F.array_position("header", name))
+
+
+def typed_field(text: Column, data_type: DataType, finite: bool) -> Column:
+    """A field as ``data_type``; null if it is unreadable, NaN or, with ``finite``, infinite."""
     if isinstance(data_type, StringType):
         return text
     if isinstance(data_type, DoubleType):
