@@ -19,6 +19,7 @@ from citygrain.requests import REQUESTS, Requests
 from citygrain.serving import ServingTables, compare_releases
 from citygrain.session import get_session, size_shuffles
 from citygrain.settings import PARIS, City
+from citygrain.sources.catalog import ABANDONED_AFTER_S
 from citygrain.sources.landing import LandingLog
 from citygrain.sources.manifests import GRACE_S
 from citygrain.sources.raw import BATCH_TABLES, RawTables
@@ -118,6 +119,9 @@ def _parser() -> argparse.ArgumentParser:
     tidying.add_argument("--data", required=True, help="folder of raw tables")
     tidying.add_argument("--output", required=True, help="warehouse root")
     tidying.add_argument("--grace", type=float, default=GRACE_S, help="seconds left to readers")
+    tidying.add_argument(
+        "--idle", type=float, default=ABANDONED_AFTER_S, help="seconds left to unfinished writers"
+    )
 
     building = command("build", _build)
     building.add_argument("--data", required=True, help="folder of raw tables")
@@ -224,10 +228,11 @@ def _exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _retired(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """list the replaced files and folders that nothing reads any more"""
+    """list the replaced and abandoned files and folders that nothing reads any more"""
     raw, warehouse = RawTables(spark, args.data), Warehouse(spark, args.output)
     logs = [raw.loads.log, *(each.store(warehouse).manifests for each in history.COLLECTORS)]
     paths = warehouse.sweep(args.grace) + [path for log in logs for path in log.sweep(args.grace)]
+    paths += warehouse.abandoned(args.idle) + raw.loads.abandoned(args.idle)
     return spark.createDataFrame(list(zip(paths)), "path string")
 
 

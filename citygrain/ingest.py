@@ -227,24 +227,10 @@ def load_table(raw: RawTables, table: str, rows: DataFrame) -> DataFrame:
     """Replace one raw table by ``rows``, store its :func:`changes`, and sum them up in one row.
 
     If nothing changed, the table keeps its version, so that nothing built on it becomes stale.
+    Loads of one table may overlap: each takes effect whole, and is compared with the one before.
     """
-    spark, loads = raw.spark, raw.loads
-    number = count_loads(raw, table) + 1
-    log = _changes_name(table, number)
-    staged: dict[str, Version] = {table: loads.stage(table, rows)}
-    new = loads.snapshot(staged)
-    if exists(spark, raw.path(table)):
-        difference, is_same = _difference(raw.as_stored(table), new.read(table))
-        staged[log] = loads.stage(log, difference)
-        if is_same:
-            discard(spark, new.path(table))
-            del staged[table]
-    else:
-        # A first load adds every row, so it is its own list of changes.
-        staged[log] = staged[table]
-    loads.publish(staged)
-
-    stored = raw.as_stored(table).selectExpr("1 AS row")
+    number, loaded = _publish_load(raw, table, raw.loads.stage(table, rows))
+    stored = loaded.selectExpr("1 AS row")
     added, removed = (total(F.expr(f"greatest({sign}copies, 0)")) for sign in "+-")
     return union_all([stored, changes(raw, table, number).select("copies")]).agg(
         F.lit(table).alias("table_name"),
@@ -255,6 +241,33 @@ def load_table(raw: RawTables, table: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def _publish_load(raw: RawTables, table: str, version: Version) -> tuple[int, DataFrame]:
+    """Make staged rows the table's next load; return its number and the table as it then was.
+
+    If another load takes that number first, the rows are compared again, with what it stored.
+    """
+    spark, loads = raw.spark, raw.loads
+    new = loads.snapshot({table: version})
+    while True:
+        number = count_loads(raw, table) + 1
+        log = _changes_name(table, number)
+        if not exists(spark, raw.path(table)):
+            # A first load adds every row, so it is its own list of changes.
+            if loads.publish_once(log, {table: version, log: version}):
+                return number, new.read(table)
+            continue
+        old = raw.as_stored(table)
+        difference, is_same = _difference(old, new.read(table))
+        staged = {log: loads.stage(log, difference)} | ({} if is_same else {table: version})
+        if not loads.publish_once(log, staged):
+            discard(spark, loads.snapshot(staged).path(log))
+        elif is_same:
+            discard(spark, new.path(table))
+            return number, old
+        else:
+            return number, new.read(table)
+
+
 def count_loads(raw: RawTables, table: str) -> int:
     """How often a table has been loaded."""
     return sum(name.startswith(f"changes/{table}/") for name in raw.loads.snapshot().versions)

@@ -1,5 +1,6 @@
 """Named datasets under one folder, any number of which are replaced in a single atomic step."""
 
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import TypedDict
@@ -10,10 +11,12 @@ from pyspark.sql.types import StructType
 from citygrain.errors import SourceError
 from citygrain.functions.text import quoted
 from citygrain.sources.documents import read_documents
-from citygrain.sources.files import is_complete, join_path, new_folder
+from citygrain.sources.files import is_complete, join_path, made_folders, new_folder, written_since
 from citygrain.sources.manifests import Log, retire
 
 PARQUET, JSON, CSV, GEOJSON = "parquet", "json", "csv", "geojson"
+# How long a version may lie unpublished and unchanged before its writer is taken for dead.
+ABANDONED_AFTER_S = 7 * 86_400.0
 
 
 class Version(TypedDict):
@@ -101,6 +104,30 @@ class Catalog:
         published = self.update(lambda old: old | {"datasets": old.get("datasets", {}) | versions})
         return self.snapshot(published["datasets"])
 
+    def publish_once(self, name: str, versions: Mapping[str, Version]) -> bool:
+        """Publish ``versions`` unless their dataset ``name`` exists by then; return whether it did.
+
+        Of the writers that claim the same name, such as the next in a series, exactly one wins.
+        """
+
+        def unless_taken(manifest: dict) -> dict:
+            datasets = manifest.get("datasets", {})
+            return manifest if name in datasets else manifest | {"datasets": datasets | versions}
+
+        return self.update(unless_taken)["datasets"][name] == versions[name]
+
+    def abandoned(self, idle_s: float = ABANDONED_AFTER_S) -> list[str]:
+        """The paths of versions that were never published and have not changed for ``idle_s``.
+
+        Killed and failed writers leave these. They are only listed: a slow writer looks the same,
+        so ``idle_s`` has to exceed the longest build.
+        """
+        # Listed before the manifest is read, so that what is published meanwhile counts as in use.
+        stored, manifest = made_folders(self.spark, self.root), self.manifest()
+        known, cutoff = _folders(manifest).union(manifest.get("retired", {})), time.time() - idle_s
+        unknown = (join_path(self.root, name) for name in stored if name not in known)
+        return [path for path in unknown if not written_since(self.spark, path, cutoff)]
+
     def update(self, change: Callable[[dict], dict]) -> dict:
         """Publish a changed manifest, and retire the folders that it no longer names."""
 

@@ -1,6 +1,7 @@
 """Paths, small files and completion markers, on every store that Spark can read."""
 
 import os
+import re
 import uuid
 from typing import Any
 
@@ -11,6 +12,7 @@ ANY_FILE_AGE = "36500d"
 
 # The files and folders that this run has made. It removes no others.
 _made: set[str] = set()
+_NEW_FOLDER = re.compile(r"[^=]+-[0-9a-f]{32}")
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -109,6 +111,28 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def made_folders(spark: SparkSession, root: str) -> list[str]:
+    """The names that :func:`new_folder` gave under ``root``, in any run. None is looked into."""
+    found = []
+    for name in subfolders(spark, root):
+        if _NEW_FOLDER.fullmatch(name):
+            found.append(name)
+        elif "=" not in name and not name.startswith("_"):
+            found += (f"{name}/{inner}" for inner in made_folders(spark, join_path(root, name)))
+    return found
+
+
+def written_since(spark: SparkSession, path: str, moment: float) -> bool:
+    """Whether a folder, or any file under it, changed after ``moment``, in seconds since 1970."""
+    filesystem, location = _locate(spark, path)
+    entry, files = filesystem.getFileStatus(location), filesystem.listFiles(location, True)
+    while entry.getModificationTime() <= 1000 * moment:
+        if not files.hasNext():
+            return False
+        entry = files.next()
+    return True
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrain.runtime import Limit, scratch_folder
-from citygrain.sources.catalog import CSV, GEOJSON, JSON, Catalog, Version
+from citygrain.sources.catalog import ABANDONED_AFTER_S, CSV, GEOJSON, JSON, Catalog, Version
 from citygrain.sources.delimited import write_csv
 from citygrain.sources.documents import write_documents
 from citygrain.sources.files import join_path, subfolders
@@ -18,6 +18,7 @@ from citygrain.sources.releases import Releases
 
 SILVER, GOLD, DOCUMENTS, SERVING, EXPORTS = "silver", "gold", "documents", "serving", "exports"
 FEEDS, LIVE, CHECKPOINTS, LANDED = "feeds", "live", "checkpoints", "landed"
+_VERSIONED = LANDED, SILVER, GOLD, DOCUMENTS, SERVING, EXPORTS
 
 # Rows in one row group of a lookup table, which is the least that a filter has to read.
 ROWS_PER_GROUP = Limit("spark.citygrain.rowsPerGroup", 250_000)
@@ -143,11 +144,15 @@ class Warehouse:
 
     def sweep(self, grace_s: float = GRACE_S) -> list[str]:
         """Remove the replaced versions that this run made, and list those of earlier runs."""
-        folders = [LANDED, SILVER, GOLD, DOCUMENTS, SERVING, EXPORTS]
+        folders = list(_VERSIONED)
         folders += (f"{LIVE}/{name}" for name in subfolders(self.spark, join_path(self.root, LIVE)))
         logs = (Log(self.spark, join_path(self.root, folder)) for folder in folders)
         return [path for log in logs for path in log.sweep(grace_s)]
 
+    def abandoned(self, idle_s: float = ABANDONED_AFTER_S) -> list[str]:
+        """List what killed writers left in the batch layers; see :meth:`Catalog.abandoned`."""
+        return [path for layer in _VERSIONED for path in self.catalog(layer).abandoned(idle_s)]
+
     def _export(
         self, name: str, df: DataFrame, write: Callable[[DataFrame, str], None], file_format: str
     ) -> str:

@@ -61,7 +61,7 @@ def test_a_refused_or_stopped_load_loses_nothing(raw, load, monkeypatch):
     def killed(*_):
         raise Killed
 
-    for owner, step in ((ingest, "_difference"), (Catalog, "publish"), (os, "link")):
+    for owner, step in ((ingest, "_difference"), (Catalog, "publish_once"), (os, "link")):
         with monkeypatch.context() as patch, pytest.raises(Killed):
             patch.setattr(owner, step, killed)
             load(("b", 2))
@@ -102,3 +102,21 @@ def test_single_files_are_stored_with_each_records_place(spark, tmp_path):
         ("map_features", "7", "l", 1, 2, 1, 1),
         ("map_features", "9", "l", 1, 1, 0, 0),
     ]
+
+
+@pytest.mark.parametrize("earlier_loads", [0, 1])
+def test_an_overtaken_load_is_compared_with_the_one_that_won(raw, load, monkeypatch, earlier_loads):
+    def overtaken(catalog, change):
+        monkeypatch.undo()
+        load(("b", 2), ("c", 3))
+        return catalog.update(change)
+
+    for _ in range(earlier_loads):
+        load(("a", 1))
+    monkeypatch.setattr(Catalog, "update", overtaken)
+    assert load(("a", 1)) == (1, 0, 1, 2)
+    assert stored(raw) == [("a", 1.0)]
+    assert ingest.count_loads(raw, "facilities") == earlier_loads + 2
+    changes = ingest.changes(raw, "facilities", earlier_loads + 2)
+    assert tuples(changes.select("type_equipement", "copies")) == [("a", 1), ("b", -1), ("c", -1)]
+    assert raw.loads.abandoned(idle_s=0) == []

@@ -1,5 +1,7 @@
 """Atomic replacement, releases and the removal of what they leave behind."""
 
+import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -59,6 +61,24 @@ def test_only_what_this_run_made_is_ever_removed(spark, warehouse, tmp_path, mon
     assert Path(current).exists()
 
 
+def test_unpublished_versions_are_listed_once_their_writer_is_silent(spark, warehouse, tmp_path):
+    def staged(name):
+        return tmp_path / SILVER / warehouse.stage(SILVER, name, spark.range(1))["folder"]
+
+    for rows in (1, 2):
+        warehouse.write(SILVER, "t", spark.range(rows))
+        warehouse.releases.publish({"a": warehouse.stage(SERVING, "a", spark.range(rows))})
+    (tmp_path / SILVER / "plain" / f"key=x-{'0' * 32}").mkdir(parents=True)
+    dead, slow = [staged("nested/t"), staged("t")], staged("u")
+    assert warehouse.abandoned(idle_s=3_600) == []
+
+    for path in tmp_path.rglob("*"):
+        os.utime(path, (time.time() - 7_200,) * 2)
+    next(slow.glob("part-*")).touch()
+    assert warehouse.abandoned(idle_s=3_600) == list(map(str, dead))
+    assert all(map(Path.exists, dead)) and warehouse.read(SILVER, "t").count() == 2
+
+
 def test_releases_switch_together_and_are_kept_restored_and_withdrawn(spark, warehouse, tmp_path):
     releases = warehouse.releases
 
