@@ -42,7 +42,7 @@ from citygrain.llm.context_store import (
     Tally,
     log_odds,
 )
-from citygrain.llm.frames import settle, text_of
+from citygrain.llm.frames import group_evenly, settle, text_of
 from citygrain.llm.words import GOLDEN_RATIO, run_starts, unpack_runs
 
 # Ends every text, and cannot occur in UTF-8.
@@ -226,11 +226,11 @@ def score_texts(docs: DataFrame, model: Model, segment_bytes: int = _SEGMENT_BYT
     kept = docs.drop("bits", "bits_per_byte", "score").withColumn("text", F.make_valid_utf8("text"))
     rows = kept.select(F.struct("*").alias("row"))
     segment = F.pmod(F.xxhash64(F.col("row").cast("string")), F.lit(_n_parts(docs, segment_bytes)))
-    segments = rows.withColumn("segment", segment).groupBy("segment")
+    segments = group_evenly(rows.withColumn("segment", segment.cast("int")), "segment")
     answers = model.store.answer(segments.applyInArrow(ask, QUESTIONS))
     bits, size = F.col("bits"), F.octet_length(text_of()) + 1
     return (
-        segments.cogroup(answers.groupBy("segment"))
+        segments.cogroup(group_evenly(answers, "segment"))
         .applyInArrow(score, StructType([rows.schema["row"]]).add("bits", "double"))
         .select("row.*", "bits")
         .withColumns({"bits_per_byte": bits / size, "score": bits * -math.log10(2)})

@@ -24,7 +24,7 @@ from citygrain.llm.words import GOLDEN_RATIO, pack_runs, run_starts, unpack_runs
 # Log-odds are stored in a byte, as multiples of this.
 ODDS_UNIT = 1 / 12
 COUNTS = "shard bigint, grams binary, counts binary"
-QUESTIONS = "shard bigint, grams binary, segment bigint"
+QUESTIONS = "shard bigint, grams binary, segment int"
 
 _PRIOR_COUNT = 0.3
 _MERGE_AT = 2**19
@@ -178,7 +178,7 @@ class ContextStore:
             self.shards.unionByName(questions, allowMissingColumns=True)
             .repartition(self.n_shards, "shard")
             .sortWithinPartitions("shard", F.asc_nulls_first("segment"))
-            .mapInArrow(look_up, "segment bigint, grams binary, odds binary")
+            .mapInArrow(look_up, "segment int, grams binary, odds binary")
         )
 
 

@@ -10,7 +10,7 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from citygrain.functions.text import quoted
@@ -86,6 +86,15 @@ def bounded_sample(df: DataFrame, limit: int, *key: Column | str) -> DataFrame:
     return df.where(draw < 2 * limit / max(df.count(), 1)).orderBy(draw).limit(limit)
 
 
+def group_evenly(df: DataFrame, number: str) -> GroupedData:
+    """Group by an ``int`` column that numbers the groups from 0, and deal them out in turn.
+
+    Hashing a few large groups would give some tasks three or four of them and others none.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionById(tasks, number).groupBy(number)
+
+
 def settle_and_measure(
     df: DataFrame, rows_per_task: int = _MIN_ROWS_PER_TASK, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -13,7 +13,7 @@ from citygrain.llm.context_store import Answers, Shard, grams_and_counts
 from citygrain.llm.jobs import language_model_scores
 from citygrain.llm.unigrams import score_unigrams
 from tests.llm.corpus import BLANK_TEXTS, documents, prose, sql_result, words_of
-from tests.support import assert_same_rows, assert_same_table, data_dir
+from tests.support import assert_same_rows, assert_same_table, data_dir, physical_plan
 
 
 def bit_by_bit(training: list[str], texts: list[str], settings: ContextMixing) -> list[float]:
@@ -128,6 +128,15 @@ def test_unseen_prose_is_cheap_and_junk_is_dear(spark, model):
     assert good.score == pytest.approx(-good.bits * math.log10(2))
 
 
+def test_segments_are_dealt_to_the_tasks_in_turn_and_not_hashed_again(spark, model, monkeypatch):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(context_mixing, "_n_parts", lambda *_: tasks)
+    scored = score_texts(documents(spark, enumerate(["ba ce di"] * 200 * tasks)), model)
+    per_task = Counter(task for (task,) in scored.select(F.spark_partition_id()).collect())
+    assert len(per_task) == tasks and max(per_task.values()) < 270
+    assert "hashpartitioning(segment" not in physical_plan(scored)
+
+
 def test_odd_rows_are_scored_whole_and_by_themselves(spark, model):
     (text,), (long,) = invented(7, 1, 90, 400), invented(8, 1, 250_000, 400)
     rows = [(0, None), (1, ""), (2, text), (2, text), (None, text.encode().lower().decode())]
