@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from citygrain.cli import main
 from citygrain.errors import SourceError
 from citygrain.sources import files
 from citygrain.sources.manifests import Log, last_number
@@ -76,6 +77,10 @@ def test_unpublished_versions_are_listed_once_their_writer_is_silent(spark, ware
         os.utime(path, (time.time() - 7_200,) * 2)
     next(slow.glob("part-*")).touch()
     assert warehouse.abandoned(idle_s=3_600) == list(map(str, dead))
+
+    folders, report = ["--data", f"{tmp_path}/raw", "--output", str(tmp_path)], f"{tmp_path}/report"
+    main(["retired", *folders, "--idle", "3600", "--save", report], spark)
+    assert tuples(spark.read.parquet(report)) == [(str(path),) for path in dead]
     assert all(map(Path.exists, dead)) and warehouse.read(SILVER, "t").count() == 2
 
 
