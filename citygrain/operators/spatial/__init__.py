@@ -6,9 +6,16 @@
 * :mod:`.reach` totals the sites within a distance of each point.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from citygrain.operators.spatial.nearest import with_nearest
 from citygrain.operators.spatial.overlay import Overlay
 from citygrain.operators.spatial.reach import with_totals_within
 from citygrain.operators.spatial.zones import ZoneIndex
 
 __all__ = ["Overlay", "ZoneIndex", "with_nearest", "with_totals_within"]
+
+# Tasks get this package's code along with their work, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

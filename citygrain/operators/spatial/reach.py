@@ -1,26 +1,33 @@
 """Exact totals over the sites within a distance of each point, on the sphere.
 
-On a dense map each point has a great many sites in reach, so they are not visited one by one. Sites
-are summed into nested cells. A cell wholly in reach counts at once, one wholly out of reach is
-dropped, and only those on the rim are opened. The work per point then grows with the square root of
-the sites in reach. Equal points are searched once.
+On a dense map each point has a great many sites in reach, so no row is made per pair. Points are
+cut into :mod:`.patches`, and each site is sent to the patches that it reaches. A task sorts its
+sites into thin strips with running totals. A circle covers one stretch of a strip, which counts at
+once, and only the few sites around its ends are measured. The work per point thus grows with the
+square root of the density. Equal points are searched once.
 """
 
 import math
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citygrain.functions.numbers import total
 from citygrain.functions.sphere import EARTH_RADIUS_M, on_earth
+from citygrain.operators.columns import union_all
 from citygrain.operators.joins import Lookup, join_back
-from citygrain.operators.spatial.nearest import in_space, search_radii
+from citygrain.operators.spatial.patches import ROWS_PER_PATCH, Patches, space_coordinates
 from citygrain.runtime import checkpoint
 
 _POSITION = ["longitude", "latitude"]
-_AXES = "xyz"
-_CELL = [f"_cell_{axis}" for axis in _AXES]
-_INNER_CELL = [f"_inner_{axis}" for axis in _AXES]
+_TASK = ["_patch", "_share"]
+# Positions along a strip are looked up in a table of cells, most of which are empty.
+_CELLS_PER_SITE = 16
+# So few places keep a strip's arithmetic within the processor's cache.
+_BATCH_PLACES = 4096
 
 
 def with_totals_within(points: DataFrame, sites: DataFrame, reach_m: float) -> DataFrame:
@@ -28,73 +35,119 @@ def with_totals_within(points: DataFrame, sites: DataFrame, reach_m: float) -> D
 
     Both frames have ``longitude`` and ``latitude``. Every point stays, with zeros if no site is in
     reach and nulls if its coordinates are unusable. A site with unusable ones counts nowhere.
+    Amounts are finite and added as doubles, which is exact for whole numbers up to 2**53.
     """
     if not 0 < reach_m <= math.pi * EARTH_RADIUS_M:
         raise ValueError("reach_m must be above 0 and at most half way round the Earth")
     amounts = [name for name in sites.columns if name not in _POSITION]
     sums = [total(name).alias(name) for name in amounts]
-    spots = sites.where(on_earth(*_POSITION)).groupBy(*_POSITION).agg(*sums)
-    spots = checkpoint(in_space(spots, *_POSITION, "_site"))
     chord = 2 * EARTH_RADIUS_M * math.sin(reach_m / (2 * EARTH_RADIUS_M))
-    sizes = search_radii(spots, reach_m)[::-1]
-
-    def within(gap: str) -> str:
-        gaps = (gap.format(axis) for axis in _AXES)
-        return f"{' + '.join(f'{gap} * {gap}' for gap in gaps)} <= {chord**2}D"
-
-    partly = within("greatest(_low_{0} - _place_{0}, _place_{0} - _high_{0}, 0D)")
-    wholly = within("greatest(_place_{0} - _low_{0}, _high_{0} - _place_{0})")
-
-    # A place is a few bytes but much work, so its partitions are not left to be merged by size.
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    places = points.groupBy(*_POSITION).agg(F.count("*").alias("_rows"))
-    places = in_space(places.repartition(tasks, F.hash(*_POSITION)), *_POSITION, "_place")
-    rows = places.selectExpr(
-        "*", *_cells("_place", sizes[0], _CELL), *(f"0L AS {n}" for n in amounts)
+    spots = checkpoint(sites.where(on_earth(*_POSITION)).groupBy(*_POSITION).agg(*sums))
+    places = checkpoint(points.groupBy(*_POSITION).agg(F.count("*").alias("_rows")))
+    patches = Patches.cut(places.where(on_earth(*_POSITION)).select(*_POSITION), chord)
+
+    # Any one of the sites that reach a whole patch can stand for them all.
+    near = patches.near(spots, f"{chord}D")
+    any_one = (F.first(name).alias(name) for name in _POSITION)
+    inner = near.where("_whole").groupBy("_patch").agg(*any_one, *sums)
+    offered = union_all([near.where("NOT _whole").drop("_whole"), inner])
+
+    def add_up(own: pa.Table, around: pa.Table) -> pa.Table:
+        weights = np.column_stack([around[name].to_numpy() for name in amounts]).astype(float)
+        found = _totals(space_coordinates(own), space_coordinates(around), weights, chord)
+        return pa.table({name: own[name] for name in _POSITION} | dict(zip(amounts, found.T)))
+
+    asked, offered = (side.groupBy(*_TASK) for side in _in_shares(patches.rows, offered))
+    schema = places.selectExpr(*_POSITION, *(f"double(NULL) AS {name}" for name in amounts)).schema
+    parts = asked.cogroup(offered).applyInArrow(add_up, schema)
+    located = (
+        F.when(F.expr(on_earth(*_POSITION)), total(n).cast(spots.schema[n].dataType)).alias(n)
+        for n in amounts
     )
-    for outer, inner in zip([None, *sizes], [*sizes, None]):
-        boxes = _boxes(spots, amounts, outer, inner)
-        if outer is None:
-            boxes = _spread(boxes, inner, chord)
-        # A row that has been counted carries on without a cell, so it joins nothing further.
-        rows = (
-            Lookup.measure(boxes)
-            .join(rows, _CELL, partly, "left")
-            .selectExpr(
-                *places.columns,
-                *(f"IF({wholly}, NULL, {own}) AS {cell}" for own, cell in zip(_INNER_CELL, _CELL)),
-                *(f"IF({wholly}, _box_{name}, {name}) AS {name}" for name in amounts),
-            )
-        )
-    located = (F.when(F.expr(on_earth(*_POSITION)), F.sum(name)).alias(name) for name in amounts)
-    totals = rows.groupBy(*_POSITION, "_rows").agg(*located)
+    totals = union_all([places, parts]).groupBy(*_POSITION)
+    totals = totals.agg(F.sum("_rows").alias("_rows"), *located)
     return join_back(points, totals, _POSITION, weight="_rows").drop("_rows")
 
 
-def _cells(prefix: str, size: float | None, names: list[str]) -> list[str]:
-    cells = (f"floor({prefix}_{axis} / {size}D)" if size else "bigint(NULL)" for axis in _AXES)
-    return [f"{cell} AS {name}" for cell, name in zip(cells, names)]
+def _in_shares(places: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal a patch's sites into shares that fit a task, and repeat its places for each share."""
+    needed = F.ceil(F.count("*") / ROWS_PER_PATCH.of(sites.sparkSession))
+    shares = Lookup.measure(sites.groupBy("_patch").agg(needed.alias("_shares")))
 
+    def shared(rows: DataFrame, share: str) -> DataFrame:
+        counted = shares.join(rows, ["_patch"], "true", "inner")
+        dealt = counted.withColumn("_share", F.expr(share)).drop("_shares", "_side")
+        # Both sides take their key from one table, and Spark needs new aliases to tell them apart.
+        return dealt.toDF(*dealt.columns)
 
-def _boxes(
-    spots: DataFrame, amounts: list[str], outer: float | None, inner: float | None
-) -> DataFrame:
-    """Bounds and totals per ``inner`` cell, or else per spot, keyed by the ``outer`` cell."""
-    placed = spots.selectExpr(
-        "*", *_cells("_site", outer, _CELL), *_cells("_site", inner, _INNER_CELL)
+    return (
+        shared(places, "explode(sequence(0L, _shares - 1))"),
+        shared(sites, "pmod(xxhash64(longitude, latitude), _shares)"),
     )
-    boxes = placed.groupBy(*_CELL, *_INNER_CELL, *([] if inner else _POSITION)).agg(
-        *(F.min(f"_site_{axis}").alias(f"_low_{axis}") for axis in _AXES),
-        *(F.max(f"_site_{axis}").alias(f"_high_{axis}") for axis in _AXES),
-        *(F.sum(name).alias(f"_box_{name}") for name in amounts),
-    )
-    return boxes.drop(*_POSITION)
 
 
-def _spread(boxes: DataFrame, size: float, chord: float) -> DataFrame:
-    """Key the outermost boxes by every cell from which they can be reached."""
-    for axis in _AXES:
-        ends = (f"_low_{axis} - {chord}D", f"_high_{axis} + {chord}D")
-        first, last = (F.expr(f"floor(({end}) / {size}D)") for end in ends)
-        boxes = boxes.withColumn(f"_cell_{axis}", F.explode(F.sequence(first, last)))
-    return boxes
+def _totals(places: np.ndarray, sites: np.ndarray, weights: np.ndarray, chord: float) -> np.ndarray:
+    """For each place, the sums of the ``weights`` of the sites at most ``chord`` away."""
+    found = np.zeros((len(places), weights.shape[1]))
+    site, amount = np.nonzero(weights)
+    weight, per_strip = weights[site, amount], math.isqrt(len(site) // 2) + 1
+
+    # The axes are turned so that z points up, and x counts cells from the leftmost spot in reach.
+    axes = np.linalg.svd(places[:1])[2][::-1]
+    places, sites = (axes @ (positions - places[0]).T for positions in (places, sites[site]))
+    cells, origin = _CELLS_PER_SITE * per_strip, [[places[0].min() - chord], [0], [0]]
+    scale = cells / (np.ptp(places[0]) + 2 * chord)
+    by_y, sites_by_y = np.argsort(places[1]), np.argsort(sites[1])
+    places, sites = (places.take(by_y, axis=1) - origin) * scale, (sites - origin) * scale
+    radius, edges = chord * scale, np.arange(cells + 2.0)
+
+    for start in range(0, len(site), per_strip):
+        own = sites_by_y[start : start + per_strip]
+        first = np.searchsorted(places[1], sites[1, own[0]] - radius)
+        last = np.searchsorted(places[1], sites[1, own[-1]] + radius, "right")
+        own = own[np.argsort(sites[0, own])]
+        running = np.zeros((len(own) + 1, found.shape[1]))
+        running[np.arange(1, len(running)), amount[own]] = weight[own]
+        before = np.searchsorted(sites[0, own], edges)
+        strip = _Strip(sites.take(own, axis=1), amount[own], weight[own], before, running.cumsum(0))
+        for at in range(first, last, _BATCH_PLACES):
+            batch = slice(at, min(at + _BATCH_PLACES, last))
+            found[batch] += strip.totals(places[:, batch], radius)
+    return found[np.argsort(by_y)]
+
+
+@dataclass(frozen=True)
+class _Strip:
+    """The ``sites`` of a narrow range of y, sorted by x, each with a ``weight`` in one ``amount``.
+
+    So many sites lie ``before`` each cell, and ``running`` has the totals of the first so many.
+    """
+
+    sites: np.ndarray
+    amount: np.ndarray
+    weight: np.ndarray
+    before: np.ndarray
+    running: np.ndarray
+
+    def totals(self, places: np.ndarray, radius: float) -> np.ndarray:
+        """For each place, the totals of this strip's sites within ``radius``."""
+        least = most = 0.0
+        for own, sites in zip(places[1:], self.sites[1:]):
+            gap, half = np.abs(own - (sites.min() + sites.max()) / 2), np.ptp(sites) / 2
+            least, most = least + np.maximum(gap - half, 0) ** 2, most + (gap + half) ** 2
+        maybe, surely = (np.sqrt(np.maximum(radius**2 - across, 0)) for across in (least, most))
+        x, before, through = places[0], self.before, self.before[1:]
+        first, left = before.take((x - maybe).astype(int)), through.take((x - surely).astype(int))
+        right, last = before.take((x + surely).astype(int)), through.take((x + maybe).astype(int))
+        right = np.maximum(left, right)
+        found = self.running.take(right, axis=0)
+        found -= self.running.take(left, axis=0)
+
+        for start, end in ((first, left), (right, last)):
+            counts = end - start
+            place = np.repeat(np.arange(len(x)), counts)
+            site = (end - counts.cumsum()).take(place) + np.arange(len(place))
+            squares = sum((p.take(place) - s.take(site)) ** 2 for p, s in zip(places, self.sites))
+            slots = place * found.shape[1] + self.amount.take(site)
+            np.add.at(found.reshape(-1), slots, self.weight.take(site) * (squares <= radius**2))
+        return found

@@ -3,8 +3,8 @@
 import math
 import os
 import struct
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from citygrain.sources.raw import SCHEMAS
+from citygrain.runtime import shared_folder
 
 
 class Killed(BaseException):
@@ -86,6 +87,24 @@ def scanned_rows(df: DataFrame) -> int:
     return under(df._jdf.queryExecution().executedPlan())
 
 
+def scratch_bytes(spark: SparkSession, job: Callable[[], Any]) -> tuple[Any, int]:
+    """What ``job`` returns, and the size of the shuffle and scratch files that it leaves."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [shared_folder(spark).removeprefix("file:"), *blocks.localDirsString()]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (path for folder in folders for path in Path(folder).rglob("*")):
+            with suppress(FileNotFoundError):
+                # Spark also parks old broadcasts in these folders when memory runs short.
+                if path.is_file() and not path.name.startswith("broadcast"):
+                    found[path] = path.stat().st_size
+        return found
+
+    before, result = sizes(), job()
+    return result, sum(size for path, size in sizes().items() if path not in before)
+
+
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

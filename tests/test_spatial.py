@@ -15,8 +15,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from citygrain.functions.geometry import from_geojson
+from citygrain.operators.joins import BROADCAST_BYTES
 from citygrain.operators.spatial import Overlay, ZoneIndex, with_nearest, with_totals_within
-from tests.support import assert_same_rows, frame, haversine, jts, physical_plan, tuples
+from citygrain.operators.spatial.patches import ROWS_PER_PATCH, Patches
+from tests.support import (
+    assert_same_rows,
+    frame,
+    haversine,
+    jts,
+    physical_plan,
+    scratch_bytes,
+    session_conf,
+    tuples,
+)
 
 
 def degrees(nested):
@@ -307,6 +318,32 @@ def test_totals_within_reach_equal_brute_force(spark, any_size):
     assert_same_rows(totals.collect(), expected + [(*place, None) for place in unusable])
 
 
+def test_totals_on_a_dense_map_store_no_pairs(spark):
+    rng, schema = random.Random(9), "longitude double, latitude double"
+    spots = [(rng.uniform(2.3, 2.32), rng.uniform(48.8, 48.812)) for _ in range(16_000)]
+    places, sites = spots[:4_000], spots[4_000:]
+    counted = frame(spark, sites, schema).selectExpr("*", "1 AS n", "int(longitude < 2.31) AS west")
+    points = frame(spark, places, schema)
+    with session_conf(spark, {BROADCAST_BYTES.key: 200_000, ROWS_PER_PATCH.key: 2_000}):
+        rows, size = scratch_bytes(spark, lambda: tuples(with_totals_within(points, counted, 500)))
+    assert len(rows) == len(places)
+    for *place, count, west in rows[::80]:
+        near = [site for site in sites if haversine(place, site) <= 500]
+        assert (count, west) == (len(near), sum(lon < 2.31 for lon, _ in near))
+    assert size < 300 * len(spots)
+
+
+def test_crowded_patches_are_split_down_to_single_spots(spark):
+    rng, hot = random.Random(4), (2.3, 48.8)
+    spots = [(rng.gauss(2.3, wide), rng.gauss(48.8, wide)) for wide in (0.01, 1e-4) * 300]
+    rows = frame(spark, spots + [hot] * 500, "longitude double, latitude double")
+    with session_conf(spark, {ROWS_PER_PATCH.key: 50}):
+        patches = Patches.cut(rows, 500).rows.groupBy("_patch")
+    sizes = tuples(patches.agg(F.count("*"), F.count_distinct(*rows.columns)).drop("_patch"))
+    assert [size for size in sizes if size[0] > 50] == [(500, 1)]
+    assert sum(count for count, _ in sizes) == 1_100
+
+
 def test_nearest_site_equals_brute_force(spark, any_size):
     rng = random.Random(7)
 
