@@ -1,29 +1,37 @@
 """Exact nearest neighbours among the recent events of the same kind.
 
-Three things keep the candidates of an event few as a map fills up. Events of one kind, spot and day
-are searched for once. An event is on offer only until later ones at its own spot outrank it, so a
-spot with a third of all events offers about ``k`` on any day. And the search starts at a radius
-that holds a handful, and widens only for the events that found too few.
+Events of one kind, spot and day are searched for once, and only ``k`` of them are on offer. All are
+cut into :mod:`.patches`, and each is first searched for in its own. What it finds there bounds its
+search, so only those near an edge go on to other patches. Candidates never leave their task: no
+more than ``k`` per search are shuffled, however dense the map is.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise, product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citygrain.functions.sphere import great_circle_m, on_earth
+from citygrain.functions.sphere import EARTH_RADIUS_M, on_earth
 from citygrain.operators.columns import union_all
-from citygrain.operators.joins import Lookup, join_back
-from citygrain.operators.spatial.nearest import in_space, search_radii
-from citygrain.runtime import checkpoint
+from citygrain.operators.joins import Lookup, table_bytes
+from citygrain.operators.spatial.patches import Patches, reaches_out, space_coordinates
+from citygrain.runtime import store_and_measure
 
-_SPOT = ["_kind", "longitude", "latitude"]
-_QUERY = [*_SPOT, "_day"]
-_AXES = "xyz"
-# The time window is cut into this many slots, which are part of the join key.
-_SLOTS = 3
+_POSITION = ["longitude", "latitude"]
+_QUERY = [*_POSITION, "_day", "_kind"]
+# The fields of a neighbour, in the order that ranks it.
+_FOUND = ["distance_m", "_age", "_id", "_value"]
+# Candidates that a task looks at in one go.
+_BATCH_PAIRS = 2**18
+# A task starts at the radius where an offer shares its cell with this many times k from elsewhere.
+_CROWDING = 6
+_FINEST_M = 1e-7
+# A cell and a day are packed into one number. Cells that wrap around only add candidates.
+_AXIS_BITS, _DAY_BITS = 13, 24
 
 
 @dataclass(frozen=True)
@@ -46,67 +54,175 @@ class RecentNeighbours:
         Neighbours agree in the columns ``alike``, null with null. Of equally near ones the later
         comes first, then the lower id. Events without a date or a usable position are left out.
         """
-        events = checkpoint(
-            events.where(f"{on_earth('longitude', 'latitude')} AND {date} IS NOT NULL").withColumns(
-                {"_kind": F.to_json(F.struct(*alike)), "_day": F.unix_date(date)}
-            )
+        events = events.where(f"{on_earth(*_POSITION)} AND {date} IS NOT NULL").withColumns(
+            {"_kind": F.to_json(F.struct(*alike)), "_day": F.unix_date(date)}
         )
-        offers = Lookup.measure(self._offers(events, event_id, value))
-        queries, answers = events.groupBy(*_QUERY).agg(F.count("*").alias("_rows")), []
-        for radius in search_radii(offers.table, self.reach_m, by=["_kind", "_slot"])[:-1]:
-            searched = checkpoint(self._search(queries, offers, [event_id, value], radius))
-            answers.append(searched.where(F.size("neighbours") == self.k))
-            queries = searched.where(F.size("neighbours") < self.k).drop("neighbours")
-        answers.append(self._search(queries, offers, [event_id, value], self.reach_m))
-        return join_back(events, union_all(answers), _QUERY, "_rows").drop("_kind", "_day", "_rows")
-
-    def _slot(self, day: str) -> str:
-        return f"floor(({day}) / {math.ceil(self.days / _SLOTS)})"
-
-    def _offers(self, events: DataFrame, event_id: str, value: str) -> DataFrame:
-        """Each event, once for every time slot up to the last day on which it can be chosen."""
-        place = F.row_number().over(Window.partitionBy(*_QUERY).orderBy(event_id))
-        worst_first = Window.partitionBy(*_SPOT).orderBy("_day", F.desc(event_id))
-        until = F.least(F.col("_day") + self.days, F.lead("_day", self.k).over(worst_first))
+        events, measured = store_and_measure(events, rows=F.count("*"), size=table_bytes(events))
+        queries = events.groupBy(*_QUERY).agg(F.count("*").alias("_rows"))
+        place = F.row_number().over(Window.partitionBy(*_QUERY).orderBy("_id"))
         offers = (
-            events.withColumn("_place", place)
+            events.selectExpr(*_QUERY, f"{event_id} AS _id", f"{value} AS _value")
+            .withColumn("_place", place)
             .where(F.col("_place") <= self.k)
-            .withColumn("_until", until)
-            .where("_until > _day")
-            .selectExpr(
-                *("_kind", "longitude AS _lon", "latitude AS _lat", "_day AS _since", "_until"),
-                *(event_id, value),
-                f"explode(sequence({self._slot('_day + 1')}, {self._slot('_until')})) AS _slot",
-            )
+            .drop("_place")
+        )
+        answers = Lookup(self._answers(queries, offers), (self.k + 1) * measured["size"])
+        neighbours = f"""transform(_found, (near, place) -> struct(
+            place + 1 AS rank, near._id AS {event_id}, near._value AS {value},
+            near.distance_m AS distance_m))"""
+        return (
+            answers.attach(events, _QUERY, F.try_divide("_rows", F.lit(measured["rows"])))
+            .withColumn("neighbours", F.expr(neighbours))
+            .drop("_kind", "_day", "_rows", "_found")
         )
-        return in_space(offers, "_lon", "_lat", "_site")
 
-    def _search(
-        self, queries: DataFrame, offers: Lookup, carried: list[str], radius: float
-    ) -> DataFrame:
-        """The ``neighbours`` within ``radius``, from the eight cubes that its ball reaches."""
-        chord, cell = f"{radius * 1.001}D", f"{radius * 2.002}D"
-        probes = in_space(queries, "longitude", "latitude", "_place")
-        probes = probes.selectExpr("*", f"{self._slot('_day')} AS _slot")
-        for axis in _AXES:
-            lowest = f"floor((_place_{axis} - {chord}) / {cell})"
-            probes = probes.selectExpr("*", f"explode(array({lowest}, {lowest} + 1)) AS _{axis}")
-        sites = offers.table.selectExpr("*", *(f"floor(_site_{a} / {cell}) AS _{a}" for a in _AXES))
-        gaps = " + ".join(f"(_place_{a} - _site_{a}) * (_place_{a} - _site_{a})" for a in _AXES)
-        candidates = Lookup(sites, 2 * offers.size_bytes).join(
-            probes,
-            ["_kind", "_slot", *(f"_{axis}" for axis in _AXES)],
-            f"_day > _since AND _day <= _until AND {gaps} <= {chord} * {chord}",
-            "left",
+    def _answers(self, queries: DataFrame, offers: DataFrame) -> DataFrame:
+        """Each query with what it ``_found``, in its own patch and in those around."""
+        patches = Patches.cut(
+            _stored(union_all([queries, offers])),
+            self.reach_m,
+            by=["_kind"],
+            _first=F.min("_day"),
+            _last=F.max("_day"),
         )
+        offers, reach = patches.rows.where("_rows IS NULL"), F.lit(float(self.reach_m))
+        queries = patches.rows.where("_rows IS NOT NULL").withColumn("_radius", reach)
+        bound = F.coalesce(F.get("_found.distance_m", self.k - 1), reach)
+        at_home = self._search(queries, offers).withColumn("_radius", bound)
+        at_home = _stored(reaches_out(at_home, "_radius"))
 
-        distance = F.expr(great_circle_m("longitude", "latitude", "_lon", "_lat"))
-        order = F.asc_nulls_last("distance_m"), F.desc("_since"), carried[0]
-        found = F.when(F.col("distance_m") <= radius, F.struct("rank", *carried, "distance_m"))
-        return (
-            candidates.withColumn("distance_m", distance)
-            .withColumn("rank", F.row_number().over(Window.partitionBy(*_QUERY).orderBy(*order)))
-            .where(F.col("rank") <= self.k)
-            .groupBy(*_QUERY, "_rows")
-            .agg(F.sort_array(F.collect_list(found)).alias("neighbours"))
+        at_edge = at_home.where("_outside")
+        visits = patches.near(
+            at_edge.selectExpr(*_QUERY, "_radius", "_patch AS _home"),
+            "_radius",
+            f"_patch != _home AND _day > _first AND _day - {self.days} <= _last",
         )
+        best = F.slice(F.sort_array(F.flatten(F.collect_list("_found"))), 1, self.k)
+        merged = (
+            union_all([at_edge, self._search(visits, offers).where("size(_found) > 0")])
+            .groupBy(*_QUERY)
+            .agg(F.max("_rows").alias("_rows"), best.alias("_found"))
+        )
+        return union_all([at_home.where("NOT _outside").select(*merged.columns), _stored(merged)])
+
+    def _search(self, queries: DataFrame, offers: DataFrame) -> DataFrame:
+        """Add the best offers that each query ``_found`` within its ``_radius`` and ``_patch``."""
+
+        def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+            order = [("_day", "descending"), ("_id", "ascending")]
+            offered = offered.sort_by(order, null_placement="at_start")
+            query, offer, distance = self._nearest(asked, offered)
+            age = asked["_day"].to_numpy()[query] - offered["_day"].to_numpy()[offer]
+            carried = (offered[name].take(offer).combine_chunks() for name in ("_id", "_value"))
+            found = pa.StructArray.from_arrays([distance, age, *carried], _FOUND)
+            bounds = np.searchsorted(query, np.arange(len(asked) + 1))
+            return asked.append_column("_found", pa.ListArray.from_arrays(bounds, found))
+
+        # Both sides stem from one table, and Spark needs new aliases to tell them apart.
+        columns = ("_patch", *_POSITION, "_day", "_id", "_value")
+        offers = offers.select(*columns).toDF(*columns)
+        found = "array(struct(0D AS distance_m, 0 AS _age, _id, _value)) AS _found"
+        schema = queries.schema.toNullable().add(offers.selectExpr(found).schema.toNullable()[0])
+        patches = queries.groupBy("_patch").cogroup(offers.groupBy("_patch"))
+        return patches.applyInArrow(search, schema)
+
+    def _nearest(self, asked: pa.Table, offered: pa.Table) -> list[np.ndarray]:
+        """Query row, offer row and distance of the chosen pairs, by query and then by rank.
+
+        Offers come in the order that breaks ties. The search starts at a radius that holds a
+        handful of them, and widens only for the queries that found too few.
+        """
+        chosen = [[np.empty(0, int), np.empty(0, int), np.empty(0)]]
+        if not len(asked) or not len(offered):
+            return chosen[0]
+        places, sites = space_coordinates(asked), space_coordinates(offered)
+        here, there = ([t[n].to_numpy().astype(float) for n in _POSITION] for t in (asked, offered))
+        day, since = (table["_day"].to_numpy().astype(int) for table in (asked, offered))
+        limit, until = asked["_radius"].to_numpy(), self._until(*there, since)
+        dates, date_no = np.unique(since, return_inverse=True)
+        window = np.searchsorted(dates, np.column_stack([day - self.days, day]))
+
+        pending, radius = np.flatnonzero(window[:, 0] < window[:, 1]), self._first_radius(sites)
+        while len(pending):
+            settled = limit <= radius
+            for query, offer in _in_cells(places[pending], window[pending], sites, date_no, radius):
+                query = pending[query]
+                current = day[query] <= until[offer]
+                query, offer = query[current], offer[current]
+                distance = _great_circle_m(*(c[query] for c in here), *(c[offer] for c in there))
+                near = np.flatnonzero(distance <= np.minimum(limit[query], radius))
+                settled[query[near[_rank(query[near]) == self.k - 1]]] = True
+                near = near[settled[query[near]]]
+                near = near[np.lexsort((offer[near], distance[near], query[near]))]
+                best = near[_rank(query[near]) < self.k]
+                chosen.append([query[best], offer[best], distance[best]])
+            pending, radius = pending[~settled[pending]], 2 * radius
+        columns = [np.concatenate(column) for column in zip(*chosen)]
+        by_query = np.argsort(columns[0], kind="stable")
+        return [column[by_query] for column in columns]
+
+    def _until(self, lon: np.ndarray, lat: np.ndarray, since: np.ndarray) -> np.ndarray:
+        """The last day of each offer: it ends once ``k`` others at its own spot outrank it."""
+        by_spot, until = np.lexsort((lat, lon)), since + self.days
+        better, worse = by_spot[: -self.k], by_spot[self.k :]
+        same = (lon[better] == lon[worse]) & (lat[better] == lat[worse])
+        until[worse[same]] = np.minimum(until[worse[same]], since[better[same]])
+        return until
+
+    def _first_radius(self, sites: np.ndarray) -> float:
+        def crowding(radius: float) -> float:
+            _, counts = np.unique(_cell_key(np.floor(sites / (2 * radius))), return_counts=True)
+            return counts @ counts / len(sites)
+
+        radius, allowed = self.reach_m, crowding(_FINEST_M) + _CROWDING * self.k
+        while radius > _FINEST_M and crowding(radius) > allowed:
+            radius /= 2
+        return radius
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once into Parquet, where it takes a fraction of a checkpoint's room."""
+    return store_and_measure(df, rows=F.count("*"))[0]
+
+
+def _in_cells(
+    places: np.ndarray, windows: np.ndarray, sites: np.ndarray, dates: np.ndarray, radius: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair each place with the sites of its window of dates, in the eight cubes around its ball.
+
+    The pairs of one place come together and in one batch.
+    """
+    side = 2.002 * radius + _FINEST_M
+    keys = _cell_key(np.floor(sites / side)) + dates
+    by_key = np.argsort(keys)
+    keys, lowest = keys[by_key], np.floor(places / side - 0.5)
+    # Sorted probes walk through the keys instead of jumping about.
+    order = np.argsort(_cell_key(lowest) + windows[:, 0])
+    lowest, windows = lowest[order], windows[order]
+    cells = np.stack([_cell_key(lowest + step) for step in product((0, 1), repeat=3)])
+    starts, ends = (np.searchsorted(keys, cells + end).T for end in windows.T)
+    counts = (ends - starts).sum(axis=1)
+    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _BATCH_PAIRS)) + 1
+    for first, last in pairwise([0, *cuts, len(order)]):
+        sizes = (ends[first:last] - starts[first:last]).ravel()
+        at = np.repeat(ends[first:last].ravel() - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        yield np.repeat(order[first:last], counts[first:last]), by_key[at]
+
+
+def _cell_key(cells: np.ndarray) -> np.ndarray:
+    x, y, z = cells.astype(int).T & (2**_AXIS_BITS - 1)
+    return ((x << _AXIS_BITS | y) << _AXIS_BITS | z) << _DAY_BITS
+
+
+def _rank(groups: np.ndarray) -> np.ndarray:
+    """The place of each item, from 0, in its run of equal ones."""
+    places = np.arange(len(groups))
+    return places - np.maximum.accumulate(np.where(np.diff(groups, prepend=-1), places, 0))
+
+
+def _great_circle_m(
+    lon1: np.ndarray, lat1: np.ndarray, lon2: np.ndarray, lat2: np.ndarray
+) -> np.ndarray:
+    north, east = (np.sin(np.radians(gap) / 2) ** 2 for gap in (lat2 - lat1, lon2 - lon1))
+    haversine = north + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * east
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.clip(haversine, 0, 1)))

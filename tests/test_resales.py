@@ -9,8 +9,19 @@ from datetime import date, timedelta
 import numpy as np
 
 from citygrain.jobs import market, sql
+from citygrain.operators.joins import BROADCAST_BYTES
+from citygrain.operators.spatial.patches import ROWS_PER_PATCH
 from citygrain.plans import deeds
-from tests.support import assert_same_rows, data_dir, duck, frame, haversine, union_find
+from tests.support import (
+    assert_same_rows,
+    data_dir,
+    duck,
+    frame,
+    haversine,
+    scratch_bytes,
+    session_conf,
+    union_find,
+)
 
 SALES = """
     id_mutation string, arrondissement int, date_mutation date, longitude double, latitude double,
@@ -89,3 +100,23 @@ def test_comparables_equal_brute_force_around_a_crowded_spot(spark, any_size):
     sales = frame(spark, rows + left_out, SALES)
     assert_same_rows(deeds.comparable_sales(sales).collect(), expected)
     assert deeds.comparable_sales(sales.limit(0)).collect() == []
+
+
+def test_comparables_cross_patch_edges_and_shuffle_no_candidates(spark):
+    rng, rows = random.Random(6), []
+    for n in range(8_000):
+        day, spread = date(2021, 1, 1) + timedelta(rng.randrange(700)), rng.choice([0.002, 0.02])
+        rows.append((f"s{n}", 1, day, rng.gauss(2.35, spread), rng.gauss(48.85, spread), 2, 9e3))
+    sales = frame(spark, rows, SALES)
+    with session_conf(spark, {BROADCAST_BYTES.key: 1_000_000, ROWS_PER_PATCH.key: 1_000}):
+        found, size = scratch_bytes(spark, lambda: deeds.comparable_sales(sales).collect())
+    assert len(found) == len(rows)
+    comparables = {row.id_mutation: row.comparable_ids for row in found}
+    for own_id, _, own_day, *spot, _, _ in rows[::40]:
+        ranked = sorted(
+            (haversine(spot, place), own_day - day, other_id)
+            for other_id, _, day, *place, _, _ in rows
+            if 1 <= (own_day - day).days <= 365
+        )
+        assert comparables[own_id] == [near[2] for near in ranked[:5] if near[0] <= 1_000]
+    assert size < 1_000 * len(rows)
