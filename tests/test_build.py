@@ -418,7 +418,8 @@ def test_block_maps(spark, source, tmp_path, expected):
     priced = blocks.block_choropleth(spark, source, str(tmp_path)).collect()
     values = [row.prix_m2_median for row in priced]
     assert all(row.color_class == color_class(row.prix_m2_median, values) for row in priced)
-    exported = [f for file in json_lines(tmp_path / "exports") for f in file["features"]]
+    (folder,) = Warehouse(spark, str(tmp_path)).exports()
+    exported = [f for file in json_lines(tmp_path / "exports" / folder) for f in file["features"]]
     assert sorted(map(str, exported)) == sorted(str(json.loads(row.feature_json)) for row in priced)
 
 

@@ -63,12 +63,14 @@ def test_a_refresh_killed_before_each_step_ends_as_a_fresh_build(
         return put(log, number, entry)
 
     monkeypatch.setattr(Log, "put", die_after_one_step)
-    for attempt in range(6):
+    # The scorecard is published after its two exports, and each attempt at it repeats those.
+    for attempt in (0, 1, 2, 4, 7, 8, 9, 10):
         assert warehouse.releases.open().versions == before
         with suppress(Killed):
             refresh(raw, warehouse, None if attempt else downloads)
     monkeypatch.undo()
-    assert published == ["loads", "silver", "gold", "documents", "documents", "serving"]
+    exports = ["exports"] * (1 + 2 + 2)
+    assert published == ["loads", "silver", *exports, "gold", "documents", "documents", "serving"]
 
     after = warehouse.releases.open()
     changed = {f"serving/{name}" for name in before if after.versions[name] != before[name]}
