@@ -21,7 +21,7 @@ from citygrain.errors import SourceError
 from citygrain.functions.numbers import total
 from citygrain.functions.text import quoted
 from citygrain.operators.columns import fingerprint, union_all
-from citygrain.operators.joins import Lookup, table_bytes
+from citygrain.operators.joins import BROADCAST_BYTES, Lookup, table_bytes
 from citygrain.runtime import checkpoint, checkpoint_and_measure, run_concurrently
 from citygrain.sources.catalog import Version
 from citygrain.sources.csv_audit import DAMAGE, RECORD, audit_delimited
@@ -110,6 +110,8 @@ HEADERS = {
 
 # Numbers given on landing, which say nothing about a row.
 LANDING_IDS = ("feature_id", "line_id")
+# What the hash of one row takes up in a broadcast.
+_BYTES_PER_HASH = 112
 
 
 @dataclass(frozen=True)
@@ -289,18 +291,31 @@ def _changes_name(table: str, load: int) -> str:
 
 
 def _difference(old: DataFrame, new: DataFrame) -> tuple[DataFrame, bool]:
-    """The changed rows, and whether there are none. Of all others only a hash is shuffled."""
+    """The changed rows, and whether there are none. No row is shuffled more than once.
+
+    While the hashes of the changed rows fit a broadcast, only a hash of the others is shuffled.
+    Hashing is skipped where the sizes of the two tables show that they cannot fit.
+    """
     both = union_all([new.selectExpr("*", "1 AS _sign"), old.selectExpr("*", "-1 AS _sign")])
     content = both.drop("_sign", *LANDING_IDS).schema
+    columns = list(map(quoted, content.names))
+
+    def net(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("_sign").alias("copies")).where("copies != 0")
+
+    surplus = abs(new.count() - old.count())
+    if surplus and surplus * _BYTES_PER_HASH > BROADCAST_BYTES.of(both.sparkSession):
+        return net(both, *columns), False
     flat = {
         f"_value_{n}": F.col(name) if isinstance(f.dataType, AtomicType) else F.to_json(name)
-        for n, (f, name) in enumerate(zip(content, map(quoted, content.names)))
+        for n, (f, name) in enumerate(zip(content, columns))
     }
     both = both.withColumns(flat).withColumn("_row", fingerprint(*flat))
-    net = both.groupBy("_row").agg(F.sum("_sign").alias("copies")).where("copies != 0")
-    net, measured = checkpoint_and_measure(net, size=table_bytes(net), rows=F.count("*"))
-    changed = both.join(Lookup(net, measured["size"]).hinted, "_row")
-    return changed.select(*map(quoted, content.names), "copies").distinct(), not measured["rows"]
+    hashes = net(both, "_row").select("_row")
+    hashes, measured = checkpoint_and_measure(hashes, size=table_bytes(hashes), rows=F.count("*"))
+    if (changed := Lookup(hashes, measured["size"])).is_small:
+        both = both.join(changed.hinted, "_row", "left_semi")
+    return net(both, *columns), not measured["rows"]
 
 
 def load_file(

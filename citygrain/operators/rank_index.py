@@ -13,10 +13,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citygrain.functions.numbers import total
+from citygrain.operators.columns import union_all
 from citygrain.operators.filters import where_given
-from citygrain.operators.joins import join_back, join_null_safe
+from citygrain.operators.joins import Lookup, join_back, join_null_safe, table_bytes
 from citygrain.operators.ranking import running
-from citygrain.runtime import Limit, checkpoint
+from citygrain.runtime import Limit, checkpoint, checkpoint_and_measure
 
 # A bucket has fewer rows than this below its highest value, however often that one repeats.
 ROWS_PER_BUCKET = Limit("spark.citygrain.rowsPerBucket", 512)
@@ -25,6 +27,8 @@ STEERING_BUCKETS = Limit("spark.citygrain.steeringBuckets", 20_000)
 
 # Ranges of values in one filter. Beyond this the closest are joined, to keep the filter cheap.
 _MAX_RANGES = 24
+# The coarse histogram needs no value range: its bins are about 6% wide on a log scale.
+_BINS_PER_LOG_UNIT = 16
 
 
 @dataclass(frozen=True)
@@ -39,25 +43,27 @@ class RankIndex:
     @classmethod
     def build(cls, rows: DataFrame, keys: Sequence[str], value: str) -> "RankIndex":
         """Rank all rows, a dominant group in many tasks. Nulls and NaNs are not ranked."""
-        groups, levels = ["level", *keys], range(1, len(keys) + 1)
-        level = len(keys) - F.bit_count(F.grouping_id())
-        counts = (
+        groups, limit = ["level", *keys], ROWS_PER_BUCKET.of(rows.sparkSession)
+        prefix = (F.when(F.col("level") > n, F.col(key)).alias(key) for n, key in enumerate(keys))
+        values = (
             rows.select(*keys, F.col(value).cast("double").alias("value"))
             .where("NOT isnan(value) AND value IS NOT NULL")
-            .groupingSets([[*keys[:n], "value"] for n in levels], *keys, "value")
-            .agg(level.alias("level"), F.count("*").alias("rows"))
+            .withColumn("level", F.explode(F.lit([*range(1, len(keys) + 1)])))
+            .select("level", *prefix, "value")
         )
+        # Each bucket leaves room for its last slice, which is never split.
+        slices, step = _slices(values, groups, limit // 4), limit - limit // 4
         buckets = checkpoint(
-            running(counts, groups, ["value"], through=(F.sum, F.col("rows")))
+            running(slices, groups, ["low"], through=(F.sum, F.col("rows")))
             .withColumn("before", F.expr("through - rows"))
-            .withColumn("bucket", F.expr(f"before DIV {ROWS_PER_BUCKET.of(rows.sparkSession)}"))
+            .withColumn("bucket", F.expr(f"before DIV {step}"))
             .groupBy(*groups, "bucket")
             .agg(
                 F.min("before").alias("before"),
                 F.sum("rows").alias("rows"),
-                F.min("value").alias("low"),
-                F.max("value").alias("high"),
-                F.expr("sum(value * rows) AS sum"),
+                F.min("low").alias("low"),
+                F.max("high").alias("high"),
+                F.sum("sum").alias("sum"),
             )
         )
         totals = buckets.groupBy(*groups).agg(
@@ -147,3 +153,35 @@ def _within(bounds: list[tuple[float, float]]) -> str:
         for first, end in zip(cuts, cuts[1:])
     )
     return " OR ".join(tests) or "false"
+
+
+def _slices(values: DataFrame, groups: Sequence[str], most: int) -> DataFrame:
+    """Cut each group's values into ranges that hold at ``most`` so many rows, or a single value.
+
+    A coarse histogram says how finely to cut where. Histograms combine before their shuffle, so
+    only the few values in a range that turns out too full are shuffled one by one.
+    """
+
+    def histogram(rows: DataFrame, *bins: str) -> DataFrame:
+        return rows.groupBy(*groups, *bins).agg(
+            F.count("*").alias("rows"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.sum("value").alias("sum"),
+        )
+
+    scale = F.expr(f"floor(sign(value) * log1p(abs(value)) * {_BINS_PER_LOG_UNIT})")
+    values = values.withColumn("_bin", scale)
+    part = f"floor(try_divide(value - low, high - low) * ceil(2 * rows / {max(most, 1)}))"
+    values = join_back(values, histogram(values, "_bin"), [*groups, "_bin"], "rows")
+    values = values.select(*groups, "_bin", F.expr(part).alias("_part"), "value")
+    slices, whole = checkpoint_and_measure(histogram(values, "_bin", "_part"), rows=total("rows"))
+
+    is_full = F.expr(f"rows > {most} AND low < high")
+    full, measured = checkpoint_and_measure(slices.where(is_full), size=table_bytes(slices))
+    if measured["size"]:
+        share = F.col("rows") / whole["rows"]
+        marked = Lookup(full, measured["size"]).attach(values, [*groups, "_bin", "_part"], share)
+        single = histogram(marked.where(is_full), "value")
+        slices = union_all([slices.where(~is_full), single])
+    return slices.drop("_bin", "_part", "value")

@@ -7,11 +7,12 @@ import pytest
 from citygrain import ingest
 from citygrain.cli import main
 from citygrain.errors import SourceError
+from citygrain.operators.joins import BROADCAST_BYTES
 from citygrain.plans.quality import feature_figures, record_figures
 from citygrain.sources.catalog import Catalog
 from citygrain.sources.raw import RawTables
 from citygrain.sources.warehouse import LANDED, Warehouse
-from tests.support import Killed, frame, tuples
+from tests.support import Killed, frame, scratch_bytes, session_conf, tuples
 
 HEADER = ";".join(ingest.HEADERS["facilities"])
 
@@ -49,6 +50,22 @@ def test_a_newer_download_replaces_the_table_and_records_what_changed(raw, load)
     assert stored(raw) == [("C", 1.0), ("a", 12.0), ("b", None)]
 
 
+@pytest.mark.parametrize(("end", "bytes_per_row"), [(51_000, 40), (99_000, 300)])
+def test_a_load_that_changes_most_rows_shuffles_them_once(spark, raw, end, bytes_per_row):
+    def edition(*bounds):
+        ids = spark.range(*bounds)
+        return ids.selectExpr("IF(id < 3, NULL, id) AS id_arbre", "array(id DIV 10) AS rings")
+
+    ingest.load_table(raw, "trees", edition(0, 50_000))
+    with session_conf(spark, {BROADCAST_BYTES.key: 100_000}):
+        figures, size = scratch_bytes(
+            spark, lambda: ingest.load_table(raw, "trees", edition(49_000, end)).first()
+        )
+    assert figures[1:] == (end - 49_000, 1_000, end - 50_000, 49_000)
+    assert tuples(ingest.changes(raw, "trees", 2).where("abs(copies) != 1")) == [(None, [0], -3)]
+    assert size < bytes_per_row * 50_000
+
+
 def test_a_refused_or_stopped_load_loses_nothing(raw, load, monkeypatch):
     load(("a", 1))
     with pytest.raises(SourceError, match="Lambert X"):

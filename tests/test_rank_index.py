@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 from dataclasses import replace
+from itertools import pairwise
 from statistics import fmean
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from citygrain.operators.rank_index import ROWS_PER_BUCKET, STEERING_BUCKETS, RankIndex
 from citygrain.runtime import checkpoint
 from citygrain.sources.warehouse import ROWS_PER_GROUP, Warehouse
-from tests.support import assert_same_rows, frame, scanned_rows, session_conf
+from tests.support import assert_same_rows, frame, scanned_rows, scratch_bytes, session_conf
 
 SHARES = {"least": 0.0, "decile": 0.1, "median": 0.5, "most": 1.0}
 
@@ -57,3 +58,18 @@ def test_a_request_reads_only_the_row_groups_in_the_middle(spark, tmp_path):
     medians = RankIndex(stored, buckets, ["g"], "v").quantiles(["g"], {"median": 0.5})
     assert_same_rows(medians.collect(), sales.groupBy("g").agg(F.median("v")).collect())
     assert 0 < scanned_rows(medians) < size / 20
+
+
+def test_building_the_index_stores_histograms_instead_of_rows(spark):
+    size = 200_000
+    sales = spark.range(size).selectExpr("1 AS g", "IF(id % 10 = 0, 5000.5D, 1000D + id) AS v")
+    buckets, stored = scratch_bytes(
+        spark, lambda: RankIndex.build(sales, ["g"], "v").buckets.collect()
+    )
+    assert all(lower.high < upper.low for lower, upper in pairwise(buckets))
+    assert sum(bucket.rows for bucket in buckets) == size
+    values = np.sort(sales.toArrow()["v"])
+    for bucket in buckets:
+        before, below = np.searchsorted(values, [bucket.low, bucket.high])
+        assert before == bucket.before and below - before < ROWS_PER_BUCKET.default
+    assert stored < 10 * size
